@@ -2,8 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 from depotlens.errors import MissingColumnError
 from depotlens.functions.numbers import finite, parse_decimal, parse_zip
 from depotlens.functions.times import month_of, parse_time
-from depotlens.operators.frames import column, with_computed
+from depotlens.operators.frames import column, quoted, with_computed
 
 DELIVERED = "delivered"
 
@@ -29,7 +27,7 @@ def is_delivered(orders: DataFrame) -> Column:
 
 def is_empty_row(table: DataFrame) -> Column:
     """Whether a row is null in every column. Empty text and NaN are values."""
-    return reduce(and_, [column(name).isNull() for name in table.columns])
+    return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in table.columns))
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:

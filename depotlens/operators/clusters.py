@@ -14,20 +14,30 @@ from pyspark.sql.types import IntegralType
 from depotlens.functions.geometry import distance_to_centre, mean_position
 from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
 from depotlens.operators.demand import buyers, product_demand, top_products
-from depotlens.operators.frames import materialize, materialize_summary, with_figures
-from depotlens.operators.geocoding import as_centres, customer_areas, in_a_region, weighted_points
+from depotlens.operators.frames import materialize, materialize_summary
+from depotlens.operators.geocoding import (
+    areas,
+    as_centres,
+    customer_areas,
+    customer_positions,
+    in_a_region,
+    weighted_points,
+)
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_cost, fit_groups
 from depotlens.operators.nearest import with_nearest_site_in_group
 from depotlens.operators.quantiles import weighted_quantile
 from depotlens.shop import Shop
 
+# Distances that are equal on paper can differ by this many degrees once computed.
+_ROUNDING_SLACK = 1e-12
+
 
 class Clusters:
     """Weighted customer points that carry a non-null cluster in the column ``key``.
 
-    Each step is computed when it is first needed and then shared by the steps after it. Centres and radii are
-    fixed once: a mean summed again could differ in its last digit and move a point that lies on the radius.
+    The points are stored once. Each step is computed when it is first needed, and shared by the steps after it.
+    No step gathers a cluster's points in one task.
     """
 
     def __init__(
@@ -51,51 +61,45 @@ class Clusters:
         """Per cluster: its ``n_points`` and their mean ``latitude`` and ``longitude``, before trimming."""
         return materialize_summary(self.points.groupBy(self.key).agg(*mean_position()))
 
-    @cached_property
-    def distances(self) -> DataFrame:
-        """The points with their ``distance`` from their cluster's centre."""
-        centred = join_lookup(self.points, as_centres(self.centres, self.key), self.key)
-        return centred.select(*self.points.columns, distance_to_centre().alias("distance"))
-
     def radii(self, rank_error: float = 0.0) -> DataFrame:
-        """Per cluster: the trimming ``radius``, exact unless an error in rank is allowed."""
-        quantile = self.policy.trim_quantile
-        radii = weighted_quantile(self.distances, self.key, "distance", "n_points", quantile, rank_error=rank_error)
-        return radii.withColumnRenamed("quantile", "radius")
+        """The ``centres`` with each cluster's trimming ``radius``, which is exact unless an error in rank is allowed."""
+        names = {"n_points": "group_weight", "latitude": "centre_lat", "longitude": "centre_lng"}
+        found = weighted_quantile(
+            self.points,
+            self.centres.withColumnsRenamed(names),
+            self.key,
+            distance_to_centre(),
+            "n_points",
+            self.policy.trim_quantile,
+            rank_error=rank_error,
+        )
+        return found.toDF(*self.centres.columns, "radius")
 
     @cached_property
     def marked_points(self) -> DataFrame:
         """The points with their ``distance``, their cluster's ``radius``, and ``is_outlier`` if strictly beyond it."""
-        measured = join_lookup(self.distances, self.radii(), self.key, census=self.points)
-        return measured.withColumn("is_outlier", F.col("distance") > F.col("radius"))
-
-    @cached_property
-    def members(self) -> DataFrame:
-        """Per ``customer_id`` and cluster: the customer's ``n_points``, and ``is_kept`` if trimming leaves any."""
-        zip_parts = self.marked_points.groupBy("zip", self.key).agg(
-            F.count("*").alias("n_positions"), F.bool_or(~F.col("is_outlier")).alias("is_kept")
-        )
-        return materialize(
-            customer_areas(self.shop, zip_parts)
-            .groupBy("customer_id", self.key)
-            .agg(F.sum("n_positions").alias("n_points"), F.bool_or("is_kept").alias("is_kept"))
-        )
+        ringed = join_lookup(self.points, as_centres(self.radii(), self.key, "radius"), self.key)
+        measured = ringed.select(*self.points.columns, distance_to_centre().alias("distance"), "radius")
+        return measured.withColumn("is_outlier", F.col("distance") > F.col("radius") + _ROUNDING_SLACK)
 
     @cached_property
     def density(self) -> DataFrame:
-        """Per cluster with customers: the ``customer_count`` after trimming, and its ``share`` of all located ones.
+        """The ``centres`` of clusters with customers, their ``customer_count`` after trimming and its ``share``.
 
-        A customer can count in several clusters, so the shares need not sum to 1.
+        A share is of all ``located_customers``. A customer can count in several clusters, so they need not sum to 1.
         """
-        kept = self.members.groupBy(self.key).agg(F.count_if("is_kept").alias("customer_count"))
-        located = self.members.agg(F.count_distinct("customer_id").alias("located_customers"))
-        return materialize_summary(with_figures(kept, located).withColumn("share", _share()))
+        return self._density(self._residents().withColumn("is_buyer", F.lit(False))).drop("has_demand")
 
     @cached_property
     def active(self) -> DataFrame:
-        """The ``density`` and ``centres`` of the clusters in which some customer has a delivered order line."""
-        in_demand = self.members.join(buyers(self.shop), "customer_id", "left_semi").select(self.key).distinct()
-        return materialize_summary(in_demand.join(self.density, self.key).join(self.centres, self.key))
+        """The ``density`` of the clusters in which some customer has a delivered order line."""
+        buying = buyers(self.shop).withColumn("is_buyer", F.lit(True))
+        residents = join_lookup(self._residents(), buying, "customer_id", "left", census=self.shop.census("customers"))
+        return self._density(residents).where("has_demand").drop("has_demand")
+
+    def members(self) -> DataFrame:
+        """Per ``customer_id`` and cluster: the customer's ``n_points`` there, outliers included."""
+        return customer_positions(self.shop, areas(self.points, self.key), self.key)
 
     def log(self) -> DataFrame:
         """The audit of each active cluster: its centre, trimmed points, customers and split decision."""
@@ -120,10 +124,10 @@ class Clusters:
 
         ``clusters`` is ``density`` or a part of it, such as ``active``.
         """
-        kept = self.marked_points.where(~F.col("is_outlier")).select(*self.points.columns)
         dense = clusters.where(self._is_dense()).select(self.key)
+        kept = materialize(self._kept_points_of(dense))
         centres = fit_groups(kept, dense, self.policy.split_into, self.settings)
-        return materialize(with_nearest_site_in_group(kept, centres, self.key, "sub_cluster"))
+        return with_nearest_site_in_group(kept, centres, self.key, "sub_cluster")
 
     def sub_clusters(self, divided: DataFrame) -> DataFrame:
         """Per part of a ``divide``: its centre, its points' weight, mean and ``sse``, and its ``customer_count``."""
@@ -149,8 +153,7 @@ class Clusters:
 
     def catchments(self) -> DataFrame:
         """Per ``warehouse_id`` and ``zip``: the ``n_points`` of that postal area which the warehouse serves."""
-        whole = self.active.where(~self._is_dense()).select(self.key)
-        undivided = join_lookup(self.marked_points.where(~F.col("is_outlier")), whole, self.key, census=self.points)
+        undivided = self._kept_points_of(self.active.where(~self._is_dense()))
         served = undivided.unionByName(self._divided, allowMissingColumns=True)
         return served.groupBy(self._warehouse_id(), "zip").agg(F.sum("n_points").alias("n_points"))
 
@@ -158,8 +161,36 @@ class Clusters:
     def _divided(self) -> DataFrame:
         return self.divide(self.active)
 
+    def _kept_points_of(self, clusters: DataFrame) -> DataFrame:
+        kept = self.marked_points.where("NOT is_outlier").select(*self.points.columns)
+        return join_lookup(kept, clusters.select(self.key), self.key, census=self.points)
+
+    def _residents(self) -> DataFrame:
+        """Each address under every cluster that its zip has points in, and whether any of those ``is_kept``."""
+        zip_parts = self.marked_points.groupBy("zip", self.key).agg(F.bool_or(~F.col("is_outlier")).alias("is_kept"))
+        return customer_areas(self.shop, zip_parts)
+
+    def _density(self, residents: DataFrame) -> DataFrame:
+        # Every customer also counts under the null cluster, so the same shuffle gives the overall total.
+        counts = materialize_summary(
+            residents.withColumn(self.key, F.explode(F.array(self.key, F.lit(None))))
+            .groupBy(self.key, "customer_id")
+            .agg(F.bool_or("is_kept").alias("is_kept"), F.bool_or("is_buyer").alias("is_buyer"))
+            .groupBy(self.key)
+            .agg(
+                F.count("*").alias("located_customers"),
+                F.count_if("is_kept").alias("customer_count"),
+                F.bool_or("is_buyer").alias("has_demand"),
+            )
+            .join(self.centres, self.key, "left")
+        )
+        is_total = F.col(self.key).isNull()
+        overall = counts.where(is_total).first()
+        located = F.lit(overall.located_customers if overall else 0).cast("bigint")
+        return counts.where(~is_total).withColumn("located_customers", located).withColumn("share", _share())
+
     def _top_items(self) -> DataFrame:
-        ranked = top_products(product_demand(self.shop, self.members, self.key), self.key, self.policy.n_top_products)
+        ranked = top_products(product_demand(self.shop, self.members(), self.key), self.key, self.policy.n_top_products)
         in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
         return ranked.groupBy(self.key).agg(in_rank_order.product_id.alias("top_items"))
 

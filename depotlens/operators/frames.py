@@ -66,9 +66,14 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -77,9 +82,9 @@ def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     The optimizer copies a projected expression into every later filter on it. It leaves a generator alone.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    others = [column(name) for name in frame.columns if name not in columns]
+    others = [quoted(name) for name in frame.columns if name not in columns]
     order = dict.fromkeys([*frame.columns, *columns])
-    return frame.select(*others, F.inline(F.array(values))).select(*map(column, order))
+    return frame.select(*others, F.inline(F.array(values))).selectExpr(*map(quoted, order))
 
 
 def as_record(one_row: DataFrame) -> Column:

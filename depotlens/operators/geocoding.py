@@ -88,6 +88,6 @@ def region_members(shop: Shop) -> DataFrame:
     return customer_positions(shop, region_areas(shop), "region")
 
 
-def as_centres(places: DataFrame, key: str) -> DataFrame:
+def as_centres(places: DataFrame, *kept: str) -> DataFrame:
     """Places as ``centre_lat`` and ``centre_lng``, ready to stand beside the positions of points."""
-    return places.select(key, F.col("latitude").alias("centre_lat"), F.col("longitude").alias("centre_lng"))
+    return places.select(*kept, F.col("latitude").alias("centre_lat"), F.col("longitude").alias("centre_lng"))

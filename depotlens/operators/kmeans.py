@@ -34,7 +34,7 @@ from depotlens.operators.planar import as_positions, means, starting_centres, ta
 
 # Grid sizes in degrees. The first tells all real positions apart, and the last has few cells whatever the
 # data, since coordinates beyond the reach share the outermost cells.
-CELL_SIZES = (2.0**-40, *(2.0**power for power in range(-16, 7)))
+CELL_SIZES = tuple(2.0**power for power in (-40, -16, -14, -12, -10, *range(-8, 1), 2, 4))
 GRID_REACH = 512.0
 # Means are cut to this many places, so that the order in which Spark adds numbers cannot steer a fit.
 _PLACES = 10

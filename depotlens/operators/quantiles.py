@@ -15,74 +15,62 @@ from depotlens.operators.frames import materialize_summary, union_all
 from depotlens.operators.joins import join_lookup
 
 # The first pass knows no range, so its buckets are logarithmic.
-BUCKETS_PER_DOUBLING = 256
+BUCKETS_PER_DOUBLING = 16
 # Later passes cut the remaining range into this many buckets, or list its values once it has no more rows.
 BUCKETS_PER_RANGE = 32_768
 
 
 def weighted_quantile(
-    rows: DataFrame, group: str, value: str, weight: str, q: float, *, rank_error: float = 0.0
+    rows: DataFrame, groups: DataFrame, key: str, value: Column, weight: str, q: float, *, rank_error: float = 0.0
 ) -> DataFrame:
-    """Per non-null group, the ``quantile`` interpolated at zero-based rank ``q * (total weight - 1)``.
+    """Add to each group the ``quantile`` of a value, interpolated at zero-based rank ``q * (group_weight - 1)``.
 
-    Values must not be negative, and weights are positive whole numbers. The result is exact unless
-    ``rank_error`` allows it to be off by that fraction of the group's weight, which saves passes.
+    ``groups`` has one row per key, with the total weight of the key's rows as ``group_weight``. The value may use
+    the columns of both frames and must not be negative; weights are positive whole numbers. The result is exact
+    unless ``rank_error`` allows it to be off by that fraction of the group's weight, which saves passes.
     ``rows`` is read once per pass, so it should come from a stored table.
     """
     if not 0 <= q <= 1:
         raise ValueError(f"a quantile lies between 0 and 1, not at {q}")
-    rows = rows.select(group, F.col(value).alias("value"), F.col(weight).alias("weight")).dropna()
-    histogram = _histogram(rows, [group], F.floor(F.log2("value") * BUCKETS_PER_DOUBLING))
-    group_weight = F.sum("weight").over(Window.partitionBy(group))
-    rank = (group_weight - 1) * F.lit(Decimal(str(q)))
-    histogram = histogram.withColumns(
-        {
-            "rank": F.floor(rank).cast("bigint"),
-            "fraction": (rank % 1).cast("double"),
-            "allowed_error": group_weight * rank_error,
-        }
-    )
+    rank = (F.col("group_weight") - 1) * F.lit(Decimal(str(q)))
+    sought = groups.withColumns({"_rank": F.floor(rank).cast("bigint"), "_fraction": (rank % 1).cast("double")})
+    measures = [
+        *[F.first(name).alias(name) for name in sought.columns if name != key],
+        F.sum(weight).alias("_weight"),
+        F.count("*").alias("_n_rows"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    ]
+    in_range, bucket = F.lit(True), F.floor(F.log2("_value") * BUCKETS_PER_DOUBLING)
 
     settled = []
     while True:
-        ranges = materialize_summary(_bucket_at_rank(histogram, group))
-        settled.append(ranges.where(F.col("quantile").isNotNull()).select(group, "quantile"))
-        unsettled = ranges.where(F.col("quantile").isNull())
-        if unsettled.isEmpty():
+        candidates = join_lookup(rows, sought, key).withColumn("_value", value).where(in_range)
+        histogram = candidates.groupBy(key, bucket.alias("_bucket")).agg(*measures)
+        narrowed = materialize_summary(_bucket_at_rank(histogram, key, rank_error))
+        settled.append(narrowed.where("quantile IS NOT NULL").select(*groups.columns, "quantile"))
+        sought = narrowed.where("quantile IS NULL")
+        if sought.isEmpty():
             return union_all(settled)
-        inside = join_lookup(rows, unsettled, group).where(F.col("value").between(F.col("low"), F.col("high")))
-        histogram = _histogram(inside, [group, "rank", "fraction", "allowed_error"], _bucket_within_range())
-
-
-def _histogram(rows: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
-    return rows.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.sum("weight").alias("weight"),
-        F.count("*").alias("n_rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
+        in_range, bucket = F.expr("_value BETWEEN _low AND _high"), _bucket_within_range()
 
 
 def _bucket_within_range() -> Column:
-    position = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
-    return F.when(F.col("n_rows") <= BUCKETS_PER_RANGE, F.col("value")).otherwise(F.floor(position * BUCKETS_PER_RANGE))
+    position = F.expr("(_value - _low) / (_high - _low)")
+    has_few_rows = F.col("_n_rows") <= BUCKETS_PER_RANGE
+    return F.when(has_few_rows, F.col("_value")).otherwise(F.floor(position * BUCKETS_PER_RANGE))
 
 
-def _bucket_at_rank(histogram: DataFrame, group: str) -> DataFrame:
-    """Each group's bucket that holds its rank, the rank within it, and the quantile if that settles it."""
-    rank, weight, low, high, fraction = map(F.col, ("rank", "weight", "low", "high", "fraction"))
-    ascending = Window.partitionBy(group).orderBy("bucket")
+def _bucket_at_rank(histogram: DataFrame, key: str, rank_error: float) -> DataFrame:
+    """Each group's bucket that holds its rank, the rank within that bucket, and the quantile if this settles it."""
+    ascending = Window.partitionBy(key).orderBy("_bucket")
+    weight_below = F.sum("_weight").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
     buckets = histogram.withColumns(
-        {
-            "rank": rank - (F.sum(weight).over(ascending) - weight),
-            "following": F.coalesce(F.lead(low).over(ascending), high),
-        }
-    )
-    quantile = (
-        F.when((rank == weight - 1) & (fraction > 0), high + fraction * (F.col("following") - high))
-        .when((rank == weight - 1) | (low == high), high)
-        .when(weight <= F.col("allowed_error"), low + (high - low) * (rank + fraction) / weight)
-    )
-    return buckets.where(rank.between(0, weight - 1)).select(
-        group, "rank", "fraction", "allowed_error", "low", "high", "n_rows", quantile.alias("quantile")
+        {"_rank": F.col("_rank") - F.zeroifnull(weight_below), "_next": F.lead("_low").over(ascending)}
     )
+    quantile = f"""CASE
+        WHEN _rank = _weight - 1 AND _fraction > 0 THEN _high + _fraction * (_next - _high)
+        WHEN _rank = _weight - 1 OR _low = _high THEN _high
+        WHEN _weight <= group_weight * {float(rank_error)}D THEN _low + (_high - _low) * (_rank + _fraction) / _weight
+    END"""
+    return buckets.where("_rank BETWEEN 0 AND _weight - 1").withColumn("quantile", F.expr(quantile))

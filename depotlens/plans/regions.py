@@ -39,7 +39,7 @@ def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_region_radius(spark: SparkSession, data_dir: str, rank_error: float = 0.004) -> DataFrame:
     """Each region's centre and an estimate of its 95% radius, off by at most ``rank_error`` of its points."""
     regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
-    return regions.centres.join(regions.radii(rank_error).withColumnRenamed("radius", "radius_p95"), "region")
+    return regions.radii(rank_error).withColumnRenamed("radius", "radius_p95")
 
 
 def region_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def region_delivery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = Clusters.of_regions(shop)
     gain = regions.policy.delivery_gain_pct(F.col("customer_count"), F.col("located_customers"))
     return (
-        _in_each_region(shop, with_delivery_days(shop.orders), regions.members)
+        _in_each_region(shop, with_delivery_days(shop.orders), regions.members())
         .groupBy("region")
         .agg(F.count("*").alias("n_orders"), F.avg("delivery_days").alias("current_days"))
         .join(regions.density.select("region", gain.alias("improvement_pct")), "region")

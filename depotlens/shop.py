@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators.cleaning import clean_table, with_zip
-from depotlens.operators.frames import literal_frame, map_concurrently
+from depotlens.operators.frames import literal_frame, map_concurrently, materialize
+from depotlens.operators.joins import fits_in_broadcast
 from depotlens.sources import files
 from depotlens.sources.csv_files import CsvPaths, read_csv
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP, SCHEMAS, TABLES
@@ -32,10 +33,12 @@ class Shop:
     The properties give the cleaned tables, ready for analysis: address tables also have a ``zip`` column.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], *, is_clean: bool = False):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], clean: Collection[str] = ()):
+        """``open_table`` gives a table by name, and ``clean`` names the tables that it gives already cleaned."""
         self.spark = spark
         self._open_table = cache(open_table)
-        self._is_clean = is_clean
+        self._clean = frozenset(clean)
+        self._analysed = cache(lambda name: _for_analysis(name, self.cleaned(name)))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Shop:
@@ -57,7 +60,7 @@ class Shop:
     @classmethod
     def from_cleaned(cls, spark: SparkSession, folder: str) -> Shop:
         """The tables that ``store_cleaned`` wrote, which need no further cleaning."""
-        return cls(spark, lambda name: spark.read.parquet(files.child(folder, name)), is_clean=True)
+        return cls(spark, lambda name: spark.read.parquet(files.child(folder, name)), clean=TABLES)
 
     def store_cleaned(self, folder: str) -> Shop:
         """Write the cleaned tables, replacing earlier ones, so that many analyses can share one cleaning."""
@@ -68,7 +71,14 @@ class Shop:
             return self.spark.read.schema(table.schema).parquet(path)
 
         stored = map_concurrently(self.spark, store, TABLES)
-        return Shop(self.spark, lambda name: stored[name], is_clean=True)
+        return Shop(self.spark, lambda name: stored[name], clean=TABLES)
+
+    def cleaning_once(self, name: str) -> Shop:
+        """The same shop for a job that reads one table many times: unless it is small, it is cleaned now and stored."""
+        if name in self._clean or fits_in_broadcast(self.raw(name)):
+            return self
+        stored = materialize(self.cleaned(name))
+        return Shop(self.spark, lambda other: stored if other == name else self.raw(other), self._clean | {name})
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was given."""
@@ -76,7 +86,7 @@ class Shop:
 
     def cleaned(self, name: str) -> DataFrame:
         """A table after cleaning, with exactly the columns it was given with."""
-        return self.raw(name) if self._is_clean else clean_table(name, self.raw(name))
+        return self.raw(name) if name in self._clean else clean_table(name, self.raw(name))
 
     def cleaned_tables(self) -> dict[str, DataFrame]:
         """All seven tables after cleaning, by name."""
@@ -121,9 +131,6 @@ class Shop:
         """The distinct rows of monthly economic indicators."""
         return self._analysed("economic_indicators")
 
-    def _analysed(self, name: str) -> DataFrame:
-        return _for_analysis(name, self.cleaned(name))
-
 
 def _for_analysis(name: str, table: DataFrame) -> DataFrame:
     for optional in _OPTIONAL_COLUMNS.get(name, ()):
