@@ -60,7 +60,6 @@ def allocate(
 
     Raises ``CoverageError`` if no customer has coordinates or no delivered order line has a cluster.
     """
-    shop = shop.cleaning_once("customers")
     points = materialize(weighted_points(shop).drop("region"))
     k = choose_cluster_count(points, n_clusters)
     labelled = with_nearest_site(points, fit_centres(points, k, settings), "cluster_id")

@@ -13,16 +13,11 @@ from pyspark.sql.types import IntegralType
 
 from depotlens.functions.geometry import distance_to_centre, mean_position
 from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
+from depotlens.functions.statistics import total
+from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.demand import buyers, product_demand, top_products
 from depotlens.operators.frames import materialize, materialize_summary
-from depotlens.operators.geocoding import (
-    areas,
-    as_centres,
-    customer_areas,
-    customer_positions,
-    in_a_region,
-    weighted_points,
-)
+from depotlens.operators.geocoding import areas, as_centres, in_a_region, weighted_points
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_cost, fit_groups
 from depotlens.operators.nearest import with_nearest_site_in_group
@@ -56,13 +51,18 @@ class Clusters:
         """One cluster per ``region``, the state that a position was recorded in."""
         return cls(shop, in_a_region(weighted_points(shop)), "region", policy)
 
+    @cached_property
+    def cohorts(self) -> Cohorts:
+        """The customers behind the points."""
+        return Cohorts(self.shop)
+
     @cached_property
     def centres(self) -> DataFrame:
         """Per cluster: its ``n_points`` and their mean ``latitude`` and ``longitude``, before trimming."""
         return materialize_summary(self.points.groupBy(self.key).agg(*mean_position()))
 
     def radii(self, rank_error: float = 0.0) -> DataFrame:
-        """The ``centres`` with each cluster's trimming ``radius``, which is exact unless an error in rank is allowed."""
+        """The ``centres`` with each cluster's trimming ``radius``, exact unless an error in rank is allowed."""
         names = {"n_points": "group_weight", "latitude": "centre_lat", "longitude": "centre_lng"}
         found = weighted_quantile(
             self.points,
@@ -93,13 +93,13 @@ class Clusters:
     @cached_property
     def active(self) -> DataFrame:
         """The ``density`` of the clusters in which some customer has a delivered order line."""
-        buying = buyers(self.shop).withColumn("is_buyer", F.lit(True))
-        residents = join_lookup(self._residents(), buying, "customer_id", "left", census=self.shop.census("customers"))
+        buying = self.cohorts.label(buyers(self.shop)).select("cohort", F.lit(True).alias("is_buyer")).distinct()
+        residents = self._residents().join(buying, "cohort", "left")
         return self._density(residents).where("has_demand").drop("has_demand")
 
     def members(self) -> DataFrame:
-        """Per ``customer_id`` and cluster: the customer's ``n_points`` there, outliers included."""
-        return customer_positions(self.shop, areas(self.points, self.key), self.key)
+        """The ``Cohorts.positions`` within each cluster, outliers included."""
+        return self.cohorts.positions(areas(self.points, self.key), self.key)
 
     def log(self) -> DataFrame:
         """The audit of each active cluster: its centre, trimmed points, customers and split decision."""
@@ -127,14 +127,14 @@ class Clusters:
         dense = clusters.where(self._is_dense()).select(self.key)
         kept = materialize(self._kept_points_of(dense))
         centres = fit_groups(kept, dense, self.policy.split_into, self.settings)
-        return with_nearest_site_in_group(kept, centres, self.key, "sub_cluster")
+        return with_nearest_site_in_group(kept, centres, self.key, "sub_cluster", self.policy.split_into)
 
     def sub_clusters(self, divided: DataFrame) -> DataFrame:
         """Per part of a ``divide``: its centre, its points' weight, mean and ``sse``, and its ``customer_count``."""
         keys = [self.key, "sub_cluster"]
         parts = divided.groupBy(*keys, "centre_lat", "centre_lng").agg(*mean_position(), cluster_cost().alias("sse"))
-        residents = customer_areas(self.shop, divided.select("zip", *keys).distinct())
-        customers = residents.groupBy(*keys).agg(F.count_distinct("customer_id").alias("customer_count"))
+        residents = self.cohorts.in_areas(divided.select("zip", *keys).distinct()).drop("zip").distinct()
+        customers = residents.groupBy(*keys).agg(F.sum("n_customers").alias("customer_count"))
         return parts.join(customers, keys, "left").fillna({"customer_count": 0})
 
     @cached_property
@@ -166,20 +166,24 @@ class Clusters:
         return join_lookup(kept, clusters.select(self.key), self.key, census=self.points)
 
     def _residents(self) -> DataFrame:
-        """Each address under every cluster that its zip has points in, and whether any of those ``is_kept``."""
+        """Each cohort once under every cluster that it has points in, and whether any of those ``is_kept``.
+
+        It also stands once under the null cluster, so that one shuffle gives the overall total as well.
+        """
         zip_parts = self.marked_points.groupBy("zip", self.key).agg(F.bool_or(~F.col("is_outlier")).alias("is_kept"))
-        return customer_areas(self.shop, zip_parts)
+        return (
+            self.cohorts.in_areas(zip_parts)
+            .withColumn(self.key, F.explode(F.array(self.key, F.lit(None))))
+            .groupBy(self.key, "cohort", "n_customers")
+            .agg(F.bool_or("is_kept").alias("is_kept"))
+        )
 
     def _density(self, residents: DataFrame) -> DataFrame:
-        # Every customer also counts under the null cluster, so the same shuffle gives the overall total.
         counts = materialize_summary(
-            residents.withColumn(self.key, F.explode(F.array(self.key, F.lit(None))))
-            .groupBy(self.key, "customer_id")
-            .agg(F.bool_or("is_kept").alias("is_kept"), F.bool_or("is_buyer").alias("is_buyer"))
-            .groupBy(self.key)
+            residents.groupBy(self.key)
             .agg(
-                F.count("*").alias("located_customers"),
-                F.count_if("is_kept").alias("customer_count"),
+                F.sum("n_customers").alias("located_customers"),
+                total(F.when(F.col("is_kept"), F.col("n_customers"))).alias("customer_count"),
                 F.bool_or("is_buyer").alias("has_demand"),
             )
             .join(self.centres, self.key, "left")
@@ -190,7 +194,8 @@ class Clusters:
         return counts.where(~is_total).withColumn("located_customers", located).withColumn("share", _share())
 
     def _top_items(self) -> DataFrame:
-        ranked = top_products(product_demand(self.shop, self.members(), self.key), self.key, self.policy.n_top_products)
+        demand = product_demand(self.cohorts, self.members(), self.key)
+        ranked = top_products(demand, self.key, self.policy.n_top_products)
         in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
         return ranked.groupBy(self.key).agg(in_rank_order.product_id.alias("top_items"))
 
@@ -208,7 +213,7 @@ class Clusters:
         ]
 
     def _warehouse_id(self) -> Column:
-        """'7_0' for a part of cluster 7. Whole clusters are counted from 1 if numbered, and otherwise keep their name."""
+        """'7_0' for a part of cluster 7. A whole cluster keeps its name or, if numbered, is counted from 1."""
         cluster, part = F.col(self.key), F.col("sub_cluster")
         whole = cluster + 1 if isinstance(self.points.schema[self.key].dataType, IntegralType) else cluster
         name = F.when(part.isNull(), whole.cast("string")).otherwise(F.concat_ws("_", cluster, part))

@@ -4,9 +4,13 @@ A *line* is an item paired with a delivered row of its order. Where only counts
 are first reduced to one weighted row per order and group, so an id that recurs never multiplies rows.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotlens.operators.cohorts import Cohorts
+from depotlens.operators.frames import fits_in_broadcast, materialize, materialize_if_large
 from depotlens.operators.joins import find_hot_keys, join_lookup, join_salted
 from depotlens.operators.ranking import top_per_group
 from depotlens.shop import Shop
@@ -37,39 +41,65 @@ def buyers(shop: Shop) -> DataFrame:
     return bought.select("customer_id").distinct()
 
 
-def order_weights(shop: Shop, members: DataFrame, cluster: str) -> DataFrame:
-    """Per ``order_id`` and cluster: what one item adds to the cluster's ``n_lines`` and to its ``weight``.
-
-    ``members`` gives each customer's ``n_points`` per cluster. A line weighs as much as its customer has points.
-    """
-    points = members.select("customer_id", cluster, "n_points")
-    located = join_lookup(shop.orders, points, "customer_id", census=shop.census("orders"))
-    return located.groupBy("order_id", cluster).agg(F.count("*").alias("n_lines"), F.sum("n_points").alias("weight"))
-
-
-def item_demand(shop: Shop, items: DataFrame, weights: DataFrame, cluster: str) -> DataFrame:
-    """Per cluster and ``product_id``: the summed ``order_weights`` of the given distinct items."""
-    lines = join_lookup(items, weights, "order_id", census=shop.census("order_items"))
-    return lines.groupBy(cluster, "product_id").agg(F.sum("n_lines").alias("n_lines"), F.sum("weight").alias("weight"))
+@dataclass(frozen=True)
+class DemandRoutes:
+    """The two steps that lead from an order's items to the clusters in which they count."""
+
+    orders: DataFrame
+    """The ``cohort`` for each delivered row of an ``order_id``."""
+    reach: DataFrame
+    """Per ``cohort`` and cluster: the ``lines_each`` and ``weight_each`` that one item adds there."""
+
+
+def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandRoutes:
+    """The routes for cohorts with the ``Cohorts.positions`` in ``members``. A line weighs its customer's points."""
+    orders = cohorts.label(cohorts.shop.orders).select("order_id", "cohort")
+    reach = members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
+    hot_ids = [value for value in find_hot_keys(cohorts.shop.census("orders"), "order_id") if value is not None]
+    if not hot_ids:
+        return DemandRoutes(orders, reach)
+    # The rows of a hot order id become one cohort, or each of them would be paired with each of its items.
+    is_hot, shared = F.col("order_id").isin(hot_ids), F.concat(F.lit("order "), "order_id").alias("cohort")
+    pooled = (
+        orders.where(is_hot)
+        .groupBy("order_id", "cohort")
+        .count()
+        .join(reach, "cohort")
+        .groupBy(shared, cluster)
+        .agg(F.sum("count").alias("lines_each"), F.sum(F.col("count") * F.col("weight_each")).alias("weight_each"))
+    )
+    routed = orders.where(~is_hot).unionByName(orders.where(is_hot).select("order_id", shared).distinct())
+    return DemandRoutes(routed, reach.unionByName(pooled))
 
 
 def product_listings(shop: Shop) -> DataFrame:
     """The ``n_listings`` of the products that the catalog lists more than once."""
     listed = shop.products.where(F.col("product_id").isNotNull())
-    return listed.groupBy("product_id").agg(F.count("*").alias("n_listings")).where(F.col("n_listings") > 1)
+    repeated = listed.groupBy("product_id").agg(F.count("*").alias("n_listings")).where(F.col("n_listings") > 1)
+    return materialize_if_large(repeated, shop.census("products"))
 
 
-def once_per_listing(demand: DataFrame, listings: DataFrame, *amounts: str) -> DataFrame:
-    """Scale amounts summed per product, so that a line counts once per catalog row of it, or once without any."""
-    times = F.coalesce("n_listings", F.lit(1))
-    scaled = {name: F.col(name) * times for name in amounts}
-    return demand.join(listings, "product_id", "left").withColumns(scaled).select(*demand.columns)
+def once_per_listing(shop: Shop, demand: DataFrame, listings: DataFrame, amount: str) -> DataFrame:
+    """Scale an amount of a product's lines, so that each counts once per catalog row of it, or once without any."""
+    listed = join_lookup(demand, listings, "product_id", "left", census=shop.census("order_items"))
+    return listed.withColumn(amount, F.col(amount) * F.coalesce("n_listings", F.lit(1))).select(*demand.columns)
 
 
-def product_demand(shop: Shop, members: DataFrame, cluster: str) -> DataFrame:
+def product_demand(cohorts: Cohorts, members: DataFrame, cluster: str) -> DataFrame:
     """Per cluster and ``product_id``, null included: its ``n_lines``, and their ``weight`` in customer points."""
-    demand = item_demand(shop, shop.items, order_weights(shop, members, cluster), cluster)
-    return once_per_listing(demand, product_listings(shop), "n_lines", "weight")
+    shop, routes = cohorts.shop, demand_routes(cohorts, members, cluster)
+    census = shop.census("order_items")
+    lines = join_lookup(shop.items, routes.orders, "order_id", census=census)
+    counted = lines.groupBy("cohort", "product_id").agg(F.count("*").alias("n_items"))
+    bought = once_per_listing(shop, counted, product_listings(shop), "n_items")
+    if fits_in_broadcast(census):
+        reached = bought.join(routes.reach, "cohort")
+    else:
+        reached = join_lookup(materialize(bought), routes.reach, "cohort")
+    return reached.groupBy(cluster, "product_id").agg(
+        F.sum(F.col("n_items") * F.col("lines_each")).alias("n_lines"),
+        F.sum(F.col("n_items") * F.col("weight_each")).alias("weight"),
+    )
 
 
 def top_products(demand: DataFrame, cluster: str, n: int) -> DataFrame:

@@ -18,10 +18,19 @@ from depotlens.sources.scratch import new_folder
 
 # The most rows that a summary may have to be held in the plan itself.
 SUMMARY_ROW_LIMIT = 20_000
+# A table this small is broadcast even where automatic broadcasts are switched off.
+ALWAYS_BROADCAST_BYTES = 32 * 1024
 
 Result = TypeVar("Result")
 
 
+def fits_in_broadcast(frame: DataFrame) -> bool:
+    """Whether the optimizer's size estimate for a frame is within the session's broadcast threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= max(threshold, ALWAYS_BROADCAST_BYTES)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it as a Parquet table in the shared scratch folder.
 
@@ -33,6 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_if_large(frame: DataFrame, source: DataFrame) -> DataFrame:
+    """``materialize`` a frame, unless the table it comes from is so small that computing it again costs less."""
+    return frame if fits_in_broadcast(source) else materialize(frame)
+
+
 def materialize_summary(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, for a frame with a few rows per group; it is only written if it proves large."""
     head = frame.limit(SUMMARY_ROW_LIMIT + 1).toArrow()

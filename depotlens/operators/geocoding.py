@@ -70,22 +70,11 @@ def region_centres(shop: Shop, zip_areas: DataFrame) -> DataFrame:
     return weighted_areas(shop, zip_areas).groupBy("region").agg(*mean_position())
 
 
-def customer_areas(shop: Shop, zip_areas: DataFrame, how: str = "inner") -> DataFrame:
-    """The ``customer_id`` of every address that has one, beside each of the few rows about its postal area."""
+def customer_positions(shop: Shop, zip_areas: DataFrame, how: str = "inner") -> DataFrame:
+    """Per ``customer_id``: the ``n_points`` that their addresses have in the ``areas``, and those points' mean."""
     addresses = shop.customers.where(F.col("customer_id").isNotNull())
     located = join_lookup(addresses, zip_areas, "zip", how, census=shop.census("customers"))
-    return located.select("customer_id", *zip_areas.columns)
-
-
-def customer_positions(shop: Shop, zip_areas: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Per ``customer_id`` and keys: the customer's ``n_points`` and their mean ``latitude`` and ``longitude``."""
-    located = customer_areas(shop, zip_areas, how).withColumnRenamed("n_positions", "n_points")
-    return located.groupBy("customer_id", *keys).agg(*mean_position())
-
-
-def region_members(shop: Shop) -> DataFrame:
-    """The ``customer_positions`` of each customer within each region where they have a point."""
-    return customer_positions(shop, region_areas(shop), "region")
+    return located.withColumnRenamed("n_positions", "n_points").groupBy("customer_id").agg(*mean_position())
 
 
 def as_centres(places: DataFrame, *kept: str) -> DataFrame:

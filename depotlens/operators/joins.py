@@ -11,10 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.frames import column
+from depotlens.operators.frames import column, fits_in_broadcast
 
-# A table this small is broadcast even where automatic broadcasts are switched off.
-ALWAYS_BROADCAST_BYTES = 32 * 1024
 # Keys are not worth splitting into pieces smaller than this.
 MIN_ROWS_PER_PIECE = 1_000
 # The sketch reports this many keys, so any other key holds about a thousandth of the rows at most.
@@ -24,13 +22,6 @@ HotKeys = Mapping[Any, int]
 """The number of pieces into which each hot key is split. None stands for the null key."""
 
 
-def fits_in_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for a frame is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max(threshold, ALWAYS_BROADCAST_BYTES)
-
-
 def find_hot_keys(census: DataFrame, key: str) -> HotKeys:
     """The keys that would fill more than half a shuffle partition, from one scan of the key column."""
     if fits_in_broadcast(census):

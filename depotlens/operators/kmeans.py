@@ -1,17 +1,17 @@
 """Weighted k-means on the plane, best of several starts, in a few passes over the points.
 
-1. The points are aggregated onto the finest grid that has a bounded number of occupied cells. Every point
-   counts; a cell keeps their total weight and exact mean.
+1. Every task condenses its points into a bounded number of weighted cells, and the cells are merged in a tree.
+   Nothing is sampled: a cell keeps the total weight and exact mean of its points.
 2. Each start is seeded and settled on that summary, in a task of its own.
-3. One pass over all points scores every start. The best goes on with Lloyd's steps over all points until
-   each centre lies within a tolerance of the mean of its points.
+3. One pass over all points scores the starts that came close to the best. The winner goes on with Lloyd's
+   steps over all points until each centre lies within a tolerance of the mean of its points.
 
-Fitting the starts one after another, as MLlib would, takes hundreds of passes and gives a result that depends on
-the partitioning. Points have ``latitude``, ``longitude`` and a weight ``n_points``; they are read several
-times, so they should come from a stored table.
+Fitting the starts one after another, as MLlib would, takes hundreds of passes. Points have ``latitude``,
+``longitude`` and a weight ``n_points``; they are read several times, so they should come from a stored table.
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,19 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlens.errors import CoverageError
-from depotlens.functions.geometry import mean_position, squared_distance_to_centre
-from depotlens.functions.numbers import clamp
+from depotlens.functions.geometry import squared_distance_to_centre
 from depotlens.functions.sizing import cluster_count
 from depotlens.functions.statistics import total
-from depotlens.operators.frames import in_blocks, literal_frame, materialize, materialize_summary, union_all, with_figures
+from depotlens.operators.frames import (
+    in_blocks,
+    literal_frame,
+    materialize,
+    materialize_summary,
+    union_all,
+    with_figures,
+)
 from depotlens.operators.nearest import with_nearest_site
-from depotlens.operators.planar import as_positions, means, starting_centres, tally
-
-# Grid sizes in degrees. The first tells all real positions apart, and the last has few cells whatever the
-# data, since coordinates beyond the reach share the outermost cells.
-CELL_SIZES = tuple(2.0**power for power in (-40, -16, -14, -12, -10, *range(-8, 1), 2, 4))
-GRID_REACH = 512.0
-# Means are cut to this many places, so that the order in which Spark adds numbers cannot steer a fit.
+from depotlens.operators.planar import as_positions, by_group, condense, cost, means, settled_centres, tally
+
+# A task merges the summaries of this many others, and condenses whenever it holds this many new points.
+MERGE_FAN_IN = 64
+BUFFERED_POINTS = 500_000
+# A start that costs more than this multiple of the best on the summary is not scored on all points.
+FINALIST_MARGIN = 1.01
+# Means are cut to this many places, which makes the centre of equal positions that very position.
 _PLACES = 10
 
 logger = logging.getLogger(__name__)
@@ -51,12 +58,12 @@ class KMeansSettings:
     tolerance: float = 0.005
     """The most degrees between a final centre and the mean of its points."""
     most_passes: int = 300
-    summary_cells: int = 16_384
-    """The size of the summary, which rises to 20 cells per cluster for very many clusters."""
+    cells_per_cluster: int = 128
+    """How fine the summary is."""
 
-    def cell_budget(self, k: int) -> int:
+    def summary_size(self, k: int) -> int:
         """The most cells that a summary for ``k`` clusters may have."""
-        return max(self.summary_cells, 20 * k)
+        return self.cells_per_cluster * max(k, 16)
 
 
 DEFAULT_SETTINGS = KMeansSettings()
@@ -106,10 +113,9 @@ def fit_groups(
     return literal_frame(spark, [], schema) if found is None else found
 
 
-def grid_summary(points: DataFrame, most_cells: int) -> DataFrame:
-    """The points reduced to about ``most_cells`` weighted points at most. Summaries can be merged and reduced again."""
-    points = points.withColumn("group_no", F.lit(0))
-    return _summarize(points, _cell_sizes(points, most_cells)).drop("group_no")
+def summarize(points: DataFrame, n_cells: int) -> DataFrame:
+    """The points condensed into at most ``n_cells`` weighted ones. A summary can be added to and condensed again."""
+    return _summarize(_for_tasks(points.withColumn("group_no", F.lit(0))), n_cells).drop("group_no")
 
 
 def describe_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -131,16 +137,13 @@ def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> dict
     """The centres for every ``group_no`` of the points and every cluster count."""
     if min(ks) < 1 or settings.starts < 1:
         raise ValueError("a fit needs at least one cluster and one start")
-    points = points.select("group_no", "latitude", "longitude", F.col("n_points").cast("double"))
-    sizes = _cell_sizes(points, settings.cell_budget(max(ks)))
-    if not sizes:
-        return {}
-    runs = _start_runs(_summarize(points, sizes), len(sizes), ks, settings)
+    points = _for_tasks(points)
+    runs = _finalists(_summarize(points, settings.summary_size(max(ks))), ks, settings)
     fitted = {}
     for _ in range(settings.most_passes):
-        tallies = _tally_runs(points, runs)
+        tallies = _tally_runs(points, runs) if runs else {}
         best = {}
-        for run in sorted(runs, key=lambda run: (np.float32(tallies[run][:, 3].sum()), run)):
+        for run in sorted(runs, key=lambda run: (np.float32(cost(tallies[run])), run)):
             best.setdefault(run[:2], run)
         moving = {}
         for problem, run in best.items():
@@ -155,70 +158,81 @@ def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> dict
     return fitted
 
 
-def _cell(size: Column) -> list[Column]:
-    return [F.floor(clamp(F.col(axis), -GRID_REACH, GRID_REACH) / size) for axis in ("latitude", "longitude")]
-
+def _for_tasks(points: DataFrame) -> DataFrame:
+    return points.select(F.col("group_no").cast("bigint"), "latitude", "longitude", F.col("n_points").cast("double"))
 
-def _cell_sizes(points: DataFrame, most_cells: int) -> dict[int, float]:
-    """Per group, the finest cell size whose occupied cells a sketch puts within the budget."""
-    size = F.col("size")
-    occupancy = (
-        points.withColumn("size", F.explode(F.lit(list(CELL_SIZES))))
-        .groupBy("group_no", size)
-        .agg(F.approx_count_distinct(F.xxhash64(*_cell(size))).alias("n_cells"))
-        .where((F.col("n_cells") <= most_cells) | (size == CELL_SIZES[-1]))
-    )
-    return {row.group_no: row.size for row in sorted(occupancy.collect(), key=lambda row: -row.size)}
 
+def _summarize(points: DataFrame, n_cells: int) -> DataFrame:
+    """At most ``n_cells`` weighted points for each ``group_no``."""
+    names, buffered = points.columns, BUFFERED_POINTS
 
-def _summarize(points: DataFrame, sizes: dict[int, float]) -> DataFrame:
-    by_number = [sizes.get(group_no, CELL_SIZES[-1]) for group_no in range(max(sizes, default=0) + 1)]
-    cells = points.groupBy("group_no", *_cell(F.lit(by_number)[F.col("group_no")])).agg(*mean_position())
-    return cells.select("group_no", "latitude", "longitude", "n_points")
+    def condense_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_new = defaultdict(list), 0
 
+        def condensed(group_no: int) -> tuple[np.ndarray, np.ndarray]:
+            return condense(*map(np.concatenate, zip(*held[group_no], strict=True)), n_cells)
 
-def _start_runs(cells: DataFrame, n_groups: int, ks: Sequence[int], settings: KMeansSettings) -> dict:
-    """The starting centres of every run, by group, cluster count and start."""
+        for batch in batches:
+            for group_no, positions, weights in by_group(batch):
+                held[group_no].append((positions, weights))
+            n_new += batch.num_rows
+            if n_new >= buffered:
+                held.update({group_no: [condensed(group_no)] for group_no in held})
+                n_new = 0
+        for group_no in held:
+            positions, weights = condensed(group_no)
+            yield pa.record_batch([np.full(len(weights), group_no), *positions.T, weights], names=names)
+
+    n_tasks = points.rdd.getNumPartitions()
+    cells = points.mapInArrow(condense_task, points.schema)
+    while n_tasks > 1:
+        n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
+        gathered = cells.repartition(n_tasks, *names) if n_tasks > 1 else cells.repartition("group_no")
+        cells = gathered.mapInArrow(condense_task, points.schema)
+    return cells
+
+
+def _finalists(cells: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> dict:
+    """Settle every start on the summary. Gives the centres of the promising ones by group, cluster count and start."""
     trials, seed = list(product(ks, range(settings.starts))), settings.seed
 
     def start_run(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
         run_no = key[0].as_py()
         k, start = trials[run_no % len(trials)]
         positions = as_positions(summary["latitude"], summary["longitude"]).round(_PLACES)
-        centres = starting_centres(positions, summary["n_points"].to_numpy(), k, np.random.default_rng([seed, start]))
-        return pa.table({"run_no": [run_no], "centres": [centres.tolist()]})
+        random = np.random.default_rng([seed, start])
+        centres, summary_cost = settled_centres(positions, summary["n_points"].to_numpy(), k, random)
+        return pa.table({"cost": [summary_cost], "run_no": [run_no], "centres": [centres.tolist()]})
 
-    first_run = F.col("group_no") * len(trials)
-    n_tasks = min(n_groups * len(trials), cells.sparkSession.sparkContext.defaultParallelism)
+    first_run = F.col("group_no").cast("int") * len(trials)
     started = (
         cells.withColumn("run_no", F.explode(F.sequence(first_run, first_run + len(trials) - 1)))
-        .repartitionById(n_tasks, "run_no")
+        .repartitionById(cells.sparkSession.sparkContext.defaultParallelism, "run_no")
         .groupBy("run_no")
-        .applyInArrow(start_run, "run_no bigint, centres array<array<double>>")
+        .applyInArrow(start_run, "cost double, run_no bigint, centres array<array<double>>")
     )
-    return {
-        (run_no // len(trials), *trials[run_no % len(trials)]): _in_order(np.array(centres))
-        for run_no, centres in started.collect()
-    }
+    runs, least_cost = {}, {}
+    for summary_cost, run_no, centres in sorted(started.collect()):
+        group_no, (k, start) = run_no // len(trials), trials[run_no % len(trials)]
+        if summary_cost <= FINALIST_MARGIN * least_cost.setdefault((group_no, k), summary_cost):
+            runs[group_no, k, start] = _in_order(np.array(centres))
+    return runs
 
 
 def _tally_runs(points: DataFrame, runs: dict) -> dict:
     """One pass over the points that gives the ``tally`` of every run. Each task emits one row per centre."""
     numbered = list(runs)
-    by_group = defaultdict(list)
+    runs_of = defaultdict(list)
     for run_no, run in enumerate(numbered):
-        by_group[run[0]].append((run_no, runs[run]))
+        runs_of[run[0]].append((run_no, runs[run]))
     amounts = ["weight", "latitude_sum", "longitude_sum", "cost"]
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            groups, weights = batch["group_no"].to_numpy(), batch["n_points"].to_numpy()
-            positions = as_positions(batch["latitude"], batch["longitude"])
-            for group_no in np.unique(groups).tolist():
-                own = groups == group_no
-                for run_no, centres in by_group[group_no]:
-                    sums[run_no] += tally(positions[own], weights[own], centres)
+            for group_no, positions, weights in by_group(batch):
+                for run_no, centres in runs_of[group_no]:
+                    sums[run_no] += tally(positions, weights, centres)
         for run_no, run_sums in sums.items():
             keys = [np.full(len(run_sums), run_no), np.arange(len(run_sums))]
             yield pa.record_batch([*keys, *run_sums.T], names=["run_no", "centre_no", *amounts])

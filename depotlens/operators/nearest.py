@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from depotlens.functions.geometry import mean_position, squared_distance_to, squared_distance_to_centre
-from depotlens.operators.frames import in_blocks, materialize, materialize_summary, union_all
+from depotlens.operators.frames import in_blocks, materialize, materialize_summary, union_all, with_computed
 from depotlens.operators.geocoding import as_centres
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.planar import as_positions, nearest
@@ -34,19 +34,22 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, site: str) -> DataFra
     return matched.select(*points.columns, "_match.*").drop("_squared_distance")
 
 
-def with_nearest_site_in_group(points: DataFrame, sites: DataFrame, group: str, site: str) -> DataFrame:
-    """Like ``with_nearest_site``, where each group has a handful of sites of its own. Other groups are left out."""
+def with_nearest_site_in_group(points: DataFrame, sites: DataFrame, group: str, site: str, n_sites: int) -> DataFrame:
+    """Like ``with_nearest_site``, where each group has up to ``n_sites`` of its own. Other groups are left out."""
     choices = sites.groupBy(group).agg(F.collect_list(F.struct(site, "latitude", "longitude")).alias("_sites"))
 
-    def match(choice: Column) -> Column:
-        return F.struct(
+    def match(position: int) -> Column:
+        choice = F.get("_sites", position)
+        described = F.struct(
             squared_distance_to(choice.latitude, choice.longitude).alias("_squared_distance"),
             choice[site].alias(site),
             choice.latitude.alias("centre_lat"),
             choice.longitude.alias("centre_lng"),
         )
+        return F.when(choice.isNotNull(), described)
 
-    matched = join_lookup(points, choices, group).withColumn("_match", F.array_min(F.transform("_sites", match)))
+    best = F.array_min(F.array(*map(match, range(n_sites))))
+    matched = with_computed(join_lookup(points, choices, group), {"_match": best})
     return matched.select(*points.columns, "_match.*").drop("_squared_distance")
 
 

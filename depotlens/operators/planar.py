@@ -5,8 +5,10 @@ package and travels with the tasks, so executors need only NumPy and PyArrow.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -14,13 +16,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances are computed in tiles of this many, which fit the processor's cache.
 _TILE = 32_768
 _MOST_STEPS = 300
+# The quadtree of ``condense`` reaches this many degrees from the origin; positions beyond share its edge cells.
+_REACH = 256.0
 
 
-def as_positions(latitude, longitude) -> np.ndarray:
+def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
     """Two Arrow columns as one array of positions."""
     return np.column_stack([latitude.to_numpy(), longitude.to_numpy()])
 
 
+def by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each ``group_no`` in a batch of points, with its positions and weights."""
+    groups, weights = batch["group_no"].to_numpy(), batch["n_points"].to_numpy()
+    positions = as_positions(batch["latitude"], batch["longitude"])
+    for group_no in np.unique(groups).tolist():
+        own = np.flatnonzero(groups == group_no)
+        yield group_no, positions[own], weights[own]
+
+
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
     """A matrix with a row for each of these positions and a column for each of those."""
     north, east = these[:, 0, None] - those[:, 0], these[:, 1, None] - those[:, 1]
@@ -53,16 +66,55 @@ def means(tallies: np.ndarray) -> np.ndarray:
     return occupied[:, 1:3] / occupied[:, :1]
 
 
-def starting_centres(positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """At most ``k`` centres for a summary: greedy k-means++ seeding, then Lloyd's steps until nothing moves."""
+def cost(tallies: np.ndarray) -> float:
+    """The weighted sum of squared distances in a ``tally``."""
+    return float(tallies[:, 3].sum())
+
+
+def condense(positions: np.ndarray, weights: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge weighted positions into at most ``n_cells``, each at the exact mean of what it holds.
+
+    The cells are those of a quadtree that is cut where weight times area is greatest, so they are small where
+    customers crowd, and a remote position keeps one of its own. Along the Z-order curve a cell is a run of
+    positions, and the gap between two neighbours is where the smallest cell that holds both is cut.
+    """
+    codes = _z_order(positions)
+    order = codes.argsort()
+    codes, positions, weights = codes[order], positions[order], weights[order]
+    inner_bits = codes[:-1] ^ codes[1:]
+    for shift in (1, 2, 4, 8, 16, 32):
+        inner_bits |= inner_bits >> shift
+    weight_before = np.concatenate([[0], weights.cumsum()])
+    first, last = codes.searchsorted(codes[1:] & ~inner_bits), codes.searchsorted(codes[1:] | inner_bits, "right")
+    worth = np.maximum(weight_before[last] - weight_before[first], weights[1:]) * inner_bits
+    cuts = np.argsort(-worth, kind="stable")[: min(n_cells - 1, np.count_nonzero(worth))]
+    starts = np.concatenate([[0], np.sort(cuts) + 1])
+    cell_weights = np.add.reduceat(weights, starts)
+    return np.add.reduceat(positions * weights[:, None], starts) / cell_weights[:, None], cell_weights
+
+
+def settled_centres(
+    positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, float]:
+    """At most ``k`` centres for a summary and their cost: greedy k-means++, then Lloyd's steps until nothing moves."""
     order = np.lexsort(positions.T)
-    positions, weights = np.asfortranarray(positions[order]), weights[order].astype(float)
+    positions, weights = np.asfortranarray(positions[order]), weights[order]
     centres = _spread_out(positions, weights, k, random)
     for _ in range(_MOST_STEPS):
-        centres, before = means(tally(positions, weights, centres)), centres
+        tallies = tally(positions, weights, centres)
+        centres, before = means(tallies), centres
         if np.array_equal(centres, before):
             break
-    return centres
+    return centres, cost(tallies)
+
+
+def _z_order(positions: np.ndarray) -> np.ndarray:
+    """Each position's place on the Z-order curve: its two coordinates in 31 bits each, interleaved."""
+    bits = ((positions + _REACH) * (2**30 / _REACH)).clip(0, 2**31 - 1).astype(np.int64)
+    for shift in (16, 8, 4, 2, 1):
+        alternate_runs = (2**64 - 1) // (2**shift + 1)
+        bits = (bits | bits << shift) & alternate_runs
+    return bits[:, 0] << 1 | bits[:, 1]
 
 
 def _spread_out(positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

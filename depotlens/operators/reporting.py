@@ -45,8 +45,8 @@ def measure(shop: Shop, run_time: datetime | None = None) -> Metrics:
     run_time = run_time or datetime.now(timezone.utc)
     if run_time.tzinfo:
         run_time = run_time.astimezone(timezone.utc).replace(tzinfo=None)
-    orders = with_purchase_month(shop.orders)
-    counts = materialize_summary(days_histogram(orders.withColumn("delivery_days", delivery_days(orders)), "year_month"))
+    orders = with_purchase_month(shop.orders).withColumn("delivery_days", delivery_days(shop.orders))
+    counts = materialize_summary(days_histogram(orders, "year_month"))
     volumes = counts.dropna(subset="year_month").groupBy("year_month").agg(F.sum("n_orders").alias("orders_count"))
     return Metrics(
         timestamp=run_time.isoformat(),
@@ -58,6 +58,7 @@ def measure(shop: Shop, run_time: datetime | None = None) -> Metrics:
 
 def result_document(metrics: Metrics, allocation: Allocation) -> DataFrame:
     """One nested row. Its lists are bounded by the calendar and by the cluster count."""
+    warehouses = with_growth_projection(allocation.warehouses, metrics.economy.correlations)
     return with_figures(metrics.headline(), allocation.sizes).select(
         F.lit(metrics.timestamp).alias("timestamp"),
         F.struct(*metrics.totals.columns, "total_warehouses", customers_per_warehouse()).alias("metrics"),
@@ -71,7 +72,7 @@ def result_document(metrics: Metrics, allocation: Allocation) -> DataFrame:
             _map_of({speed: f"{speed}_share" for speed in SPEEDS}).alias("speed_distribution"),
             F.struct(*QUARTILES).alias("percentiles"),
         ).alias("delivery_stats"),
-        _warehouse_list(with_growth_projection(allocation.warehouses, metrics.economy.correlations)).alias("warehouses"),
+        _warehouse_list(warehouses).alias("warehouses"),
         _list_of(allocation.log, ["cluster_id"], ["*"]).alias("cluster_logs"),
         F.struct(
             F.lit(CLUSTERING_METHOD).alias("clustering_method"), F.lit(allocation.n_clusters).alias("n_clusters")

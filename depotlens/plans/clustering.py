@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.geometry import distance_to_centre, mean_position
+from depotlens.functions.geometry import distance_to_centre
 from depotlens.operators.allocation import allocate
 from depotlens.operators.clusters import Clusters
 from depotlens.operators.frames import materialize, union_all
@@ -29,7 +29,9 @@ def geo_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SETTINGS.
     points = _stored_points(spark, data_dir)
     k = choose_cluster_count(points)
     clusters = describe_clusters(points, fit_centres(points, k, KMeansSettings(seed=seed)))
-    return clusters.select("cluster_id", "latitude", "longitude", "n_points", "sse", F.lit(k).alias("k"), "total_points")
+    return clusters.select(
+        "cluster_id", "latitude", "longitude", "n_points", "sse", F.lit(k).alias("k"), "total_points"
+    )
 
 
 def geo_kmeans_labels(spark: SparkSession, data_dir: str, n_clusters: int = 40, model: str | None = None) -> DataFrame:

@@ -136,6 +136,8 @@ ACTIVITY = "activity AS (SELECT {} FROM raw_economic_indicators)".format(
     ", ".join(f"round_even({pearson(finite('econ_act'), finite(name))}, 3) AS r_{name}" for name in GROWTH_INDICATORS)
 )
 
-SPEED_SHARES = ", ".join(f"avg((delivery_speed = '{speed}')::INT) AS {speed}_share" for speed in ("fast", "medium", "slow"))
+SPEED_SHARES = ", ".join(
+    f"avg((delivery_speed = '{speed}')::INT) AS {speed}_share" for speed in ("fast", "medium", "slow")
+)
 QUARTILES = "quantile_cont(days, 0.25) AS p25, quantile_cont(days, 0.5) AS p50, quantile_cont(days, 0.75) AS p75"
 WITH_INDICATORS = "LEFT JOIN raw_economic_indicators ON date = '01/' || year_month[6:7] || '/' || year_month[1:4]"

@@ -29,7 +29,8 @@ DELIVERY_SPEED_BY_STATE = statement(
     ORDERS,
     STATES,
     select="""
-SELECT customer_state, class AS delivery_speed, count(*) FILTER (speed = class) AS n_orders, n_orders / count(*) AS share
+SELECT customer_state, class AS delivery_speed, count(*) FILTER (speed = class) AS n_orders,
+       n_orders / count(*) AS share
 FROM (SELECT customer_state, delivery_speed AS speed, unnest(['fast', 'medium', 'slow']) AS class
       FROM rated JOIN states USING (customer_id))
 GROUP BY customer_state, class""",
@@ -48,5 +49,6 @@ SORTED_DAYS_BY_STATE = statement(
     CLEAN,
     ORDERS,
     STATES,
-    select="SELECT customer_state, list(days ORDER BY days) AS days FROM timed JOIN states USING (customer_id) GROUP BY 1",
+    select="""
+SELECT customer_state, list(days ORDER BY days) AS days FROM timed JOIN states USING (customer_id) GROUP BY 1""",
 )

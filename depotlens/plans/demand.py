@@ -65,8 +65,8 @@ def category_indicator_correlations(spark: SparkSession, data_dir: str) -> DataF
     series = fill_calendar(observed, _order_months(shop), [category]).withColumn(
         "n_lines", F.when(F.col("fill_kind") == "observed", F.col("n_lines")).otherwise(0)
     )
-    correlations = count_correlations(with_indicators(series, shop.indicators), "n_lines", GROWTH_INDICATORS, [category])
-    return correlations.withColumn("r", F.round("r", 6))
+    months = with_indicators(series, shop.indicators)
+    return count_correlations(months, "n_lines", GROWTH_INDICATORS, [category]).withColumn("r", F.round("r", 6))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.015, error: float = 0.004) -> DataFrame:

@@ -29,7 +29,8 @@ ordered AS (
     select="""
 SELECT customer_state, count(*) AS total_customers, coalesce(max(n_items), 0) AS total_items,
        total_items / total_customers AS items_per_customer_avg
-FROM clean_customers LEFT JOIN ordered USING (customer_state) WHERE customer_state IS NOT NULL GROUP BY customer_state""",
+FROM clean_customers LEFT JOIN ordered USING (customer_state)
+WHERE customer_state IS NOT NULL GROUP BY customer_state""",
 )
 
 PRODUCT_DEMAND_TRENDS = statement(
@@ -51,10 +52,12 @@ grid AS (
     SELECT product_id, year_month, seen,
            last_value(seen IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY year_month) AS earlier,
            last_value(seen IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY year_month DESC) AS later
-    FROM (FROM (SELECT DISTINCT product_id FROM observed), calendar) LEFT JOIN observed USING (product_id, year_month))""",
+    FROM (FROM (SELECT DISTINCT product_id FROM observed), calendar)
+    LEFT JOIN observed USING (product_id, year_month))""",
     select="""
 SELECT product_id, year_month, coalesce(earlier, later) AS price,
-       CASE WHEN seen IS NOT NULL THEN 'observed' WHEN earlier IS NOT NULL THEN 'forward' ELSE 'backward' END AS fill_kind
+       CASE WHEN seen IS NOT NULL THEN 'observed' WHEN earlier IS NOT NULL THEN 'forward'
+            ELSE 'backward' END AS fill_kind
 FROM grid""",
 )
 

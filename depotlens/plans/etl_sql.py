@@ -1,6 +1,15 @@
 """What a run's headline report returns, in DuckDB SQL."""
 
-from depotlens.plans.common_sql import ACTIVITY, CLEAN, ORDERS, QUARTILES, SPEED_SHARES, fitted_lines, half_even, statement
+from depotlens.plans.common_sql import (
+    ACTIVITY,
+    CLEAN,
+    ORDERS,
+    QUARTILES,
+    SPEED_SHARES,
+    fitted_lines,
+    half_even,
+    statement,
+)
 
 METRICS_REPORT = statement(
     CLEAN,

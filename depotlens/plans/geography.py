@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.functions.geometry import distance_to_centre
+from depotlens.functions.geometry import distance_to_centre, mean_position
 from depotlens.operators.frames import materialize
 from depotlens.operators.geocoding import areas, customer_positions, positions, region_areas, region_centres
 from depotlens.operators.joins import join_lookup
@@ -44,5 +44,6 @@ def customer_nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_parquet(spark, data_dir)
     zip_areas = materialize(region_areas(shop))
     sites = region_centres(shop, zip_areas).withColumnRenamed("region", "site_region")
-    served = with_nearest_site(customer_positions(shop, zip_areas), sites, "site_region")
+    whole_zips = zip_areas.groupBy("zip").agg(*mean_position("n_positions"))
+    served = with_nearest_site(customer_positions(shop, whole_zips), sites, "site_region")
     return served.select("customer_id", "site_region", F.round(distance_to_centre(), 6).alias("distance"))

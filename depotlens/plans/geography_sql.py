@@ -34,7 +34,8 @@ CUSTOMER_NEAREST_SITE = statement(
     REGIONS,
     """
 homes AS (SELECT customer_id, avg(lat) AS lat, avg(lng) AS lng FROM regional WHERE customer_id IS NOT NULL GROUP BY 1),
-trips AS (SELECT customer_id, region, sqrt((lat - latitude) ** 2 + (lng - longitude) ** 2) AS way FROM homes, centres)""",
+trips AS (
+    SELECT customer_id, region, sqrt((lat - latitude) ** 2 + (lng - longitude) ** 2) AS way FROM homes, centres)""",
     select="""
 SELECT customer_id, region AS site_region, round(way, 6) AS distance
 FROM trips QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY way, region) = 1""",

@@ -46,8 +46,8 @@ IS_DELIVERED = f"(NOT list_contains(header, 'order_status') OR {field('order_sta
 CSV_FILE_AUDIT = statement(
     records(),
     select="""
-SELECT file_id, headers.header IS NOT NULL AS header_ok, len(headers.header)::INT AS n_columns, count(status) AS n_lines,
-       count(*) FILTER (status = 'empty') AS n_empty,
+SELECT file_id, headers.header IS NOT NULL AS header_ok, len(headers.header)::INT AS n_columns,
+       count(status) AS n_lines, count(*) FILTER (status = 'empty') AS n_empty,
        count(*) FILTER (status NOT IN ('empty', 'short', 'complete')) AS n_rejected,
        count(*) FILTER (status = 'short') AS n_short, count(*) FILTER (status = 'complete') AS n_complete,
        header_ok AND n_rejected = 0 AS loadable
@@ -74,7 +74,8 @@ FROM cells GROUP BY file_id, column_no, column_name""",
 CSV_REJECTED_LINES = statement(
     records(),
     select="""
-SELECT file_id, line_no, status AS reason, line_text FROM data_lines WHERE status NOT IN ('empty', 'short', 'complete')""",
+SELECT file_id, line_no, status AS reason, line_text
+FROM data_lines WHERE status NOT IN ('empty', 'short', 'complete')""",
 )
 
 INGEST_ORDERS_CSV = statement(

@@ -8,8 +8,8 @@ from depotlens.functions.statistics import total
 from depotlens.operators.auditing import column_profile, join_coverage, key_conflicts, malformed_times
 from depotlens.operators.cleaning import DELIVERED
 from depotlens.operators.demand import counted_lines, once_per_listing, product_listings
-from depotlens.operators.frames import labelled_union, map_concurrently, materialize, with_figures
-from depotlens.operators.geocoding import areas, customer_areas, positions, weighted_areas
+from depotlens.operators.frames import labelled_union, map_concurrently, materialize, materialize_if_large, with_figures
+from depotlens.operators.geocoding import areas, customer_positions, positions, weighted_areas
 from depotlens.operators.joins import join_lookup
 from depotlens.shop import Shop
 from depotlens.sources.schemas import ORDER_TIMES, TABLES
@@ -57,15 +57,16 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says, without clustering, whether an allocation can run and how many clusters it would use."""
     shop = Shop.from_parquet(spark, data_dir)
-    zip_areas = materialize(areas(positions(shop)).select("zip", "n_positions"))
-    located = customer_areas(shop, zip_areas).select("customer_id", F.lit(True).alias("is_located")).distinct()
+    zip_areas = materialize(areas(positions(shop)))
+    located = customer_positions(shop, zip_areas).select("customer_id", F.lit(True).alias("is_located"))
+    located = materialize_if_large(located, shop.census("customers"))
     orders = join_lookup(shop.orders, located, "customer_id", "left", census=shop.census("orders"))
     lines = counted_lines(shop, orders, "is_located")
     by_product = lines.groupBy("product_id", "is_located").agg(F.sum("n_lines").alias("n_lines"))
     coverage = with_figures(
         weighted_areas(shop, zip_areas).agg(total("n_points").alias("n_points")),
         located.agg(F.count("*").alias("n_located_customers")),
-        once_per_listing(by_product, product_listings(shop), "n_lines").agg(
+        once_per_listing(shop, by_product, product_listings(shop), "n_lines").agg(
             total("n_lines").alias("n_lines"),
             total(F.when(F.col("is_located"), F.col("n_lines"))).alias("n_located_lines"),
         ),

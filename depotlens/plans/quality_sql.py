@@ -75,7 +75,8 @@ counts AS (
            least(greatest(floor(sqrt(count(*)) / 15), 30), 120) AS wanted
     FROM points)""",
     select="""
-SELECT * EXCLUDE (wanted), (CASE WHEN n_points < wanted THEN greatest(5, n_points // 2) ELSE wanted END)::INT AS n_clusters,
+SELECT * EXCLUDE (wanted),
+       (CASE WHEN n_points < wanted THEN greatest(5, n_points // 2) ELSE wanted END)::INT AS n_clusters,
        n_points > 0 AND n_located_lines > 0 AS passed
 FROM counts""",
 )

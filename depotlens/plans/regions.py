@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.geometry import distance_to_centre
 from depotlens.functions.sizing import DEFAULT_POLICY
-from depotlens.functions.statistics import varies
+from depotlens.functions.statistics import weighted_line
 from depotlens.operators.clusters import Clusters, customers_per_warehouse, size_counts
+from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.delivery import with_delivery_days
 from depotlens.operators.demand import buyers, product_demand, top_products
 from depotlens.operators.economics import activity_correlations, count_by_month, dated_orders, with_growth_projection
 from depotlens.operators.frames import materialize, materialize_summary, with_figures
-from depotlens.operators.geocoding import (
-    as_centres,
-    customer_positions,
-    region_areas,
-    region_centres,
-    region_members,
-)
+from depotlens.operators.geocoding import as_centres, region_areas, region_centres
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.series import fit_trend
 from depotlens.shop import Shop
@@ -93,17 +88,18 @@ def approx_region_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region with demand: its delivered lines, plain and weighted by points, its buyers and its products."""
     shop = Shop.from_parquet(spark, data_dir)
-    members = materialize(region_members(shop).select("customer_id", "region", "n_points"))
-    buying = members.join(buyers(shop), "customer_id", "left_semi").groupBy("region").agg(F.count("*").alias("n_buyers"))
+    cohorts = Cohorts(shop)
+    members = materialize(cohorts.positions(region_areas(shop), "region"))
+    buying = cohorts.label(buyers(shop)).groupBy("cohort").count().join(members, "cohort")
     return (
-        product_demand(shop, members, "region")
+        product_demand(cohorts, members, "region")
         .groupBy("region")
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.sum("weight").alias("n_weighted_lines"),
             F.count("product_id").alias("n_products"),
         )
-        .join(buying, "region")
+        .join(buying.groupBy("region").agg(F.sum("count").alias("n_buyers")), "region")
         .select("region", "n_lines", "n_weighted_lines", "n_buyers", "n_products")
     )
 
@@ -111,26 +107,33 @@ def region_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_top_products(spark: SparkSession, data_dir: str, n: int = DEFAULT_POLICY.n_top_products) -> DataFrame:
     """The products that each regional warehouse should stock first."""
     shop = Shop.from_parquet(spark, data_dir)
-    return top_products(product_demand(shop, region_members(shop), "region"), "region", n)
+    cohorts = Cohorts(shop)
+    return top_products(product_demand(cohorts, cohorts.positions(region_areas(shop), "region"), "region"), "region", n)
 
 
 def region_order_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's trend of monthly orders, to see where demand grows."""
     shop = Shop.from_parquet(spark, data_dir)
-    orders = _in_each_region(shop, dated_orders(shop.orders), region_members(shop))
-    trends = fit_trend(count_by_month(orders, "region"), "orders_count", ["region"])
+    cohorts = Cohorts(shop)
+    volumes = (
+        count_by_month(cohorts.label(dated_orders(shop.orders)), "cohort")
+        .join(cohorts.positions(region_areas(shop), "region"), "cohort")
+        .groupBy("region", "year_month")
+        .agg(F.sum("orders_count").alias("orders_count"))
+    )
+    trends = fit_trend(volumes, "orders_count", ["region"])
     return trends.select("region", "n_months", F.col("total").alias("n_orders"), "slope", "trend")
 
 
 def region_delivery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean delivery days now, and after its warehouse's estimated gain."""
-    shop = Shop.from_parquet(spark, data_dir)
-    regions = Clusters.of_regions(shop)
+    regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
     gain = regions.policy.delivery_gain_pct(F.col("customer_count"), F.col("located_customers"))
     return (
-        _in_each_region(shop, with_delivery_days(shop.orders), regions.members())
+        _deliveries(regions.cohorts)
+        .join(regions.members(), "cohort")
         .groupBy("region")
-        .agg(F.count("*").alias("n_orders"), F.avg("delivery_days").alias("current_days"))
+        .agg(F.sum("n_orders").alias("n_orders"), (F.sum("total_days") / F.sum("n_orders")).alias("current_days"))
         .join(regions.density.select("region", gain.alias("improvement_pct")), "region")
         .withColumn("expected_days", F.col("current_days") * (1 - F.col("improvement_pct") / 100))
     )
@@ -139,24 +142,20 @@ def region_delivery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the line of delivery days on a customer's distance from the site, to test the assumed gain."""
     shop = Shop.from_parquet(spark, data_dir)
-    zip_areas = materialize(region_areas(shop))
+    cohorts, zip_areas = Cohorts(shop), materialize(region_areas(shop))
     centres = materialize_summary(as_centres(region_centres(shop, zip_areas), "region"))
-    centred_areas = join_lookup(zip_areas, centres, "region")
-    members = customer_positions(shop, centred_areas, "region", "centre_lat", "centre_lng")
-    distances = members.select("customer_id", "region", F.round(distance_to_centre(), 6).alias("distance"))
-    days, distance = F.col("delivery_days"), F.col("distance")
-    can_fit = (F.count("*") >= FEWEST_ORDERS_TO_FIT) & varies(distance)
-    return (
-        _in_each_region(shop, with_delivery_days(shop.orders), distances)
-        .groupBy("region")
-        .agg(
-            F.count("*").alias("n_orders"),
-            F.when(can_fit, F.round(F.regr_slope(days, distance), 6)).alias("days_per_degree"),
-            F.when(can_fit, F.round(F.regr_intercept(days, distance), 6)).alias("base_days"),
-        )
+    members = cohorts.positions(join_lookup(zip_areas, centres, "region"), *centres.columns)
+    trips = _deliveries(cohorts).join(members, "cohort")
+    distance, mean_days = F.round(distance_to_centre(), 6), F.col("total_days") / F.col("n_orders")
+    slope, intercept = weighted_line(distance, mean_days, "n_orders")
+    can_fit = F.sum("n_orders") >= FEWEST_ORDERS_TO_FIT
+    return trips.groupBy("region").agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.when(can_fit, F.round(slope, 6)).alias("days_per_degree"),
+        F.when(can_fit, F.round(intercept, 6)).alias("base_days"),
     )
 
 
-def _in_each_region(shop: Shop, orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Each order once in every region where its customer has a point."""
-    return join_lookup(orders, members, "customer_id", census=shop.census("orders"))
+def _deliveries(cohorts: Cohorts) -> DataFrame:
+    orders = cohorts.label(with_delivery_days(cohorts.shop.orders))
+    return orders.groupBy("cohort").agg(F.count("*").alias("n_orders"), F.sum("delivery_days").alias("total_days"))

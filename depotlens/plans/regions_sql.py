@@ -1,6 +1,16 @@
 """What the regional planning jobs return, in DuckDB SQL."""
 
-from depotlens.plans.common_sql import ACTIVITY, CLEAN, LINES, ORDERS, POINTS, REGIONS, TRIMMING, fitted_lines, statement
+from depotlens.plans.common_sql import (
+    ACTIVITY,
+    CLEAN,
+    LINES,
+    ORDERS,
+    POINTS,
+    REGIONS,
+    TRIMMING,
+    fitted_lines,
+    statement,
+)
 
 _REGIONAL = (CLEAN, POINTS, REGIONS)
 _TRIMMED = (*_REGIONAL, TRIMMING)
@@ -124,9 +134,4 @@ SELECT region, count(DISTINCT customer_id) AS customer_count,
 FROM regional GROUP BY region""",
 )
 
-MARKED_REGION_POINTS = statement(
-    *_TRIMMED,
-    select="""
-SELECT region, customer_id, zip, lat, lng, distance, distance > radius AS is_outlier
-FROM distances JOIN radii USING (region)""",
-)
+REGION_POINT_DISTANCES = statement(*_TRIMMED, select="SELECT region, lat, lng, distance FROM distances")

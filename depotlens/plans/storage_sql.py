@@ -8,15 +8,15 @@ from depotlens.sources.schemas import ORDER_TIMES, SCHEMAS, TABLES
 def _account(table: str) -> str:
     passed = "raw_orders WHERE order_status = 'delivered'" if table == "orders" else f"raw_{table}"
     return f"""
-SELECT '{table}' AS table_name, rows_read, rows_read - n_passed AS rows_filtered, n_passed - n_distinct AS rows_repeated,
-       n_distinct - rows_kept AS rows_empty, rows_kept
+SELECT '{table}' AS table_name, rows_read, rows_read - n_passed AS rows_filtered,
+       n_passed - n_distinct AS rows_repeated, n_distinct - rows_kept AS rows_empty, rows_kept
 FROM (SELECT (SELECT count(*) FROM raw_{table}) AS rows_read, (SELECT count(*) FROM {passed}) AS n_passed,
              (SELECT count(*) FROM (SELECT DISTINCT * FROM {passed})) AS n_distinct,
              (SELECT count(*) FROM clean_{table}) AS rows_kept)"""
 
 
 _TYPED_TIMES = ", ".join(f"{time_of(name)} AS {name}" for name in ORDER_TIMES)
-_VALID_TIME_TEXTS = ", ".join(f"CASE WHEN {time_of(name)} IS NOT NULL THEN {name} END AS {name}" for name in ORDER_TIMES)
+_VALID_TEXTS = ", ".join(f"CASE WHEN {time_of(name)} IS NOT NULL THEN {name} END AS {name}" for name in ORDER_TIMES)
 
 CLEAN_CATALOG = statement(CLEAN, select="\nUNION ALL".join(map(_account, TABLES)))
 
@@ -37,7 +37,7 @@ FROM (SELECT order_id, customer_id, order_status, {_TYPED_TIMES} FROM clean_orde
 )
 
 EXPORT_ORDERS_TEXT = statement(
-    CLEAN, select=f"SELECT order_id, customer_id, order_status, {_VALID_TIME_TEXTS} FROM clean_orders"
+    CLEAN, select=f"SELECT order_id, customer_id, order_status, {_VALID_TEXTS} FROM clean_orders"
 )
 
 UPSERT_ORDER_EXPORTS = statement(

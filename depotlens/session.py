@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # An allocation compiles a few hundred small classes, and its passes share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library needs no special settings, so any other session does as well."""
-    builder = SparkSession.builder.appName("depotlens").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. Results depend on no setting made here, so any other session does as well."""
+    builder = SparkSession.builder.appName("depotlens").config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -108,7 +108,7 @@ class ExportFiles:
         A whole-number column with a gap is 'double', which is how tools without a null integer will load it.
         """
         readable = self.records().where(F.col("status").isin("header", *ACCEPTED))
-        columns = readable.select("file_id", "status", "fields", F.posexplode("header").alias("position", "column_name"))
+        columns = readable.select("*", F.posexplode("header").alias("position", "column_name"))
         is_data, value = F.col("status") != "header", F.col("value")
         cells = columns.withColumn("value", F.when(is_data, null_if_missing(F.get("fields", "position"))))
         n_lines, n_values = F.count_if(is_data), F.count(value)

@@ -7,15 +7,15 @@ from pyspark.sql.types import StructType
 
 from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
 from depotlens.operators.cleaning import distinct_rows, with_numbers, with_zip
-from depotlens.operators.frames import materialize, union_all, with_figures
+from depotlens.operators.frames import materialize, materialize_if_large, materialize_summary, union_all, with_figures
 from depotlens.operators.geocoding import COORDINATES, in_a_region, positions, region_areas
 from depotlens.operators.joins import join_lookup
-from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_centres, grid_summary
+from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_centres, summarize
 from depotlens.shop import Shop
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP
 from depotlens.streaming.runtime import Destination
 
-SUMMARY_COLUMNS = "latitude double, longitude double, n_points bigint"
+SUMMARY_COLUMNS = "latitude double, longitude double, n_points double"
 
 
 def keep_zip_centroids(geolocation: DataFrame, destination: Destination, n_buckets: int = 8) -> StreamingQuery:
@@ -69,14 +69,15 @@ def keep_cluster_centres(
 ) -> StreamingQuery:
     """Keep up to ``k`` proposed warehouse centres.
 
-    Each batch adds its new points to a grid summary of bounded size, and the centres are fitted to that.
+    Each batch adds its new points to a summary of bounded size, and the centres are fitted to that.
     Earlier customers are never read again, yet the first arrivals cannot trap the centres where they were.
     """
     recorded = materialize(positions(shop).drop("region"))
 
     def absorb(summary: DataFrame, addresses: DataFrame) -> DataFrame:
-        arrived = join_lookup(recorded, addresses.groupBy("zip").agg(F.count("*").alias("n_points")), "zip")
-        return grid_summary(union_all([summary, arrived.drop("zip")]), settings.cell_budget(k))
+        weights = materialize_summary(addresses.groupBy("zip").agg(F.count("*").alias("n_points")))
+        arrived = join_lookup(recorded, weights, "zip").drop("zip")
+        return summarize(union_all([summary, materialize_if_large(arrived, weights)]), settings.summary_size(k))
 
     new_addresses = with_zip(distinct_rows(customers), CUSTOMER_ZIP).select("zip")
     return destination.fold(

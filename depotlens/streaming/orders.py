@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from depotlens.functions.sizing import DEFAULT_POLICY
 from depotlens.operators.cleaning import delivered_orders, distinct_rows
+from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.delivery import days_histogram, typical_days, with_delivery_days
-from depotlens.operators.demand import item_demand, once_per_listing, order_weights, product_listings, top_products
+from depotlens.operators.demand import demand_routes, once_per_listing, product_listings, top_products
 from depotlens.operators.economics import GROWTH_INDICATORS, count_by_month, dated_orders, with_indicators
-from depotlens.operators.frames import materialize, union_all
-from depotlens.operators.geocoding import region_members
+from depotlens.operators.frames import map_concurrently, materialize, union_all
+from depotlens.operators.geocoding import region_areas
 from depotlens.operators.joins import HotKeys, join_lookup, join_salted
 from depotlens.operators.states import customer_states
 from depotlens.shop import Shop
@@ -28,8 +29,9 @@ def keep_clean_orders(orders: DataFrame, destination: Destination) -> StreamingQ
 def keep_monthly_orders(orders: DataFrame, shop: Shop, destination: Destination) -> StreamingQuery:
     """Keep each month's order count and growth indicators, in a table divided by ``year``."""
     months = with_indicators(count_by_month(dated_orders(delivered_orders(orders))), shop.indicators)
-    year = F.substring("year_month", 1, 4).cast("int").alias("year")
-    return destination.upsert(months.select("year_month", "orders_count", *GROWTH_INDICATORS, year), "year_month", "year")
+    rows = months.select("year_month", "orders_count", *GROWTH_INDICATORS)
+    year = F.substring("year_month", 1, 4).cast("int")
+    return destination.upsert(rows.withColumn("year", year), "year_month", "year")
 
 
 def keep_delivery_by_state(orders: DataFrame, shop: Shop, destination: Destination) -> StreamingQuery:
@@ -68,12 +70,17 @@ def keep_region_top_products(
 
     Weights only grow, so the new top lies among the old top and the products that a batch changed.
     """
-    weights = materialize(order_weights(shop, region_members(shop), "region"))
-    listings = materialize(product_listings(shop))
+    cohorts = Cohorts(shop)
+    routes = demand_routes(cohorts, cohorts.positions(region_areas(shop), "region"), "region")
+    static = {"orders": routes.orders, "reach": routes.reach, "listings": product_listings(shop)}
+    stored = map_concurrently(shop.spark, lambda name: materialize(static[name]), list(static))
 
     def rerank(ranking: DataFrame, changed: DataFrame) -> DataFrame:
-        candidates = union_all([ranking, once_per_listing(changed, listings, "weight")])
-        return top_products(candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight")), "region", n)
+        candidates = union_all([ranking, once_per_listing(shop, changed, stored["listings"], "weight")])
+        latest = candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight"))
+        return top_products(latest, "region", n)
 
-    demand = item_demand(shop, distinct_rows(items), weights, "region")
+    lines = join_lookup(distinct_rows(items), stored["orders"], "order_id", census=shop.census("order_items"))
+    reached = join_lookup(lines, stored["reach"], "cohort", census=stored["orders"])
+    demand = reached.groupBy("region", "product_id").agg(F.sum("weight_each").alias("weight"))
     return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)

@@ -53,7 +53,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths meant for large ones: salted joins, written summaries and more passes."""
-    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frames, "ALWAYS_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", 1)
     monkeypatch.setattr(frames, "SUMMARY_ROW_LIMIT", 3)
     monkeypatch.setattr(quantiles, "BUCKETS_PER_DOUBLING", 2)

@@ -62,7 +62,7 @@ WORKED_TABLES = {
         (200, "-22", "-43", "b", "SE"),
         (200, "x", "-43", "b", "SE"),
     ],
-    "order_items": [("o1", 1, "pA"), ("o2", 1, "pA"), ("o3", 1, "pB"), ("o3", 2, "pB"), ("o3", 3, "pB"), ("o7", 1, "pC")],
+    "order_items": [("o1", 1, "pA"), ("o2", 1, "pA"), *[("o3", line, "pB") for line in (1, 2, 3)], ("o7", 1, "pC")],
     "products": [("pA",), ("pC",)],
     "economic_indicators": [
         indicator_row("01/01/2018", econ_act=1, inflation=3, interest_rate=7),
@@ -79,7 +79,7 @@ ODD_TIMES = [
     "2023-11-24 09:00:00",
 ]
 ODD_COORDINATES = [None, "", "north", "NaN", "inf", "-Infinity", "1e999", "-23,5", "-23.5°", "1d", "0x1p3", "--", "."]
-ODD_TEXTS = ["", "N/A", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "📦", "é", "e\u0301"]
+ODD_TEXTS = ["", "N/A", " padded ", '"quote", comma', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "📦", "é", "e\u0301"]
 ODD_NUMBERS = [None, 0.0, math.nan, math.inf, -math.inf]
 STATES = ["VK", "TQ", "KZ", "JV", "DW", "vk", "VK ", "", "Ａ", "😀"]
 
@@ -122,7 +122,8 @@ class _Maker(random.Random):
         return self.mostly(f"o{number}", ["o0", "o1", ""]), f"c{self.key(170)}", status, *times
 
     def address(self, prefix: str, n: int) -> tuple:
-        return f"{prefix}{self.key(n)}", self.key(45), self.mostly("town", ODD_TEXTS, 0.3), STATES[self.key(len(STATES))]
+        city, state = self.mostly("town", ODD_TEXTS, 0.3), STATES[self.key(len(STATES))]
+        return f"{prefix}{self.key(n)}", self.key(45), city, state
 
     def item(self) -> tuple:
         price = self.mostly(self.randrange(100, 9000) / 100, ODD_NUMBERS)
@@ -186,8 +187,9 @@ class _Maker(random.Random):
         zips = ["12", "0012", "12.0", "12.5", "-12", " 12", "1" * 19, "NULL"]
         fields = [values.get(name, self.choice(zips) if "zip" in name else 'say "hi", \\') for name in columns]
         line = self.joined([self.mostly(field, ["NA", "null", ""], 0.05) for field in fields])
-        broken = [None, "", line + ",", line + '"', 'x"y', '"x"y', self.joined(fields[:1]), "," * (len(columns) - 1), " "]
-        return self.mostly(line, broken, 0.25)
+        malformed = [line + ",", line + '"', 'x"y', '"x"y']
+        sparse = [None, "", " ", self.joined(fields[:1]), "," * (len(columns) - 1)]
+        return self.mostly(line, malformed + sparse, 0.25)
 
     def joined(self, fields: list) -> str:
         texts = ["" if field is None else str(field).replace("\n", "") for field in fields]
