@@ -59,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {name: files.child(options.input, f"{name}.csv") for name in TABLES} | dict(options.table)
     store = DocumentStore(spark, options.output, options.format, dict(options.option))
-    for collection, n_documents in etl.run_etl(spark, paths, store, options.clusters).items():
+    published = etl.run_etl(spark, paths, store, options.clusters, infer_types=options.infer_types)
+    for collection, n_documents in published.items():
         print(f"{collection:22}{n_documents:>14,}")
 
 
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="clean and analyse seven CSV tables, and publish eight collections")
     run.add_argument("--input", required=True, help="the folder of orders.csv, customers.csv and so on")
     run.add_argument("--table", metavar="NAME=PATH", help="read one table from another path", **pairs)
+    run.add_argument("--infer-types", action="store_true", help="read undeclared numeric columns as numbers")
     run.add_argument("--output", required=True, help="the folder of the collections, which are replaced")
     run.add_argument("--clusters", type=int, help="the number of clusters; automatic by default")
     run.add_argument("--format", default="json", help="the format of the collections (default: json)")

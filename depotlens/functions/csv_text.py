@@ -7,7 +7,7 @@ lines to reject. The patterns are possessive, so they take linear time on lines
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotlens.functions.numbers import matches
+from depotlens.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, matches
 
 # The texts that exports write for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
@@ -36,6 +36,19 @@ def has_value(fields: Column) -> Column:
     return F.exists(fields, lambda field: ~field.isin(*MISSING_TEXTS))
 
 
+def narrowest_type(value: Column, n_rows: Column) -> Column:
+    """Aggregate: 'bigint', 'double' or 'string', whichever first holds all ``n_rows`` texts of a column.
+
+    A whole-number column with a gap is 'double', which is how tools without a null integer will load it.
+    """
+    return (
+        F.when(n_rows == 0, "string")
+        .when(F.count_if(matches(value, WHOLE_NUMBER)) == n_rows, "bigint")
+        .when(F.count_if(matches(value, DECIMAL_NUMBER)) == F.count(value), "double")
+        .otherwise("string")
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from depotlens.functions.statistics import total
+from depotlens.functions.statistics import total, varies
 from depotlens.functions.times import time_fault
 from depotlens.operators.cleaning import is_delivered, is_empty_row
 from depotlens.operators.frames import column, union_all, with_figures
@@ -59,10 +59,10 @@ def key_conflicts(table: DataFrame, key: str) -> DataFrame:
     """Per non-null ``key_value`` with differing rows: ``n_rows``, ``n_versions`` and the ``differing_columns``."""
 
     def name_if_differing(name: str) -> Column:
-        value = column(name)
-        partly_null = F.count(value).between(1, F.count("*") - 1)
-        return F.when(partly_null | (F.min(value) != F.max(value)), name)
+        # A 64-bit fingerprint stands in for the value, so long texts are not shuffled a second time.
+        return F.when(varies(F.xxhash64(column(name))), name)
 
+    differing = [name_if_differing(name) for name in table.columns if name != key]
     keyed = table.where(column(key).isNotNull())
     versions = keyed.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
     return (
@@ -70,9 +70,7 @@ def key_conflicts(table: DataFrame, key: str) -> DataFrame:
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count("*").alias("n_versions"),
-            F.concat_ws(",", *[name_if_differing(name) for name in table.columns if name != key]).alias(
-                "differing_columns"
-            ),
+            F.concat_ws(",", *differing).alias("differing_columns"),
         )
         .where(F.col("n_versions") > 1)
     )

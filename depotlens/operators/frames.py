@@ -43,7 +43,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_if_large(frame: DataFrame, source: DataFrame) -> DataFrame:
-    """``materialize`` a frame, unless the table it comes from is so small that computing it again costs less."""
+    """``materialize`` a frame, unless the table it comes from is too small for that to pay."""
     return frame if fits_in_broadcast(source) else materialize(frame)
 
 
@@ -95,10 +95,10 @@ def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     The optimizer copies a projected expression into every later filter on it. It leaves a generator alone.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    others = [quoted(name) for name in frame.columns if name not in columns]
-    order = dict.fromkeys([*frame.columns, *columns])
-    return frame.select(*others, F.inline(F.array(values))).selectExpr(*map(quoted, order))
+    interim = {name: f"_computed_{position}" for position, name in enumerate(columns)}
+    values = F.struct(*[value.alias(interim[name]) for name, value in columns.items()])
+    computed = frame.select("*", F.inline(F.array(values)))
+    return computed.withColumns({name: F.col(interim[name]) for name in columns}).drop(*interim.values())
 
 
 def as_record(one_row: DataFrame) -> Column:

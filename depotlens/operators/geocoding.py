@@ -56,6 +56,7 @@ def addresses_per_zip(shop: Shop) -> DataFrame:
 def weighted_points(shop: Shop) -> DataFrame:
     """All customer points: the ``positions`` of areas that have customers, each with its ``n_points``."""
     weights = addresses_per_zip(shop).withColumnRenamed("n_addresses", "n_points")
+    weights = materialize_if_large(weights, shop.census("customers"))
     return join_lookup(positions(shop), weights, "zip", census=shop.census("geolocation"))
 
 

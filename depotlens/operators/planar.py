@@ -16,8 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances are computed in tiles of this many, which fit the processor's cache.
 _TILE = 32_768
 _MOST_STEPS = 300
-# The quadtree of ``condense`` reaches this many degrees from the origin; positions beyond share its edge cells.
-_REACH = 256.0
+# The quadtree of ``condense`` is nearly even within this many degrees of the origin and logarithmic beyond, so
+# that absurd coordinates, which nothing has ruled out, still fall into cells of their own.
+_EVEN_REACH = 256.0
 
 
 def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
@@ -110,7 +111,7 @@ def settled_centres(
 
 def _z_order(positions: np.ndarray) -> np.ndarray:
     """Each position's place on the Z-order curve: its two coordinates in 31 bits each, interleaved."""
-    bits = ((positions + _REACH) * (2**30 / _REACH)).clip(0, 2**31 - 1).astype(np.int64)
+    bits = (np.arcsinh(positions / _EVEN_REACH) * 2**26 + 2**30).clip(0, 2**31 - 1).astype(np.int64)
     for shift in (16, 8, 4, 2, 1):
         alternate_runs = (2**64 - 1) // (2**shift + 1)
         bits = (bits | bits << shift) & alternate_runs

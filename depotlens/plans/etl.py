@@ -27,16 +27,19 @@ def run_etl(
     paths: Mapping[str, CsvPaths],
     output: str | os.PathLike | DocumentStore,
     n_clusters: int | None = None,
+    *,
+    infer_types: bool = False,
 ) -> dict[str, int]:
     """Load and clean the CSV files, analyse them, and replace eight collections. Returns each one's document count.
 
     Everything is computed before anything is published, so a run that fails on the way leaves the collections
-    as they were. A failed write raises ``PublishError``.
+    as they were. A failed write raises ``PublishError``. With ``infer_types``, undeclared columns that hold only
+    numbers are published as numbers.
     """
     store = output if isinstance(output, DocumentStore) else DocumentStore(spark, os.fspath(output))
     _refuse_to_overwrite(paths, store)
     with scratch_scope(spark):
-        shop = Shop.from_csv(spark, paths).store_cleaned(new_folder(spark, "cleaned"))
+        shop = Shop.from_csv(spark, paths, infer_types=infer_types).store_cleaned(new_folder(spark, "cleaned"))
         document = materialize(analyse(shop, n_clusters))
         return store.publish({**shop.cleaned_tables(), RESULTS_COLLECTION: document})
 

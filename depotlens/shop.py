@@ -18,7 +18,7 @@ _USUAL_ZIP_NAMES = {"customers": CUSTOMER_ZIP, "sellers": CUSTOMER_ZIP, "geoloca
 
 # Columns that analyses read but can do without: in a table that lacks them they count as null.
 _OPTIONAL_COLUMNS = {
-    "orders": ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "orders": ("order_purchase_timestamp", "order_delivered_customer_date"),
     "customers": ("customer_state",),
     "products": ("product_category_name",),
     "geolocation": ("geolocation_state",),
@@ -44,10 +44,10 @@ class Shop:
         return cls(spark, lambda name: spark.read.parquet(files.child(folder, f"raw_{name}.parquet")))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, paths: Mapping[str, CsvPaths]) -> Shop:
+    def from_csv(cls, spark: SparkSession, paths: Mapping[str, CsvPaths], *, infer_types: bool = False) -> Shop:
         """Tables in header CSV files. A table without a path, or whose file is missing, is empty."""
         _check_names(paths)
-        return cls(spark, lambda name: read_csv(spark, paths.get(name, ()), SCHEMAS[name]))
+        return cls(spark, lambda name: read_csv(spark, paths.get(name, ()), SCHEMAS[name], infer_types=infer_types))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Shop:

@@ -2,18 +2,20 @@
 
 import logging
 import os
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from depotlens.functions.csv_text import null_if_missing
+from depotlens.functions.csv_text import narrowest_type, null_if_missing
 from depotlens.operators.frames import column, literal_frame, union_all
 
 CsvPaths = str | os.PathLike | Sequence[str | os.PathLike]
-"""A file, folder or glob whose files share one header, or several such paths with any headers."""
+"""A file, folder or glob, or several of them. The files may order their columns differently."""
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -21,19 +23,19 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 logger = logging.getLogger(__name__)
 
 
-def read_csv(spark: SparkSession, paths: CsvPaths, schema: StructType, *, multiline: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, paths: CsvPaths, schema: StructType, *, infer_types: bool = False) -> DataFrame:
     """Load a table from header CSV files.
 
-    Declared columns get their types and come first; other columns pass through as text. Missing-value texts
-    become null. A path without files is skipped with a warning, which leaves an empty table with the declared
-    schema if no other path has any. A malformed record, or text in a numeric column, fails the job.
+    Declared columns get their types and come first. Other columns pass through as text or, at the cost of one more
+    scan if ``infer_types``, as the narrowest type that holds all their values. Missing-value texts become null.
 
-    ``multiline`` says whether values may hold line breaks; by default the files themselves are asked.
+    A path without files is skipped with a warning, which leaves an empty table with the declared schema if no other
+    path has any. A malformed record, or text in a numeric column, fails the job.
     """
     parts = []
     for path in listed(paths):
         try:
-            parts.append(_read_as_text(spark, path, multiline))
+            parts += [_read_as_text(spark, *layout) for layout in _layouts(spark, path)]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -41,9 +43,13 @@ def read_csv(spark: SparkSession, paths: CsvPaths, schema: StructType, *, multil
     if not parts:
         return literal_frame(spark, [], schema)
     text = union_all(parts)
-    declared = [_typed(field.name, field.dataType) for field in schema if field.name in text.columns]
-    undeclared = [_typed(name, StringType()) for name in text.columns if name not in schema.names]
-    return text.select(*declared, *undeclared)
+    types = {field.name: field.dataType.simpleString() for field in schema if field.name in text.columns}
+    undeclared = [name for name in text.columns if name not in types]
+    types |= dict.fromkeys(undeclared, "string")
+    if infer_types and undeclared:
+        inferred = text.agg(*[narrowest_type(null_if_missing(column(name)), F.count("*")) for name in undeclared])
+        types |= zip(undeclared, inferred.first(), strict=True)
+    return text.select(*[_typed(name, kind) for name, kind in types.items()])
 
 
 def listed(paths: CsvPaths) -> list[str]:
@@ -56,36 +62,50 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**_DIALECT, quoteAll=True).csv(folder)
 
 
-def _read_as_text(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame:
-    if multiline is None:
-        multiline = not _can_split(spark, path)
+def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files of a path in sets that one reader can take, each with whether its records may span lines.
+
+    A reader needs one header for all its files, and can only share a file among tasks if no record spans lines.
+    Such a record leaves an odd number of quotes in its first line, which a scan of the plain text finds.
+    """
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) <= 1 and lines.rdd.getNumPartitions() <= 1:
+        return [([path], True)]
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    header = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value")), ignorenulls=True)
+    layouts = (
+        lines.groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(header.alias("header"), F.bool_or(n_quotes % 2 == 1).alias("spans"))
+        .groupBy("header", "spans")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"))
+        .collect()
+    )
+    if len(layouts) <= 1:
+        return [([path], any(layout.spans for layout in layouts))]
+    return sorted((list(map(_literal_path, layout.files)), layout.spans) for layout in layouts)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which no character is taken for a glob."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+
+
+def _read_as_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
     reader = spark.read.options(
         **_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
     )
-    text = reader.csv(path)
+    text = reader.csv(paths)
     if not text.columns:
-        raise ValueError(f"{path} has no header line")
+        raise ValueError(f"{paths[0]} has no header line")
     return text
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether several tasks should share each file, which is only safe if no record spans lines.
-
-    A record that goes on in the next line leaves an odd number of quotes in its first one.
-    """
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(n_quotes % 2 == 1).isEmpty()
-
-
-def _typed(name: str, kind: DataType) -> Column:
+def _typed(name: str, kind: str) -> Column:
     text = null_if_missing(column(name))
-    if isinstance(kind, StringType):
+    if kind == "string":
         return text.alias(name)
-    refusal = F.raise_error(F.concat(F.lit(f"{name} must hold {kind.simpleString()} values, not '"), text, F.lit("'")))
-    if isinstance(kind, IntegralType):
+    refusal = F.raise_error(F.concat(F.lit(f"{name} must hold {kind} values, not '"), text, F.lit("'")))
+    if kind in ("int", "bigint"):
         value = F.coalesce(F.regexp_replace(text, r"\.0*\z", "").try_cast(kind), refusal)
     else:
         value = F.coalesce(text.try_cast(kind), refusal)

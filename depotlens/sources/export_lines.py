@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.functions.csv_text import has_value, null_if_missing, split_record
-from depotlens.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, matches, parse_zip
+from depotlens.functions.csv_text import has_value, narrowest_type, null_if_missing, split_record
+from depotlens.functions.numbers import parse_zip
 from depotlens.operators.cleaning import DELIVERED
-from depotlens.operators.frames import with_computed
+from depotlens.operators.frames import materialize_if_large, with_computed
 from depotlens.operators.joins import join_lookup
 from depotlens.sources import files
 from depotlens.sources.schemas import SCHEMAS
@@ -38,8 +39,9 @@ class AddressRows:
 class ExportFiles:
     """A set of CSV files held as lines."""
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines
+    def __init__(self, lines: DataFrame, dataset: str | None = None):
+        self.dataset = dataset
+        self.lines = lines if dataset is None else lines.where(F.col("dataset") == dataset)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> ExportFiles:
@@ -48,20 +50,22 @@ class ExportFiles:
 
     def of(self, dataset: str) -> ExportFiles:
         """The files that hold one dataset."""
-        return ExportFiles(self.lines.where(F.col("dataset") == dataset))
+        return self if dataset == self.dataset else ExportFiles(self.lines, dataset)
 
+    @cached_property
     def headers(self) -> DataFrame:
         """The ``file_id`` and the column names, as ``header``, of each file whose first line is a valid record."""
         first_lines = self.lines.where(F.col("line_no") == 1)
         parsed = with_computed(first_lines, {"header": split_record(F.col("line_text"))})
-        return parsed.select("file_id", "header").dropna()
+        return materialize_if_large(parsed.select("file_id", "header").dropna(), self.lines)
 
+    @cached_property
     def records(self) -> DataFrame:
         """Every line with its ``fields``, its file's ``header`` and a ``status``.
 
         The status is 'header', 'empty', or one of ``REJECTED`` and ``ACCEPTED``.
         """
-        headed = join_lookup(self.lines, self.headers(), "file_id", "left")
+        headed = join_lookup(self.lines, self.headers, "file_id", "left")
         n_fields, n_columns = F.array_size("fields"), F.array_size("header")
         status = (
             F.when(F.col("line_no") == 1, "header")
@@ -76,50 +80,39 @@ class ExportFiles:
 
     def accepted(self) -> DataFrame:
         """The ``records`` that are well-formed data lines with at least one value."""
-        return self.records().where(F.col("status").isin(*ACCEPTED) & has_value(F.col("fields")))
+        return self.records.where(F.col("status").isin(*ACCEPTED) & has_value(F.col("fields")))
 
     def rejected(self) -> DataFrame:
         """The ``file_id``, ``line_no``, ``reason`` and ``line_text`` of every malformed data line."""
-        malformed = self.records().where(F.col("status").isin(*REJECTED))
+        malformed = self.records.where(F.col("status").isin(*REJECTED))
         return malformed.select("file_id", "line_no", F.col("status").alias("reason"), "line_text")
 
     def audit(self) -> DataFrame:
         """Per file: whether its header is readable, and how many data lines have each status."""
         status = F.col("status")
         header_ok, n_rejected = F.count("header") > 0, F.count_if(status.isin(*REJECTED))
-        return (
-            self.records()
-            .groupBy("file_id")
-            .agg(
-                header_ok.alias("header_ok"),
-                F.max(F.array_size("header")).alias("n_columns"),
-                F.count_if(status != "header").alias("n_lines"),
-                F.count_if(status == "empty").alias("n_empty"),
-                n_rejected.alias("n_rejected"),
-                F.count_if(status == "short").alias("n_short"),
-                F.count_if(status == "complete").alias("n_complete"),
-                (header_ok & (n_rejected == 0)).alias("loadable"),
-            )
+        return self.records.groupBy("file_id").agg(
+            header_ok.alias("header_ok"),
+            F.max(F.array_size("header")).alias("n_columns"),
+            F.count_if(status != "header").alias("n_lines"),
+            F.count_if(status == "empty").alias("n_empty"),
+            n_rejected.alias("n_rejected"),
+            F.count_if(status == "short").alias("n_short"),
+            F.count_if(status == "complete").alias("n_complete"),
+            (header_ok & (n_rejected == 0)).alias("loadable"),
         )
 
     def inferred_types(self) -> DataFrame:
-        """Per file and column: its value and null counts, and the narrowest type that holds all its lines.
-
-        A whole-number column with a gap is 'double', which is how tools without a null integer will load it.
-        """
-        readable = self.records().where(F.col("status").isin("header", *ACCEPTED))
+        """Per file and column: its value and null counts, and the narrowest type that holds all its lines."""
+        readable = self.records.where(F.col("status").isin("header", *ACCEPTED))
         columns = readable.select("*", F.posexplode("header").alias("position", "column_name"))
-        is_data, value = F.col("status") != "header", F.col("value")
+        is_data = F.col("status") != "header"
         cells = columns.withColumn("value", F.when(is_data, null_if_missing(F.get("fields", "position"))))
-        n_lines, n_values = F.count_if(is_data), F.count(value)
-        inferred = (
-            F.when(n_lines == 0, "string")
-            .when(F.count_if(matches(value, WHOLE_NUMBER)) == n_lines, "bigint")
-            .when(F.count_if(matches(value, DECIMAL_NUMBER)) == n_values, "double")
-            .otherwise("string")
-        )
+        n_lines, n_values = F.count_if(is_data), F.count("value")
         return cells.groupBy("file_id", (F.col("position") + 1).alias("column_no"), "column_name").agg(
-            n_values.alias("n_values"), (n_lines - n_values).alias("n_null"), inferred.alias("inferred_type")
+            n_values.alias("n_values"),
+            (n_lines - n_values).alias("n_null"),
+            narrowest_type(F.col("value"), n_lines).alias("inferred_type"),
         )
 
     def orders(self) -> DataFrame:
@@ -129,7 +122,7 @@ class ExportFiles:
         """
         exports = self.of("orders")
         has_status = F.array_contains("header", "order_status")
-        _warn_about(exports.headers().where(~has_status), "have no order_status; all their orders count as delivered")
+        _warn_about(exports.headers.where(~has_status), "have no order_status; all their orders count as delivered")
         is_delivered = ~has_status | _field("order_status").eqNullSafe(DELIVERED)
         columns = [_field(name).alias(name) for name in SCHEMAS["orders"].names]
         return exports.accepted().select("file_id", "line_no", *columns, is_delivered.alias("is_delivered"))
@@ -142,7 +135,7 @@ class ExportFiles:
         exports = self.of(dataset)
         similar = F.get(F.filter("header", lambda name: name.contains("zip")), 0)
         zip_column = F.when(F.array_contains("header", zip_name), zip_name).otherwise(similar)
-        rejected_files = exports.headers().where(zip_column.isNull())
+        rejected_files = exports.headers.where(zip_column.isNull())
         _warn_about(rejected_files, "are rejected because they have no zip column")
         readable = with_computed(exports.accepted(), {"zip_column": zip_column}).dropna(subset="zip_column")
         others = [_field(name).alias(name) for name in SCHEMAS[dataset].names if name != zip_name]

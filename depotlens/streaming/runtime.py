@@ -14,13 +14,21 @@ from depotlens.sources.schemas import SCHEMAS
 from depotlens.sources.scratch import scratch_scope
 from depotlens.sources.tables import PartitionedTable
 
-# State that outgrows the heap spills to disk, and a batch uploads only what it changed.
+# State that outgrows the heap spills to disk, a batch uploads only what it changed, and a join keeps one store
+# per partition instead of four.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted file system, the default manager starts several processes for every file that it renames.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -62,6 +70,9 @@ class Destination:
         def merge(changed: DataFrame, _: int) -> None:
             table = PartitionedTable(changed.sparkSession, self.table, changed.schema, partition)
             table.merge(changed, key, keys_move=False)
+            if not files.exists(table.spark, self.table):
+                # Readers need a file to take the schema from, even while there are no rows.
+                table.replace_partition(None, changed)
 
         return self._each_batch(aggregates, "update", merge)
 
@@ -104,9 +115,13 @@ class Destination:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        settings = dict(_STATE_SETTINGS)
+        if files.qualified(spark, self.checkpoint).startswith("file:"):
+            settings |= _MOUNTED_FOLDER_SETTINGS
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be restored straight away.
-        with _settings(spark, _STATE_SETTINGS | partitions):
+        with _settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -93,7 +93,7 @@ class TestFit:
 
 
 class TestClusteringJobs:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def points(self, hostile_dir):
         return brute_force.all_points(hostile_dir)
 
@@ -195,7 +195,8 @@ class TestAllocation:
         for frame, label in ((clusters.points, "cluster_id"), (clusters.divide(clusters.active), "sub_cluster")):
             labels = frame.selectExpr("latitude AS lat", "longitude AS lng", label).distinct().toPandas()
             points = points.merge(labels, how="left", validate="many_to_one")
-        warehouses, log, catchments = self.expected_plan(points, run_sql(DELIVERED_ORDER_LINES, hostile_dir).to_pandas())
+        lines = run_sql(DELIVERED_ORDER_LINES, hostile_dir).to_pandas()
+        warehouses, log, catchments = self.expected_plan(points, lines)
 
         assert allocation.n_clusters == 30 and {site[-1] for site in warehouses} == {True, False}
         assert_same_rows(rows_of(allocation.warehouses.drop("cluster_id", "sub_cluster")), warehouses)

@@ -181,8 +181,9 @@ class TestNearestSite:
     def test_a_site_without_points_stays_where_it_is(self, spark):
         sites = literal_frame(spark, [("a", 0, 0), ("b", 3, 0), ("idle", 90, 90)], PLACES)
         points = literal_frame(spark, [(0, 0, 3), (2, 0, 1), (10, 0, 1)], POINTS)
-        assert rows_of(relocate_sites(points, sites, "site", 1)) == [("a", 0, 0, 3), ("b", 6, 0, 2), ("idle", 90, 90, 0)]
-        assert rows_of(relocate_sites(points, sites, "site", 20))[:2] == [("a", 0.5, 0, 4), ("b", 10, 0, 1)]
+        after_one, after_many = (rows_of(relocate_sites(points, sites, "site", steps)) for steps in (1, 20))
+        assert after_one == [("a", 0, 0, 3), ("b", 6, 0, 2), ("idle", 90, 90, 0)]
+        assert after_many == [("a", 0.5, 0, 4), ("b", 10, 0, 1), ("idle", 90, 90, 0)]
 
 
 class TestFrames:

@@ -43,6 +43,12 @@ class TestCsv:
         assert table.dtypes == [("id", "bigint"), ("note", "string"), ("amount", "double"), ("extra.1", "string")]
         assert set(rows_of(table)) == {(7, None, None, "x"), (None, " NA ", -100.0, None), (None,) * 4}
 
+    def test_undeclared_columns_can_take_the_type_of_all_their_values(self, spark, tmp_path):
+        path = written(tmp_path / "t.csv", "note,whole,gap,mixed\n1,1,1,1\n2,-2,NA,2 kg\n")
+        table = read_csv(spark, path, NOTES, infer_types=True)
+        assert table.dtypes == [("note", "string"), ("whole", "bigint"), ("gap", "double"), ("mixed", "string")]
+        assert rows_of(table) == [("1", 1, 1.0, "1"), ("2", -2, None, "2 kg")]
+
     def test_any_text_survives_being_written_and_read(self, spark, tmp_path):
         texts = [*made_up.ODD_TEXTS[2:], '"', "#hash", "\n", "\r\n", "tab\t", "nul\0", "x" * 100_000]
         rows = [(number, text, math.inf) for number, text in enumerate(texts)]
@@ -50,9 +56,10 @@ class TestCsv:
         assert sorted(rows_of(read_csv(spark, tmp_path / "t", NOTES))) == rows
 
     def test_files_with_different_headers_are_matched_by_name(self, spark, tmp_path):
-        paths = [written(tmp_path / "a.csv", "id,note\n1,a\n"), written(tmp_path / "b.csv", "amount,id\n0.5,2\n")]
+        paths = [written(tmp_path / "a.csv", "id,note\n1,a\n"), written(tmp_path / "b 100%.csv", "amount,id\n0.5,2\n")]
         expected = [(1, "a", None), (2, None, 0.5)]
         assert rows_of(read_csv(spark, paths, NOTES)) == expected
+        paths[0].rename(tmp_path / "a[1].csv")
         assert rows_of(read_csv(spark, tmp_path, NOTES)) == expected
 
     @pytest.mark.parametrize(("note", "is_split"), [('one "" line', True), ("two\nlines", False)])
@@ -192,7 +199,7 @@ class TestPartitionedTables:
     @pytest.fixture
     def table(self, spark, tmp_path):
         rows = [("stays", 1, "quiet"), ("moves", 1, "old"), ("goes", 1, None), (None, 1, None), ("twice", 1, "busy")]
-        stored = literal_frame(spark, [*rows, ("twice", 2, "busy"), ("neighbour", 1, "busy")], self.ROWS)
+        stored = literal_frame(spark, [*rows, ("twice", 2, "busy"), ("beside", 1, "busy")], self.ROWS)
         table = PartitionedTable(spark, str(tmp_path), stored.schema, "part")
         table.replace(stored)
         return table
@@ -202,7 +209,7 @@ class TestPartitionedTables:
         rows = [("moves", 9, "new", True), ("goes", 9, "quiet", False), ("twice", 9, "busy", True)]
         return literal_frame(spark, rows, self.ROWS + ", keep boolean")
 
-    MERGED = [(None, 1, None), ("moves", 9, "new"), ("neighbour", 1, "busy"), ("stays", 1, "quiet"), ("twice", 9, "busy")]
+    MERGED = [(None, 1, None), ("moves", 9, "new"), ("beside", 1, "busy"), ("stays", 1, "quiet"), ("twice", 9, "busy")]
 
     def test_a_merge_rewrites_only_what_changes_and_can_be_repeated(self, table, changes, tmp_path):
         before = data_files(tmp_path)
@@ -223,7 +230,7 @@ class TestPartitionedTables:
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(files, "write_text", stop_after_the_journal)
             table.merge(changes, "id", keep="keep")
-        assert ("neighbour", 1, "busy") not in rows_of(table.read())
+        assert ("beside", 1, "busy") not in rows_of(table.read())
         table.merge(changes, "id", keep="keep")
         assert sorted(rows_of(table.read()), key=repr) == sorted(self.MERGED, key=repr)
 
