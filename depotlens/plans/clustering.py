@@ -35,11 +35,11 @@ def geo_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SETTINGS.
 
 
 def geo_kmeans_labels(spark: SparkSession, data_dir: str, n_clusters: int = 40, model: str | None = None) -> DataFrame:
-    """Fit a clustering, save its centres as the table ``model``, and label every customer position from that table."""
+    """Fit a clustering, save its centres in the new folder ``model``, and label every customer position from there."""
     points = _stored_points(spark, data_dir)
     model = model or new_folder(spark, "model")
     centres = fit_centres(points, choose_cluster_count(points, n_clusters))
-    centres.write.mode("overwrite").parquet(model)
+    centres.write.parquet(model)
     places = points.groupBy("latitude", "longitude").agg(F.sum("n_points").alias("n_points"))
     labelled = with_nearest_site(places, spark.read.schema(centres.schema).parquet(model), "cluster_id")
     return labelled.withColumn("distance", distance_to_centre())

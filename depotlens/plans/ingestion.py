@@ -1,4 +1,7 @@
-"""Checking and loading the CSV files that arrive after the first export."""
+"""Checking and loading the CSV files that arrive after the first export.
+
+A ``quarantine`` is a new folder for what a job refuses; by default it lies in the scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,4 +51,4 @@ def ingest_geolocation_csv(spark: SparkSession, data_dir: str, quarantine: str |
 
 
 def _set_aside(rejected: DataFrame, quarantine: str | None) -> None:
-    rejected.write.mode("overwrite").parquet(quarantine or new_folder(rejected.sparkSession, "quarantine"))
+    rejected.write.parquet(quarantine or new_folder(rejected.sparkSession, "quarantine"))
