@@ -29,7 +29,7 @@ class Allocation:
     @property
     def warehouses(self) -> DataFrame:
         """One row per proposed site."""
-        return self.clusters.warehouses()
+        return self.clusters.warehouses
 
     @property
     def log(self) -> DataFrame:

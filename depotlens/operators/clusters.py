@@ -16,7 +16,7 @@ from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
 from depotlens.functions.statistics import total
 from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.demand import buyers, product_demand, top_products
-from depotlens.operators.frames import materialize, materialize_summary
+from depotlens.operators.frames import concurrently, materialize, materialize_summary
 from depotlens.operators.geocoding import areas, as_centres, in_a_region, weighted_points
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_cost, fit_groups
@@ -145,9 +145,12 @@ class Clusters:
         sites = whole.unionByName(parts.withColumn("share", _share()), allowMissingColumns=True)
         return materialize_summary(sites.select(self.key, "sub_cluster", self._warehouse_id(), *self._site_columns()))
 
+    @cached_property
     def warehouses(self) -> DataFrame:
         """The ``sites`` with ``top_items``, the products to stock first, which the parts of a cluster share."""
-        return self.sites.join(self._top_items(), self.key, "left").withColumns(
+        members = self.members()
+        sites, top_items = concurrently(self.shop.spark, lambda: self.sites, lambda: self._top_items(members))
+        return sites.join(top_items, self.key, "left").withColumns(
             {"top_items": F.coalesce("top_items", F.array()), "is_split": F.col("sub_cluster").isNotNull()}
         )
 
@@ -193,11 +196,11 @@ class Clusters:
         located = F.lit(overall.located_customers if overall else 0).cast("bigint")
         return counts.where(~is_total).withColumn("located_customers", located).withColumn("share", _share())
 
-    def _top_items(self) -> DataFrame:
-        demand = product_demand(self.cohorts, self.members(), self.key)
+    def _top_items(self, members: DataFrame) -> DataFrame:
+        demand = product_demand(self.cohorts, members, self.key)
         ranked = top_products(demand, self.key, self.policy.n_top_products)
         in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
-        return ranked.groupBy(self.key).agg(in_rank_order.product_id.alias("top_items"))
+        return materialize_summary(ranked.groupBy(self.key).agg(in_rank_order.product_id.alias("top_items")))
 
     def _is_dense(self) -> Column:
         return self.policy.needs_split(F.col("share"))

@@ -1,11 +1,11 @@
 """General ways to combine DataFrames and to compute them only once."""
 
-import contextvars
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import islice
-from typing import TypeVar
+from contextvars import copy_context
+from functools import partial, reduce
+from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,8 +21,6 @@ SUMMARY_ROW_LIMIT = 20_000
 # A table this small is broadcast even where automatic broadcasts are switched off.
 ALWAYS_BROADCAST_BYTES = 32 * 1024
 
-Result = TypeVar("Result")
-
 
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate for a frame is within the session's broadcast threshold."""
@@ -62,12 +60,10 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_blocks(frame: DataFrame, size: int) -> Iterator[list[Row]]:
+def in_blocks(frame: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
     """The rows of a frame of parameters, such as sites, at most ``size`` at a time. Usually one block is all."""
     head = frame.take(size + 1)
-    rows = iter(head) if len(head) <= size else frame.toLocalIterator()
-    while block := list(islice(rows, size)):
-        yield block
+    return batched(head if len(head) <= size else frame.toLocalIterator(), size)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -113,14 +109,16 @@ def with_figures(frame: DataFrame, *one_row_frames: DataFrame) -> DataFrame:
     return frame
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[str], Result], names: Sequence[str]) -> dict[str, Result]:
-    """Run one Spark action per name side by side, so that small tables do not leave the cluster idle.
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that small stages do not leave the cluster idle.
 
     A failure is raised only after all actions have ended, so none is still writing when the caller goes on.
     """
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        started = {
-            name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), name)
-            for name in names
-        }
-    return {name: outcome.result() for name, outcome in started.items()}
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in started]
+
+
+def map_concurrently[T](spark: SparkSession, action: Callable[[str], T], names: Sequence[str]) -> dict[str, T]:
+    """Run an action ``concurrently`` for several names, and give its results by name."""
+    return dict(zip(names, concurrently(spark, *[partial(action, name) for name in names]), strict=True))

@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,8 @@ from depotlens.operators.frames import (
 from depotlens.operators.nearest import with_nearest_site
 from depotlens.operators.planar import as_positions, by_group, condense, cost, means, settled_centres, tally
 
-# A task merges the summaries of this many others, and condenses whenever it holds this many new points.
+# A task merges the summaries of this many others.
 MERGE_FAN_IN = 64
-BUFFERED_POINTS = 500_000
 # A start that costs more than this multiple of the best on the summary is not scored on all points.
 FINALIST_MARGIN = 1.01
 # Means are cut to this many places, which makes the centre of equal positions that very position.
@@ -69,6 +69,17 @@ class KMeansSettings:
 DEFAULT_SETTINGS = KMeansSettings()
 
 
+class _Run(NamedTuple):
+    """Where one start of one fit stands."""
+
+    group_no: int
+    k: int
+    centres: np.ndarray
+
+    def numbered_centres(self) -> list[tuple[int, float, float]]:
+        return [(number, *centre) for number, centre in enumerate(self.centres.tolist())]
+
+
 def choose_cluster_count(points: DataFrame, requested: int | None = None) -> int:
     """The number of clusters to fit to these points. Fails if there are no points."""
     n_points, k = points.agg(total("n_points"), cluster_count(total("n_points"), requested)).first()
@@ -85,7 +96,7 @@ def fit_centres(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SE
 def fit_cluster_counts(points: DataFrame, ks: Sequence[int], settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The centres for each ``k`` of several cluster counts. The fits share their passes."""
     fitted = _fit(points.withColumn("group_no", F.lit(0)), ks, settings)
-    rows = [(k, number, *centre) for (_, k), centres in fitted.items() for number, centre in enumerate(centres)]
+    rows = [(run.k, *centre) for run in fitted for centre in run.numbered_centres()]
     return literal_frame(points.sparkSession, rows, "k int, cluster_id int, latitude double, longitude double")
 
 
@@ -103,11 +114,7 @@ def fit_groups(
         numbered = [(group, number) for number, (group,) in enumerate(block)]
         numbers = literal_frame(spark, numbered, StructType([key]).add("group_no", "integer"))
         fitted = _fit(points.join(F.broadcast(numbers), key.name), [k], settings)
-        rows = [
-            (block[group_no][0], number, *centre)
-            for (group_no, _), centres in fitted.items()
-            for number, centre in enumerate(centres)
-        ]
+        rows = [(*block[run.group_no], *centre) for run in fitted for centre in run.numbered_centres()]
         latest = literal_frame(spark, rows, schema)
         found = latest if found is None else materialize(union_all([found, latest]))
     return literal_frame(spark, [], schema) if found is None else found
@@ -133,29 +140,29 @@ def cluster_cost() -> Column:
     return F.sum(F.col("n_points") * squared_distance_to_centre())
 
 
-def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> dict[tuple[int, int], list[list[float]]]:
-    """The centres for every ``group_no`` of the points and every cluster count."""
+def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list[_Run]:
+    """The best run for every ``group_no`` of the points and every cluster count."""
     if min(ks) < 1 or settings.starts < 1:
         raise ValueError("a fit needs at least one cluster and one start")
     points = _for_tasks(points)
     runs = _finalists(_summarize(points, settings.summary_size(max(ks))), ks, settings)
-    fitted = {}
+    settled = []
     for _ in range(settings.most_passes):
-        tallies = _tally_runs(points, runs) if runs else {}
+        if not runs:
+            break
         best = {}
-        for run in sorted(runs, key=lambda run: (np.float32(cost(tallies[run])), run)):
-            best.setdefault(run[:2], run)
-        moving = {}
-        for problem, run in best.items():
-            centres, moved = runs[run][tallies[run][:, 0] > 0], means(tallies[run])
-            fitted[problem] = centres.tolist()
-            if np.hypot(*(moved - centres).T).max() > settings.tolerance:
-                moving[run] = _in_order(moved)
-        if not moving:
-            return fitted
-        runs = moving
-    logger.warning("k-means stopped after %d passes with centres still moving", settings.most_passes)
-    return fitted
+        for run, tallies in sorted(zip(runs, _tally_runs(points, runs), strict=True), key=lambda pair: cost(pair[1])):
+            best.setdefault((run.group_no, run.k), (run, tallies))
+        runs = []
+        for run, tallies in best.values():
+            occupied, moved = run.centres[tallies[:, 0] > 0], means(tallies)
+            if np.hypot(*(moved - occupied).T).max() > settings.tolerance:
+                runs.append(run._replace(centres=_in_order(moved)))
+            else:
+                settled.append(run._replace(centres=occupied))
+    if runs:
+        logger.warning("k-means stopped after %d passes with centres still moving", settings.most_passes)
+    return settled + runs
 
 
 def _for_tasks(points: DataFrame) -> DataFrame:
@@ -164,24 +171,15 @@ def _for_tasks(points: DataFrame) -> DataFrame:
 
 def _summarize(points: DataFrame, n_cells: int) -> DataFrame:
     """At most ``n_cells`` weighted points for each ``group_no``."""
-    names, buffered = points.columns, BUFFERED_POINTS
+    names = points.columns
 
     def condense_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_new = defaultdict(list), 0
-
-        def condensed(group_no: int) -> tuple[np.ndarray, np.ndarray]:
-            return condense(*map(np.concatenate, zip(*held[group_no], strict=True)), n_cells)
-
-        for batch in batches:
-            for group_no, positions, weights in by_group(batch):
-                held[group_no].append((positions, weights))
-            n_new += batch.num_rows
-            if n_new >= buffered:
-                held.update({group_no: [condensed(group_no)] for group_no in held})
-                n_new = 0
-        for group_no in held:
-            positions, weights = condensed(group_no)
-            yield pa.record_batch([np.full(len(weights), group_no), *positions.T, weights], names=names)
+        summaries = {}
+        for group_no, positions, weights in by_group(batches):
+            cells, cell_weights = summaries.get(group_no, (positions[:0], weights[:0]))
+            summaries[group_no] = condense(np.vstack([cells, positions]), np.hstack([cell_weights, weights]), n_cells)
+        for group_no, (cells, cell_weights) in summaries.items():
+            yield pa.record_batch([np.full(len(cells), group_no), *cells.T, cell_weights], names=names)
 
     n_tasks = points.rdd.getNumPartitions()
     cells = points.mapInArrow(condense_task, points.schema)
@@ -192,8 +190,8 @@ def _summarize(points: DataFrame, n_cells: int) -> DataFrame:
     return cells
 
 
-def _finalists(cells: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> dict:
-    """Settle every start on the summary. Gives the centres of the promising ones by group, cluster count and start."""
+def _finalists(cells: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list[_Run]:
+    """Settle every start on the summary, and keep the promising ones that differ from each other."""
     trials, seed = list(product(ks, range(settings.starts))), settings.seed
 
     def start_run(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
@@ -213,35 +211,34 @@ def _finalists(cells: DataFrame, ks: Sequence[int], settings: KMeansSettings) ->
     )
     runs, least_cost = {}, {}
     for summary_cost, run_no, centres in sorted(started.collect()):
-        group_no, (k, start) = run_no // len(trials), trials[run_no % len(trials)]
+        group_no, (k, _) = run_no // len(trials), trials[run_no % len(trials)]
         if summary_cost <= FINALIST_MARGIN * least_cost.setdefault((group_no, k), summary_cost):
-            runs[group_no, k, start] = _in_order(np.array(centres))
-    return runs
+            run = _Run(group_no, k, _in_order(np.array(centres)))
+            runs[group_no, k, run.centres.tobytes()] = run
+    return list(runs.values())
 
 
-def _tally_runs(points: DataFrame, runs: dict) -> dict:
+def _tally_runs(points: DataFrame, runs: list[_Run]) -> list[np.ndarray]:
     """One pass over the points that gives the ``tally`` of every run. Each task emits one row per centre."""
-    numbered = list(runs)
     runs_of = defaultdict(list)
-    for run_no, run in enumerate(numbered):
-        runs_of[run[0]].append((run_no, runs[run]))
+    for run_no, run in enumerate(runs):
+        runs_of[run.group_no].append((run_no, run.centres))
     amounts = ["weight", "latitude_sum", "longitude_sum", "cost"]
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for batch in batches:
-            for group_no, positions, weights in by_group(batch):
-                for run_no, centres in runs_of[group_no]:
-                    sums[run_no] += tally(positions, weights, centres)
+        for group_no, positions, weights in by_group(batches):
+            for run_no, centres in runs_of[group_no]:
+                sums[run_no] += tally(positions, weights, centres)
         for run_no, run_sums in sums.items():
             keys = [np.full(len(run_sums), run_no), np.arange(len(run_sums))]
             yield pa.record_batch([*keys, *run_sums.T], names=["run_no", "centre_no", *amounts])
 
     schema = "run_no bigint, centre_no bigint, " + ", ".join(f"{name} double" for name in amounts)
     summed = points.mapInArrow(tally_task, schema).groupBy("run_no", "centre_no").sum(*amounts)
-    tallies = {run: np.zeros((len(centres), len(amounts))) for run, centres in runs.items()}
+    tallies = [np.zeros((len(run.centres), len(amounts))) for run in runs]
     for run_no, centre_no, *sums in summed.collect():
-        tallies[numbered[run_no]][centre_no] = sums
+        tallies[run_no][centre_no] = sums
     return tallies
 
 

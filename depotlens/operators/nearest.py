@@ -1,5 +1,7 @@
 """Assigning positions to their nearest site, without a shuffle and without listing position-site pairs."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -88,7 +90,7 @@ def _match_type(site: str, site_type: DataType) -> StructType:
     return match.add("centre_lat", "double").add("centre_lng", "double")
 
 
-def _nearest_of(sites: list[Row], match_type: StructType) -> Column:
+def _nearest_of(sites: Sequence[Row], match_type: StructType) -> Column:
     sites = sorted(sites)
     ids = pa.array([row[0] for row in sites], to_arrow_type(match_type[1].dataType))
     places = np.array([row[1:] for row in sites])

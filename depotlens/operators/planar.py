@@ -1,11 +1,12 @@
-"""The array arithmetic that clustering runs inside Spark tasks, one Arrow batch or bounded summary at a time.
+"""The array arithmetic that clustering runs inside Spark tasks, on a bounded number of points at a time.
 
 Positions and centres are arrays of (latitude, longitude) rows. This module imports nothing else from the
 package and travels with the tasks, so executors need only NumPy and PyArrow.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Distances are computed in tiles of this many, which fit the processor's cache.
-_TILE = 32_768
+# Positions meet the centres in tiles of this many, which fit the processor's cache.
+_TILE = 16_384
 _MOST_STEPS = 300
+_BATCHES_PER_PORTION = 16
 # The quadtree of ``condense`` is nearly even within this many degrees of the origin and logarithmic beyond, so
 # that absurd coordinates, which nothing has ruled out, still fall into cells of their own.
 _EVEN_REACH = 256.0
@@ -26,18 +28,18 @@ def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
     return np.column_stack([latitude.to_numpy(), longitude.to_numpy()])
 
 
-def by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each ``group_no`` in a batch of points, with its positions and weights."""
-    groups, weights = batch["group_no"].to_numpy(), batch["n_points"].to_numpy()
-    positions = as_positions(batch["latitude"], batch["longitude"])
-    for group_no in np.unique(groups).tolist():
-        own = np.flatnonzero(groups == group_no)
-        yield group_no, positions[own], weights[own]
+def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A task's points in bounded portions, each with one ``group_no``, its positions and their weights."""
+    for portion in batched(batches, _BATCHES_PER_PORTION):
+        points = pa.Table.from_batches(portion).sort_by("group_no")
+        groups, starts = np.unique(points["group_no"].to_numpy(), return_index=True)
+        positions = np.split(as_positions(points["latitude"], points["longitude"]), starts[1:])
+        yield from zip(groups.tolist(), positions, np.split(points["n_points"].to_numpy(), starts[1:]), strict=False)
 
 
-def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """A matrix with a row for each of these positions and a column for each of those."""
-    north, east = these[:, 0, None] - those[:, 0], these[:, 1, None] - those[:, 1]
+def squared_distances(positions: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The squared distance from each position to one centre."""
+    north, east = positions[:, 0] - centre[0], positions[:, 1] - centre[1]
     north *= north
     east *= east
     return np.add(north, east, out=north)
@@ -45,13 +47,15 @@ def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
 
 def nearest(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of each position's nearest centre, the lowest on a tie, and the squared distance to it."""
-    centres = np.asfortranarray(centres)
-    labels = np.empty(len(positions), np.intp)
-    step = max(_TILE // len(centres), 1)
-    for start in range(0, len(positions), step):
-        labels[start : start + step] = squared_distances(positions[start : start + step], centres).argmin(axis=1)
-    offsets = positions - centres[labels]
-    return labels, offsets[:, 0] ** 2 + offsets[:, 1] ** 2
+    positions = np.asfortranarray(positions)
+    labels, least = np.zeros(len(positions), np.intp), np.full(len(positions), np.inf)
+    for start in range(0, len(positions), _TILE):
+        tile = slice(start, start + _TILE)
+        for label, centre in enumerate(centres):
+            squared = squared_distances(positions[tile], centre)
+            np.putmask(labels[tile], squared < least[tile], label)
+            np.minimum(least[tile], squared, out=least[tile])
+    return labels, least
 
 
 def tally(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -125,7 +129,7 @@ def _spread_out(positions: np.ndarray, weights: np.ndarray, k: int, random: np.r
         cumulative = odds.cumsum()
         draws = random.random(2 + int(np.log(k)) if chosen else 1) * cumulative[-1]
         candidates = cumulative.searchsorted(draws, "right").clip(max=len(positions) - 1)
-        trial_gaps = np.minimum(gaps, squared_distances(positions[candidates], positions))
+        trial_gaps = np.minimum(gaps, [squared_distances(positions, place) for place in positions[candidates]])
         best = (trial_gaps @ weights).argmin()
         chosen.append(candidates[best])
         gaps = trial_gaps[best]

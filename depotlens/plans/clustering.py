@@ -110,7 +110,7 @@ def allocation_cluster_log(spark: SparkSession, data_dir: str, n_clusters: int =
 
 def allocate_region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full warehouse plan with the regions as clusters: dense regions are split, and every site is stocked."""
-    return Clusters.of_regions(Shop.from_parquet(spark, data_dir)).warehouses().drop("sub_cluster")
+    return Clusters.of_regions(Shop.from_parquet(spark, data_dir)).warehouses.drop("sub_cluster")
 
 
 def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | None = None) -> DataFrame:

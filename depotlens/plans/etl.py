@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.allocation import CLUSTERING_METHOD, allocate
 from depotlens.operators.clusters import customers_per_warehouse
-from depotlens.operators.frames import materialize, with_figures
+from depotlens.operators.frames import concurrently, materialize, with_figures
 from depotlens.operators.reporting import measure, result_document, shop_totals
 from depotlens.shop import Shop
 from depotlens.sources import files
@@ -46,7 +46,8 @@ def run_etl(
 
 def analyse(shop: Shop, n_clusters: int | None = None, run_time: datetime | None = None) -> DataFrame:
     """Measure a shop, place its warehouses and project their growth, all in one nested row."""
-    return result_document(measure(shop, run_time), allocate(shop, n_clusters))
+    metrics, allocation = concurrently(shop.spark, lambda: measure(shop, run_time), lambda: allocate(shop, n_clusters))
+    return result_document(metrics, allocation)
 
 
 def etl_result_document(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Results that follow arriving orders and order items. ``shop`` holds the tables that stand still meanwhile."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.delivery import days_histogram, typical_days, with_delivery_days
 from depotlens.operators.demand import demand_routes, once_per_listing, product_listings, top_products
 from depotlens.operators.economics import GROWTH_INDICATORS, count_by_month, dated_orders, with_indicators
-from depotlens.operators.frames import map_concurrently, materialize, union_all
+from depotlens.operators.frames import concurrently, materialize, union_all
 from depotlens.operators.geocoding import region_areas
 from depotlens.operators.joins import HotKeys, join_lookup, join_salted
 from depotlens.operators.states import customer_states
@@ -72,15 +74,16 @@ def keep_region_top_products(
     """
     cohorts = Cohorts(shop)
     routes = demand_routes(cohorts, cohorts.positions(region_areas(shop), "region"), "region")
-    static = {"orders": routes.orders, "reach": routes.reach, "listings": product_listings(shop)}
-    stored = map_concurrently(shop.spark, lambda name: materialize(static[name]), list(static))
+    order_cohorts, reach, listings = concurrently(
+        shop.spark, *[partial(materialize, static) for static in (routes.orders, routes.reach, product_listings(shop))]
+    )
 
     def rerank(ranking: DataFrame, changed: DataFrame) -> DataFrame:
-        candidates = union_all([ranking, once_per_listing(shop, changed, stored["listings"], "weight")])
+        candidates = union_all([ranking, once_per_listing(shop, changed, listings, "weight")])
         latest = candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight"))
         return top_products(latest, "region", n)
 
-    lines = join_lookup(distinct_rows(items), stored["orders"], "order_id", census=shop.census("order_items"))
-    reached = join_lookup(lines, stored["reach"], "cohort", census=stored["orders"])
+    lines = join_lookup(distinct_rows(items), order_cohorts, "order_id", census=shop.census("order_items"))
+    reached = join_lookup(lines, reach, "cohort", census=order_cohorts)
     demand = reached.groupBy("region", "product_id").agg(F.sum("weight_each").alias("weight"))
     return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)

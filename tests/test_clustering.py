@@ -69,8 +69,8 @@ class TestFit:
 
     def test_a_summary_merged_over_several_levels_loses_nothing(self, spark, monkeypatch):
         monkeypatch.setattr(kmeans, "MERGE_FAN_IN", 2)
-        monkeypatch.setattr(kmeans, "BUFFERED_POINTS", 10)
-        positions, weights = np.random.default_rng(2).normal(size=(900, 2)), np.arange(1, 901)
+        monkeypatch.setattr(planar, "_BATCHES_PER_PORTION", 1)
+        positions, weights = np.random.default_rng(2).normal(size=(99_000, 2)), np.arange(99_000) + 1
         cells = kmeans.summarize(as_points(spark, positions, weights), 50).toPandas()
         assert len(cells) == 50 and cells.n_points.sum() == weights.sum()
         assert cells.n_points @ cells.latitude == pytest.approx(weights @ positions[:, 0])
