@@ -55,7 +55,8 @@ def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandR
     """The routes for cohorts with the ``Cohorts.positions`` in ``members``. A line weighs its customer's points."""
     orders = cohorts.label(cohorts.shop.orders).select("order_id", "cohort")
     reach = members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
-    hot_ids = [value for value in find_hot_keys(cohorts.shop.census("orders"), "order_id") if value is not None]
+    hot = find_hot_keys(cohorts.shop.census("orders"), "order_id", even_if_small=True)
+    hot_ids = [order_id for order_id in hot if order_id is not None]
     if not hot_ids:
         return DemandRoutes(orders, reach)
     # The rows of a hot order id become one cohort, or each of them would be paired with each of its items.

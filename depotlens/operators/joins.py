@@ -22,9 +22,12 @@ HotKeys = Mapping[Any, int]
 """The number of pieces into which each hot key is split. None stands for the null key."""
 
 
-def find_hot_keys(census: DataFrame, key: str) -> HotKeys:
-    """The keys that would fill more than half a shuffle partition, from one scan of the key column."""
-    if fits_in_broadcast(census):
+def find_hot_keys(census: DataFrame, key: str, *, even_if_small: bool = False) -> HotKeys:
+    """The keys that would fill more than half a shuffle partition, from one scan of the key column.
+
+    A table that fits in a broadcast cannot overload a task, so by default it is not scanned.
+    """
+    if not even_if_small and fits_in_broadcast(census):
         return {}
     sketch = F.call_function("approx_top_k", column(key), F.lit(MOST_HOT_KEYS), F.lit(10 * MOST_HOT_KEYS))
     n_rows, frequent = census.agg(F.count("*"), sketch).first()

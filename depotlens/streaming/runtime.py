@@ -1,5 +1,6 @@
 """Reading arriving files, and starting queries so that a stop at any moment loses and doubles nothing."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ _MOUNTED_FOLDER_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -121,7 +123,7 @@ class Destination:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be restored straight away.
-        with _settings(spark, settings):
+        with _starting, _settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

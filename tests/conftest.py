@@ -3,31 +3,53 @@ from pathlib import Path
 
 import pytest
 
-from depotlens import build_session
+from depotlens import build_session, scratch_scope
 from depotlens.operators import frames, joins, quantiles
 from tests import made_up
 
 
+# Thousands of tiny jobs spend their time compiling code and reserving memory, unless told not to.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "3",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from the JVM's optimising compiler or concurrent collector.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            # This zone skips 2018-11-04 00:00 to 00:59, which the made-up orders use.
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+        # This zone skips 2018-11-04 00:00 to 00:59, which the made-up orders use.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    session = build_session("local[*]", settings | FOR_TINY_JOBS | INTERPRETED)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(autouse=True)
+def own_scratch(spark):
+    with scratch_scope(spark):
+        yield
+
+
+@pytest.fixture
+def compiled(spark):
+    """Run with generated code, as a default session does."""
+    for key in INTERPRETED:
+        spark.conf.unset(key)
+    yield
+    for key, value in INTERPRETED.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic export of a few thousand orders."""

@@ -119,7 +119,7 @@ class _Maker(random.Random):
         offsets = (0, 0.1, 2, self.uniform(-1, 30), 20)
         times = [self.mostly(f"{bought + timedelta(days=days):%Y-%m-%d %H:%M:%S}", ODD_TIMES) for days in offsets]
         status = self.mostly("delivered", ["Delivered", "delivered ", "shipped", "", None], 0.2)
-        return self.mostly(f"o{number}", ["o0", "o1", ""]), f"c{self.key(170)}", status, *times
+        return self.mostly(f"o{number}", ["o0", "o0", "o0", "o1", ""], 0.5), f"c{self.key(170)}", status, *times
 
     def address(self, prefix: str, n: int) -> tuple:
         city, state = self.mostly("town", ODD_TEXTS, 0.3), STATES[self.key(len(STATES))]

@@ -11,6 +11,7 @@ from depotlens import CoverageError, DocumentStore, PublishError, Shop, measure,
 from depotlens.cli import main
 from depotlens.operators.frames import literal_frame
 from depotlens.plans import delivery, economics, etl, regions
+from depotlens.sources import scratch
 from depotlens.sources.schemas import SCHEMAS
 from tests import made_up
 from tests.compare import rows_of
@@ -39,15 +40,15 @@ def output(tmp_path) -> Path:
     return tmp_path / "out"
 
 
-def test_the_command_line_publishes_eight_collections(spark, tmp_path, output, capsys):
+def test_the_command_line_publishes_eight_collections(tmp_path, output, capsys, monkeypatch):
     lay_out(tmp_path)
-    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
     assert main(["run", "--input", str(tmp_path), "--output", str(output), "--clusters", "1"]) == 0
 
     counts = dict(zip(etl.COLLECTIONS, [6, 4, 6, 2, 0, 4, 3, 1], strict=True))
     assert {name: len(documents(output / name)) for name in etl.COLLECTIONS} == counts
     assert capsys.readouterr().out.split() == [str(part) for entry in counts.items() for part in entry]
-    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
+    assert list((tmp_path / "scratch").iterdir()) == []
 
     (result,) = documents(output / "processed_results")
     age = datetime.now(timezone.utc).replace(tzinfo=None) - datetime.fromisoformat(result["timestamp"])

@@ -48,6 +48,7 @@ stated_jobs = pytest.mark.parametrize(
 
 
 @stated_jobs
+@pytest.mark.usefixtures("compiled")
 def test_realistic_export(spark, sample_dir, job, sql):
     assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
 

@@ -256,12 +256,11 @@ class TestPartitionedTables:
 
 class TestScratch:
     def test_a_scope_removes_its_own_folders_and_no_others(self, spark):
-        root = Path(spark.conf.get("spark.checkpoint.dir"))
         outside = materialize(spark.range(3))
-        before = set(root.iterdir())
         with scratch_scope(spark):
-            assert materialize(spark.range(2)).count() == 2 and set(root.iterdir()) > before
-        assert set(root.iterdir()) == before and outside.count() == 3
+            inside = materialize(spark.range(2)).inputFiles()[0]
+            assert files.exists(spark, inside) and shared_folder(spark).removeprefix("file:") in inside
+        assert not files.exists(spark, inside) and outside.count() == 3
 
     def test_a_cluster_never_falls_back_on_a_local_folder(self):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
