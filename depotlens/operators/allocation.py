@@ -1,17 +1,22 @@
-"""Proposing warehouses from where the customers are."""
+"""Proposing warehouses: one site per cluster with demand, or several where a cluster is dense."""
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from depotlens.errors import CoverageError
-from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
-from depotlens.operators.clusters import Clusters, size_counts
-from depotlens.operators.frames import materialize
+from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
+from depotlens.operators.clusters import Clusters, customer_share
+from depotlens.operators.demand import product_demand, top_products
+from depotlens.operators.frames import concurrently, materialize, materialize_summary
 from depotlens.operators.geocoding import weighted_points
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, choose_cluster_count, fit_centres
 from depotlens.operators.nearest import with_nearest_site
+from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
 
 CLUSTERING_METHOD = "KMeans"
@@ -21,34 +26,101 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Allocation:
-    """The outcome of one clustering. Its parts are computed on first use and agree with each other."""
+    """The warehouse plan for one set of clusters. Its parts are computed on first use and agree with each other."""
 
-    n_clusters: int
     clusters: Clusters
+    n_clusters: int | None = None
+    """The number of clusters that k-means was asked for; None for ready-made clusters."""
+    settings: KMeansSettings = DEFAULT_SETTINGS
 
-    @property
+    @cached_property
     def warehouses(self) -> DataFrame:
-        """One row per proposed site."""
-        return self.clusters.warehouses
+        """The ``sites`` with ``top_items``, the products to stock first, which the parts of a cluster share."""
+        members = self.clusters.members
+        sites, top_items = concurrently(members.sparkSession, lambda: self.sites, lambda: self._top_items(members))
+        return sites.join(top_items, self.clusters.key, "left").withColumns(
+            {"top_items": F.coalesce("top_items", F.array()), "is_split": F.col("sub_cluster").isNotNull()}
+        )
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The placed and sized sites. A whole cluster's lies at its untrimmed mean, a part's at that part's mean."""
+        key, active = self.clusters.key, self.clusters.active
+        parts = describe_parts(self.clusters, self.divided_points).join(active.select(key, "located_customers"), key)
+        sites = active.where("NOT needs_split").unionByName(parts, allowMissingColumns=True)
+        return materialize_summary(sites.select(key, "sub_cluster", self._warehouse_id(), *self._site_columns()))
 
     @property
-    def log(self) -> DataFrame:
-        """One audit row per cluster that has demand."""
-        return self.clusters.log()
+    def unsplit_sites(self) -> DataFrame:
+        """The sites if no cluster were divided, with ``needs_split`` where one site is too few."""
+        return self.clusters.active.select(self.clusters.key, *self._site_columns(), "needs_split")
+
+    @cached_property
+    def divided_points(self) -> DataFrame:
+        """The kept points of the dense clusters, each with its ``sub_cluster``."""
+        return divide(self.clusters, self.clusters.active.where("needs_split"), self.settings)
 
     @property
     def sizes(self) -> DataFrame:
         """One row with the number of sites in each size tier."""
-        return size_counts(self.clusters.sites)
+        return size_counts(self.sites)
+
+    @property
+    def log(self) -> DataFrame:
+        """The audit of each cluster with demand: its centre, trimmed points, customers and split decision."""
+        clusters, key = self.clusters, self.clusters.key
+        outliers = clusters.marked_points.where("is_outlier").groupBy(key).agg(F.sum("n_points").alias("n_outliers"))
+        return clusters.active.join(outliers, key, "left").select(
+            key,
+            "n_points",
+            F.col("latitude").alias("lat_mean"),
+            F.col("longitude").alias("lon_mean"),
+            F.zeroifnull("n_outliers").alias("outliers_removed"),
+            F.col("customer_count").alias("total_customers"),
+            _density_ratio(),
+            F.when(F.col("needs_split"), clusters.policy.split_into).otherwise(0).alias("subclusters"),
+        )
+
+    @property
+    def catchments(self) -> DataFrame:
+        """Per ``warehouse_id`` and ``zip``: the ``n_points`` of that postal area which the warehouse serves."""
+        undivided = self.clusters.kept_points(self.clusters.active.where("NOT needs_split"))
+        served = undivided.unionByName(self.divided_points, allowMissingColumns=True)
+        return served.groupBy(self._warehouse_id(), "zip").agg(F.sum("n_points").alias("n_points"))
 
     def report(self) -> None:
         """Log, at INFO level, each cluster's audit row and the number of sites in each size tier."""
         if logger.isEnabledFor(logging.INFO):
-            for entry in sorted(self.log.take(self.n_clusters)):
+            for entry in self.log.toLocalIterator():
                 logger.info("cluster audit: %s", entry.asDict())
             sizes = self.sizes.first()
             logger.info("proposed %d small, %d medium and %d large sites", sizes.n_small, sizes.n_medium, sizes.n_large)
 
+    def _top_items(self, members: DataFrame) -> DataFrame:
+        clusters, key = self.clusters, self.clusters.key
+        ranked = top_products(product_demand(clusters.cohorts, members, key), key, clusters.policy.n_top_products)
+        in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
+        return materialize_summary(ranked.groupBy(key).agg(in_rank_order.product_id.alias("top_items")))
+
+    def _site_columns(self) -> list[Column | str]:
+        policy = self.clusters.policy
+        return [
+            "latitude",
+            "longitude",
+            "customer_count",
+            _density_ratio(),
+            policy.size(customer_share()).alias("warehouse_size"),
+            policy.delivery_gain_pct(F.col("customer_count"), F.col("located_customers")).alias("improvement_pct"),
+        ]
+
+    def _warehouse_id(self) -> Column:
+        """'7_0' for a part of cluster 7. A whole cluster keeps its name or, if numbered, is counted from 1."""
+        key = self.clusters.key
+        cluster, part = F.col(key), F.col("sub_cluster")
+        whole = cluster + 1 if isinstance(self.clusters.points.schema[key].dataType, IntegralType) else cluster
+        name = F.when(part.isNull(), whole.cast("string")).otherwise(F.concat_ws("_", cluster, part))
+        return name.alias("warehouse_id")
+
 
 def allocate(
     shop: Shop,
@@ -56,14 +128,29 @@ def allocate(
     policy: SitePolicy = DEFAULT_POLICY,
     settings: KMeansSettings = DEFAULT_SETTINGS,
 ) -> Allocation:
-    """Cluster all customer points, into an automatic number of clusters unless one is given.
+    """Cluster all customer points by k-means, into an automatic number of clusters unless one is given.
 
     Raises ``CoverageError`` if no customer has coordinates or no delivered order line has a cluster.
     """
     points = materialize(weighted_points(shop).drop("region"))
     k = choose_cluster_count(points, n_clusters)
     labelled = with_nearest_site(points, fit_centres(points, k, settings), "cluster_id")
-    clusters = Clusters(shop, labelled, "cluster_id", policy, settings)
+    clusters = Clusters(shop, labelled, "cluster_id", policy)
     if clusters.active.isEmpty():
         raise CoverageError("no delivered order line belongs to a customer with coordinates")
-    return Allocation(k, clusters)
+    return Allocation(clusters, k, settings)
+
+
+def size_counts(sites: DataFrame) -> DataFrame:
+    """One row: ``n_large``, ``n_medium``, ``n_small`` and ``total_warehouses``."""
+    tiers = [F.count_if(F.col("warehouse_size") == size).alias(f"n_{size}") for size in SIZES]
+    return sites.agg(*tiers, F.count("*").alias("total_warehouses"))
+
+
+def customers_per_warehouse() -> Column:
+    """``total_customers`` over ``total_warehouses``, truncated; null without warehouses."""
+    return F.expr("total_customers div nullif(total_warehouses, 0)").alias("avg_customers_per_warehouse")
+
+
+def _density_ratio() -> Column:
+    return F.bround(customer_share(), 4).alias("density_ratio")

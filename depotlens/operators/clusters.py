@@ -1,4 +1,4 @@
-"""From clustered customer points to warehouse sites.
+"""Measuring clusters of customer points: their centres, their outliers and the customers they hold.
 
 The clusters may be fitted by k-means or ready-made, such as regions; every later step is the same.
 """
@@ -9,18 +9,15 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from depotlens.functions.geometry import distance_to_centre, mean_position
-from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
+from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
 from depotlens.functions.statistics import total
 from depotlens.operators.cohorts import Cohorts
-from depotlens.operators.demand import buyers, product_demand, top_products
-from depotlens.operators.frames import concurrently, materialize, materialize_summary
+from depotlens.operators.demand import buyers
+from depotlens.operators.frames import materialize, materialize_summary
 from depotlens.operators.geocoding import areas, as_centres, in_a_region, weighted_points
 from depotlens.operators.joins import join_lookup
-from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_cost, fit_groups
-from depotlens.operators.nearest import with_nearest_site_in_group
 from depotlens.operators.quantiles import weighted_quantile
 from depotlens.shop import Shop
 
@@ -35,15 +32,8 @@ class Clusters:
     No step gathers a cluster's points in one task.
     """
 
-    def __init__(
-        self,
-        shop: Shop,
-        points: DataFrame,
-        key: str,
-        policy: SitePolicy = DEFAULT_POLICY,
-        settings: KMeansSettings = DEFAULT_SETTINGS,
-    ):
-        self.shop, self.key, self.policy, self.settings = shop, key, policy, settings
+    def __init__(self, shop: Shop, points: DataFrame, key: str, policy: SitePolicy = DEFAULT_POLICY):
+        self.shop, self.key, self.policy = shop, key, policy
         self.points = materialize(points.select(key, "zip", "latitude", "longitude", "n_points"))
 
     @classmethod
@@ -84,9 +74,9 @@ class Clusters:
 
     @cached_property
     def density(self) -> DataFrame:
-        """The ``centres`` of clusters with customers, their ``customer_count`` after trimming and its ``share``.
+        """The ``centres`` of clusters with customers, their ``customer_count`` after trimming, and ``needs_split``.
 
-        A share is of all ``located_customers``. A customer can count in several clusters, so they need not sum to 1.
+        Every row also has all ``located_customers``. A customer counts once there, but can count in several clusters.
         """
         return self._density(self._residents().withColumn("is_buyer", F.lit(False))).drop("has_demand")
 
@@ -97,74 +87,13 @@ class Clusters:
         residents = self._residents().join(buying, "cohort", "left")
         return self._density(residents).where("has_demand").drop("has_demand")
 
+    @cached_property
     def members(self) -> DataFrame:
         """The ``Cohorts.positions`` within each cluster, outliers included."""
         return self.cohorts.positions(areas(self.points, self.key), self.key)
 
-    def log(self) -> DataFrame:
-        """The audit of each active cluster: its centre, trimmed points, customers and split decision."""
-        outliers = self.marked_points.where("is_outlier").groupBy(self.key).agg(F.sum("n_points").alias("n_outliers"))
-        return self.active.join(outliers, self.key, "left").select(
-            self.key,
-            "n_points",
-            F.col("latitude").alias("lat_mean"),
-            F.col("longitude").alias("lon_mean"),
-            F.zeroifnull("n_outliers").alias("outliers_removed"),
-            F.col("customer_count").alias("total_customers"),
-            _density_ratio(),
-            F.when(self._is_dense(), self.policy.split_into).otherwise(0).alias("subclusters"),
-        )
-
-    def single_sites(self) -> DataFrame:
-        """One sized site at the centre of each active cluster, with ``needs_split`` where one is too few."""
-        return self.active.select(self.key, *self._site_columns(), self._is_dense().alias("needs_split"))
-
-    def divide(self, clusters: DataFrame) -> DataFrame:
-        """The kept points of the dense ones among ``clusters``, each with its ``sub_cluster`` and that one's centre.
-
-        ``clusters`` is ``density`` or a part of it, such as ``active``.
-        """
-        dense = clusters.where(self._is_dense()).select(self.key)
-        kept = materialize(self._kept_points_of(dense))
-        centres = fit_groups(kept, dense, self.policy.split_into, self.settings)
-        return with_nearest_site_in_group(kept, centres, self.key, "sub_cluster", self.policy.split_into)
-
-    def sub_clusters(self, divided: DataFrame) -> DataFrame:
-        """Per part of a ``divide``: its centre, its points' weight, mean and ``sse``, and its ``customer_count``."""
-        keys = [self.key, "sub_cluster"]
-        parts = divided.groupBy(*keys, "centre_lat", "centre_lng").agg(*mean_position(), cluster_cost().alias("sse"))
-        residents = self.cohorts.in_areas(divided.select("zip", *keys).distinct()).drop("zip").distinct()
-        customers = residents.groupBy(*keys).agg(F.sum("n_customers").alias("customer_count"))
-        return parts.join(customers, keys, "left").fillna({"customer_count": 0})
-
-    @cached_property
-    def sites(self) -> DataFrame:
-        """The sized sites: one per active cluster, or one per part of a dense one."""
-        whole = self.active.where(~self._is_dense())
-        parts = self.sub_clusters(self._divided).join(self.active.select(self.key, "located_customers"), self.key)
-        sites = whole.unionByName(parts.withColumn("share", _share()), allowMissingColumns=True)
-        return materialize_summary(sites.select(self.key, "sub_cluster", self._warehouse_id(), *self._site_columns()))
-
-    @cached_property
-    def warehouses(self) -> DataFrame:
-        """The ``sites`` with ``top_items``, the products to stock first, which the parts of a cluster share."""
-        members = self.members()
-        sites, top_items = concurrently(self.shop.spark, lambda: self.sites, lambda: self._top_items(members))
-        return sites.join(top_items, self.key, "left").withColumns(
-            {"top_items": F.coalesce("top_items", F.array()), "is_split": F.col("sub_cluster").isNotNull()}
-        )
-
-    def catchments(self) -> DataFrame:
-        """Per ``warehouse_id`` and ``zip``: the ``n_points`` of that postal area which the warehouse serves."""
-        undivided = self._kept_points_of(self.active.where(~self._is_dense()))
-        served = undivided.unionByName(self._divided, allowMissingColumns=True)
-        return served.groupBy(self._warehouse_id(), "zip").agg(F.sum("n_points").alias("n_points"))
-
-    @cached_property
-    def _divided(self) -> DataFrame:
-        return self.divide(self.active)
-
-    def _kept_points_of(self, clusters: DataFrame) -> DataFrame:
+    def kept_points(self, clusters: DataFrame) -> DataFrame:
+        """The points that trimming leaves in some of the clusters."""
         kept = self.marked_points.where("NOT is_outlier").select(*self.points.columns)
         return join_lookup(kept, clusters.select(self.key), self.key, census=self.points)
 
@@ -194,49 +123,10 @@ class Clusters:
         is_total = F.col(self.key).isNull()
         overall = counts.where(is_total).first()
         located = F.lit(overall.located_customers if overall else 0).cast("bigint")
-        return counts.where(~is_total).withColumn("located_customers", located).withColumn("share", _share())
-
-    def _top_items(self, members: DataFrame) -> DataFrame:
-        demand = product_demand(self.cohorts, members, self.key)
-        ranked = top_products(demand, self.key, self.policy.n_top_products)
-        in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
-        return materialize_summary(ranked.groupBy(self.key).agg(in_rank_order.product_id.alias("top_items")))
-
-    def _is_dense(self) -> Column:
-        return self.policy.needs_split(F.col("share"))
-
-    def _site_columns(self) -> list[Column | str]:
-        return [
-            "latitude",
-            "longitude",
-            "customer_count",
-            _density_ratio(),
-            self.policy.size(F.col("share")).alias("warehouse_size"),
-            self.policy.delivery_gain_pct(F.col("customer_count"), F.col("located_customers")).alias("improvement_pct"),
-        ]
-
-    def _warehouse_id(self) -> Column:
-        """'7_0' for a part of cluster 7. A whole cluster keeps its name or, if numbered, is counted from 1."""
-        cluster, part = F.col(self.key), F.col("sub_cluster")
-        whole = cluster + 1 if isinstance(self.points.schema[self.key].dataType, IntegralType) else cluster
-        name = F.when(part.isNull(), whole.cast("string")).otherwise(F.concat_ws("_", cluster, part))
-        return name.alias("warehouse_id")
+        clusters = counts.where(~is_total).withColumn("located_customers", located)
+        return clusters.withColumn("needs_split", self.policy.needs_split(customer_share()))
 
 
-def size_counts(sites: DataFrame) -> DataFrame:
-    """One row: ``n_large``, ``n_medium``, ``n_small`` and ``total_warehouses``."""
-    tiers = [F.count_if(F.col("warehouse_size") == size).alias(f"n_{size}") for size in SIZES]
-    return sites.agg(*tiers, F.count("*").alias("total_warehouses"))
-
-
-def customers_per_warehouse() -> Column:
-    """``total_customers`` over ``total_warehouses``, truncated; null without warehouses."""
-    return F.expr("total_customers div nullif(total_warehouses, 0)").alias("avg_customers_per_warehouse")
-
-
-def _share() -> Column:
+def customer_share() -> Column:
+    """A row's ``customer_count`` as a fraction of all ``located_customers``."""
     return F.col("customer_count") / F.col("located_customers")
-
-
-def _density_ratio() -> Column:
-    return F.bround("share", 4).alias("density_ratio")

@@ -1,7 +1,7 @@
 """Demand: the items of delivered orders.
 
-A *line* is an item paired with a delivered row of its order. Where only counts of lines matter, the orders
-are first reduced to one weighted row per order and group, so an id that recurs never multiplies rows.
+A *line* is an item paired with a delivered row of its order. Where only counts of lines matter, the rows of a
+recurring order id are merged first, so that they do not multiply its items.
 """
 
 from dataclasses import dataclass
@@ -16,11 +16,12 @@ from depotlens.operators.ranking import top_per_group
 from depotlens.shop import Shop
 
 
-def order_lines(orders: DataFrame, items: DataFrame, shop: Shop) -> DataFrame:
-    """Every pair of an order row and an item row with the same ``order_id``."""
+def order_lines(shop: Shop) -> DataFrame:
+    """Every line, once per catalog row of its product with that row's category, or once without any."""
+    categories = shop.products.select("product_id", "product_category_name")
     return join_salted(
-        orders,
-        items,
+        shop.orders,
+        join_lookup(shop.items, categories, "product_id", "left", census=shop.census("order_items")),
         "order_id",
         left_hot=find_hot_keys(shop.census("orders"), "order_id"),
         right_hot=find_hot_keys(shop.census("order_items"), "order_id"),
@@ -35,8 +36,8 @@ def counted_lines(shop: Shop, orders: DataFrame, key: str) -> DataFrame:
 
 def buyers(shop: Shop) -> DataFrame:
     """The distinct ``customer_id`` of delivered orders that have an item."""
-    orders = shop.orders.select("order_id", "customer_id").dropna().distinct()
-    filled = shop.items.select("order_id").distinct()
+    orders = shop.with_repeats("orders").select("order_id", "customer_id").dropna().distinct()
+    filled = shop.with_repeats("order_items").select("order_id").distinct()
     bought = join_lookup(orders, filled, "order_id", "left_semi", census=shop.census("orders"))
     return bought.select("customer_id").distinct()
 
@@ -96,6 +97,7 @@ def product_demand(cohorts: Cohorts, members: DataFrame, cluster: str) -> DataFr
     if fits_in_broadcast(census):
         reached = bought.join(routes.reach, "cohort")
     else:
+        # No stored table tells which cohorts are hot, so the counts are stored to find out.
         reached = join_lookup(materialize(bought), routes.reach, "cohort")
     return reached.groupBy(cluster, "product_id").agg(
         F.sum(F.col("n_items") * F.col("lines_each")).alias("n_lines"),

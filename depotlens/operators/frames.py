@@ -22,11 +22,15 @@ SUMMARY_ROW_LIMIT = 20_000
 ALWAYS_BROADCAST_BYTES = 32 * 1024
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table is the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_in_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for a frame is within the session's broadcast threshold."""
+    """Whether a frame's estimated size is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max(threshold, ALWAYS_BROADCAST_BYTES)
+    return estimated_bytes(frame) <= max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -97,15 +101,11 @@ def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.withColumns({name: F.col(interim[name]) for name in columns}).drop(*interim.values())
 
 
-def as_record(one_row: DataFrame) -> Column:
-    """A one-row frame as a struct value, usable in any other frame."""
-    return one_row.select(F.struct("*")).scalar()
-
-
 def with_figures(frame: DataFrame, *one_row_frames: DataFrame) -> DataFrame:
     """Repeat the columns of one-row frames in every row. They are scalar subqueries, so nothing is joined."""
     for figures in one_row_frames:
-        frame = frame.withColumn("_figures", as_record(figures)).select("*", "_figures.*").drop("_figures")
+        record = figures.select(F.struct("*")).scalar()
+        frame = frame.withColumn("_figures", record).select("*", "_figures.*").drop("_figures")
     return frame
 
 

@@ -11,12 +11,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.frames import column, fits_in_broadcast
+from depotlens.operators.frames import column, estimated_bytes, fits_in_broadcast
 
 # Keys are not worth splitting into pieces smaller than this.
 MIN_ROWS_PER_PIECE = 1_000
 # The sketch reports this many keys, so any other key holds about a thousandth of the rows at most.
 MOST_HOT_KEYS = 1_000
+# One task merges the sketches of all others. Sketching the keys of about this much data bounds its work.
+SKETCHED_BYTES = 128 * 1024**2
+LEAST_SKETCHED_FRACTION = 1e-5
 
 HotKeys = Mapping[Any, int]
 """The number of pieces into which each hot key is split. None stands for the null key."""
@@ -30,9 +33,10 @@ def find_hot_keys(census: DataFrame, key: str, *, even_if_small: bool = False) -
     if not even_if_small and fits_in_broadcast(census):
         return {}
     sketch = F.call_function("approx_top_k", column(key), F.lit(MOST_HOT_KEYS), F.lit(10 * MOST_HOT_KEYS))
-    n_rows, frequent = census.agg(F.count("*"), sketch).first()
+    fraction = min(max(SKETCHED_BYTES / max(estimated_bytes(census), 1), LEAST_SKETCHED_FRACTION), 1.0)
+    n_rows, frequent = census.select(column(key)).sample(fraction, seed=0).agg(F.count("*"), sketch).first()
     partitions = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(n_rows / (2 * partitions), MIN_ROWS_PER_PIECE)
+    piece_rows = max(n_rows / (2 * partitions), MIN_ROWS_PER_PIECE * fraction, 1)
     return {value: math.ceil(count / piece_rows) for value, count in frequent or () if count > piece_rows}
 
 

@@ -6,9 +6,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.allocation import CLUSTERING_METHOD, Allocation
+from depotlens.operators.allocation import CLUSTERING_METHOD, Allocation, customers_per_warehouse
 from depotlens.operators.cleaning import with_purchase_month
-from depotlens.operators.clusters import customers_per_warehouse
 from depotlens.operators.delivery import QUARTILES, SPEEDS, days_histogram, delivery_days, delivery_summary
 from depotlens.operators.economics import GROWTH_INDICATORS, OrderTrend, order_trend, with_growth_projection
 from depotlens.operators.frames import materialize_summary, with_figures

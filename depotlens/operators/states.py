@@ -11,7 +11,7 @@ from depotlens.shop import Shop
 
 def customer_states(shop: Shop) -> DataFrame:
     """The distinct pairs of a non-null ``customer_id`` and ``customer_state``."""
-    return shop.customers.select("customer_id", "customer_state").dropna().distinct()
+    return shop.with_repeats("customers").select("customer_id", "customer_state").dropna().distinct()
 
 
 def with_customer_state(orders: DataFrame, shop: Shop) -> DataFrame:

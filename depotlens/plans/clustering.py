@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.geometry import distance_to_centre
-from depotlens.operators.allocation import allocate
+from depotlens.operators.allocation import Allocation, allocate
 from depotlens.operators.clusters import Clusters
 from depotlens.operators.frames import materialize, union_all
 from depotlens.operators.geocoding import weighted_points
@@ -20,6 +20,7 @@ from depotlens.operators.kmeans import (
     fit_cluster_counts,
 )
 from depotlens.operators.nearest import relocate_sites, with_nearest_site
+from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
 from depotlens.sources.scratch import new_folder
 
@@ -81,7 +82,7 @@ def refine_sites(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFra
 def split_dense_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three warehouse sites for every region that keeps over 8% of all customers after trimming."""
     regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
-    parts = regions.sub_clusters(regions.divide(regions.density))
+    parts = describe_parts(regions, divide(regions, regions.density.where("needs_split")))
     sizes = regions.density.select("region", F.col("customer_count").alias("region_customers"))
     return parts.join(sizes, "region").select(
         "region",
@@ -110,12 +111,12 @@ def allocation_cluster_log(spark: SparkSession, data_dir: str, n_clusters: int =
 
 def allocate_region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full warehouse plan with the regions as clusters: dense regions are split, and every site is stocked."""
-    return Clusters.of_regions(Shop.from_parquet(spark, data_dir)).warehouses.drop("sub_cluster")
+    return Allocation(Clusters.of_regions(Shop.from_parquet(spark, data_dir))).warehouses.drop("sub_cluster")
 
 
 def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | None = None) -> DataFrame:
     """The postal areas that each proposed warehouse serves, for routing orders to the sites."""
-    return allocate(Shop.from_parquet(spark, data_dir), n_clusters).clusters.catchments()
+    return allocate(Shop.from_parquet(spark, data_dir), n_clusters).catchments
 
 
 def _stored_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.numbers import finite
 from depotlens.functions.statistics import total, weighted_mean
-from depotlens.operators.cleaning import is_delivered
 from depotlens.operators.demand import counted_lines, order_lines
 from depotlens.operators.economics import GROWTH_INDICATORS, count_correlations, dated_orders, with_indicators
 from depotlens.operators.frames import union_all
-from depotlens.operators.joins import join_lookup
 from depotlens.operators.ranking import frequent_items
 from depotlens.operators.series import fill_calendar, fit_trend
 from depotlens.operators.states import with_customer_state
@@ -18,10 +16,7 @@ from depotlens.shop import Shop
 
 def delivered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table: every item of every delivered order, with its customer and product category."""
-    shop = Shop.from_parquet(spark, data_dir)
-    categories = shop.products.select("product_id", "product_category_name")
-    items = join_lookup(shop.items, categories, "product_id", "left", census=shop.census("order_items"))
-    return order_lines(shop.orders, items, shop).select(
+    return order_lines(Shop.from_parquet(spark, data_dir)).select(
         "order_id", "customer_id", "order_item_id", "product_id", "seller_id", "price", "product_category_name"
     )
 
@@ -53,16 +48,16 @@ def product_price_series_filled(spark: SparkSession, data_dir: str) -> DataFrame
     shop = Shop.from_parquet(spark, data_dir)
     priced = _monthly_product_lines(shop).where(finite(F.col("price")).isNotNull())
     observed = priced.groupBy("product_id", "year_month").agg(weighted_mean("price", "n_lines").alias("price"))
-    return fill_calendar(observed, _order_months(shop), ["product_id"])
+    return fill_calendar(observed, dated_orders(shop.with_repeats("orders")), ["product_id"])
 
 
 def category_indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product category's monthly lines, 0 where it sold nothing, move with the growth indicators."""
     shop, category = Shop.from_parquet(spark, data_dir), "product_category_name"
-    categories = shop.products.select("product_id", category).dropna().distinct()
+    categories = shop.with_repeats("products").select("product_id", category).dropna().distinct()
     by_product = _lines_per_month(_monthly_product_lines(shop), "product_id")
     observed = _lines_per_month(by_product.join(categories, "product_id"), category)
-    series = fill_calendar(observed, _order_months(shop), [category]).withColumn(
+    series = fill_calendar(observed, dated_orders(shop.with_repeats("orders")), [category]).withColumn(
         "n_lines", F.when(F.col("fill_kind") == "observed", F.col("n_lines")).otherwise(0)
     )
     months = with_indicators(series, shop.indicators)
@@ -82,11 +77,5 @@ def _monthly_product_lines(shop: Shop) -> DataFrame:
     return counted_lines(shop, dated_orders(shop.orders), "year_month").where(F.col("product_id").isNotNull())
 
 
-def _order_months(shop: Shop) -> DataFrame:
-    """The month of every delivered order. Repeats add no month, so they need not be removed."""
-    orders = shop.raw("orders")
-    return dated_orders(orders.where(is_delivered(orders)))
-
-
 def _lines_per_month(lines: DataFrame, key: str) -> DataFrame:
     return lines.groupBy(key, "year_month").agg(F.sum("n_lines").alias("n_lines"))

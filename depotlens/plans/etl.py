@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.allocation import CLUSTERING_METHOD, allocate
-from depotlens.operators.clusters import customers_per_warehouse
+from depotlens.operators.allocation import CLUSTERING_METHOD, allocate, customers_per_warehouse
 from depotlens.operators.frames import concurrently, materialize, with_figures
 from depotlens.operators.reporting import measure, result_document, shop_totals
 from depotlens.shop import Shop

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from depotlens.functions.geometry import distance_to_centre
 from depotlens.functions.sizing import DEFAULT_POLICY
 from depotlens.functions.statistics import weighted_line
-from depotlens.operators.clusters import Clusters, customers_per_warehouse, size_counts
+from depotlens.operators.allocation import Allocation, customers_per_warehouse, size_counts
+from depotlens.operators.clusters import Clusters
 from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.delivery import with_delivery_days
 from depotlens.operators.demand import buyers, product_demand, top_products
@@ -24,7 +25,7 @@ FEWEST_ORDERS_TO_FIT = 3
 
 def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's centre of customer mass, the radius that holds 95% of its points, and its farthest point."""
-    regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
+    regions = _regions(spark, data_dir)
     reach = regions.marked_points.groupBy("region").agg(
         F.round(F.max("radius"), 6).alias("radius_p95"), F.round(F.max("distance"), 6).alias("max_distance")
     )
@@ -33,13 +34,13 @@ def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_region_radius(spark: SparkSession, data_dir: str, rank_error: float = 0.004) -> DataFrame:
     """Each region's centre and an estimate of its 95% radius, off by at most ``rank_error`` of its points."""
-    regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
+    regions = _regions(spark, data_dir)
     return regions.radii(rank_error).withColumnRenamed("radius", "radius_p95")
 
 
 def region_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer positions that trimming removes from each region for lying too far from its centre."""
-    outliers = Clusters.of_regions(Shop.from_parquet(spark, data_dir)).marked_points.where("is_outlier")
+    outliers = _regions(spark, data_dir).marked_points.where("is_outlier")
     return outliers.groupBy("region", "zip", "latitude", "longitude").agg(
         F.sum("n_points").alias("n_points"), F.max("distance").alias("distance"), F.max("radius").alias("radius_p95")
     )
@@ -47,18 +48,18 @@ def region_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_cluster_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocation audit of each region with demand: centre, trimmed points, customers and split decision."""
-    return Clusters.of_regions(Shop.from_parquet(spark, data_dir)).log().drop("n_points")
+    return Allocation(_regions(spark, data_dir)).log.drop("n_points")
 
 
 def region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One placed and sized warehouse per region with demand, and its estimated delivery gain."""
-    return Clusters.of_regions(Shop.from_parquet(spark, data_dir)).single_sites()
+    return Allocation(_regions(spark, data_dir)).unsplit_sites
 
 
 def warehouse_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the regional plan: sites per size tier, and customers per site."""
     shop = Shop.from_parquet(spark, data_dir)
-    sizes = size_counts(Clusters.of_regions(shop).single_sites())
+    sizes = size_counts(Allocation(Clusters.of_regions(shop)).unsplit_sites)
     customers = shop.customers.agg(F.count("*").alias("total_customers"))
     return with_figures(sizes, customers).select("*", customers_per_warehouse())
 
@@ -73,7 +74,7 @@ def warehouse_growth_projection(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_region_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and their share per region, from mergeable sketches, for a first sizing."""
     shop = Shop.from_parquet(spark, data_dir)
-    addresses = shop.customers.select("customer_id", "zip").distinct()
+    addresses = shop.with_repeats("customers").select("customer_id", "zip").distinct()
     located = join_lookup(addresses, region_areas(shop).select("zip", "region"), "zip", census=shop.census("customers"))
     # The sketch skips empty text, which is an id like any other.
     customer = F.concat(F.lit("#"), "customer_id")
@@ -127,11 +128,11 @@ def region_order_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_delivery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean delivery days now, and after its warehouse's estimated gain."""
-    regions = Clusters.of_regions(Shop.from_parquet(spark, data_dir))
+    regions = _regions(spark, data_dir)
     gain = regions.policy.delivery_gain_pct(F.col("customer_count"), F.col("located_customers"))
     return (
         _deliveries(regions.cohorts)
-        .join(regions.members(), "cohort")
+        .join(regions.members, "cohort")
         .groupBy("region")
         .agg(F.sum("n_orders").alias("n_orders"), (F.sum("total_days") / F.sum("n_orders")).alias("current_days"))
         .join(regions.density.select("region", gain.alias("improvement_pct")), "region")
@@ -156,6 +157,10 @@ def delivery_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _regions(spark: SparkSession, data_dir: str) -> Clusters:
+    return Clusters.of_regions(Shop.from_parquet(spark, data_dir))
+
+
 def _deliveries(cohorts: Cohorts) -> DataFrame:
     orders = cohorts.label(with_delivery_days(cohorts.shop.orders))
     return orders.groupBy("cohort").agg(F.count("*").alias("n_orders"), F.sum("delivery_days").alias("total_days"))

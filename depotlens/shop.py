@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.cleaning import clean_table, with_zip
+from depotlens.operators.cleaning import clean_table, is_delivered, with_zip
 from depotlens.operators.frames import literal_frame, map_concurrently
 from depotlens.sources import files
 from depotlens.sources.csv_files import CsvPaths, read_csv
@@ -87,6 +87,14 @@ class Shop:
         """A table with all its rows and its join keys. Reading it takes no shuffle, so joins look for hot keys here."""
         return _for_analysis(name, self.raw(name))
 
+    def with_repeats(self, name: str) -> DataFrame:
+        """A table ready for analysis but for its repeated and empty rows.
+
+        Take distinct values from here: removing repeats first would read and shuffle every other column too.
+        """
+        table = self.census(name)
+        return table.where(is_delivered(table)) if name == "orders" else table
+
     @property
     def orders(self) -> DataFrame:
         """The distinct delivered orders."""

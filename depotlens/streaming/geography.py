@@ -43,12 +43,12 @@ def keep_region_sizes(
     customers: DataFrame, shop: Shop, destination: Destination, policy: SitePolicy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Keep each region's distinct customers, their share of all located ones, and the size tier that follows."""
-    zip_regions = materialize(region_areas(shop).select("zip", "region"))
-    addresses = with_zip(customers, CUSTOMER_ZIP).select("customer_id", "zip").dropna().dropDuplicates()
-    located = join_lookup(addresses, zip_regions, "zip", census=shop.census("customers"))
-    # Every customer also counts once under the null region, which so holds the total.
+    # Every zip also stands under the null region, which so holds the total.
     own_and_all = F.explode(F.array("region", F.lit(None))).alias("region")
-    memberships = located.select("customer_id", own_and_all).dropDuplicates()
+    zip_regions = materialize(region_areas(shop).select("zip", own_and_all).distinct())
+    addresses = with_zip(customers, CUSTOMER_ZIP).dropna(subset="customer_id")
+    located = join_lookup(addresses, zip_regions, "zip", census=shop.census("customers"))
+    memberships = located.select("customer_id", "region").dropDuplicates()
 
     def sized(counts: DataFrame) -> DataFrame:
         everyone = counts.where(F.col("region").isNull()).select(F.col("customer_count").alias("located_customers"))

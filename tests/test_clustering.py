@@ -190,9 +190,8 @@ class TestAllocation:
         if paths == "large":
             request.getfixturevalue("as_if_large")
         allocation = allocate(Shop.from_parquet(spark, hostile_dir))
-        clusters = allocation.clusters
         points = brute_force.all_points(hostile_dir)
-        for frame, label in ((clusters.points, "cluster_id"), (clusters.divide(clusters.active), "sub_cluster")):
+        for frame, label in ((allocation.clusters.points, "cluster_id"), (allocation.divided_points, "sub_cluster")):
             labels = frame.selectExpr("latitude AS lat", "longitude AS lng", label).distinct().toPandas()
             points = points.merge(labels, how="left", validate="many_to_one")
         lines = run_sql(DELIVERED_ORDER_LINES, hostile_dir).to_pandas()
@@ -201,7 +200,7 @@ class TestAllocation:
         assert allocation.n_clusters == 30 and {site[-1] for site in warehouses} == {True, False}
         assert_same_rows(rows_of(allocation.warehouses.drop("cluster_id", "sub_cluster")), warehouses)
         assert_same_rows(rows_of(allocation.log), log)
-        assert_same_rows(rows_of(clusters.catchments()), catchments)
+        assert_same_rows(rows_of(allocation.catchments), catchments)
         sizes = Counter(site[5] for site in warehouses)
         assert rows_of(allocation.sizes) == [(sizes["large"], sizes["medium"], sizes["small"], len(warehouses))]
 

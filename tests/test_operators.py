@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.operators import nearest
+from depotlens.operators import joins, nearest
 from depotlens.operators.frames import in_blocks, literal_frame, materialize_summary, with_computed
 from depotlens.operators.joins import find_hot_keys, join_lookup, join_salted
 from depotlens.operators.nearest import relocate_sites, with_nearest_site, with_nearest_site_in_group
@@ -33,6 +33,10 @@ class TestSkewedJoins:
     def test_hot_and_null_keys_are_found(self, skewed):
         assert find_hot_keys(skewed, "key") == {0: 6, None: 6}
 
+    def test_a_part_of_a_large_table_is_enough_to_find_them(self, skewed, monkeypatch):
+        monkeypatch.setattr(joins, "SKETCHED_BYTES", 5000)
+        assert set(find_hot_keys(skewed, "key")) == {0, None}
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     @pytest.mark.parametrize("keys", [[0, 0, 1, 2, None], [1]], ids=["hot key matched", "hot key unmatched"])
     def test_salting_changes_no_row(self, spark, skewed, how, keys):

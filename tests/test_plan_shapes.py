@@ -32,6 +32,11 @@ def test_status_counts_read_one_column_once(spark, sample_dir):
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<order_status:string>"]
 
 
+def test_a_customers_states_are_read_without_the_other_columns(spark, sample_dir):
+    plan = final_plan(economics.state_order_forecast(spark, sample_dir))
+    assert "ReadSchema: struct<customer_id:string,customer_state:string>" in plan
+
+
 def test_each_coordinate_is_parsed_once_after_a_single_shuffle(spark, sample_dir):
     plan = final_plan(storage.clean_geolocation(spark, sample_dir))
     assert (plan.count("RLIKE"), plan.count("Exchange")) == (2, 1)
