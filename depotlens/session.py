@@ -1,6 +1,7 @@
-"""A Spark session for the command line and for scripts."""
+"""Starting a Spark session for the command line and for scripts, and changing its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +9,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # An allocation compiles a few hundred small classes, and its passes share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line behind every column expression triples the time it takes to build a plan.
+    # Recording the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -17,3 +18,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Results depend on no setting made here, so any other session does as well."""
     builder = SparkSession.builder.appName("depotlens").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -39,9 +39,9 @@ def keep_monthly_orders(orders: DataFrame, shop: Shop, destination: Destination)
 def keep_delivery_by_state(orders: DataFrame, shop: Shop, destination: Destination) -> StreamingQuery:
     """Keep the exact mean and median delivery days per customer state, from a histogram held as state."""
     timed = with_delivery_days(delivered_orders(orders))
-    placed = join_lookup(timed, materialize(customer_states(shop)), "customer_id", census=shop.census("orders"))
+    placed = _join_static(timed, materialize(customer_states(shop)), "customer_id", shop.census("orders"))
     histogram = days_histogram(placed, "customer_state")
-    return destination.refresh(histogram, lambda whole: typical_days(whole, "customer_state"))
+    return destination.refresh(histogram, lambda whole: typical_days(whole.dropna(), "customer_state"))
 
 
 def keep_order_lines(
@@ -79,11 +79,19 @@ def keep_region_top_products(
     )
 
     def rerank(ranking: DataFrame, changed: DataFrame) -> DataFrame:
-        candidates = union_all([ranking, once_per_listing(shop, changed, listings, "weight")])
+        candidates = union_all([ranking, once_per_listing(shop, changed.dropna(), listings, "weight")])
         latest = candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight"))
         return top_products(latest, "region", n)
 
-    lines = join_lookup(distinct_rows(items), order_cohorts, "order_id", census=shop.census("order_items"))
-    reached = join_lookup(lines, reach, "cohort", census=order_cohorts)
+    lines = _join_static(distinct_rows(items), order_cohorts, "order_id", shop.census("order_items"))
+    reached = _join_static(lines, reach, "cohort", order_cohorts)
     demand = reached.groupBy("region", "product_id").agg(F.sum("weight_each").alias("weight"))
     return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)
+
+
+def _join_static(stream: DataFrame, lookup: DataFrame, key: str, census: DataFrame) -> DataFrame:
+    """An inner join, except that an empty lookup gives rows with nulls, which the caller drops from each batch.
+
+    An inner join with nothing never reads the stream, so the state before it would fail to commit.
+    """
+    return join_lookup(stream, lookup, key, "left" if lookup.isEmpty() else "inner", census=census)

@@ -1,8 +1,7 @@
 """Reading arriving files, and starting queries so that a stop at any moment loses and doubles nothing."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from depotlens.operators.frames import literal_frame, materialize
+from depotlens.session import temporary_settings
 from depotlens.sources import files
 from depotlens.sources.schemas import SCHEMAS
 from depotlens.sources.scratch import scratch_scope
@@ -123,24 +123,9 @@ class Destination:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be restored straight away.
-        with _starting, _settings(spark, settings):
+        with _starting, temporary_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 def _overwrite(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").parquet(folder)
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

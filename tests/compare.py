@@ -5,13 +5,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("raw_*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            # Read as Parquet, a file's statistics would convince DuckDB that it holds no NaN.
+            connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(sql).arrow())
 
 

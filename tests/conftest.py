@@ -4,13 +4,12 @@ from pathlib import Path
 import pytest
 
 from depotlens import build_session, scratch_scope
-from depotlens.operators import frames, joins, quantiles
-from tests import made_up
+from tests import made_up, modes
 
 
 # Thousands of tiny jobs spend their time compiling code and reserving memory, unless told not to.
-INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 FOR_TINY_JOBS = {
+    **modes.INTERPRETED,
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-Xms4g -XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
@@ -29,7 +28,7 @@ def spark(tmp_path_factory):
         # This zone skips 2018-11-04 00:00 to 00:59, which the made-up orders use.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings | FOR_TINY_JOBS | INTERPRETED)
+    session = build_session("local[*]", settings | FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,16 +39,6 @@ def own_scratch(spark):
         yield
 
 
-@pytest.fixture
-def compiled(spark):
-    """Run with generated code, as a default session does."""
-    for key in INTERPRETED:
-        spark.conf.unset(key)
-    yield
-    for key, value in INTERPRETED.items():
-        spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic export of a few thousand orders."""
@@ -75,13 +64,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths meant for large ones: salted joins, written summaries and more passes."""
-    monkeypatch.setattr(frames, "ALWAYS_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", 1)
-    monkeypatch.setattr(frames, "SUMMARY_ROW_LIMIT", 3)
-    monkeypatch.setattr(quantiles, "BUCKETS_PER_DOUBLING", 2)
-    monkeypatch.setattr(quantiles, "BUCKETS_PER_RANGE", 16)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with modes.paths_for_large_data(spark):
+        yield

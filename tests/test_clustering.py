@@ -165,10 +165,10 @@ class TestAllocation:
         warehouses, log, catchments = [], [], []
         located = points.customer_id.nunique()
         for cluster, own in points.groupby("cluster_id"):
-            demand = own.dropna(subset="customer_id").merge(lines, on="customer_id")
+            demand = lines.merge(own.groupby("customer_id").size().rename("n_points").reset_index())
             if demand.empty:
                 continue
-            sold = Counter(demand.product_id.dropna())
+            sold = demand.groupby("product_id").n_points.sum().to_dict()
             top = sorted(sold, key=lambda product: (-sold[product], product))[:5]
             kept = brute_force.kept_after_trimming(own)
             n_kept = kept.customer_id.nunique()

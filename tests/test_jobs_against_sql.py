@@ -1,7 +1,10 @@
 """Every job that SQL can state returns what its statement does, on realistic, hostile and empty exports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from depotlens import scratch_scope
 from depotlens.plans import (
     delivery,
     delivery_sql,
@@ -22,6 +25,8 @@ from depotlens.plans import (
     storage,
     storage_sql,
 )
+from depotlens.session import temporary_settings
+from tests import modes
 from tests.compare import assert_matches_sql
 
 MODULES = {
@@ -36,29 +41,40 @@ MODULES = {
     storage: storage_sql,
 }
 
-stated_jobs = pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(job, getattr(statements, name.upper()), id=name)
-        for jobs, statements in MODULES.items()
-        for name, job in vars(jobs).items()
-        if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
-    ],
-)
+STATED_JOBS = {
+    name: (job, getattr(statements, name.upper()))
+    for jobs, statements in MODULES.items()
+    for name, job in vars(jobs).items()
+    if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
+}
+
+EXPORTS = {
+    "sample_dir": lambda spark: temporary_settings(spark, modes.COMPILED),
+    "hostile_dir": modes.paths_for_large_data,
+    "empty_dir": lambda spark: temporary_settings(spark, modes.INTERPRETED),
+}
+
+
+@pytest.fixture(scope="module", params=EXPORTS)
+def comparisons(spark, request):
+    """The outcome of comparing each job on one export. The jobs are tiny, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job, sql):
+        with scratch_scope(spark):
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
-@stated_jobs
-@pytest.mark.usefixtures("compiled")
-def test_realistic_export(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+    with EXPORTS[request.param](spark), ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, *stated) for name, stated in STATED_JOBS.items()}
 
 
-@stated_jobs
-@pytest.mark.usefixtures("as_if_large")
-def test_hostile_export_on_the_paths_for_large_data(spark, hostile_dir, job, sql):
-    assert_matches_sql(job(spark, hostile_dir), sql, hostile_dir)
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_a_job_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
 
 
-@stated_jobs
-def test_empty_export(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+def test_a_comparison_notices_a_wrong_value_and_a_missing_row(spark, hostile_dir):
+    counts = quality.order_status_counts(spark, hostile_dir)
+    for wrong in (counts.withColumn("share", counts.share * 1.000001), counts.dropna()):
+        with pytest.raises(AssertionError):
+            assert_matches_sql(wrong, quality_sql.ORDER_STATUS_COUNTS, hostile_dir)

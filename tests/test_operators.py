@@ -15,6 +15,7 @@ from depotlens.operators.quantiles import weighted_quantile
 from depotlens.operators.ranking import frequent_items, top_per_group
 from depotlens.operators.regression import with_least_squares_fit
 from depotlens.operators.series import fill_calendar, fill_nulls, fit_trend
+from depotlens.session import temporary_settings
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -49,12 +50,9 @@ class TestSkewedJoins:
         assert rows_of(salted) == rows_of(left.join(right, "key"))
 
     def test_no_task_gets_a_whole_hot_key(self, spark, skewed):
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        try:
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             joined = join_lookup(skewed, spark.range(6000).toDF("key"), "key", "left")
             loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
-        finally:
-            spark.conf.unset("spark.sql.adaptive.enabled")
         assert max(loads) < 6000 / 3
 
     def test_a_join_that_salting_would_falsify_is_refused(self, skewed):

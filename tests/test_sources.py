@@ -15,6 +15,7 @@ from depotlens.operators.frames import literal_frame, materialize
 from depotlens.plans import ingestion, storage, storage_sql
 from depotlens.plans.common_sql import CLEAN, statement
 from depotlens.plans.quality import profile_tables
+from depotlens.session import temporary_settings
 from depotlens.sources import files
 from depotlens.sources.csv_files import read_csv, write_csv
 from depotlens.sources.schemas import SCHEMAS, TABLES
@@ -65,13 +66,10 @@ class TestCsv:
     @pytest.mark.parametrize(("note", "is_split"), [('one "" line', True), ("two\nlines", False)])
     def test_a_large_file_is_shared_by_tasks_unless_records_span_lines(self, spark, tmp_path, note, is_split):
         path = written(tmp_path / "t.csv", "id,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-        try:
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             table = read_csv(spark, path, NOTES)
             assert (table.rdd.getNumPartitions() > 1) == is_split
             assert sorted(rows_of(table)) == [(n, note.replace('""', '"')) for n in range(500)]
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
     def test_a_missing_file_gives_an_empty_table_and_a_warning(self, spark, tmp_path, caplog):
         table = read_csv(spark, tmp_path / "absent.csv", NOTES)
