@@ -37,7 +37,16 @@ from depotlens.operators.frames import (
     with_figures,
 )
 from depotlens.operators.nearest import with_nearest_site
-from depotlens.operators.planar import as_positions, by_group, condense, cost, means, settled_centres, tally
+from depotlens.operators.planar import (
+    as_positions,
+    by_group,
+    condense,
+    cost,
+    largest_move,
+    means,
+    settled_centres,
+    tally,
+)
 
 # A task merges the summaries of this many others.
 MERGE_FAN_IN = 64
@@ -156,7 +165,7 @@ def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list
         runs = []
         for run, tallies in best.values():
             occupied, moved = run.centres[tallies[:, 0] > 0], means(tallies)
-            if np.hypot(*(moved - occupied).T).max() > settings.tolerance:
+            if largest_move(occupied, moved) > settings.tolerance:
                 runs.append(run._replace(centres=_in_order(moved)))
             else:
                 settled.append(run._replace(centres=occupied))

@@ -21,11 +21,13 @@ _BATCHES_PER_PORTION = 16
 # The quadtree of ``condense`` is nearly even within this many degrees of the origin and logarithmic beyond, so
 # that absurd coordinates, which nothing has ruled out, still fall into cells of their own.
 _EVEN_REACH = 256.0
+# Coordinates are taken to be no larger than this, so that their squares stay finite.
+_LARGEST_COORDINATE = 1e100
 
 
 def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
     """Two Arrow columns as one array of positions."""
-    return np.column_stack([latitude.to_numpy(), longitude.to_numpy()])
+    return np.column_stack([latitude.to_numpy(), longitude.to_numpy()]).clip(-_LARGEST_COORDINATE, _LARGEST_COORDINATE)
 
 
 def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,6 +73,12 @@ def means(tallies: np.ndarray) -> np.ndarray:
     return occupied[:, 1:3] / occupied[:, :1]
 
 
+def largest_move(before: np.ndarray, after: np.ndarray) -> float:
+    """How far any centre has moved, not counting differences in the last digits."""
+    moves = np.where(np.isclose(after, before, rtol=1e-12, atol=0), 0, after - before)
+    return float(np.hypot(*moves.T).max())
+
+
 def cost(tallies: np.ndarray) -> float:
     """The weighted sum of squared distances in a ``tally``."""
     return float(tallies[:, 3].sum())

@@ -80,6 +80,10 @@ class TestFit:
         points = literal_frame(spark, [(0.1, 0.2, 2), (0.1, 0.2, 1), (1.3, 0.2, 1)], POINTS)
         assert rows_of(kmeans.fit_centres(points, k)) == expected
 
+    def test_an_absurd_coordinate_does_not_spoil_the_other_clusters(self, spark):
+        points = literal_frame(spark, [(0, 0, 1), (0, 2, 1), (9, 9, 5), (1e300, -1e300, 7)], POINTS)
+        assert rows_of(kmeans.fit_centres(points, 3))[:2] == [(0, 0, 1), (1, 9, 9)]
+
     def test_the_seed_decides_the_result(self, spark):
         points = as_points(spark, np.random.default_rng(3).uniform(size=(500, 2)), np.ones(500, int))
         first, again, other = (rows_of(kmeans.fit_centres(points, 15, KMeansSettings(seed))) for seed in (1, 1, 2))
