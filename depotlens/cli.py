@@ -1,7 +1,8 @@
-"""The command line: run the whole batch job, or any single job from ``depotlens.plans``."""
+"""The command line: the whole batch job, any single job from ``depotlens.plans``, or a streaming job."""
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -22,10 +23,26 @@ from depotlens.plans import (
     storage,
 )
 from depotlens.session import build_session
+from depotlens.shop import Shop
 from depotlens.sources import files
 from depotlens.sources.documents import DocumentStore
 from depotlens.sources.schemas import TABLES
 from depotlens.sources.scratch import scratch_scope
+from depotlens.streaming import geography as arriving_places
+from depotlens.streaming import orders as arriving_orders
+from depotlens.streaming.runtime import Destination, read_arrivals
+
+# Each streaming job, with the tables whose arriving files it follows.
+STREAMS = {
+    "clean_orders": (arriving_orders.keep_clean_orders, ["orders"]),
+    "monthly_orders": (arriving_orders.keep_monthly_orders, ["orders"]),
+    "delivery_by_state": (arriving_orders.keep_delivery_by_state, ["orders"]),
+    "order_lines": (arriving_orders.keep_order_lines, ["orders", "order_items"]),
+    "region_top_products": (arriving_orders.keep_region_top_products, ["order_items"]),
+    "zip_centroids": (arriving_places.keep_zip_centroids, ["geolocation"]),
+    "region_sizes": (arriving_places.keep_region_sizes, ["customers"]),
+    "cluster_centres": (arriving_places.keep_cluster_centres, ["customers"]),
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,13 +83,32 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     with scratch_scope(spark):
-        result = jobs()[options.name](spark, options.data)
+        result = jobs()[options.name](spark, options.data, **{name: _value(text) for name, text in options.set})
         if options.output:
             result.write.save(options.output, options.format)
         else:
             result.show(options.rows, truncate=60)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, tables = STREAMS[options.name]
+    inputs = [read_arrivals(spark, name, files.child(options.inbox, name), options.files_per_batch) for name in tables]
+    if "shop" in inspect.signature(job).parameters:
+        if not options.data:
+            raise DepotlensError(f"{options.name} needs --data for its static tables")
+        inputs.append(Shop.from_parquet(spark, options.data))
+    with scratch_scope(spark):
+        job(*inputs, Destination(options.output, options.checkpoint, options.interval)).awaitTermination()
+
+
+def _value(text: str) -> object:
+    """A number, truth value or list if the text is one in JSON, and otherwise the text itself."""
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -100,10 +136,21 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one job on a folder of raw Parquet tables")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="a name from the list command")
     job.add_argument("--data", required=True, help="the folder of raw_orders.parquet and so on")
+    job.add_argument("--set", metavar="NAME=VALUE", help="a further argument of the job's function", **pairs)
     job.add_argument("--output", help="a new folder for the result; without one, its first rows are shown")
     job.add_argument("--format", default="parquet", help="the format of that folder (default: parquet)")
     job.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
     job.set_defaults(execute=_job)
 
+    stream = commands.add_parser("stream", help="keep a result current as Parquet files arrive")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder with a subfolder per arriving table")
+    stream.add_argument("--data", help="the folder of the static raw tables, for jobs that need them")
+    stream.add_argument("--output", required=True, help="the folder of the result")
+    stream.add_argument("--checkpoint", required=True, help="the folder of the job's progress and state")
+    stream.add_argument("--interval", help="such as '5 minutes'; without one, the job catches up and stops")
+    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes from a table")
+    stream.set_defaults(execute=_stream)
+
     commands.add_parser("list", help="list the jobs")
     return parser

@@ -11,7 +11,7 @@ from depotlens.functions.sizing import GROWTH_WEIGHTS, growth_factor, projected_
 from depotlens.functions.statistics import pearson
 from depotlens.functions.times import month_of
 from depotlens.operators.cleaning import numeric_columns, with_purchase_month
-from depotlens.operators.frames import literal_frame, materialize_summary, union_all, with_figures
+from depotlens.operators.frames import column, literal_frame, materialize_summary, union_all, with_figures
 from depotlens.operators.series import fill_nulls, fit_trend, with_month_index
 
 INDICATOR_DATE_FORMAT = "dd/MM/yyyy"
@@ -120,7 +120,7 @@ def filled_series(
     months = fill_nulls(with_month_index(covered, keys), names, keys)
     return FilledSeries(
         volumes=volumes,
-        months=months.select(*keys, "year_month", "orders_count", "month_idx", *names),
+        months=months.select(*keys, "year_month", "orders_count", "month_idx", *map(column, names)),
         trend=fit_trend(covered, "orders_count", keys, fewest_months=0).select(*keys, "slope", "trend"),
         correlations=count_correlations(months, "orders_count", names, keys),
     )
@@ -142,5 +142,5 @@ def with_growth_projection(sites: DataFrame, correlations: DataFrame) -> DataFra
 
 
 def _finite_indicator(table: DataFrame, name: str) -> Column:
-    value = F.col(name) if name in numeric_columns(table) else F.lit(None)
+    value = column(name) if name in numeric_columns(table) else F.lit(None)
     return finite(value.cast("double"))

@@ -5,10 +5,11 @@ A window over one series is bounded by the calendar, however many orders stand b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotlens.functions.statistics import count_slope, trend_label
+from depotlens.operators.frames import column
 
 FEWEST_TREND_MONTHS = 3
 
@@ -46,12 +47,11 @@ def fill_nulls(series: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     """Give each null the latest earlier value in its series or, failing that, the earliest later one."""
     so_far = _in_month_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = _in_month_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return series.withColumns(
-        {
-            name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.first(name, ignorenulls=True).over(whole))
-            for name in columns
-        }
-    )
+
+    def filled(value: Column) -> Column:
+        return F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.first(value, ignorenulls=True).over(whole))
+
+    return series.withColumns({name: filled(column(name)) for name in columns})
 
 
 def fill_calendar(series: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,13 +6,13 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlens.functions.csv_text import narrowest_type, null_if_missing
 from depotlens.operators.frames import column, literal_frame, union_all
+from depotlens.sources import files
 
 CsvPaths = str | os.PathLike | Sequence[str | os.PathLike]
 """A file, folder or glob, or several of them. The files may order their columns differently."""
@@ -34,11 +34,9 @@ def read_csv(spark: SparkSession, paths: CsvPaths, schema: StructType, *, infer_
     """
     parts = []
     for path in listed(paths):
-        try:
+        if files.matches_any(spark, path):
             parts += [_read_as_text(spark, *layout) for layout in _layouts(spark, path)]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        else:
             logger.warning("no file at %s; going on without its rows", path)
     if not parts:
         return literal_frame(spark, [], schema)
@@ -67,6 +65,7 @@ def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
 
     A reader needs one header for all its files, and can only share a file among tasks if no record spans lines.
     Such a record leaves an odd number of quotes in its first line, which a scan of the plain text finds.
+    Only file names come back from that scan, and Spark has listed those already.
     """
     lines = spark.read.text(path)
     if len(lines.inputFiles()) <= 1 and lines.rdd.getNumPartitions() <= 1:

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may be a glob, names any file or folder."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, hadoop_path = resolve(spark, path)

@@ -20,6 +20,9 @@ class PartitionedTable:
     """A plain Parquet folder divided by one column with a bounded set of plain values, such as months.
 
     Any Spark reader can read it. It expects one writer at a time.
+
+    An update stages its new partitions in a hidden subfolder, and notes them in a journal, before it touches an old
+    one. If it stops halfway, the next update completes it first.
     """
 
     spark: SparkSession
@@ -39,19 +42,16 @@ class PartitionedTable:
 
     def replace_partition(self, value: str | int | None, rows: DataFrame) -> None:
         """Make those of the rows that belong to one partition its whole content, even if there are none."""
-        self._finish_merge()
-        self._overwrite_partition(value, rows.where(F.col(self.partition).eqNullSafe(value)))
+        self._finish_update()
+        self._update([value], rows.where(F.col(self.partition).eqNullSafe(value)))
 
     def merge(self, changes: DataFrame, key: str, *, keep: str | None = None, keys_move: bool = True) -> None:
         """Remove the stored rows with the keys of ``changes``, and store the changes whose ``keep`` column is true.
 
         ``changes`` has one row per key and is read several times. Only partitions that lose or gain a row are
         rewritten. Pass ``keys_move=False`` if a key always stays in its partition, which saves looking for it.
-
-        The new partitions are staged, and noted in a journal, before any old one is touched. If a merge stops
-        halfway, the next write to the table completes it first.
         """
-        self._finish_merge()
+        self._finish_update()
         stored, keys = self.read(), changes.select(key)
         added = (changes.where(keep) if keep else changes).select(*self.schema.names)
         affected = changes
@@ -63,30 +63,30 @@ class PartitionedTable:
         partition = F.col(self.partition)
         in_touched = partition.isin([value for value in touched if value is not None])
         rewritten = stored.where(in_touched | (partition.isNull() & F.lit(None in touched)))
-        merged = added.unionByName(join_lookup(rewritten, keys, key, "left_anti"))
-        self._writer(self._gathered(merged), "static").parquet(self._staging)
-        files.write_text(self.spark, self._journal, json.dumps(touched))
-        self._finish_merge()
+        self._update(touched, added.unionByName(join_lookup(rewritten, keys, key, "left_anti")))
 
-    def _finish_merge(self) -> None:
+    def _update(self, partitions: list, rows: DataFrame) -> None:
+        self._writer(self._gathered(rows), "static").parquet(self._staging)
+        files.write_text(self.spark, self._journal, json.dumps(partitions))
+        self._finish_update()
+
+    def _finish_update(self) -> None:
         """Copy the staged partitions into the table, if the journal says that this is still to be done."""
         try:
             touched = json.loads(files.read_text(self.spark, self._journal) or "[]")
         except json.JSONDecodeError:
-            # The merge stopped while writing the journal, so it had not touched the table yet.
+            # The update stopped while writing the journal, so it had not touched the table yet.
             return
         if not touched:
             return
         self._writer(self.spark.read.schema(self.schema).parquet(self._staging), "dynamic").parquet(self.path)
         for value in touched:
             if not files.exists(self.spark, self._folder(self._staging, value)):
-                self._overwrite_partition(value, literal_frame(self.spark, [], self.schema))
+                # A dynamic overwrite passes over a partition that has no rows left.
+                nothing = literal_frame(self.spark, [], self.schema).drop(self.partition)
+                nothing.write.mode("overwrite").parquet(self._folder(self.path, value))
         files.write_text(self.spark, self._journal, "[]")
 
-    def _overwrite_partition(self, value: str | int | None, rows: DataFrame) -> None:
-        content = rows.select(*self.schema.names).drop(self.partition)
-        content.write.mode("overwrite").parquet(self._folder(self.path, value))
-
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition. Unlike ``repartition``, rebalancing splits a partition that is too large."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition)
@@ -99,8 +99,8 @@ class PartitionedTable:
 
     @property
     def _staging(self) -> str:
-        return files.child(files.child(self.path, "_merge"), "staged")
+        return files.child(files.child(self.path, "_update"), "staged")
 
     @property
     def _journal(self) -> str:
-        return files.child(files.child(self.path, "_merge"), "pending.json")
+        return files.child(files.child(self.path, "_update"), "pending.json")

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -115,6 +115,9 @@ def test_single_jobs_run_from_the_command_line(spark, worked_dir, tmp_path, caps
     assert main(["job", "monthly_orders", "--data", worked_dir, "--output", str(tmp_path / "months")]) == 0
     months = rows_of(spark.read.parquet(str(tmp_path / "months")))
     assert months == [("2018-01", 1, 0), ("2018-02", 2, 1), ("2018-03", 3, 2)]
+    assert main(["job", "region_top_products", "--data", worked_dir, "--set", "n=1"]) == 0
+    shown = capsys.readouterr().out
+    assert "pA" in shown and "pB" not in shown
 
 
 def test_the_state_report_and_its_strict_mode(spark, worked_dir):
@@ -135,6 +138,14 @@ def test_the_filled_series_comes_with_its_volumes_and_correlations(spark, worked
     assert (correlations["interest_rate"], correlations["unemploy"]) == ((3, None), (0, None))
 
 
+def test_indicators_may_have_any_name_and_a_typed_date(spark, worked_dir):
+    rows = [(date(2018, month, 1), 1.0, growth) for month, growth in ((1, None), (2, 4), (3, 2))]
+    indicators = literal_frame(spark, rows, "date date, econ_act double, `gdp.growth %` int")
+    orders = Shop.from_parquet(spark, worked_dir).raw("orders")
+    series = economics.national_series(Shop.from_frames(spark, orders=orders, economic_indicators=indicators))
+    assert rows_of(series.correlations) == [("econ_act", 3, None), ("gdp.growth %", 3, pytest.approx(-0.866, abs=1e-3))]
+
+
 def test_a_product_ranks_by_its_buyers_points_not_by_its_lines(spark, worked_dir):
     assert rows_of(regions.region_top_products(spark, worked_dir)) == [("SE", 1, "pA", 4), ("SE", 2, "pB", 3)]
 

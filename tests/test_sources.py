@@ -245,6 +245,7 @@ class TestPartitionedTables:
         others = {path for path in data_files(tmp_path) if path.parent.name[-2:] not in ("03", "04")}
         for month in ("2018-03", "2018-03", "2018-04"):
             table.backfill(month, orders)
+        table.backfill("2018-03", table.read())
         counts = dict(table.read().groupBy("year_month").count().collect())
         assert counts == {"2018-01": 1, "2018-02": 2, "2018-03": 3, None: 1}
         assert len(others) == 3 and others <= data_files(tmp_path)

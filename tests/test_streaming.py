@@ -3,6 +3,7 @@
 import pytest
 
 from depotlens import Shop
+from depotlens.cli import main
 from depotlens.operators.geocoding import weighted_points
 from depotlens.operators.kmeans import describe_clusters
 from depotlens.plans.regions_sql import REGION_TOP_PRODUCTS
@@ -123,6 +124,21 @@ def test_a_result_can_be_read_while_it_is_still_empty(spark, tmp_path, beside):
         assert Feed(spark, tmp_path / table).deliver(job, **{table: [()]}).collect() == []
 
 
+def test_a_job_runs_beside_static_tables_that_are_empty(feed, beside, empty_dir):
+    job = beside(orders.keep_delivery_by_state, empty_dir)
+    assert feed.deliver(job, orders=made_up.WORKED_TABLES["orders"]).collect() == []
+
+
+def test_a_late_order_raises_its_own_month_when_run_from_the_command_line(spark, worked_dir, tmp_path):
+    folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "output", "checkpoint")]
+    late = [made_up.order("o0", "c1", "2018-01-09 09:00:00"), made_up.WORKED_TABLES["orders"][1]]
+    for number, rows in enumerate([made_up.WORKED_TABLES["orders"], late]):
+        made_up.write_table(tmp_path / "inbox" / "orders" / f"{number}.parquet", "orders", rows)
+        assert main(["stream", "monthly_orders", "--data", worked_dir, *folders]) == 0
+    stored = spark.read.parquet(str(tmp_path / "output")).select("year_month", "orders_count", "econ_act")
+    assert rows_of(stored) == [("2018-01", 2, 1), ("2018-02", 2, 2), ("2018-03", 3, 3)]
+
+
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, feed):
     before = spark.conf.getAll
     feed.deliver(orders.keep_clean_orders, orders=made_up.WORKED_TABLES["orders"])
