@@ -126,6 +126,12 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_all(self.vocabulary)[self.ids]
 
+    def spelling(self, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """The code points of the vocabulary end to end, each word between two marks, and how many each word has."""
+        marked = [before + word + after for word in self.vocabulary]
+        lengths = pc.utf8_length(pa.array(marked, pa.string())).to_numpy()
+        return np.frombuffer(b"".join(marked).decode().encode("utf-32-le"), "<u4").astype(np.uint64), lengths
+
     def run_hashes(self, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words that start with it, or of fewer at the end of its text."""
         runs = self.hashes

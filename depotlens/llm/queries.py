@@ -3,15 +3,18 @@
 Each takes a folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import byte_bpe
 from depotlens.llm.decontamination import Winnowing, find_overlap
+from depotlens.llm.examples import in_fold
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import near_duplicate_groups
+from depotlens.llm.quality_classifier import fit_quality_model, score_quality
 from depotlens.llm.quality_rules import fit_references, judge_quality
 from depotlens.llm.sharding import Ring, assign_shards
+from depotlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from depotlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from depotlens.sources import files
 
@@ -23,6 +26,9 @@ CRAWL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 N_SHARDS = 40
+# The fold whose labels each classifier never sees, and the number of folds.
+QUALITY_TEST_FOLD = (2, 4)
+TOXICITY_TEST_FOLD = (0, 5)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +91,27 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, which is predicted from 0.7 on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_TEST_FOLD)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, 0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, which is predicted from 0.5 on."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _predictions(scored, in_fold(*TOXICITY_TEST_FOLD), 0.5)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels give, but for those of the test fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

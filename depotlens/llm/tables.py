@@ -1,49 +1,17 @@
-"""Small tables of parameters, and the labelled examples that classifiers learn from."""
+"""Small tables of parameters for the operators that use built-in functions only."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from depotlens.llm.columns import text_of
-from depotlens.operators.frames import column
 from depotlens.sources import files
 from depotlens.sources.scratch import new_folder
 
-# The ids of the examples are broadcast, so their number has a bound.
-MOST_EXAMPLES = 2_000_000
-
 
 def parameter_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows that the application holds, as a file in the shared folder: scanned by the JVM alone, and of known size."""
     names, path = StructType.fromDDL(schema).names, files.child(new_folder(spark, "parameters"), "rows.json")
     files.write_text(spark, path, "\n".join(json.dumps(dict(zip(names, row, strict=True))) for row in rows))
     return spark.read.json(path, schema, mode="FAILFAST")
-
-
-def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. A null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
-
-
-def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """``(doc_id, text, label)`` for the documents whose ``label`` is 0 or 1, without shuffling any text.
-
-    Of more than ``max_examples`` labelled ids, those with the lowest hashes are taken. Ids whose labels are
-    null, or contradict each other, are left out.
-    """
-    if not 0 < max_examples <= MOST_EXAMPLES:
-        raise ValueError(f"max_examples must lie between 1 and {MOST_EXAMPLES}")
-    value = column(label).cast("int")
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(value).alias("label"), F.max(value).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .select("doc_id", "label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    return docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
