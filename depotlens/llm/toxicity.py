@@ -39,9 +39,9 @@ class ToxicitySettings:
 
     max_examples: int = 1_000_000
     discount: float = 0.75
-    min_ratio: float = 10.0
+    min_ratio: float = 5.0
     token_evidence: float = 12.0
-    pair_evidence: float = 25.0
+    pair_evidence: float = 16.0
     max_pairs: int = 500_000
 
     def __post_init__(self) -> None:
