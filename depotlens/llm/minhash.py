@@ -71,19 +71,19 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The size, 128-bit digest and signature of each text's set. An empty set has only a size."""
-        words = Words.split(texts, NOT_SPACE)
-        shingles = words.run_hashes(self.shingle_words)
         factors, shifts = np.random.default_rng(self.seed).integers(2**32, size=(2, self.n_values), dtype=np.uint32) | 1
-        sketches = []
-        for start, stop in pairwise(words.offsets.tolist()):
-            if start == stop:
-                sketches.append((0, None, None))
-                continue
-            distinct = np.sort(shingles[start : max(stop - self.shingle_words, start) + 1])
-            distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
-            signature = _minima(top_bits(distinct, 32).astype(np.uint32), factors, shifts).astype(np.uint8)
-            sketches.append((len(distinct), xxhash.xxh3_128_hexdigest(distinct), signature.tobytes()))
-        return pa.array(sketches, pa.struct({"n_shingles": pa.int64(), "digest": pa.string(), "signature": pa.binary()}))
+        sketches = [
+            (len(shingles), xxhash.xxh3_128_hexdigest(shingles), _signature(shingles, factors, shifts))
+            if len(shingles)
+            else (0, None, None)
+            for shingles in self._sets(texts)
+        ]
+        fields = {"n_shingles": pa.int64(), "digest": pa.string(), "signature": pa.binary()}
+        return pa.array(sketches, pa.struct(fields))
+
+    def listing(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of the shingles in each text's set."""
+        return pa.array([shingles.view(np.int64) for shingles in self._sets(texts)], pa.list_(pa.int64()))
 
     def surviving(self, signatures: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of pairs of row numbers, those that no batch prunes, and how many values match in each of them."""
@@ -112,11 +112,18 @@ class MinHash:
             shared = len(first & second)
             yield shared > 0 and 100 * shared >= self.similarity_pct * (len(first) + len(second) - shared)
 
+    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = Words.split(texts, NOT_SPACE)
+        runs = words.run_hashes(self.shingle_words)
+        for start, stop in pairwise(words.offsets.tolist()):
+            shingles = np.sort(runs[start:stop][: max(stop - start - self.shingle_words, 0) + 1])
+            yield np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+
 
-def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    lowest = np.full(len(factors), 2**32 - 1, np.uint32)
+def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> bytes:
+    shingles, lowest = top_bits(shingles, 32).astype(np.uint32), np.full(len(factors), 2**32 - 1, np.uint32)
     for start in range(0, len(shingles), SHINGLES_PER_STEP):
         permuted = shingles[start : start + SHINGLES_PER_STEP, None] * factors
         permuted += shifts
         np.minimum(lowest, permuted.min(axis=0), out=lowest)
-    return lowest
+    return lowest.astype(np.uint8).tobytes()

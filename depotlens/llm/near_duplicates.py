@@ -4,6 +4,7 @@ Documents with equal sets are collapsed first. The rest meet in buckets, one for
 A bucket is cut into blocks, and a task compares one block with itself or another, a *tile*, so no bucket is
 ever held whole and pruned pairs never become rows. Only pairs that are not connected yet matter, which keeps the
 work on a huge family of near copies linear: the first sweep joins it up, and later sweeps pass over it.
+Texts that merely share a passage or a template are told apart by their shingles that no other candidate holds.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import binary_parts, counting_up, map_texts, ranges_of
@@ -43,18 +44,18 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_si
     A text that is null or has no words is linked with nothing. A row without an id is linked with nothing either:
     its component is null and it is kept. Rows that share an id each get the result of their own text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    sketch = map_texts(F.col("text"), method.sketch, SKETCH_TYPE)
-    sketches = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch.alias("sketch"))
+    docs = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), _text_hash().alias("text_hash"))
+    sketches = docs.withColumn("sketch", map_texts(F.col("text"), method.sketch, SKETCH_TYPE))
     sketches = materialize(sketches.select("doc_id", "text_hash", "sketch.*"))
-    sets = materialize(
-        sketches.dropna()
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), *[F.first(name).alias(name) for name in ("n_shingles", "signature")])
-    )
-    roots = _link(sets, docs, method, block_size)
-    by_digest = materialize(_with_roots(sets, roots).select("digest", "root"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+    first_holder = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("holder")
+    sets = sketches.dropna().groupBy("digest").agg(first_holder)
+    # The sets are numbered as they are stored, so the numbers never change afterwards.
+    sets = materialize(sets.select(F.monotonically_increasing_id().alias("id"), "digest", "holder.*"))
+
+    rooted = materialize(_with_roots(sets.select("id", "digest", "doc_id"), _link(sets, docs, method, block_size)))
+    lowest = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("lowest")))
+    by_digest = rooted.join(lowest, "root").select("digest", "lowest")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return join_lookup(sketches.drop("signature"), by_digest, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash"
@@ -68,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     has_id = F.col("doc_id").isNotNull()
     repeat = F.row_number().over(Window.partitionBy(*keys).orderBy("tie_breaker"))
     named = (
-        set_aside(docs.where(has_id), doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64(text_of("text")))
+        set_aside(docs.where(has_id), doc_id=F.col("doc_id").cast("long"), text_hash=_text_hash())
         .withColumn("tie_breaker", F.xxhash64(F.col(CARRIED).cast("string")))
         .withColumn("repeat", repeat)
         .where(F.col("repeat") == 1)
@@ -76,10 +77,17 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return bring_back(named.join(dropped, keys, "left_anti")).union(docs.where(~has_id))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(text_of("text"))
+
+
 def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) -> DataFrame:
     """``(id, root)`` for every set that is connected to one with a lower id."""
     members = _bucket_members(sets, method)
-    texts = materialize(docs.toDF("id", "text").join(members.select("id").distinct(), "id", "left_semi").distinct())
+    sets = materialize(sets.join(members.select("id").distinct(), "id"))
+    texts = materialize(docs.join(sets, ["doc_id", "text_hash"]).select("id", "text").distinct())
+    sets = materialize(_linkable(sets, texts, method))
+    members = materialize(members.join(sets, "id", "left_semi"))
     roots = sets.select("id", F.col("id").alias("root")).limit(0)
     tried = roots.toDF("id", "partner")
     for sweep in _SWEEPS:
@@ -107,6 +115,23 @@ def _bucket_members(sets: DataFrame, method: MinHash) -> DataFrame:
     return materialize(banded.join(shared, "bucket", "left_semi"))
 
 
+def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The sets that can be linked, with ``n_common``: the shingles that another holds too, which bound any overlap."""
+    private = (
+        texts.select("id", F.explode(map_texts(F.col("text"), method.listing, "array<long>")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+        .where(F.col("holders") == 1)
+        .groupBy("id")
+        .count()
+    )
+    return (
+        sets.join(private, "id", "left")
+        .select("id", "n_shingles", "signature", (F.col("n_shingles") - F.zeroifnull("count")).alias("n_common"))
+        .where(100 * F.col("n_common") >= method.similarity_pct * F.col("n_shingles"))
+    )
+
+
 def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
     """One row per tile of the buckets that span several components: its band and its members with their signatures.
 
@@ -127,7 +152,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks:
     dealt = members.join(buckets, "bucket").select(
         *members.columns, (~settled).alias("open"), block.alias("block"), F.explode(met).alias("met")
     )
-    member = F.struct("open", "id", "root", "block", "n_shingles", "signature")
+    member = F.struct("open", "id", "root", "block", "n_shingles", "n_common", "signature")
     return (
         dealt.join(sets, "id")
         .groupBy("bucket", "band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
@@ -150,15 +175,16 @@ def _test_tiles(method: MinHash, partners: int | None, batches: Iterator[pa.Reco
     for tiles in batches:
         sizes, members = tiles["members"].value_lengths().to_numpy(), tiles["members"].flatten()
         band, one_block = (np.repeat(tiles[name].to_numpy(), sizes) for name in ("band", "one_block"))
-        ids, root, block, size = (members.field(name).to_numpy() for name in ("id", "root", "block", "n_shingles"))
+        ids, root, block = (members.field(name).to_numpy() for name in ("id", "root", "block"))
+        size, common = (members.field(name).to_numpy() for name in ("n_shingles", "n_common"))
         signatures = binary_parts(members.field("signature"))[0].reshape(-1, method.n_values)
         earlier = counting_up(sizes)
         for start, stop in ranges_of(earlier, PAIRS_PER_STEP):
             own = np.repeat(np.arange(start, stop), earlier[start:stop])
             other = own - 1 - counting_up(earlier[start:stop])
             wanted = (root[own] != root[other]) & ((one_block[own] == 1) | (block[own] != block[other]))
-            smaller, larger = np.sort([size[own], size[other]], axis=0)
-            wanted &= 100 * smaller >= method.similarity_pct * larger
+            most_shared = np.minimum(common[own], common[other])
+            wanted &= 100 * most_shared >= method.similarity_pct * (size[own] + size[other] - most_shared)
             pairs, matches = method.surviving(signatures, np.column_stack([own, other])[wanted])
             chosen = np.flatnonzero(method.first_shared_band(signatures, pairs) == band[pairs[:, 0]])
             if partners is not None:
