@@ -6,6 +6,7 @@ Everything is computed with built-in functions, and judging needs no shuffle.
 """
 
 import math
+import unicodedata
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,14 +16,13 @@ from pyspark.sql import functions as F
 from depotlens.llm.columns import bring_back, once, set_aside, text_of
 from depotlens.operators.frames import with_computed
 
-# Each character falls into the first class that holds it, or else into a last class of symbols.
-CHARACTER_CLASSES = {
-    "small_letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "spaces": r"\x20\x09-\x0D",
-    "capitals": r"\p{Lu}\p{Lt}",
-    "punctuation": r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，",
-    "digits": r"\p{N}",
-}
+OTHER_SPACES = "\t\n\v\f\r"
+# The histogram of characters has bins for ASCII white space, for small letters, for each of these, and for the rest.
+SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+FURTHER_CLASSES = (r"\p{Lu}\p{Lt}", r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，", r"\p{N}")
+# Listed one by one, these are matched by a table lookup, which is much faster than asking for a Unicode category.
+LATIN_SMALL_LETTERS = "".join(char for char in map(chr, range(256)) if unicodedata.category(char) == "Ll")
+N_CLASSES = len(FURTHER_CLASSES) + 3
 MOST_LANGUAGES = 1_000
 # Characters of a class come in runs, so this many of them count as one independent draw.
 CHARACTERS_PER_DRAW = 6
@@ -42,7 +42,7 @@ class QualityRules:
     """Limits for keeping a text.
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_pct`` percent stand in a run of three
-    that occurs more than once. A histogram counts only from ``min_characters`` characters or ``min_terms`` words.
+    that occurs more than once. A histogram counts only from ``min_characters`` characters or ``min_words`` words.
     A short text strays from its reference by chance, so each squared distance limit is widened by
     ``noise_allowance`` times the divergence that is expected of a sample of the text's size.
     """
@@ -50,31 +50,32 @@ class QualityRules:
     min_words: int = 50
     max_repeat_pct: int = 50
     min_characters: int = 200
-    min_terms: int = 50
     max_character_distance: float = 0.15
     max_word_distance: float = 0.35
     noise_allowance: float = 2.0
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10, min_characters: int = 200
+    docs: DataFrame, common_words: int = 24, longest_word: int = 4, min_documents: int = 10, min_characters: int = 200
 ) -> list[LanguageReference]:
     """A reference for each value of ``lang``, null too, with ``min_documents`` texts of ``min_characters`` or more.
 
-    All such texts count. Class shares are medians over the texts, and the common words are those found in the most
-    texts, so a minority of junk, however long, chooses neither. More than ``MOST_LANGUAGES`` references are refused.
+    All such texts count. Class shares are medians over the texts, and the common words are the most frequent of
+    those that many different texts hold, so a much-copied piece of junk chooses neither. They are meant to be function
+    words, so they have at most ``longest_word`` characters. More than ``MOST_LANGUAGES`` references are refused.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"))
-    texts = texts.where(F.length("text") >= min_characters)
+    texts = docs.where(F.length("text") >= max(min_characters, 1))
+    texts = texts.select(F.col("lang").cast("string"), text_of("text").alias("text"))
     counted = with_computed(texts, {"classes": _class_counts(F.col("text")), "size": F.length("text")})
     # Rounding leaves a median about a thousand distinct values to hold, however many texts a language has.
-    medians = [F.median(F.round(F.col("classes")[at] / F.col("size"), 3)) for at in range(len(CHARACTER_CLASSES) + 1)]
+    medians = [F.median(F.round(F.col("classes")[at] / F.col("size"), 3)) for at in range(N_CLASSES)]
     profiles = counted.groupBy("lang").agg(F.count("*").alias("n_texts"), F.array(*medians).alias("shares"))
     profiles = profiles.where(F.col("n_texts") >= min_documents).orderBy("lang").take(MOST_LANGUAGES + 1)
     if len(profiles) > MOST_LANGUAGES:
         raise ValueError(f"lang names more than {MOST_LANGUAGES} languages")
     word_shares = {profile.lang: {} for profile in profiles}
-    for language, word, share in _common_words(texts.where(_is_any(F.col("lang"), word_shares)), common_words):
+    of_known_languages = texts.where(_is_any(F.col("lang"), word_shares))
+    for language, word, share in _common_words(of_known_languages, common_words, longest_word):
         word_shares[language][word] = share
     return [
         LanguageReference(language, [share / sum(shares) for share in shares], word_shares[language])
@@ -95,23 +96,31 @@ def judge_quality(
     """
     text = F.col("text")
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    measured = with_computed(
-        set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string")),
+    measured = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
+    words = F.col("words")
+    # Steps without lambdas stand apart from those with them, so that Spark compiles them.
+    for step in (
+        {"words": _words(text)},
+        {"runs": _hashed_runs(words), "common": F.filter(words, lambda word: word.isin(vocabulary))},
+        {"runs": F.sort_array("runs"), "common": F.sort_array(F.concat("common", F.lit(vocabulary)))},
         {
+            "n_repeated": _repeated(words, F.col("runs")),
+            "uses": _extra_uses(F.col("common")),
             "classes": _class_counts(text),
-            "repeats": once(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0), _repeats),
-            "usage": once(_terms(text), lambda terms: _usage(terms, vocabulary)),
+            "n_characters": F.length(text),
+            "n_words": F.size(words),
         },
-    )
-    n_characters, n_terms = F.length(text), F.col("usage.n_terms")
+    ):
+        measured = with_computed(measured, step)
+    n_characters, n_words, n_repeated = (F.col(name).cast("long") for name in ("n_characters", "n_words", "n_repeated"))
     known_language = F.col("lang").isNull() | _is_any(F.col("lang"), [each.language for each in references])
     by_classes = [_distance(F.col("classes"), n_characters, each.class_shares) for each in references]
-    by_words = [_word_distance(F.col("usage"), each.word_shares) for each in references if each.word_shares]
+    by_words = [_word_distance(vocabulary, each.word_shares) for each in references if each.word_shares]
     compared = with_computed(
         measured,
         {
             "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
-            "word_distance": F.when(known_language & (n_terms >= max(rules.min_terms, 1)), _smallest(by_words)),
+            "word_distance": F.when(known_language & (n_words >= max(rules.min_words, 1)), _smallest(by_words)),
         },
     )
 
@@ -119,15 +128,14 @@ def judge_quality(
         by_chance = F.try_divide(F.lit(degrees_of_freedom / (8 * math.log(2))), sample)
         return F.coalesce(F.col(distance) ** 2 > limit**2 + rules.noise_allowance * by_chance, F.lit(False))
 
-    n_words, n_repeated = F.col("repeats.n_words"), F.col("repeats.n_repeated")
     n_common = max((len(each.word_shares) for each in references), default=0)
     base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_pct * n_words)
     n_draws = n_characters / CHARACTERS_PER_DRAW
-    odd_characters = strays("character_distance", rules.max_character_distance, len(CHARACTER_CLASSES), n_draws)
-    odd_words = strays("word_distance", rules.max_word_distance, n_common, n_terms)
+    odd_characters = strays("character_distance", rules.max_character_distance, N_CLASSES - 1, n_draws)
+    odd_words = strays("word_distance", rules.max_word_distance, n_common, n_words)
     results = {
         "n_words": n_words,
-        "word_chars": (n_characters - F.col("classes")[list(CHARACTER_CLASSES).index("spaces")]).cast("long"),
+        "word_chars": n_characters - F.col("classes")[0],
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": _duplicate_lines(text).cast("long"),
         "n_repeat_words": n_repeated,
@@ -145,13 +153,16 @@ def drop_low_quality(
     return bring_back(judged.where("kept"))
 
 
-def _common_words(texts: DataFrame, n_words: int) -> list[tuple[str | None, str, float]]:
-    """Each language's most widespread words, with their shares of all its words."""
+def _common_words(texts: DataFrame, n_words: int, longest: int) -> list[tuple[str | None, str, float]]:
+    """Each language's common words, exactly as they are written, with their shares of all its words."""
+    # Every text sets one of 64 bits, so the bits that a word gathers tell whether many different texts hold it.
+    split = with_computed(texts, {"words": _words(F.col("text")), "bit": F.expr("shiftleft(1L, hash(text))")})
     # The empty word stands for a text's total, and so comes first in every language.
-    tallies = once(_terms(F.col("text")), lambda terms: F.array_append(_tally(terms), _entry(F.lit(""), F.size(terms))))
-    counts = texts.select("lang", F.inline(tallies)).groupBy("lang", "word")
-    counts = counts.agg(F.count("*").alias("n_texts"), F.sum("uses").alias("uses"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n_texts"), "word"))
+    used = split.select("lang", "bit", F.posexplode(F.array_append("words", "")).alias("n_before", "word"))
+    uses = F.sum(F.when(F.col("word") == "", F.col("n_before")).otherwise(1))
+    counts = used.where(F.length("word") <= longest).groupBy("lang", "word")
+    counts = counts.agg(F.bit_count(F.bit_or("bit")).alias("spread"), uses.alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spread"), F.desc("uses"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= n_words + 1).collect()
     totals = {row.lang: row.uses for row in top if not row.word}
     return [(row.lang, row.word, row.uses / totals[row.lang]) for row in top if row.word]
@@ -161,79 +172,90 @@ def _is_any(value: Column, options: Collection[str | None]) -> Column:
     return F.when(value.isNull(), None in options).otherwise(value.isin([each for each in options if each is not None]))
 
 
-def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """Classes are removed one after another, so only the first pass reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return once(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
+def _spaced(text: Column) -> Column:
+    for space in OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+def _words(text: Column) -> Column:
+    """Splitting at one plain character is several times as fast as matching a pattern."""
+    return F.array_remove(F.split(_spaced(text), " "), "")
 
 
-def _positions(items: Column) -> Column:
-    return F.slice(F.sequence(F.lit(0), F.size(items)), 1, F.size(items))
+def _class_counts(text: Column) -> Column:
+    """Classes are removed one after another. The first removal is cheap and leaves little for the others."""
 
+    def further(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        removed = F.regexp_replace(rest, f"[{classes[0]}]+", "")
+        return once(removed, lambda left: F.array_prepend(further(left, classes[1:]), F.length(rest) - F.length(left)))
 
-def _entry(word: Column, uses: Column) -> Column:
-    return F.struct(word.alias("word"), uses.alias("uses"))
+    def counts(spaced: Column) -> Column:
+        n_spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+        rest = F.regexp_replace(F.regexp_replace(spaced, f"[ {LATIN_SMALL_LETTERS}]+", ""), f"[{SMALL_LETTERS}]+", "")
+        others = once(rest, lambda left: F.array_prepend(further(left, FURTHER_CLASSES), n_spaces))
+        return once(others, lambda known: F.array_insert(known, 2, F.length(spaced) - _total(known).cast("int")))
 
+    return once(_spaced(text), counts)
 
-def _tally(terms: Column) -> Column:
-    """Each distinct term with its number of uses, from the ends of the runs in the sorted terms."""
 
-    def runs(ordered: Column) -> Column:
-        lasts = F.filter(_positions(ordered), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
-        return once(lasts, lambda ends: F.transform(ends, lambda end, nth: _entry(ordered[end], _gap(ends, nth, -1))))
+def _extra_uses(ordered: Column) -> Column:
+    """For each run in some sorted words, its length less one.
 
-    return once(F.sort_array(terms), runs)
+    Once the whole vocabulary is sorted in among a text's common words, that is the text's histogram over it.
+    """
+    lasts = F.filter(
+        F.sequence(F.lit(0), F.size(ordered)), lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))
+    )
+    return once(lasts, lambda ends: F.transform(ends, lambda _, nth: _gap(ends, nth, -1) - 1))
 
 
 def _gap(positions: Column, nth: Column, before_first: int) -> Column:
     return positions[nth] - F.coalesce(F.get(positions, nth - 1), F.lit(before_first))
 
 
-def _usage(terms: Column, vocabulary: list[str]) -> Column:
-    uses = F.map_from_entries(_tally(F.filter(terms, lambda term: term.isin(vocabulary))))
-    return F.struct(F.size(terms).alias("n_terms"), uses.alias("uses"))
-
-
 def _duplicate_lines(text: Column) -> Column:
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return once(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeats(words: Column) -> Column:
-    """The number of words, and of those that stand in a run of three which the text holds more than once.
+def _hashed_runs(words: Column) -> Column:
+    """For each run of three words, a long with its hash in the upper half and its position in the lower."""
 
-    Sorting brings equal runs together. A cheap sort of 32-bit hashes, each packed with its position into a long,
-    leaves a few suspects, and a sort of their real words decides.
-    """
+    def packed(at: Column) -> Column:
+        return F.xxhash64(words[at], words[at + 1], words[at + 2]).bitwiseAND(-(2**32)).bitwiseOR(at)
+
+    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    return F.transform(starts, packed)
+
+
+def _repeated(words: Column, ordered_runs: Column) -> Column:
+    """The number of words in repeated runs. Equal hashes leave a few suspects, and their real words decide."""
+
+    def spelled(at: Column) -> Column:
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at)
+
+    def confirmed(runs: Column) -> Column:
+        repeated = _beside_equal(runs, lambda run: F.substring_index(run, " ", 3))
+        return F.sort_array(F.transform(repeated, lambda run: F.substring_index(run, " ", -1).cast("int")))
 
-    def run_at(at: Column) -> list[Column]:
-        return [words[at], words[at + 1], words[at + 2]]
+    def newly_covered(starts: Column) -> Column:
+        return F.transform(starts, lambda _, nth: F.least(_gap(starts, nth, -3), F.lit(3)))
 
-    starts = F.slice(_positions(words), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    hashed = F.transform(starts, lambda at: F.shiftleft(F.hash(*run_at(at)).cast("long"), 32) + at)
-    suspects = _with_twin(hashed, lambda packed: F.shiftright(packed, 32))
-    suspects = F.transform(suspects, lambda packed: packed.bitwiseAND(2**31 - 1).cast("int"))
-    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *run_at(at)).alias("run"), at.alias("at")))
-    repeated = F.sort_array(_with_twin(spelled, lambda item: item["run"])["at"])
-    covered = once(repeated, lambda found: F.transform(found, lambda _, nth: F.least(_gap(found, nth, -3), F.lit(3))))
-    return F.struct(F.size(words).cast("long").alias("n_words"), _total(covered).cast("long").alias("n_repeated"))
+    suspects = _beside_equal(ordered_runs, lambda packed: F.shiftright(packed, 32))
+    places = F.transform(suspects, lambda packed: packed.bitwiseAND(2**31 - 1).cast("int"))
+    return _total(once(once(F.sort_array(F.transform(places, spelled)), confirmed), newly_covered))
 
 
-def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their key, by which they sort first, with another item."""
+def _beside_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that have the key of a neighbour."""
 
-    def beside_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, nth: key(item).isin([key(F.get(ordered, nth + by)) for by in (-1, 1)]))
+    def has_twin(item: Column, nth: Column) -> Column:
+        return (key(item) == key(F.get(ordered, nth - 1))) | (key(item) == key(F.get(ordered, nth + 1)))
 
-    return once(F.sort_array(items), beside_equal)
+    return F.filter(ordered, has_twin)
 
 
 def _total(numbers: Column) -> Column:
@@ -244,11 +266,12 @@ def _smallest(distances: list[Column]) -> Column:
     return F.array_min(F.array(*distances).cast("array<double>"))
 
 
-def _word_distance(usage: Column, word_shares: Mapping[str, float]) -> Column:
+def _word_distance(vocabulary: list[str], word_shares: Mapping[str, float]) -> Column:
     """The histogram has a bin for each of the language's common words and one for all other words."""
-    common = F.transform(F.lit(list(word_shares)), lambda word: F.coalesce(usage["uses"][word], F.lit(0)))
-    counts = once(common, lambda known: F.concat(known, F.array(usage["n_terms"] - _total(known).cast("int"))))
-    return _distance(counts, usage["n_terms"], [*word_shares.values(), max(1 - sum(word_shares.values()), 0.0)])
+    places, n_words = F.lit(list(map(vocabulary.index, word_shares))), F.col("n_words")
+    common = F.transform(places, lambda at: F.col("uses")[at])
+    counts = once(common, lambda known: F.concat(known, F.array((n_words - _total(known)).cast("int"))))
+    return _distance(counts, n_words, [*word_shares.values(), max(1 - sum(word_shares.values()), 0.0)])
 
 
 def _distance(counts: Column, total: Column, reference: Sequence[float]) -> Column:
@@ -257,7 +280,7 @@ def _distance(counts: Column, total: Column, reference: Sequence[float]) -> Colu
     def part(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)
 
-    shares = once(total, lambda size: F.transform(counts, lambda count: count / size))
+    shares = F.transform(counts, lambda count: count / total)
     expected = F.lit([float(share) for share in reference])
     parts = F.zip_with(shares, expected, lambda own, other: part(own, other) + part(other, own))
     return F.sqrt(F.greatest(_total(parts) / 2, F.lit(0.0)))
