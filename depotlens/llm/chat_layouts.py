@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.columns import bring_back, set_aside
+from depotlens.llm.columns import bring_back, set_aside, text_of
 from depotlens.operators.frames import column, materialize, with_computed
 from depotlens.operators.joins import join_lookup
 
@@ -125,6 +125,17 @@ def canonical_turns(records: DataFrame, source: str = "record", layouts: Sequenc
     return bring_back(parsed.withColumn("turns", turns), "fingerprint", "layout", "turns")
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """``(conv_id, turns)`` from a table with a row of ``(conv_id, turn, role, text)`` for each turn.
+
+    Every row counts, repeats too. Rows go by turn, null turns last, and then by role and text, which are empty
+    if null. Rows without a ``conv_id`` form one conversation. A conversation becomes one value, so it must fit in one.
+    """
+    role, text = (text_of(name).alias(name) for name in ("role", "text"))
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", F.struct(role, text).alias("said"))))
+    return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))
+
+
 def field_paths(record: Column) -> Column:
     """The sorted, distinct paths of a parsed record's fields and lists, found level by level."""
 
