@@ -1,6 +1,7 @@
 """Running the SQL statements in DuckDB, and comparing results as multisets of rows."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("raw_*.parquet"):
-            # Read as Parquet, a file's statistics would convince DuckDB that it holds no NaN.
-            connection.register(path.stem, pq.read_table(path))
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                # Read as Parquet, a file's statistics would convince DuckDB that it holds no NaN.
+                connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(sql).arrow())
 
 
