@@ -45,7 +45,8 @@ def render(dialogues: DataFrame, trained_role: str = "assistant") -> DataFrame:
     prepared = with_computed(set_aside(dialogues, turns=F.col("turns")), {"turns": F.transform("turns", written)})
     whole_turns = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     ends = _running_totals(F.transform(whole_turns, lambda turn: F.octet_length(turn)), F.size("turns"))
-    results = {"formatted": F.array_join(whole_turns, ""), "loss_spans": F.array_compact(F.zip_with("turns", ends, span))}
+    spans = F.array_compact(F.zip_with("turns", ends, span))
+    results = {"formatted": F.array_join(whole_turns, ""), "loss_spans": spans}
     return bring_back(with_computed(prepared, results), *results)
 
 

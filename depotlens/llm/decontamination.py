@@ -5,7 +5,7 @@ covers ``window_words`` words, so texts that share that many words keep the same
 them. Fingerprints are joined, and each hit is extended over the real words on either side of it: no shared window
 is missed, and no hash collision counts.
 
-Texts are never shuffled. A fingerprint carries only the few words that extension needs, and a Bloom filter of the
+Matching shuffles no text. A fingerprint carries only the few words that extension needs, and a Bloom filter of the
 benchmark's fingerprints, whose size has a fixed bound, holds back those that can meet no partner.
 """
 

@@ -35,7 +35,8 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points, lengths = words.spelling()
     place = counting_up(lengths)
     # A word's first piece has weights of its own, and so differs from the same letters further in.
-    weights = np.cumprod(np.full(2 * PIECE_LENGTH, GOLDEN))[place % PIECE_LENGTH + PIECE_LENGTH * (place < PIECE_LENGTH)]
+    powers = np.cumprod(np.full(2 * PIECE_LENGTH, GOLDEN))
+    weights = powers[place % PIECE_LENGTH + PIECE_LENGTH * (place < PIECE_LENGTH)]
     pieces = segment_sums(points * weights, np.append(np.flatnonzero(place % PIECE_LENGTH == 0), len(place)))
     pieces, sizes = top_bits(pieces, TOKEN_BITS), -(-lengths // PIECE_LENGTH)
     by_word = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), pieces).take(words.ids)

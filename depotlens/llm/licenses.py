@@ -17,7 +17,7 @@ from depotlens.operators.joins import join_lookup
 
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|lesser|lib))?$"
 # Parts of the words that make a line part of a header.
-HEADER_CUES = ("licen", "copyright", "rights reserved", "public domain", "distribut", "permission", "warrant", "software")
+HEADER_CUES = "licen,copyright,rights reserved,public domain,distribut,permission,warrant,software".split(",")
 # The SPDX word for a licence that is present but was not identified.
 UNIDENTIFIED = "NOASSERTION"
 
@@ -29,7 +29,7 @@ def built_in_templates(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5) -> DataFrame:
-    """For each row of ``(doc_id, path, text)``: those two keys, ``license``, ``cosine``, ``basis`` and ``license_path``.
+    """Turn each row of ``(doc_id, path, text)`` into ``(doc_id, path, license, cosine, basis, license_path)``.
 
     The basis is ``header``, ``license_file``, ``inherited`` or ``none``, and the path names the file that declares
     the licence. A licence file that fits no template gives ``NOASSERTION``, so its folder does not take a more
@@ -54,7 +54,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     matched = join_lookup(scanned.drop("notice"), matches, "notice_key", "left")
     license = F.coalesce("license", F.when(F.col("is_license_file"), UNIDENTIFIED))
     finding = F.struct((1 - F.zeroifnull("cosine")).alias("doubt"), "path", license.alias("license"), "cosine")
-    matched = matched.select("doc_id", "path", "folder", "is_license_file", F.when(license.isNotNull(), finding).alias("own"))
+    matched = matched.withColumn("own", F.when(license.isNotNull(), finding)).drop("notice_key", "license", "cosine")
     declared = materialize(matched.where("is_license_file").groupBy("folder").agg(F.min("own").alias("above")))
     inherited = materialize(_nearest_above(scanned.select("folder").distinct(), declared))
 
@@ -72,7 +72,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
 def _header(text: Column) -> Column:
     def has_cue(line: Column) -> Column:
-        return F.exists(F.lit(list(HEADER_CUES)), lambda cue: line.contains(cue))
+        return F.exists(F.lit(HEADER_CUES), lambda cue: line.contains(cue))
 
     return F.array_join(F.filter(F.split(F.lower(text), "\n"), has_cue), "\n")
 
@@ -104,7 +104,8 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     posting = F.struct("license", "template", (F.col("weight") / F.col("length")).alias("unit"))
     index = postings.join(lengths, "template").groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
-    terms = join_lookup(materialize(_term_weights(notices, ["notice_key"], "notice")), materialize(index), "term", "left")
+    terms = materialize(_term_weights(notices, ["notice_key"], "notice"))
+    terms = join_lookup(terms, materialize(index), "term", "left")
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = terms.groupBy("notice_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = terms.select("notice_key", "weight", F.inline("postings")).groupBy("notice_key", "license", "template")

@@ -72,9 +72,10 @@ class SubwordModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", settings: SubwordSettings = SubwordSettings()
 ) -> SubwordModel:
-    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Copies of a text count once; without examples, all score 0.5.
+    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Without any example, every text will score 0.5.
 
-    Shards and their order come from hashes of the texts, so the model does not depend on partitioning or on retries.
+    Copies of a text count once. Shards and their order come from the texts themselves, so the model does not
+    depend on partitioning or on retries.
     """
     examples = materialize(labelled_examples(docs, labels, label, settings.max_examples).drop("doc_id").distinct())
     n_shards = math.ceil(examples.count() / settings.shard_examples)
@@ -146,18 +147,19 @@ class Features:
 def _shard_trainer(settings: SubwordSettings, shared: Broadcast, epoch: int):
     def train(key: tuple, examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
-        weights = descend(shared.value.copy(), examples["text"].combine_chunks(), examples["label"], settings, epoch)
+        weights = _descend(shared.value.copy(), examples, settings, epoch)
         return pa.table({"shard": [key[0].as_py()], "weights": [weights.tobytes()]})
 
     return train
 
 
-def descend(weights: np.ndarray, texts: pa.Array, labels: pa.Array, settings: SubwordSettings, epoch: int) -> np.ndarray:
+def _descend(weights: np.ndarray, examples: pa.Table, settings: SubwordSettings, epoch: int) -> np.ndarray:
     """One epoch of gradient steps on the cross-entropy, an example at a time, at a rate that falls linearly to 0.
 
     The weights are the embeddings, followed by an output vector for each of the two labels.
     """
-    embeddings, output, labels = weights[:-2], weights[-2:], labels.to_pylist()
+    embeddings, output = weights[:-2], weights[-2:]
+    texts, labels = examples["text"].combine_chunks(), examples["label"].to_pylist()
     bags = [bag for rows in text_slices(texts) for bag in Features(texts[rows], settings).bags()]
     shuffled = partial(np.random.default_rng([settings.seed, epoch]).permutation, len(bags))
     order = np.concatenate([shuffled() for _ in range(math.ceil(settings.min_steps / len(bags)))])

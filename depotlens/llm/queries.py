@@ -16,6 +16,7 @@ from depotlens.llm.quality_rules import fit_references, judge_quality
 from depotlens.llm.sharding import Ring, assign_shards
 from depotlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from depotlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from depotlens.operators.frames import estimated_bytes
 from depotlens.sources import files
 
 CRAWL_RULES = (
@@ -26,6 +27,7 @@ CRAWL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 N_SHARDS = 40
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # The fold whose labels each classifier never sees, and the number of folds.
 QUALITY_TEST_FOLD = (2, 4)
 TOXICITY_TEST_FOLD = (0, 5)
@@ -36,15 +38,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. A corpus too small for Spark to split among all cores is dealt out to them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if estimated_bytes(docs) < cores * SMALLEST_SPLIT_BYTES else docs
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's languages, and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     return judge_quality(docs, fit_references(docs)).drop("text", "lang")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, among documents that share 80% of their four-word shingles."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return near_duplicate_groups(docs, MinHash(shingle_words=4, similarity_pct=80)).drop("text_hash")
 
 
@@ -60,7 +68,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     its own, so no ``grown_shard`` can be promised for a larger ring.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read_table(spark, data_dir, "documents").select(
+    docs = read_documents(spark, data_dir).select(
         "doc_id", (F.length(content).cast("long") + 16).alias("size"), F.crc32(content).alias("text_crc32")
     )
     return assign_shards(docs, Ring(N_SHARDS)).select(
@@ -70,7 +78,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_overlap(docs, items, Winnowing(window_words=10)).report().select(
         "doc_id",
@@ -84,7 +92,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return byte_bpe.encode_and_decode(docs, byte_bpe.Vocabulary.load(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -95,21 +103,21 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, which is predicted from 0.7 on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_TEST_FOLD)
+    docs, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_TEST_FOLD)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(score_quality(docs, model), held_out, 0.7)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, which is predicted from 0.5 on."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return _predictions(scored, in_fold(*TOXICITY_TEST_FOLD), 0.5)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that the folder's labels give, but for those of the test fold."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
-    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity_model(read_documents(spark, data_dir), labels)
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:

@@ -26,8 +26,9 @@ MOST_CELLS = 2**20
 
 @dataclass(frozen=True)
 class Ring:
-    """Shards ``0 .. n_shards - 1``. Each may hold ``slack`` more than its share; with none, counts differ by one at most.
+    """Shards ``0 .. n_shards - 1``. Each may hold the fraction ``slack`` more than its share.
 
+    Without slack, counts are at most one apart.
     A task ranks about ``1 / (n_shards * virtual_nodes * waves)`` of the rows at a time.
     """
 

@@ -61,7 +61,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Without examples of both classes, no text scores as toxic."""
+    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Without examples of both, no text will score as toxic."""
     examples = _without_copies(labelled_examples(docs, labels, label, settings.max_examples))
     by_class = [
         F.sum(F.when(F.col("label") == number, F.col(count)).otherwise(0)).alias(f"{name}_{count}")
@@ -80,7 +80,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability of being toxic, to rows with ``text``. A null text or one without words scores 0."""
+    """Add ``score``, the probability of being toxic, to rows with ``text``. Null and wordless texts score 0."""
     return docs.withColumn("score", _score(model))
 
 
@@ -174,7 +174,7 @@ def _evidence(holding: list[Column], n_texts: tuple[int, int], min_ratio: float)
 
 
 def _fit_curve(histogram: list[tuple[float, int, int]]) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve through counts by margin and label, by Newton steps."""
+    """Platt scaling: the slope and intercept of a logistic curve through counts by margin and label."""
     if not histogram:
         return 0.0, -np.inf
     margins, labels, counts = np.array(sorted(histogram), np.float64).T

@@ -4,19 +4,24 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import map_texts
 from depotlens.llm.columns import ascii_lower, bring_back, set_aside, text_of
+from depotlens.operators.frames import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# The trie is broadcast, so the characters of all rules together are checked against this bound.
-MOST_RULE_CHARACTERS = 32 * 1024**2
+# A broadcast trie holds rules of about this many characters in all. A longer list takes a pass for each such block.
+CHARACTERS_PER_TRIE = 2 * 1024**2
 
 # The trie is nested dicts. Host labels lead from the top-level domain inwards, and path segments follow. These two
 # keys hold a slash, which no label or segment does: one leads to a host's paths, the other to the rules that end.
 _PATHS, _ENDS = "/paths", "/ends"
+# A match, whose fields are in the order of precedence.
+_MATCH = pa.struct({"length": pa.int32(), "host": pa.int32(), "verdict": pa.string(), "rule": pa.string()})
+_MATCH_TYPE = "struct<length: int, host: int, verdict: string, rule: string>"
 
 
 class UrlRule(NamedTuple):
@@ -35,41 +40,34 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     with the most characters wins, then that with the longer host, and then a block. If none fits, the rule is null
     and the verdict is the default.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-
-    def look_up(addresses: pa.Array) -> pa.StructArray:
-        found = [longest_match(trie.value, address) for address in addresses.to_pylist()]
-        return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
     host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = set_aside(pages, host=ascii_lower(host), path=path)
-    match = map_texts(F.concat("host", "path"), look_up, "struct<rule: string, verdict: string>")
+    matched = set_aside(pages, host=ascii_lower(host), path=path, match=F.lit(None).cast(_MATCH_TYPE))
+    for number, block in enumerate(_blocks(rules)):
+        match = _looked_up(pages.sparkSession.sparkContext.broadcast(build_trie(block)))
+        matched = (materialize(matched) if number else matched).withColumn("match", F.greatest("match", match))
     verdict = F.coalesce("match.verdict", F.lit(_checked(default)))
-    judged = parsed.withColumn("match", match).withColumns({"rule": F.col("match.rule"), "verdict": verdict})
+    judged = matched.withColumns({"rule": F.col("match.rule"), "verdict": verdict})
     return bring_back(judged, "host", "path", "rule", "verdict")
 
 
 def build_trie(rules: Iterable[UrlRule]) -> dict:
     """Index rules by reversed host labels and whole path segments. A path's last, open segment stays a prefix."""
-    trie, n_characters = {}, 0
+    trie = {}
     for verdict, host, path in rules:
         host = host.encode().lower().decode()
         if "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"{host!r} and {path!r} are not a host and a path")
-        n_characters += len(host) + len(path)
-        if n_characters > MOST_RULE_CHARACTERS:
-            raise ValueError(f"the rules hold more than {MOST_RULE_CHARACTERS} characters, too many to broadcast")
         *segments, prefix = path.split("/")
         node = trie
         for key in (*reversed(host.split(".") if host else []), _PATHS, *segments, _ENDS, len(prefix)):
             node = node.setdefault(key, {})
-        entry = (len(host + path), len(host), _checked(verdict) == BLOCK, host + path, verdict)
+        entry = (len(host + path), len(host), _checked(verdict), host + path)
         node[prefix] = max(entry, node.get(prefix, entry))
     return trie
 
 
-def longest_match(trie: dict, address: str) -> tuple[str, str] | None:
-    """The winning rule and its verdict, for a host followed by a path."""
+def longest_match(trie: dict, address: str) -> tuple[int, int, str, str] | None:
+    """For a host followed by a path: the winning rule's length, its host's length, its verdict and the rule."""
     host, *segments = address.split("/")
     fitting = (
         by_prefix[segment[:length]]
@@ -79,8 +77,25 @@ def longest_match(trie: dict, address: str) -> tuple[str, str] | None:
         for length, by_prefix in folder.get(_ENDS, {}).items()
         if segment[:length] in by_prefix
     )
-    best = max(fitting, default=None)
-    return best and best[-2:]
+    return max(fitting, default=None)
+
+
+def _blocks(rules: Iterable[UrlRule]) -> Iterator[list[UrlRule]]:
+    block, n_characters = [], 0
+    for rule in rules:
+        if n_characters >= CHARACTERS_PER_TRIE:
+            yield block
+            block, n_characters = [], 0
+        block.append(rule)
+        n_characters += sum(map(len, rule))
+    yield block
+
+
+def _looked_up(trie: Broadcast) -> Column:
+    def look_up(addresses: pa.Array) -> pa.StructArray:
+        return pa.array([longest_match(trie.value, address) for address in addresses.to_pylist()], _MATCH)
+
+    return map_texts(F.concat("host", "path"), look_up, _MATCH_TYPE)
 
 
 def _descend(node: dict, keys: Iterable[str]) -> Iterator[dict]:

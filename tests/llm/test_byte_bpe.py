@@ -18,6 +18,7 @@ from depotlens.operators.frames import literal_frame
 from tests.llm.made_up import ODD_TEXTS, Author, documents
 
 BYTES = {bytes((byte,)): byte for byte in range(256)}
+EDGE_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf1\xf4\xf5"
 
 
 def read_ranks(name: str = "byte_bpe_50k") -> dict[bytes, int]:
@@ -70,7 +71,7 @@ def test_forgetting_the_built_states_changes_nothing():
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf1\xf4\xf5"), max_size=4)))
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES), max_size=4)))
 def test_any_chunks_of_any_bytes_stream_to_what_the_whole_decodes_to(chunks):
     chunks = list(map(bytes, chunks))
     assert "".join(stream_text(chunks)) == b"".join(chunks).decode(errors="replace")
@@ -90,7 +91,8 @@ def test_documents_make_the_round_trip_beside_columns_of_any_name(spark):
 
 def test_missing_and_unknown_ids_decode_to_defined_text(spark):
     rows = literal_frame(spark, zip([None, [], [97, None, -1, 999, 0xC3]]), "token_ids array<long>")
-    assert [row.decoded for row in decode(rows, Vocabulary.from_ranks(spark, BYTES)).collect()] == ["", "", "a" + "�" * 4]
+    decoded = decode(rows, Vocabulary.from_ranks(spark, BYTES))
+    assert [row.decoded for row in decoded.collect()] == ["", "", "a" + "�" * 4]
 
 
 def test_a_vocabulary_without_every_byte_is_refused(spark):

@@ -45,7 +45,8 @@ def test_every_shared_window_is_found_however_full_the_filter(spark, monkeypatch
         texts.append(f"{author.prose(author.randrange(20))} {passage} {author.prose(author.randrange(20))}")
     texts += [" ".join(texts[-30:]), texts[-1]]
     items += [None, "...", "One", "two, words", "again " * 12, items[3], "ÉA İ"]
-    overlap = find_overlap(documents(spark, texts), literal_frame(spark, enumerate(items), ITEMS), Winnowing(10, gram_words))
+    benchmark = literal_frame(spark, enumerate(items), ITEMS)
+    overlap = find_overlap(documents(spark, texts), benchmark, Winnowing(10, gram_words))
     expected = [expected_report(number, text, items) for number, text in enumerate(texts)]
     assert sorted(map(tuple, overlap.report().collect())) == expected
 

@@ -55,14 +55,15 @@ def test_cosines_match_dense_vectors_and_the_root_passes_its_licence_on(spark):
 
     def vector(words: list[str]) -> dict:
         holders = Counter(term for own in templates.values() for term in terms(own))
-        weights = {term: (1 + math.log(n)) * (1 + math.log(4 / holders.get(term, 4))) for term, n in terms(words).items()}
+        rarity = {term: 1 + math.log(len(templates) / n) for term, n in holders.items()}
+        weights = {term: (1 + math.log(n)) * rarity.get(term, 1) for term, n in terms(words).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def cosine(first: list[str], second: list[str]) -> float:
         return sum(weight * vector(second).get(term, 0) for term, weight in vector(first).items())
 
     rows = [(at, f"LICENSE-{at}", " ".join(words)) for at, words in enumerate(notices)] + [(9, "x/y", "")]
-    given = literal_frame(spark, [(name, " ".join(own)) for name, own in templates.items()], "license string, text string")
+    given = literal_frame(spark, zip(templates, map(" ".join, templates.values())), "license string, text string")
     found = scan_licenses(literal_frame(spark, rows, FILES), given, min_cosine=0).orderBy("doc_id").collect()
     expected = [max((cosine(words, own), name) for name, own in templates.items()) for words in notices]
     expected.append(max(expected))

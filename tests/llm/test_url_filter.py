@@ -1,6 +1,7 @@
 """The URL trie against a scan of all rules. The addresses are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,10 +26,12 @@ CASES = [
 ]
 
 
-def test_worked_urls_each_get_their_rule_however_often_they_come(spark):
+@pytest.mark.parametrize("block_size", [10**6, 20])
+def test_worked_urls_each_get_their_rule_from_one_trie_or_several(spark, monkeypatch, block_size):
+    monkeypatch.setattr(url_filter, "CHARACTERS_PER_TRIE", block_size)
     pages = literal_frame(spark, [case[:1] for case in CASES * 2], "url string")
     judged = judge_urls(pages.withColumns({"host": F.lit(0), "match": F.lit(0)}), CRAWL_RULES)
-    assert judged.drop("match").collect() == CASES * 2 and "match" in judged.columns
+    assert Counter(judged.drop("match").collect()) == Counter(CASES * 2) and "match" in judged.columns
     assert judge_urls(pages, [], default=BLOCK).select("rule", "verdict").distinct().collect() == [(None, BLOCK)]
 
 
@@ -44,15 +47,14 @@ def test_the_trie_matches_a_scan_of_all_rules():
         trie = build_trie(rules)
         for host, path in (address() for _ in range(100)):
             fitting = [
-                (len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK, rule.host + rule.path, rule.verdict)
+                (len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK, rule.verdict, rule.host + rule.path)
                 for rule in rules
                 if (not rule.host or f".{host}".endswith(f".{rule.host}")) and path.startswith(rule.path)
             ]
-            assert longest_match(trie, host + path) == (max(fitting)[-2:] if fitting else None)
+            assert (longest_match(trie, host + path) or ())[-2:] == max(fitting, default=())[-2:]
 
 
-@pytest.mark.parametrize("rule", [("deny", "org", "/"), (BLOCK, "org/x", ""), (BLOCK, "org", "x"), (BLOCK, "x" * 99, "")])
-def test_malformed_rules_and_lists_too_large_to_broadcast_are_refused(monkeypatch, rule):
-    monkeypatch.setattr(url_filter, "MOST_RULE_CHARACTERS", 50)
+@pytest.mark.parametrize("rule", [("deny", "org", "/"), (BLOCK, "org/x", ""), (BLOCK, "org", "x")])
+def test_malformed_rules_are_refused(rule):
     with pytest.raises(ValueError):
         build_trie([UrlRule(*rule)])
