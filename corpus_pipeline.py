@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before it kept, and the folder of tables that holds ``documents``,
 ``labels`` and ``benchmark``. Its result is stored as Parquet in the shared folder, so a lost executor never
 sends the work back to an earlier stage.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +17,11 @@ from depotlens.llm.decontamination import drop_contaminated
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import drop_near_duplicates
 from depotlens.llm.quality_rules import drop_low_quality, fit_references
-from depotlens.llm.queries import read_table, toxicity_model
+from depotlens.llm.queries import read_documents, read_table, toxicity_model
 from depotlens.llm.toxicity import drop_toxic
 from depotlens.operators.frames import materialize
+from depotlens.session import build_session
+from depotlens.sources.scratch import scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +64,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of every document that all stages keep."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
