@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time. A longer text is never cut.
 SLICE_BYTES = 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes that words are made of.
 NOT_SPACE = rb"[^\x20\x09-\x0D]"
@@ -36,7 +37,14 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function from texts, none of them null, to as many results, a slice at a time."""
+    """Apply a function from texts, none of them null, to as many results, a slice at a time.
+
+    Spark holds several copies of each Arrow batch outside its heap, so unless the session has chosen their size,
+    this lowers it to a few slices.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
