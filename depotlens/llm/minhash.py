@@ -18,6 +18,7 @@ SKETCH_TYPE = "struct<n_shingles: long, digest: string, signature: binary>"
 # A signature keeps one byte of each minimum, so two different minima look alike this often.
 CHANCE_MATCH = 1 / 256
 SHINGLES_PER_STEP = 256
+PARITY_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,18 @@ class MinHash:
         """The hashes of the shingles in each text's set."""
         return pa.array([shingles.view(np.int64) for shingles in self._sets(texts)], pa.list_(pa.int64()))
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """For each text, a bit for every one of 4,096 hash buckets: whether an odd number of its shingles falls there.
+
+        Two sets differ in at least as many shingles as these bits do (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+        """
+        counts = (np.bincount(top_bits(each, PARITY_BITS), minlength=2**PARITY_BITS) for each in self._sets(texts))
+        return pa.array([np.packbits(count % 2).tobytes() for count in counts], pa.binary())
+
+    def reaches(self, shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether two sets, whose sizes add up to ``sizes``, are linked if they share so many shingles."""
+        return 100 * shared >= self.similarity_pct * (sizes - shared)
+
     def surviving(self, signatures: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of pairs of row numbers, those that no batch prunes, and how many values match in each of them."""
         matches = np.zeros(len(pairs), np.int32)
@@ -110,7 +123,7 @@ class MinHash:
         for pair in zip(texts, others, strict=True):
             first, second = (shingles(text.as_buffer().to_pybytes()) for text in pair)
             shared = len(first & second)
-            yield shared > 0 and 100 * shared >= self.similarity_pct * (len(first) + len(second) - shared)
+            yield shared > 0 and self.reaches(shared, len(first) + len(second))
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = Words.split(texts, NOT_SPACE)

@@ -3,8 +3,9 @@
 Documents with equal sets are collapsed first. The rest meet in buckets, one for each band of their signatures.
 A bucket is cut into blocks, and a task compares one block with itself or another, a *tile*, so no bucket is
 ever held whole and pruned pairs never become rows. Only pairs that are not connected yet matter, which keeps the
-work on a huge family of near copies linear: the first sweep joins it up, and later sweeps pass over it.
-Texts that merely share a passage or a template are told apart by their shingles that no other candidate holds.
+work on a huge family of near copies linear: the first sweep joins it up around its most central members, and
+later sweeps pass over it. Two exact bounds on a pair's overlap spare the texts that merely share a passage or a
+template from being compared in full.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from depotlens.operators.frames import materialize
 from depotlens.operators.joins import join_lookup
 
 BLOCK_SIZE = 128
-PAIRS_PER_STEP = 50_000
+PAIRS_PER_STEP = 20_000
 
 
 class _Sweep(NamedTuple):
@@ -84,10 +85,11 @@ def _text_hash() -> Column:
 def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) -> DataFrame:
     """``(id, root)`` for every set that is connected to one with a lower id."""
     members = _bucket_members(sets, method)
-    sets = materialize(sets.join(members.select("id").distinct(), "id"))
+    # Near copies resemble their original more than each other, so it stands in the most and the fullest buckets.
+    sets = materialize(sets.join(members.groupBy("id").agg(F.sum("count").alias("centrality")), "id"))
     texts = materialize(docs.join(sets, ["doc_id", "text_hash"]).select("id", "text").distinct())
     sets = materialize(_linkable(sets, texts, method))
-    members = materialize(members.join(sets, "id", "left_semi"))
+    members = materialize(members.drop("count").join(sets.select("id", "centrality"), "id"))
     roots = sets.select("id", F.col("id").alias("root")).limit(0)
     tried = roots.toDF("id", "partner")
     for sweep in _SWEEPS:
@@ -107,12 +109,12 @@ def _with_roots(frame: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, method: MinHash) -> DataFrame:
-    """``(id, band, bucket)`` for the buckets that hold more than one set."""
+    """``(id, band, bucket)`` for the buckets that hold more than one set, with the ``count`` of their sets."""
     rows = method.band_rows
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * rows + 1, rows)) for band in range(method.bands)]
     banded = sets.select("id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return materialize(banded.join(shared, "bucket", "left_semi"))
+    shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    return materialize(banded.join(shared, "bucket"))
 
 
 def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -127,7 +129,9 @@ def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     )
     return (
         sets.join(private, "id", "left")
-        .select("id", "n_shingles", "signature", (F.col("n_shingles") - F.zeroifnull("count")).alias("n_common"))
+        .join(texts.select("id", map_texts(F.col("text"), method.parities, "binary").alias("parities")), "id")
+        .withColumn("n_common", F.col("n_shingles") - F.zeroifnull("count"))
+        .select("id", "centrality", "n_shingles", "n_common", "signature", "parities")
         .where(100 * F.col("n_common") >= method.similarity_pct * F.col("n_shingles"))
     )
 
@@ -135,11 +139,14 @@ def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
 def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
     """One row per tile of the buckets that span several components: its band and its members with their signatures.
 
-    Across blocks, a bucket's largest component gets blocks of its own, which are not compared with each other.
+    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest
+    component gets blocks of its own, which are not compared with each other.
     """
-    sizes = members.groupBy("bucket", "root").count()
-    largest = F.max(F.struct("count", "root"))
-    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("size"), largest.alias("largest"))
+    most_central = F.max(F.struct("centrality", "id")).alias("hub")
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("count"), most_central)
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"), F.max("hub")["id"].alias("hub")
+    )
     buckets = materialize(buckets.where(F.col("size") > F.col("largest.count")))
 
     settled = (F.col("root") == F.col("largest.root")) & F.lit(across_blocks)
@@ -148,11 +155,14 @@ def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks:
     draw = F.xxhash64("bucket", "id")
     block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     n_met = open_blocks + F.when(settled, 0).otherwise(settled_blocks)
-    met = F.sequence(F.lit(0), n_met - 1) if across_blocks else F.array(block)
+    roams = F.lit(across_blocks) | (F.col("id") == F.col("hub"))
+    met = F.explode(F.when(roams, F.sequence(F.lit(0), n_met - 1)).otherwise(F.array(block)))
     dealt = members.join(buckets, "bucket").select(
-        *members.columns, (~settled).alias("open"), block.alias("block"), F.explode(met).alias("met")
+        "bucket", "band", "id", "root", (~settled).alias("open"), block.alias("block"), met.alias("met")
     )
-    member = F.struct("open", "id", "root", "block", "n_shingles", "n_common", "signature")
+    dealt = dealt if across_blocks else dealt.withColumn("block", F.col("met"))
+    order = ["open", (-F.col("centrality")).alias("remoteness"), "id"]
+    member = F.struct(*order, "root", "block", "n_shingles", "n_common", "signature", "parities")
     return (
         dealt.join(sets, "id")
         .groupBy("bucket", "band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
@@ -178,15 +188,18 @@ def _test_tiles(method: MinHash, partners: int | None, batches: Iterator[pa.Reco
         ids, root, block = (members.field(name).to_numpy() for name in ("id", "root", "block"))
         size, common = (members.field(name).to_numpy() for name in ("n_shingles", "n_common"))
         signatures = binary_parts(members.field("signature"))[0].reshape(-1, method.n_values)
+        parities = binary_parts(members.field("parities"))[0].reshape(len(ids), -1)
         earlier = counting_up(sizes)
         for start, stop in ranges_of(earlier, PAIRS_PER_STEP):
             own = np.repeat(np.arange(start, stop), earlier[start:stop])
             other = own - 1 - counting_up(earlier[start:stop])
             wanted = (root[own] != root[other]) & ((one_block[own] == 1) | (block[own] != block[other]))
-            most_shared = np.minimum(common[own], common[other])
-            wanted &= 100 * most_shared >= method.similarity_pct * (size[own] + size[other] - most_shared)
+            wanted &= method.reaches(np.minimum(common[own], common[other]), size[own] + size[other])
             pairs, matches = method.surviving(signatures, np.column_stack([own, other])[wanted])
             chosen = np.flatnonzero(method.first_shared_band(signatures, pairs) == band[pairs[:, 0]])
+            own, other = pairs[chosen].T
+            differing = np.bitwise_count((parities[own] ^ parities[other]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            chosen = chosen[method.reaches((size[own] + size[other] - differing) // 2, size[own] + size[other])]
             if partners is not None:
                 chosen = chosen[np.lexsort((pairs[chosen, 1], -matches[chosen], pairs[chosen, 0]))]
                 chosen = chosen[counting_up(np.bincount(pairs[chosen, 0] - start)) < partners]
