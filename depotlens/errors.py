@@ -9,9 +9,17 @@ class MissingColumnError(DepotlensError):
     """A table lacks a column that the job cannot do without."""
 
 
+class MalformedFileError(DepotlensError):
+    """A file cannot be loaded without losing or changing rows."""
+
+
 class CoverageError(DepotlensError):
     """The data locates too little to plan warehouses from."""
 
 
+class ConvergenceError(DepotlensError):
+    """A clustering did not come to rest."""
+
+
 class PublishError(DepotlensError):
     """A publish stopped before every collection was replaced. Publishing again repairs it."""

@@ -14,6 +14,7 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "NULL", "null", "None")
 
 # One RFC 4180 field: quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_LOOSE_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def split_record(line: Column) -> Column:
@@ -26,6 +27,20 @@ def split_record(line: Column) -> Column:
     )
 
 
+def closes_field(line: Column) -> Column:
+    """Whether a line can hold the end of a quoted field that began on an earlier line."""
+    return line.rlike(r'\A(?:[^"]++|"")*+"(?:,|\z)')
+
+
+def crosses_line_end(line: Column) -> Column:
+    """Whether a line starts outside a quoted field and ends inside one, or the other way round.
+
+    Such a line has an odd number of quotes. So has a whole record with a quote inside a bare field, as in 5" nail.
+    """
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return is_odd & (closes_field(line) | ~matches(line, f"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"))
+
+
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it stands for a missing value."""
     return F.when(~text.isin(*MISSING_TEXTS), text)

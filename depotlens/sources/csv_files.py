@@ -4,13 +4,15 @@ import logging
 import os
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from depotlens.functions.csv_text import narrowest_type, null_if_missing
+from depotlens.errors import MalformedFileError
+from depotlens.functions.csv_text import closes_field, crosses_line_end, narrowest_type, null_if_missing, split_record
 from depotlens.operators.frames import column, literal_frame, union_all
 from depotlens.sources import files
 
@@ -19,23 +21,38 @@ CsvPaths = str | os.PathLike | Sequence[str | os.PathLike]
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RAW_RECORD = "_raw_record"
 
 logger = logging.getLogger(__name__)
 
 
-def read_csv(spark: SparkSession, paths: CsvPaths, schema: StructType, *, infer_types: bool = False) -> DataFrame:
+class _Layout(NamedTuple):
+    """Files that one reader can take."""
+
+    paths: list[str]
+    spans_lines: bool
+    line_end: str | None
+    """Usually None: records end at line feeds, less any carriage return before them. It is the header's line end
+    where that would go wrong, for a last value that itself ends in a carriage return or for a blank CRLF line."""
+    largest_bytes: int
+
+
+def read_csv(
+    spark: SparkSession, paths: CsvPaths, schema: StructType, *, infer_types: bool = False, pad_short: bool = False
+) -> DataFrame:
     """Load a table from header CSV files.
 
     Declared columns get their types and come first. Other columns pass through as text or, at the cost of one more
     scan if ``infer_types``, as the narrowest type that holds all their values. Missing-value texts become null.
 
     A path without files is skipped with a warning, which leaves an empty table with the declared schema if no other
-    path has any. A malformed record, or text in a numeric column, fails the job.
+    path has any. A file that ends inside a quote raises ``MalformedFileError``. Any other malformed record, or text
+    in a numeric column, fails the job, except that ``pad_short`` fills up a short record with nulls.
     """
     parts = []
     for path in listed(paths):
         if files.matches_any(spark, path):
-            parts += [_read_as_text(spark, *layout) for layout in _layouts(spark, path)]
+            parts += [_read_as_text(spark, layout, pad_short) for layout in _layouts(spark, path)]
         else:
             logger.warning("no file at %s; going on without its rows", path)
     if not parts:
@@ -60,28 +77,46 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**_DIALECT, quoteAll=True).csv(folder)
 
 
-def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
-    """The files of a path in sets that one reader can take, each with whether its records may span lines.
+def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
+    """Check the quoting of a path's files, and sort them into the sets that one reader can take.
 
     A reader needs one header for all its files, and can only share a file among tasks if no record spans lines.
-    Such a record leaves an odd number of quotes in its first line, which a scan of the plain text finds.
+    A scan of the plain text finds the lines at whose end a quoted field opens or closes: they must come in pairs.
     Only file names come back from that scan, and Spark has listed those already.
     """
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) <= 1 and lines.rdd.getNumPartitions() <= 1:
-        return [([path], True)]
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    header = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("value")), ignorenulls=True)
-    layouts = (
-        lines.groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(header.alias("header"), F.bool_or(n_quotes % 2 == 1).alias("spans"))
-        .groupBy("header", "spans")
-        .agg(F.sort_array(F.collect_list("file")).alias("files"))
-        .collect()
+    raw, block_start = F.col("value"), F.col("_metadata.file_block_start")
+    line = _without_return(raw)
+    crossing = F.struct(block_start, F.monotonically_increasing_id(), closes_field(line).alias("closes"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.when(block_start == 0, F.struct(F.xxhash64(raw), raw.endswith("\r").alias("has_return"))).alias("header"),
+        F.when(crosses_line_end(line), crossing).alias("crossing"),
+        line.contains("\r").alias("inner_return"),
+        line.endswith('\r"').alias("own_return"),
+        (raw == "\r").alias("blank"),
+    )
+    last_closes = F.coalesce(F.max("crossing")["closes"], F.lit(True))
+    scanned = lines.groupBy("file_path", "file_size").agg(
+        F.first("header", ignorenulls=True).alias("header"),
+        F.bool_or("own_return").alias("own_return"),
+        F.bool_or("blank").alias("blank"),
+        ((F.count("crossing") > 0) | F.bool_or("inner_return")).alias("spans"),
+        ((F.count("crossing") % 2 == 0) & last_closes).alias("closed"),
+    )
+    layouts = scanned.groupBy("header", "own_return", "blank", "spans", "closed").agg(
+        F.sort_array(F.collect_list("file_path")).alias("files"), F.max("file_size").alias("largest")
     )
-    if len(layouts) <= 1:
-        return [([path], any(layout.spans for layout in layouts))]
-    return sorted((list(map(_literal_path, layout.files)), layout.spans) for layout in layouts)
+    found = []
+    for layout in layouts.collect():
+        if not layout.closed:
+            raise MalformedFileError(f"{unquote(layout.files[0])} has a quote that is never closed")
+        header_end = "\r\n" if layout.header.has_return else "\n"
+        line_end = header_end if layout.own_return or (layout.blank and layout.header.has_return) else None
+        found.append(_Layout(list(map(_literal_path, layout.files)), layout.spans, line_end, layout.largest))
+    if not found:
+        raise MalformedFileError(f"{path} has no header line")
+    return sorted(found) if len(found) > 1 else [found[0]._replace(paths=[path])]
 
 
 def _literal_path(uri: str) -> str:
@@ -89,16 +124,40 @@ def _literal_path(uri: str) -> str:
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
 
 
-def _read_as_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR"
-    )
-    text = reader.csv(paths)
-    if not text.columns:
-        raise ValueError(f"{paths[0]} has no header line")
+def _read_as_text(spark: SparkSession, layout: _Layout, pad_short: bool) -> DataFrame:
+    options = {**_DIALECT, "multiLine": layout.spans_lines, "unescapedQuoteHandling": "RAISE_ERROR"}
+    if layout.spans_lines:
+        # Left to guess the line end, the reader would also rewrite those inside quotes.
+        options["lineSep"] = layout.line_end or "\n"
+    text = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).csv(layout.paths)
+    if not text.columns or "\r" in ",".join(text.columns)[:-1]:
+        raise MalformedFileError(f"{layout.paths[0]} has no header line that ends in a line feed")
+    if pad_short:
+        with_raw = StructType([*text.schema, StructField(_RAW_RECORD, StringType())])
+        lenient = spark.read.options(**options, columnNameOfCorruptRecord=_RAW_RECORD).csv(layout.paths, with_raw)
+        text = _refusing_long_records(lenient, text.columns)
+    if layout.spans_lines and not layout.line_end:
+        last = text.columns[-1]
+        text = text.withColumn(last, _without_return(column(last))).withColumnRenamed(last, last.removesuffix("\r"))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if layout.spans_lines and layout.largest_bytes > split_bytes:
+        logger.warning("records of %s span lines, so one task parses a whole large file", layout.paths[0])
+        return text.hint("rebalance")
     return text
 
 
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _refusing_long_records(lenient: DataFrame, names: list[str]) -> DataFrame:
+    """The reader pads a short record and cuts a long one, and keeps the raw text of both."""
+    raw = F.col(_RAW_RECORD)
+    is_whole = raw.isNull() | (F.size(split_record(F.regexp_replace(raw, r"\r?\n\z", ""))) <= len(names))
+    refusal = F.raise_error(F.concat(F.lit("MALFORMED record: "), raw))
+    return lenient.select(F.inline(F.array(F.when(is_whole, F.struct(*map(column, names))).otherwise(refusal))))
+
+
 def _typed(name: str, kind: str) -> Column:
     text = null_if_missing(column(name))
     if kind == "string":

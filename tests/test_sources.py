@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotlens import DocumentStore, ExportFiles, MissingColumnError, OrderTable, PublishError, Shop, scratch_scope
+from depotlens import DocumentStore, ExportFiles, OrderTable, Shop, scratch_scope
+from depotlens.errors import MalformedFileError, MissingColumnError, PublishError
 from depotlens.operators.frames import literal_frame, materialize
 from depotlens.plans import ingestion, storage, storage_sql
 from depotlens.plans.common_sql import CLEAN, statement
@@ -71,6 +72,39 @@ class TestCsv:
             assert (table.rdd.getNumPartitions() > 1) == is_split
             assert sorted(rows_of(table)) == [(n, note.replace('""', '"')) for n in range(500)]
 
+    @pytest.mark.parametrize("split_bytes", ["9", "1m"])
+    @pytest.mark.parametrize(
+        ("text", "notes"),
+        [
+            ("id,note\n1,SP\r\n2,RJ\r\n", ["SP", "RJ"]),
+            ('id,note\r\n1,"x\r\ny"\r\n2,RJ\r\n', ["x\r\ny", "RJ"]),
+            ('id,note\n1,"x\ny"\r\n2,RJ \r\n3,"M\rG"\n4,z', ["x\ny", "RJ ", "M\rG", "z"]),
+            ('id,note\r\n1,"x\r"\r\n2,RJ\r\n', ["x\r", "RJ"]),
+            ('id,note\r\n1,"x\ny"\r\n\r\n2,RJ\r\n\r\n', ["x\ny", "RJ"]),
+            ('id,note\n1,5" nail\n2,"a ""b"""\n', ['5" nail', 'a "b"']),
+        ],
+    )
+    def test_the_same_bytes_give_the_same_rows_split_or_not(self, spark, tmp_path, text, notes, split_bytes):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert rows_of(read_csv(spark, written(tmp_path / "t.csv", text), NOTES)) == list(enumerate(notes, 1))
+
+    @pytest.mark.parametrize("split_bytes", ["9", "1m"])
+    @pytest.mark.parametrize("records", ['1,"SP\n2,RJ\n3,MG\n', '1,"a\nb"\n2,"RJ', '1,5"\n2,"RJ\n3,MG\n'])
+    def test_an_unclosed_quote_is_refused(self, spark, tmp_path, records, split_bytes):
+        path = written(tmp_path / "t.csv", "id,note\n" + records)
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            with pytest.raises(MalformedFileError, match="t.csv has a quote that is never closed"):
+                read_csv(spark, path, NOTES)
+
+    @pytest.mark.parametrize("note", ["plain", "two\nlines"])
+    def test_short_records_can_be_padded_but_long_ones_still_fail(self, spark, tmp_path, note):
+        text = f'id,note,amount\r\n1\r\n2,"{note}"\r\n3,c,0.5\r\n'
+        padded = read_csv(spark, written(tmp_path / "short.csv", text), NOTES, pad_short=True)
+        assert rows_of(padded) == [(1, None, None), (2, note, None), (3, "c", 0.5)]
+        for name, content, pad_short in (("short", text, False), ("long", text + "4,d,1,,x\r\n", True)):
+            with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+                read_csv(spark, written(tmp_path / f"{name}.csv", content), NOTES, pad_short=pad_short).collect()
+
     def test_a_missing_file_gives_an_empty_table_and_a_warning(self, spark, tmp_path, caplog):
         table = read_csv(spark, tmp_path / "absent.csv", NOTES)
         assert table.schema == NOTES and table.count() == 0 and "absent.csv" in caplog.text
