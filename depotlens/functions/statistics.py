@@ -34,14 +34,6 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), clamp(r, -1.0, 1.0))
 
 
-def weighted_line(x: Column, y: Column, weight: str) -> tuple[Column, Column]:
-    """The slope and intercept of the weighted least-squares line of y on x; null if x is constant."""
-    mean_x, mean_y = weighted_mean(x, weight), weighted_mean(y, weight)
-    covariance = weighted_mean(x * y, weight) - mean_x * mean_y
-    slope = F.when(varies(x), F.try_divide(covariance, weighted_mean(x * x, weight) - mean_x * mean_x))
-    return slope, mean_y - slope * mean_x
-
-
 def count_slope(position: Column, count: Column) -> Column:
     """The least-squares slope of whole counts that stand at positions 0, 1, 2 and so on.
 

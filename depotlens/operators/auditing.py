@@ -7,7 +7,8 @@ from pyspark.sql.types import StringType, StructField
 from depotlens.functions.statistics import total, varies
 from depotlens.functions.times import time_fault
 from depotlens.operators.cleaning import is_delivered, is_empty_row
-from depotlens.operators.frames import column, union_all, with_figures
+from depotlens.operators.frames import column, materialize, union_all, with_figures
+from depotlens.operators.joins import join_lookup
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -59,20 +60,19 @@ def key_conflicts(table: DataFrame, key: str) -> DataFrame:
     """Per non-null ``key_value`` with differing rows: ``n_rows``, ``n_versions`` and the ``differing_columns``."""
 
     def name_if_differing(name: str) -> Column:
-        # A 64-bit fingerprint stands in for the value, so long texts are not shuffled a second time.
-        return F.when(varies(F.xxhash64(column(name))), name)
+        value = column(name)
+        return F.when(varies(value) | varies(value.isNull()), name)
 
     differing = [name_if_differing(name) for name in table.columns if name != key]
     keyed = table.where(column(key).isNotNull())
     versions = keyed.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
+    counts = versions.groupBy(column(key)).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+    # Only the rows of conflicting keys have their values compared, so other long texts are not shuffled again.
     return (
-        versions.groupBy(column(key).cast("string").alias("key_value"))
-        .agg(
-            F.sum("_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where(F.col("n_versions") > 1)
+        join_lookup(keyed, materialize(counts.where(F.col("_versions") > 1)), key)
+        .groupBy(column(key).cast("string"), "_rows", "_versions")
+        .agg(F.concat_ws(",", *differing))
+        .toDF("key_value", "n_rows", "n_versions", "differing_columns")
     )
 
 

@@ -32,15 +32,11 @@ def frequent_items(rows: DataFrame, group: str, item: str, weight: str, *, share
     sketch = F.call_function(
         "approx_top_k", F.col(item), F.lit(reported), F.lit(math.ceil(reported * _SKETCH_ERROR_FACTOR))
     )
-    heavy_item = F.col("heavy_item")
-    tallies = (
-        rows.where(F.col(item).isNotNull())
-        .groupBy(group, F.when(F.col(weight) > 1, F.col(item)).alias("heavy_item"))
-        .agg(F.sum(weight).alias("weight"), sketch.alias("sketched"))
-    )
-    summed = F.array(F.struct(heavy_item.alias("item"), F.col("weight").alias("count")))
-    counted = F.when(heavy_item.isNull(), F.col("sketched")).otherwise(summed)
-    tallies = materialize(tallies.select(group, "weight", counted.alias("counted")))
+    rows, is_heavy, summed = rows.where(F.col(item).isNotNull()), F.col(weight) > 1, F.sum(weight).alias("weight")
+    light = rows.where(~is_heavy).groupBy(group).agg(summed, sketch.alias("counted"))
+    exact = F.array(F.struct(F.col(item).alias("item"), F.col("weight").alias("count")))
+    heavy = rows.where(is_heavy).groupBy(group, item).agg(summed).select(group, "weight", exact.alias("counted"))
+    tallies = materialize(light.unionByName(heavy))
     group_weights = tallies.groupBy(group).agg(F.sum("weight").alias("group_weight"))
     estimates = (
         tallies.select(group, F.inline("counted"))

@@ -1,4 +1,4 @@
-"""Multiple linear regression that stays exact when predictors are constant or collinear."""
+"""Linear regressions that stay exact when predictors are constant, collinear or far from zero."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,31 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.statistics import varies
-from depotlens.operators.frames import with_figures
+from depotlens.functions.statistics import varies, weighted_mean
+from depotlens.operators.frames import materialize, materialize_summary, with_figures
+from depotlens.operators.joins import join_lookup
 
 # Directions in which the standardised predictors vary less than this are rounding noise.
 _COLLINEAR_BELOW = 1e-12
 
 
+def weighted_lines(rows: DataFrame, key: str, x: Column, y: Column, weight: str) -> DataFrame:
+    """Per key: its ``weight``, and the ``slope`` and ``intercept`` of y on x, which are null if x is constant.
+
+    The means come first, because the difference of two large sums of squares would lose the digits that matter.
+    """
+    pairs = materialize(rows.select(key, x.alias("x"), y.alias("y"), weight))
+    means = pairs.groupBy(key).agg(*[weighted_mean(name, weight).alias(f"mean_{name}") for name in "xy"])
+    across, up = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")
+    slope = F.try_divide(weighted_mean(across * up, weight), weighted_mean(across * across, weight))
+    return (
+        join_lookup(pairs, materialize_summary(means), key)
+        .groupBy(*means.columns)
+        .agg(F.sum(weight).alias(weight), F.when(varies(F.col("x")), slope).alias("slope"))
+        .select(key, weight, "slope", (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"))
+    )
+
+
 def with_least_squares_fit(rows: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
     """Add each row's ``fitted`` value and the ``r_squared`` of an ordinary regression with an intercept.
 

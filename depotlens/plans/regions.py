@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.geometry import distance_to_centre
 from depotlens.functions.sizing import DEFAULT_POLICY
-from depotlens.functions.statistics import weighted_line
 from depotlens.operators.allocation import Allocation, customers_per_warehouse, size_counts
 from depotlens.operators.clusters import Clusters
 from depotlens.operators.cohorts import Cohorts
@@ -15,6 +14,7 @@ from depotlens.operators.economics import activity_correlations, count_by_month,
 from depotlens.operators.frames import materialize, materialize_summary, with_figures
 from depotlens.operators.geocoding import as_centres, region_areas, region_centres
 from depotlens.operators.joins import join_lookup
+from depotlens.operators.regression import weighted_lines
 from depotlens.operators.series import fit_trend
 from depotlens.shop import Shop
 
@@ -147,13 +147,15 @@ def delivery_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = materialize_summary(as_centres(region_centres(shop, zip_areas), "region"))
     members = cohorts.positions(join_lookup(zip_areas, centres, "region"), *centres.columns)
     trips = _deliveries(cohorts).join(members, "cohort")
-    distance, mean_days = F.round(distance_to_centre(), 6), F.col("total_days") / F.col("n_orders")
-    slope, intercept = weighted_line(distance, mean_days, "n_orders")
-    can_fit = F.sum("n_orders") >= FEWEST_ORDERS_TO_FIT
-    return trips.groupBy("region").agg(
-        F.sum("n_orders").alias("n_orders"),
-        F.when(can_fit, F.round(slope, 6)).alias("days_per_degree"),
-        F.when(can_fit, F.round(intercept, 6)).alias("base_days"),
+    # Distances count to six places, so in millionths of a degree they are whole numbers and carry no error.
+    distance = F.round(F.round(distance_to_centre(), 6) * 1e6)
+    lines = weighted_lines(trips, "region", distance, F.col("total_days") / F.col("n_orders"), "n_orders")
+    can_fit = F.col("n_orders") >= FEWEST_ORDERS_TO_FIT
+    return lines.select(
+        "region",
+        "n_orders",
+        F.when(can_fit, F.round(F.col("slope") * 1e6, 6)).alias("days_per_degree"),
+        F.when(can_fit, F.round("intercept", 6)).alias("base_days"),
     )
 
 

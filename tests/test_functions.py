@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from depotlens.functions.csv_text import split_record
 from depotlens.functions.numbers import finite, parse_decimal, parse_zip
 from depotlens.functions.sizing import DEFAULT_POLICY, GROWTH_WEIGHTS, cluster_count, growth_factor, projected_customers
-from depotlens.functions.statistics import count_slope, pearson, trend_label, weighted_line
+from depotlens.functions.statistics import count_slope, pearson, trend_label
 from depotlens.functions.times import elapsed_days, month_of, parse_time, time_fault, time_text
 from depotlens.operators.frames import literal_frame
+from depotlens.operators.regression import weighted_lines
 
 
 @pytest.fixture
@@ -141,4 +142,5 @@ def test_a_weighted_line_equals_the_line_through_repeated_rows(spark):
     rows = literal_frame(spark, [(0.0, 1.0, 3), (1.0, 2.0, 1), (2.0, 7.0, 2)], "x double, y double, n int")
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
     expected = repeated.agg(F.regr_slope("y", "x"), F.regr_intercept("y", "x")).first()
-    assert tuple(rows.agg(*weighted_line(F.col("x"), F.col("y"), "n")).first()) == pytest.approx(tuple(expected))
+    line = weighted_lines(rows.withColumn("key", F.lit(0)), "key", F.col("x"), F.col("y"), "n").first()
+    assert (line.slope, line.intercept) == pytest.approx(tuple(expected))
