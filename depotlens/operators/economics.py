@@ -1,5 +1,6 @@
 """Monthly order volume, and how it and the economic indicators move together."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,14 @@ from depotlens.functions.sizing import GROWTH_WEIGHTS, growth_factor, projected_
 from depotlens.functions.statistics import pearson
 from depotlens.functions.times import month_of
 from depotlens.operators.cleaning import numeric_columns, with_purchase_month
-from depotlens.operators.frames import column, literal_frame, materialize_summary, union_all, with_figures
+from depotlens.operators.frames import (
+    column,
+    fits_in_broadcast,
+    literal_frame,
+    materialize_summary,
+    union_all,
+    with_figures,
+)
 from depotlens.operators.series import fill_nulls, fit_trend, with_month_index
 
 INDICATOR_DATE_FORMAT = "dd/MM/yyyy"
@@ -19,6 +27,8 @@ GROWTH_INDICATORS = tuple(GROWTH_WEIGHTS)
 # A month counts as covered by the indicators if it has at least one of these.
 COVERAGE_INDICATORS = ("econ_act", "inflation", "interest_rate")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OrderTrend:
@@ -59,7 +69,7 @@ def count_by_month(orders: DataFrame, *keys: str) -> DataFrame:
 def with_indicators(series: DataFrame, indicators: DataFrame, date_format: str = INDICATOR_DATE_FORMAT) -> DataFrame:
     """Add the columns of the indicator row that is dated the first day of each row's month, or nulls.
 
-    Dates must be unique. That bounds the table by the calendar, so it is safe to broadcast.
+    Rows with any other date are left out, with a warning. A month that has several rows is repeated.
     """
     date = F.col("date")
     if dict(indicators.dtypes)["date"] == "string":
@@ -68,8 +78,10 @@ def with_indicators(series: DataFrame, indicators: DataFrame, date_format: str =
     else:
         first_day = F.trunc(date.cast("date"), "month")
         opens_month = first_day == date
+    if n_unusable := indicators.where(~opens_month.eqNullSafe(True)).count():
+        logger.warning("%d indicator rows are not dated the first day of a month, and are left out", n_unusable)
     by_month = indicators.where(opens_month).withColumn("year_month", month_of(first_day))
-    return series.join(F.broadcast(by_month), "year_month", "left")
+    return series.join(F.broadcast(by_month) if fits_in_broadcast(by_month) else by_month, "year_month", "left")
 
 
 def activity_correlations(indicators: DataFrame) -> DataFrame:

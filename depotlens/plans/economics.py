@@ -18,6 +18,7 @@ from depotlens.operators.regression import with_least_squares_fit
 from depotlens.operators.series import fit_trend, with_month_index
 from depotlens.operators.states import with_customer_state
 from depotlens.shop import Shop
+from depotlens.sources.results import deliver
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,13 @@ def economic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_figures(analysis.months.drop("date"), analysis.trend, analysis.correlations)
 
 
-def economic_filled_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that the indicators cover, with their gaps filled and the order trend over those months."""
+def economic_filled_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The months that the indicators cover, with their gaps filled and the order trend over those months.
+
+    The ``monthly_volumes`` of all months and the indicators' ``correlations`` with them are written into ``target``.
+    """
     analysis = national_series(Shop.from_parquet(spark, data_dir))
+    deliver(target, "economy", monthly_volumes=analysis.volumes, correlations=analysis.correlations)
     return with_figures(analysis.months, analysis.trend)
 
 

@@ -1,6 +1,6 @@
 """Checking and loading the CSV files that arrive after the first export.
 
-A ``quarantine`` is a new folder for what a job refuses; by default it lies in the scratch folder.
+A ``quarantine`` is a new folder for what a job refuses; by default it lies in the shared folder, and stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from depotlens.operators.delivery import DELIVERY_TIMES
 from depotlens.operators.geocoding import with_valid_coordinates
 from depotlens.sources.export_lines import ExportFiles
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP
-from depotlens.sources.scratch import new_folder
+from depotlens.sources.scratch import kept_folder
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def ingest_geolocation_csv(spark: SparkSession, data_dir: str, quarantine: str |
 
 
 def _set_aside(rejected: DataFrame, quarantine: str | None) -> None:
-    rejected.write.parquet(quarantine or new_folder(rejected.sparkSession, "quarantine"))
+    rejected.write.parquet(quarantine or kept_folder(rejected.sparkSession, "quarantine"))

@@ -1,6 +1,6 @@
 """Cleaning tables and keeping them, as Parquet tables or as document collections.
 
-Each job that writes replaces what lies at ``target``. Without a target it writes to a new scratch folder.
+Each job that writes replaces what lies at ``target``. Without a target it writes to a new folder, which stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,13 @@ from depotlens.sources.documents import DocumentStore, as_documents
 from depotlens.sources.export_lines import ExportFiles
 from depotlens.sources.order_table import OrderTable
 from depotlens.sources.schemas import ORDER_TIMES, TABLES
-from depotlens.sources.scratch import new_folder
+from depotlens.sources.scratch import kept_folder
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean and store all seven tables, and account for every row that was removed."""
     shop = Shop.from_parquet(spark, data_dir)
-    stored = shop.store_cleaned(target or new_folder(spark, "cleaned"))
+    stored = shop.store_cleaned(target or kept_folder(spark, "cleaned"))
     accounts = {name: cleaning_account(name, shop.raw(name), stored.cleaned(name)) for name in TABLES}
     return labelled_union("table_name", accounts)
 
@@ -32,13 +32,13 @@ def clean_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the distinct delivered orders with typed times, divided by purchase month, and read them back."""
-    return OrderTable.store(_typed_orders(spark, data_dir), target or new_folder(spark, "orders")).read()
+    return OrderTable.store(_typed_orders(spark, data_dir), target or kept_folder(spark, "orders")).read()
 
 
 def upsert_order_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the delivered orders, merge the later order files into them, and read back the outcome."""
     orders = Shop.from_parquet(spark, data_dir).cleaned("orders")
-    table = OrderTable.store(orders, target or new_folder(spark, "orders"))
+    table = OrderTable.store(orders, target or kept_folder(spark, "orders"))
     table.merge_exports(ExportFiles.from_parquet(spark, data_dir))
     return table.read().drop("year_month")
 
@@ -52,7 +52,7 @@ def publish_documents(
 ) -> DataFrame:
     """Replace each table's collection by one document per cleaned row, and read the documents back."""
     shop = Shop.from_parquet(spark, data_dir)
-    store = DocumentStore(spark, target or new_folder(spark, "collections"), output_format, options or {})
+    store = DocumentStore(spark, target or kept_folder(spark, "collections"), output_format, options or {})
     store.publish(shop.cleaned_tables())
     return labelled_union("collection", {name: store.documents(name) for name in TABLES})
 
@@ -60,7 +60,7 @@ def publish_documents(
 def export_orders_text(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the typed orders as documents, with times as text and explicit nulls, and read them back."""
     orders = _typed_orders(spark, data_dir)
-    store = DocumentStore(spark, target or new_folder(spark, "collections"))
+    store = DocumentStore(spark, target or kept_folder(spark, "collections"))
     store.publish({"orders": orders})
     return store.read("orders", as_documents(orders).schema)
 

@@ -3,18 +3,31 @@
 Every executor can read that folder, so what is written there outlives the loss of any of them.
 """
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from depotlens.sources import files
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The folders that a block has made so far."""
+
+    intermediate: list[str] = field(default_factory=list)
+    kept: list[str] = field(default_factory=list)
+
+
+_scope: ContextVar[Scope | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,26 +44,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    path = files.child(shared_folder(spark), f"depotlens-{purpose}-{uuid.uuid4().hex}")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
+    path = _unused_path(spark, purpose)
+    if scope := _scope.get():
+        scope.intermediate.append(path)
+    return path
+
+
+def kept_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, for a result that the caller named no place for. No scope removes it."""
+    path = _unused_path(spark, purpose)
+    logger.info("writing the %s to %s", purpose, path)
+    if scope := _scope.get():
+        scope.kept.append(path)
     return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """Remove, on leaving the block, the folders that ``new_folder`` made inside it, and no others.
 
     DataFrames built in the block may read those folders, so write or collect them before it ends.
     Outside a scope the folders stay, as Spark's own checkpoints do.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
+    scope = Scope()
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _made_in_scope.reset(token)
-        for path in made:
+        _scope.reset(token)
+        for path in scope.intermediate:
             file_system, hadoop_path = files.resolve(spark, path)
             file_system.delete(hadoop_path, True)
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return files.child(shared_folder(spark), f"depotlens-{purpose}-{uuid.uuid4().hex}")
