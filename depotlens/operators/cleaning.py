@@ -1,11 +1,12 @@
 """The rules that turn an exported table into a clean one, and conversions between text and typed columns."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import AtomicType, IntegralType, NumericType, StringType
 
 from depotlens.errors import MissingColumnError
 from depotlens.functions.numbers import finite, parse_decimal, parse_zip
@@ -32,7 +33,9 @@ def is_empty_row(table: DataFrame) -> Column:
 
 def distinct_rows(table: DataFrame) -> DataFrame:
     """One of each set of identical rows, without the row that is null in every column."""
-    return table.where(~is_empty_row(table)).dropDuplicates()
+    rows = table.where(~is_empty_row(table))
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in table.schema)
+    return (_thinned(rows) if rows.isStreaming and is_flat else rows).dropDuplicates()
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
@@ -100,5 +103,16 @@ def with_zip(table: DataFrame, usual_name: str) -> DataFrame:
     return table.withColumn("zip", value.try_cast("bigint"))
 
 
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. Deduplicating a stream has no such step before its shuffle."""
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(distinct_in_batch, stream.schema)
+
+
 def _is_text(table: DataFrame, name: str) -> bool:
     return isinstance(table.schema[name].dataType, StringType)

@@ -47,14 +47,14 @@ class DemandRoutes:
     """The two steps that lead from an order's items to the clusters in which they count."""
 
     orders: DataFrame
-    """The ``cohort`` for each delivered row of an ``order_id``."""
+    """Per ``order_id`` and ``cohort``: the ``n_versions``, delivered rows, that the order has there."""
     reach: DataFrame
     """Per ``cohort`` and cluster: the ``lines_each`` and ``weight_each`` that one item adds there."""
 
 
 def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandRoutes:
     """The routes for cohorts with the ``Cohorts.positions`` in ``members``. A line weighs its customer's points."""
-    orders = cohorts.label(cohorts.shop.orders).select("order_id", "cohort")
+    orders = cohorts.label(cohorts.shop.orders).groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
     reach = members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
     hot = find_hot_keys(cohorts.shop.census("orders"), "order_id", even_if_small=True)
     hot_ids = [order_id for order_id in hot if order_id is not None]
@@ -64,14 +64,12 @@ def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandR
     is_hot, shared = F.col("order_id").isin(hot_ids), F.concat(F.lit("order "), "order_id").alias("cohort")
     pooled = (
         orders.where(is_hot)
-        .groupBy("order_id", "cohort")
-        .count()
         .join(reach, "cohort")
         .groupBy(shared, cluster)
-        .agg(F.sum("count").alias("lines_each"), F.sum(F.col("count") * F.col("weight_each")).alias("weight_each"))
+        .agg(F.sum("n_versions").alias("lines_each"), F.expr("sum(n_versions * weight_each)").alias("weight_each"))
     )
-    routed = orders.where(~is_hot).unionByName(orders.where(is_hot).select("order_id", shared).distinct())
-    return DemandRoutes(routed, reach.unionByName(pooled))
+    as_one = orders.where(is_hot).select("order_id", shared, F.lit(1).alias("n_versions")).distinct()
+    return DemandRoutes(orders.where(~is_hot).unionByName(as_one), reach.unionByName(pooled))
 
 
 def product_listings(shop: Shop) -> DataFrame:
@@ -81,9 +79,9 @@ def product_listings(shop: Shop) -> DataFrame:
     return materialize_if_large(repeated, shop.census("products"))
 
 
-def once_per_listing(shop: Shop, demand: DataFrame, listings: DataFrame, amount: str) -> DataFrame:
+def once_per_listing(demand: DataFrame, listings: DataFrame, amount: str, census: DataFrame | None = None) -> DataFrame:
     """Scale an amount of a product's lines, so that each counts once per catalog row of it, or once without any."""
-    listed = join_lookup(demand, listings, "product_id", "left", census=shop.census("order_items"))
+    listed = join_lookup(demand, listings, "product_id", "left", census=census)
     return listed.withColumn(amount, F.col(amount) * F.coalesce("n_listings", F.lit(1))).select(*demand.columns)
 
 
@@ -92,8 +90,8 @@ def product_demand(cohorts: Cohorts, members: DataFrame, cluster: str) -> DataFr
     shop, routes = cohorts.shop, demand_routes(cohorts, members, cluster)
     census = shop.census("order_items")
     lines = join_lookup(shop.items, routes.orders, "order_id", census=census)
-    counted = lines.groupBy("cohort", "product_id").agg(F.count("*").alias("n_items"))
-    bought = once_per_listing(shop, counted, product_listings(shop), "n_items")
+    counted = lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items"))
+    bought = once_per_listing(counted, product_listings(shop), "n_items", census)
     if fits_in_broadcast(census):
         reached = bought.join(routes.reach, "cohort")
     else:

@@ -1,5 +1,6 @@
 """General ways to combine DataFrames and to compute them only once."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -44,6 +45,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def store_bucketed(frame: DataFrame, *keys: str) -> DataFrame:
+    """Like ``materialize``, in buckets by some keys, so that a join on them shuffles only its other side."""
+    spark, name = frame.sparkSession, f"depotlens_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
+    stored = spark.table(name)
+    # The frame keeps the layout, and the files of an external table stay, so the catalog can forget it at once.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_if_large(frame: DataFrame, source: DataFrame) -> DataFrame:
     """``materialize`` a frame, unless the table it comes from is too small for that to pay."""
     return frame if fits_in_broadcast(source) else materialize(frame)

@@ -7,11 +7,12 @@ were just aggregated by the join key, which rules that out, so hot keys are foun
 import math
 from collections.abc import Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.operators.frames import column, estimated_bytes, fits_in_broadcast
+from depotlens.operators.frames import column, estimated_bytes, fits_in_broadcast, materialize, store_bucketed
 
 # Keys are not worth splitting into pieces smaller than this.
 MIN_ROWS_PER_PIECE = 1_000
@@ -24,6 +25,9 @@ LEAST_SKETCHED_FRACTION = 1e-5
 HotKeys = Mapping[Any, int]
 """The number of pieces into which each hot key is split. None stands for the null key."""
 
+# What each census has shown, by key, for as long as its frame is in use. A shop keeps one frame per table.
+_found: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+
 
 def find_hot_keys(census: DataFrame, key: str, *, even_if_small: bool = False) -> HotKeys:
     """The keys that would fill more than half a shuffle partition, from one scan of the key column.
@@ -32,6 +36,13 @@ def find_hot_keys(census: DataFrame, key: str, *, even_if_small: bool = False) -
     """
     if not even_if_small and fits_in_broadcast(census):
         return {}
+    by_key = _found.setdefault(census, {})
+    if key not in by_key:
+        by_key[key] = _scan_for_hot_keys(census, key)
+    return by_key[key]
+
+
+def _scan_for_hot_keys(census: DataFrame, key: str) -> HotKeys:
     sketch = F.call_function("approx_top_k", column(key), F.lit(MOST_HOT_KEYS), F.lit(10 * MOST_HOT_KEYS))
     fraction = min(max(SKETCHED_BYTES / max(estimated_bytes(census), 1), LEAST_SKETCHED_FRACTION), 1.0)
     n_rows, frequent = census.select(column(key)).sample(fraction, seed=0).agg(F.count("*"), sketch).first()
@@ -51,8 +62,32 @@ def join_lookup(
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    census = rows if census is None else census
-    return join_salted(rows, lookup, key, how, left_hot={} if census.isStreaming else find_hot_keys(census, key))
+    return join_salted(rows, lookup, key, how, left_hot=find_hot_keys(rows if census is None else census, key))
+
+
+class StaticLookup:
+    """A table that many batches are joined to. It is stored once, and no batch shuffles it again.
+
+    It is broadcast if its size allows, and is otherwise bucketed by the key. Keys that are hot in ``history``,
+    rows like those to come, are salted. That affects only the balance of the work, never the result.
+    """
+
+    def __init__(self, table: DataFrame, key: str, history: DataFrame | None = None):
+        self._key, self._hot, table = key, {}, materialize(table)
+        self._is_empty = table.isEmpty()
+        if fits_in_broadcast(table):
+            self._table = F.broadcast(_copied(table, key, {}, "_salt"))
+        else:
+            self._hot = {} if history is None else find_hot_keys(history, key)
+            self._table = store_bucketed(_copied(table, key, self._hot, "_salt"), key, "_salt")
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """An inner join, except that an empty table gives rows with nulls, which the caller drops from each batch.
+
+        An inner join with nothing never reads a stream, so the state before it would fail to commit.
+        """
+        dealt = _dealt(rows, self._key, self._hot, "_salt")
+        return dealt.join(self._table, [self._key, "_salt"], "left" if self._is_empty else "inner").drop("_salt")
 
 
 def join_salted(
@@ -69,20 +104,22 @@ def join_salted(
         raise ValueError(f"salting would repeat unmatched rows of a {how} join")
     salts = []
     if left_hot:
-        left, right = _salt(left, right, key, left_hot, "_left_salt")
+        left, right = _dealt(left, key, left_hot, "_left_salt"), _copied(right, key, left_hot, "_left_salt")
         salts.append("_left_salt")
     if right_hot:
-        right, left = _salt(right, left, key, right_hot, "_right_salt")
+        right, left = _dealt(right, key, right_hot, "_right_salt"), _copied(left, key, right_hot, "_right_salt")
         salts.append("_right_salt")
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
-def _salt(rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
+def _dealt(rows: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
     # The salt comes from the row's content, so a task that is run again deals its rows in the same way.
-    pieces = _pieces(rows, key, hot)
-    dealt = rows.withColumn(name, F.pmod(F.xxhash64(*map(column, rows.columns)), pieces).cast("int"))
-    copied = partners.where(column(key).isNotNull()).withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt, copied
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*map(column, rows.columns)), _pieces(rows, key, hot)).cast("int"))
+
+
+def _copied(partners: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
+    every_piece = F.explode(F.sequence(F.lit(0), _pieces(partners, key, hot) - 1))
+    return partners.where(column(key).isNotNull()).withColumn(salt, every_piece)
 
 
 def _pieces(rows: DataFrame, key: str, hot: HotKeys) -> Column:

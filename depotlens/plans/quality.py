@@ -66,7 +66,7 @@ def allocation_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = with_figures(
         weighted_areas(shop, zip_areas).agg(total("n_points").alias("n_points")),
         located.agg(F.count("*").alias("n_located_customers")),
-        once_per_listing(shop, by_product, product_listings(shop), "n_lines").agg(
+        once_per_listing(by_product, product_listings(shop), "n_lines", shop.census("order_items")).agg(
             total("n_lines").alias("n_lines"),
             total(F.when(F.col("is_located"), F.col("n_lines"))).alias("n_located_lines"),
         ),

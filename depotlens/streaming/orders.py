@@ -1,6 +1,7 @@
-"""Results that follow arriving orders and order items. ``shop`` holds the tables that stand still meanwhile."""
+"""Results that follow arriving orders and order items. ``shop`` holds the tables that stand still meanwhile.
 
-from functools import partial
+A ``history`` is optional: earlier rows of the arriving tables, from which hot keys are found and then split.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from depotlens.operators.demand import demand_routes, once_per_listing, product_
 from depotlens.operators.economics import GROWTH_INDICATORS, count_by_month, dated_orders, with_indicators
 from depotlens.operators.frames import concurrently, materialize, union_all
 from depotlens.operators.geocoding import region_areas
-from depotlens.operators.joins import HotKeys, join_lookup, join_salted
+from depotlens.operators.joins import HotKeys, StaticLookup, find_hot_keys, join_salted
 from depotlens.operators.states import customer_states
 from depotlens.shop import Shop
 from depotlens.streaming.runtime import Destination
 
+HISTOGRAM_COLUMNS = "customer_state string, delivery_days bigint, n_orders bigint"
 RANKING_COLUMNS = "region string, product_rank int, product_id string, weight bigint"
 
 
@@ -37,11 +39,20 @@ def keep_monthly_orders(orders: DataFrame, shop: Shop, destination: Destination)
 
 
 def keep_delivery_by_state(orders: DataFrame, shop: Shop, destination: Destination) -> StreamingQuery:
-    """Keep the exact mean and median delivery days per customer state, from a histogram held as state."""
-    timed = with_delivery_days(delivered_orders(orders))
-    placed = _join_static(timed, materialize(customer_states(shop)), "customer_id", shop.census("orders"))
-    histogram = days_histogram(placed, "customer_state")
-    return destination.refresh(histogram, lambda whole: typical_days(whole.dropna(), "customer_state"))
+    """Keep the exact mean and median delivery days per customer state, from a histogram that every batch adds to.
+
+    A batch is counted by customer before it meets the customers, so a busy one is only a few rows.
+    """
+    states = StaticLookup(customer_states(shop), "customer_id")
+
+    def add(histogram: DataFrame, timed: DataFrame) -> DataFrame:
+        arrived = states.join(days_histogram(timed, "customer_id")).dropna()
+        counts = union_all([histogram, arrived]).groupBy("customer_state", "delivery_days")
+        return counts.agg(F.sum("n_orders").alias("n_orders"))
+
+    timed = with_delivery_days(delivered_orders(orders)).select("customer_id", "delivery_days")
+    carried = StructType.fromDDL(HISTOGRAM_COLUMNS)
+    return destination.fold(timed, "append", carried, add, lambda whole: typical_days(whole, "customer_state"))
 
 
 def keep_order_lines(
@@ -51,22 +62,35 @@ def keep_order_lines(
     *,
     hot_in_orders: HotKeys | None = None,
     hot_in_items: HotKeys | None = None,
+    history: Shop | None = None,
 ) -> StreamingQuery:
     """Append each pair of a delivered order and one of its items once, whichever of them arrives first.
 
-    The state of order ids that are known to be hot, say from ``find_hot_keys`` on past data, is spread over
-    several partitions. They decide where state lies, so they must stay the same for the life of the checkpoint.
+    The state of hot order ids, given with their numbers of pieces or else found in the history, is spread over
+    several partitions. They are fixed at the first start, and every restart uses the same.
     """
-    lines = join_salted(
-        delivered_orders(orders), distinct_rows(items), "order_id", left_hot=hot_in_orders, right_hot=hot_in_items
-    )
+
+    def fixed(table: str, given: HotKeys | None) -> HotKeys:
+        def found() -> list:
+            return list(find_hot_keys(history.census(table), "order_id").items()) if history else []
+
+        listed = None if given is None else list(given.items())
+        return dict(destination.fixed(orders.sparkSession, f"hot_in_{table}", listed, found))
+
+    hot = {"left_hot": fixed("orders", hot_in_orders), "right_hot": fixed("order_items", hot_in_items)}
+    lines = join_salted(delivered_orders(orders), distinct_rows(items), "order_id", **hot)
     return destination.append(
         lines.select("order_id", "customer_id", "order_purchase_timestamp", "order_item_id", "product_id", "price")
     )
 
 
 def keep_region_top_products(
-    items: DataFrame, shop: Shop, destination: Destination, n: int = DEFAULT_POLICY.n_top_products
+    items: DataFrame,
+    shop: Shop,
+    destination: Destination,
+    n: int = DEFAULT_POLICY.n_top_products,
+    *,
+    history: Shop | None = None,
 ) -> StreamingQuery:
     """Keep each region's ``n`` top products.
 
@@ -74,24 +98,20 @@ def keep_region_top_products(
     """
     cohorts = Cohorts(shop)
     routes = demand_routes(cohorts, cohorts.positions(region_areas(shop), "region"), "region")
-    order_cohorts, reach, listings = concurrently(
-        shop.spark, *[partial(materialize, static) for static in (routes.orders, routes.reach, product_listings(shop))]
+    order_cohorts = materialize(routes.orders)
+    cohort_of, reach, listings = concurrently(
+        shop.spark,
+        lambda: StaticLookup(order_cohorts, "order_id", history and history.census("order_items")),
+        lambda: StaticLookup(routes.reach, "cohort", order_cohorts),
+        lambda: materialize(product_listings(shop)),
     )
 
     def rerank(ranking: DataFrame, changed: DataFrame) -> DataFrame:
-        candidates = union_all([ranking, once_per_listing(shop, changed.dropna(), listings, "weight")])
+        candidates = union_all([ranking, once_per_listing(changed.dropna(), listings, "weight")])
         latest = candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight"))
         return top_products(latest, "region", n)
 
-    lines = _join_static(distinct_rows(items), order_cohorts, "order_id", shop.census("order_items"))
-    reached = _join_static(lines, reach, "cohort", order_cohorts)
-    demand = reached.groupBy("region", "product_id").agg(F.sum("weight_each").alias("weight"))
+    reached = reach.join(cohort_of.join(distinct_rows(items)))
+    weight = F.sum(F.col("n_versions") * F.col("weight_each"))
+    demand = reached.groupBy("region", "product_id").agg(weight.alias("weight"))
     return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)
-
-
-def _join_static(stream: DataFrame, lookup: DataFrame, key: str, census: DataFrame) -> DataFrame:
-    """An inner join, except that an empty lookup gives rows with nulls, which the caller drops from each batch.
-
-    An inner join with nothing never reads the stream, so the state before it would fail to commit.
-    """
-    return join_lookup(stream, lookup, key, "left" if lookup.isEmpty() else "inner", census=census)

@@ -1,8 +1,11 @@
 """Reading arriving files, and starting queries so that a stop at any moment loses and doubles nothing."""
 
+import json
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +36,8 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 _starting = threading.Lock()
 
+logger = logging.getLogger(__name__)
+
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of one shop table that appear anywhere below a folder, with the table's declared schema."""
@@ -42,6 +47,11 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     return reader.parquet(str(folder))
 
 
+def read_arrived(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The files that ``read_arrivals`` would find now, as a batch."""
+    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(str(folder))
+
+
 @dataclass(frozen=True)
 class Destination:
     """Where a streaming job keeps its result and its progress, and how often it runs."""
@@ -59,6 +69,20 @@ class Destination:
         """The result as it is stored now."""
         return spark.read.parquet(self.table)
 
+    def fixed(self, spark: SparkSession, name: str, given: Any, choose: Callable[[], Any]) -> Any:
+        """A setting that decides where state lies, and so is stored with the checkpoint at the first start.
+
+        It is ``given``, or else chosen. Later starts get the stored value, with a warning if they give another.
+        """
+        path = files.child(self.checkpoint, f"{name}.json")
+        if files.exists(spark, files.child(self.checkpoint, "metadata")) and (stored := files.read_text(spark, path)):
+            if given is not None and json.dumps(given) != stored:
+                logger.warning("%s stays %s, as at the job's first start", name, stored)
+            return json.loads(stored)
+        value = choose() if given is None else given
+        files.write_text(spark, path, json.dumps(value))
+        return value
+
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row of a stream to the table exactly once."""
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table))
