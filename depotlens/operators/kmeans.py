@@ -1,17 +1,14 @@
-"""Weighted k-means on the plane, best of several starts, in a few passes over the points.
+"""Weighted k-means on the plane, best of several starts, each of which runs on all points until it comes to rest.
 
-1. Every task condenses its points into a bounded number of weighted cells, and the cells are merged in a tree.
-   Nothing is sampled: a cell keeps the total weight and exact mean of its points.
-2. Each start is seeded and settled on that summary, in a task of its own.
-3. One pass over all points scores the starts that came close to the best. The winner goes on with Lloyd's
-   steps over all points until each centre lies within a tolerance of the mean of its points.
+1. Every start draws candidates from all points in a few rounds, far and heavy points first, and picks its seeds
+   among them (Bahmani et al., "Scalable k-means++", VLDB 2012). The draws come from hashes of the positions.
+2. Lloyd's steps move the centres until each lies within a tolerance of the mean of its points.
+3. The start with the lowest cost wins.
 
-Fitting the starts one after another, as MLlib would, takes hundreds of passes. Points have ``latitude``,
-``longitude`` and a weight ``n_points``; they are read several times, so they should come from a stored table.
+All starts, cluster counts and groups share each pass over the points, and the result does not depend on how those
+are partitioned. Points have ``latitude``, ``longitude`` and a weight ``n_points``.
 """
 
-import logging
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,11 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotlens.errors import CoverageError
+from depotlens.errors import ConvergenceError, CoverageError
 from depotlens.functions.geometry import squared_distance_to_centre
 from depotlens.functions.sizing import cluster_count
 from depotlens.functions.statistics import total
@@ -37,25 +34,17 @@ from depotlens.operators.frames import (
     with_figures,
 )
 from depotlens.operators.nearest import with_nearest_site
-from depotlens.operators.planar import (
-    as_positions,
-    by_group,
-    condense,
-    cost,
-    largest_move,
-    means,
-    settled_centres,
-    tally,
-)
-
-# A task merges the summaries of this many others.
-MERGE_FAN_IN = 64
-# A start that costs more than this multiple of the best on the summary is not scored on all points.
-FINALIST_MARGIN = 1.01
-# Means are cut to this many places, which makes the centre of equal positions that very position.
+from depotlens.operators.planar import by_group, draw, squared_distances, tally
+
+SEEDING_ROUNDS = 4
+# A round draws as many candidates as there are to be clusters, or this many if that is more.
+FEWEST_DRAWS = 16
+# Where points lie very close together, the tolerance shrinks to this part of their typical distance from a centre.
+SPREAD_TOLERANCE = 0.02
+# Means are cut to this many places, which hides the order in which their points were added.
 _PLACES = 10
-
-logger = logging.getLogger(__name__)
+# When seeds are picked, all squared distances beyond this one are equally far, so that the odds stay finite.
+_FAR = 1e250
 
 
 @dataclass(frozen=True)
@@ -66,26 +55,24 @@ class KMeansSettings:
     starts: int = 10
     tolerance: float = 0.005
     """The most degrees between a final centre and the mean of its points."""
-    most_passes: int = 300
-    cells_per_cluster: int = 128
-    """How fine the summary is."""
-
-    def summary_size(self, k: int) -> int:
-        """The most cells that a summary for ``k`` clusters may have."""
-        return self.cells_per_cluster * max(k, 16)
+    most_passes: int = 1_000
+    """A start that still moves after this many steps raises ``ConvergenceError``."""
 
 
 DEFAULT_SETTINGS = KMeansSettings()
 
 
-class _Run(NamedTuple):
-    """Where one start of one fit stands."""
+class Run(NamedTuple):
+    """Where one start of one fit stands. It has a cost once it has come to rest."""
 
     group_no: int
     k: int
+    start: int
     centres: np.ndarray
+    cost: float | None = None
 
     def numbered_centres(self) -> list[tuple[int, float, float]]:
+        """The number, latitude and longitude of each centre."""
         return [(number, *centre) for number, centre in enumerate(self.centres.tolist())]
 
 
@@ -104,7 +91,7 @@ def fit_centres(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SE
 
 def fit_cluster_counts(points: DataFrame, ks: Sequence[int], settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The centres for each ``k`` of several cluster counts. The fits share their passes."""
-    fitted = _fit(points.withColumn("group_no", F.lit(0)), ks, settings)
+    fitted = _best(settle_starts(points.withColumn("group_no", F.lit(0)), 1, ks, settings))
     rows = [(run.k, *centre) for run in fitted for centre in run.numbered_centres()]
     return literal_frame(points.sparkSession, rows, "k int, cluster_id int, latitude double, longitude double")
 
@@ -122,18 +109,13 @@ def fit_groups(
     for block in in_blocks(groups, block_size):
         numbered = [(group, number) for number, (group,) in enumerate(block)]
         numbers = literal_frame(spark, numbered, StructType([key]).add("group_no", "integer"))
-        fitted = _fit(points.join(F.broadcast(numbers), key.name), [k], settings)
+        fitted = _best(settle_starts(points.join(F.broadcast(numbers), key.name), len(block), [k], settings))
         rows = [(*block[run.group_no], *centre) for run in fitted for centre in run.numbered_centres()]
         latest = literal_frame(spark, rows, schema)
         found = latest if found is None else materialize(union_all([found, latest]))
     return literal_frame(spark, [], schema) if found is None else found
 
 
-def summarize(points: DataFrame, n_cells: int) -> DataFrame:
-    """The points condensed into at most ``n_cells`` weighted ones. A summary can be added to and condensed again."""
-    return _summarize(_for_tasks(points.withColumn("group_no", F.lit(0))), n_cells).drop("group_no")
-
-
 def describe_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Each centre that is nearest to some point, with its ``n_points``, their ``sse`` and the ``total_points``."""
     clusters = materialize_summary(
@@ -149,90 +131,104 @@ def cluster_cost() -> Column:
     return F.sum(F.col("n_points") * squared_distance_to_centre())
 
 
-def _fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list[_Run]:
-    """The best run for every ``group_no`` of the points and every cluster count."""
+def settle_starts(points: DataFrame, n_groups: int, ks: Sequence[int], settings: KMeansSettings) -> list[Run]:
+    """Every start at rest, for every cluster count and every ``group_no`` below ``n_groups`` that has points."""
     if min(ks) < 1 or settings.starts < 1:
         raise ValueError("a fit needs at least one cluster and one start")
-    points = _for_tasks(points)
-    runs = _finalists(_summarize(points, settings.summary_size(max(ks))), ks, settings)
-    settled = []
+    places = points.groupBy(F.col("group_no").cast("bigint").alias("group_no"), "latitude", "longitude")
+    places = materialize(places.agg(F.sum("n_points").cast("double").alias("n_points")))
+    runs = [Run(*fit, np.empty((0, 2))) for fit in product(range(n_groups), ks, range(settings.starts))]
+    runs, settled = _seeded(places, runs, settings.seed), []
     for _ in range(settings.most_passes):
-        if not runs:
+        stepped = [_step(run, tallies, settings.tolerance) for run, tallies in _tally_runs(places, runs)]
+        settled += [run for run in stepped if run.cost is not None]
+        if not (runs := [run for run in stepped if run.cost is None]):
+            return settled
+    raise ConvergenceError(f"{len(runs)} k-means starts were still moving after {settings.most_passes} passes")
+
+
+def _best(runs: list[Run]) -> list[Run]:
+    best = {}
+    for run in sorted(runs, key=lambda run: (run.cost, run.start)):
+        best.setdefault((run.group_no, run.k), run)
+    return list(best.values())
+
+
+def _step(run: Run, tallies: np.ndarray, tolerance: float) -> Run:
+    """Move the centres that have points to their means, or give the run its cost if they are there already."""
+    occupied = tallies[:, 0] > 0
+    centres, moves = run.centres[occupied], tallies[occupied, 1:3] / tallies[occupied, :1]
+    if not np.isfinite(moves).all():
+        raise ConvergenceError("the points of a cluster lie too far apart for their mean to be computed")
+    # A huge coordinate cannot be placed more finely than its last digits allow.
+    moves[np.abs(moves) <= 1e-12 * np.abs(centres)] = 0
+    weight, cost = tallies[:, 0].sum(), float(tallies[:, 3].sum())
+    if np.hypot(*moves.T).max() <= min(tolerance, max(SPREAD_TOLERANCE * np.sqrt(cost / weight), 10.0**-_PLACES)):
+        return run._replace(centres=centres, cost=cost)
+    return run._replace(centres=_in_order(centres + moves))
+
+
+def _seeded(places: DataFrame, runs: list[Run], seed: int) -> list[Run]:
+    """The runs that have points, each after its first step from seeds of its own."""
+    for round_no in range(SEEDING_ROUNDS):
+        drawn = _draw_runs(places, runs, [seed, round_no])
+        runs = [run._replace(centres=np.vstack([run.centres, *drawn[number]])) for number, run in enumerate(runs)]
+        if all(len(drawn[number]) < _n_draws(run) for number, run in enumerate(runs)):
             break
-        best = {}
-        for run, tallies in sorted(zip(runs, _tally_runs(points, runs), strict=True), key=lambda pair: cost(pair[1])):
-            best.setdefault((run.group_no, run.k), (run, tallies))
-        runs = []
-        for run, tallies in best.values():
-            occupied, moved = run.centres[tallies[:, 0] > 0], means(tallies)
-            if largest_move(occupied, moved) > settings.tolerance:
-                runs.append(run._replace(centres=_in_order(moved)))
-            else:
-                settled.append(run._replace(centres=occupied))
-    if runs:
-        logger.warning("k-means stopped after %d passes with centres still moving", settings.most_passes)
-    return settled + runs
-
-
-def _for_tasks(points: DataFrame) -> DataFrame:
-    return points.select(F.col("group_no").cast("bigint"), "latitude", "longitude", F.col("n_points").cast("double"))
-
-
-def _summarize(points: DataFrame, n_cells: int) -> DataFrame:
-    """At most ``n_cells`` weighted points for each ``group_no``."""
-    names = points.columns
-
-    def condense_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = {}
-        for group_no, positions, weights in by_group(batches):
-            cells, cell_weights = summaries.get(group_no, (positions[:0], weights[:0]))
-            summaries[group_no] = condense(np.vstack([cells, positions]), np.hstack([cell_weights, weights]), n_cells)
-        for group_no, (cells, cell_weights) in summaries.items():
-            yield pa.record_batch([np.full(len(cells), group_no), *cells.T, cell_weights], names=names)
-
-    n_tasks = points.rdd.getNumPartitions()
-    cells = points.mapInArrow(condense_task, points.schema)
-    while n_tasks > 1:
-        n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        gathered = cells.repartition(n_tasks, *names) if n_tasks > 1 else cells.repartition("group_no")
-        cells = gathered.mapInArrow(condense_task, points.schema)
-    return cells
-
-
-def _finalists(cells: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list[_Run]:
-    """Settle every start on the summary, and keep the promising ones that differ from each other."""
-    trials, seed = list(product(ks, range(settings.starts))), settings.seed
-
-    def start_run(key: tuple[pa.Scalar, ...], summary: pa.Table) -> pa.Table:
-        run_no = key[0].as_py()
-        k, start = trials[run_no % len(trials)]
-        positions = as_positions(summary["latitude"], summary["longitude"]).round(_PLACES)
-        random = np.random.default_rng([seed, start])
-        centres, summary_cost = settled_centres(positions, summary["n_points"].to_numpy(), k, random)
-        return pa.table({"cost": [summary_cost], "run_no": [run_no], "centres": [centres.tolist()]})
-
-    first_run = F.col("group_no").cast("int") * len(trials)
-    started = (
-        cells.withColumn("run_no", F.explode(F.sequence(first_run, first_run + len(trials) - 1)))
-        .repartitionById(cells.sparkSession.sparkContext.defaultParallelism, "run_no")
-        .groupBy("run_no")
-        .applyInArrow(start_run, "cost double, run_no bigint, centres array<array<double>>")
-    )
-    runs, least_cost = {}, {}
-    for summary_cost, run_no, centres in sorted(started.collect()):
-        group_no, (k, _) = run_no // len(trials), trials[run_no % len(trials)]
-        if summary_cost <= FINALIST_MARGIN * least_cost.setdefault((group_no, k), summary_cost):
-            run = _Run(group_no, k, _in_order(np.array(centres)))
-            runs[group_no, k, run.centres.tobytes()] = run
-    return list(runs.values())
+    seeded = [
+        run._replace(centres=_spread_out(run.centres, tallies[:, 0], run.k, np.random.default_rng([seed, run.start])))
+        for run, tallies in _tally_runs(places, [run for run in runs if len(run.centres)])
+    ]
+    return [_step(run, tallies, -np.inf) for run, tallies in _tally_runs(places, seeded)]
+
 
+def _n_draws(run: Run) -> int:
+    return max(run.k, FEWEST_DRAWS)
 
-def _tally_runs(points: DataFrame, runs: list[_Run]) -> list[np.ndarray]:
+
+def _draw_runs(places: DataFrame, runs: list[Run], entropy: list[int]) -> dict[int, list[tuple[float, float]]]:
+    """One pass over the points that draws more candidates for every run. Each task emits only its own winners."""
+    runs_of = defaultdict(list)
+    for run_no, run in enumerate(runs):
+        salt = np.random.default_rng([*entropy, run.start]).integers(2**63)
+        runs_of[run.group_no].append((run_no, run.centres, _n_draws(run), salt))
+    names = ["run_no", "n_draws", "time", "latitude", "longitude"]
+
+    def draw_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group_no, positions, weights in by_group(batches):
+            for run_no, chosen, n_draws, salt in runs_of[group_no]:
+                won = draw(positions, weights, chosen, n_draws, salt)
+                yield pa.record_batch([np.full(len(won), run_no), np.full(len(won), n_draws), *won.T], names=names)
+
+    raced = places.mapInArrow(draw_task, "run_no long, n_draws long, time double, latitude double, longitude double")
+    rank = F.row_number().over(Window.partitionBy("run_no").orderBy("time", "latitude", "longitude"))
+    # The literal limit is the one that Spark applies before the shuffle too.
+    winners = raced.withColumn("rank", rank).where(f"rank <= {max(map(_n_draws, runs))} AND rank <= n_draws")
+    drawn = defaultdict(list)
+    for run_no, *position in sorted(winners.select("run_no", "latitude", "longitude").collect()):
+        drawn[run_no].append(position)
+    return drawn
+
+
+def _spread_out(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Try a few candidates for each seed, far and heavy ones first, and keep the one that helps most."""
+    chosen, gaps, odds = [], np.full(len(candidates), _FAR), weights
+    while len(chosen) < k and odds.any():
+        tried = random.choice(len(candidates), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        trial_gaps = np.minimum(gaps, [squared_distances(candidates, place) for place in candidates[tried]])
+        best = (trial_gaps @ weights).argmin()
+        chosen.append(tried[best])
+        gaps = trial_gaps[best]
+        odds = weights * gaps
+    return candidates[chosen]
+
+
+def _tally_runs(places: DataFrame, runs: list[Run]) -> list[tuple[Run, np.ndarray]]:
     """One pass over the points that gives the ``tally`` of every run. Each task emits one row per centre."""
     runs_of = defaultdict(list)
     for run_no, run in enumerate(runs):
         runs_of[run.group_no].append((run_no, run.centres))
-    amounts = ["weight", "latitude_sum", "longitude_sum", "cost"]
+    amounts = ["weight", "north", "east", "cost"]
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
@@ -244,12 +240,12 @@ def _tally_runs(points: DataFrame, runs: list[_Run]) -> list[np.ndarray]:
             yield pa.record_batch([*keys, *run_sums.T], names=["run_no", "centre_no", *amounts])
 
     schema = "run_no bigint, centre_no bigint, " + ", ".join(f"{name} double" for name in amounts)
-    summed = points.mapInArrow(tally_task, schema).groupBy("run_no", "centre_no").sum(*amounts)
+    summed = places.mapInArrow(tally_task, schema).groupBy("run_no", "centre_no").sum(*amounts)
     tallies = [np.zeros((len(run.centres), len(amounts))) for run in runs]
-    for run_no, centre_no, *sums in summed.collect():
+    for run_no, centre_no, *sums in summed.collect() if runs else ():
         tallies[run_no][centre_no] = sums
-    return tallies
+    return list(zip(runs, tallies, strict=True))
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:
-    return np.unique(centres.round(_PLACES), axis=0)
+    return np.unique([[round(value, _PLACES) for value in centre] for centre in centres.tolist()], axis=0)

@@ -16,18 +16,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Positions meet the centres in tiles of this many, which fit the processor's cache.
 _TILE = 16_384
-_MOST_STEPS = 300
 _BATCHES_PER_PORTION = 16
-# The quadtree of ``condense`` is nearly even within this many degrees of the origin and logarithmic beyond, so
-# that absurd coordinates, which nothing has ruled out, still fall into cells of their own.
-_EVEN_REACH = 256.0
-# Coordinates are taken to be no larger than this, so that their squares stay finite.
-_LARGEST_COORDINATE = 1e100
+# Any finite coordinate times this power of two has a finite square.
+_SHRINK = 2.0**-600
+# The multipliers of the SplitMix64 hash.
+_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
     """Two Arrow columns as one array of positions."""
-    return np.column_stack([latitude.to_numpy(), longitude.to_numpy()]).clip(-_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+    return np.column_stack([latitude.to_numpy(), longitude.to_numpy()])
 
 
 def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -40,106 +38,53 @@ def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
 
 
 def squared_distances(positions: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """The squared distance from each position to one centre."""
-    north, east = positions[:, 0] - centre[0], positions[:, 1] - centre[1]
-    north *= north
-    east *= east
-    return np.add(north, east, out=north)
+    """The squared distance from each position to one centre; infinite if it is too large for a double."""
+    with np.errstate(over="ignore"):
+        north, east = positions[:, 0] - centre[0], positions[:, 1] - centre[1]
+        north *= north
+        east *= east
+        return np.add(north, east, out=north)
 
 
 def nearest(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of each position's nearest centre, the lowest on a tie, and the squared distance to it."""
-    positions = np.asfortranarray(positions)
-    labels, least = np.zeros(len(positions), np.intp), np.full(len(positions), np.inf)
-    for start in range(0, len(positions), _TILE):
-        tile = slice(start, start + _TILE)
-        for label, centre in enumerate(centres):
-            squared = squared_distances(positions[tile], centre)
-            np.putmask(labels[tile], squared < least[tile], label)
-            np.minimum(least[tile], squared, out=least[tile])
+    labels, least = _scan(np.asfortranarray(positions), centres)
+    if (remote := np.isinf(least)).any():
+        labels[remote] = _scan(positions[remote] * _SHRINK, centres * _SHRINK)[0]
     return labels, least
 
 
 def tally(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the positions nearest to it: weight, weighted latitude, weighted longitude and cost."""
+    """Per centre, over the positions nearest to it: weight, weighted offsets north and east of it, and cost."""
     labels, squared = nearest(positions, centres)
-    amounts = (weights, weights * positions[:, 0], weights * positions[:, 1], weights * squared)
-    return np.column_stack([np.bincount(labels, amount, len(centres)) for amount in amounts])
-
-
-def means(tallies: np.ndarray) -> np.ndarray:
-    """The mean position behind each non-empty row of a ``tally``."""
-    occupied = tallies[tallies[:, 0] > 0]
-    return occupied[:, 1:3] / occupied[:, :1]
-
-
-def largest_move(before: np.ndarray, after: np.ndarray) -> float:
-    """How far any centre has moved, not counting differences in the last digits."""
-    moves = np.where(np.isclose(after, before, rtol=1e-12, atol=0), 0, after - before)
-    return float(np.hypot(*moves.T).max())
+    north, east = (positions - centres.take(labels, axis=0)).T
+    return np.column_stack([np.bincount(labels, weights * each, len(centres)) for each in (1, north, east, squared)])
 
 
-def cost(tallies: np.ndarray) -> float:
-    """The weighted sum of squared distances in a ``tally``."""
-    return float(tallies[:, 3].sum())
+def draw(positions: np.ndarray, weights: np.ndarray, chosen: np.ndarray, n: int, salt: int) -> np.ndarray:
+    """The ``n`` winners of a race, as rows of finishing time, latitude and longitude.
 
-
-def condense(positions: np.ndarray, weights: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge weighted positions into at most ``n_cells``, each at the exact mean of what it holds.
-
-    The cells are those of a quadtree that is cut where weight times area is greatest, so they are small where
-    customers crowd, and a remote position keeps one of its own. Along the Z-order curve a cell is a run of
-    positions, and the gap between two neighbours is where the smallest cell that holds both is cut.
+    A position's time is exponential at the rate of its weight times its squared distance from those chosen before,
+    so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
     """
-    codes = _z_order(positions)
-    order = codes.argsort()
-    codes, positions, weights = codes[order], positions[order], weights[order]
-    inner_bits = codes[:-1] ^ codes[1:]
-    for shift in (1, 2, 4, 8, 16, 32):
-        inner_bits |= inner_bits >> shift
-    weight_before = np.concatenate([[0], weights.cumsum()])
-    first, last = codes.searchsorted(codes[1:] & ~inner_bits), codes.searchsorted(codes[1:] | inner_bits, "right")
-    worth = np.maximum(weight_before[last] - weight_before[first], weights[1:]) * inner_bits
-    cuts = np.argsort(-worth, kind="stable")[: min(n_cells - 1, np.count_nonzero(worth))]
-    starts = np.concatenate([[0], np.sort(cuts) + 1])
-    cell_weights = np.add.reduceat(weights, starts)
-    return np.add.reduceat(positions * weights[:, None], starts) / cell_weights[:, None], cell_weights
-
-
-def settled_centres(
-    positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """At most ``k`` centres for a summary and their cost: greedy k-means++, then Lloyd's steps until nothing moves."""
-    order = np.lexsort(positions.T)
-    positions, weights = np.asfortranarray(positions[order]), weights[order]
-    centres = _spread_out(positions, weights, k, random)
-    for _ in range(_MOST_STEPS):
-        tallies = tally(positions, weights, centres)
-        centres, before = means(tallies), centres
-        if np.array_equal(centres, before):
-            break
-    return centres, cost(tallies)
-
-
-def _z_order(positions: np.ndarray) -> np.ndarray:
-    """Each position's place on the Z-order curve: its two coordinates in 31 bits each, interleaved."""
-    bits = (np.arcsinh(positions / _EVEN_REACH) * 2**26 + 2**30).clip(0, 2**31 - 1).astype(np.int64)
-    for shift in (16, 8, 4, 2, 1):
-        alternate_runs = (2**64 - 1) // (2**shift + 1)
-        bits = (bits | bits << shift) & alternate_runs
-    return bits[:, 0] << 1 | bits[:, 1]
-
-
-def _spread_out(positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Draw a few candidates for each centre, far and heavy positions first, and keep the one that helps most."""
-    chosen, gaps, odds = [], np.full(len(positions), np.inf), weights
-    while len(chosen) < k and odds.any():
-        cumulative = odds.cumsum()
-        draws = random.random(2 + int(np.log(k)) if chosen else 1) * cumulative[-1]
-        candidates = cumulative.searchsorted(draws, "right").clip(max=len(positions) - 1)
-        trial_gaps = np.minimum(gaps, [squared_distances(positions, place) for place in positions[candidates]])
-        best = (trial_gaps @ weights).argmin()
-        chosen.append(candidates[best])
-        gaps = trial_gaps[best]
-        odds = weights * gaps
-    return positions[chosen]
+    luck = np.full(len(positions), salt, np.uint64)
+    for coordinate in positions.T:
+        luck ^= coordinate.view(np.uint64)
+        for mixer in _MIXERS:
+            luck = (luck ^ (luck >> 30)) * mixer
+    rates = weights * nearest(positions, chosen)[1] if len(chosen) else weights
+    running = rates > 0
+    times = -np.log(((luck[running] >> 12) + 0.5) / 2**52) / rates[running]
+    first = np.flatnonzero(times <= np.partition(times, n - 1)[n - 1]) if len(times) > n else slice(None)
+    return np.column_stack([times[first], positions[running][first]])
+
+
+def _scan(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    labels, least = np.zeros(len(positions), np.intp), np.full(len(positions), np.inf)
+    for start in range(0, len(positions), _TILE):
+        tile = slice(start, start + _TILE)
+        for label, centre in enumerate(centres):
+            squared = squared_distances(positions[tile], centre)
+            np.putmask(labels[tile], squared < least[tile], label)
+            np.minimum(least[tile], squared, out=least[tile])
+    return labels, least

@@ -5,24 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from depotlens.functions.geometry import mean_position, squared_distance_to_centre
 from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
 from depotlens.operators.cleaning import distinct_rows, with_numbers, with_zip
-from depotlens.operators.frames import materialize, materialize_if_large, materialize_summary, union_all, with_figures
+from depotlens.operators.frames import materialize, union_all, with_figures
 from depotlens.operators.geocoding import COORDINATES, in_a_region, positions, region_areas
-from depotlens.operators.joins import join_lookup
-from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_centres, summarize
+from depotlens.operators.joins import StaticLookup, join_lookup
+from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_centres
+from depotlens.operators.nearest import with_nearest_site
 from depotlens.shop import Shop
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP
 from depotlens.streaming.runtime import Destination
 
-SUMMARY_COLUMNS = "latitude double, longitude double, n_points double"
+ZIP_BUCKETS = 32
+# A batch with at most this many zips names them in the scan of the positions, which then skips the rest.
+MOST_LISTED_ZIPS = 2_000
+# Earlier points are remembered in this many directions around each centre, at each doubling of the squared distance.
+SECTORS = 8
+MEMORY_COLUMNS = (
+    "cluster_id int, centre_lat double, centre_lng double, n_points bigint, latitude double, longitude double"
+)
 
 
-def keep_zip_centroids(geolocation: DataFrame, destination: Destination, n_buckets: int = 8) -> StreamingQuery:
+def keep_zip_centroids(
+    geolocation: DataFrame, destination: Destination, n_buckets: int | None = None
+) -> StreamingQuery:
     """Keep each zip's mean position and its counts of valid and invalid rows, in a table divided by ``zip_bucket``.
 
-    A batch rewrites only the buckets in which a zip changed. Their number must stay the same for a table's life.
+    A batch rewrites only the buckets in which a zip changed, so choose several times as many as a batch has zips.
+    Their number is fixed at the first start.
     """
+    n_buckets = destination.fixed(geolocation.sparkSession, "n_buckets", n_buckets, lambda: ZIP_BUCKETS)
     rows = with_zip(distinct_rows(geolocation), GEOLOCATION_ZIP).where(F.col("zip").isNotNull())
     latitude, longitude = map(F.col, COORDINATES)
     is_valid = latitude.isNotNull() & longitude.isNotNull()
@@ -40,15 +53,23 @@ def keep_zip_centroids(geolocation: DataFrame, destination: Destination, n_bucke
 
 
 def keep_region_sizes(
-    customers: DataFrame, shop: Shop, destination: Destination, policy: SitePolicy = DEFAULT_POLICY
+    customers: DataFrame,
+    shop: Shop,
+    destination: Destination,
+    policy: SitePolicy = DEFAULT_POLICY,
+    *,
+    history: Shop | None = None,
 ) -> StreamingQuery:
-    """Keep each region's distinct customers, their share of all located ones, and the size tier that follows."""
+    """Keep each region's distinct customers, their share of all located ones, and the size tier that follows.
+
+    Zips that are hot among the customers of an optional ``history`` are split over several tasks.
+    """
     # Every zip also stands under the null region, which so holds the total.
     own_and_all = F.explode(F.array("region", F.lit(None))).alias("region")
-    zip_regions = materialize(region_areas(shop).select("zip", own_and_all).distinct())
+    zip_regions = region_areas(shop).select("zip", own_and_all).distinct()
     addresses = with_zip(customers, CUSTOMER_ZIP).dropna(subset="customer_id")
-    located = join_lookup(addresses, zip_regions, "zip", census=shop.census("customers"))
-    memberships = located.select("customer_id", "region").dropDuplicates()
+    located = StaticLookup(zip_regions, "zip", history and history.census("customers")).join(addresses)
+    memberships = distinct_rows(located.select("customer_id", "region"))
 
     def sized(counts: DataFrame) -> DataFrame:
         everyone = counts.where(F.col("region").isNull()).select(F.col("customer_count").alias("located_customers"))
@@ -69,21 +90,31 @@ def keep_cluster_centres(
 ) -> StreamingQuery:
     """Keep up to ``k`` proposed warehouse centres.
 
-    Each batch adds its new points to a summary of bounded size, and the centres are fitted to that.
-    Earlier customers are never read again, yet the first arrivals cannot trap the centres where they were.
+    Every batch is clustered anew: all of its own points, together with the weight and mean of the earlier points in
+    each sector and ring of each cluster. Earlier customers are never read again, yet the first arrivals cannot trap
+    the centres where they were.
     """
-    recorded = materialize(positions(shop).drop("region"))
+    recorded = materialize(positions(shop).drop("region").orderBy("zip", "latitude", "longitude"))
+
+    def absorb(memory: DataFrame, addresses: DataFrame) -> DataFrame:
+        arrived = points_of(addresses, recorded)
+        points = materialize(union_all([memory, arrived]).select("latitude", "longitude", "n_points"))
+        labelled = with_nearest_site(points, fit_centres(points, k, settings), "cluster_id")
+        bearing = F.atan2(F.col("latitude") - F.col("centre_lat"), F.col("longitude") - F.col("centre_lng"))
+        sector, ring = F.floor(bearing / (2 * F.pi()) * SECTORS), F.floor(F.log2(squared_distance_to_centre()))
+        cells = labelled.groupBy("cluster_id", "centre_lat", "centre_lng", sector, ring)
+        return cells.agg(*mean_position()).select(*memory.columns)
 
-    def absorb(summary: DataFrame, addresses: DataFrame) -> DataFrame:
-        weights = materialize_summary(addresses.groupBy("zip").agg(F.count("*").alias("n_points")))
-        arrived = join_lookup(recorded, weights, "zip").drop("zip")
-        return summarize(union_all([summary, materialize_if_large(arrived, weights)]), settings.summary_size(k))
+    def centres(memory: DataFrame) -> DataFrame:
+        return memory.selectExpr("cluster_id", "centre_lat AS latitude", "centre_lng AS longitude").distinct()
 
     new_addresses = with_zip(distinct_rows(customers), CUSTOMER_ZIP).select("zip")
-    return destination.fold(
-        new_addresses,
-        "append",
-        StructType.fromDDL(SUMMARY_COLUMNS),
-        absorb,
-        lambda summary: fit_centres(summary, k, settings),
-    )
+    return destination.fold(new_addresses, "append", StructType.fromDDL(MEMORY_COLUMNS), absorb, centres)
+
+
+def points_of(addresses: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The weighted points of a batch of addresses, from positions that are stored in the order of their zips."""
+    weights = materialize(addresses.dropna().groupBy("zip").agg(F.count("*").alias("n_points")))
+    zips = [str(row.zip) for row in weights.take(MOST_LISTED_ZIPS + 1)]
+    wanted = recorded if len(zips) > MOST_LISTED_ZIPS else recorded.where(f"zip IN ({', '.join(zips) or 'NULL'})")
+    return join_lookup(wanted, weights, "zip", census=recorded)
