@@ -1,6 +1,13 @@
 """Marketplace logistics analytics on Spark: cleaning, delivery times, demand and warehouse placement."""
 
-from depotlens.errors import CoverageError, DepotlensError, MissingColumnError, PublishError
+from depotlens.errors import (
+    ConvergenceError,
+    CoverageError,
+    DepotlensError,
+    MalformedFileError,
+    MissingColumnError,
+    PublishError,
+)
 from depotlens.functions.sizing import SitePolicy
 from depotlens.operators.allocation import Allocation, allocate
 from depotlens.operators.clusters import Clusters
@@ -8,7 +15,7 @@ from depotlens.operators.kmeans import KMeansSettings
 from depotlens.operators.reporting import Metrics, measure
 from depotlens.plans.etl import analyse, run_etl
 from depotlens.session import build_session
-from depotlens.shop import Shop
+from depotlens.shop import Shop, TimeFormats
 from depotlens.sources.documents import DocumentStore
 from depotlens.sources.export_lines import ExportFiles
 from depotlens.sources.order_table import OrderTable
@@ -17,17 +24,20 @@ from depotlens.sources.scratch import scratch_scope
 __all__ = [
     "Allocation",
     "Clusters",
+    "ConvergenceError",
     "CoverageError",
     "DepotlensError",
     "DocumentStore",
     "ExportFiles",
     "KMeansSettings",
+    "MalformedFileError",
     "Metrics",
     "MissingColumnError",
     "OrderTable",
     "PublishError",
     "Shop",
     "SitePolicy",
+    "TimeFormats",
     "allocate",
     "analyse",
     "build_session",

@@ -23,14 +23,14 @@ from depotlens.plans import (
     storage,
 )
 from depotlens.session import build_session
-from depotlens.shop import Shop
+from depotlens.shop import Shop, TimeFormats
 from depotlens.sources import files
 from depotlens.sources.documents import DocumentStore
 from depotlens.sources.schemas import TABLES
 from depotlens.sources.scratch import scratch_scope
 from depotlens.streaming import geography as arriving_places
 from depotlens.streaming import orders as arriving_orders
-from depotlens.streaming.runtime import Destination, read_arrivals
+from depotlens.streaming.runtime import Destination, read_arrivals, read_arrived
 
 # Each streaming job, with the tables whose arriving files it follows.
 STREAMS = {
@@ -76,18 +76,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {name: files.child(options.input, f"{name}.csv") for name in TABLES} | dict(options.table)
     store = DocumentStore(spark, options.output, options.format, dict(options.option))
-    published = etl.run_etl(spark, paths, store, options.clusters, infer_types=options.infer_types)
+    formats = TimeFormats(options.time_format, options.indicator_date_format)
+    reading = {"infer_types": options.infer_types, "pad_short": options.pad_short, "formats": formats}
+    published = etl.run_etl(spark, paths, store, options.clusters, **reading)
     for collection, n_documents in published.items():
         print(f"{collection:22}{n_documents:>14,}")
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    with scratch_scope(spark):
+    with scratch_scope(spark) as scope:
         result = jobs()[options.name](spark, options.data, **{name: _value(text) for name, text in options.set})
         if options.output:
             result.write.save(options.output, options.format)
         else:
             result.show(options.rows, truncate=60)
+    for path in scope.kept:
+        print(f"also written: {path}")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,8 +101,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         if not options.data:
             raise DepotlensError(f"{options.name} needs --data for its static tables")
         inputs.append(Shop.from_parquet(spark, options.data))
+    arguments = {name: _value(text) for name, text in options.set}
+    if "history" in inspect.signature(job).parameters:
+        arguments["history"] = Shop(spark, lambda name: read_arrived(spark, name, files.child(options.inbox, name)))
     with scratch_scope(spark):
-        job(*inputs, Destination(options.output, options.checkpoint, options.interval)).awaitTermination()
+        job(*inputs, Destination(options.output, options.checkpoint, options.interval), **arguments).awaitTermination()
 
 
 def _value(text: str) -> object:
@@ -127,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder of orders.csv, customers.csv and so on")
     run.add_argument("--table", metavar="NAME=PATH", help="read one table from another path", **pairs)
     run.add_argument("--infer-types", action="store_true", help="read undeclared numeric columns as numbers")
+    run.add_argument("--pad-short", action="store_true", help="fill up records that lack their last fields with nulls")
+    patterns = {"metavar": "PATTERN", "action": "append", "default": []}
+    run.add_argument("--time-format", help="a further Spark datetime pattern for order times", **patterns)
+    run.add_argument("--indicator-date-format", help="a pattern for indicator dates, on any day of a month", **patterns)
     run.add_argument("--output", required=True, help="the folder of the collections, which are replaced")
     run.add_argument("--clusters", type=int, help="the number of clusters; automatic by default")
     run.add_argument("--format", default="json", help="the format of the collections (default: json)")
@@ -150,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the folder of the job's progress and state")
     stream.add_argument("--interval", help="such as '5 minutes'; without one, the job catches up and stops")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes from a table")
+    stream.add_argument("--set", metavar="NAME=VALUE", help="a further argument of the job's function", **pairs)
     stream.set_defaults(execute=_stream)
 
     commands.add_parser("list", help="list the jobs")

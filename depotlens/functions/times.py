@@ -1,5 +1,7 @@
 """Zoneless times. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ def parse_time(text: Column) -> Column:
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: Column, patterns: Sequence[str]) -> Column:
+    """The time that the text names by the first of some Spark datetime patterns that fits it, or null."""
+    attempts = [
+        F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+        for pattern in patterns
+    ]
+    return F.coalesce(*attempts)
+
+
 def time_fault(text: Column) -> Column:
     """Why a text is no time: 'empty', 'layout' or 'impossible'. Null for valid and for missing text."""
     return (

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,12 +12,14 @@ from depotlens.errors import CoverageError
 from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
 from depotlens.operators.clusters import Clusters, customer_share
 from depotlens.operators.demand import product_demand, top_products
-from depotlens.operators.frames import concurrently, materialize, materialize_summary
+from depotlens.operators.frames import concurrently, materialize, materialize_summary, union_all
 from depotlens.operators.geocoding import weighted_points
+from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, choose_cluster_count, fit_centres
 from depotlens.operators.nearest import with_nearest_site
 from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
+from depotlens.sources.results import deliver
 
 CLUSTERING_METHOD = "KMeans"
 
@@ -69,13 +71,13 @@ class Allocation:
     def log(self) -> DataFrame:
         """The audit of each cluster with demand: its centre, trimmed points, customers and split decision."""
         clusters, key = self.clusters, self.clusters.key
-        outliers = clusters.marked_points.where("is_outlier").groupBy(key).agg(F.sum("n_points").alias("n_outliers"))
-        return clusters.active.join(outliers, key, "left").select(
+        outliers = clusters.zip_parts.groupBy(key).agg(F.sum("n_outliers").alias("outliers_removed"))
+        return clusters.active.join(outliers, key).select(
             key,
             "n_points",
             F.col("latitude").alias("lat_mean"),
             F.col("longitude").alias("lon_mean"),
-            F.zeroifnull("n_outliers").alias("outliers_removed"),
+            "outliers_removed",
             F.col("customer_count").alias("total_customers"),
             _density_ratio(),
             F.when(F.col("needs_split"), clusters.policy.split_into).otherwise(0).alias("subclusters"),
@@ -83,17 +85,28 @@ class Allocation:
 
     @property
     def catchments(self) -> DataFrame:
-        """Per ``warehouse_id`` and ``zip``: the ``n_points`` of that postal area which the warehouse serves."""
-        undivided = self.clusters.kept_points(self.clusters.active.where("NOT needs_split"))
-        served = undivided.unionByName(self.divided_points, allowMissingColumns=True)
-        return served.groupBy(self._warehouse_id(), "zip").agg(F.sum("n_points").alias("n_points"))
+        """Per ``warehouse_id`` and ``zip``: the ``n_points`` that the site serves there, and whether it ``is_primary``.
 
-    def report(self) -> None:
-        """Log, at INFO level, each cluster's audit row and the number of sites in each size tier."""
+        A site serves the points that it was placed for. Outliers, and the points of clusters without a site, go to
+        the nearest one. A zip's primary site serves most of its points, and has the lowest id of those that do.
+        """
+        clusters, key = self.clusters, self.clusters.key
+        decisions = clusters.active.select(key, "needs_split")
+        points = join_lookup(clusters.marked_points, decisions, key, "left", census=clusters.points)
+        own = union_all([points.where("NOT (is_outlier OR needs_split)"), self.divided_points])
+        others = with_nearest_site(points.where("is_outlier OR needs_split IS NULL"), self.sites, "warehouse_id")
+        served = union_all([own.select(self._warehouse_id(), "zip", "n_points"), others])
+        areas = served.groupBy("warehouse_id", "zip").agg(F.sum("n_points").alias("n_points"))
+        place = F.row_number().over(Window.partitionBy("zip").orderBy(F.desc("n_points"), "warehouse_id"))
+        return areas.withColumn("is_primary", place == 1)
+
+    def report(self, target: str | None = None) -> None:
+        """Write the ``cluster_log`` and the ``sizes`` into a folder, and repeat them in the log at INFO level."""
+        sizes, log = deliver(target, "allocation", sizes=self.sizes, cluster_log=self.log)
         if logger.isEnabledFor(logging.INFO):
-            for entry in self.log.toLocalIterator():
+            for entry in log.toLocalIterator():
                 logger.info("cluster audit: %s", entry.asDict())
-            sizes = self.sizes.first()
+            sizes = sizes.first()
             logger.info("proposed %d small, %d medium and %d large sites", sizes.n_small, sizes.n_medium, sizes.n_large)
 
     def _top_items(self, members: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from depotlens.functions.statistics import total
 from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.demand import buyers
 from depotlens.operators.frames import materialize, materialize_summary
-from depotlens.operators.geocoding import areas, as_centres, in_a_region, weighted_points
+from depotlens.operators.geocoding import as_centres, in_a_region, weighted_points
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.quantiles import weighted_quantile
 from depotlens.shop import Shop
@@ -72,6 +72,20 @@ class Clusters:
         measured = ringed.select(*self.points.columns, distance_to_centre().alias("distance"), "radius")
         return measured.withColumn("is_outlier", F.col("distance") > F.col("radius") + _ROUNDING_SLACK)
 
+    @cached_property
+    def zip_parts(self) -> DataFrame:
+        """Per ``zip`` and cluster: ``n_positions`` and their mean, ``n_outliers``, and if any point ``is_kept``."""
+        is_outlier = F.col("is_outlier")
+        return materialize(
+            self.marked_points.groupBy("zip", self.key).agg(
+                F.count("*").alias("n_positions"),
+                F.avg("latitude").alias("latitude"),
+                F.avg("longitude").alias("longitude"),
+                total(F.when(is_outlier, F.col("n_points"))).alias("n_outliers"),
+                F.bool_or(~is_outlier).alias("is_kept"),
+            )
+        )
+
     @cached_property
     def density(self) -> DataFrame:
         """The ``centres`` of clusters with customers, their ``customer_count`` after trimming, and ``needs_split``.
@@ -90,7 +104,7 @@ class Clusters:
     @cached_property
     def members(self) -> DataFrame:
         """The ``Cohorts.positions`` within each cluster, outliers included."""
-        return self.cohorts.positions(areas(self.points, self.key), self.key)
+        return self.cohorts.positions(self.zip_parts, self.key)
 
     def kept_points(self, clusters: DataFrame) -> DataFrame:
         """The points that trimming leaves in some of the clusters."""
@@ -102,9 +116,8 @@ class Clusters:
 
         It also stands once under the null cluster, so that one shuffle gives the overall total as well.
         """
-        zip_parts = self.marked_points.groupBy("zip", self.key).agg(F.bool_or(~F.col("is_outlier")).alias("is_kept"))
         return (
-            self.cohorts.in_areas(zip_parts)
+            self.cohorts.in_areas(self.zip_parts)
             .withColumn(self.key, F.explode(F.array(self.key, F.lit(None))))
             .groupBy(self.key, "cohort", "n_customers")
             .agg(F.bool_or("is_kept").alias("is_kept"))

@@ -20,7 +20,7 @@ class Cohorts:
 
     def __init__(self, shop: Shop):
         self.shop = shop
-        addresses = shop.customers.dropna(subset=["customer_id", "zip"])
+        addresses = shop.addresses.dropna()
         customers = materialize_if_large(
             addresses.groupBy("customer_id").agg(F.when(F.count("*") == 1, F.max("zip")).alias("only_zip")),
             shop.census("customers"),

@@ -51,7 +51,7 @@ def region_areas(shop: Shop) -> DataFrame:
 
 def addresses_per_zip(shop: Shop) -> DataFrame:
     """Per ``zip``: its ``n_addresses``, the distinct customer rows with or without an id."""
-    return shop.customers.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.count("*").alias("n_addresses"))
+    return shop.addresses.groupBy("zip").agg(F.count("*").alias("n_addresses"))
 
 
 def weighted_points(shop: Shop) -> DataFrame:

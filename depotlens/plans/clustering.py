@@ -22,7 +22,7 @@ from depotlens.operators.kmeans import (
 from depotlens.operators.nearest import relocate_sites, with_nearest_site
 from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
-from depotlens.sources.scratch import new_folder
+from depotlens.sources.scratch import kept_folder
 
 
 def geo_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SETTINGS.seed) -> DataFrame:
@@ -38,7 +38,7 @@ def geo_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SETTINGS.
 def geo_kmeans_labels(spark: SparkSession, data_dir: str, n_clusters: int = 40, model: str | None = None) -> DataFrame:
     """Fit a clustering, save its centres in the new folder ``model``, and label every customer position from there."""
     points = _stored_points(spark, data_dir)
-    model = model or new_folder(spark, "model")
+    model = model or kept_folder(spark, "model")
     centres = fit_centres(points, choose_cluster_count(points, n_clusters))
     centres.write.parquet(model)
     places = points.groupBy("latitude", "longitude").agg(F.sum("n_points").alias("n_points"))
@@ -97,10 +97,15 @@ def split_dense_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def allocate_warehouses(spark: SparkSession, data_dir: str, n_clusters: int | None = None) -> DataFrame:
-    """The proposed warehouse sites, each with a size, a delivery gain and the products to stock first."""
+def allocate_warehouses(
+    spark: SparkSession, data_dir: str, n_clusters: int | None = None, target: str | None = None
+) -> DataFrame:
+    """The proposed warehouse sites, each with a size, a delivery gain and the products to stock first.
+
+    The ``cluster_log`` and the numbers of sites by size, ``sizes``, are written into ``target``.
+    """
     allocation = allocate(Shop.from_parquet(spark, data_dir), n_clusters)
-    allocation.report()
+    allocation.report(target)
     return allocation.warehouses.drop("cluster_id", "sub_cluster")
 
 
@@ -115,7 +120,7 @@ def allocate_region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | None = None) -> DataFrame:
-    """The postal areas that each proposed warehouse serves, for routing orders to the sites."""
+    """The postal areas that each proposed warehouse serves, with one primary site per area for routing orders."""
     return allocate(Shop.from_parquet(spark, data_dir), n_clusters).catchments
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from depotlens.operators.allocation import CLUSTERING_METHOD, allocate, customers_per_warehouse
 from depotlens.operators.frames import concurrently, materialize, with_figures
 from depotlens.operators.reporting import measure, result_document, shop_totals
-from depotlens.shop import Shop
+from depotlens.shop import USUAL_FORMATS, Shop, TimeFormats
 from depotlens.sources import files
 from depotlens.sources.csv_files import CsvPaths, listed
 from depotlens.sources.documents import DocumentStore
+from depotlens.sources.results import deliver
 from depotlens.sources.schemas import TABLES
 from depotlens.sources.scratch import new_folder, scratch_scope
 
@@ -28,17 +29,21 @@ def run_etl(
     n_clusters: int | None = None,
     *,
     infer_types: bool = False,
+    pad_short: bool = False,
+    formats: TimeFormats = USUAL_FORMATS,
 ) -> dict[str, int]:
     """Load and clean the CSV files, analyse them, and replace eight collections. Returns each one's document count.
 
     Everything is computed before anything is published, so a run that fails on the way leaves the collections
     as they were. A failed write raises ``PublishError``. With ``infer_types``, undeclared columns that hold only
-    numbers are published as numbers.
+    numbers are published as numbers. With ``pad_short``, records that lack their last fields get nulls there.
+    ``formats`` lets the analysis read times in other layouts; they are published as they were written.
     """
     store = output if isinstance(output, DocumentStore) else DocumentStore(spark, os.fspath(output))
     _refuse_to_overwrite(paths, store)
     with scratch_scope(spark):
-        shop = Shop.from_csv(spark, paths, infer_types=infer_types).store_cleaned(new_folder(spark, "cleaned"))
+        exported = Shop.from_csv(spark, paths, infer_types=infer_types, pad_short=pad_short)
+        shop = exported.with_formats(formats).store_cleaned(new_folder(spark, "cleaned"))
         document = materialize(analyse(shop, n_clusters))
         return store.publish({**shop.cleaned_tables(), RESULTS_COLLECTION: document})
 
@@ -71,9 +76,15 @@ def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run's headline figures in one row: totals, delivery statistics, indicator correlations and order trend."""
-    return measure(Shop.from_parquet(spark, data_dir)).headline()
+def metrics_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A run's headline figures in one row: totals, delivery statistics, indicator correlations and order trend.
+
+    The ``report`` with its UTC ``timestamp``, and the ``monthly_orders`` with indicators, are written into ``target``.
+    """
+    metrics = measure(Shop.from_parquet(spark, data_dir))
+    stamped = metrics.headline().withColumn("timestamp", F.lit(metrics.timestamp))
+    report, _ = deliver(target, "metrics", report=stamped, monthly_orders=metrics.economy.months)
+    return report.drop("timestamp")
 
 
 def _refuse_to_overwrite(paths: Mapping[str, CsvPaths], store: DocumentStore) -> None:

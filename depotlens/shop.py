@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.times import parse_time, parse_time_as
 from depotlens.operators.cleaning import clean_table, is_delivered, with_zip
-from depotlens.operators.frames import literal_frame, map_concurrently
+from depotlens.operators.frames import literal_frame, map_concurrently, materialize_if_large
 from depotlens.sources import files
 from depotlens.sources.csv_files import CsvPaths, read_csv
-from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP, SCHEMAS, TABLES
+from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP, ORDER_TIMES, SCHEMAS, TABLES
 
 _USUAL_ZIP_NAMES = {"customers": CUSTOMER_ZIP, "sellers": CUSTOMER_ZIP, "geolocation": GEOLOCATION_ZIP}
 
@@ -26,17 +28,50 @@ _OPTIONAL_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class TimeFormats:
+    """Spark datetime patterns for an export that writes times its own way. They never change the cleaned tables."""
+
+    order_times: Sequence[str] = ()
+    """Tried in turn on an order time that is not in the usual layout."""
+    indicator_dates: Sequence[str] = ()
+    """Tried in turn instead of the usual layout. A date then stands for its month, whichever day it names."""
+
+    def apply(self, name: str, table: DataFrame) -> DataFrame:
+        """A table with the text columns that these patterns concern parsed."""
+        texts = [column for column, kind in table.dtypes if kind == "string"]
+        if name == "orders" and self.order_times:
+            for time in set(ORDER_TIMES).intersection(texts):
+                text = F.col(time)
+                table = table.withColumn(time, F.coalesce(parse_time(text), parse_time_as(text, self.order_times)))
+        if name == "economic_indicators" and self.indicator_dates and "date" in texts:
+            day = parse_time_as(F.col("date"), self.indicator_dates).cast("date")
+            table = table.withColumn("date", F.trunc(day, "month"))
+        return table
+
+
+USUAL_FORMATS = TimeFormats()
+
+
 class Shop:
     """The input of every analysis. Each table is opened when it is first asked for.
 
     The properties give the cleaned tables, ready for analysis: address tables also have a ``zip`` column.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], *, is_clean: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        *,
+        is_clean: bool = False,
+        formats: TimeFormats = USUAL_FORMATS,
+    ):
         self.spark = spark
         self._open_table = cache(open_table)
-        self._is_clean = is_clean
-        self._analysed = cache(lambda name: _for_analysis(name, self.cleaned(name)))
+        self._is_clean, self._formats = is_clean, formats
+        self._analysed = cache(lambda name: _for_analysis(name, formats.apply(name, self.cleaned(name))))
+        self._census = cache(lambda name: _for_analysis(name, formats.apply(name, self.raw(name))))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Shop:
@@ -44,10 +79,10 @@ class Shop:
         return cls(spark, lambda name: spark.read.parquet(files.child(folder, f"raw_{name}.parquet")))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, paths: Mapping[str, CsvPaths], *, infer_types: bool = False) -> Shop:
-        """Tables in header CSV files. A table without a path, or whose file is missing, is empty."""
+    def from_csv(cls, spark: SparkSession, paths: Mapping[str, CsvPaths], **options: bool) -> Shop:
+        """Tables in header CSV files, read with ``read_csv``'s options. A table without a path or a file is empty."""
         _check_names(paths)
-        return cls(spark, lambda name: read_csv(spark, paths.get(name, ()), SCHEMAS[name], infer_types=infer_types))
+        return cls(spark, lambda name: read_csv(spark, paths.get(name, ()), SCHEMAS[name], **options))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Shop:
@@ -60,6 +95,10 @@ class Shop:
         """The tables that ``store_cleaned`` wrote, which need no further cleaning."""
         return cls(spark, lambda name: spark.read.parquet(files.child(folder, name)), is_clean=True)
 
+    def with_formats(self, formats: TimeFormats) -> Shop:
+        """The same tables, analysed with other patterns for their times."""
+        return Shop(self.spark, self._open_table, is_clean=self._is_clean, formats=formats)
+
     def store_cleaned(self, folder: str) -> Shop:
         """Write the cleaned tables, replacing earlier ones, so that many analyses can share one cleaning."""
 
@@ -69,7 +108,7 @@ class Shop:
             return self.spark.read.schema(table.schema).parquet(path)
 
         stored = map_concurrently(self.spark, store, TABLES)
-        return Shop(self.spark, lambda name: stored[name], is_clean=True)
+        return Shop(self.spark, lambda name: stored[name], is_clean=True, formats=self._formats)
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was given."""
@@ -85,7 +124,7 @@ class Shop:
 
     def census(self, name: str) -> DataFrame:
         """A table with all its rows and its join keys. Reading it takes no shuffle, so joins look for hot keys here."""
-        return _for_analysis(name, self.raw(name))
+        return self._census(name)
 
     def with_repeats(self, name: str) -> DataFrame:
         """A table ready for analysis but for its repeated and empty rows.
@@ -105,6 +144,12 @@ class Shop:
         """The distinct customer addresses."""
         return self._analysed("customers")
 
+    @cached_property
+    def addresses(self) -> DataFrame:
+        """``customer_id`` and ``zip`` of the distinct customer rows with a zip. A large table is deduplicated once."""
+        located = self.customers.where(F.col("zip").isNotNull()).select("customer_id", "zip")
+        return located if self._is_clean else materialize_if_large(located, self.census("customers"))
+
     @property
     def items(self) -> DataFrame:
         """The distinct order items, delivered or not."""

@@ -5,10 +5,12 @@ import json
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
-from depotlens import CoverageError, DocumentStore, PublishError, Shop, measure, run_etl
+from depotlens import DocumentStore, Shop, TimeFormats, measure, run_etl
 from depotlens.cli import main
+from depotlens.errors import CoverageError, MalformedFileError, PublishError
 from depotlens.operators.frames import literal_frame
 from depotlens.plans import delivery, economics, etl, regions
 from depotlens.sources import scratch
@@ -87,6 +89,55 @@ def test_a_run_that_cannot_locate_anyone_publishes_nothing(spark, tmp_path, outp
     assert [path.name for path in output.rglob("*")] == ["sellers", "old.json"]
 
 
+def test_a_file_that_ends_inside_a_quote_publishes_nothing(spark, tmp_path, output):
+    paths = lay_out(tmp_path)
+    # This file is corrupted for the test.
+    paths["customers"].write_text(paths["customers"].read_text().replace("c1,100,a,SP", 'c1,100,a,"SP'))
+    with pytest.raises(MalformedFileError):
+        run_etl(spark, paths, output)
+    assert [path.name for path in output.rglob("*")] == ["sellers", "old.json"]
+
+
+def test_the_command_line_reads_other_time_layouts_and_short_records_on_request(tmp_path, output):
+    indicators = [made_up.indicator_row(f"2018-0{month}-28", econ_act=month) for month in (1, 2)]
+    paths = lay_out(tmp_path, economic_indicators=indicators)
+    records = ["o1,c1,delivered,2018-01-01T23:00:00,,,2018-01-05", "o2,c2,delivered,2018-02-01 10:00:00"]
+    paths["orders"].write_text("\n".join([",".join(SCHEMAS["orders"].names), *records]))
+    formats = ["--time-format=yyyy-MM-dd'T'HH:mm:ss", "--time-format=yyyy-MM-dd", "--indicator-date-format=yyyy-MM-dd"]
+    assert main(["run", f"--input={tmp_path}", f"--output={output}", "--clusters=1", "--pad-short", *formats]) == 0
+    (result,) = documents(output / "processed_results")
+    assert result["delivery_stats"]["avg_current_delivery_days"] == 3
+    assert [month["econ_act"] for month in result["economic_analysis"]["monthly_orders_joined"]] == [1, 2]
+    assert "2018-01-01T23:00:00" in [order["order_purchase_timestamp"] for order in documents(output / "orders")]
+
+
+def test_unusable_indicator_dates_cause_a_warning_and_any_pattern_can_read_them(spark, worked_dir, caplog):
+    indicators = literal_frame(spark, [("01/02/2018", 1.0), ("01/31/2018", 2.0)], "date string, econ_act double")
+    orders = Shop.from_parquet(spark, worked_dir).raw("orders")
+    shop = Shop.from_frames(spark, orders=orders, economic_indicators=indicators)
+    month_first = measure(shop.with_formats(TimeFormats(indicator_dates=["MM/dd/yyyy"]))).economy.months
+    assert rows_of(month_first.select("year_month", "econ_act").dropna()) == [("2018-01", 1), ("2018-01", 2)]
+    assert "indicator rows" not in caplog.text
+    assert rows_of(measure(shop).economy.months.select("year_month", "econ_act").dropna()) == [("2018-02", 1)]
+    assert "1 indicator rows are not dated" in caplog.text
+
+
+def test_reports_deliver_their_further_tables(spark, worked_dir, tmp_path):
+    etl.metrics_report(spark, worked_dir, str(tmp_path))
+    economics.economic_filled_report(spark, worked_dir, str(tmp_path))
+    tables = {path.name: pd.read_parquet(path) for path in tmp_path.iterdir()}
+    age = datetime.now(timezone.utc).replace(tzinfo=None) - datetime.fromisoformat(tables["report"].timestamp[0])
+    assert timedelta(0) < age < timedelta(minutes=10)
+    assert sorted(tables["monthly_orders"].econ_act) == sorted(tables["monthly_volumes"].orders_count) == [1, 2, 3]
+    assert tables["correlations"].set_index("indicator").r["inflation"] == pytest.approx(-1)
+
+
+@pytest.mark.parametrize("job", ["ingest_orders_csv", "geo_kmeans_labels"])
+def test_a_quarantine_and_a_model_outlast_the_command_that_names_them(spark, hostile_dir, capsys, job):
+    assert main(["job", job, "--data", hostile_dir]) == 0
+    assert spark.read.parquet(capsys.readouterr().out.split("also written: ")[1].strip()).count() > 0
+
+
 def test_a_failed_write_fails_the_run(spark, tmp_path, output):
     with pytest.raises(PublishError, match="not replaced: processed_results"):
         run_etl(spark, lay_out(tmp_path), DocumentStore(spark, str(output), "csv"))

@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from depotlens import CoverageError, KMeansSettings, Shop, allocate
-from depotlens.operators import kmeans, planar
+from depotlens import ConvergenceError, CoverageError, KMeansSettings, Shop, allocate
+from depotlens.operators import kmeans
 from depotlens.operators.frames import literal_frame
 from depotlens.plans import clustering
 from depotlens.plans.demand_sql import DELIVERED_ORDER_LINES
 from depotlens.plans.regions_sql import REGION_WAREHOUSES
+from depotlens.session import temporary_settings
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -39,17 +40,11 @@ def assert_described(clusters: pd.DataFrame, positions, weights):
     assert clusters.sse.tolist() == pytest.approx(np.bincount(labels, weights * squared))
 
 
-class TestCondense:
-    def test_weight_and_mean_are_kept_within_the_budget(self):
-        random = np.random.default_rng(0)
-        positions, weights = random.normal(size=(5000, 2)) * 30, random.integers(1, 99, 5000).astype(float)
-        cells, cell_weights = planar.condense(positions, weights, 100)
-        assert len(cells) == 100 and cell_weights.sum() == weights.sum()
-        assert cell_weights @ cells == pytest.approx(weights @ positions)
-
-    def test_few_positions_are_only_merged_with_their_equals(self):
-        cells, weights = planar.condense(np.array([[1.0, 2], [-3, 4], [1, 2], [1, 2.00001]]), np.ones(4), 100)
-        assert sorted(zip(*cells.T, weights, strict=True)) == [(-3, 4, 1), (1, 2, 2), (1, 2.00001, 1)]
+def best_sellers(points: pd.DataFrame, lines: pd.DataFrame) -> list[str] | None:
+    """The five products with the most pairs of a line and a point; None without any such pair."""
+    demand = lines.merge(points.groupby("customer_id").size().rename("n_points").reset_index())
+    sold = demand.groupby("product_id").n_points.sum().to_dict()
+    return None if demand.empty else sorted(sold, key=lambda product: (-sold[product], product))[:5]
 
 
 class TestFit:
@@ -67,13 +62,30 @@ class TestFit:
         assert centres.sort_values(["latitude", "longitude"]).cluster_id.tolist() == list(range(12))
         assert_good_clustering(positions, weights, centres[["latitude", "longitude"]].to_numpy(), 12)
 
-    def test_a_summary_merged_over_several_levels_loses_nothing(self, spark, monkeypatch):
-        monkeypatch.setattr(kmeans, "MERGE_FAN_IN", 2)
-        monkeypatch.setattr(planar, "_BATCHES_PER_PORTION", 1)
-        positions, weights = np.random.default_rng(2).normal(size=(99_000, 2)), np.arange(99_000) + 1
-        cells = kmeans.summarize(as_points(spark, positions, weights), 50).toPandas()
-        assert len(cells) == 50 and cells.n_points.sum() == weights.sum()
-        assert cells.n_points @ cells.latitude == pytest.approx(weights @ positions[:, 0])
+    def test_all_ten_starts_come_to_rest_on_all_points_and_the_cheapest_wins_however_partitioned(self, spark):
+        random = np.random.default_rng(2)
+        positions = random.normal(size=(30_000, 2)) + 9 * random.integers(4, size=(30_000, 2))
+        weights = random.integers(1, 99, 30_000)
+        points, outcomes = as_points(spark, positions, weights), []
+        for n_parts in (4, 7):
+            spread = {"spark.sql.shuffle.partitions": str(n_parts), "spark.sql.adaptive.enabled": "false"}
+            with temporary_settings(spark, spread):
+                if n_parts == 4:
+                    runs = kmeans.settle_starts(points.selectExpr("*", "0 AS group_no"), 1, [13], KMeansSettings())
+                    outcomes.append(min(runs, key=lambda run: run.cost).numbered_centres())
+                else:
+                    outcomes.append(rows_of(kmeans.fit_centres(points.repartition(n_parts), 13)))
+        assert_same_rows(*outcomes)
+        assert sorted(run.start for run in runs) == list(range(10)) and len({run.cost for run in runs}) > 1
+        for run in runs:
+            moved, _ = brute_force.lloyd_step(positions, weights, run.centres)
+            assert np.hypot(*(moved - run.centres).T).max() <= KMeansSettings().tolerance
+            assert run.cost == pytest.approx(weights @ brute_force.assign(positions, run.centres)[1])
+
+    def test_a_fit_that_does_not_come_to_rest_fails(self, spark):
+        points = as_points(spark, np.random.default_rng(2).uniform(0, 99, (3000, 2)), np.ones(3000, int))
+        with pytest.raises(ConvergenceError, match="still moving after 1 passes"):
+            kmeans.fit_centres(points, 9, KMeansSettings(most_passes=1))
 
     @pytest.mark.parametrize(("k", "expected"), [(1, [(0, 0.4, 0.2)]), (5, [(0, 0.1, 0.2), (1, 1.3, 0.2)])])
     def test_one_cluster_and_more_clusters_than_positions(self, spark, k, expected):
@@ -82,7 +94,7 @@ class TestFit:
 
     def test_an_absurd_coordinate_does_not_spoil_the_other_clusters(self, spark):
         points = literal_frame(spark, [(0, 0, 1), (0, 2, 1), (9, 9, 5), (1e300, -1e300, 7)], POINTS)
-        assert rows_of(kmeans.fit_centres(points, 3))[:2] == [(0, 0, 1), (1, 9, 9)]
+        assert rows_of(kmeans.fit_centres(points, 3)) == [(0, 0, 1), (1, 9, 9), (2, 1e300, -1e300)]
 
     def test_the_seed_decides_the_result(self, spark):
         points = as_points(spark, np.random.default_rng(3).uniform(size=(500, 2)), np.ones(500, int))
@@ -149,11 +161,20 @@ class TestClusteringJobs:
             assert_described(own_parts, *brute_force.weighted(own))
             assert_good_clustering(*brute_force.weighted(own), centres, 3)
 
-    def test_regional_allocation_splits_the_regions_that_need_it(self, spark, hostile_dir):
+    def test_regional_allocation_splits_the_regions_that_need_it(self, spark, hostile_dir, points):
         sites = clustering.allocate_region_warehouses(spark, hostile_dir).toPandas().set_index("warehouse_id")
         regions = run_sql(REGION_WAREHOUSES, hostile_dir).to_pandas().set_index("region")
         assert sites.groupby("region").is_split.all().to_dict() == regions.needs_split.to_dict()
         assert sites[~sites.is_split].customer_count.to_dict() == regions[~regions.needs_split].customer_count.to_dict()
+        lines = run_sql(DELIVERED_ORDER_LINES, hostile_dir).to_pandas()
+        for region, own_sites in sites.sort_index().groupby("region"):
+            own = points[points.region == region]
+            assert [list(items) for items in own_sites.top_items] == [best_sellers(own, lines)] * len(own_sites)
+            if own_sites.is_split.all():
+                kept, places = brute_force.kept_after_trimming(own), own_sites[["latitude", "longitude"]].to_numpy()
+                parts = kept.groupby(brute_force.assign(kept[["lat", "lng"]].to_numpy(), places)[0])
+                assert own_sites.customer_count.tolist() == parts.customer_id.nunique().tolist()
+                assert places == pytest.approx(parts[["lat", "lng"]].mean().to_numpy(), abs=0.01)
 
     def test_without_points_reports_are_empty_and_fits_fail(self, spark, empty_dir):
         for job in (clustering.cluster_count_sweep, clustering.refine_sites, clustering.split_dense_regions):
@@ -166,14 +187,11 @@ class TestClusteringJobs:
 class TestAllocation:
     def expected_plan(self, points: pd.DataFrame, lines: pd.DataFrame) -> tuple[list, list, list]:
         """Warehouses, log and catchments for points that carry their ``cluster_id`` and ``sub_cluster``."""
-        warehouses, log, catchments = [], [], []
+        warehouses, log, served_by = [], [], pd.Series(None, points.index, object)
         located = points.customer_id.nunique()
         for cluster, own in points.groupby("cluster_id"):
-            demand = lines.merge(own.groupby("customer_id").size().rename("n_points").reset_index())
-            if demand.empty:
+            if (top := best_sellers(own, lines)) is None:
                 continue
-            sold = demand.groupby("product_id").n_points.sum().to_dict()
-            top = sorted(sold, key=lambda product: (-sold[product], product))[:5]
             kept = brute_force.kept_after_trimming(own)
             n_kept = kept.customer_id.nunique()
             is_split = n_kept / located > 0.08
@@ -186,7 +204,12 @@ class TestAllocation:
                 size = "large" if share > 0.04 else "medium" if share > 0.015 else "small"
                 figures = n, float(round(share, 4)), size, float(round(10 + 15 * min(share * 10, 1), 2))
                 warehouses.append((name, placed.lat.mean(), placed.lng.mean(), *figures, top, is_split))
-                catchments += [(name, *area) for area in served.groupby("zip").size().items()]
+                served_by[served.index] = name
+        names, *places = list(zip(*sorted(warehouses), strict=True))[:3]
+        nearest, _ = brute_force.assign(points[["lat", "lng"]].to_numpy(), np.column_stack(places))
+        areas = points.groupby([served_by.where(served_by.notna(), np.array(names)[nearest]), "zip"]).size()
+        primaries = set(areas.groupby("zip").idxmax())
+        catchments = [(*area, n_points, area in primaries) for area, n_points in areas.items()]
         return warehouses, log, catchments
 
     @pytest.mark.parametrize("paths", ["small", "large"])
@@ -219,6 +242,16 @@ class TestAllocation:
         ]
         assert "0 small, 0 medium and 2 large" in caplog.text and "'outliers_removed': 1" in caplog.text
 
+    def test_the_log_and_the_sizes_are_delivered_without_any_logging(self, spark, worked_dir, tmp_path):
+        clustering.allocate_warehouses(spark, worked_dir, n_clusters=1, target=str(tmp_path))
+        assert pd.read_parquet(tmp_path / "sizes").to_numpy().tolist() == [[2, 0, 0, 2]]
+        assert pd.read_parquet(tmp_path / "cluster_log").outliers_removed.tolist() == [1]
+
+    def test_catchments_route_every_point_and_give_each_zip_one_primary_site(self, spark, sample_dir):
+        areas = clustering.warehouse_catchments(spark, sample_dir, n_clusters=12).toPandas().groupby("zip")
+        assert areas.n_points.sum().to_dict() == brute_force.all_points(sample_dir).groupby("zip").size().to_dict()
+        assert set(areas.is_primary.sum()) == {1}
+
     def test_without_a_located_order_line_it_fails(self, spark, tmp_path):
         data_dir = made_up.write_export(tmp_path, **made_up.WORKED_TABLES | {"order_items": [("o4", 1), ("o7", 1)]})
         with pytest.raises(CoverageError, match="no delivered order line"):

@@ -3,14 +3,17 @@
 import pytest
 
 from depotlens import Shop
-from depotlens.cli import main
-from depotlens.operators.geocoding import weighted_points
+from depotlens.cli import STREAMS, main
+from depotlens.operators.frames import literal_frame, materialize
+from depotlens.operators.geocoding import positions, weighted_points
+from depotlens.operators.joins import StaticLookup
 from depotlens.operators.kmeans import describe_clusters
 from depotlens.plans.regions_sql import REGION_TOP_PRODUCTS
 from depotlens.streaming import geography, geography_sql, orders, orders_sql
 from depotlens.streaming.runtime import Destination, read_arrivals
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, rows_of
+from tests.test_plan_shapes import final_plan
 
 
 class Feed:
@@ -52,10 +55,14 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def beside(spark, hostile_dir):
-    """Gives a job the static tables of an export."""
+    """Gives a job the tables of an export, but for the one that it follows as a stream."""
 
     def bind(job, data_dir=hostile_dir, **options):
-        return lambda stream, destination: job(stream, Shop.from_parquet(spark, data_dir), destination, **options)
+        def open_table(name):
+            assert name not in dict(STREAMS.values())[job]
+            return Shop.from_parquet(spark, data_dir).raw(name)
+
+        return lambda stream, destination: job(stream, Shop(spark, open_table), destination, **options)
 
     return bind
 
@@ -87,8 +94,9 @@ def test_region_top_products(feed, beside, hostile_dir):
     assert_matches_sql(ranking, REGION_TOP_PRODUCTS, hostile_dir)
 
 
-def test_region_sizes(feed, beside, hostile_dir):
-    sizes = feed.replay(beside(geography.keep_region_sizes), "customers")
+@pytest.mark.usefixtures("as_if_large")
+def test_region_sizes(spark, feed, beside, hostile_dir):
+    sizes = feed.replay(beside(geography.keep_region_sizes, history=Shop.from_parquet(spark, hostile_dir)), "customers")
     assert_matches_sql(sizes, geography_sql.UNTRIMMED_REGION_SIZES, hostile_dir)
 
 
@@ -139,6 +147,34 @@ def test_a_late_order_raises_its_own_month_when_run_from_the_command_line(spark,
     assert rows_of(stored) == [("2018-01", 2, 1), ("2018-02", 2, 2), ("2018-03", 3, 3)]
 
 
+def test_hot_orders_given_on_the_command_line_survive_a_restart_without_them(spark, tmp_path):
+    command = ["stream", "order_lines", *[f"--{name}={tmp_path / name}" for name in ("inbox", "output", "checkpoint")]]
+    made_up.write_table(tmp_path / "inbox/order_items/0.parquet", "order_items", [("o1", line) for line in range(20)])
+    made_up.write_table(tmp_path / "inbox/orders/0.parquet", "orders", made_up.WORKED_TABLES["orders"][1:2])
+    assert main([*command, "--set", 'hot_in_items={"o1": 4}']) == 0
+    made_up.write_table(tmp_path / "inbox/orders/1.parquet", "orders", made_up.WORKED_TABLES["orders"][:1])
+    assert main(command) == 0
+    assert (tmp_path / "checkpoint/hot_in_order_items.json").read_text() == '[["o1", 4]]'
+    assert spark.read.parquet(str(tmp_path / "output")).count() == 20
+
+
+def test_a_small_batch_rewrites_one_bucket_of_the_zip_centroids(feed):
+    rows = [(zip_code, "1", "2") for zip_code in range(200)]
+    feed.deliver(lambda *arguments: geography.keep_zip_centroids(*arguments, n_buckets=10), geolocation=rows)
+    before = set((feed.folder / "result").glob("zip_bucket=*/*.parquet"))
+    assert feed.deliver(geography.keep_zip_centroids, geolocation=[(77, "3", "4")]).count() == 200
+    assert (len(before), sum(path.exists() for path in before)) == (10, 9)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_does_not_shuffle_a_static_table(spark, hostile_dir):
+    recorded = materialize(positions(Shop.from_parquet(spark, hostile_dir)))
+    batch = literal_frame(spark, [(7,)], "zip long")
+    assert final_plan(StaticLookup(recorded, "zip").join(batch)).count("Exchange") == 1
+    assert "EqualTo(zip,7)" in final_plan(geography.points_of(batch, recorded))
+    assert spark.catalog.listTables() == []
+
+
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, feed):
     before = spark.conf.getAll
     feed.deliver(orders.keep_clean_orders, orders=made_up.WORKED_TABLES["orders"])
