@@ -16,7 +16,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 
-from depotlens.llm.batches import binary_parts, top_bits
+from depotlens.llm.batches import binary_parts, ranges_of, top_bits
 
 # A guess is the tokens that are not emitted yet, followed by the bytes read of the token after them.
 Guess = tuple[bytes, ...]
@@ -49,7 +49,14 @@ class Transducer:
         return max(map(len, self._states))
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
-        """The ranks that the merges make of each piece. All pieces advance together, a symbol at a time."""
+        """The ranks that the merges make of each piece."""
+        # A byte builds one arc at most, so pieces are taken in portions that cannot build too many.
+        portions = ranges_of(np.diff(binary_parts(pieces)[1]), self._most_arcs)
+        encoded = [self._run(pieces[start:stop]) for start, stop in portions]
+        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+
+    def _run(self, pieces: pa.Array) -> pa.ListArray:
+        """All pieces advance together, a symbol at a time, until only a few long ones are left."""
         if len(self._arcs) > self._most_arcs:
             self._forget()
         data, offsets = binary_parts(pieces)
