@@ -3,13 +3,14 @@
 import logging
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from depotlens import ConvergenceError, CoverageError, KMeansSettings, Shop, allocate
-from depotlens.operators import kmeans
+from depotlens.operators import joins, kmeans
 from depotlens.operators.frames import literal_frame
 from depotlens.plans import clustering
 from depotlens.plans.demand_sql import DELIVERED_ORDER_LINES
@@ -213,9 +214,11 @@ class TestAllocation:
         return warehouses, log, catchments
 
     @pytest.mark.parametrize("paths", ["small", "large"])
-    def test_everything_after_clustering_matches_brute_force(self, spark, hostile_dir, request, paths):
+    def test_everything_after_clustering_matches_brute_force(self, spark, hostile_dir, request, monkeypatch, paths):
         if paths == "large":
             request.getfixturevalue("as_if_large")
+        scan = Mock(wraps=joins._scan_for_hot_keys)
+        monkeypatch.setattr(joins, "_scan_for_hot_keys", scan)
         allocation = allocate(Shop.from_parquet(spark, hostile_dir))
         points = brute_force.all_points(hostile_dir)
         for frame, label in ((allocation.clusters.points, "cluster_id"), (allocation.divided_points, "sub_cluster")):
@@ -230,6 +233,8 @@ class TestAllocation:
         assert_same_rows(rows_of(allocation.catchments), catchments)
         sizes = Counter(site[5] for site in warehouses)
         assert rows_of(allocation.sizes) == [(sizes["large"], sizes["medium"], sizes["small"], len(warehouses))]
+        scans = Counter((call.args[0].semanticHash(), call.args[1]) for call in scan.call_args_list)
+        assert set(scans.values()) == ({1} if paths == "large" else set())
 
     def test_a_worked_example_in_one_cluster(self, spark, worked_dir, caplog):
         (entry,) = clustering.allocation_cluster_log(spark, worked_dir, n_clusters=1).collect()
