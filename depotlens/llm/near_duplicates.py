@@ -25,6 +25,8 @@ from depotlens.operators.frames import materialize
 from depotlens.operators.joins import join_lookup
 
 BLOCK_SIZE = 128
+# Comparing within blocks costs more the larger they are, and comparing across them shuffles less.
+ACROSS_BLOCKS_FACTOR = 8
 PAIRS_PER_STEP = 20_000
 
 
@@ -64,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_si
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated id and text stays once."""
     keys = ["doc_id", "text_hash"]
     dropped = materialize(near_duplicate_groups(docs, method).where(~F.col("kept")).select(*keys))
     has_id = F.col("doc_id").isNotNull()
@@ -91,16 +93,21 @@ def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) ->
     sets = materialize(_linkable(sets, texts, method))
     members = materialize(members.drop("count").join(sets.select("id", "centrality"), "id"))
     roots = sets.select("id", F.col("id").alias("root")).limit(0)
-    tried = roots.toDF("id", "partner")
+    tried, unfinished = roots.toDF("id", "partner"), None
     for sweep in _SWEEPS:
-        tiles = _tiles(_with_roots(members, roots), sets, block_size, sweep.across_blocks)
+        # Members of the same side need no comparing: they are connected, or all their survivors have been tried.
+        sided = _with_roots(members, roots)
+        sided = sided.withColumn("side", F.col("root")) if unfinished is None else sided.join(unfinished, "id", "left")
+        tiles = _tiles(sided.fillna({"side": -1}), sets, block_size, sweep.across_blocks)
         survivors = materialize(_survivors(tiles, method, sweep.partners))
         fresh = materialize(survivors.join(tried, ["id", "partner"], "left_anti").drop("rank"))
         if not fresh.isEmpty():
             roots = connected_components(roots.union(_confirmed(fresh, texts, method)))
             tried = tried.union(fresh)
-        if sweep.across_blocks and survivors.where(F.col("rank") == sweep.partners).isEmpty():
-            break
+        if sweep.across_blocks:
+            unfinished = survivors.where(F.col("rank") == sweep.partners).select("id", F.col("id").alias("side"))
+            if unfinished.isEmpty():
+                break
     return roots
 
 
@@ -137,19 +144,20 @@ def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
-    """One row per tile of the buckets that span several components: its band and its members with their signatures.
+    """One row per tile of the buckets that span several sides: its band and its members with their signatures.
 
-    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest
-    component gets blocks of its own, which are not compared with each other.
+    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest side
+    gets blocks of its own, which are not compared with each other.
     """
+    block_size *= ACROSS_BLOCKS_FACTOR if across_blocks else 1
     most_central = F.max(F.struct("centrality", "id")).alias("hub")
-    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("count"), most_central)
+    sizes = members.groupBy("bucket", "side").agg(F.count("*").alias("count"), most_central)
     buckets = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"), F.max("hub")["id"].alias("hub")
+        F.sum("count").alias("size"), F.max(F.struct("count", "side")).alias("largest"), F.max("hub")["id"].alias("hub")
     )
     buckets = materialize(buckets.where(F.col("size") > F.col("largest.count")))
 
-    settled = (F.col("root") == F.col("largest.root")) & F.lit(across_blocks)
+    settled = (F.col("side") == F.col("largest.side")) & F.lit(across_blocks)
     n_settled = F.col("largest.count") if across_blocks else F.lit(0)
     open_blocks, settled_blocks = F.ceil((F.col("size") - n_settled) / block_size), F.ceil(n_settled / block_size)
     draw = F.xxhash64("bucket", "id")
@@ -158,7 +166,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks:
     roams = F.lit(across_blocks) | (F.col("id") == F.col("hub"))
     met = F.explode(F.when(roams, F.sequence(F.lit(0), n_met - 1)).otherwise(F.array(block)))
     dealt = members.join(buckets, "bucket").select(
-        "bucket", "band", "id", "root", (~settled).alias("open"), block.alias("block"), met.alias("met")
+        "bucket", "band", "id", "root", (~settled).cast("int").alias("open"), block.alias("block"), met.alias("met")
     )
     dealt = dealt if across_blocks else dealt.withColumn("block", F.col("met"))
     order = ["open", (-F.col("centrality")).alias("remoteness"), "id"]
@@ -181,7 +189,7 @@ def _survivors(tiles: DataFrame, method: MinHash, partners: int | None) -> DataF
 
 
 def _test_tiles(method: MinHash, partners: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every member with those before it in its tile. A pair counts only in the first band it shares."""
+    """Compare each open member with those before it in its tile. A pair counts only in the first band it shares."""
     for tiles in batches:
         sizes, members = tiles["members"].value_lengths().to_numpy(), tiles["members"].flatten()
         band, one_block = (np.repeat(tiles[name].to_numpy(), sizes) for name in ("band", "one_block"))
@@ -189,7 +197,7 @@ def _test_tiles(method: MinHash, partners: int | None, batches: Iterator[pa.Reco
         size, common = (members.field(name).to_numpy() for name in ("n_shingles", "n_common"))
         signatures = binary_parts(members.field("signature"))[0].reshape(-1, method.n_values)
         parities = binary_parts(members.field("parities"))[0].reshape(len(ids), -1)
-        earlier = counting_up(sizes)
+        earlier = counting_up(sizes) * members.field("open").to_numpy()
         for start, stop in ranges_of(earlier, PAIRS_PER_STEP):
             own = np.repeat(np.arange(start, stop), earlier[start:stop])
             other = own - 1 - counting_up(earlier[start:stop])
@@ -212,5 +220,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
     def linked(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array(method.confirm(first, second), pa.bool_())
 
-    both = pairs.join(texts.toDF("partner", "partner_text"), "partner").join(texts, "id")
+    # A central partner is in many pairs. It is joined last, when their size shows that they must be split.
+    both = pairs.join(texts, "id").join(texts.toDF("partner", "partner_text"), "partner")
     return both.where(linked("text", "partner_text")).select("id", "partner")

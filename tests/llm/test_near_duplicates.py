@@ -47,11 +47,13 @@ def test_groups_match_all_pairs_even_with_tiny_blocks(spark):
     assert groups_of(spark, texts, MinHash(shingle_words=4), block_size=4) == expected_groups(texts, 4)
 
 
-def test_the_last_sweep_alone_finds_every_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_SWEEPS", near_duplicates._SWEEPS[-1:])
+@pytest.mark.parametrize("sweeps", [[(True, None)], [(True, 1), (True, None)]])
+def test_the_last_sweep_finds_every_link_that_those_before_it_left(spark, monkeypatch, sweeps):
+    monkeypatch.setattr(near_duplicates, "_SWEEPS", [near_duplicates._Sweep(*sweep) for sweep in sweeps])
     author = Author(2)
     texts = [author.edited(numbered(0, 200), author.randint(1, 4)) for _ in range(60)]
-    assert groups_of(spark, texts, MinHash(), block_size=3) == expected_groups(texts, 5)
+    texts += [numbered(start + shift, start + shift + 200) for start in range(1000, 1200, 20) for shift in (0, 1)]
+    assert groups_of(spark, texts, MinHash(), block_size=1) == expected_groups(texts, 5)
 
 
 def test_pruning_spares_pairs_at_the_threshold_and_stops_distant_ones_early():
