@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokenizing, formatting and sharding.
 
 Unless an operator says otherwise, it gives one row for every input row, repeated rows included, and a null text
-counts as an empty one. An input column that has the name of a result column is replaced; no other name is reserved.
+counts as an empty one. Texts of any length are read whole, and an empty table gives an empty result. An input column
+that has the name of a result column is replaced; no other name is reserved.
 """
 
 import sys

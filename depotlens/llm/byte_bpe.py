@@ -54,7 +54,11 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` to rows with ``text``. A null or empty text has none, and no string is a special token."""
+    """Add ``token_ids`` to rows with ``text``, replacing any column of that name.
+
+    Every row's whole text is encoded, repeats too. A null or empty text has no ids, and no string is a special token.
+    Of merges with equal rank, the leftmost comes first.
+    """
     shared = vocabulary.shared
     token_ids = map_texts(text_of("text"), lambda texts: _codec(shared).encode(texts), "array<int>")
     return docs.withColumn("token_ids", token_ids)

@@ -101,6 +101,7 @@ def canonical_turns(records: DataFrame, source: str = "record", layouts: Sequenc
 
     Of the layouts that fit, that which requires the most paths wins, and then the first. A null role or text is
     empty. A record that is null, is not JSON or fits no layout stays, with a null layout and null turns.
+    Repeated rows are each converted whole, and results replace columns of the same name.
     """
     is_text = records.select(column(source)).dtypes[0][1] == "string"
     json = column(source) if is_text else F.to_json(column(source), {"ignoreNullFields": "false"})

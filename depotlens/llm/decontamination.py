@@ -101,6 +101,7 @@ def find_overlap(docs: DataFrame, items: DataFrame, method: Winnowing = Winnowin
     """Match rows of ``(doc_id, text)`` with benchmark rows of ``(item_id, text)``.
 
     Items without words match nothing. Items that share an id, or that have none, count as one.
+    Texts of any length are matched whole and other columns are ignored. Without items, every document is clean.
     """
     item_marks = map_texts(text_of("text"), partial(_mark_items, method), _MARKS_TYPE)
     index = materialize(

@@ -35,6 +35,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     the licence. A licence file that fits no template gives ``NOASSERTION``, so its folder does not take a more
     permissive licence from further up. Of a folder's licence files the best match counts, and ties go to the first
     name. A null or empty text has no notice, and a file without a path neither inherits nor passes anything on.
+    Texts of any length are searched whole, repeated rows each get a result, and other columns are ignored.
     """
     templates = built_in_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE_NAME), F.lit(False))

@@ -139,4 +139,5 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
         permuted = shingles[start : start + SHINGLES_PER_STEP, None] * factors
         permuted += shifts
         np.minimum(lowest, permuted.min(axis=0), out=lowest)
-    return lowest.astype(np.uint8).tobytes()
+    # The low byte of a minimum depends only on that of its shingle, so the byte that is kept is mixed from all four.
+    return top_bits(lowest, 8).astype(np.uint8).tobytes()

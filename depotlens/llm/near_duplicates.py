@@ -1,33 +1,26 @@
 """Groups of near-duplicate documents: banded MinHash candidates, pruned by a Bayesian test and confirmed exactly.
 
-Documents with equal sets are collapsed first. The rest meet in buckets, one for each band of their signatures.
-A bucket is cut into blocks, and a task compares one block with itself or another, a *tile*, so no bucket is
-ever held whole and pruned pairs never become rows. Only pairs that are not connected yet matter, which keeps the
-work on a huge family of near copies linear: the first sweep joins it up around its most central members, and
-later sweeps pass over it. Two exact bounds on a pair's overlap spare the texts that merely share a passage or a
-template from being compared in full.
+Documents with equal sets are collapsed first. The rest meet in buckets, one for each band of their signatures,
+which are tested in bounded tiles. Only pairs that are not connected yet matter, which keeps the work on a huge family
+of near copies linear: the first sweep joins it up around its most central members, and later sweeps pass over it.
+Two exact bounds on a pair's overlap spare the texts that merely share a passage or a template from being compared.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.batches import binary_parts, counting_up, map_texts, ranges_of
+from depotlens.llm.batches import map_texts
 from depotlens.llm.columns import CARRIED, bring_back, set_aside, text_of
 from depotlens.llm.components import connected_components
 from depotlens.llm.minhash import SKETCH_TYPE, MinHash
+from depotlens.llm.tiles import best_survivors, deal_tiles
 from depotlens.operators.frames import materialize
 from depotlens.operators.joins import join_lookup
 
 BLOCK_SIZE = 128
-# Comparing within blocks costs more the larger they are, and comparing across them shuffles less.
-ACROSS_BLOCKS_FACTOR = 8
-PAIRS_PER_STEP = 20_000
 
 
 class _Sweep(NamedTuple):
@@ -46,6 +39,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_si
     The component is the smallest integer id that links lead to, and the document with that id is the one kept.
     A text that is null or has no words is linked with nothing. A row without an id is linked with nothing either:
     its component is null and it is kept. Rows that share an id each get the result of their own text.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), _text_hash().alias("text_hash"))
     sketches = docs.withColumn("sketch", map_texts(F.col("text"), method.sketch, SKETCH_TYPE))
@@ -98,8 +92,8 @@ def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) ->
         # Members of the same side need no comparing: they are connected, or all their survivors have been tried.
         sided = _with_roots(members, roots)
         sided = sided.withColumn("side", F.col("root")) if unfinished is None else sided.join(unfinished, "id", "left")
-        tiles = _tiles(sided.fillna({"side": -1}), sets, block_size, sweep.across_blocks)
-        survivors = materialize(_survivors(tiles, method, sweep.partners))
+        tiles = deal_tiles(sided.fillna({"side": -1}), sets, block_size, sweep.across_blocks)
+        survivors = materialize(best_survivors(tiles, method, sweep.partners))
         fresh = materialize(survivors.join(tried, ["id", "partner"], "left_anti").drop("rank"))
         if not fresh.isEmpty():
             roots = connected_components(roots.union(_confirmed(fresh, texts, method)))
@@ -143,78 +137,6 @@ def _linkable(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
-    """One row per tile of the buckets that span several sides: its band and its members with their signatures.
-
-    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest side
-    gets blocks of its own, which are not compared with each other.
-    """
-    block_size *= ACROSS_BLOCKS_FACTOR if across_blocks else 1
-    most_central = F.max(F.struct("centrality", "id")).alias("hub")
-    sizes = members.groupBy("bucket", "side").agg(F.count("*").alias("count"), most_central)
-    buckets = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("size"), F.max(F.struct("count", "side")).alias("largest"), F.max("hub")["id"].alias("hub")
-    )
-    buckets = materialize(buckets.where(F.col("size") > F.col("largest.count")))
-
-    settled = (F.col("side") == F.col("largest.side")) & F.lit(across_blocks)
-    n_settled = F.col("largest.count") if across_blocks else F.lit(0)
-    open_blocks, settled_blocks = F.ceil((F.col("size") - n_settled) / block_size), F.ceil(n_settled / block_size)
-    draw = F.xxhash64("bucket", "id")
-    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
-    n_met = open_blocks + F.when(settled, 0).otherwise(settled_blocks)
-    roams = F.lit(across_blocks) | (F.col("id") == F.col("hub"))
-    met = F.explode(F.when(roams, F.sequence(F.lit(0), n_met - 1)).otherwise(F.array(block)))
-    dealt = members.join(buckets, "bucket").select(
-        "bucket", "band", "id", "root", (~settled).cast("int").alias("open"), block.alias("block"), met.alias("met")
-    )
-    dealt = dealt if across_blocks else dealt.withColumn("block", F.col("met"))
-    order = ["open", (-F.col("centrality")).alias("remoteness"), "id"]
-    member = F.struct(*order, "root", "block", "n_shingles", "n_common", "signature", "parities")
-    return (
-        dealt.join(sets, "id")
-        .groupBy("bucket", "band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select("band", (F.col("low") == F.col("high")).cast("int").alias("one_block"), "members")
-    )
-
-
-def _survivors(tiles: DataFrame, method: MinHash, partners: int | None) -> DataFrame:
-    """``(id, partner, rank)`` for each set's best partners among the pairs that pass the Bayesian test."""
-    found = tiles.mapInArrow(partial(_test_tiles, method, partners), "id long, partner long, matches int")
-    if partners is None:
-        return found.select("id", "partner", F.lit(None).cast("int").alias("rank"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("matches"), "partner"))
-    return found.select("id", "partner", rank.alias("rank")).where(F.col("rank") <= partners)
-
-
-def _test_tiles(method: MinHash, partners: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each open member with those before it in its tile. A pair counts only in the first band it shares."""
-    for tiles in batches:
-        sizes, members = tiles["members"].value_lengths().to_numpy(), tiles["members"].flatten()
-        band, one_block = (np.repeat(tiles[name].to_numpy(), sizes) for name in ("band", "one_block"))
-        ids, root, block = (members.field(name).to_numpy() for name in ("id", "root", "block"))
-        size, common = (members.field(name).to_numpy() for name in ("n_shingles", "n_common"))
-        signatures = binary_parts(members.field("signature"))[0].reshape(-1, method.n_values)
-        parities = binary_parts(members.field("parities"))[0].reshape(len(ids), -1)
-        earlier = counting_up(sizes) * members.field("open").to_numpy()
-        for start, stop in ranges_of(earlier, PAIRS_PER_STEP):
-            own = np.repeat(np.arange(start, stop), earlier[start:stop])
-            other = own - 1 - counting_up(earlier[start:stop])
-            wanted = (root[own] != root[other]) & ((one_block[own] == 1) | (block[own] != block[other]))
-            wanted &= method.reaches(np.minimum(common[own], common[other]), size[own] + size[other])
-            pairs, matches = method.surviving(signatures, np.column_stack([own, other])[wanted])
-            chosen = np.flatnonzero(method.first_shared_band(signatures, pairs) == band[pairs[:, 0]])
-            own, other = pairs[chosen].T
-            differing = np.bitwise_count((parities[own] ^ parities[other]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-            chosen = chosen[method.reaches((size[own] + size[other] - differing) // 2, size[own] + size[other])]
-            if partners is not None:
-                chosen = chosen[np.lexsort((pairs[chosen, 1], -matches[chosen], pairs[chosen, 0]))]
-                chosen = chosen[counting_up(np.bincount(pairs[chosen, 0] - start)) < partners]
-            found = ids[pairs[chosen]]
-            yield pa.record_batch({"id": found[:, 0], "partner": found[:, 1], "matches": matches[chosen]})
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     @F.arrow_udf("boolean")
     def linked(first: pa.Array, second: pa.Array) -> pa.Array:

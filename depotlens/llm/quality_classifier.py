@@ -94,7 +94,10 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """Add ``score``, the probability of label 1, to rows with ``text``. A null text or one without words scores 0.5."""
+    """Add ``score``, the probability of label 1, to rows with ``text``, replacing any column of that name.
+
+    Every row is scored by its own whole text, repeats too. A null text or one without words scores 0.5.
+    """
     # Averaging and the output layer are both linear, so each bucket's lead for label 1 can be averaged instead.
     settings = model.settings
     leads = docs.sparkSession.sparkContext.broadcast(model.embeddings @ (model.output[:, 1] - model.output[:, 0]))

@@ -9,6 +9,7 @@ import math
 import unicodedata
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,36 +94,19 @@ def judge_quality(
     Each distance is to the nearest reference, so a wrong or null ``lang`` does no harm. A distance is null, and
     rejects nothing, if the text is too short for it or there is no reference; so is the word distance if ``lang``
     names a language without a reference. A null or empty text has counts of 0 and fails the base rules.
+    Every row is judged by its own whole text, repeats too, and results replace columns of the same name.
     """
-    text = F.col("text")
+    text, n_characters, n_words, n_repeated = map(F.col, ["text", "n_characters", "n_words", "n_repeated"])
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    measured = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
-    words = F.col("words")
-    # Steps without lambdas stand apart from those with them, so that Spark compiles them.
-    for step in (
-        {"words": _words(text)},
-        {"runs": _hashed_runs(words), "common": F.filter(words, lambda word: word.isin(vocabulary))},
-        {"runs": F.sort_array("runs"), "common": F.sort_array(F.concat("common", F.lit(vocabulary)))},
-        {
-            "n_repeated": _repeated(words, F.col("runs")),
-            "uses": _extra_uses(F.col("common")),
-            "classes": _class_counts(text),
-            "n_characters": F.length(text),
-            "n_words": F.size(words),
-        },
-    ):
-        measured = with_computed(measured, step)
-    n_characters, n_words, n_repeated = (F.col(name).cast("long") for name in ("n_characters", "n_words", "n_repeated"))
+    inputs = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
     known_language = F.col("lang").isNull() | _is_any(F.col("lang"), [each.language for each in references])
     by_classes = [_distance(F.col("classes"), n_characters, each.class_shares) for each in references]
     by_words = [_word_distance(vocabulary, each.word_shares) for each in references if each.word_shares]
-    compared = with_computed(
-        measured,
-        {
-            "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
-            "word_distance": F.when(known_language & (n_words >= max(rules.min_words, 1)), _smallest(by_words)),
-        },
-    )
+    distances = {
+        "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
+        "word_distance": F.when(known_language & (n_words >= max(rules.min_words, 1)), _smallest(by_words)),
+    }
+    compared = with_computed(_measured(inputs, vocabulary), distances)
 
     def strays(distance: str, limit: float, degrees_of_freedom: int, sample: Column) -> Column:
         by_chance = F.try_divide(F.lit(degrees_of_freedom / (8 * math.log(2))), sample)
@@ -142,7 +126,7 @@ def judge_quality(
         "base_failed": base_failed,
         "kept": ~(base_failed | odd_characters | odd_words),
     }
-    return bring_back(compared.withColumns(results), *results, "character_distance", "word_distance")
+    return bring_back(compared.withColumns(results), *results, *distances)
 
 
 def drop_low_quality(
@@ -153,6 +137,25 @@ def drop_low_quality(
     return bring_back(judged.where("kept"))
 
 
+def _measured(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add each text's counts, and its histograms of character ``classes`` and of its ``uses`` of the vocabulary."""
+    text, words = F.col("text"), F.col("words")
+    # Steps without lambdas stand apart from those with them, so that Spark compiles them.
+    steps = (
+        {"words": _words(text)},
+        {"runs": _hashed_runs(words), "common": F.filter(words, lambda word: word.isin(vocabulary))},
+        {"runs": F.sort_array("runs"), "common": F.sort_array(F.concat("common", F.lit(vocabulary)))},
+        {
+            "n_repeated": _repeated(words, F.col("runs")).cast("long"),
+            "uses": _extra_uses(F.col("common")),
+            "classes": _class_counts(text),
+            "n_characters": F.length(text).cast("long"),
+            "n_words": F.size(words).cast("long"),
+        },
+    )
+    return reduce(with_computed, steps, texts)
+
+
 def _common_words(texts: DataFrame, n_words: int, longest: int) -> list[tuple[str | None, str, float]]:
     """Each language's common words, exactly as they are written, with their shares of all its words."""
     # Every text sets one of 64 bits, so the bits that a word gathers tell whether many different texts hold it.

@@ -28,8 +28,8 @@ MOST_CELLS = 2**20
 class Ring:
     """Shards ``0 .. n_shards - 1``. Each may hold the fraction ``slack`` more than its share.
 
-    Without slack, counts are at most one apart.
-    A task ranks about ``1 / (n_shards * virtual_nodes * waves)`` of the rows at a time.
+    Without slack, counts are at most one apart. A task ranks about ``1 / (n_shards * virtual_nodes * waves)`` of
+    the rows at a time.
     """
 
     n_shards: int
@@ -60,7 +60,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 without gaps. The rows are read twice.
 
     A null key hashes like any other. The wave comes from the whole row, so the rows of a busy key are spread over
-    all waves. Rows that are equal in every column each get a slot of their own.
+    all waves. Rows that are equal in every column each get a slot of their own. Results replace columns of the same
+    name, and with fewer rows than shards, or none, the last shards stay empty.
     """
     spark = rows.sparkSession
     positions, owners = zip(*ring.nodes(spark), strict=True)

@@ -80,7 +80,10 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability of being toxic, to rows with ``text``. Null and wordless texts score 0."""
+    """Add ``score``, the probability of being toxic, to rows with ``text``, replacing any column of that name.
+
+    Every row is scored by its own whole text, repeats too. A null text or one without words scores 0.
+    """
     return docs.withColumn("score", _score(model))
 
 

@@ -38,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path
     from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Of the rules that fit, that
     with the most characters wins, then that with the longer host, and then a block. If none fits, the rule is null
-    and the verdict is the default.
+    and the verdict is the default. Repeated rows are each judged, and results replace columns of the same name.
     """
     host, path = (F.regexp_extract(text_of("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     matched = set_aside(pages, host=ascii_lower(host), path=path, match=F.lit(None).cast(_MATCH_TYPE))
