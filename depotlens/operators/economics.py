@@ -129,11 +129,11 @@ def filled_series(
     joined = with_indicators(volumes, indicators, date_format)
     is_covered = F.coalesce(*[_finite_indicator(joined, name) for name in COVERAGE_INDICATORS]).isNotNull()
     covered = joined.where(is_covered).withColumns({name: _finite_indicator(joined, name) for name in names})
-    months = fill_nulls(with_month_index(covered, keys), names, keys)
+    months = materialize_summary(fill_nulls(with_month_index(covered, keys), names, keys))
     return FilledSeries(
         volumes=volumes,
         months=months.select(*keys, "year_month", "orders_count", "month_idx", *map(column, names)),
-        trend=fit_trend(covered, "orders_count", keys, fewest_months=0).select(*keys, "slope", "trend"),
+        trend=fit_trend(months, "orders_count", keys, fewest_months=0).select(*keys, "slope", "trend"),
         correlations=count_correlations(months, "orders_count", names, keys),
     )
 
