@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.frames import column
 
-CARRIED = "_carried"
+CARRIED = "_carried_"
 
 
 def text_of(name: str) -> Column:
@@ -26,11 +26,17 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def set_aside(frame: DataFrame, **inputs: Column) -> DataFrame:
-    """Keep only the named inputs, with the frame's own columns packed into one, where no working name can clash."""
-    return frame.select(F.struct("*").alias(CARRIED), *[value.alias(name) for name, value in inputs.items()])
+    """The named inputs, after the frame's own columns under a prefix that no working name has."""
+    own = [column(name).alias(CARRIED + name) for name in frame.columns]
+    return frame.select(*own, *[value.alias(name) for name, value in inputs.items()])
 
 
 def bring_back(frame: DataFrame, *results: str) -> DataFrame:
     """The columns that were ``set_aside``, followed by the results, which replace those of the same name."""
-    own = [name for name in frame.schema[CARRIED].dataType.names if name.lower() not in results]
-    return frame.select(*[F.col(CARRIED).getField(name).alias(name) for name in own], *results)
+    own = [name.removeprefix(CARRIED) for name in frame.columns if name.startswith(CARRIED)]
+    return frame.select(*[column(CARRIED + name).alias(name) for name in own if name.lower() not in results], *results)
+
+
+def row_hash() -> Column:
+    """A hash of all of a row's columns, whatever their types."""
+    return F.xxhash64(F.struct("*").cast("string"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import map_texts
-from depotlens.llm.columns import CARRIED, bring_back, set_aside, text_of
+from depotlens.llm.columns import bring_back, row_hash, set_aside, text_of
 from depotlens.llm.components import connected_components
 from depotlens.llm.minhash import SKETCH_TYPE, MinHash
 from depotlens.llm.tiles import best_survivors, deal_tiles
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     repeat = F.row_number().over(Window.partitionBy(*keys).orderBy("tie_breaker"))
     named = (
         set_aside(docs.where(has_id), doc_id=F.col("doc_id").cast("long"), text_hash=_text_hash())
-        .withColumn("tie_breaker", F.xxhash64(F.col(CARRIED).cast("string")))
+        .withColumn("tie_breaker", row_hash())
         .withColumn("repeat", repeat)
         .where(F.col("repeat") == 1)
     )

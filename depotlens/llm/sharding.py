@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.columns import CARRIED, bring_back, set_aside
+from depotlens.llm.columns import bring_back, row_hash, set_aside
 from depotlens.llm.tables import parameter_table
 from depotlens.operators.frames import column, with_computed
 
@@ -65,8 +65,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     """
     spark = rows.sparkSession
     positions, owners = zip(*ring.nodes(spark), strict=True)
-    placed = set_aside(rows, position=F.xxhash64(column(key).cast("string")))
-    placed = placed.withColumn("content", F.xxhash64(F.col(CARRIED).cast("string")))
+    placed = set_aside(rows, position=F.xxhash64(column(key).cast("string")), content=row_hash())
     cell = F.pmod("content", F.lit(ring.waves)) * len(positions) + _next_node(F.col("position"), positions)
     placed = with_computed(placed, {"cell": cell})
 
