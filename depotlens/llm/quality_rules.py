@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.columns import bring_back, once, set_aside, text_of
-from depotlens.operators.frames import with_computed
+from depotlens.llm.columns import CARRIED, bring_back, once, set_aside, text_of
+from depotlens.operators.frames import materialize, with_computed
 
 OTHER_SPACES = "\t\n\v\f\r"
 # The histogram of characters has bins for ASCII white space, for small letters, for each of these, and for the rest.
@@ -56,33 +56,26 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 24, longest_word: int = 4, min_documents: int = 10, min_characters: int = 200
-) -> list[LanguageReference]:
-    """A reference for each value of ``lang``, null too, with ``min_documents`` texts of ``min_characters`` or more.
+@dataclass(frozen=True)
+class ReferenceSettings:
+    """Each value of ``lang``, null too, gets a reference if it has ``min_documents`` texts of ``min_characters``.
 
-    All such texts count. Class shares are medians over the texts, and the common words are the most frequent of
+    All such texts count. Class shares are medians over the texts, and the ``common_words`` are the most frequent of
     those that many different texts hold, so a much-copied piece of junk chooses neither. They are meant to be function
-    words, so they have at most ``longest_word`` characters. More than ``MOST_LANGUAGES`` references are refused.
+    words, so they have at most ``longest_word`` characters.
     """
-    texts = docs.where(F.length("text") >= max(min_characters, 1))
-    texts = texts.select(F.col("lang").cast("string"), text_of("text").alias("text"))
-    counted = with_computed(texts, {"classes": _class_counts(F.col("text")), "size": F.length("text")})
-    # Rounding leaves a median about a thousand distinct values to hold, however many texts a language has.
-    medians = [F.median(F.round(F.col("classes")[at] / F.col("size"), 3)) for at in range(N_CLASSES)]
-    profiles = counted.groupBy("lang").agg(F.count("*").alias("n_texts"), F.array(*medians).alias("shares"))
-    profiles = profiles.where(F.col("n_texts") >= min_documents).orderBy("lang").take(MOST_LANGUAGES + 1)
-    if len(profiles) > MOST_LANGUAGES:
-        raise ValueError(f"lang names more than {MOST_LANGUAGES} languages")
-    word_shares = {profile.lang: {} for profile in profiles}
-    of_known_languages = texts.where(_is_any(F.col("lang"), word_shares))
-    for language, word, share in _common_words(of_known_languages, common_words, longest_word):
-        word_shares[language][word] = share
-    return [
-        LanguageReference(language, [share / sum(shares) for share in shares], word_shares[language])
-        for language, _, shares in profiles
-        if sum(shares)
-    ]
+
+    common_words: int = 24
+    longest_word: int = 4
+    min_documents: int = 10
+    min_characters: int = 200
+
+
+def fit_references(docs: DataFrame, settings: ReferenceSettings = ReferenceSettings()) -> list[LanguageReference]:
+    """The references of a corpus with ``text`` and ``lang``. More than ``MOST_LANGUAGES`` are refused."""
+    texts = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"))
+    counted = with_computed(texts, {"classes": _class_counts(F.col("text")), "n_characters": F.length("text")})
+    return _references(counted, _word_shares(docs, settings), settings)
 
 
 def judge_quality(
@@ -96,9 +89,32 @@ def judge_quality(
     names a language without a reference. A null or empty text has counts of 0 and fails the base rules.
     Every row is judged by its own whole text, repeats too, and results replace columns of the same name.
     """
-    text, n_characters, n_words, n_repeated = map(F.col, ["text", "n_characters", "n_words", "n_repeated"])
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    inputs = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
+    return _verdicts(_measured(docs, vocabulary), vocabulary, references, rules)
+
+
+def judge_corpus(
+    docs: DataFrame, rules: QualityRules = QualityRules(), settings: ReferenceSettings = ReferenceSettings()
+) -> DataFrame:
+    """``judge_quality`` by the corpus's own references, without the texts, whose characters are counted only once."""
+    word_shares = _word_shares(docs, settings)
+    vocabulary = sorted({word for shares in word_shares.values() for word in shares})
+    measured = materialize(_measured(docs, vocabulary).drop(f"{CARRIED}text"))
+    return _verdicts(measured, vocabulary, _references(measured, word_shares, settings), rules)
+
+
+def drop_low_quality(
+    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with their own columns only."""
+    judged = judge_quality(set_aside(docs, text=F.col("text"), lang=F.col("lang")), references, rules)
+    return bring_back(judged.where("kept"))
+
+
+def _verdicts(
+    measured: DataFrame, vocabulary: list[str], references: Sequence[LanguageReference], rules: QualityRules
+) -> DataFrame:
+    n_characters, n_words, n_repeated = map(F.col, ["n_characters", "n_words", "n_repeated"])
     known_language = F.col("lang").isNull() | _is_any(F.col("lang"), [each.language for each in references])
     by_classes = [_distance(F.col("classes"), n_characters, each.class_shares) for each in references]
     by_words = [_word_distance(vocabulary, each.word_shares) for each in references if each.word_shares]
@@ -106,7 +122,7 @@ def judge_quality(
         "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
         "word_distance": F.when(known_language & (n_words >= max(rules.min_words, 1)), _smallest(by_words)),
     }
-    compared = with_computed(_measured(inputs, vocabulary), distances)
+    compared = with_computed(measured, distances)
 
     def strays(distance: str, limit: float, degrees_of_freedom: int, sample: Column) -> Column:
         by_chance = F.try_divide(F.lit(degrees_of_freedom / (8 * math.log(2))), sample)
@@ -120,8 +136,8 @@ def judge_quality(
     results = {
         "n_words": n_words,
         "word_chars": n_characters - F.col("classes")[0],
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": _duplicate_lines(text).cast("long"),
+        "n_symbols": F.col("n_symbols").cast("long"),
+        "n_dup_lines": F.col("n_dup_lines").cast("long"),
         "n_repeat_words": n_repeated,
         "base_failed": base_failed,
         "kept": ~(base_failed | odd_characters | odd_words),
@@ -129,16 +145,8 @@ def judge_quality(
     return bring_back(compared.withColumns(results), *results, *distances)
 
 
-def drop_low_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns only."""
-    judged = judge_quality(set_aside(docs, text=F.col("text"), lang=F.col("lang")), references, rules)
-    return bring_back(judged.where("kept"))
-
-
-def _measured(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add each text's counts, and its histograms of character ``classes`` and of its ``uses`` of the vocabulary."""
+def _measured(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each text's counts, and its histograms of character ``classes`` and of its ``uses`` of the vocabulary."""
     text, words = F.col("text"), F.col("words")
     # Steps without lambdas stand apart from those with them, so that Spark compiles them.
     steps = (
@@ -153,22 +161,48 @@ def _measured(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
             "n_words": F.size(words).cast("long"),
         },
     )
-    return reduce(with_computed, steps, texts)
+    inputs = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
+    reported = {"n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")), "n_dup_lines": _duplicate_lines(text)}
+    return reduce(with_computed, steps, inputs).withColumns(reported).drop("text", "words", "runs", "common")
+
+
+def _references(counted: DataFrame, word_shares: dict, settings: ReferenceSettings) -> list[LanguageReference]:
+    """Add the median shares of the character classes to each language's common words."""
+    size = F.col("n_characters")
+    # Rounding leaves a median about a thousand distinct values to hold, however many texts a language has.
+    medians = [F.median(F.round(F.col("classes")[at] / size, 3)) for at in range(N_CLASSES)]
+    usable = counted.where((size >= max(settings.min_characters, 1)) & _is_any(F.col("lang"), word_shares))
+    profiles = usable.groupBy("lang").agg(F.count("*"), F.array(*medians)).collect()
+    return [
+        LanguageReference(language, [share / sum(shares) for share in shares], word_shares[language])
+        for language, n_texts, shares in profiles
+        if n_texts >= settings.min_documents and sum(shares)
+    ]
 
 
-def _common_words(texts: DataFrame, n_words: int, longest: int) -> list[tuple[str | None, str, float]]:
+def _word_shares(docs: DataFrame, settings: ReferenceSettings) -> dict[str | None, dict[str, float]]:
     """Each language's common words, exactly as they are written, with their shares of all its words."""
+    language = F.col("lang").cast("string")
+    languages = docs.groupBy(language).count().where(F.col("count") >= settings.min_documents).take(MOST_LANGUAGES + 1)
+    if len(languages) > MOST_LANGUAGES:
+        raise ValueError(f"lang names more than {MOST_LANGUAGES} languages")
+    shares = {name: {} for name, _ in languages}
+    texts = docs.where((F.length("text") >= settings.min_characters) & _is_any(language, shares))
+    texts = texts.select(language, text_of("text").alias("text"))
     # Every text sets one of 64 bits, so the bits that a word gathers tell whether many different texts hold it.
     split = with_computed(texts, {"words": _words(F.col("text")), "bit": F.expr("shiftleft(1L, hash(text))")})
     # The empty word stands for a text's total, and so comes first in every language.
     used = split.select("lang", "bit", F.posexplode(F.array_append("words", "")).alias("n_before", "word"))
     uses = F.sum(F.when(F.col("word") == "", F.col("n_before")).otherwise(1))
-    counts = used.where(F.length("word") <= longest).groupBy("lang", "word")
+    counts = used.where(F.length("word") <= settings.longest_word).groupBy("lang", "word")
     counts = counts.agg(F.bit_count(F.bit_or("bit")).alias("spread"), uses.alias("uses"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spread"), F.desc("uses"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= n_words + 1).collect()
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= settings.common_words + 1).collect()
     totals = {row.lang: row.uses for row in top if not row.word}
-    return [(row.lang, row.word, row.uses / totals[row.lang]) for row in top if row.word]
+    for row in top:
+        if row.word:
+            shares[row.lang][row.word] = row.uses / totals[row.lang]
+    return shares
 
 
 def _is_any(value: Column, options: Collection[str | None]) -> Column:

@@ -12,7 +12,7 @@ from depotlens.llm.examples import in_fold
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import near_duplicate_groups
 from depotlens.llm.quality_classifier import fit_quality_model, score_quality
-from depotlens.llm.quality_rules import fit_references, judge_quality
+from depotlens.llm.quality_rules import judge_corpus
 from depotlens.llm.sharding import Ring, assign_shards
 from depotlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from depotlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -46,8 +46,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's languages, and whether the quality rules keep it."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
-    return judge_quality(docs, fit_references(docs)).drop("text", "lang")
+    return judge_corpus(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("lang")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

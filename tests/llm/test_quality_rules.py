@@ -8,8 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens.llm import quality_rules
-from depotlens.llm.quality_rules import LanguageReference, QualityRules, drop_low_quality, fit_references, judge_quality
+from depotlens.llm.quality_rules import (
+    LanguageReference,
+    QualityRules,
+    ReferenceSettings,
+    drop_low_quality,
+    fit_references,
+    judge_corpus,
+    judge_quality,
+)
 from depotlens.operators.frames import literal_frame
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import COMMON_WORDS, ODD_TEXTS, Author
 
 DOCS = "doc_id long, text string, lang string"
@@ -34,7 +43,7 @@ def references(spark):
     author = Author(1)
     rows = [(0, author.prose(300, language), language) for language in ("en", "de") for _ in range(20)]
     rows += [(0, "BUY $$$ " * 30, "en")] * 10 + [(0, author.prose(300), "rare"), (0, None, None)]
-    return fit_references(literal_frame(spark, rows, DOCS), common_words=8)
+    return fit_references(literal_frame(spark, rows, DOCS), ReferenceSettings(common_words=8))
 
 
 def test_counts_match_plain_python(spark):
@@ -89,12 +98,20 @@ def test_prose_stays_under_any_language_label_and_junk_goes(spark, references):
 def test_filtering_keeps_repeated_rows_null_ids_and_columns_of_any_name(spark, references):
     text = Author(4).prose(200)
     docs = literal_frame(spark, [(None, text, None)] * 2 + [(1, "short", "en")], DOCS)
-    docs = docs.withColumns({name: F.lit(name) for name in ("kept", "usage", "_carried", "a.b")})
+    docs = docs.withColumns({name: F.lit(name) for name in ("kept", "usage", "_carried_text", "a.b")})
     assert drop_low_quality(docs, references).collect() == docs.collect()[:2]
-    assert judge_quality(docs, references).first()[3:6] == ("usage", "_carried", "a.b")
+    assert judge_quality(docs, references).first()[3:6] == ("usage", "_carried_text", "a.b")
+
+
+def test_judging_a_corpus_in_one_go_equals_fitting_first(spark):
+    author = Author(5)
+    texts = [*(author.prose(100) for _ in range(30)), *map(author.junk, range(4)), *ODD_TEXTS]
+    docs = literal_frame(spark, [(at, text, "en" if at % 9 else None) for at, text in enumerate(texts)], DOCS)
+    assert_same_rows(rows_of(judge_corpus(docs)), rows_of(judge_quality(docs, fit_references(docs)).drop("text")))
+    assert judge_corpus(docs.limit(0)).collect() == []
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(quality_rules, "MOST_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_references(literal_frame(spark, [(0, "a", "x"), (0, "a", None)], DOCS), min_documents=1, min_characters=1)
+        fit_references(literal_frame(spark, [(0, "a", "x"), (0, "a", None)], DOCS), ReferenceSettings(min_documents=1))
