@@ -22,6 +22,17 @@ from depotlens.sources import files
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that splits text into the pieces that the default vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that the regex module knows and Unicode 16.0 does not. Texts are split by that version, as
+# tiktoken splits them, so these count as unassigned.
+AFTER_UNICODE_16 = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 "
+    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 "
+    "1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 "
+    "1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_TOO_NEW = "[" + regex.sub(r"(\w+) ?", lambda found: chr(int(found[1], 16)), AFTER_UNICODE_16) + "]"
+_NEVER_ASSIGNED = "\uffff"
 # The vocabulary is broadcast, so its size is checked.
 MOST_TOKENS = 2**20
 TOKENS_PER_CHUNK = 512
@@ -104,14 +115,15 @@ class Codec:
     """Encodes and decodes batches within one process."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._transducer, self._split = Transducer(ranks), regex.compile(pattern).findall
+        self._transducer, self._pattern = Transducer(ranks), regex.compile(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         # The null after the last token stands for every unknown id.
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode each distinct piece once. A piece that is a token itself is that token, whatever the merges make."""
-        pieces = pa.array([self._split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        has_new = pc.match_substring_regex(texts, _TOO_NEW).to_pylist()
+        pieces = pa.array(list(map(self._split, texts.to_pylist(), has_new)), pa.list_(pa.string()))
         distinct = pieces.values.cast(pa.binary()).dictionary_encode()
         own_id = pc.index_in(distinct.dictionary, self._tokens)
         whole = pa.ListArray.from_arrays(np.arange(len(own_id) + 1), own_id)
@@ -131,6 +143,12 @@ class Codec:
             texts.append("".join(stream_text(data[start:stop] for start, stop in pairwise(cuts))))
         return pa.array(texts, pa.string())
 
+    def _split(self, text: str, has_new_characters: bool) -> list[str]:
+        if not has_new_characters:
+            return self._pattern.findall(text)
+        masked = regex.sub(_TOO_NEW, _NEVER_ASSIGNED, text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
+
 
 def _codec(shared: Broadcast) -> Codec:
     """A worker keeps its codec beside the broadcast ranks, so later tasks use the states that earlier ones built."""

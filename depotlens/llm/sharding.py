@@ -6,7 +6,8 @@ of shards moves few rows.
 
 Rows arrive in an order that hashes decide: wave by wave, and within a wave arc by arc. Rows of the same wave and
 arc, a *cell*, take the same path, so the overflow follows from the number of rows in each cell. The cells are
-a fixed number, and each row needs only its rank in its own, so no task ever holds a shard.
+a fixed number, and each row needs only its rank in its own, so no task ever holds a shard. A cell that a busy key
+or a much-repeated row has crowded is ranked by many tasks.
 """
 
 import math
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.columns import bring_back, row_hash, set_aside
 from depotlens.llm.tables import parameter_table
-from depotlens.operators.frames import column, with_computed
+from depotlens.operators.frames import column, materialize, with_computed
 
 # The route of every cell is broadcast, so their number is checked.
 MOST_CELLS = 2**20
+# A cell is crowded if it exceeds both this number of rows and this share of all, which bounds how many can be.
+CROWDED_ROWS, CROWDED_SHARE = 100_000, 1 / 2_000
+_ARRIVAL_ORDER = ("position", "content")
 
 
 @dataclass(frozen=True)
@@ -57,11 +61,12 @@ class Ring:
 
 
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 without gaps. The rows are read twice.
+    """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 without gaps.
 
     A null key hashes like any other. The wave comes from the whole row, so the rows of a busy key are spread over
     all waves. Rows that are equal in every column each get a slot of their own. Results replace columns of the same
-    name, and with fewer rows than shards, or none, the last shards stay empty.
+    name, and with fewer rows than shards, or none, the last shards stay empty. The rows are read twice, and a third
+    time if a cell is crowded.
     """
     spark = rows.sparkSession
     positions, owners = zip(*ring.nodes(spark), strict=True)
@@ -70,11 +75,12 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     placed = with_computed(placed, {"cell": cell})
 
     counts = sorted(map(tuple, placed.groupBy("cell").count().collect()))
-    routes = _route(counts, owners, ring.capacities(sum(count for _, count in counts)))
+    n_rows = sum(count for _, count in counts)
+    routes = _route(counts, owners, ring.capacities(n_rows))
     routes = parameter_table(spark, routes, "cell long, first long, last long, shard int, first_slot long")
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("position", "content")) - 1
+    crowded = [cell for cell, count in counts if count > max(CROWDED_ROWS, CROWDED_SHARE * n_rows)]
     assigned = (
-        placed.withColumn("rank", rank)
+        _ranked(placed, crowded)
         .join(F.broadcast(routes), "cell")
         .where(F.col("rank").between(F.col("first"), F.col("last")))
         .withColumn("slot", F.col("first_slot") + F.col("rank") - F.col("first"))
@@ -88,6 +94,29 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
 
 
+def _ranked(placed: DataFrame, crowded: list[int]) -> DataFrame:
+    """Add each row's ``rank`` in its cell. Which cells count as crowded affects only the balance of the work."""
+    is_crowded = F.col("cell").isin(crowded)
+    ranked = placed.where(~is_crowded).withColumn("rank", _rank_within("cell"))
+    return ranked.unionByName(_ranked_in_parts(placed.where(is_crowded))) if crowded else ranked
+
+
+def _ranked_in_parts(placed: DataFrame) -> DataFrame:
+    """Cut the cells into ranges, and rank each range after the rows of those before it."""
+    # A serial lets a range end among equal rows. Serials and ranges are stored, so a task run again sees the same.
+    numbered = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange("cell", *_ARRIVAL_ORDER, "serial")
+    parts = materialize(ranges.withColumn("part", F.spark_partition_id()))
+    n_before = F.sum("count").over(Window.partitionBy("cell").orderBy("part")) - F.col("count")
+    offsets = materialize(parts.groupBy("cell", "part").count().withColumn("n_before", n_before))
+    ranked = parts.withColumn("rank", _rank_within("cell", "part")).join(offsets, ["cell", "part"])
+    return ranked.select(*map(column, placed.columns), (F.col("n_before") + F.col("rank")).alias("rank"))
+
+
+def _rank_within(*keys: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*_ARRIVAL_ORDER)) - 1
+
+
 def _next_node(position: Column, positions: Sequence[int]) -> Column:
     """The number of the first node at or after a position, by binary search."""
     ring = F.split(F.lit(",".join(map(str, positions))), ",").cast("array<long>")

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,15 @@ def test_ids_match_the_library_and_decode_to_the_text(name):
     assert codec.decode(ids[3:], tokens_per_chunk=1).to_pylist() == texts[3:]
 
 
+def test_every_code_point_of_the_planes_in_use_is_split_as_the_library_splits_it():
+    # A letter, digit or mark merges with the next byte unless a split parts them, so the ids show every split.
+    merges = [bytes((first, second)) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(merges, 256)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), 0x10FFFF])
+    texts = ["".join(f"a{each}\n1{each}\n!{each}\n" for each in block) for block in batched(characters, 64)]
+    assert Codec(ranks).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_table_of_ranks_matches_the_library_even_with_tokens_that_no_merge_makes(seed):
     chance = random.Random(seed)

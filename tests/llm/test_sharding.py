@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from depotlens.llm import sharding
 from depotlens.llm.sharding import Ring, assign_shards, write_shards
 from depotlens.operators.frames import literal_frame
+from depotlens.session import temporary_settings
 
 
 def ids(spark, n: int):
@@ -39,6 +41,17 @@ def test_counts_are_one_apart_and_slots_gapless_whatever_the_keys(spark, n_rows)
     assert sorted(row[2:] for row in placed) == sorted((number % 8, number // 8) for number in range(n_rows))
 
 
+def test_crowded_cells_are_ranked_by_many_tasks_with_the_same_result(spark, monkeypatch):
+    rows = [(7, "same")] * 1200 + [(None, str(number)) for number in range(400)] + [(key, "") for key in range(400)]
+    rows, ring = literal_frame(spark, rows, "doc_id long, `part.name` string"), Ring(8, waves=2)
+    expected = Counter(assign_shards(rows, ring).collect())
+    monkeypatch.setattr(sharding, "CROWDED_ROWS", 50)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(rows, ring).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in placed) == expected
+    assert len({row.task for row in placed if row[:2] == (7, "same")}) > 2
+
+
 def test_one_more_shard_moves_few_rows(spark):
     before, after = (dict(assign_shards(ids(spark, 20_000), Ring(n)).drop("slot").collect()) for n in (20, 21))
     assert 1 / 22 < sum(before[doc_id] != after[doc_id] for doc_id in before) / 20_000 < 3 / 21
