@@ -234,7 +234,10 @@ class TestAllocation:
         sizes = Counter(site[5] for site in warehouses)
         assert rows_of(allocation.sizes) == [(sizes["large"], sizes["medium"], sizes["small"], len(warehouses))]
         scans = Counter((call.args[0].semanticHash(), call.args[1]) for call in scan.call_args_list)
-        assert set(scans.values()) == ({1} if paths == "large" else set())
+        assert set(scans.values()) == {1}
+        if paths == "small":
+            # The versions of a hot order multiply its items, so that one key is scanned at any size.
+            assert [key for _, key in scans] == ["order_id"]
 
     def test_a_worked_example_in_one_cluster(self, spark, worked_dir, caplog):
         (entry,) = clustering.allocation_cluster_log(spark, worked_dir, n_clusters=1).collect()
