@@ -4,9 +4,10 @@ Positions and centres are arrays of (latitude, longitude) rows. This module impo
 package and travels with the tasks, so executors need only NumPy and PyArrow.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Positions meet the centres in tiles of this many, which fit the processor's cache.
-_TILE = 16_384
+# Neighbouring positions form tiles of this many. A tile meets only the centres that can be nearest somewhere in it.
+_TILE = 1_024
+_CENTRES_PER_STEP = 32
 _BATCHES_PER_PORTION = 16
 # Any finite coordinate times this power of two has a finite square.
 _SHRINK = 2.0**-600
@@ -29,16 +31,18 @@ def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
 
 
 def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A task's points in bounded portions, each with one ``group_no``, its positions and their weights."""
+    """A task's points in bounded portions, each with one ``group_no``, its positions in tiles and their weights."""
     for portion in batched(batches, _BATCHES_PER_PORTION):
         points = pa.Table.from_batches(portion).sort_by("group_no")
         groups, starts = np.unique(points["group_no"].to_numpy(), return_index=True)
-        positions = np.split(as_positions(points["latitude"], points["longitude"]), starts[1:])
-        yield from zip(groups.tolist(), positions, np.split(points["n_points"].to_numpy(), starts[1:]), strict=False)
+        positions, weights = as_positions(points["latitude"], points["longitude"]), points["n_points"].to_numpy()
+        for group_no, (start, stop) in zip(groups.tolist(), pairwise([*starts, len(points)]), strict=True):
+            order = start + _tile_order(positions[start:stop])
+            yield group_no, np.asfortranarray(positions.take(order, axis=0)), weights[order]
 
 
 def squared_distances(positions: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    """The squared distance from each position to one centre; infinite if it is too large for a double."""
+    """The squared distances from the positions to a centre, or to a column of them; infinite on overflow."""
     with np.errstate(over="ignore"):
         north, east = positions[:, 0] - centre[0], positions[:, 1] - centre[1]
         north *= north
@@ -57,7 +61,7 @@ def nearest(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
 def tally(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the positions nearest to it: weight, weighted offsets north and east of it, and cost."""
     labels, squared = nearest(positions, centres)
-    north, east = (positions - centres.take(labels, axis=0)).T
+    north, east = (positions[:, axis] - centres[:, axis].take(labels) for axis in (0, 1))
     return np.column_stack([np.bincount(labels, weights * each, len(centres)) for each in (1, north, east, squared)])
 
 
@@ -79,12 +83,36 @@ def draw(positions: np.ndarray, weights: np.ndarray, chosen: np.ndarray, n: int,
     return np.column_stack([times[first], positions[running][first]])
 
 
+def _tile_order(positions: np.ndarray) -> np.ndarray:
+    """Strips by latitude, each sorted by longitude, so that the positions of a tile lie close together."""
+    latitude, longitude = positions.T
+    strip_size = _TILE * (math.isqrt(len(positions) // _TILE) + 1)
+    strips = np.split(np.argsort(latitude), range(strip_size, len(positions), strip_size))
+    return np.concatenate([strip[np.argsort(longitude[strip])] for strip in strips])
+
+
 def _scan(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the positions decides only how many centres each tile can pass over, never the result."""
     labels, least = np.zeros(len(positions), np.intp), np.full(len(positions), np.inf)
-    for start in range(0, len(positions), _TILE):
-        tile = slice(start, start + _TILE)
-        for label, centre in enumerate(centres):
-            squared = squared_distances(positions[tile], centre)
-            np.putmask(labels[tile], squared < least[tile], label)
-            np.minimum(least[tile], squared, out=least[tile])
+    starts = np.arange(0, len(positions), _TILE)
+    with np.errstate(over="ignore"):
+        for start, contends in zip(starts.tolist(), _contenders(positions, starts, centres), strict=True):
+            tile, (contenders,) = slice(start, start + _TILE), contends.nonzero()
+            for first in range(0, len(contenders), _CENTRES_PER_STEP):
+                met = contenders[first : first + _CENTRES_PER_STEP]
+                squared = squared_distances(positions[tile], centres[met].T[..., None])
+                lowest = squared.min(axis=0)
+                np.putmask(labels[tile], lowest < least[tile], met[(squared == lowest).argmax(axis=0)])
+                np.minimum(least[tile], lowest, out=least[tile])
     return labels, least
+
+
+def _contenders(positions: np.ndarray, starts: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per tile and centre: false if the centre is further from the tile's box than another is from all of the box."""
+    closest = furthest = 0
+    for own, centre in zip(positions.T, centres.T, strict=True):
+        below = np.minimum.reduceat(own, starts)[:, None] - centre
+        above = centre - np.maximum.reduceat(own, starts)[:, None]
+        closest += np.maximum(below, above).clip(min=0) ** 2
+        furthest += np.minimum(below, above) ** 2
+    return ~(closest > furthest.min(axis=1, keepdims=True))
