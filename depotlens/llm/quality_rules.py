@@ -2,6 +2,7 @@
 
 Each text gives two histograms, one of character classes and one of common words. Both are held against a
 reference for each language with the Jensen-Shannon distance, which runs from 0 (equal) to 1 (nothing in common).
+Common words are counted among a text's *terms*, its lower-cased runs of letters, so case and punctuation hide none.
 Everything is computed with built-in functions, and judging needs no shuffle.
 """
 
@@ -10,6 +11,7 @@ import unicodedata
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +48,9 @@ class QualityRules:
     that occurs more than once. A histogram counts only from ``min_characters`` characters or ``min_words`` words.
     A short text strays from its reference by chance, so each squared distance limit is widened by
     ``noise_allowance`` times the divergence that is expected of a sample of the text's size.
+
+    The fewer terms a reference's common words cover, the nearer to it lies a text that has none of them. So each
+    reference's word limit is at most ``word_salad_fraction`` of the distance of such a text.
     """
 
     min_words: int = 50
@@ -54,6 +59,7 @@ class QualityRules:
     max_character_distance: float = 0.15
     max_word_distance: float = 0.35
     noise_allowance: float = 2.0
+    word_salad_fraction: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -85,8 +91,8 @@ def judge_quality(
 
     Words are split at ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an earlier line.
     Each distance is to the nearest reference, so a wrong or null ``lang`` does no harm. A distance is null, and
-    rejects nothing, if the text is too short for it or there is no reference; so is the word distance if ``lang``
-    names a language without a reference. A null or empty text has counts of 0 and fails the base rules.
+    rejects nothing, if the text is too short for it or there is no reference; so is the word distance if the text has
+    no terms or ``lang`` names a language without a reference. A null or empty text has counts of 0 and is not kept.
     Every row is judged by its own whole text, repeats too, and results replace columns of the same name.
     """
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
@@ -114,25 +120,30 @@ def drop_low_quality(
 def _verdicts(
     measured: DataFrame, vocabulary: list[str], references: Sequence[LanguageReference], rules: QualityRules
 ) -> DataFrame:
-    n_characters, n_words, n_repeated = map(F.col, ["n_characters", "n_words", "n_repeated"])
+    n_characters, n_words, n_terms, n_repeated = map(F.col, ["n_characters", "n_words", "n_terms", "n_repeated"])
     known_language = F.col("lang").isNull() | _is_any(F.col("lang"), [each.language for each in references])
     by_classes = [_distance(F.col("classes"), n_characters, each.class_shares) for each in references]
-    by_words = [_word_distance(vocabulary, each.word_shares) for each in references if each.word_shares]
+    word_shares = [each.word_shares for each in references if each.word_shares]
+    by_words = F.array(*[_word_distance(vocabulary, shares) for shares in word_shares]).cast("array<double>")
     distances = {
         "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
-        "word_distance": F.when(known_language & (n_words >= max(rules.min_words, 1)), _smallest(by_words)),
+        "word_distances": F.when(known_language & (n_words >= rules.min_words) & (n_terms > 0), by_words),
     }
     compared = with_computed(measured, distances)
 
-    def strays(distance: str, limit: float, degrees_of_freedom: int, sample: Column) -> Column:
+    def strays(distance: Column, limit: float, degrees_of_freedom: int, sample: Column) -> Column:
         by_chance = F.try_divide(F.lit(degrees_of_freedom / (8 * math.log(2))), sample)
-        return F.coalesce(F.col(distance) ** 2 > limit**2 + rules.noise_allowance * by_chance, F.lit(False))
+        return F.coalesce(distance**2 > limit**2 + rules.noise_allowance * by_chance, F.lit(False))
 
     n_common = max((len(each.word_shares) for each in references), default=0)
     base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_pct * n_words)
     n_draws = n_characters / CHARACTERS_PER_DRAW
-    odd_characters = strays("character_distance", rules.max_character_distance, N_CLASSES - 1, n_draws)
-    odd_words = strays("word_distance", rules.max_word_distance, n_common, n_words)
+    odd_characters = strays(F.col("character_distance"), rules.max_character_distance, N_CLASSES - 1, n_draws)
+    unlike = [
+        strays(F.col("word_distances")[at], _word_limit(shares, rules), n_common, n_terms)
+        for at, shares in enumerate(word_shares)
+    ]
+    odd_words = reduce(and_, unlike, F.lit(bool(unlike)))
     results = {
         "n_words": n_words,
         "word_chars": n_characters - F.col("classes")[0],
@@ -141,17 +152,31 @@ def _verdicts(
         "n_repeat_words": n_repeated,
         "base_failed": base_failed,
         "kept": ~(base_failed | odd_characters | odd_words),
+        "character_distance": F.col("character_distance"),
+        "word_distance": F.array_min("word_distances"),
     }
-    return bring_back(compared.withColumns(results), *results, *distances)
+    return bring_back(compared.withColumns(results), *results)
+
+
+def _word_limit(word_shares: Mapping[str, float], rules: QualityRules) -> float:
+    """The limit for one reference, which lies below the distance of a text without any of its common words."""
+    common = sum(word_shares.values())
+    other = max(1 - common, 0.0)
+    parts = common + math.log2(2 / (1 + other)) + (other * math.log2(2 * other / (1 + other)) if other else 0.0)
+    return min(rules.max_word_distance, rules.word_salad_fraction * math.sqrt(max(parts / 2, 0.0)))
 
 
 def _measured(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each text's counts, and its histograms of character ``classes`` and of its ``uses`` of the vocabulary."""
-    text, words = F.col("text"), F.col("words")
+    text, words, terms = F.col("text"), F.col("words"), F.col("terms")
     # Steps without lambdas stand apart from those with them, so that Spark compiles them.
+    term_steps = (
+        {"terms": _terms(text)},
+        {"common": F.filter(terms, lambda term: term.isin(vocabulary)), "n_terms": F.size(terms).cast("long")},
+    )
     steps = (
         {"words": _words(text)},
-        {"runs": _hashed_runs(words), "common": F.filter(words, lambda word: word.isin(vocabulary))},
+        {"runs": _hashed_runs(words)},
         {"runs": F.sort_array("runs"), "common": F.sort_array(F.concat("common", F.lit(vocabulary)))},
         {
             "n_repeated": _repeated(words, F.col("runs")).cast("long"),
@@ -162,6 +187,7 @@ def _measured(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
         },
     )
     inputs = set_aside(docs, text=text_of("text"), lang=F.col("lang").cast("string"))
+    inputs = reduce(with_computed, term_steps, inputs).drop("terms")
     reported = {"n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")), "n_dup_lines": _duplicate_lines(text)}
     return reduce(with_computed, steps, inputs).withColumns(reported).drop("text", "words", "runs", "common")
 
@@ -181,7 +207,7 @@ def _references(counted: DataFrame, word_shares: dict, settings: ReferenceSettin
 
 
 def _word_shares(docs: DataFrame, settings: ReferenceSettings) -> dict[str | None, dict[str, float]]:
-    """Each language's common words, exactly as they are written, with their shares of all its words."""
+    """Each language's common words, with their shares of all its terms."""
     language = F.col("lang").cast("string")
     languages = docs.groupBy(language).count().where(F.col("count") >= settings.min_documents).take(MOST_LANGUAGES + 1)
     if len(languages) > MOST_LANGUAGES:
@@ -190,7 +216,7 @@ def _word_shares(docs: DataFrame, settings: ReferenceSettings) -> dict[str | Non
     texts = docs.where((F.length("text") >= settings.min_characters) & _is_any(language, shares))
     texts = texts.select(language, text_of("text").alias("text"))
     # Every text sets one of 64 bits, so the bits that a word gathers tell whether many different texts hold it.
-    split = with_computed(texts, {"words": _words(F.col("text")), "bit": F.expr("shiftleft(1L, hash(text))")})
+    split = with_computed(texts, {"words": _terms(F.col("text")), "bit": F.expr("shiftleft(1L, hash(text))")})
     # The empty word stands for a text's total, and so comes first in every language.
     used = split.select("lang", "bit", F.posexplode(F.array_append("words", "")).alias("n_before", "word"))
     uses = F.sum(F.when(F.col("word") == "", F.col("n_before")).otherwise(1))
@@ -220,6 +246,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(_spaced(text), " "), "")
 
 
+def _terms(text: Column) -> Column:
+    """Lower-cased runs of letters. Blanking the few other characters is faster than matching every run."""
+    letters = F.regexp_replace(F.lower(text), rf"[^[ {LATIN_SMALL_LETTERS}]\p{{L}}\p{{M}}]", " ")
+    return F.array_remove(F.split(letters, " "), "")
+
+
 def _class_counts(text: Column) -> Column:
     """Classes are removed one after another. The first removal is cheap and leaves little for the others."""
 
@@ -304,11 +336,11 @@ def _smallest(distances: list[Column]) -> Column:
 
 
 def _word_distance(vocabulary: list[str], word_shares: Mapping[str, float]) -> Column:
-    """The histogram has a bin for each of the language's common words and one for all other words."""
-    places, n_words = F.lit(list(map(vocabulary.index, word_shares))), F.col("n_words")
+    """The histogram has a bin for each of the language's common words and one for all other terms."""
+    places, n_terms = F.lit(list(map(vocabulary.index, word_shares))), F.col("n_terms")
     common = F.transform(places, lambda at: F.col("uses")[at])
-    counts = once(common, lambda known: F.concat(known, F.array((n_words - _total(known)).cast("int"))))
-    return _distance(counts, n_words, [*word_shares.values(), max(1 - sum(word_shares.values()), 0.0)])
+    counts = once(common, lambda known: F.concat(known, F.array((n_terms - _total(known)).cast("int"))))
+    return _distance(counts, n_terms, [*word_shares.values(), max(1 - sum(word_shares.values()), 0.0)])
 
 
 def _distance(counts: Column, total: Column, reference: Sequence[float]) -> Column:

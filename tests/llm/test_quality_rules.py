@@ -80,7 +80,7 @@ def test_distances_are_those_of_jensen_and_shannon(spark):
     rules = QualityRules(min_words=1, min_characters=1)
     row = judge_quality(literal_frame(spark, [(0, "The, the 7 éa $", "de")], DOCS), [far, near], rules).first()
     assert row.character_distance == pytest.approx(distance([n / 15 for n in (4, 7, 1, 1, 1, 1)], near.class_shares))
-    assert row.word_distance == pytest.approx(distance([1 / 5, 0, 4 / 5], [0.25, 0.25, 0.5]))
+    assert row.word_distance == pytest.approx(distance([2 / 3, 0, 1 / 3], [0.25, 0.25, 0.5]))
 
 
 def test_prose_stays_under_any_language_label_and_junk_goes(spark, references):
@@ -95,6 +95,28 @@ def test_prose_stays_under_any_language_label_and_junk_goes(spark, references):
     assert not judge_quality(literal_frame(spark, [(0, stuffed, "en")], DOCS), references, lenient).first().kept
 
 
+def test_common_words_are_counted_without_case_and_punctuation(spark):
+    docs = literal_frame(spark, [(0, "The | the. | (THE) | of, | Of\u00a0ЖЕ же 7 e\u0301", "en")], DOCS)
+    (reference,) = fit_references(docs, ReferenceSettings(min_documents=1, min_characters=1))
+    assert reference.word_shares == {"the": 3 / 8, "of": 2 / 8, "же": 2 / 8, "e\u0301": 1 / 8}
+
+
+@pytest.mark.parametrize("covered", [0.1, 0.225, 0.286])
+def test_long_word_salad_goes_however_little_a_reference_covers(spark, references, covered):
+    author = Author(6)
+    thin = LanguageReference("thin", references[0].class_shares, {"qa": covered / 2, "qo": covered / 2})
+    # The word salad is made up for the test.
+    salad = " ".join(word for word in author.words(1000) if word not in COMMON_WORDS["en"])
+    docs = literal_frame(spark, [(0, salad, "en"), (1, author.prose(1000), "en")], DOCS)
+    judged = judge_quality(docs, [*references, thin], QualityRules(max_character_distance=1)).orderBy("doc_id")
+    assert [(row.base_failed, row.kept) for row in judged.collect()] == [(False, False), (False, True)]
+
+
+def test_a_text_without_letters_has_no_word_distance(spark, references):
+    row = judge_quality(literal_frame(spark, [(0, " ".join(map(str, range(200))), "en")], DOCS), references).first()
+    assert row.word_distance is None and not row.kept
+
+
 def test_filtering_keeps_repeated_rows_null_ids_and_columns_of_any_name(spark, references):
     text = Author(4).prose(200)
     docs = literal_frame(spark, [(None, text, None)] * 2 + [(1, "short", "en")], DOCS)
