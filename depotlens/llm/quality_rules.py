@@ -67,12 +67,10 @@ class ReferenceSettings:
     """Each value of ``lang``, null too, gets a reference if it has ``min_documents`` texts of ``min_characters``.
 
     All such texts count. Class shares are medians over the texts, and the ``common_words`` are the most frequent of
-    those that many different texts hold, so a much-copied piece of junk chooses neither. They are meant to be function
-    words, so they have at most ``longest_word`` characters.
+    those that many different texts hold, so a much-copied piece of junk chooses neither. Words of any length count.
     """
 
     common_words: int = 24
-    longest_word: int = 4
     min_documents: int = 10
     min_characters: int = 200
 
@@ -220,8 +218,8 @@ def _word_shares(docs: DataFrame, settings: ReferenceSettings) -> dict[str | Non
     # The empty word stands for a text's total, and so comes first in every language.
     used = split.select("lang", "bit", F.posexplode(F.array_append("words", "")).alias("n_before", "word"))
     uses = F.sum(F.when(F.col("word") == "", F.col("n_before")).otherwise(1))
-    counts = used.where(F.length("word") <= settings.longest_word).groupBy("lang", "word")
-    counts = counts.agg(F.bit_count(F.bit_or("bit")).alias("spread"), uses.alias("uses"))
+    # Each task adds up its own words before the shuffle, and passes only its best on to the ranking.
+    counts = used.groupBy("lang", "word").agg(F.bit_count(F.bit_or("bit")).alias("spread"), uses.alias("uses"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("spread"), F.desc("uses"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= settings.common_words + 1).collect()
     totals = {row.lang: row.uses for row in top if not row.word}

@@ -101,6 +101,13 @@ def test_common_words_are_counted_without_case_and_punctuation(spark):
     assert reference.word_shares == {"the": 3 / 8, "of": 2 / 8, "же": 2 / 8, "e\u0301": 1 / 8}
 
 
+def test_common_words_may_have_any_length(spark):
+    author = Author(7)
+    rows = [(0, "nicht nicht nicht tarafından tarafından " * 10 + author.prose(50, "de"), "de") for _ in range(10)]
+    (reference,) = fit_references(literal_frame(spark, rows, DOCS), ReferenceSettings(common_words=2))
+    assert reference.word_shares == {"nicht": 0.3, "tarafından": 0.2}
+
+
 @pytest.mark.parametrize("covered", [0.1, 0.225, 0.286])
 def test_long_word_salad_goes_however_little_a_reference_covers(spark, references, covered):
     author = Author(6)
