@@ -1,9 +1,10 @@
 """Finding the licence of every file in a tree, with built-in functions only.
 
-A file's *notice* is its whole text if it is a licence file, and otherwise its header: the lines that speak of
-licensing, wherever they stand. Each distinct notice becomes a sparse TF-IDF vector of words and word pairs, and a
-join on terms gives its cosine with every template that shares one. A file without a licence of its own inherits
-that of the licence file in the nearest folder above it, found by joining the folders' ancestor paths.
+A file's *notices* are its whole text if it is a licence file, and otherwise the whole paragraphs, comment blocks and
+statements that speak of licensing, wherever they stand. Each distinct notice becomes a sparse TF-IDF vector of words
+and word pairs, a join on terms gives its cosine with every template that shares one, and the file keeps its best
+match. A file without a licence of its own inherits that of the licence file in the nearest folder above it, found
+by joining the folders' ancestor paths.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,19 @@ from depotlens.operators.frames import materialize, with_computed
 from depotlens.operators.joins import join_lookup
 
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|lesser|lib))?$"
-# Parts of the words that make a line part of a header.
+# Parts of the words that make a passage a notice.
 HEADER_CUES = "licen,copyright,rights reserved,public domain,distribut,permission,warrant,software".split(",")
+CUE = "|".join(HEADER_CUES)
+# Adjacent enclosed comments, a run of line comments, or a paragraph. Possessive loops need no stack for long blocks.
+BLOCK = (
+    r"(?md)^(?:(?:\h*+(?:/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)).*+\n?)++"
+    r"|\h*+(//|#|--|;|%).*+(?:\n\h*+\1.*+)*+"
+    r"|(?:\h*+(?!/\*|<!--|//|#|--|;|%)\S.*+\n?)++)"
+)
+WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+STATEMENT_END = r"(?<=[.!?])[^\p{L}\p{N},\n]{0,80}+\n(?![^\p{L}\p{N}\n]*+[0-9]+\.[0-9])"
+# Copyright lines say this before all kinds of grants, so it counts only in a file that grants nothing.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 # The SPDX word for a licence that is present but was not identified.
 UNIDENTIFIED = "NOASSERTION"
 
@@ -39,23 +51,22 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     """
     templates = built_in_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE_NAME), F.lit(False))
-    notice = F.when(is_license_file, text_of("text")).otherwise(_header(text_of("text")))
-    scanned = with_computed(files.select("doc_id", "path", "text"), {"notice": notice}).select(
+    notices = once(F.lower(text_of("text")), lambda text: _notices(text, is_license_file))
+    scanned = with_computed(files.select("doc_id", "path", "text"), {"notices": notices}).select(
         "doc_id",
         "path",
         F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/"), r"/[^/]*\z", "").alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.sha2("notice", 256).alias("notice_key"),
-        "notice",
+        F.sha2(F.to_json("notices"), 256).alias("notices_key"),
+        "notices",
     )
     scanned = materialize(scanned)
-    matches = _best_templates(scanned.select("notice_key", "notice").distinct(), templates)
-    matches = materialize(matches.where(F.col("cosine") >= min_cosine))
+    matches = materialize(_best_matches(scanned, templates, min_cosine))
 
-    matched = join_lookup(scanned.drop("notice"), matches, "notice_key", "left")
+    matched = join_lookup(scanned.drop("notices"), matches, "notices_key", "left")
     license = F.coalesce("license", F.when(F.col("is_license_file"), UNIDENTIFIED))
     finding = F.struct((1 - F.zeroifnull("cosine")).alias("doubt"), "path", license.alias("license"), "cosine")
-    matched = matched.withColumn("own", F.when(license.isNotNull(), finding)).drop("notice_key", "license", "cosine")
+    matched = matched.withColumn("own", F.when(license.isNotNull(), finding)).drop("notices_key", "license", "cosine")
     declared = materialize(matched.where("is_license_file").groupBy("folder").agg(F.min("own").alias("above")))
     inherited = materialize(_nearest_above(scanned.select("folder").distinct(), declared))
 
@@ -71,11 +82,50 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     return resolved.select("doc_id", "path", *[value.alias(name) for name, value in outcome.items()])
 
 
-def _header(text: Column) -> Column:
-    def has_cue(line: Column) -> Column:
-        return F.exists(F.lit(HEADER_CUES), lambda cue: line.contains(cue))
+def _notices(text: Column, is_license_file: Column) -> Column:
+    """A lower-cased text's notices, in tiers. A tier counts only if none before it fits a template.
 
-    return F.array_join(F.filter(F.split(F.lower(text), "\n"), has_cue), "\n")
+    A statement is a line with those that it is wrapped over. Where no full stop parts it from unrelated text, the
+    later tiers find it: they leave out what comes before its first cue, and then every line without a cue.
+    """
+
+    def tiers(blocks: Column, statements: Column) -> Column:
+        paragraphs = F.flatten(F.transform(blocks, lambda block: _with_cues(F.split(block, WORDLESS_LINE))))
+        from_cue = F.transform(statements, lambda each: F.regexp_extract(each, f"(?md)^.*(?:{CUE})(?s:.*)", 0))
+        whole = F.array_distinct(F.concat(blocks, paragraphs, together(statements)))
+        return F.array_distinct(F.array(whole, together(from_cue), together(_with_cues(F.split(text, "\n")))))
+
+    def together(passages: Column) -> Column:
+        return F.array(F.array_join(passages, "\n"))
+
+    blocks = _with_cues(F.transform(F.regexp_extract_all(text, F.lit(BLOCK), 0), _trimmed))
+    statements = _with_cues(F.split(text, STATEMENT_END))
+    found = once(blocks, lambda own: once(statements, lambda stated: tiers(own, stated)))
+    return F.when(is_license_file, F.array(F.array(_trimmed(text)))).when(_has_cue(text), found).otherwise(F.array())
+
+
+def _trimmed(passage: Column) -> Column:
+    return F.btrim(passage, F.lit("\n"))
+
+
+def _has_cue(passage: Column) -> Column:
+    return F.exists(F.lit(HEADER_CUES), lambda cue: passage.contains(cue))
+
+
+def _with_cues(passages: Column) -> Column:
+    return F.filter(passages, _has_cue)
+
+
+def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """``(notices_key, license, cosine)`` for the best match among each file's notices, if any is close enough."""
+    tiers = scanned.select("notices_key", F.posexplode("notices").alias("tier", "notices"))
+    notices = tiers.withColumn("notice", F.explode("notices")).withColumn("notice_key", F.sha2("notice", 256))
+    scores = _best_templates(notices.select("notice_key", "notice").distinct(), templates)
+    scores = materialize(scores.where(F.col("cosine") >= min_cosine))
+    scored = join_lookup(notices.select("notices_key", "tier", "notice_key"), scores, "notice_key")
+    rank = F.struct(F.col("license") == RESERVED, "tier", -F.col("cosine"), "license", "cosine")
+    best = scored.groupBy("notices_key").agg(F.min(rank).alias("best"))
+    return best.select("notices_key", "best.license", "best.cosine")
 
 
 def _term_weights(texts: DataFrame, keys: list[str], text: str) -> DataFrame:

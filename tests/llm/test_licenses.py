@@ -1,6 +1,7 @@
 """The licence scan on a made-up source tree, and its cosines against dense vectors."""
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -45,6 +46,41 @@ def test_a_worked_tree(spark):
     assert Counter(map(tuple, rows)) == Counter((path, *outcome) for path, _, *outcome in TREE)
 
 
+def licenses_of(spark, texts: list[str], name: str = "main.c") -> list:
+    files = literal_frame(spark, [(at, f"{at}/{name}", text) for at, text in enumerate(texts)], FILES)
+    return scan_licenses(files).orderBy("doc_id").collect()
+
+
+def test_wrapped_notices_are_scored_whole(spark):
+    # The files are made up for the test.
+    gpl, prose = "Licensed under the GNU General Public License,\nversion {}.".format, Author(2).prose(400)
+    mpl = "\n".join(textwrap.wrap(TEMPLATES["MPL-2.0"][-1], 70))
+    layouts = [
+        lambda notice: f"{notice}\n\n{prose}",
+        lambda notice: f"{prose}\n{notice}\n{prose}",
+        lambda notice: "code\n" * 20_000 + textwrap.indent(notice, "// ") + "\n#include <a.h>",
+        lambda notice: f"code\n/* {notice} */\ncode".replace("\n", "\r\n"),
+        lambda notice: f"# Software for {prose}\n#\n" + textwrap.indent(notice, "# ") + "\ncode",
+    ]
+    notices = {"GPL-2.0": gpl(2), "GPL-3.0": gpl(3), "MPL-2.0": mpl}
+    found = licenses_of(spark, [layout(notice) for layout in layouts for notice in notices.values()])
+    assert [(row.license, row.cosine) for row in found] == [(name, 1.0) for name in notices] * len(layouts)
+
+
+def test_the_text_around_a_grant_does_not_hide_it(spark):
+    # The files are made up for the test.
+    reserved, unended = "Copyright 2021 Madeup Ltd.\n\nAll rights reserved.\n\n", " ".join(Author(3).words(900))
+    bsd = reserved + TEMPLATES["BSD-3-Clause"][-1].replace(". ", ".\n\n")
+    expected = {
+        bsd: "BSD-3-Clause",
+        "// " + bsd.replace("\n", "\n// "): "BSD-3-Clause",
+        f"{unended}\nLicensed under the GNU General Public License,\nversion 2.": "GPL-2.0",
+        f"{unended}\nLicensed under the GNU General Public License,\nversion 3.": "GPL-3.0",
+        f"{unended}\nReleased under the MIT License\n{unended}": "MIT",
+    }
+    assert [row.license for row in licenses_of(spark, list(expected))] == list(expected.values())
+
+
 def test_cosines_match_dense_vectors_and_the_root_passes_its_licence_on(spark):
     author = Author(1)
     templates = {name: author.words(12) for name in "ABCD"}
