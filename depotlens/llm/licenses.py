@@ -1,10 +1,10 @@
 """Finding the licence of every file in a tree, with built-in functions only.
 
-A file's *notices* are its whole text if it is a licence file, and otherwise the whole paragraphs, comment blocks and
-statements that speak of licensing, wherever they stand. Each distinct notice becomes a sparse TF-IDF vector of words
-and word pairs, a join on terms gives its cosine with every template that shares one, and the file keeps its best
-match. A file without a licence of its own inherits that of the licence file in the nearest folder above it, found
-by joining the folders' ancestor paths.
+A file's *notices* are the whole paragraphs, comment blocks and statements that speak of licensing, wherever they
+stand. A licence file is judged by its whole text or, if that fits no template, by all such statements together.
+Each distinct notice becomes a sparse TF-IDF vector of words and word pairs, a join on terms gives its cosine with
+every template that shares one, and the file keeps its best match. A file without a licence of its own inherits
+that of the licence file in the nearest folder above it, found by joining the folders' ancestor paths.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,8 +92,9 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     def tiers(blocks: Column, statements: Column) -> Column:
         paragraphs = F.flatten(F.transform(blocks, lambda block: _with_cues(F.split(block, WORDLESS_LINE))))
         from_cue = F.transform(statements, lambda each: F.regexp_extract(each, f"(?md)^.*(?:{CUE})(?s:.*)", 0))
-        whole = F.array_distinct(F.concat(blocks, paragraphs, together(statements)))
-        return F.array_distinct(F.array(whole, together(from_cue), together(_with_cues(F.split(text, "\n")))))
+        passages = F.array_distinct(F.concat(blocks, paragraphs, together(statements)))
+        first = F.when(is_license_file, F.array(_trimmed(text))).otherwise(passages)
+        return F.array_distinct(F.array(first, *map(together, [statements, from_cue, _with_cues(F.split(text, "\n"))])))
 
     def together(passages: Column) -> Column:
         return F.array(F.array_join(passages, "\n"))
@@ -101,7 +102,7 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     blocks = _with_cues(F.transform(F.regexp_extract_all(text, F.lit(BLOCK), 0), _trimmed))
     statements = _with_cues(F.split(text, STATEMENT_END))
     found = once(blocks, lambda own: once(statements, lambda stated: tiers(own, stated)))
-    return F.when(is_license_file, F.array(F.array(_trimmed(text)))).when(_has_cue(text), found).otherwise(F.array())
+    return F.when(_has_cue(text), found).when(is_license_file, F.array(F.array(text))).otherwise(F.array())
 
 
 def _trimmed(passage: Column) -> Column:
@@ -120,7 +121,8 @@ def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -
     """``(notices_key, license, cosine)`` for the best match among each file's notices, if any is close enough."""
     tiers = scanned.select("notices_key", F.posexplode("notices").alias("tier", "notices"))
     notices = tiers.withColumn("notice", F.explode("notices")).withColumn("notice_key", F.sha2("notice", 256))
-    scores = _best_templates(notices.select("notice_key", "notice").distinct(), templates)
+    # Dealt out by its key alone, a notice has its terms counted where it lies, without a further shuffle.
+    scores = _best_templates(notices.select("notice_key", "notice").dropDuplicates(["notice_key"]), templates)
     scores = materialize(scores.where(F.col("cosine") >= min_cosine))
     scored = join_lookup(notices.select("notices_key", "tier", "notice_key"), scores, "notice_key")
     rank = F.struct(F.col("license") == RESERVED, "tier", -F.col("cosine"), "license", "cosine")

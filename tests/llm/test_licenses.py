@@ -81,6 +81,14 @@ def test_the_text_around_a_grant_does_not_hide_it(spark):
     assert [row.license for row in licenses_of(spark, list(expected))] == list(expected.values())
 
 
+def test_a_licence_file_of_other_text_is_judged_by_all_its_statements_together(spark):
+    # The files are made up for the test.
+    author, grant = Author(4), "\n\nReleased under the MIT License."
+    own_terms = "\n\n".join(f"No permission for {author.prose(12)}" for _ in range(100))
+    found = licenses_of(spark, [author.prose(1200) + grant, own_terms + grant], "LICENSE")
+    assert [row.license for row in found] == ["MIT", "NOASSERTION"]
+
+
 def test_cosines_match_dense_vectors_and_the_root_passes_its_licence_on(spark):
     author = Author(1)
     templates = {name: author.words(12) for name in "ABCD"}
