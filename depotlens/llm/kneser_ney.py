@@ -46,9 +46,17 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return contexts[:-1] * N_TOKENS + tokens, offsets
 
 
+def own_shares(pairs: np.ndarray, pair_uses: np.ndarray, context_uses: np.ndarray, discount: float) -> np.ndarray:
+    """``(uses_c(h, w) - D)+ / uses_c(h)`` of each bigram."""
+    return np.maximum(pair_uses - discount, 0) / np.maximum(context_uses[:, pairs >> TOKEN_BITS], 1)
+
+
 @dataclass(frozen=True)
 class ClassModels:
-    """Every table has a row for each class. ``pairs`` are the sorted bigrams that keep counts of their own."""
+    """Every table has a row for each class. ``pairs`` are the sorted bigrams whose own counts are held here.
+
+    ``rest`` also leaves room for bigrams whose counts are held elsewhere; ``gains`` gives what those add.
+    """
 
     unigram: np.ndarray
     rest: np.ndarray
@@ -61,11 +69,15 @@ class ClassModels:
         continuations: np.ndarray,
         telling: np.ndarray,
         context_uses: np.ndarray,
+        kept_uses: np.ndarray,
         pairs: np.ndarray,
         pair_uses: np.ndarray,
         discount: float,
     ) -> "ClassModels":
-        """Smooth the counts by class of all tokens, of which ``telling`` keep theirs, and of the kept bigrams."""
+        """Smooth the counts by class of all tokens, of which ``telling`` keep theirs, and of the kept bigrams.
+
+        ``kept_uses`` are each context's discounted uses in all kept bigrams, whether or not they are among ``pairs``.
+        """
         own = np.maximum(continuations - discount, 0) * telling
         # One more count, spread evenly, leaves room for the tokens that were never seen.
         shared = (continuations - own).sum(axis=0) + 1 / N_TOKENS
@@ -73,21 +85,26 @@ class ClassModels:
         unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
 
         order = np.argsort(pairs)
-        contexts = pairs[order] // N_TOKENS
-        pair_shares = np.maximum(pair_uses[:, order] - discount, 0) / np.maximum(context_uses[:, contexts], 1)
-        rest = 1 - np.stack([np.bincount(contexts, shares, N_TOKENS) for shares in pair_shares])
+        pair_shares = own_shares(pairs[order], pair_uses[:, order], context_uses, discount)
+        rest = 1 - kept_uses / np.maximum(context_uses, 1)
         return cls(unigram.astype(np.float32), rest.astype(np.float32), pairs[order], pair_shares.astype(np.float32))
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """``P_c(w | h)`` of each bigram."""
         rest = self.rest.take(pairs >> TOKEN_BITS, axis=1)
         chances = rest * self.unigram.take(pairs & (N_TOKENS - 1), axis=1)
+        if not len(self.pairs):
+            return chances
         in_kept_context = np.flatnonzero(rest.min(axis=0) < 1)
         places = np.searchsorted(self.pairs, pairs[in_kept_context], side="right") - 1
         kept = self.pairs[places] == pairs[in_kept_context]
         chances[:, in_kept_context[kept]] += self.pair_shares[:, places[kept]]
         return chances
 
+    def gains(self, pairs: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """How much their own shares raise the log-probabilities of bigrams that are not among ``self.pairs``."""
+        return np.log1p(shares / self.probabilities(pairs))
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Each text's mean log-probability per token under each class; NaN if it has no tokens."""
         pairs, offsets = bigrams(texts)

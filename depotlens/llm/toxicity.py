@@ -2,7 +2,8 @@
 
 A text's *margin* is its mean log-likelihood per token under the toxic model, less that under the ordinary one.
 A logistic curve, fitted to the margins of the examples, turns it into a probability. Spark counts the bigrams;
-only tables of a fixed size and the bigrams that tell the classes apart make up the broadcast model.
+only tables of a fixed size and the bigrams that tell the classes apart make up the model. Those of its bigrams
+that do not fit in the broadcast stay in a table, to which the texts' bigrams are joined.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import GOLDEN, NOT_SPACE, Words, map_texts, text_slices
-from depotlens.llm.columns import text_of
+from depotlens.llm.columns import CARRIED, bring_back, set_aside, text_of
 from depotlens.llm.examples import labelled_examples
-from depotlens.llm.kneser_ney import N_TOKENS, TOKEN_BITS, ClassModels, bigrams
+from depotlens.llm.kneser_ney import N_TOKENS, TOKEN_BITS, ClassModels, bigrams, own_shares
 from depotlens.operators.frames import materialize
+from depotlens.operators.joins import join_lookup
 
 CLASSES = ("ordinary", "toxic")
 # A made-up context, beyond all real ones, under which a token is counted wherever it stands.
@@ -26,6 +28,8 @@ ANYWHERE = N_TOKENS
 # Examples count as copies of each other if they agree on any of this many minimum hashes of their runs of words.
 COPY_HASHES, COPY_RUN_WORDS = 4, 12
 MOST_PAIRS = 4_000_000
+# The size of the bit table that spares most bigrams the join. It is prime, so both tokens choose a bigram's bit.
+FILTER_BITS = 67_108_859
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class ToxicitySettings:
 
     A token or bigram keeps counts of its own if the documents of one class hold it at least ``min_ratio`` times as
     often as those of the other, and the G statistic of that difference reaches ``token_evidence`` or
-    ``pair_evidence``. Of such bigrams, the ``max_pairs`` best attested are kept. All others back off.
+    ``pair_evidence``. All others back off. The ``max_pairs`` best attested bigrams are broadcast and the further ones
+    are joined, so that number decides the cost, not the scores.
     """
 
     max_examples: int = 1_000_000
@@ -49,6 +54,14 @@ class ToxicitySettings:
             raise ValueError(f"discount must lie in (0, 1] and max_pairs between 0 and {MOST_PAIRS}")
 
 
+@dataclass(frozen=True)
+class FurtherPairs:
+    """``(pair, gain)``, what each bigram beyond the broadcast adds to a log-likelihood ratio, and their filter bits."""
+
+    gains: DataFrame
+    bits: Broadcast
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The broadcast tables of the two language models, and the curve from a margin to the log-odds of toxicity."""
@@ -56,6 +69,7 @@ class ToxicityModel:
     tables: Broadcast
     slope: float
     intercept: float
+    further: FurtherPairs | None = None
 
 
 def fit_toxicity_model(
@@ -71,12 +85,13 @@ def fit_toxicity_model(
     tallies = examples.select("text", "label").mapInArrow(_tally, "pair long, label int, uses long, texts long")
     counts = materialize(tallies.groupBy("pair").agg(*by_class))
     n_texts = examples.agg(*[F.count_if(F.col("label") == number) for number in (0, 1)]).first()
-    tables = docs.sparkSession.sparkContext.broadcast(vars(_smoothed(counts, n_texts, settings)))
+    tables, further = _smoothed(counts, n_texts, settings)
     if not all(n_texts):
         return ToxicityModel(tables, 0.0, -np.inf)
+    examples = _with_gain(examples, further)
     # A margin is a difference of logarithms of 32-bit floats, so once rounded it has a bounded number of values.
     histogram = examples.groupBy(F.round(_margin(tables), 3).alias("margin"), "label").count().collect()
-    return ToxicityModel(tables, *_fit_curve([tuple(row) for row in histogram if row.margin is not None]))
+    return ToxicityModel(tables, *_fit_curve([tuple(row) for row in histogram if row.margin is not None]), further)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,12 +99,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every row is scored by its own whole text, repeats too. A null text or one without words scores 0.
     """
-    return docs.withColumn("score", _score(model))
+    rows = _with_gain(set_aside(docs, text=F.col("text")), model.further)
+    return bring_back(rows.withColumn(f"{CARRIED}score", _score(model)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with their own columns only."""
-    return docs.where(_score(model) < threshold)
+    rows = _with_gain(set_aside(docs, text=F.col("text")), model.further)
+    return bring_back(rows.where(_score(model) < threshold))
 
 
 def _score(model: ToxicityModel) -> Column:
@@ -101,7 +118,30 @@ def _margin(tables: Broadcast) -> Column:
         ordinary, toxic = ClassModels(**tables.value).log_likelihoods(texts)
         return pa.array(toxic - ordinary, from_pandas=True)
 
-    return map_texts(text_of("text"), margins, "double")
+    return map_texts(text_of("text"), margins, "double") + F.col("gain")
+
+
+def _with_gain(rows: DataFrame, further: FurtherPairs | None) -> DataFrame:
+    """Add ``gain``, the part of each text's margin that comes from bigrams beyond the broadcast."""
+    if further is None:
+        return rows.withColumn("gain", F.lit(0.0))
+    bits = further.bits
+
+    def candidates(texts: pa.Array) -> pa.Array:
+        pairs, offsets = bigrams(texts)
+        slots = pairs % FILTER_BITS
+        places = np.flatnonzero((bits.value[slots >> 6] >> (slots & 63)) & 1)
+        found = pa.ListArray.from_arrays(np.searchsorted(places, offsets), pairs[places])
+        return pa.StructArray.from_arrays([pa.array(np.diff(offsets), pa.int64()), found], ["n_tokens", "pairs"])
+
+    keyed = rows.withColumn("text_key", F.sha2(text_of("text"), 256))
+    found = map_texts(text_of("text"), candidates, "struct<n_tokens: long, pairs: array<long>>")
+    texts = materialize(keyed.select("text_key", found.alias("found")))
+    used = texts.select("text_key", "found.n_tokens", F.posexplode("found.pairs").alias("nth", "pair"))
+    # Copies of a text share its key, and each of them has one first candidate.
+    gain = F.sum(F.col("gain") / F.col("n_tokens")) / F.count_if(F.col("nth") == 0)
+    by_text = materialize(join_lookup(used, further.gains, "pair", "left").groupBy("text_key").agg(gain.alias("gain")))
+    return join_lookup(keyed, by_text, "text_key", "left", census=texts).withColumn("gain", F.zeroifnull("gain"))
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -144,7 +184,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _smoothed(counts: DataFrame, n_texts: tuple[int, int], settings: ToxicitySettings) -> ClassModels:
+def _smoothed(
+    counts: DataFrame, n_texts: tuple[int, int], settings: ToxicitySettings
+) -> tuple[Broadcast, FurtherPairs | None]:
     context, token = F.shiftright("pair", TOKEN_BITS), F.col("pair") % N_TOKENS
     uses = [F.col(f"{name}_uses") for name in CLASSES]
     evidence = _evidence([F.col(f"{name}_texts") for name in CLASSES], n_texts, settings.min_ratio)
@@ -156,16 +198,46 @@ def _smoothed(counts: DataFrame, n_texts: tuple[int, int], settings: ToxicitySet
         table[:, tokens.to_numpy()] = values
         return table
 
-    kept = real.where(evidence >= settings.pair_evidence).orderBy(evidence.desc(), "pair").limit(settings.max_pairs)
-    pairs, *pair_uses = kept.select("pair", *uses).toArrow().columns
-    return ClassModels.from_counts(
+    is_kept = evidence >= settings.pair_evidence
+    best = real.where(is_kept).orderBy(evidence.desc(), "pair").limit(settings.max_pairs).select("pair", *uses)
+    pairs, *pair_uses = best.toArrow().columns
+    discounted = [F.when(is_kept & (own > 0), own - settings.discount).otherwise(0.0) for own in uses]
+    by_context = by_token(real.groupBy(context).agg(*map(F.sum, uses + discounted), F.count_if(is_kept)))
+    context_uses, kept_uses, n_kept = by_context[:2], by_context[2:4], by_context[4].sum()
+    models = ClassModels.from_counts(
         continuations=by_token(real.groupBy(token).agg(*[F.sum(own / (uses[0] + uses[1])) for own in uses])),
         telling=by_token(counts.where(context == ANYWHERE).select(token, evidence))[0] >= settings.token_evidence,
-        context_uses=by_token(real.groupBy(context).agg(*map(F.sum, uses))),
+        context_uses=context_uses,
+        kept_uses=kept_uses,
         pairs=pairs.to_numpy(),
         pair_uses=np.array(pair_uses),
         discount=settings.discount,
     )
+    tables = counts.sparkSession.sparkContext.broadcast(vars(models))
+    if n_kept == len(pairs):
+        return tables, None
+    further = real.where(is_kept).select("pair", *uses).join(F.broadcast(best.select("pair")), "pair", "anti")
+    return tables, _further_pairs(further, tables, context_uses, settings.discount)
+
+
+def _further_pairs(counts: DataFrame, tables: Broadcast, context_uses: np.ndarray, discount: float) -> FurtherPairs:
+    """Store the gains of bigrams, given as ``pair`` and its uses by each class."""
+    broadcast = counts.sparkSession.sparkContext.broadcast
+    totals = broadcast(context_uses)
+
+    def with_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, *uses = (values.to_numpy() for values in batch.columns)
+            shares = own_shares(pairs, np.array(uses), totals.value, discount)
+            ordinary, toxic = ClassModels(**tables.value).gains(pairs, shares)
+            yield pa.record_batch({"pair": pairs, "gain": toxic - ordinary})
+
+    gains = materialize(counts.mapInArrow(with_gains, "pair long, gain double"))
+    slots = gains.select((F.col("pair") % FILTER_BITS).alias("slot"))
+    places, words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot))")).toArrow().columns
+    bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
+    bits[places.to_numpy()] = words.to_numpy()
+    return FurtherPairs(gains, broadcast(bits))
 
 
 def _evidence(holding: list[Column], n_texts: tuple[int, int], min_ratio: float) -> Column:

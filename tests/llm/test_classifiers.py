@@ -102,6 +102,20 @@ class TestToxicity:
         after_a = models.probabilities(bigrams(pa.array(["a b"]))[0])[:, 1]
         assert after_a == pytest.approx([1.5 / 2 + 0.5 / 2 * ordinary_b, 0.5 * toxic_b], rel=1e-5)
 
+    @pytest.mark.usefixtures("as_if_large")
+    def test_scores_do_not_depend_on_how_many_bigrams_are_broadcast(self, spark):
+        examples, given = documents(spark, self.corpus(Author(3), 10, INSULTS)), labels(spark, [1, 0, 0, 0, 0] * 2)
+        docs = documents(spark, self.corpus(Author(4), 5, INSULTS) * 2 + ODD_TEXTS).withColumn("gain", F.lit("own"))
+
+        def fitted(max_pairs: int):
+            return fit_toxicity_model(examples, given, "label", ToxicitySettings(pair_evidence=1, max_pairs=max_pairs))
+
+        expected = scores(score_toxicity(docs, fitted(500_000)))
+        for model in map(fitted, (0, 20)):
+            assert scores(score_toxicity(docs, model)) == pytest.approx(expected, abs=1e-5)
+        kept = drop_toxic(docs, model, 0.01).orderBy("doc_id").collect()
+        assert kept == [row for row in docs.collect() if expected[row.doc_id] < 0.01]
+
     def test_every_distribution_sums_to_one(self, model):
         models = ClassModels(**model.tables.value)
         for context in bigrams(pa.array([f"the {INSULTS[0]} unheard"]))[0] // N_TOKENS:
