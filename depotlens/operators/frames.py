@@ -10,12 +10,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from depotlens.sources.scratch import new_folder
+from depotlens.sources.scratch import new_folder, scratch_scope
 
 # The most rows that a summary may have to be held in the plan itself.
 SUMMARY_ROW_LIMIT = 20_000
@@ -39,10 +39,26 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the optimizer its true size.
     """
-    spark = frame.sparkSession
+    return _stored(frame, new_folder(frame.sparkSession, "table"))
+
+
+def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a frame, and take some aggregates of its rows while they are written, without another scan."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the frame that a function builds, and remove the working tables that it made on the way."""
     path = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def store_bucketed(frame: DataFrame, *keys: str) -> DataFrame:
