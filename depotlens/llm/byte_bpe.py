@@ -31,7 +31,7 @@ AFTER_UNICODE_16 = (
     "1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 "
     "1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
 )
-_TOO_NEW = "[" + regex.sub(r"(\w+) ?", lambda found: chr(int(found[1], 16)), AFTER_UNICODE_16) + "]"
+NEWER_CHARACTERS = "[" + regex.sub(r"(\w+) ?", lambda found: chr(int(found[1], 16)), AFTER_UNICODE_16) + "]"
 _NEVER_ASSIGNED = "\uffff"
 # The vocabulary is broadcast, so its size is checked.
 MOST_TOKENS = 2**20
@@ -122,7 +122,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode each distinct piece once. A piece that is a token itself is that token, whatever the merges make."""
-        has_new = pc.match_substring_regex(texts, _TOO_NEW).to_pylist()
+        has_new = pc.match_substring_regex(texts, NEWER_CHARACTERS).to_pylist()
         pieces = pa.array(list(map(self._split, texts.to_pylist(), has_new)), pa.list_(pa.string()))
         distinct = pieces.values.cast(pa.binary()).dictionary_encode()
         own_id = pc.index_in(distinct.dictionary, self._tokens)
@@ -146,7 +146,7 @@ class Codec:
     def _split(self, text: str, has_new_characters: bool) -> list[str]:
         if not has_new_characters:
             return self._pattern.findall(text)
-        masked = regex.sub(_TOO_NEW, _NEVER_ASSIGNED, text)
+        masked = regex.sub(NEWER_CHARACTERS, _NEVER_ASSIGNED, text)
         return [text[found.start() : found.end()] for found in self._pattern.finditer(masked)]
 
 
