@@ -1,6 +1,6 @@
 """The corpus operators as ready-made reports, with production parameters.
 
-Each takes a folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+Most take a folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``pages``. The rest take rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from depotlens.llm import byte_bpe
 from depotlens.llm.decontamination import Winnowing, find_overlap
 from depotlens.llm.examples import in_fold
+from depotlens.llm.manifest import build_manifest, verify_rows
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import near_duplicate_groups
+from depotlens.llm.periodic_runs import find_runs
 from depotlens.llm.quality_classifier import fit_quality_model, score_quality
 from depotlens.llm.quality_rules import judge_corpus
 from depotlens.llm.sharding import Ring, assign_shards
+from depotlens.llm.token_counts import CompiledTokenizer, count_tokens
 from depotlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from depotlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from depotlens.operators.frames import estimated_bytes
@@ -27,6 +30,7 @@ CRAWL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 N_SHARDS = 40
+CONTEXT_TOKENS = 1_024
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # The fold whose labels each classifier never sees, and the number of folds.
 QUALITY_TEST_FOLD = (2, 4)
@@ -100,6 +104,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for a model's context."""
+    counted = count_tokens(read_documents(spark, data_dir).select("doc_id", "text"), CompiledTokenizer.load(spark))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest one, with digests of all runs and of the words left.
+
+    Of equally long runs the first counts, and then that with the shorter period. Without a run, its columns are null.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    single_spaced = F.trim(F.regexp_replace("collapsed", r"\s{2,}+|[\t-\r]", " "))
+    return find_runs(docs.select("doc_id", "text")).withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def copy_audit(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Whether each row of a copy still leads to the root of the originals' manifest, with a digest of its proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return verify_rows(copies, build_manifest(originals)).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, which is predicted from 0.7 on."""
     docs, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_TEST_FOLD)
