@@ -5,6 +5,7 @@ were just aggregated by the join key, which rules that out, so hot keys are foun
 """
 
 import math
+import re
 from collections.abc import Mapping
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -21,6 +22,7 @@ MOST_HOT_KEYS = 1_000
 # One task merges the sketches of all others. Sketching the keys of about this much data bounds its work.
 SKETCHED_BYTES = 128 * 1024**2
 LEAST_SKETCHED_FRACTION = 1e-5
+_UNHASHABLE = re.compile("map<|variant")
 
 HotKeys = Mapping[Any, int]
 """The number of pieces into which each hot key is split. None stands for the null key."""
@@ -114,7 +116,8 @@ def join_salted(
 
 def _dealt(rows: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
     # The salt comes from the row's content, so a task that is run again deals its rows in the same way.
-    return rows.withColumn(salt, F.pmod(F.xxhash64(*map(column, rows.columns)), _pieces(rows, key, hot)).cast("int"))
+    content = [column(name).cast("string") if _UNHASHABLE.search(kind) else column(name) for name, kind in rows.dtypes]
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*content), _pieces(rows, key, hot)).cast("int"))
 
 
 def _copied(partners: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
