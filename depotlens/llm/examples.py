@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.columns import text_of
-from depotlens.operators.frames import column
+from depotlens.operators.frames import column, materialize
 
 # The ids of the examples are broadcast, so their number has a bound.
 MOST_EXAMPLES = 2_000_000
@@ -16,10 +16,11 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """``(doc_id, text, label)`` for the documents whose ``label`` is 0 or 1, without shuffling any text.
+    """A stored table of ``(doc_id, text, label)``, with one row for each id whose ``label`` is 0 or 1.
 
-    Of more than ``max_examples`` labelled documents, those with the lowest hashes of their ids are taken. Labels
-    that are null, that contradict each other or that name no document are left out.
+    Of more than ``max_examples`` labelled ids, those with the lowest hashes are taken, and no other text is shuffled.
+    Labels that are null, that contradict each other or that name no document are left out. However many rows have an
+    id, it is one example, with the last of their texts in code point order.
     """
     if not 0 < max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must lie between 1 and {MOST_EXAMPLES}")
@@ -34,4 +35,5 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    return docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    return materialize(labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")))

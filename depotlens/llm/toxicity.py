@@ -75,7 +75,10 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Without examples of both, no text will score as toxic."""
+    """Learn from ``(doc_id, text)`` and labels of 0 and 1. Without examples of both, no text will score as toxic.
+
+    Repeated rows of either table count once, and so does each family of copies.
+    """
     examples = _without_copies(labelled_examples(docs, labels, label, settings.max_examples))
     by_class = [
         F.sum(F.when(F.col("label") == number, F.col(count)).otherwise(0)).alias(f"{name}_{count}")
