@@ -2,7 +2,8 @@
 
 Words, pairs of words and the character n-grams of words are hashed to rows of an embedding table. A document's
 vector is the mean of the rows of all its features, and a softmax layer turns that into class probabilities.
-In each epoch, shards of the examples run stochastic gradient descent side by side and their models are averaged.
+In each epoch, shards of the examples run stochastic gradient descent side by side. Their models are averaged on the
+executors, a range of buckets at a time, so one model comes back however many shards there are.
 """
 
 import math
@@ -32,8 +33,9 @@ from depotlens.llm.columns import text_of
 from depotlens.llm.examples import labelled_examples
 from depotlens.operators.frames import materialize
 
-# The model is broadcast and every shard sends one back, so its size is checked.
+# The model is broadcast and collected, so its size is checked.
 MOST_MODEL_BYTES = 256 * 1024**2
+_RANGES_SCHEMA = "range long, shard long, weights binary"
 
 
 @dataclass(frozen=True)
@@ -85,10 +87,9 @@ def fit_quality_model(
     for epoch in range(settings.epochs if n_shards else 0):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
         shards = examples.groupBy(F.pmod(F.xxhash64("text"), F.lit(n_shards)).alias("shard"))
-        trained = shards.applyInArrow(_shard_trainer(settings, shared, epoch), "shard long, weights binary")
-        by_shard = trained.toArrow().sort_by("shard")["weights"]
-        weights = sum(np.frombuffer(each.as_buffer(), np.float32) for each in by_shard).reshape(weights.shape)
-        weights /= len(by_shard)
+        trained = shards.applyInArrow(_shard_trainer(settings, shared, epoch, n_shards), _RANGES_SCHEMA)
+        ranges = trained.groupBy("range").applyInArrow(_average, _RANGES_SCHEMA).toArrow().sort_by("range")["weights"]
+        weights = np.concatenate(list(map(_unpacked, ranges))).reshape(weights.shape)
         shared.destroy()
     return SubwordModel(settings, weights[:-2], weights[-2:].T)
 
@@ -147,15 +148,27 @@ class Features:
             yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _shard_trainer(settings: SubwordSettings, shared: Broadcast, epoch: int):
+def _shard_trainer(settings: SubwordSettings, shared: Broadcast, epoch: int, n_ranges: int):
     def train(key: tuple, examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("text", "ascending"), ("label", "ascending")])
         weights = _descend(shared.value.copy(), examples, settings, epoch)
-        return pa.table({"shard": [key[0].as_py()], "weights": [weights.tobytes()]})
+        ranges = [part.tobytes() for part in np.array_split(weights, n_ranges)]
+        return pa.table({"range": np.arange(n_ranges), "shard": [key[0].as_py()] * n_ranges, "weights": ranges})
 
     return train
 
 
+def _average(by_shard: pa.Table) -> pa.Table:
+    """With as many ranges as shards, a range of all models is as large as one model."""
+    by_shard = by_shard.sort_by("shard")
+    mean = sum(map(_unpacked, by_shard["weights"])) / len(by_shard)
+    return by_shard.slice(0, 1).set_column(2, "weights", [[mean.tobytes()]])
+
+
+def _unpacked(weights: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(weights.as_buffer(), np.float32)
+
+
 def _descend(weights: np.ndarray, examples: pa.Table, settings: SubwordSettings, epoch: int) -> np.ndarray:
     """One epoch of gradient steps on the cross-entropy, an example at a time, at a rate that falls linearly to 0.
 

@@ -10,6 +10,7 @@ from depotlens.llm.kneser_ney import N_TOKENS, ClassModels, bigrams
 from depotlens.llm.quality_classifier import Features, SubwordSettings, fit_quality_model, score_quality
 from depotlens.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity_model, score_toxicity
 from depotlens.operators.frames import literal_frame
+from tests.llm import plain_models
 from tests.llm.made_up import INSULTS, ODD_TEXTS, Author, documents
 
 
@@ -25,7 +26,9 @@ def test_examples_are_bounded_and_leave_out_unusable_labels(spark):
     rows = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 0), (None, 1), (99, 1), (4, 7)]
     docs, given = documents(spark, ["a", "b", "c", None, "e"]), literal_frame(spark, rows, "doc_id long, label int")
     assert sorted(labelled_examples(docs, given, "label", 10).collect()) == [(0, "a", 1), (3, "", 0)]
-    assert labelled_examples(docs, given, "label", 1).count() == 1
+    repeated = docs.union(literal_frame(spark, [(0, "a"), (0, None), (3, None)] * 100, docs.schema))
+    assert sorted(labelled_examples(repeated, given, "label", 10).collect()) == [(0, "a", 1), (3, "", 0)]
+    assert labelled_examples(repeated, given, "label", 1).count() == 1
 
 
 class TestQuality:
@@ -46,11 +49,20 @@ class TestQuality:
         assert [score >= 0.7 for score in found] == [False, True] * 30
 
     def test_a_score_is_the_softmax_of_the_mean_embedding(self, spark, model):
-        bags = Features(pa.array([text or "" for text in ODD_TEXTS]), self.SETTINGS).bags()
-        odds = np.exp([shares @ model.embeddings[buckets].astype(float) @ model.output for buckets, shares in bags])
+        bags = [plain_models.feature_shares(text, self.SETTINGS) for text in ODD_TEXTS]
+        odds = np.exp([list(bag.values()) @ model.embeddings[list(bag)].astype(float) @ model.output for bag in bags])
         found = scores(score_quality(documents(spark, ODD_TEXTS).withColumn("score", F.lit("old")), model))
         assert found == pytest.approx(odds[:, 1] / odds.sum(axis=1), abs=1e-4) and found[:3] == [0.5] * 3
 
+    def test_training_takes_the_gradient_steps_of_plain_python_and_averages_the_shards(self, spark):
+        settings = SubwordSettings(bucket_bits=10, dimensions=3, shard_examples=4, epochs=2, min_steps=9)
+        docs = documents(spark, [*(text[:150] for text in self.corpus(Author(3), 10)), "", "é é 📦"])
+        shards = docs.groupBy(F.pmod(F.xxhash64("text"), F.lit(3))).agg(F.expr("collect_list((text, doc_id % 2))"))
+        embeddings, output = plain_models.subword_model([examples for _, examples in shards.collect()], settings)
+        model = fit_quality_model(docs, labels(spark, [0, 1] * 6), "label", settings)
+        assert model.embeddings == pytest.approx(embeddings, abs=1e-5) and abs(embeddings).max() > 0.01
+        assert model.output == pytest.approx(output, abs=1e-5)
+
     def test_a_word_has_itself_its_grams_and_a_pair_as_features(self):
         (first, _), (second, _) = Features(pa.array(["aéc", "aéx"]), SubwordSettings()).bags()
         assert len(first) == 1 + 4 + 3 + 2 + 1 and len(set(first) & set(second)) == len(["<a", "aé", "<aé"])
@@ -93,6 +105,24 @@ class TestToxicity:
         assert found[:3] == [0, 0, 0] and found[-1] > 0.5 and all(0 <= score <= 1 for score in found)
         assert drop_toxic(docs, model).collect() == [row for row in docs.collect() if found[row.doc_id] < 0.5]
 
+    def test_whole_scores_with_pruning_are_those_of_plain_python_however_often_a_row_is_repeated(self, spark):
+        examples = [f"{text} end{at}" for at, text in enumerate(self.corpus(Author(5), 60, INSULTS))]
+        given, settings = [1, 0, 0, 0, 0] * 12, ToxicitySettings(token_evidence=6, pair_evidence=6)
+        texts = [*examples, *self.corpus(Author(6), 10, INSULTS), *ODD_TEXTS[3:6], *ODD_TEXTS[7:]]
+        plain = plain_models.KneserNeyPair(examples, given, settings)
+        margins = np.array(list(map(plain.margin, texts)))
+        assert 0 < len(plain.kept_pairs) < len(plain.uses) / 10
+
+        docs = documents(spark, examples)
+        repeated = docs.union(literal_frame(spark, [(0, examples[0])] * 200, docs.schema))
+        model = fit_toxicity_model(repeated, labels(spark, given), "label", settings)
+        chances = 1 / (1 + np.exp(-model.slope * margins - model.intercept))
+        assert scores(score_toxicity(documents(spark, texts), model)) == pytest.approx(chances, abs=1e-4)
+        # The curve is the likeliest for Platt's targets, so the errors at the examples' margins cancel out.
+        fitted = margins[:60].round(3)
+        errors = 1 / (1 + np.exp(-model.slope * fitted - model.intercept)) - np.where(given, 13 / 14, 1 / 50)
+        assert [errors.sum(), errors @ fitted] == pytest.approx([0, 0], abs=1e-3)
+
     def test_unpruned_probabilities_are_those_worked_by_hand(self, spark):
         keep_all = ToxicitySettings(discount=0.5, min_ratio=0, token_evidence=-1, pair_evidence=-1)
         fitted = fit_toxicity_model(documents(spark, ["a b a b", "a c c"]), labels(spark, [0, 1]), "label", keep_all)
