@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.columns import bring_back, row_hash, set_aside
+from depotlens.llm.ranks import with_rank
 from depotlens.llm.tables import parameter_table
-from depotlens.operators.frames import column, materialize, with_computed
+from depotlens.operators.frames import column, materialize
 
 # The route of every cell is broadcast, so their number is checked.
 MOST_CELLS = 2**20
@@ -63,28 +64,25 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, which numbers a shard's rows from 0 without gaps.
 
-    A null key hashes like any other. The wave comes from the whole row, so the rows of a busy key are spread over
-    all waves. Rows that are equal in every column each get a slot of their own. Results replace columns of the same
-    name, and with fewer rows than shards, or none, the last shards stay empty. The rows are read twice, and a third
-    time if a cell is crowded.
+    A null key hashes like any other. The keys alone decide which places their rows get; the other columns only order
+    the rows of one key, and equal rows each get a slot of their own. The rows are computed once and stored, so times
+    and random values in them do no harm. Results replace columns of the same name, and with fewer rows than shards,
+    or none, the last shards stay empty.
     """
     spark = rows.sparkSession
     positions, owners = zip(*ring.nodes(spark), strict=True)
     placed = set_aside(rows, position=F.xxhash64(column(key).cast("string")), content=row_hash())
-    cell = F.pmod("content", F.lit(ring.waves)) * len(positions) + _next_node(F.col("position"), positions)
-    placed = with_computed(placed, {"cell": cell})
+    cell = F.pmod("position", F.lit(ring.waves)) * len(positions) + _next_node(F.col("position"), positions)
+    placed = materialize(placed.withColumn("cell", cell))
 
     counts = sorted(map(tuple, placed.groupBy("cell").count().collect()))
     n_rows = sum(count for _, count in counts)
     routes = _route(counts, owners, ring.capacities(n_rows))
-    routes = parameter_table(spark, routes, "cell long, first long, last long, shard int, first_slot long")
+    routes = parameter_table(spark, routes, "routed long, first long, last long, shard int, first_slot long")
     crowded = [cell for cell, count in counts if count > max(CROWDED_ROWS, CROWDED_SHARE * n_rows)]
-    assigned = (
-        _ranked(placed, crowded)
-        .join(F.broadcast(routes), "cell")
-        .where(F.col("rank").between(F.col("first"), F.col("last")))
-        .withColumn("slot", F.col("first_slot") + F.col("rank") - F.col("first"))
-    )
+    on_route = (F.col("cell") == F.col("routed")) & F.col("rank").between(F.col("first"), F.col("last"))
+    slot = F.coalesce(F.col("first_slot") + F.col("rank") - F.col("first"), F.raise_error("a row has no route"))
+    assigned = _ranked(placed, crowded).join(F.broadcast(routes), on_route, "left").withColumn("slot", slot)
     return bring_back(assigned, "shard", "slot")
 
 
@@ -97,24 +95,11 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 def _ranked(placed: DataFrame, crowded: list[int]) -> DataFrame:
     """Add each row's ``rank`` in its cell. Which cells count as crowded affects only the balance of the work."""
     is_crowded = F.col("cell").isin(crowded)
-    ranked = placed.where(~is_crowded).withColumn("rank", _rank_within("cell"))
-    return ranked.unionByName(_ranked_in_parts(placed.where(is_crowded))) if crowded else ranked
-
-
-def _ranked_in_parts(placed: DataFrame) -> DataFrame:
-    """Cut the cells into ranges, and rank each range after the rows of those before it."""
-    # A serial lets a range end among equal rows. Serials and ranges are stored, so a task run again sees the same.
-    numbered = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange("cell", *_ARRIVAL_ORDER, "serial")
-    parts = materialize(ranges.withColumn("part", F.spark_partition_id()))
-    n_before = F.sum("count").over(Window.partitionBy("cell").orderBy("part")) - F.col("count")
-    offsets = materialize(parts.groupBy("cell", "part").count().withColumn("n_before", n_before))
-    ranked = parts.withColumn("rank", _rank_within("cell", "part")).join(offsets, ["cell", "part"])
-    return ranked.select(*map(column, placed.columns), (F.col("n_before") + F.col("rank")).alias("rank"))
-
-
-def _rank_within(*keys: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*_ARRIVAL_ORDER)) - 1
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(*_ARRIVAL_ORDER)) - 1
+    ranked = placed.where(~is_crowded).withColumn("rank", rank)
+    if not crowded:
+        return ranked
+    return ranked.unionByName(with_rank(placed.where(is_crowded), "cell", _ARRIVAL_ORDER).drop("group_size"))
 
 
 def _next_node(position: Column, positions: Sequence[int]) -> Column:

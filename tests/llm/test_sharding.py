@@ -20,10 +20,10 @@ def ids(spark, n: int):
 @pytest.mark.parametrize("ring", [Ring(7, virtual_nodes=3, waves=2), Ring(5, virtual_nodes=1, slack=0.1), Ring(1)])
 def test_rows_land_where_walking_the_ring_one_by_one_puts_them(spark, ring):
     rows, nodes, capacities = ids(spark, 500), ring.nodes(spark), ring.capacities(500)
-    hashed = rows.select("doc_id", F.xxhash64(F.col("doc_id").cast("string")), F.xxhash64(F.struct("*").cast("string")))
+    hashed = rows.select("doc_id", F.xxhash64(F.col("doc_id").cast("string")))
     arrivals = [
-        (content % ring.waves, bisect_left(nodes, (position,)) % len(nodes), position, doc_id)
-        for doc_id, position, content in hashed.collect()
+        (position % ring.waves, bisect_left(nodes, (position,)) % len(nodes), position, doc_id)
+        for doc_id, position in hashed.collect()
     ]
     loads, expected = Counter(), []
     for _, node, _, doc_id in sorted(arrivals):
@@ -52,6 +52,19 @@ def test_crowded_cells_are_ranked_by_many_tasks_with_the_same_result(spark, monk
     assert len({row.task for row in placed if row[:2] == (7, "same")}) > 2
 
 
+def test_columns_that_change_between_evaluations_neither_lose_nor_move_rows(spark):
+    varying = {"now": F.current_timestamp(), "draw": F.expr("reflect('java.util.UUID', 'randomUUID')"), "r": F.rand()}
+    placed = assign_shards(ids(spark, 10_000).withColumns(varying), Ring(40)).drop(*varying).collect()
+    assert sorted(placed) == sorted(assign_shards(ids(spark, 10_000), Ring(40)).collect())
+    assert sorted((slot, shard) for _, shard, slot in placed) == [divmod(number, 40) for number in range(10_000)]
+
+
+def test_a_row_without_a_route_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_route", lambda *_: [(-1, 0, 0, 0, 0)])
+    with pytest.raises(Exception, match="no route"):
+        assign_shards(ids(spark, 5), Ring(2)).collect()
+
+
 def test_one_more_shard_moves_few_rows(spark):
     before, after = (dict(assign_shards(ids(spark, 20_000), Ring(n)).drop("slot").collect()) for n in (20, 21))
     assert 1 / 22 < sum(before[doc_id] != after[doc_id] for doc_id in before) / 20_000 < 3 / 21
