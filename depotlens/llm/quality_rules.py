@@ -29,6 +29,7 @@ N_CLASSES = len(FURTHER_CLASSES) + 3
 MOST_LANGUAGES = 1_000
 # Characters of a class come in runs, so this many of them count as one independent draw.
 CHARACTERS_PER_DRAW = 6
+_WORD_DISTANCES_TYPE = "array<struct<apart: double, pooled: double>>"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,12 @@ class QualityRules:
     ``noise_allowance`` times the divergence that is expected of a sample of the text's size.
 
     The fewer terms a reference's common words cover, the nearer to it lies a text that has none of them. So each
-    reference's word limit is at most ``word_salad_fraction`` of the distance of such a text.
+    reference's word limit is at most ``word_salad_fraction`` of the distance of such a text. With all common words
+    pooled in one bin, chance matters little, and that distance must meet the limit without any allowance. So a text
+    without common words goes however short it is.
+
+    So does one in a language that no reference covers. With ``trust_unknown_languages``, the common words of a text
+    are not looked at if its ``lang`` names such a language.
     """
 
     min_words: int = 50
@@ -60,6 +66,7 @@ class QualityRules:
     max_word_distance: float = 0.35
     noise_allowance: float = 2.0
     word_salad_fraction: float = 0.75
+    trust_unknown_languages: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,9 +95,9 @@ def judge_quality(
     """Add counts, distances and the verdict ``kept`` to rows with ``text`` and ``lang``.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an earlier line.
-    Each distance is to the nearest reference, so a wrong or null ``lang`` does no harm. A distance is null, and
-    rejects nothing, if the text is too short for it or there is no reference; so is the word distance if the text has
-    no terms or ``lang`` names a language without a reference. A null or empty text has counts of 0 and is not kept.
+    Each distance is to the nearest reference, so a wrong, rare or null ``lang`` changes nothing. A distance is null,
+    and rejects nothing, if the text is too short for it or there is no reference; so is the word distance if the text
+    has no terms. A text right at a limit stays. A null or empty text has counts of 0 and is not kept.
     Every row is judged by its own whole text, repeats too, and results replace columns of the same name.
     """
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
@@ -120,12 +127,13 @@ def _verdicts(
 ) -> DataFrame:
     n_characters, n_words, n_terms, n_repeated = map(F.col, ["n_characters", "n_words", "n_terms", "n_repeated"])
     known_language = F.col("lang").isNull() | _is_any(F.col("lang"), [each.language for each in references])
+    has_words = (known_language | F.lit(not rules.trust_unknown_languages)) & (n_words >= rules.min_words)
     by_classes = [_distance(F.col("classes"), n_characters, each.class_shares) for each in references]
     word_shares = [each.word_shares for each in references if each.word_shares]
-    by_words = F.array(*[_word_distance(vocabulary, shares) for shares in word_shares]).cast("array<double>")
+    by_words = F.array(*[_word_distances(vocabulary, shares) for shares in word_shares])
     distances = {
         "character_distance": F.when(n_characters >= max(rules.min_characters, 1), _smallest(by_classes)),
-        "word_distances": F.when(known_language & (n_words >= rules.min_words) & (n_terms > 0), by_words),
+        "word_distances": F.when(has_words & (n_terms > 0), by_words.cast(_WORD_DISTANCES_TYPE)),
     }
     compared = with_computed(measured, distances)
 
@@ -137,11 +145,9 @@ def _verdicts(
     base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_pct * n_words)
     n_draws = n_characters / CHARACTERS_PER_DRAW
     odd_characters = strays(F.col("character_distance"), rules.max_character_distance, N_CLASSES - 1, n_draws)
-    unlike = [
-        strays(F.col("word_distances")[at], _word_limit(shares, rules), n_common, n_terms)
-        for at, shares in enumerate(word_shares)
-    ]
-    odd_words = reduce(and_, unlike, F.lit(bool(unlike)))
+    limits = [(F.col("word_distances")[at], _word_limit(shares, rules)) for at, shares in enumerate(word_shares)]
+    unlike = [strays(own["apart"], limit, n_common, n_terms) | (own["pooled"] > limit) for own, limit in limits]
+    odd_words = F.coalesce(reduce(and_, unlike, F.lit(bool(unlike))), F.lit(False))
     results = {
         "n_words": n_words,
         "word_chars": n_characters - F.col("classes")[0],
@@ -151,7 +157,7 @@ def _verdicts(
         "base_failed": base_failed,
         "kept": ~(base_failed | odd_characters | odd_words),
         "character_distance": F.col("character_distance"),
-        "word_distance": F.array_min("word_distances"),
+        "word_distance": F.array_min("word_distances.apart"),
     }
     return bring_back(compared.withColumns(results), *results)
 
@@ -333,12 +339,18 @@ def _smallest(distances: list[Column]) -> Column:
     return F.array_min(F.array(*distances).cast("array<double>"))
 
 
-def _word_distance(vocabulary: list[str], word_shares: Mapping[str, float]) -> Column:
-    """The histogram has a bin for each of the language's common words and one for all other terms."""
+def _word_distances(vocabulary: list[str], word_shares: Mapping[str, float]) -> Column:
+    """Beside a bin for all other terms, the language's common words have a bin each, ``apart``, or one, ``pooled``."""
     places, n_terms = F.lit(list(map(vocabulary.index, word_shares))), F.col("n_terms")
-    common = F.transform(places, lambda at: F.col("uses")[at])
-    counts = once(common, lambda known: F.concat(known, F.array((n_terms - _total(known)).cast("int"))))
-    return _distance(counts, n_terms, [*word_shares.values(), max(1 - sum(word_shares.values()), 0.0)])
+    covered = min(sum(word_shares.values()), 1.0)
+
+    def distances(common: Column, n_other: Column) -> Column:
+        apart = _distance(F.concat(common, F.array(n_other.cast("int"))), n_terms, [*word_shares.values(), 1 - covered])
+        pooled = _distance(F.array(n_terms - n_other, n_other), n_terms, [covered, 1 - covered])
+        return F.struct(apart.alias("apart"), pooled.alias("pooled"))
+
+    own = F.transform(places, lambda at: F.col("uses")[at])
+    return once(own, lambda common: once(n_terms - _total(common), lambda n_other: distances(common, n_other)))
 
 
 def _distance(counts: Column, total: Column, reference: Sequence[float]) -> Column:

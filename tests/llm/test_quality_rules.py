@@ -2,9 +2,12 @@
 
 import math
 import re
+import string
+import unicodedata
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from depotlens.llm import quality_rules
@@ -37,6 +40,48 @@ def expected_counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def distance(first: list[float], second: list[float]) -> float:
+    middle = [(a + b) / 2 for a, b in zip(first, second, strict=True)]
+    entropy = [-sum(share * math.log2(share) for share in shares if share > 0) for shares in (first, second, middle)]
+    return math.sqrt(entropy[2] - (entropy[0] + entropy[1]) / 2)
+
+
+def character_class(char: str) -> int:
+    category = unicodedata.category(char)
+    tests = [
+        char in " \t\n\v\f\r",
+        category in ("Ll", "Lo", "Lm") or category[0] == "M",
+        category in ("Lu", "Lt"),
+        char in ".,;:'\"()、。，" or category in ("Pd", "Pi", "Pf"),
+        category[0] == "N",
+    ]
+    return [*tests, True].index(True)
+
+
+def expected_verdict(text: str | None, references: list[LanguageReference]) -> str:
+    """The first rule that rejects a text, or 'kept'."""
+
+    def allowance(n_bins: int, sample: float) -> float:
+        return 2 * (n_bins - 1) / (8 * math.log(2) * sample)
+
+    def with_rest(*shares: float) -> list[float]:
+        return [*shares, 1 - sum(shares)]
+
+    def is_like(expected: dict[str, float]) -> bool:
+        own, covered = [terms.count(word) / len(terms) for word in expected], with_rest(sum(expected.values()))
+        limit = min(0.35, 0.75 * distance(with_rest(0), covered))
+        apart, pooled = distance(with_rest(*own), with_rest(*expected.values())), distance(with_rest(sum(own)), covered)
+        return apart**2 <= limit**2 + allowance(len(own) + 1, len(terms)) and pooled <= limit
+
+    if expected_counts(text)[-1]:
+        return "base"
+    classes, terms = Counter(map(character_class, text)), regex.findall(r"[\p{L}\p{M}]+", text.lower())
+    nearest = min(distance([classes[at] / len(text) for at in range(6)], each.class_shares) for each in references)
+    if len(text) >= 200 and nearest**2 > 0.15**2 + allowance(6, len(text) / 6):
+        return "characters"
+    return "kept" if not terms or any(is_like(each.word_shares) for each in references) else "words"
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     """Fitted to two languages, although a third of the rows are copies of one junk text."""
@@ -70,11 +115,6 @@ def test_junk_chooses_neither_the_common_words_nor_the_class_shares(references):
 
 
 def test_distances_are_those_of_jensen_and_shannon(spark):
-    def distance(first, second):
-        middle = [(a + b) / 2 for a, b in zip(first, second, strict=True)]
-        entropy = [-sum(share * math.log2(share) for share in shares if share) for shares in (first, second, middle)]
-        return math.sqrt(entropy[2] - (entropy[0] + entropy[1]) / 2)
-
     near = LanguageReference("en", [0.5, 0.5, 0, 0, 0, 0], {"the": 0.25, "of": 0.25})
     far = LanguageReference("de", [0, 0, 0, 0, 1, 0], {"der": 1.0})
     rules = QualityRules(min_words=1, min_characters=1)
@@ -90,11 +130,31 @@ def test_prose_stays_under_any_language_label_and_junk_goes(spark, references):
     junk = [(0, text, "en") for text in [*map(author.junk, range(4)), None, ""]]
     judged = judge_quality(literal_frame(spark, clean + junk, DOCS), references).collect()
     assert [row.kept for row in judged] == [bool(row.doc_id) for row in judged]
-    assert [row.word_distance for row in judged if row.lang == "rare" or not row.text] == [None] * 5
+    assert [row.word_distance is None for row in judged] == [not row.text for row in judged]
     lenient = QualityRules(max_repeat_pct=100, max_character_distance=1)
     assert not judge_quality(literal_frame(spark, [(0, stuffed, "en")], DOCS), references, lenient).first().kept
 
 
+def test_verdicts_match_plain_python_on_texts_that_are_spoilt_by_degrees(spark, references):
+    author, texts = Author(8), list(ODD_TEXTS)
+    for n_words in (55, 120, 400):
+        for spoilers in (["the", "of"], ["ABC", "123"], ["$%"], [word for word in author.words(99) if len(word) > 4]):
+            texts += [author.edited(author.prose(n_words), n_words * tenths // 10, spoilers) for tenths in range(11)]
+    expected = [expected_verdict(text, references) for text in texts]
+    judged = judge_quality(literal_frame(spark, [(at, text, "en") for at, text in enumerate(texts)], DOCS), references)
+    assert [row.kept for row in judged.collect()] == [verdict == "kept" for verdict in expected]
+    assert set(expected) == {"base", "characters", "words", "kept"}
+
+
+def test_gibberish_goes_at_any_length_and_under_any_language_unless_unknown_ones_are_trusted(spark, references):
+    author = Author(9)
+    words = ["".join(author.choices(string.ascii_lowercase, k=author.randint(3, 7))) for _ in range(2_000)]
+    rows = [(n, " ".join(words[:n]), label) for n in (50, 60, 100, 120, 2_000) for label in ("en", "rare", None)]
+    docs = literal_frame(spark, rows, DOCS)
+    assert drop_low_quality(docs, references).collect() == []
+    assert drop_low_quality(docs, references, QualityRules(trust_unknown_languages=True)).collect() == rows[1::3]
+
+
 def test_common_words_are_counted_without_case_and_punctuation(spark):
     docs = literal_frame(spark, [(0, "The | the. | (THE) | of, | Of\u00a0ЖЕ же 7 e\u0301", "en")], DOCS)
     (reference,) = fit_references(docs, ReferenceSettings(min_documents=1, min_characters=1))
