@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.columns import bring_back, set_aside, text_of
+from depotlens.llm.nested_values import UNFILLED, Value
 from depotlens.operators.frames import column, materialize, with_computed
 from depotlens.operators.joins import join_lookup
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
-# Fields and list levels beyond this depth are not part of a fingerprint.
-PATH_DEPTH = 6
 
 
 @dataclass(frozen=True)
@@ -35,9 +34,9 @@ class Turn:
         """The paths that a record needs for this part to apply."""
         return [] if self.optional else [self.fields[0]]
 
-    def turns(self, record: Column) -> Column:
-        """The turn as a list, from a parsed record."""
-        text = F.concat_ws("\n\n", *[F.nullif(_text_at(record, path), F.lit("")) for path in self.fields])
+    def turns(self, record: Value) -> Column:
+        """A record's turn, as a list."""
+        text = F.concat_ws("\n\n", *[F.nullif(record.at(path).text(), F.lit("")) for path in self.fields])
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -59,16 +58,16 @@ class TurnList:
         """The paths that a record needs for this part to apply."""
         return [f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"]
 
-    def turns(self, record: Column) -> Column:
-        """The turns, from a parsed record."""
-        return F.transform(F.coalesce(_list_at(record, self.path), F.array()), lambda each: self._turn(each))
+    def turns(self, record: Value) -> Column:
+        """A record's turns."""
+        return F.coalesce(record.at(self.path).map_items(self._turn), F.array())
 
-    def _turn(self, message: Column) -> Column:
-        role, text = _text_at(message, self.role), _text_at(message, self.text)
+    def _turn(self, message: Value) -> Column:
+        role, text = message.at(self.role).text(), message.at(self.text).text()
         if self.roles:
             role = F.coalesce(F.map_from_arrays(F.lit(list(self.roles)), F.lit(list(self.roles.values())))[role], role)
         if self.part:
-            parts = F.transform(_list_at(message, self.text), lambda each: _text_at(each, self.part))
+            parts = message.at(self.text).map_items(lambda each: each.at(self.part).text())
             text = F.coalesce(F.array_join(parts, ""), text)
         return _turn(role, text)
 
@@ -99,31 +98,28 @@ LAYOUTS = (
 def canonical_turns(records: DataFrame, source: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` to rows whose ``source`` column holds JSON text or a struct.
 
-    Of the layouts that fit, that which requires the most paths wins, and then the first. A null role or text is
-    empty. A record that is null, is not JSON or fits no layout stays, with a null layout and null turns.
-    Repeated rows are each converted whole, and results replace columns of the same name.
+    Of the layouts that fit, that which requires the most paths wins, and then the first. A struct is read by its
+    schema, which may unite several layouts: one whose fields it all fills goes before one of which it fills only some.
+    Fingerprints reach as deep as the deepest layout. A null role or text is empty. A record that is null, is not JSON
+    or fits no layout stays, with a null layout and null turns. Repeated rows are each converted, and results replace
+    columns of the same name. A struct's texts may have any length; JSON that is too long to parse fails the job.
     """
-    is_text = records.select(column(source)).dtypes[0][1] == "string"
-    json = column(source) if is_text else F.to_json(column(source), {"ignoreNullFields": "false"})
-    traced = with_computed(set_aside(records, json=json), {"paths": field_paths(F.try_parse_json("json"))})
-    traced = traced.withColumn("fingerprint", F.xxhash64("paths"))
-
-    by_precedence = sorted(layouts, key=lambda layout: -len(layout.required_paths()))
-    fitting = [
-        F.when(F.size(F.array_except(F.lit(layout.required_paths()), "paths")) == 0, layout.name)
-        for layout in by_precedence
-    ]
-    chosen = F.coalesce(*fitting, F.lit(None).cast("string")).alias("layout")
-    catalog = materialize(traced.select("fingerprint", "paths").distinct().select("fingerprint", chosen))
+    rows = set_aside(records, record=column(source))
+    given = Value.of(F.col("record"), rows.schema["record"].dataType)
+    required = [path for layout in layouts for path in layout.required_paths()]
+    depth = 1 + max((path.count(".") + path.count("[]") for path in required), default=0)
+    rows, record = with_computed(rows, {"record": given.column}), Value(F.col("record"), given.kind)
+    traced = with_computed(rows, {"paths": record.paths(depth)}).withColumn("fingerprint", F.xxhash64("paths"))
+    shapes = traced.select("fingerprint", "paths").distinct()
+    catalog = materialize(shapes.select("fingerprint", _best_layout(F.col("paths"), layouts).alias("layout")))
 
     matched = join_lookup(traced.drop("paths"), catalog, "fingerprint", "left")
-    parsed, record = with_computed(matched, {"parsed": F.try_parse_json("json")}), F.col("parsed")
     converted = [
         F.when(F.col("layout") == layout.name, F.concat(*[part.turns(record) for part in layout.parts]))
         for layout in layouts
     ]
     turns = F.coalesce(*converted, F.lit(None).cast(TURNS_TYPE))
-    return bring_back(parsed.withColumn("turns", turns), "fingerprint", "layout", "turns")
+    return bring_back(matched.withColumn("turns", turns), "fingerprint", "layout", "turns")
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
@@ -137,39 +133,15 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))
 
 
-def field_paths(record: Column) -> Column:
-    """The sorted, distinct paths of a parsed record's fields and lists, found level by level."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-        return F.coalesce(
-            F.transform(fields, lambda each: node(F.concat_ws(".", path, each["key"]), each["value"])),
-            F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda each: node(_listed(path), each)),
-            F.array(),
-        )
-
-    def descend(levels: Column, _: Column) -> Column:
-        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), children)))
-
-    root = F.array(F.array(node(F.lit(None).cast("string"), record)))
-    levels = F.aggregate(F.sequence(F.lit(1), F.lit(PATH_DEPTH)), root, descend)
-    return F.sort_array(F.array_distinct(F.array_compact(F.flatten(levels)["path"])))
-
-
-def _listed(path: Column) -> Column:
-    return F.concat_ws("", path, F.lit("[]"))
-
-
-def _text_at(value: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
-
-
-def _list_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def _best_layout(paths: Column, layouts: Sequence[Layout]) -> Column:
+    declared = F.transform(paths, lambda path: F.replace(path, F.lit(UNFILLED)))
+    filled, partly_filled = [], []
+    for layout in sorted(layouts, key=lambda layout: -len(layout.required_paths())):
+        required = F.lit(layout.required_paths())
+        is_declared = F.size(F.array_except(required, declared)) == 0
+        filled.append(F.when(F.size(F.array_except(required, paths)) == 0, layout.name))
+        partly_filled.append(F.when(is_declared & F.arrays_overlap(required, paths), layout.name))
+    return F.coalesce(*filled, *partly_filled, F.lit(None).cast("string"))
 
 
 def _turn(role: Column, text: Column) -> Column:

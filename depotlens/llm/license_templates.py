@@ -1,17 +1,26 @@
-"""The built-in licence templates: for each SPDX identifier, the wordings by which files commonly declare it.
+"""The built-in licence templates: the names, standard notices, SPDX tags and full texts by which files declare one.
 
-These are names, standard notices and the grants of the short licences. To match the full texts of the long ones
-closely, or further licences, pass ``scan_licenses`` a table of those texts.
+Licences share most of their words, so each template has an *identifier*: a pattern for the name and version, or for
+the clause, that sets its licence apart. It is held against lower-cased text, and a space in it stands for any gap.
 """
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
+# The SPDX word for a licence that is present but was not identified.
+UNIDENTIFIED = "NOASSERTION"
+RESERVED = "LicenseRef-All-Rights-Reserved"
+_TAG = "SPDX-License-Identifier:"
+
 
 def _named(*names: str) -> list[str]:
     return [f"{verb} under the {name}" for name in names for verb in ("Licensed", "Released")]
 
 
-def _gnu_notice(name: str, version: str) -> list[str]:
+def _gnu_notice(name: str, initials: str, version: str) -> list[str]:
     return [
-        *_named(f"{name}, version {version}"),
+        *_named(f"{name}, version {version}", f"{initials}v{version}"),
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
         f"published by the Free Software Foundation, either version {version} of the License, or (at your option) "
         "any later version.",
@@ -22,6 +31,15 @@ def _creative_commons(code: str, name: str) -> list[str]:
     return [f"Licensed under CC {code} 4.0", *_named(f"Creative Commons {name} 4.0 International License")]
 
 
+def _version_of(name: str, version: str) -> str:
+    """The first number after the name is the version."""
+    return rf"\b({name})\D{{0,120}}{re.escape(version)}(\.0)?(?!\.?[0-9])"
+
+
+def _without(clause: str) -> str:
+    return rf"\A(?!(?s:.*){clause})(?s:.*)"
+
+
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -31,7 +49,7 @@ _BSD_GRANT = (
 )
 
 TEMPLATES = {
-    "AGPL-3.0": _gnu_notice("GNU Affero General Public License", "3"),
+    "AGPL-3.0": _gnu_notice("GNU Affero General Public License", "AGPL", "3"),
     "Apache-2.0": [
         *_named("Apache License, Version 2.0"),
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -51,16 +69,16 @@ TEMPLATES = {
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": _named("CC0 1.0 Universal Public Domain Dedication"),
-    "GPL-2.0": _gnu_notice("GNU General Public License", "2"),
-    "GPL-3.0": _gnu_notice("GNU General Public License", "3"),
+    "GPL-2.0": _gnu_notice("GNU General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu_notice("GNU General Public License", "GPL", "3"),
     "ISC": [
         *_named("ISC License"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-2.1": _gnu_notice("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu_notice("GNU Lesser General Public License", "3"),
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    "LGPL-2.1": _gnu_notice("GNU Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu_notice("GNU Lesser General Public License", "LGPL", "3"),
+    RESERVED: ["All rights reserved."],
     "MIT": [
         *_named("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -70,6 +88,12 @@ TEMPLATES = {
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software.",
     ],
+    "MPL-1.1": [
+        *_named("Mozilla Public License, version 1.1"),
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at "
+        "https://www.mozilla.org/MPL/",
+    ],
     "MPL-2.0": [
         *_named("Mozilla Public License, version 2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
@@ -77,3 +101,56 @@ TEMPLATES = {
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+
+IDENTIFIERS = {
+    "AGPL-3.0": _version_of("affero general public license|agpl", "3"),
+    "Apache-2.0": _version_of("apache", "2"),
+    "BSD-2-Clause": f"bsd 2 clause|{_without('(endorse|advertising|patent)')}redistribution and use in source",
+    "BSD-3-Clause": f"bsd 3 clause|{_without('(advertising|patent)')}endorse or promote",
+    "CC-BY-4.0": r"(cc by|commons attribution) 4\.0",
+    "CC-BY-NC-4.0": r"(cc by nc|commons attribution noncommercial) 4\.0",
+    "CC-BY-SA-4.0": r"(cc by sa|commons attribution sharealike) 4\.0",
+    "CC0-1.0": "cc0",
+    "GPL-2.0": _version_of("gnu general public license|gpl", "2"),
+    "GPL-3.0": _version_of("gnu general public license|gpl", "3"),
+    "ISC": r"\bisc licen|with or without fee is hereby granted provided",
+    "LGPL-2.1": _version_of("lesser general public license|lgpl", "2.1"),
+    "LGPL-3.0": _version_of("lesser general public license|lgpl", "3"),
+    RESERVED: "all rights reserved",
+    "MIT": r"\bmit licen|to deal in the software without restriction",
+    "MPL-1.1": _version_of("mozilla public license|mpl", "1.1"),
+    "MPL-2.0": _version_of("mozilla public license|mpl", "2"),
+    "Unlicense": "free and unencumbered software",
+}
+
+# For each long licence, the file in license_texts that is nearest to it, and its own title.
+FULL_TEXTS = {
+    "AGPL-3.0": ("GPL-3.0", "gnu affero general public license version 3 19 november 2007"),
+    "Apache-2.0": ("Apache-2.0", r"apache license version 2\.0 january 2004"),
+    "CC0-1.0": ("CC0-1.0", r"cc0 1\.0 universal"),
+    "GPL-2.0": ("GPL-2.0", "gnu general public license version 2 june 1991"),
+    "GPL-3.0": ("GPL-3.0", "gnu general public license version 3 29 june 2007"),
+    "LGPL-2.1": ("LGPL-2.1", r"gnu lesser general public license version 2\.1 february 1999"),
+    "LGPL-3.0": ("LGPL-3.0", "gnu lesser general public license version 3 29 june 2007"),
+    "MPL-1.1": ("MPL-1.1", r"mozilla public license version 1\.1"),
+    "MPL-2.0": ("MPL-2.0", r"mozilla public license version 2\.0"),
+}
+
+# This shows that a notice declares some licence, even one that is close to no template.
+DECLARATION = rf"{_TAG.lower()}|licensed\W+under|(released|distributed)\W+under[^.]{{0,80}}licen"
+
+
+def full_text(name: str) -> str:
+    """One of the published licence texts that come with the package."""
+    return (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
+def all_templates() -> Iterator[tuple[str, str, str]]:
+    """The licence, text and identifier of every built-in template."""
+    for name, texts in TEMPLATES.items():
+        yield from ((name, text, IDENTIFIERS[name]) for text in texts)
+        # A tag that goes on, as in MIT-0 or in an expression of several licences, names something else.
+        alone = rf"{re.escape(name.lower())}(-only|-or-later)?(?![.-]?\w)(?!.*\h(and|or)\h)"
+        yield name, f"{_TAG} {name}", rf"{_TAG.lower()}\h*{alone}"
+    for name, (nearest, title) in FULL_TEXTS.items():
+        yield name, full_text(nearest), title

@@ -3,20 +3,25 @@
 A file's *notices* are the whole paragraphs, comment blocks and statements that speak of licensing, wherever they
 stand. A licence file is judged by its whole text or, if that fits no template, by all such statements together.
 Each distinct notice becomes a sparse TF-IDF vector of words and word pairs, a join on terms gives its cosine with
-every template that shares one, and the file keeps its best match. A file without a licence of its own inherits
-that of the licence file in the nearest folder above it, found by joining the folders' ancestor paths.
+every template that shares one, and the file keeps its best match. A close template counts only if the notice holds what
+identifies it, and if no other licence is as close. A file without a licence of its own inherits that of the licence
+file in the nearest folder above it, found by joining the folders' ancestor paths.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm.columns import once, text_of
-from depotlens.llm.license_templates import TEMPLATES
+from depotlens.llm.license_templates import DECLARATION, RESERVED, UNIDENTIFIED, all_templates
 from depotlens.llm.tables import parameter_table
 from depotlens.operators.frames import materialize, with_computed
 from depotlens.operators.joins import join_lookup
 
-LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*)?(\.(txt|md|rst|lesser|lib))?$"
+# In capitals the word may have any ending, as in LICENSE.MIT. Otherwise the ending must not be that of a program.
+LICENSE_FILE_NAME = (
+    r"(^|/)([\w.+-]+[-_])?(((UN)?LICEN[CS]E|COPYING)[0-9]?([-_.][\w.+-]*)?"
+    r"|(?i:((un)?licen[cs]e|copying)([-_][\w+-]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|l?gpl|apache))*))$"
+)
 # Parts of the words that make a passage a notice.
 HEADER_CUES = "licen,copyright,rights reserved,public domain,distribut,permission,warrant,software".split(",")
 CUE = "|".join(HEADER_CUES)
@@ -28,26 +33,27 @@ BLOCK = (
 )
 WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 STATEMENT_END = r"(?<=[.!?])[^\p{L}\p{N},\n]{0,80}+\n(?![^\p{L}\p{N}\n]*+[0-9]+\.[0-9])"
-# Copyright lines say this before all kinds of grants, so it counts only in a file that grants nothing.
-RESERVED = "LicenseRef-All-Rights-Reserved"
-# The SPDX word for a licence that is present but was not identified.
-UNIDENTIFIED = "NOASSERTION"
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text)`` for the built-in wordings and each licence's SPDX tag."""
-    rows = [(name, text) for name, texts in TEMPLATES.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
-    return parameter_table(spark, rows, "license string, text string")
+    """``(license, text, identifier)`` for the built-in wordings, SPDX tags and full texts."""
+    return parameter_table(spark, all_templates(), "license string, text string, identifier string")
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5, min_margin: float = 0.03
+) -> DataFrame:
     """Turn each row of ``(doc_id, path, text)`` into ``(doc_id, path, license, cosine, basis, license_path)``.
 
     The basis is ``header``, ``license_file``, ``inherited`` or ``none``, and the path names the file that declares
-    the licence. A licence file that fits no template gives ``NOASSERTION``, so its folder does not take a more
-    permissive licence from further up. Of a folder's licence files the best match counts, and ties go to the first
-    name. A null or empty text has no notice, and a file without a path neither inherits nor passes anything on.
-    Texts of any length are searched whole, repeated rows each get a result, and other columns are ignored.
+    the licence. Templates have ``license``, ``text`` and optionally an ``identifier``, as the built-in ones do.
+
+    ``NOASSERTION`` keeps a file or folder from taking a more permissive licence from further up. It goes to a licence
+    file that fits no template, to a notice that declares a licence or is close to one but is identified as none,
+    and to one whose two best licences tie or lie within ``min_margin``. Of a folder's licence files the best match
+    counts, and then the first name. A null or empty text has no notice, and a file without a path neither inherits
+    nor passes anything on. Texts of any length are searched whole, repeated rows each get a result, other columns are
+    ignored, and an empty table gives no rows.
     """
     templates = built_in_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE_NAME), F.lit(False))
@@ -61,7 +67,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         "notices",
     )
     scanned = materialize(scanned)
-    matches = materialize(_best_matches(scanned, templates, min_cosine))
+    matches = materialize(_best_matches(scanned, templates, min_cosine, min_margin))
 
     matched = join_lookup(scanned.drop("notices"), matches, "notices_key", "left")
     license = F.coalesce("license", F.when(F.col("is_license_file"), UNIDENTIFIED))
@@ -117,19 +123,43 @@ def _with_cues(passages: Column) -> Column:
     return F.filter(passages, _has_cue)
 
 
-def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float, min_margin: float) -> DataFrame:
     """``(notices_key, license, cosine)`` for the best match among each file's notices, if any is close enough."""
     tiers = scanned.select("notices_key", F.posexplode("notices").alias("tier", "notices"))
     notices = tiers.withColumn("notice", F.explode("notices")).withColumn("notice_key", F.sha2("notice", 256))
     # Dealt out by its key alone, a notice has its terms counted where it lies, without a further shuffle.
-    scores = _best_templates(notices.select("notice_key", "notice").dropDuplicates(["notice_key"]), templates)
-    scores = materialize(scores.where(F.col("cosine") >= min_cosine))
+    distinct = notices.select("notice_key", "notice").dropDuplicates(["notice_key"])
+    close = materialize(_close_templates(distinct, templates, min_cosine))
+    is_declared = F.col("close").isNotNull() | F.col("notice").rlike(DECLARATION)
+    scores = materialize(_identified(distinct.join(close, "notice_key", "left").where(is_declared), min_margin))
     scored = join_lookup(notices.select("notices_key", "tier", "notice_key"), scores, "notice_key")
-    rank = F.struct(F.col("license") == RESERVED, "tier", -F.col("cosine"), "license", "cosine")
+    # Copyright lines reserve all rights before all kinds of grants, so that counts only in a file that grants nothing.
+    license = F.col("license")
+    rank = F.struct(license == RESERVED, license == UNIDENTIFIED, "tier", -F.col("cosine"), "license", "cosine")
     best = scored.groupBy("notices_key").agg(F.min(rank).alias("best"))
     return best.select("notices_key", "best.license", "best.cosine")
 
 
+def _identified(notices: DataFrame, min_margin: float) -> DataFrame:
+    """``(notice_key, license, cosine)`` from each notice's ``close`` templates."""
+
+    def is_named(template: Column) -> Column:
+        pattern = F.replace(F.coalesce(template["identifier"], F.lit("")), F.lit(" "), F.lit(r"\W+"))
+        return F.rlike(F.col("notice"), pattern)
+
+    named = with_computed(notices, {"named": F.filter("close", is_named)})
+    best = F.get("named", 0)
+    is_contested = F.exists(
+        "named", lambda each: (each["license"] != best["license"]) & (each["cosine"] >= best["cosine"] - min_margin)
+    )
+    winner = F.when(~is_contested, best)
+    return named.select(
+        "notice_key",
+        F.coalesce(winner["license"], F.lit(UNIDENTIFIED)).alias("license"),
+        winner["cosine"].alias("cosine"),
+    )
+
+
 def _term_weights(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """The keys of each text with each of its terms, and ``tf``, one plus the logarithm of the term's count."""
 
@@ -142,30 +172,32 @@ def _term_weights(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """``(notice_key, license, cosine)`` for each notice's closest template; ties go to the first licence by name.
+def _close_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ``notice_key`` with the cosine, licence and identifier of the templates ``close`` to it, the closest first.
 
     Document frequencies are those among the templates, so a licence does not fade by being common in the corpus.
     A term that no template has, such as an author's name, takes the lowest weight, 1.
     """
-    templates = materialize(templates.select("license", "text").dropna().distinct())
-    keyed = templates.withColumn("template", F.xxhash64("license", "text"))
-    postings = _term_weights(keyed, ["license", "template"], "text")
+    identifier = F.col("identifier") if "identifier" in templates.columns else F.lit(None).cast("string")
+    templates = templates.select("license", "text", identifier.alias("identifier")).dropna(subset=["license", "text"])
+    templates = materialize(templates.distinct().withColumn("template", F.xxhash64("license", "text", "identifier")))
+    postings = _term_weights(templates, ["template"], "text")
     idf = materialize(postings.groupBy("term").agg((1 + F.log(templates.count() / F.count("*"))).alias("idf")))
     postings = postings.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     lengths = postings.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    posting = F.struct("license", "template", (F.col("weight") / F.col("length")).alias("unit"))
+    posting = F.struct("template", (F.col("weight") / F.col("length")).alias("unit"))
     index = postings.join(lengths, "template").groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
     terms = materialize(_term_weights(notices, ["notice_key"], "notice"))
     terms = join_lookup(terms, materialize(index), "term", "left")
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = terms.groupBy("notice_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = terms.select("notice_key", "weight", F.inline("postings")).groupBy("notice_key", "license", "template")
-    products = products.agg(F.round(F.sum(F.col("weight") * F.col("unit")), 9).alias("product"))
-    best = products.groupBy("notice_key").agg(F.min(F.struct(-F.col("product"), "license", "product")).alias("best"))
-    cosine = F.round(F.col("best.product") / F.col("norm"), 6)
-    return best.join(norms, "notice_key").select("notice_key", "best.license", cosine.alias("cosine"))
+    products = terms.select("notice_key", "weight", F.inline("postings")).groupBy("notice_key", "template")
+    products = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("product")).join(norms, "notice_key")
+    cosines = products.withColumn("cosine", F.round(F.col("product") / F.col("norm"), 6))
+    close = join_lookup(cosines.where(F.col("cosine") >= min_cosine), templates.drop("text"), "template")
+    listed = F.sort_array(F.collect_list(F.struct("cosine", "license", "identifier")), asc=False)
+    return close.groupBy("notice_key").agg(listed.alias("close"))
 
 
 def _nearest_above(folders: DataFrame, declared: DataFrame) -> DataFrame:

@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import byte_bpe
+from depotlens.llm.chat_layouts import canonical_turns
+from depotlens.llm.chat_template import masked_texts, parse_turns, render
 from depotlens.llm.decontamination import Winnowing, find_overlap
 from depotlens.llm.examples import in_fold
+from depotlens.llm.license_templates import UNIDENTIFIED
+from depotlens.llm.licenses import scan_licenses
 from depotlens.llm.manifest import build_manifest, verify_rows
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import near_duplicate_groups
@@ -19,7 +23,7 @@ from depotlens.llm.sharding import Ring, assign_shards
 from depotlens.llm.token_counts import CompiledTokenizer, count_tokens
 from depotlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from depotlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from depotlens.operators.frames import estimated_bytes
+from depotlens.operators.frames import estimated_bytes, with_computed
 from depotlens.sources import files
 
 CRAWL_RULES = (
@@ -93,6 +97,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(tree: DataFrame) -> DataFrame:
+    """Each file's own or inherited licence. One whose licence is absent or unidentified ``needs_review``."""
+    return scan_licenses(tree).withColumn("needs_review", F.coalesce(F.col("license") == UNIDENTIFIED, F.lit(True)))
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    """Each ``(conv_id, record)``, formatted, with digests of the turns and the masked text read back from that."""
+    rendered, formatted = render(canonical_turns(records).select("conv_id", "layout", "turns")), F.col("formatted")
+    masked = F.array_join(masked_texts(formatted, F.col("loss_spans")), "")
+    read_back = with_computed(rendered.drop("turns"), {"turns": parse_turns(formatted), "masked": masked})
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.llm.license_templates import TEMPLATES
-from depotlens.llm.licenses import scan_licenses
+from depotlens.llm.license_templates import FULL_TEXTS, TEMPLATES, full_text
+from depotlens.llm.licenses import built_in_templates, scan_licenses
+from depotlens.llm.queries import license_report
 from depotlens.operators.frames import literal_frame
 from tests.llm.made_up import Author
 
@@ -51,6 +52,58 @@ def licenses_of(spark, texts: list[str], name: str = "main.c") -> list:
     return scan_licenses(files).orderBy("doc_id").collect()
 
 
+def test_a_notice_gives_its_own_licence_or_no_assertion_but_never_one_that_only_sounds_like_it(spark):
+    # These wordings are in common use, and none of them is a template.
+    known = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1+": "LGPL-2.1",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "Licensed under the Apache License 2.0, see the file beside this one.": "Apache-2.0",
+        "Distributed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser "
+        "General Public\nLicense version 2.1, as published by the Free Software Foundation.": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.": "CC-BY-SA-4.0",
+    }
+    unknown = [
+        *(f"SPDX-License-Identifier: {name}" for name in ("BUSL-1.1", "EPL-2.0", "MIT-0", "MIT AND GPL-3.0")),
+        "Licensed under the Elastic License, Version 2.0",
+        "Licensed under the Apache License, Version 1.1",
+        "Licensed under the Business Source License",
+        "Licensed under the GNU General Public License",
+        *(f"Licensed under CC {terms}" for terms in ("BY-ND 4.0", "BY-NC-SA 4.0", "BY 3.0")),
+    ]
+    expected = known | dict.fromkeys(unknown, "NOASSERTION")
+    assert dict(zip(expected, (row.license for row in licenses_of(spark, list(expected))), strict=True)) == expected
+
+
+def test_full_texts_are_identified_however_laid_out_and_are_not_taken_for_their_relatives(spark):
+    names = [name for name, (nearest, _) in FULL_TEXTS.items() if name == nearest]
+    # Each text loses its last tenth, is wrapped anew and gets a made-up first line.
+    shortened = [text[: len(text) * 9 // 10] for text in map(full_text, names)]
+    rows = [(at, f"{at}/LICENSE", f"Madeup 1.0\n\n{textwrap.fill(text, 55)}") for at, text in enumerate(shortened)]
+    files, left_out = literal_frame(spark, rows, FILES), ["MPL-1.1", "LGPL-2.1", "GPL-3.0"]
+    assert [row.license for row in sorted(scan_licenses(files).collect())] == names
+    found = scan_licenses(files, built_in_templates(spark).where(~F.col("license").isin(left_out))).collect()
+    assert [row.license for row in sorted(found)] == ["NOASSERTION" if name in left_out else name for name in names]
+
+
+def test_licence_files_go_by_many_names_and_the_report_says_which_files_need_review(spark):
+    names = ["LICENSE.MIT", "MIT-LICENSE", "COPYING.GPL", "COPYING3", "mit-license.txt", "License-2.0.md"]
+    programs = ["license.py", "license_checker.py", "sublicense", "LICENSES_OF_DOGS"]
+    rows = [(at, f"{at}/{name}", "Ask our lawyers first.") for at, name in enumerate(names + programs)]
+    found = license_report(literal_frame(spark, [*rows, (99, "a.c", APACHE_HEADER)], FILES)).orderBy("doc_id")
+    expected = [("license_file", True)] * len(names) + [("none", True)] * len(programs) + [("header", False)]
+    assert found.select("basis", "needs_review").collect() == expected
+
+
+def test_two_licences_that_are_about_equally_close_give_no_assertion(spark):
+    shared = " ".join(Author(5).words(400))
+    given = literal_frame(spark, [(name, f"{shared} clause{name}") for name in "AB"], "license string, text string")
+    files = literal_frame(spark, [(0, "a/LICENSE", f"{shared} clauseA"), (1, "b/LICENSE", shared)], FILES)
+    assert [row.license for row in sorted(scan_licenses(files, given).collect())] == ["NOASSERTION"] * 2
+    assert [row.license for row in sorted(scan_licenses(files, given, min_margin=0).collect())] == ["A", "NOASSERTION"]
+
+
 def test_wrapped_notices_are_scored_whole(spark):
     # The files are made up for the test.
     gpl, prose = "Licensed under the GNU General Public License,\nversion {}.".format, Author(2).prose(400)
