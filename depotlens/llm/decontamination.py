@@ -15,20 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import ALPHANUMERIC, Words, counting_up, map_texts
+from depotlens.llm.bloom import BloomFilter, may_be_listed
 from depotlens.llm.columns import bring_back, once, set_aside, text_of
 from depotlens.operators.frames import materialize
 from depotlens.operators.joins import join_lookup
 
-# The filter takes 128 bits for each fingerprint, and never more than 32 MB. A fuller one only holds back less.
-FILTER_CELLS_PER_FINGERPRINT = 2
-MOST_FILTER_CELLS = 2**22
-# Where in a fingerprint the four 6-bit numbers of its bits lie, and where the number of its cell starts.
-BIT_SHIFTS, CELL_SHIFT = (0, 6, 12, 18), 24
+FILTER_BITS_PER_FINGERPRINT = 128
 
 _MARKS_TYPE = (
     "struct<n_words: long, marks: array<struct<"
@@ -111,9 +107,9 @@ def find_overlap(docs: DataFrame, items: DataFrame, method: Winnowing = Winnowin
         .withColumnsRenamed({"before": "item_before", "gram": "item_gram", "after": "item_after"})
         .distinct()
     )
-    n_marks, lengths = index.agg(F.count("*"), F.collect_set("needed")).first()
+    (lengths,) = index.agg(F.collect_set("needed")).first()
     short_lengths = sorted(set(lengths) - {method.window_words})
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, n_marks))
+    bloom = BloomFilter.of(index.select("fingerprint"), FILTER_BITS_PER_FINGERPRINT)
 
     doc_marks = map_texts(text_of("text"), partial(_mark_documents, method, short_lengths, bloom), _MARKS_TYPE)
     scanned = docs.select("doc_id", _text_key().alias("text_key"), doc_marks.alias("found"))
@@ -132,11 +128,15 @@ def find_overlap(docs: DataFrame, items: DataFrame, method: Winnowing = Winnowin
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
-    """The rows, with all their columns, whose text shares no window with any item."""
+    """The rows, with all their columns, whose text shares no window with any item.
+
+    Only the rows that a Bloom filter of the leaked texts points at are shuffled, to be checked exactly.
+    """
     overlap = find_overlap(docs, items, method)
     leaked = materialize(overlap.matches.select("text_key").distinct())
-    keyed = set_aside(docs, text_key=_text_key())
-    return bring_back(keyed.join(leaked, "text_key", "left_anti"))
+    keyed, is_suspect = set_aside(docs, text_key=_text_key()), may_be_listed(leaked, "text_key")
+    cleared = join_lookup(keyed.where(is_suspect), leaked, "text_key", "left_anti", census=overlap.documents)
+    return bring_back(keyed.where(~is_suspect)).union(bring_back(cleared))
 
 
 def _text_key() -> Column:
@@ -162,22 +162,6 @@ def _merged(ranges: Column) -> Column:
     return once(F.struct(starts.alias("starts"), stops.alias("stops")), between_gaps)
 
 
-def _bloom_filter(index: DataFrame, n_marks: int) -> np.ndarray:
-    """64-bit cells, in one of which each fingerprint sets four bits."""
-    cells = np.zeros(min(FILTER_CELLS_PER_FINGERPRINT * n_marks + 1, MOST_FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in BIT_SHIFTS)
-    cell = F.pmod(F.shiftright("fingerprint", CELL_SHIFT), F.lit(len(cells)))
-    filled = index.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow()
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return cells
-
-
-def _may_hold(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    signed = fingerprints.view(np.int64)
-    cell = cells[(signed >> CELL_SHIFT) % len(cells)]
-    return np.all([cell >> (signed >> shift & 63) & 1 for shift in BIT_SHIFTS], axis=0)
-
-
 def _mark_items(method: Winnowing, texts: pa.Array) -> pa.StructArray:
     words = Words.split(texts, ALPHANUMERIC)
     groups = [(*method.select(words), method.gram_words)]
@@ -187,15 +171,15 @@ def _mark_items(method: Winnowing, texts: pa.Array) -> pa.StructArray:
     return _marks(words, groups, method.reach)
 
 
-def _mark_documents(method: Winnowing, short_lengths: list[int], bloom: Broadcast, texts: pa.Array) -> pa.StructArray:
+def _mark_documents(method: Winnowing, short_lengths: list[int], bloom: BloomFilter, texts: pa.Array) -> pa.StructArray:
     words = Words.split(texts, ALPHANUMERIC)
     places, hashes = method.select(words)
-    wanted = _may_hold(bloom.value, hashes)
+    wanted = bloom.may_hold(hashes)
     groups = [(places[wanted], hashes[wanted], method.gram_words)]
     # A short item is a window of a single gram, so every gram of its length is a fingerprint.
     for length in short_lengths:
         hashes = words.run_hashes(length)
-        places = np.flatnonzero((words.remaining >= length) & _may_hold(bloom.value, hashes))
+        places = np.flatnonzero((words.remaining >= length) & bloom.may_hold(hashes))
         groups.append((places, hashes[places], length))
     return _marks(words, groups, method.reach)
 

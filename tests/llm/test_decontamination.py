@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.llm import decontamination
+from depotlens.llm import bloom
 from depotlens.llm.batches import ALPHANUMERIC, Words
 from depotlens.llm.decontamination import Winnowing, drop_contaminated, find_overlap
 from depotlens.operators.frames import literal_frame
@@ -34,7 +34,7 @@ def expected_report(number: int, text: str | None, items: list[str | None]) -> t
 
 @pytest.mark.parametrize(("gram_words", "filter_cells"), [(6, 2**22), (2, 1), (10, 2**22)])
 def test_every_shared_window_is_found_however_full_the_filter(spark, monkeypatch, gram_words, filter_cells):
-    monkeypatch.setattr(decontamination, "MOST_FILTER_CELLS", filter_cells)
+    monkeypatch.setattr(bloom, "MOST_CELLS", filter_cells)
     author = Author(1)
     items = [author.prose(n) for n in (9, 10, 11, 30, 60)] + [" ".join(author.choices("ab", k=40))]
     texts = ODD_TEXTS + items + [" ".join(author.choices("ab", k=200)) for _ in range(5)]
