@@ -2,12 +2,16 @@
 
 Each stage takes the documents that the one before it kept, and the folder of tables that holds ``documents``,
 ``labels`` and ``benchmark``. Its result is stored as Parquet in the shared folder, so a lost executor never
-sends the work back to an earlier stage.
+sends the work back to an earlier stage, and its working tables are removed once that is done.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. The first four return the
+columns that they were given, whatever their names.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +23,53 @@ from depotlens.llm.near_duplicates import drop_near_duplicates
 from depotlens.llm.quality_rules import drop_low_quality, fit_references
 from depotlens.llm.queries import read_documents, read_table, toxicity_model
 from depotlens.llm.toxicity import drop_toxic
-from depotlens.operators.frames import materialize
+from depotlens.operators.frames import materialize_result
 from depotlens.session import build_session
 from depotlens.sources.scratch import scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike every language of the corpus."""
+    """Drop texts that are null, short, repetitive or unlike every language of the corpus.
+
+    Each row is judged by its whole text, repeats and rows without an id or language too. No column is added or changed,
+    and an empty table stays empty.
+    """
     return drop_low_quality(docs, fit_references(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop the texts that a model of the folder's labelled documents finds toxic. Null and empty texts stay.
+
+    A repeated row is learnt from once and judged each time, by its whole text. A score of exactly one half is toxic.
+    No column is added or changed, and without documents or labels nothing is dropped.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that shares 80% of its five-word shingles, and one of each repeated row.
 
-    Rows without an id or without words are in no group and stay.
+    Rows without an id or without words are in no group and stay. Texts of any length count whole. No column is added
+    or changed, and an empty table stays empty.
     """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, similarity_pct=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop the texts that hold ten consecutive words of a benchmark item. Null and empty texts stay.
+
+    Texts are searched whole, and repeated rows go or stay together. No column is added or changed, and without
+    documents or items nothing is dropped.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """Replace each text by ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
+
+    Columns that have those two names are replaced as well. Every row is encoded whole, repeats too, and an empty table
+    gives no rows.
+    """
     encoded = byte_bpe.encode(docs, byte_bpe.Vocabulary.load(spark))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -66,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of every document that all stages keep."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -107,10 +107,10 @@ class MinHash:
             pairs, matches = pairs[matches >= fewest], matches[matches >= fewest]
         return pairs, matches
 
-    def first_shared_band(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The first band on which each pair of candidates agrees."""
+    def shared_bands(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For each pair and band, whether the pair agrees on all of it."""
         equal = signatures[pairs[:, 0]] == signatures[pairs[:, 1]]
-        return equal.reshape(-1, self.bands, self.band_rows).all(axis=2).argmax(axis=1)
+        return equal.reshape(-1, self.bands, self.band_rows).all(axis=2)
 
     def confirm(self, texts: pa.Array, others: pa.Array) -> Iterator[bool]:
         """Whether each pair of texts is linked, from their real shingles and not from hashes."""

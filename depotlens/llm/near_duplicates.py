@@ -13,14 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.batches import map_texts
+from depotlens.llm.bloom import may_be_listed
 from depotlens.llm.columns import bring_back, row_hash, set_aside, text_of
 from depotlens.llm.components import connected_components
+from depotlens.llm.crowds import split_crowds
 from depotlens.llm.minhash import SKETCH_TYPE, MinHash
-from depotlens.llm.tiles import best_survivors, deal_tiles
-from depotlens.operators.frames import materialize
+from depotlens.llm.tiles import best_survivors, deal_tiles, open_buckets
+from depotlens.operators.frames import materialize, materialize_result
 from depotlens.operators.joins import join_lookup
 
 BLOCK_SIZE = 128
+# Comparing within blocks costs more the larger they are, and comparing across them shuffles less.
+ACROSS_BLOCKS_FACTOR = 8
+# Each member is sent to every unconnected block of its bucket, so a bucket with more of them is broken up first.
+MOST_OPEN_BLOCKS = 4
+_ROW_KEYS = ["doc_id", "text_hash"]
 
 
 class _Sweep(NamedTuple):
@@ -36,12 +43,12 @@ _SWEEPS = (_Sweep(False, 3), _Sweep(True, 16), _Sweep(True, None))
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each row of ``(doc_id, text)``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
-    The component is the smallest integer id that links lead to, and the document with that id is the one kept.
+    Ids may be numbers or text. The component is the smallest id that links lead to, and its document is kept.
     A text that is null or has no words is linked with nothing. A row without an id is linked with nothing either:
     its component is null and it is kept. Rows that share an id each get the result of their own text.
     Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), _text_hash().alias("text_hash"))
+    docs = docs.select("doc_id", text_of("text").alias("text"), _text_hash().alias("text_hash"))
     sketches = docs.withColumn("sketch", map_texts(F.col("text"), method.sketch, SKETCH_TYPE))
     sketches = materialize(sketches.select("doc_id", "text_hash", "sketch.*"))
     first_holder = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("holder")
@@ -60,18 +67,27 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), block_si
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated id and text stays once."""
-    keys = ["doc_id", "text_hash"]
-    dropped = materialize(near_duplicate_groups(docs, method).where(~F.col("kept")).select(*keys))
-    has_id = F.col("doc_id").isNotNull()
-    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy("tie_breaker"))
-    named = (
-        set_aside(docs.where(has_id), doc_id=F.col("doc_id").cast("long"), text_hash=_text_hash())
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated id and text stays once.
+
+    The dropped and the repeated rows are listed without their texts. Only the rows that a Bloom filter of that list
+    points at are shuffled, to be checked exactly.
+    """
+
+    def dropped_or_repeated() -> DataFrame:
+        fates = near_duplicate_groups(docs, method).groupBy(*_ROW_KEYS, "kept").count()
+        return fates.where("NOT kept OR count > 1")
+
+    listed = materialize_result(docs.sparkSession, dropped_or_repeated)
+    keyed = set_aside(docs, doc_id=F.col("doc_id"), text_hash=_text_hash())
+    is_suspect = F.col("doc_id").isNotNull() & may_be_listed(listed, *_ROW_KEYS)
+    cleared = (
+        keyed.where(is_suspect)
         .withColumn("tie_breaker", row_hash())
-        .withColumn("repeat", repeat)
+        .withColumn("repeat", F.row_number().over(Window.partitionBy(*_ROW_KEYS).orderBy("tie_breaker")))
         .where(F.col("repeat") == 1)
+        .join(listed.where("NOT kept"), _ROW_KEYS, "left_anti")
     )
-    return bring_back(named.join(dropped, keys, "left_anti")).union(docs.where(~has_id))
+    return bring_back(keyed.where(~is_suspect)).union(bring_back(cleared))
 
 
 def _text_hash() -> Column:
@@ -83,18 +99,23 @@ def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) ->
     members = _bucket_members(sets, method)
     # Near copies resemble their original more than each other, so it stands in the most and the fullest buckets.
     sets = materialize(sets.join(members.groupBy("id").agg(F.sum("count").alias("centrality")), "id"))
-    texts = materialize(docs.join(sets, ["doc_id", "text_hash"]).select("id", "text").distinct())
+    candidates = docs.where(may_be_listed(sets, *_ROW_KEYS)).dropDuplicates(_ROW_KEYS)
+    texts = materialize(candidates.join(sets, _ROW_KEYS).select("id", "text"))
     sets = materialize(_linkable(sets, texts, method))
-    members = materialize(members.drop("count").join(sets.select("id", "centrality"), "id"))
+    members = members.drop("count").join(sets.select("id", "centrality"), "id")
+    members = materialize(members.withColumn("faint", F.lit(False)))
     roots = sets.select("id", F.col("id").alias("root")).limit(0)
     tried, unfinished = roots.toDF("id", "partner"), None
     for sweep in _SWEEPS:
-        # Members of the same side need no comparing: they are connected, or all their survivors have been tried.
-        sided = _with_roots(members, roots)
-        sided = sided.withColumn("side", F.col("root")) if unfinished is None else sided.join(unfinished, "id", "left")
-        tiles = deal_tiles(sided.fillna({"side": -1}), sets, block_size, sweep.across_blocks)
+        size = block_size * (ACROSS_BLOCKS_FACTOR if sweep.across_blocks else 1)
+        buckets = open_buckets(_with_sides(members, roots, unfinished))
+        crowded = buckets.where(F.col("size") - F.col("largest.count") > MOST_OPEN_BLOCKS * size)
+        if sweep.across_blocks and unfinished is None and not crowded.isEmpty():
+            members = split_crowds(_with_sides(members, roots, unfinished), crowded, texts, method, size)
+            buckets = open_buckets(_with_sides(members, roots, unfinished))
+        tiles = deal_tiles(_with_sides(members, roots, unfinished), buckets, sets, size, sweep.across_blocks)
         survivors = materialize(best_survivors(tiles, method, sweep.partners))
-        fresh = materialize(survivors.join(tried, ["id", "partner"], "left_anti").drop("rank"))
+        fresh = materialize(survivors.join(tried, ["id", "partner"], "left_anti").drop("rank").distinct())
         if not fresh.isEmpty():
             roots = connected_components(roots.union(_confirmed(fresh, texts, method)))
             tried = tried.union(fresh)
@@ -105,6 +126,14 @@ def _link(sets: DataFrame, docs: DataFrame, method: MinHash, block_size: int) ->
     return roots
 
 
+def _with_sides(members: DataFrame, roots: DataFrame, unfinished: DataFrame | None) -> DataFrame:
+    """Members of one ``side`` need no comparing: they are connected or faint, or all their survivors were tried."""
+    rooted = _with_roots(members, roots)
+    if unfinished is None:
+        return rooted.withColumn("side", F.when(F.col("faint"), -1).otherwise(F.col("root")))
+    return rooted.join(unfinished, "id", "left").fillna({"side": -1})
+
+
 def _with_roots(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return frame.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 

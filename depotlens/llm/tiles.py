@@ -16,25 +16,29 @@ from depotlens.llm.batches import binary_parts, counting_up, ranges_of
 from depotlens.llm.minhash import MinHash
 from depotlens.operators.frames import materialize
 
-# Comparing within blocks costs more the larger they are, and comparing across them shuffles less.
-ACROSS_BLOCKS_FACTOR = 8
 PAIRS_PER_STEP = 20_000
+# The band of a bucket whose pairs are candidates if they agree on any band.
+ANY_BAND = -1
 
 
-def deal_tiles(members: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool) -> DataFrame:
-    """One row per tile of the buckets that span several sides: its band and its members with their signatures.
-
-    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest side
-    gets blocks of its own, which are not compared with each other.
-    """
-    block_size *= ACROSS_BLOCKS_FACTOR if across_blocks else 1
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several sides, each with its ``size``, its ``largest`` side and its most central member."""
     most_central = F.max(F.struct("centrality", "id")).alias("hub")
     sizes = members.groupBy("bucket", "side").agg(F.count("*").alias("count"), most_central)
     buckets = sizes.groupBy("bucket").agg(
         F.sum("count").alias("size"), F.max(F.struct("count", "side")).alias("largest"), F.max("hub")["id"].alias("hub")
     )
-    buckets = materialize(buckets.where(F.col("size") > F.col("largest.count")))
+    return materialize(buckets.where(F.col("size") > F.col("largest.count")))
+
 
+def deal_tiles(
+    members: DataFrame, buckets: DataFrame, sets: DataFrame, block_size: int, across_blocks: bool
+) -> DataFrame:
+    """One row per tile of the ``open_buckets``: its band and its members with their signatures.
+
+    Within blocks, a bucket's most central member joins every block. Across blocks, a bucket's largest side
+    gets blocks of its own, which are not compared with each other.
+    """
     settled = (F.col("side") == F.col("largest.side")) & F.lit(across_blocks)
     n_settled = F.col("largest.count") if across_blocks else F.lit(0)
     open_blocks, settled_blocks = F.ceil((F.col("size") - n_settled) / block_size), F.ceil(n_settled / block_size)
@@ -116,4 +120,5 @@ class _Members:
 
     def meet_here_first(self, pairs: np.ndarray) -> np.ndarray:
         """Whether this is the first band that each pair shares, the only one in which it counts."""
-        return self._method.first_shared_band(self.signatures, pairs) == self._band[pairs[:, 0]]
+        shared, band = self._method.shared_bands(self.signatures, pairs), self._band[pairs[:, 0]]
+        return np.where(band == ANY_BAND, shared.any(axis=1), shared.argmax(axis=1) == band)

@@ -12,6 +12,7 @@ from depotlens.llm.batches import binary_parts
 from depotlens.llm.components import connected_components
 from depotlens.llm.minhash import MinHash
 from depotlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from depotlens.llm.tiles import deal_tiles
 from depotlens.operators.frames import literal_frame
 from tests.llm.made_up import ODD_TEXTS, Author, documents
 
@@ -56,6 +57,25 @@ def test_the_last_sweep_finds_every_link_that_those_before_it_left(spark, monkey
     assert groups_of(spark, texts, MinHash(), block_size=1) == expected_groups(texts, 5)
 
 
+def test_a_crowd_of_pages_from_one_template_keeps_its_links_and_costs_in_proportion_to_its_size(spark, monkeypatch):
+    def counting(*arguments):
+        tiles = deal_tiles(*arguments)
+        dealt[-1] += tiles.agg(F.sum(F.size("members"))).first()[0] or 0
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "deal_tiles", counting)
+    dealt, template = [], numbered(0, 104)
+    for n_pages in (80, 320):
+        # Every page has a twin, so none of its shingles is its own. The last pages are linked by the template alone.
+        pages = [f"{template} {numbered(1000 * page, 1000 * page + 16)}" for page in range(1, n_pages)]
+        texts = [*pages, *[f"{page} again" for page in pages]]
+        texts += [f"{template} {numbered(-100 * page, -100 * page + 11)}" for page in (1, 2)]
+        dealt.append(0)
+        groups = groups_of(spark, texts, MinHash(), block_size=1)
+        assert groups == expected_groups(texts, 5) and sum(group[-1] for group in groups) == n_pages
+    assert dealt[1] < 5 * dealt[0]
+
+
 def test_pruning_spares_pairs_at_the_threshold_and_stops_distant_ones_early():
     method = MinHash(shingle_words=1)
     texts = [numbered(100 * pair + shift, 100 * pair + shift + 45) for pair in range(500) for shift in (0, 5, 25)]
@@ -85,6 +105,11 @@ def test_dropping_leaves_one_of_repeated_rows_and_those_that_are_in_no_group(spa
     assert sorted(repr(row[:2]) for row in kept.collect()) == sorted(map(repr, [rows[0], *rows[3:]]))
 
 
+def test_ids_may_be_text(spark):
+    rows = [("b", numbered(0, 100)), ("a", numbered(0, 101)), ("c", "other")]
+    assert sorted(drop_near_duplicates(literal_frame(spark, rows, "doc_id string, text string")).collect()) == rows[1:]
+
+
 def test_components_that_span_many_tasks_are_joined(spark):
     nodes = np.random.default_rng(0).permutation(40).tolist()
     links = [*zip(nodes, nodes[1:], strict=False), *[(100, leaf) for leaf in range(101, 120)], (200, 200)]
