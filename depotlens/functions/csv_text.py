@@ -41,6 +41,21 @@ def crosses_line_end(line: Column) -> Column:
     return is_odd & (closes_field(line) | ~matches(line, f"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"))
 
 
+def opens_field(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & matches(line, f'(?:{_LOOSE_FIELD},)*+"(?:[^"]++|"")*+')
+
+
+def ends_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field closes it and opens no other."""
+    return line.contains('"') & matches(line, f'(?:[^"]++|"")*+"(?:,{_LOOSE_FIELD})*+')
+
+
+def without_return(text: Column) -> Column:
+    """A text without the carriage return that ends it, if one does."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it stands for a missing value."""
     return F.when(~text.isin(*MISSING_TEXTS), text)

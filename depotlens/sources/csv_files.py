@@ -12,15 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from depotlens.errors import MalformedFileError
-from depotlens.functions.csv_text import closes_field, crosses_line_end, narrowest_type, null_if_missing, split_record
-from depotlens.operators.frames import column, literal_frame, union_all
+from depotlens.functions.csv_text import (
+    closes_field,
+    crosses_line_end,
+    narrowest_type,
+    null_if_missing,
+    opens_field,
+    split_record,
+    without_return,
+)
+from depotlens.operators.frames import column, literal_frame, union_all, with_computed
 from depotlens.sources import files
+from depotlens.sources.csv_records import read_records
 
 CsvPaths = str | os.PathLike | Sequence[str | os.PathLike]
 """A file, folder or glob, or several of them. The files may order their columns differently."""
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# By default the parser would also take a NUL character for an escape, and drop it.
+_STRICT_DIALECT = {**_DIALECT, "unescapedQuoteHandling": "RAISE_ERROR", "charToEscapeQuoteEscaping": '"'}
+# from_csv ends a record at U+FFFF, so that character is escaped on its way through.
+_ESCAPES = [("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1")]
 _RAW_RECORD = "_raw_record"
 
 logger = logging.getLogger(__name__)
@@ -31,6 +44,8 @@ class _Layout(NamedTuple):
 
     paths: list[str]
     spans_lines: bool
+    needs_regrouping: bool
+    """Whether records may span the blocks that tasks read, or the quotes do not evidently come in pairs."""
     line_end: str | None
     """Usually None: records end at line feeds, less any carriage return before them. It is the header's line end
     where that would go wrong, for a last value that itself ends in a carriage return or for a blank CRLF line."""
@@ -44,6 +59,7 @@ def read_csv(
 
     Declared columns get their types and come first. Other columns pass through as text or, at the cost of one more
     scan if ``infer_types``, as the narrowest type that holds all their values. Missing-value texts become null.
+    Many tasks share a large file even if its records span lines, unless its compression forbids that.
 
     A path without files is skipped with a warning, which leaves an empty table with the declared schema if no other
     path has any. A file that ends inside a quote raises ``MalformedFileError``. Any other malformed record, or text
@@ -80,40 +96,44 @@ def write_csv(table: DataFrame, folder: str) -> None:
 def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     """Check the quoting of a path's files, and sort them into the sets that one reader can take.
 
-    A reader needs one header for all its files, and can only share a file among tasks if no record spans lines.
-    A scan of the plain text finds the lines at whose end a quoted field opens or closes: they must come in pairs.
+    A reader needs one header for all its files, and by itself can only share a file among tasks if no record spans
+    lines. A scan of the plain text finds the lines at whose end a quoted field seems to open or close.
     Only file names come back from that scan, and Spark has listed those already.
     """
     raw, block_start = F.col("value"), F.col("_metadata.file_block_start")
-    line = _without_return(raw)
+    line = without_return(raw)
     crossing = F.struct(block_start, F.monotonically_increasing_id(), closes_field(line).alias("closes"))
+    # Equal first lines do not make equal headers if those go on.
+    header = F.xxhash64(raw, F.when(opens_field(line), F.col("_metadata.file_path")))
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_size",
-        F.when(block_start == 0, F.struct(F.xxhash64(raw), raw.endswith("\r").alias("has_return"))).alias("header"),
+        F.when(block_start == 0, F.struct(header, raw.endswith("\r").alias("has_return"))).alias("header"),
         F.when(crosses_line_end(line), crossing).alias("crossing"),
         line.contains("\r").alias("inner_return"),
         line.endswith('\r"').alias("own_return"),
         (raw == "\r").alias("blank"),
+        (block_start > 0).alias("is_split"),
     )
     last_closes = F.coalesce(F.max("crossing")["closes"], F.lit(True))
+    spans = (F.count("crossing") > 0) | F.bool_or("inner_return")
+    is_paired = (F.count("crossing") % 2 == 0) & last_closes
     scanned = lines.groupBy("file_path", "file_size").agg(
         F.first("header", ignorenulls=True).alias("header"),
         F.bool_or("own_return").alias("own_return"),
         F.bool_or("blank").alias("blank"),
-        ((F.count("crossing") > 0) | F.bool_or("inner_return")).alias("spans"),
-        ((F.count("crossing") % 2 == 0) & last_closes).alias("closed"),
+        spans.alias("spans"),
+        (spans & F.bool_or("is_split") | ~is_paired).alias("regroup"),
     )
-    layouts = scanned.groupBy("header", "own_return", "blank", "spans", "closed").agg(
+    layouts = scanned.groupBy("header", "own_return", "blank", "spans", "regroup").agg(
         F.sort_array(F.collect_list("file_path")).alias("files"), F.max("file_size").alias("largest")
     )
     found = []
     for layout in layouts.collect():
-        if not layout.closed:
-            raise MalformedFileError(f"{unquote(layout.files[0])} has a quote that is never closed")
         header_end = "\r\n" if layout.header.has_return else "\n"
         line_end = header_end if layout.own_return or (layout.blank and layout.header.has_return) else None
-        found.append(_Layout(list(map(_literal_path, layout.files)), layout.spans, line_end, layout.largest))
+        paths = list(map(_literal_path, layout.files))
+        found.append(_Layout(paths, layout.spans, layout.regroup, line_end, layout.largest))
     if not found:
         raise MalformedFileError(f"{path} has no header line")
     return sorted(found) if len(found) > 1 else [found[0]._replace(paths=[path])]
@@ -125,29 +145,43 @@ def _literal_path(uri: str) -> str:
 
 
 def _read_as_text(spark: SparkSession, layout: _Layout, pad_short: bool) -> DataFrame:
-    options = {**_DIALECT, "multiLine": layout.spans_lines, "unescapedQuoteHandling": "RAISE_ERROR"}
+    records = read_records(spark, layout.paths) if layout.needs_regrouping else None
+    options = {**_STRICT_DIALECT, "multiLine": layout.spans_lines}
     if layout.spans_lines:
         # Left to guess the line end, the reader would also rewrite those inside quotes.
         options["lineSep"] = layout.line_end or "\n"
     text = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).csv(layout.paths)
     if not text.columns or "\r" in ",".join(text.columns)[:-1]:
         raise MalformedFileError(f"{layout.paths[0]} has no header line that ends in a line feed")
+    with_raw = StructType([*text.schema, StructField(_RAW_RECORD, StringType())])
+    if records is not None:
+        fields = _parsed(records, with_raw if pad_short else text.schema)
+        fields = _refusing_long_records(fields, text.columns) if pad_short else fields
+        return fields.toDF(*text.columns[:-1], text.columns[-1].removesuffix("\r"))
     if pad_short:
-        with_raw = StructType([*text.schema, StructField(_RAW_RECORD, StringType())])
         lenient = spark.read.options(**options, columnNameOfCorruptRecord=_RAW_RECORD).csv(layout.paths, with_raw)
         text = _refusing_long_records(lenient, text.columns)
     if layout.spans_lines and not layout.line_end:
         last = text.columns[-1]
-        text = text.withColumn(last, _without_return(column(last))).withColumnRenamed(last, last.removesuffix("\r"))
+        text = text.withColumn(last, without_return(column(last))).withColumnRenamed(last, last.removesuffix("\r"))
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if layout.spans_lines and layout.largest_bytes > split_bytes:
-        logger.warning("records of %s span lines, so one task parses a whole large file", layout.paths[0])
+        logger.warning("%s cannot be split, so one task parses a whole large file", layout.paths[0])
         return text.hint("rebalance")
     return text
 
 
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """A record with too few or too many fields fails the job, unless the schema has a place for its raw text."""
+    mode = "PERMISSIVE" if _RAW_RECORD in schema.names else "FAILFAST"
+    options = {**_STRICT_DIALECT, "header": False, "mode": mode, "columnNameOfCorruptRecord": _RAW_RECORD}
+    record, fields = F.col("record"), [F.col("fields")[name] for name in schema.names]
+    for plain, escaped in _ESCAPES:
+        record = F.replace(record, F.lit(plain), F.lit(escaped))
+    for plain, escaped in reversed(_ESCAPES):
+        fields = [F.replace(field, F.lit(escaped), F.lit(plain)) for field in fields]
+    parsed = with_computed(records, {"fields": F.from_csv(record, schema.toDDL(), options)})
+    return parsed.select(*fields).toDF(*schema.names)
 
 
 def _refusing_long_records(lenient: DataFrame, names: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ FOR_TINY_JOBS = {
     ),
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "3",
+    "spark.sql.files.maxPartitionNum": "6",
 }
 
 

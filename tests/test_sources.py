@@ -22,7 +22,7 @@ from depotlens.sources.csv_files import read_csv, write_csv
 from depotlens.sources.schemas import SCHEMAS, TABLES
 from depotlens.sources.scratch import shared_folder
 from depotlens.sources.tables import PartitionedTable
-from tests import made_up
+from tests import made_up, modes
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
 NOTES = StructType().add("id", "long").add("note", "string").add("amount", "double")
@@ -64,12 +64,12 @@ class TestCsv:
         paths[0].rename(tmp_path / "a[1].csv")
         assert rows_of(read_csv(spark, tmp_path, NOTES)) == expected
 
-    @pytest.mark.parametrize(("note", "is_split"), [('one "" line', True), ("two\nlines", False)])
-    def test_a_large_file_is_shared_by_tasks_unless_records_span_lines(self, spark, tmp_path, note, is_split):
+    @pytest.mark.parametrize("note", ['one "" line', "two\nlines"])
+    def test_a_large_file_is_shared_by_tasks_even_if_records_span_lines(self, spark, tmp_path, note):
         path = written(tmp_path / "t.csv", "id,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
-        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", **modes.UNCOALESCED}):
             table = read_csv(spark, path, NOTES)
-            assert (table.rdd.getNumPartitions() > 1) == is_split
+            assert max(row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()) < 250
             assert sorted(rows_of(table)) == [(n, note.replace('""', '"')) for n in range(500)]
 
     @pytest.mark.parametrize("split_bytes", ["9", "1m"])
