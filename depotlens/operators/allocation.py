@@ -1,6 +1,7 @@
 """Proposing warehouses: one site per cluster with demand, or several where a cluster is dense."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,12 +12,13 @@ from pyspark.sql.types import IntegralType
 from depotlens.errors import CoverageError
 from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
 from depotlens.operators.clusters import Clusters, customer_share
-from depotlens.operators.demand import product_demand, top_products
+from depotlens.operators.demand import product_demand, stock_lists
 from depotlens.operators.frames import concurrently, materialize, materialize_summary, union_all
 from depotlens.operators.geocoding import weighted_points
 from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, choose_cluster_count, fit_centres
 from depotlens.operators.nearest import with_nearest_site
+from depotlens.operators.point_tiles import PointTiles
 from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
 from depotlens.sources.results import deliver
@@ -38,11 +40,12 @@ class Allocation:
     @cached_property
     def warehouses(self) -> DataFrame:
         """The ``sites`` with ``top_items``, the products to stock first, which the parts of a cluster share."""
-        members = self.clusters.members
-        sites, top_items = concurrently(members.sparkSession, lambda: self.sites, lambda: self._top_items(members))
-        return sites.join(top_items, self.clusters.key, "left").withColumns(
-            {"top_items": F.coalesce("top_items", F.array()), "is_split": F.col("sub_cluster").isNotNull()}
-        )
+        return self._stocked(lambda: self.sites).withColumn("is_split", F.col("sub_cluster").isNotNull())
+
+    @property
+    def unsplit_warehouses(self) -> DataFrame:
+        """The ``unsplit_sites`` with their ``top_items``."""
+        return self._stocked(lambda: self.unsplit_sites)
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -109,11 +112,15 @@ class Allocation:
             sizes = sizes.first()
             logger.info("proposed %d small, %d medium and %d large sites", sizes.n_small, sizes.n_medium, sizes.n_large)
 
-    def _top_items(self, members: DataFrame) -> DataFrame:
-        clusters, key = self.clusters, self.clusters.key
-        ranked = top_products(product_demand(clusters.cohorts, members, key), key, clusters.policy.n_top_products)
-        in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
-        return materialize_summary(ranked.groupBy(key).agg(in_rank_order.product_id.alias("top_items")))
+    def _stocked(self, place_sites: Callable[[], DataFrame]) -> DataFrame:
+        clusters, key, members = self.clusters, self.clusters.key, self.clusters.members
+
+        def choose_stock() -> DataFrame:
+            demand = product_demand(clusters.cohorts, members, key)
+            return materialize_summary(stock_lists(demand, key, clusters.policy.n_top_products))
+
+        sites, stock = concurrently(members.sparkSession, place_sites, choose_stock)
+        return sites.join(stock, key, "left").withColumn("top_items", F.coalesce("top_items", F.array()))
 
     def _site_columns(self) -> list[Column | str]:
         policy = self.clusters.policy
@@ -146,8 +153,9 @@ def allocate(
     Raises ``CoverageError`` if no customer has coordinates or no delivered order line has a cluster.
     """
     points = materialize(weighted_points(shop).drop("region"))
-    k = choose_cluster_count(points, n_clusters)
-    labelled = with_nearest_site(points, fit_centres(points, k, settings), "cluster_id")
+    tiles = PointTiles.of(points)
+    k = choose_cluster_count(tiles, n_clusters)
+    labelled = with_nearest_site(points, fit_centres(tiles, k, settings), "cluster_id")
     clusters = Clusters(shop, labelled, "cluster_id", policy)
     if clusters.active.isEmpty():
         raise CoverageError("no delivered order line belongs to a customer with coordinates")

@@ -51,25 +51,24 @@ class DemandRoutes:
     reach: DataFrame
     """Per ``cohort`` and cluster: the ``lines_each`` and ``weight_each`` that one item adds there."""
 
+    def pooled(self, shop: Shop, cluster: str) -> "DemandRoutes":
+        """The rows of a hot order id become one cohort, or each of them would be paired with each of its items."""
+        hot = find_hot_keys(shop.census("orders"), "order_id", even_if_small=True)
+        hot_ids = [order_id for order_id in hot if order_id is not None]
+        if not hot_ids:
+            return self
+        is_hot, shared = F.col("order_id").isin(hot_ids), F.concat(F.lit("order "), "order_id").alias("cohort")
+        amounts = F.sum("n_versions").alias("lines_each"), F.expr("sum(n_versions * weight_each)").alias("weight_each")
+        pooled = self.orders.where(is_hot).join(self.reach, "cohort").groupBy(shared, cluster).agg(*amounts)
+        as_one = self.orders.where(is_hot).select("order_id", shared, F.lit(1).alias("n_versions")).distinct()
+        return DemandRoutes(self.orders.where(~is_hot).unionByName(as_one), self.reach.unionByName(pooled))
+
 
 def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandRoutes:
     """The routes for cohorts with the ``Cohorts.positions`` in ``members``. A line weighs its customer's points."""
     orders = cohorts.label(cohorts.shop.orders).groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
     reach = members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
-    hot = find_hot_keys(cohorts.shop.census("orders"), "order_id", even_if_small=True)
-    hot_ids = [order_id for order_id in hot if order_id is not None]
-    if not hot_ids:
-        return DemandRoutes(orders, reach)
-    # The rows of a hot order id become one cohort, or each of them would be paired with each of its items.
-    is_hot, shared = F.col("order_id").isin(hot_ids), F.concat(F.lit("order "), "order_id").alias("cohort")
-    pooled = (
-        orders.where(is_hot)
-        .join(reach, "cohort")
-        .groupBy(shared, cluster)
-        .agg(F.sum("n_versions").alias("lines_each"), F.expr("sum(n_versions * weight_each)").alias("weight_each"))
-    )
-    as_one = orders.where(is_hot).select("order_id", shared, F.lit(1).alias("n_versions")).distinct()
-    return DemandRoutes(orders.where(~is_hot).unionByName(as_one), reach.unionByName(pooled))
+    return DemandRoutes(orders, reach).pooled(cohorts.shop, cluster)
 
 
 def product_listings(shop: Shop) -> DataFrame:
@@ -87,11 +86,16 @@ def once_per_listing(demand: DataFrame, listings: DataFrame, amount: str, census
 
 def product_demand(cohorts: Cohorts, members: DataFrame, cluster: str) -> DataFrame:
     """Per cluster and ``product_id``, null included: its ``n_lines``, and their ``weight`` in customer points."""
-    shop, routes = cohorts.shop, demand_routes(cohorts, members, cluster)
+    shop = cohorts.shop
+    return routed_demand(shop, demand_routes(cohorts, members, cluster), cluster, product_listings(shop))
+
+
+def routed_demand(shop: Shop, routes: DemandRoutes, cluster: str, listings: DataFrame | None = None) -> DataFrame:
+    """The ``product_demand`` along any routes. Without ``listings``, a line counts once however often it is listed."""
     census = shop.census("order_items")
     lines = join_lookup(shop.items, routes.orders, "order_id", census=census)
     counted = lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items"))
-    bought = once_per_listing(counted, product_listings(shop), "n_items", census)
+    bought = counted if listings is None else once_per_listing(counted, listings, "n_items", census)
     if fits_in_broadcast(census):
         reached = bought.join(routes.reach, "cohort")
     else:
@@ -107,3 +111,9 @@ def top_products(demand: DataFrame, cluster: str, n: int) -> DataFrame:
     """Each cluster's ``n`` heaviest products, with ``product_rank`` and ``weight``."""
     ranked = top_per_group(demand, cluster, "product_id", "weight", n)
     return ranked.select(cluster, F.col("rank").alias("product_rank"), "product_id", "weight")
+
+
+def stock_lists(demand: DataFrame, cluster: str, n: int) -> DataFrame:
+    """Each cluster's ``top_products`` as one list, ``top_items``, the heaviest first."""
+    in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
+    return top_products(demand, cluster, n).groupBy(cluster).agg(in_rank_order.product_id.alias("top_items"))

@@ -6,9 +6,11 @@
 3. The start with the lowest cost wins.
 
 All starts, cluster counts and groups share each pass over the points, and the result does not depend on how those
-are partitioned. Points have ``latitude``, ``longitude`` and a weight ``n_points``.
+are partitioned. Points have ``latitude``, ``longitude`` and a weight ``n_points``. They are stored as ``PointTiles``
+first, unless they are given so, and a step looks only into the tiles that lie on a border between clusters.
 """
 
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,7 +26,6 @@ from pyspark.sql.types import StructType
 from depotlens.errors import ConvergenceError, CoverageError
 from depotlens.functions.geometry import squared_distance_to_centre
 from depotlens.functions.sizing import cluster_count
-from depotlens.functions.statistics import total
 from depotlens.operators.frames import (
     in_blocks,
     literal_frame,
@@ -34,7 +35,8 @@ from depotlens.operators.frames import (
     with_figures,
 )
 from depotlens.operators.nearest import with_nearest_site
-from depotlens.operators.planar import by_group, draw, squared_distances, tally
+from depotlens.operators.planar import Tiles, squared_distances
+from depotlens.operators.point_tiles import PointTiles
 
 SEEDING_ROUNDS = 4
 # A round draws as many candidates as there are to be clusters, or this many if that is more.
@@ -60,6 +62,7 @@ class KMeansSettings:
 
 
 DEFAULT_SETTINGS = KMeansSettings()
+Points = DataFrame | PointTiles
 
 
 class Run(NamedTuple):
@@ -76,24 +79,25 @@ class Run(NamedTuple):
         return [(number, *centre) for number, centre in enumerate(self.centres.tolist())]
 
 
-def choose_cluster_count(points: DataFrame, requested: int | None = None) -> int:
-    """The number of clusters to fit to these points. Fails if there are no points."""
-    n_points, k = points.agg(total("n_points"), cluster_count(total("n_points"), requested)).first()
-    if not n_points:
+def choose_cluster_count(points: PointTiles, requested: int | None = None) -> int:
+    """The number of clusters to fit, from the count that was taken as the points were stored. Fails without points."""
+    if not points.n_points:
         raise CoverageError("no customer has valid coordinates")
-    return k
+    counted = literal_frame(points.table.sparkSession, [(points.n_points,)], "n_points bigint")
+    return counted.select(cluster_count(F.col("n_points"), requested)).first()[0]
 
 
-def fit_centres(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
+def fit_centres(points: Points, k: int, settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
     """At most ``k`` centres, none without points: ``cluster_id`` from 0, ordered by ``latitude`` and ``longitude``."""
     return fit_cluster_counts(points, [k], settings).drop("k")
 
 
-def fit_cluster_counts(points: DataFrame, ks: Sequence[int], settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
+def fit_cluster_counts(points: Points, ks: Sequence[int], settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The centres for each ``k`` of several cluster counts. The fits share their passes."""
-    fitted = _best(settle_starts(points.withColumn("group_no", F.lit(0)), 1, ks, settings))
+    points = PointTiles.of(points)
+    fitted = _best(settle_starts(points, 1, ks, settings))
     rows = [(run.k, *centre) for run in fitted for centre in run.numbered_centres()]
-    return literal_frame(points.sparkSession, rows, "k int, cluster_id int, latitude double, longitude double")
+    return literal_frame(points.table.sparkSession, rows, "k int, cluster_id int, latitude double, longitude double")
 
 
 def fit_groups(
@@ -131,12 +135,11 @@ def cluster_cost() -> Column:
     return F.sum(F.col("n_points") * squared_distance_to_centre())
 
 
-def settle_starts(points: DataFrame, n_groups: int, ks: Sequence[int], settings: KMeansSettings) -> list[Run]:
+def settle_starts(points: Points, n_groups: int, ks: Sequence[int], settings: KMeansSettings) -> list[Run]:
     """Every start at rest, for every cluster count and every ``group_no`` below ``n_groups`` that has points."""
     if min(ks) < 1 or settings.starts < 1:
         raise ValueError("a fit needs at least one cluster and one start")
-    places = points.groupBy(F.col("group_no").cast("bigint").alias("group_no"), "latitude", "longitude")
-    places = materialize(places.agg(F.sum("n_points").cast("double").alias("n_points")))
+    places = PointTiles.of(points)
     runs = [Run(*fit, np.empty((0, 2))) for fit in product(range(n_groups), ks, range(settings.starts))]
     runs, settled = _seeded(places, runs, settings.seed), []
     for _ in range(settings.most_passes):
@@ -168,7 +171,7 @@ def _step(run: Run, tallies: np.ndarray, tolerance: float) -> Run:
     return run._replace(centres=_in_order(centres + moves))
 
 
-def _seeded(places: DataFrame, runs: list[Run], seed: int) -> list[Run]:
+def _seeded(places: PointTiles, runs: list[Run], seed: int) -> list[Run]:
     """The runs that have points, each after its first step from seeds of its own."""
     for round_no in range(SEEDING_ROUNDS):
         drawn = _draw_runs(places, runs, [seed, round_no])
@@ -186,27 +189,33 @@ def _n_draws(run: Run) -> int:
     return max(run.k, FEWEST_DRAWS)
 
 
-def _draw_runs(places: DataFrame, runs: list[Run], entropy: list[int]) -> dict[int, list[tuple[float, float]]]:
+def _draw_runs(places: PointTiles, runs: list[Run], entropy: list[int]) -> dict[int, list[tuple[float, float]]]:
     """One pass over the points that draws more candidates for every run. Each task emits only its own winners."""
     runs_of = defaultdict(list)
     for run_no, run in enumerate(runs):
         salt = np.random.default_rng([*entropy, run.start]).integers(2**63)
         runs_of[run.group_no].append((run_no, run.centres, _n_draws(run), salt))
-    names = ["run_no", "n_draws", "time", "latitude", "longitude"]
-
-    def draw_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group_no, positions, weights in by_group(batches):
-            for run_no, chosen, n_draws, salt in runs_of[group_no]:
-                won = draw(positions, weights, chosen, n_draws, salt)
-                yield pa.record_batch([np.full(len(won), run_no), np.full(len(won), n_draws), *won.T], names=names)
-
-    raced = places.mapInArrow(draw_task, "run_no long, n_draws long, time double, latitude double, longitude double")
-    rank = F.row_number().over(Window.partitionBy("run_no").orderBy("time", "latitude", "longitude"))
-    # The literal limit is the one that Spark applies before the shuffle too.
-    winners = raced.withColumn("rank", rank).where(f"rank <= {max(map(_n_draws, runs))} AND rank <= n_draws")
+    names = ["run_no", "time", "latitude", "longitude"]
+
+    def draw_task(portions: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
+        leaders = defaultdict(lambda: np.empty((0, 3)))
+        for tiles in portions:
+            for run_no, chosen, n_draws, salt in runs_of[tiles.group_no]:
+                raced = np.vstack([leaders[run_no], tiles.draw(chosen, n_draws, salt)])
+                leaders[run_no] = raced[np.lexsort(raced.T[::-1])[:n_draws]]
+        for run_no, won in leaders.items():
+            yield pa.record_batch([np.full(len(won), run_no), *won.T], names=names)
+
+    def earliest(raced: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("run_no").orderBy(*names[1:]))
+        return raced.withColumn("rank", rank).where(F.col("rank") <= max(map(_n_draws, runs))).drop("rank")
+
+    schema = "run_no long, time double, latitude double, longitude double"
+    finishers = places.gather(draw_task, schema, sum(map(_n_draws, runs)), earliest).to_pydict()
     drawn = defaultdict(list)
-    for run_no, *position in sorted(winners.select("run_no", "latitude", "longitude").collect()):
-        drawn[run_no].append(position)
+    for run_no, _, *position in sorted(zip(*finishers.values(), strict=True)):
+        if len(drawn[run_no]) < _n_draws(runs[run_no]):
+            insort(drawn[run_no], position)
     return drawn
 
 
@@ -223,28 +232,27 @@ def _spread_out(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.
     return candidates[chosen]
 
 
-def _tally_runs(places: DataFrame, runs: list[Run]) -> list[tuple[Run, np.ndarray]]:
-    """One pass over the points that gives the ``tally`` of every run. Each task emits one row per centre."""
-    runs_of = defaultdict(list)
-    for run_no, run in enumerate(runs):
-        runs_of[run.group_no].append((run_no, run.centres))
+def _tally_runs(places: PointTiles, runs: list[Run]) -> list[tuple[Run, np.ndarray]]:
+    """One pass over the points that gives the ``Tiles.tally`` of every run. Each task emits one row per centre."""
+    if not runs:
+        return []
+    runs_of, ends = defaultdict(list), np.cumsum([len(run.centres) for run in runs]).tolist()
+    for run, end in zip(runs, ends, strict=True):
+        runs_of[run.group_no].append((slice(end - len(run.centres), end), run.centres))
     amounts = ["weight", "north", "east", "cost"]
 
-    def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
-        for group_no, positions, weights in by_group(batches):
-            for run_no, centres in runs_of[group_no]:
-                sums[run_no] += tally(positions, weights, centres)
-        for run_no, run_sums in sums.items():
-            keys = [np.full(len(run_sums), run_no), np.arange(len(run_sums))]
-            yield pa.record_batch([*keys, *run_sums.T], names=["run_no", "centre_no", *amounts])
-
-    schema = "run_no bigint, centre_no bigint, " + ", ".join(f"{name} double" for name in amounts)
-    summed = places.mapInArrow(tally_task, schema).groupBy("run_no", "centre_no").sum(*amounts)
-    tallies = [np.zeros((len(run.centres), len(amounts))) for run in runs]
-    for run_no, centre_no, *sums in summed.collect() if runs else ():
-        tallies[run_no][centre_no] = sums
-    return list(zip(runs, tallies, strict=True))
+    def tally_task(portions: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((ends[-1], len(amounts)))
+        for tiles in portions:
+            for own, centres in runs_of[tiles.group_no]:
+                sums[own] += tiles.tally(centres)
+        occupied = np.flatnonzero(sums[:, 0])
+        yield pa.record_batch([occupied, *sums[occupied].T], names=["centre_no", *amounts])
+
+    schema = "centre_no bigint, " + ", ".join(f"{name} double" for name in amounts)
+    centre_no, *sums = places.gather(tally_task, schema, ends[-1], lambda rows: rows.groupBy("centre_no").sum(*amounts))
+    tallies = np.column_stack([np.bincount(centre_no.to_numpy(), each.to_numpy(), ends[-1]) for each in sums])
+    return list(zip(runs, np.split(tallies, ends[:-1]), strict=True))
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:

@@ -4,10 +4,10 @@ Positions and centres are arrays of (latitude, longitude) rows. This module impo
 package and travels with the tasks, so executors need only NumPy and PyArrow.
 """
 
-import math
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Neighbouring positions form tiles of this many. A tile meets only the centres that can be nearest somewhere in it.
-_TILE = 1_024
+TILE_POINTS = 64
+TILES_PER_STEP = 2_048
+# A tile's box, its mean position as seen from the south-west corner, and its summed squared distances from that mean.
+_FIGURES = ("south", "west", "north", "east", "mean_north", "mean_east", "spread")
+TILE_COLUMNS = "group_no bigint, n_points bigint, points binary, " + ", ".join(f"{name} double" for name in _FIGURES)
+_POSITIONS_PER_STEP = 1_024
 _CENTRES_PER_STEP = 32
-_BATCHES_PER_PORTION = 16
 # Any finite coordinate times this power of two has a finite square.
 _SHRINK = 2.0**-600
 # The multipliers of the SplitMix64 hash.
@@ -30,17 +34,6 @@ def as_positions(latitude: pa.Array, longitude: pa.Array) -> np.ndarray:
     return np.column_stack([latitude.to_numpy(), longitude.to_numpy()])
 
 
-def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A task's points in bounded portions, each with one ``group_no``, its positions in tiles and their weights."""
-    for portion in batched(batches, _BATCHES_PER_PORTION):
-        points = pa.Table.from_batches(portion).sort_by("group_no")
-        groups, starts = np.unique(points["group_no"].to_numpy(), return_index=True)
-        positions, weights = as_positions(points["latitude"], points["longitude"]), points["n_points"].to_numpy()
-        for group_no, (start, stop) in zip(groups.tolist(), pairwise([*starts, len(points)]), strict=True):
-            order = start + _tile_order(positions[start:stop])
-            yield group_no, np.asfortranarray(positions.take(order, axis=0)), weights[order]
-
-
 def squared_distances(positions: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """The squared distances from the positions to a centre, or to a column of them; infinite on overflow."""
     with np.errstate(over="ignore"):
@@ -58,61 +51,195 @@ def nearest(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
     return labels, least
 
 
-def tally(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the positions nearest to it: weight, weighted offsets north and east of it, and cost."""
-    labels, squared = nearest(positions, centres)
-    north, east = (positions[:, axis] - centres[:, axis].take(labels) for axis in (0, 1))
-    return np.column_stack([np.bincount(labels, weights * each, len(centres)) for each in (1, north, east, squared)])
+def _allowing_overflow(function: Callable) -> Callable:
+    """Absurd coordinates give infinite distances, which need no warning."""
+
+    @wraps(function)
+    def quiet(*arguments):
+        with np.errstate(over="ignore", invalid="ignore"):
+            return function(*arguments)
 
+    return quiet
 
-def draw(positions: np.ndarray, weights: np.ndarray, chosen: np.ndarray, n: int, salt: int) -> np.ndarray:
-    """The ``n`` winners of a race, as rows of finishing time, latitude and longitude.
 
-    A position's time is exponential at the rate of its weight times its squared distance from those chosen before,
-    so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
+def travel_after_opening(
+    positions: np.ndarray, weights: np.ndarray, sites: np.ndarray, opened: list[int], planned: list[int]
+) -> np.ndarray:
+    """The weighted distances to the nearest open site, summed, if one more site opened: a column for each site.
+
+    The first row has only the ``opened`` sites beside it, and each further row one more of the ``planned`` ones.
     """
-    luck = np.full(len(positions), salt, np.uint64)
-    for coordinate in positions.T:
-        luck ^= coordinate.view(np.uint64)
-        for mixer in _MIXERS:
-            luck = (luck ^ (luck >> 30)) * mixer
-    rates = weights * nearest(positions, chosen)[1] if len(chosen) else weights
-    running = rates > 0
-    times = -np.log(((luck[running] >> 12) + 0.5) / 2**52) / rates[running]
-    first = np.flatnonzero(times <= np.partition(times, n - 1)[n - 1]) if len(times) > n else slice(None)
-    return np.column_stack([times[first], positions[running][first]])
+    positions, weights, travel = positions[weights > 0], weights[weights > 0], np.zeros((len(planned) + 1, len(sites)))
+    for start in range(0, len(positions), _POSITIONS_PER_STEP):
+        step = slice(start, start + _POSITIONS_PER_STEP)
+        distances = np.sqrt(squared_distances(positions[step], sites.T[..., None]))
+        so_far = np.minimum.accumulate([distances[opened].min(axis=0, initial=np.inf), *distances[planned]])
+        travel += [(np.minimum(distances, least) * weights[step]).sum(axis=1) for least in so_far]
+    return travel
+
+
+class Tiles(NamedTuple):
+    """Some tiles of one group. A tile with too few positions repeats its last one without weight."""
+
+    group_no: int
+    latitude: np.ndarray
+    longitude: np.ndarray
+    weights: np.ndarray
+    n_points: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+
+    def points(self, tiles: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and weights in some of the tiles."""
+        return np.stack([self.latitude[tiles].ravel(), self.longitude[tiles].ravel()]).T, self.weights[tiles].ravel()
+
+    @_allowing_overflow
+    def tally(self, centres: np.ndarray) -> np.ndarray:
+        """Per centre, over the positions nearest to it: weight, weighted offsets north and east of it, and cost.
+
+        A tile with one contender is added from its sums, without a look at its positions.
+        """
+        contends = _contenders(self.low, self.high, centres)
+        whole = np.flatnonzero(contends.sum(axis=1) == 1)
+        owners = contends[whole].argmax(axis=1)
+        offsets, weights = self.low[whole] - centres[owners] + self.mean[whole], self.n_points[whole]
+        sums = _sums(owners, weights, offsets, self.spread[whole] / weights + (offsets**2).sum(axis=1), len(centres))
+        positions, weights, labels, squared = self._search(centres, contends, fewest_contenders=2)
+        return sums + _sums(labels, weights, positions - centres.take(labels, axis=0), squared, len(centres))
+
+    @_allowing_overflow
+    def draw(self, chosen: np.ndarray, n: int, salt: int) -> np.ndarray:
+        """The ``n`` winners of a race, as rows of finishing time, latitude and longitude.
+
+        A position's time is exponential at the rate of its weight times its squared distance from those chosen before,
+        so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
+        """
+        if len(chosen):
+            positions, weights, _, squared = self._search(chosen, _contenders(self.low, self.high, chosen))
+            rates = weights * squared
+        else:
+            positions, rates = self.points()
+        luck = np.full(len(positions), salt, np.uint64)
+        for coordinate in positions.T:
+            luck ^= coordinate.view(np.uint64)
+            for mixer in _MIXERS:
+                luck = (luck ^ (luck >> 30)) * mixer
+        running = np.flatnonzero(rates > 0)
+        times = -np.log(((luck[running] >> 12) + 0.5) / 2**52) / rates[running]
+        first = times <= np.partition(times, n - 1)[n - 1] if len(times) > n else slice(None)
+        return np.column_stack([times[first], positions[running[first]]])
+
+    def _search(self, centres: np.ndarray, contends: np.ndarray, fewest_contenders: int = 1) -> tuple[np.ndarray, ...]:
+        """The ``points`` of the tiles with so many contenders, and what ``nearest`` gives for them."""
+        counts = contends.sum(axis=1)
+        tiles = np.argsort(-counts)[: np.count_nonzero(counts >= fewest_contenders)]
+        counts, met = counts[tiles], contends[tiles].nonzero()[1]
+        firsts, (positions, weights) = np.cumsum(counts) - counts, self.points(tiles)
+        by_tile = positions.T.reshape(2, len(tiles), TILE_POINTS).swapaxes(0, 1)
+        labels, least = np.zeros((len(tiles), TILE_POINTS), np.intp), np.full((len(tiles), TILE_POINTS), np.inf)
+        for rank, n_tiles in enumerate(np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist()):
+            centre = met[firsts[:n_tiles] + rank]
+            squared = squared_distances(by_tile[:n_tiles], centres[centre].T[..., None])
+            np.copyto(labels[:n_tiles], centre[:, None], where=squared < least[:n_tiles])
+            np.minimum(least[:n_tiles], squared, out=least[:n_tiles])
+        labels, least = labels.ravel(), least.ravel()
+        if (remote := np.isinf(least)).any():
+            labels[remote] = nearest(positions[remote], centres)[0]
+            least[weights == 0] = 0
+        return positions, weights, labels, least
+
+
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's points, sorted by ``group_no``, into rows of ``TILE_COLUMNS``, a bounded portion at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TILE_POINTS * TILES_PER_STEP:
+            yield from map(_packed, _by_group(pa.concat_batches(held)))
+            held = []
+    if held:
+        yield from map(_packed, _by_group(pa.concat_batches(held)))
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Tiles]:
+    """Undo ``pack``, a bounded number of tiles at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), TILES_PER_STEP):
+            for rows in _by_group(batch.slice(first, TILES_PER_STEP)):
+                points = np.frombuffer(b"".join(rows["points"].to_pylist())).reshape(len(rows), 3, TILE_POINTS)
+                figures = np.column_stack([rows[name].to_numpy() for name in _FIGURES])
+                weights = points[:, 2].view(np.int64), rows["n_points"].to_numpy()
+                boxes = figures[:, :2], figures[:, 2:4], figures[:, 4:6], figures[:, 6]
+                yield Tiles(rows["group_no"][0].as_py(), points[:, 0], points[:, 1], *weights, *boxes)
+
+
+def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The points that were packed."""
+    for tiles in unpack(batches):
+        columns = {"latitude": tiles.latitude, "longitude": tiles.longitude, "n_points": tiles.weights}
+        yield pa.record_batch({name: values[tiles.weights > 0] for name, values in columns.items()})
+
+
+def _by_group(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    starts = np.flatnonzero(np.diff(rows["group_no"].to_numpy(), prepend=-1)).tolist()
+    return [rows[start:stop] for start, stop in zip(starts, [*starts[1:], len(rows)], strict=False)]
+
+
+@_allowing_overflow
+def _packed(points: pa.RecordBatch) -> pa.RecordBatch:
+    positions = as_positions(points["latitude"], points["longitude"])
+    order, padding = _tile_order(positions), (0, -len(points) % TILE_POINTS)
+    places = positions[np.pad(order, padding, "edge")].reshape(-1, TILE_POINTS, 2).swapaxes(1, 2)
+    weights = np.pad(points["n_points"].to_numpy()[order], padding).reshape(-1, 1, TILE_POINTS)
+    low, n_points = places.min(axis=2, keepdims=True), weights.sum(axis=2, keepdims=True)
+    mean = ((places - low) * (weights / n_points)).sum(axis=2, keepdims=True)
+    spread = np.sum(weights * (places - low - mean) ** 2, axis=(1, 2), where=weights > 0)
+    figures = [*low[..., 0].T, *places.max(axis=2).T, *mean[..., 0].T, spread]
+    packed = [tile.tobytes() for tile in np.hstack([places, weights.view(np.float64)])]
+    columns = {"group_no": points["group_no"][: len(packed)], "n_points": n_points.ravel(), "points": packed}
+    return pa.record_batch(columns | dict(zip(_FIGURES, figures, strict=True)))
 
 
 def _tile_order(positions: np.ndarray) -> np.ndarray:
-    """Strips by latitude, each sorted by longitude, so that the positions of a tile lie close together."""
-    latitude, longitude = positions.T
-    strip_size = _TILE * (math.isqrt(len(positions) // _TILE) + 1)
-    strips = np.split(np.argsort(latitude), range(strip_size, len(positions), strip_size))
-    return np.concatenate([strip[np.argsort(longitude[strip])] for strip in strips])
+    """Halve the positions across their longer side, in whole tiles, until each part is one tile."""
+    order, axes, pending = np.arange(len(positions)), np.ascontiguousarray(positions.T), [(0, len(positions))]
+    while pending:
+        start, stop = pending.pop()
+        if stop - start > TILE_POINTS:
+            own, half = axes.take(order[start:stop], axis=1), -((start - stop) // (2 * TILE_POINTS)) * TILE_POINTS
+            order[start:stop] = order[start:stop][np.argpartition(own[np.ptp(own, axis=1).argmax()], half)]
+            pending += [(start, start + half), (start + half, stop)]
+    return order
+
+
+def _sums(labels: np.ndarray, weights: np.ndarray, offsets: np.ndarray, squared: np.ndarray, k: int) -> np.ndarray:
+    return np.column_stack([np.bincount(labels, weights * each, k) for each in (1.0, *offsets.T, squared)])
 
 
 def _scan(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the positions decides only how many centres each tile can pass over, never the result."""
+    """The order of the positions decides only how many centres each step can pass over, never the result."""
     labels, least = np.zeros(len(positions), np.intp), np.full(len(positions), np.inf)
-    starts = np.arange(0, len(positions), _TILE)
+    starts = np.arange(0, len(positions), _POSITIONS_PER_STEP)
+    boxes = np.minimum.reduceat(positions, starts), np.maximum.reduceat(positions, starts)
     with np.errstate(over="ignore"):
-        for start, contends in zip(starts.tolist(), _contenders(positions, starts, centres), strict=True):
-            tile, (contenders,) = slice(start, start + _TILE), contends.nonzero()
+        for start, contends in zip(starts.tolist(), _contenders(*boxes, centres), strict=True):
+            step, (contenders,) = slice(start, start + _POSITIONS_PER_STEP), contends.nonzero()
             for first in range(0, len(contenders), _CENTRES_PER_STEP):
                 met = contenders[first : first + _CENTRES_PER_STEP]
-                squared = squared_distances(positions[tile], centres[met].T[..., None])
+                squared = squared_distances(positions[step], centres[met].T[..., None])
                 lowest = squared.min(axis=0)
-                np.putmask(labels[tile], lowest < least[tile], met[(squared == lowest).argmax(axis=0)])
-                np.minimum(least[tile], lowest, out=least[tile])
+                np.putmask(labels[step], lowest < least[step], met[(squared == lowest).argmax(axis=0)])
+                np.minimum(least[step], lowest, out=least[step])
     return labels, least
 
 
-def _contenders(positions: np.ndarray, starts: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per tile and centre: false if the centre is further from the tile's box than another is from all of the box."""
+def _contenders(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per box and centre: false if the centre is further from the box than another is from all of the box."""
     closest = furthest = 0
-    for own, centre in zip(positions.T, centres.T, strict=True):
-        below = np.minimum.reduceat(own, starts)[:, None] - centre
-        above = centre - np.maximum.reduceat(own, starts)[:, None]
+    for axis in (0, 1):
+        below, above = low[:, axis, None] - centres[:, axis], centres[:, axis] - high[:, axis, None]
         closest += np.maximum(below, above).clip(min=0) ** 2
         furthest += np.minimum(below, above) ** 2
     return ~(closest > furthest.min(axis=1, keepdims=True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.geometry import distance_to_centre
 from depotlens.operators.allocation import Allocation, allocate
 from depotlens.operators.clusters import Clusters
-from depotlens.operators.frames import materialize, union_all
+from depotlens.operators.frames import union_all
 from depotlens.operators.geocoding import weighted_points
 from depotlens.operators.kmeans import (
     DEFAULT_SETTINGS,
@@ -20,6 +20,7 @@ from depotlens.operators.kmeans import (
     fit_cluster_counts,
 )
 from depotlens.operators.nearest import relocate_sites, with_nearest_site
+from depotlens.operators.point_tiles import PointTiles
 from depotlens.operators.splitting import describe_parts, divide
 from depotlens.shop import Shop
 from depotlens.sources.scratch import kept_folder
@@ -29,7 +30,7 @@ def geo_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SETTINGS.
     """The centres of all customer points in the automatic number of clusters. Fails if there are no points."""
     points = _stored_points(spark, data_dir)
     k = choose_cluster_count(points)
-    clusters = describe_clusters(points, fit_centres(points, k, KMeansSettings(seed=seed)))
+    clusters = describe_clusters(points.points(), fit_centres(points, k, KMeansSettings(seed=seed)))
     return clusters.select(
         "cluster_id", "latitude", "longitude", "n_points", "sse", F.lit(k).alias("k"), "total_points"
     )
@@ -41,15 +42,14 @@ def geo_kmeans_labels(spark: SparkSession, data_dir: str, n_clusters: int = 40,
     model = model or kept_folder(spark, "model")
     centres = fit_centres(points, choose_cluster_count(points, n_clusters))
     centres.write.parquet(model)
-    places = points.groupBy("latitude", "longitude").agg(F.sum("n_points").alias("n_points"))
-    labelled = with_nearest_site(places, spark.read.schema(centres.schema).parquet(model), "cluster_id")
+    labelled = with_nearest_site(points.points(), spark.read.schema(centres.schema).parquet(model), "cluster_id")
     return labelled.withColumn("distance", distance_to_centre())
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = (30, 60, 90, 120)) -> DataFrame:
     """How close customers come to their nearest centre with each number of clusters."""
-    points = _stored_points(spark, data_dir)
-    centres = fit_cluster_counts(points, ks)
+    tiles = _stored_points(spark, data_dir)
+    points, centres = tiles.points(), fit_cluster_counts(tiles, ks)
     assigned = union_all(
         with_nearest_site(points, centres.where(F.col("k") == k), "cluster_id").withColumn("k", F.lit(k)) for k in ks
     )
@@ -124,5 +124,5 @@ def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | N
     return allocate(Shop.from_parquet(spark, data_dir), n_clusters).catchments
 
 
-def _stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(weighted_points(Shop.from_parquet(spark, data_dir)).select("latitude", "longitude", "n_points"))
+def _stored_points(spark: SparkSession, data_dir: str) -> PointTiles:
+    return PointTiles.of(weighted_points(Shop.from_parquet(spark, data_dir)))

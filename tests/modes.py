@@ -4,11 +4,13 @@ from contextlib import contextmanager
 
 import pytest
 
-from depotlens.operators import frames, joins, quantiles
+from depotlens.operators import frames, joins, point_tiles, quantiles
 from depotlens.session import temporary_settings
 
 INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+# Tiny shuffles keep all their partitions, as large ones would.
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @contextmanager
@@ -19,6 +21,7 @@ def paths_for_large_data(spark):
         patch.setattr(frames, "ALWAYS_BROADCAST_BYTES", -1)
         patch.setattr(frames, "SUMMARY_ROW_LIMIT", 3)
         patch.setattr(joins, "MIN_ROWS_PER_PIECE", 1)
+        patch.setattr(point_tiles, "MOST_GATHERED_ROWS", 0)
         patch.setattr(quantiles, "BUCKETS_PER_DOUBLING", 2)
         patch.setattr(quantiles, "BUCKETS_PER_RANGE", 16)
         yield

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 
 from depotlens import ConvergenceError, CoverageError, KMeansSettings, Shop, allocate
-from depotlens.operators import joins, kmeans
+from depotlens.operators import joins, kmeans, point_tiles
 from depotlens.operators.frames import literal_frame
+from depotlens.operators.point_tiles import PointTiles
 from depotlens.plans import clustering
 from depotlens.plans.demand_sql import DELIVERED_ORDER_LINES
 from depotlens.plans.regions_sql import REGION_WAREHOUSES
@@ -83,6 +84,17 @@ class TestFit:
             assert np.hypot(*(moved - run.centres).T).max() <= KMeansSettings().tolerance
             assert run.cost == pytest.approx(weights @ brute_force.assign(positions, run.centres)[1])
 
+    def test_points_are_counted_as_they_are_stored_and_many_tasks_give_the_same_centres(self, spark, monkeypatch):
+        positions, weights = np.random.default_rng(4).normal(size=(900, 2)).round(1), np.full(900, 2**50 + 1)
+        tiles = PointTiles.of(as_points(spark, positions, weights))
+        tracker = spark.sparkContext.statusTracker()
+        last_job = max(tracker.getJobIdsForGroup())
+        assert kmeans.choose_cluster_count(tiles) == 120 and max(tracker.getJobIdsForGroup()) == last_job
+        assert tiles.n_points == sum(row.n_points for row in tiles.points().collect()) == 900 * (2**50 + 1)
+        gathered = rows_of(kmeans.fit_centres(tiles, 3, KMeansSettings(starts=2)))
+        monkeypatch.setattr(point_tiles, "MOST_GATHERED_ROWS", 0)
+        assert_same_rows(rows_of(kmeans.fit_centres(tiles, 3, KMeansSettings(starts=2))), gathered)
+
     def test_a_fit_that_does_not_come_to_rest_fails(self, spark):
         points = as_points(spark, np.random.default_rng(2).uniform(0, 99, (3000, 2)), np.ones(3000, int))
         with pytest.raises(ConvergenceError, match="still moving after 1 passes"):

@@ -7,11 +7,11 @@ import pytest
 from depotlens.operators import planar
 
 
-def in_tiles(positions: np.ndarray, groups: np.ndarray) -> list[tuple]:
-    """The portions of points whose weights are their row numbers."""
-    columns = [groups, *positions.T, np.arange(len(positions), dtype=float)]
-    points = pa.table(columns, names=["group_no", "latitude", "longitude", "n_points"])
-    return list(planar.by_group(points.to_batches(10_000)))
+def in_tiles(positions: np.ndarray, groups: np.ndarray) -> list[planar.Tiles]:
+    """The tiles of points whose weights are their row numbers, counted from 1."""
+    columns = [groups, *positions.T, np.arange(len(positions)) + 1]
+    points = pa.table(columns, names=["group_no", "latitude", "longitude", "n_points"]).sort_by("group_no")
+    return list(planar.unpack(planar.pack(points.to_batches(10_000))))
 
 
 @pytest.mark.parametrize("n", [1, 1_024, 9_001])
@@ -20,11 +20,14 @@ def test_the_first_of_the_nearest_centres_wins_in_any_order_of_the_positions(n,
     random = np.random.default_rng([n, k])
     # Whole degrees give many ties, and some centres twice.
     shuffled, centres = (random.normal(0, 8, (size, 2)).round() for size in (n, k))
-    ((_, tiled, _),) = in_tiles(shuffled, np.zeros(n, int))
+    (tiles,) = in_tiles(shuffled, np.zeros(n, int))
+    tiled, weights = tiles.points()
     for positions in (shuffled, tiled):
         squared = ((positions[:, None] - centres) ** 2).sum(axis=2)
         labels, least = planar.nearest(positions, centres)
         assert labels.tolist() == squared.argmin(axis=1).tolist() and least.tolist() == squared.min(axis=1).tolist()
+    expected = [np.bincount(labels, weights * each, k) for each in (1, *(tiled - centres[labels]).T, least)]
+    assert tiles.tally(centres) == pytest.approx(np.column_stack(expected), abs=1e-6)
 
 
 def test_a_position_too_far_to_square_leaves_its_tile_right():
@@ -35,12 +38,17 @@ def test_a_position_too_far_to_square_leaves_its_tile_right():
 def test_every_point_keeps_its_group_and_weight():
     random = np.random.default_rng(0)
     positions, groups = random.random((5_000, 2)), random.integers(3, size=5_000)
-    for expected, (group_no, tiled, weights) in zip(range(3), in_tiles(positions, groups), strict=True):
-        assert group_no == expected and sorted(weights) == np.flatnonzero(groups == group_no).tolist()
-        assert np.array_equal(tiled, positions[weights.astype(int)])
+    for expected, tiles in zip(range(3), in_tiles(positions, groups), strict=True):
+        tiled, weights = tiles.points()
+        rows = weights[weights > 0] - 1
+        assert tiles.group_no == expected and sorted(rows) == np.flatnonzero(groups == expected).tolist()
+        assert np.array_equal(tiled[weights > 0], positions[rows])
 
 
-def test_a_tile_meets_few_of_the_centres():
+def test_a_tile_meets_few_of_the_centres_and_with_only_one_its_points_are_not_read():
     random = np.random.default_rng(0)
-    ((_, tiled, _),) = in_tiles(random.random((160_000, 2)), np.zeros(160_000, int))
-    assert planar._contenders(tiled, np.arange(0, len(tiled), planar._TILE), random.random((120, 2))).mean() < 0.15
+    (tiles,), centres = in_tiles(random.random((130_000, 2)), np.zeros(130_000, int)), random.random((30, 2))
+    n_contenders = planar._contenders(tiles.low, tiles.high, centres).sum(axis=1)
+    assert n_contenders.mean() < 2 and (n_contenders == 1).mean() > 0.5
+    blanked = tiles._replace(latitude=np.where(n_contenders[:, None] == 1, np.nan, tiles.latitude))
+    assert np.array_equal(blanked.tally(centres), tiles.tally(centres))
