@@ -23,3 +23,7 @@ class ConvergenceError(DepotlensError):
 
 class PublishError(DepotlensError):
     """A publish stopped before every collection was replaced. Publishing again repairs it."""
+
+
+class VersionError(DepotlensError):
+    """A store does not keep the version or the collection that was asked for."""

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,9 +37,10 @@ class DocumentStore:
         ended, and ``status`` says so. A publish never depends on what it finds, so running it again repairs it.
         """
         written: dict[str, int] = {}
+        targets = self._targets(collections)
 
         def replace(name: str) -> None:
-            written[name] = self._replace(name, collections[name])
+            written[name] = self._replace(name, collections[name], targets[name])
             logger.info("collection %s now holds %d documents", name, written[name])
 
         def record(state: str) -> None:
@@ -53,6 +54,7 @@ class DocumentStore:
         except Exception as error:
             record("failed")
             raise PublishError(f"not replaced: {', '.join(self.status()['unfinished'])}") from error
+        self._switch_to(targets, written)
         record("complete")
         return {name: written[name] for name in collections}
 
@@ -83,10 +85,16 @@ class DocumentStore:
         counted = {name: self.documents(name).agg(F.count("*").alias("n_documents")) for name in names}
         return labelled_union("collection", counted)
 
-    def _replace(self, name: str, table: DataFrame) -> int:
+    def _targets(self, names: Collection[str]) -> dict[str, str]:
+        return {name: self.path(name) for name in names}
+
+    def _switch_to(self, targets: Mapping[str, str], written: Mapping[str, int]) -> None:
+        """Collections that are written in place need no further step to be seen."""
+
+    def _replace(self, name: str, table: DataFrame, target: str) -> int:
         observation = Observation()
         counted = as_documents(table).observe(observation, F.count(F.lit(1)).alias("n_documents"))
-        counted.write.options(**self._options(name)).save(self.path(name), self.format, "overwrite")
+        counted.write.options(**self._options(name)).save(target, self.format, "overwrite")
         return observation.get["n_documents"]
 
     def _options(self, name: str) -> dict[str, str]:

@@ -40,6 +40,21 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, hadoop_path = resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(path)
+    if not file_system.rename(resolve(spark, draft)[1], hadoop_path):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, hadoop_path = resolve(spark, path)
