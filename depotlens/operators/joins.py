@@ -70,26 +70,29 @@ def join_lookup(
 class StaticLookup:
     """A table that many batches are joined to. It is stored once, and no batch shuffles it again.
 
-    It is broadcast if its size allows, and is otherwise bucketed by the key. Keys that are hot in ``history``,
-    rows like those to come, are salted. That affects only the balance of the work, never the result.
+    It is broadcast if its size allows, and is otherwise bucketed by the key.
     """
 
-    def __init__(self, table: DataFrame, key: str, history: DataFrame | None = None):
-        self._key, self._hot, table = key, {}, materialize(table)
-        self._is_empty = table.isEmpty()
-        if fits_in_broadcast(table):
-            self._table = F.broadcast(_copied(table, key, {}, "_salt"))
-        else:
-            self._hot = {} if history is None else find_hot_keys(history, key)
-            self._table = store_bucketed(_copied(table, key, self._hot, "_salt"), key, "_salt")
+    def __init__(self, table: DataFrame, key: str):
+        self._key, table = key, materialize(table)
+        self._is_small = fits_in_broadcast(table)
+        self._table = table if self._is_small else store_bucketed(table, key)
 
-    def join(self, rows: DataFrame) -> DataFrame:
-        """An inner join, except that an empty table gives rows with nulls, which the caller drops from each batch.
+    def join(self, rows: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """An inner join with one batch. Give a stored ``census`` of the batch if a key may be hot in it.
 
-        An inner join with nothing never reads a stream, so the state before it would fail to commit.
+        The rows of hot keys then bypass the buckets: the table's rows for those keys are taken out and sent to them.
+        That affects only the balance of the work, never the result.
         """
-        dealt = _dealt(rows, self._key, self._hot, "_salt")
-        return dealt.join(self._table, [self._key, "_salt"], "left" if self._is_empty else "inner").drop("_salt")
+        key, rows = self._key, rows.where(column(self._key).isNotNull())
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), key)
+        hot = [] if census is None else [value for value in find_hot_keys(census, key) if value is not None]
+        if not hot:
+            return rows.join(self._table, key)
+        is_hot = column(key).isin(hot)
+        spread = join_lookup(rows.where(is_hot), materialize(self._table.where(is_hot)), key, census=census)
+        return rows.where(~is_hot).join(self._table, key).unionByName(spread)
 
 
 def join_salted(

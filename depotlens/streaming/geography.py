@@ -15,9 +15,10 @@ from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_cen
 from depotlens.operators.nearest import with_nearest_site
 from depotlens.shop import Shop
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP
+from depotlens.streaming.relay import Job
 from depotlens.streaming.runtime import Destination
 
-ZIP_BUCKETS = 32
+MEMBERSHIP_COLUMNS = "customer_id string, region string"
 # A batch with at most this many zips names them in the scan of the positions, which then skips the rest.
 MOST_LISTED_ZIPS = 2_000
 # Earlier points are remembered in this many directions around each centre, at each doubling of the squared distance.
@@ -27,15 +28,11 @@ MEMORY_COLUMNS = (
 )
 
 
-def keep_zip_centroids(
-    geolocation: DataFrame, destination: Destination, n_buckets: int | None = None
-) -> StreamingQuery:
-    """Keep each zip's mean position and its counts of valid and invalid rows, in a table divided by ``zip_bucket``.
+def keep_zip_centroids(geolocation: DataFrame, destination: Destination) -> StreamingQuery:
+    """Keep each zip's mean position and its counts of valid and invalid rows, in a ``LayeredTable``.
 
-    A batch rewrites only the buckets in which a zip changed, so choose several times as many as a batch has zips.
-    Their number is fixed at the first start.
+    A batch writes only the zips that it changed.
     """
-    n_buckets = destination.fixed(geolocation.sparkSession, "n_buckets", n_buckets, lambda: ZIP_BUCKETS)
     rows = with_zip(distinct_rows(geolocation), GEOLOCATION_ZIP).where(F.col("zip").isNotNull())
     latitude, longitude = map(F.col, COORDINATES)
     is_valid = latitude.isNotNull() & longitude.isNotNull()
@@ -49,27 +46,22 @@ def keep_zip_centroids(
             F.avg(F.when(is_valid, longitude)).alias("longitude"),
         )
     )
-    return destination.upsert(centroids.withColumn("zip_bucket", F.pmod(F.hash("zip"), n_buckets)), "zip", "zip_bucket")
+    return destination.upsert_in_layers(centroids, "zip")
 
 
 def keep_region_sizes(
-    customers: DataFrame,
-    shop: Shop,
-    destination: Destination,
-    policy: SitePolicy = DEFAULT_POLICY,
-    *,
-    history: Shop | None = None,
-) -> StreamingQuery:
+    customers: DataFrame, shop: Shop, destination: Destination, policy: SitePolicy = DEFAULT_POLICY
+) -> Job:
     """Keep each region's distinct customers, their share of all located ones, and the size tier that follows.
 
-    Zips that are hot among the customers of an optional ``history`` are split over several tasks.
+    The zips that are hot in a batch are split over several tasks in that batch.
     """
     # Every zip also stands under the null region, which so holds the total.
     own_and_all = F.explode(F.array("region", F.lit(None))).alias("region")
-    zip_regions = region_areas(shop).select("zip", own_and_all).distinct()
-    addresses = with_zip(customers, CUSTOMER_ZIP).dropna(subset="customer_id")
-    located = StaticLookup(zip_regions, "zip", history and history.census("customers")).join(addresses)
-    memberships = distinct_rows(located.select("customer_id", "region"))
+    regions = StaticLookup(region_areas(shop).select("zip", own_and_all).distinct(), "zip")
+
+    def locate(batch: DataFrame, _: int) -> DataFrame:
+        return regions.join(batch.distinct(), census=batch).select("customer_id", "region").distinct()
 
     def sized(counts: DataFrame) -> DataFrame:
         everyone = counts.where(F.col("region").isNull()).select(F.col("customer_count").alias("located_customers"))
@@ -82,7 +74,13 @@ def keep_region_sizes(
             policy.needs_split(share).alias("needs_split"),
         )
 
-    return destination.refresh(memberships.groupBy("region").agg(F.count("*").alias("customer_count")), sized)
+    def count(memberships: DataFrame) -> StreamingQuery:
+        counts = memberships.dropDuplicates().groupBy("region").agg(F.count("*").alias("customer_count"))
+        return destination.refresh(counts, sized)
+
+    addresses = with_zip(customers, CUSTOMER_ZIP).select(F.col("customer_id").cast("string"), "zip").dropna()
+    relay = destination.relay(shop.spark, "memberships", MEMBERSHIP_COLUMNS)
+    return destination.in_two_steps(addresses, locate, relay, count)
 
 
 def keep_cluster_centres(

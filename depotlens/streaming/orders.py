@@ -1,7 +1,4 @@
-"""Results that follow arriving orders and order items. ``shop`` holds the tables that stand still meanwhile.
-
-A ``history`` is optional: earlier rows of the arriving tables, from which hot keys are found and then split.
-"""
+"""Results that follow arriving orders and order items. ``shop`` holds the tables that stand still meanwhile."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +13,15 @@ from depotlens.operators.demand import demand_routes, once_per_listing, product_
 from depotlens.operators.economics import GROWTH_INDICATORS, count_by_month, dated_orders, with_indicators
 from depotlens.operators.frames import concurrently, materialize, union_all
 from depotlens.operators.geocoding import region_areas
-from depotlens.operators.joins import HotKeys, StaticLookup, find_hot_keys, join_salted
+from depotlens.operators.joins import StaticLookup
 from depotlens.operators.states import customer_states
 from depotlens.shop import Shop
+from depotlens.streaming.joins import join_streams
+from depotlens.streaming.relay import Job
 from depotlens.streaming.runtime import Destination
 
 HISTOGRAM_COLUMNS = "customer_state string, delivery_days bigint, n_orders bigint"
+GAIN_COLUMNS = "region string, product_id string, weight bigint"
 RANKING_COLUMNS = "region string, product_rank int, product_id string, weight bigint"
 
 
@@ -46,7 +46,7 @@ def keep_delivery_by_state(orders: DataFrame, shop: Shop, destination: Destinati
     states = StaticLookup(customer_states(shop), "customer_id")
 
     def add(histogram: DataFrame, timed: DataFrame) -> DataFrame:
-        arrived = states.join(days_histogram(timed, "customer_id")).dropna()
+        arrived = states.join(days_histogram(timed, "customer_id"))
         counts = union_all([histogram, arrived]).groupBy("customer_state", "delivery_days")
         return counts.agg(F.sum("n_orders").alias("n_orders"))
 
@@ -55,63 +55,47 @@ def keep_delivery_by_state(orders: DataFrame, shop: Shop, destination: Destinati
     return destination.fold(timed, "append", carried, add, lambda whole: typical_days(whole, "customer_state"))
 
 
-def keep_order_lines(
-    orders: DataFrame,
-    items: DataFrame,
-    destination: Destination,
-    *,
-    hot_in_orders: HotKeys | None = None,
-    hot_in_items: HotKeys | None = None,
-    history: Shop | None = None,
-) -> StreamingQuery:
+def keep_order_lines(orders: DataFrame, items: DataFrame, destination: Destination) -> Job:
     """Append each pair of a delivered order and one of its items once, whichever of them arrives first.
 
-    The state of hot order ids, given with their numbers of pieces or else found in the history, is spread over
-    several partitions. They are fixed at the first start, and every restart uses the same.
+    An order id that turns hot on either side, at any time, has its later rows spread over several partitions.
     """
-
-    def fixed(table: str, given: HotKeys | None) -> HotKeys:
-        def found() -> list:
-            return list(find_hot_keys(history.census(table), "order_id").items()) if history else []
-
-        listed = None if given is None else list(given.items())
-        return dict(destination.fixed(orders.sparkSession, f"hot_in_{table}", listed, found))
-
-    hot = {"left_hot": fixed("orders", hot_in_orders), "right_hot": fixed("order_items", hot_in_items)}
-    lines = join_salted(delivered_orders(orders), distinct_rows(items), "order_id", **hot)
-    return destination.append(
-        lines.select("order_id", "customer_id", "order_purchase_timestamp", "order_item_id", "product_id", "price")
-    )
+    orders = delivered_orders(orders).select("order_id", "customer_id", "order_purchase_timestamp")
+    items = distinct_rows(items).select("order_id", "order_item_id", "product_id", "price")
+    return join_streams(orders, items, "order_id", destination, destination.append)
 
 
 def keep_region_top_products(
-    items: DataFrame,
-    shop: Shop,
-    destination: Destination,
-    n: int = DEFAULT_POLICY.n_top_products,
-    *,
-    history: Shop | None = None,
-) -> StreamingQuery:
+    items: DataFrame, shop: Shop, destination: Destination, n: int = DEFAULT_POLICY.n_top_products
+) -> Job:
     """Keep each region's ``n`` top products.
 
-    Weights only grow, so the new top lies among the old top and the products that a batch changed.
+    A batch is counted by cohort and product before it fans out to the regions, and its own hot orders and cohorts are
+    split. Weights only grow, so the new top lies among the old top and the products that the batch changed.
     """
     cohorts = Cohorts(shop)
     routes = demand_routes(cohorts, cohorts.positions(region_areas(shop), "region"), "region")
-    order_cohorts = materialize(routes.orders)
     cohort_of, reach, listings = concurrently(
         shop.spark,
-        lambda: StaticLookup(order_cohorts, "order_id", history and history.census("order_items")),
-        lambda: StaticLookup(routes.reach, "cohort", order_cohorts),
+        lambda: StaticLookup(routes.orders, "order_id"),
+        lambda: StaticLookup(routes.reach, "cohort"),
         lambda: materialize(product_listings(shop)),
     )
 
+    def gains(batch: DataFrame, _: int) -> DataFrame:
+        lines = cohort_of.join(batch, census=batch)
+        bought = materialize(lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items")))
+        weight = F.sum(F.col("n_items") * F.col("weight_each"))
+        return reach.join(bought, census=bought).groupBy("region", "product_id").agg(weight.alias("weight"))
+
     def rerank(ranking: DataFrame, changed: DataFrame) -> DataFrame:
-        candidates = union_all([ranking, once_per_listing(changed.dropna(), listings, "weight")])
+        candidates = union_all([ranking, once_per_listing(changed, listings, "weight")])
         latest = candidates.groupBy("region", "product_id").agg(F.max("weight").alias("weight"))
         return top_products(latest, "region", n)
 
-    reached = reach.join(cohort_of.join(distinct_rows(items)))
-    weight = F.sum(F.col("n_versions") * F.col("weight_each"))
-    demand = reached.groupBy("region", "product_id").agg(weight.alias("weight"))
-    return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)
+    def accumulate(gained: DataFrame) -> StreamingQuery:
+        demand = gained.groupBy("region", "product_id").agg(F.sum("weight").alias("weight"))
+        return destination.fold(demand, "update", StructType.fromDDL(RANKING_COLUMNS), rerank, lambda ranking: ranking)
+
+    named = distinct_rows(items.dropna(subset=["order_id", "product_id"]))
+    return destination.in_two_steps(named, gains, destination.relay(shop.spark, "gains", GAIN_COLUMNS), accumulate)

@@ -1,22 +1,21 @@
 """Reading arriving files, and starting queries so that a stop at any moment loses and doubles nothing."""
 
-import json
-import logging
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from depotlens.operators.frames import literal_frame, materialize
+from depotlens.operators.frames import literal_frame
 from depotlens.session import temporary_settings
 from depotlens.sources import files
+from depotlens.sources.layers import LayeredTable
 from depotlens.sources.schemas import SCHEMAS
-from depotlens.sources.scratch import scratch_scope
+from depotlens.sources.scratch import new_folder, scratch_scope
 from depotlens.sources.tables import PartitionedTable
+from depotlens.streaming.relay import Job, QueryPair, Relay
 
 # State that outgrows the heap spills to disk, a batch uploads only what it changed, and a join keeps one store
 # per partition instead of four.
@@ -36,8 +35,6 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 _starting = threading.Lock()
 
-logger = logging.getLogger(__name__)
-
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of one shop table that appear anywhere below a folder, with the table's declared schema."""
@@ -47,17 +44,12 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     return reader.parquet(str(folder))
 
 
-def read_arrived(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The files that ``read_arrivals`` would find now, as a batch."""
-    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(str(folder))
-
-
 @dataclass(frozen=True)
 class Destination:
     """Where a streaming job keeps its result and its progress, and how often it runs."""
 
     table: str
-    """The folder of the result, a Parquet table."""
+    """The folder of the result, a Parquet table or a ``LayeredTable``."""
     checkpoint: str
     """The folder of the job's progress and state, on storage that every executor can reach."""
     interval: str | None = None
@@ -67,21 +59,39 @@ class Destination:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The result as it is stored now."""
-        return spark.read.parquet(self.table)
+        layered = LayeredTable(spark, self.table)
+        return layered.read() if layered.exists() else spark.read.parquet(self.table)
 
-    def fixed(self, spark: SparkSession, name: str, given: Any, choose: Callable[[], Any]) -> Any:
-        """A setting that decides where state lies, and so is stored with the checkpoint at the first start.
+    def relay(self, spark: SparkSession, name: str, schema: StructType | str) -> Relay:
+        """A relay that lies with the checkpoint."""
+        return Relay(spark, files.child(self.checkpoint, name), schema)
+
+    def in_two_steps(
+        self,
+        rows: DataFrame,
+        prepare: Callable[[DataFrame, int], DataFrame],
+        relay: Relay,
+        deliver: Callable[[DataFrame], StreamingQuery],
+    ) -> Job:
+        """Pass what ``prepare`` makes of each batch and its id through a relay, and start ``deliver`` on that stream.
 
-        It is ``given``, or else chosen. Later starts get the stored value, with a warning if they give another.
+        Without an interval, the first step has caught up by the time this returns.
         """
-        path = files.child(self.checkpoint, f"{name}.json")
-        if files.exists(spark, files.child(self.checkpoint, "metadata")) and (stored := files.read_text(spark, path)):
-            if given is not None and json.dumps(given) != stored:
-                logger.warning("%s stays %s, as at the job's first start", name, stored)
-            return json.loads(stored)
-        value = choose() if given is None else given
-        files.write_text(spark, path, json.dumps(value))
-        return value
+
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            if not relay.has(batch_id):
+                relay.put(batch_id, prepare(batch, batch_id))
+
+        first_step = replace(self, checkpoint=files.child(self.checkpoint, "first-step"))
+        first = first_step._each_batch(rows, "append", hand_on)
+        try:
+            if self.interval:
+                return QueryPair(first, deliver(relay.stream()))
+            first.awaitTermination()
+            return deliver(relay.stream())
+        except BaseException:
+            first.stop()
+            raise
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row of a stream to the table exactly once."""
@@ -102,6 +112,11 @@ class Destination:
 
         return self._each_batch(aggregates, "update", merge)
 
+    def upsert_in_layers(self, aggregates: DataFrame, key: str) -> StreamingQuery:
+        """Like ``upsert``, for a large table of which a batch changes scattered rows: only those rows are written."""
+        table = LayeredTable(aggregates.sparkSession, self.table)
+        return self._each_batch(aggregates, "update", lambda changed, _: table.upsert(changed, key))
+
     def refresh(self, aggregates: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
         """After each batch, rewrite the table from the whole of a streaming aggregate that has few rows."""
         return self._each_batch(aggregates, "complete", lambda whole, _: _overwrite(finish(whole), self.table))
@@ -132,12 +147,17 @@ class Destination:
         return self._each_batch(rows, mode, step)
 
     def _each_batch(self, rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        def handle_once(batch: DataFrame, batch_id: int) -> None:
-            # Every action on a batch would run its stateful steps again, so it is stored first.
-            with scratch_scope(batch.sparkSession):
-                handle(materialize(batch), batch_id)
+        spark = rows.sparkSession
 
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle_once))
+        def handle_once(batch: DataFrame, batch_id: int) -> None:
+            # Every action on a batch would run its stateful steps again, so it is stored first. It is read back in
+            # the caller's session, because the query's own has no adaptive execution.
+            with scratch_scope(spark):
+                stored = new_folder(spark, "batch")
+                batch.write.parquet(stored)
+                handle(spark.read.schema(batch.schema).parquet(stored), batch_id)
+
+        return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(handle_once))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,17 +1,23 @@
 """Each streaming job ends with what a batch job over the same rows gives, even though a batch runs twice."""
 
+from dataclasses import replace
+
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from depotlens import Shop
 from depotlens.cli import STREAMS, main
+from depotlens.operators import joins
 from depotlens.operators.frames import literal_frame, materialize
 from depotlens.operators.geocoding import positions, weighted_points
 from depotlens.operators.joins import StaticLookup
 from depotlens.operators.kmeans import describe_clusters
 from depotlens.plans.regions_sql import REGION_TOP_PRODUCTS
+from depotlens.session import temporary_settings
 from depotlens.streaming import geography, geography_sql, orders, orders_sql
 from depotlens.streaming.runtime import Destination, read_arrivals
-from tests import brute_force, made_up
+from tests import brute_force, made_up, modes
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plan_shapes import final_plan
 
@@ -33,10 +39,10 @@ class Feed:
 
     def forget_last_commit(self):
         """As if the job had died after writing a batch's output, so that the batch runs again."""
-        commits = self.folder / "checkpoint" / "commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
+        for commits in (self.folder / "checkpoint").rglob("commits"):
+            last = max(int(path.name) for path in commits.glob("[0-9]*"))
+            for name in (str(last), f".{last}.crc"):
+                (commits / name).unlink(missing_ok=True)
 
     def replay(self, job, *names):
         """Deliver the hostile tables in three parts, dying once on the way."""
@@ -82,9 +88,10 @@ def test_delivery_by_state(feed, beside, hostile_dir):
     assert_matches_sql(states, orders_sql.DELIVERY_BY_STATE, hostile_dir)
 
 
-@pytest.mark.parametrize("hot", [{}, {"hot_in_orders": {"o1": 2}, "hot_in_items": {"o0": 3}}], ids=["plain", "salted"])
-def test_order_lines(feed, hostile_dir, hot):
-    lines = feed.replay(lambda *arguments: orders.keep_order_lines(*arguments, **hot), "orders", "order_items")
+@pytest.mark.parametrize("rows_per_piece", [1_000, 10], ids=["plain", "salted"])
+def test_order_lines(feed, hostile_dir, monkeypatch, rows_per_piece):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", rows_per_piece)
+    lines = feed.replay(orders.keep_order_lines, "orders", "order_items")
     assert_matches_sql(lines, orders_sql.MATCHED_ORDER_LINES, hostile_dir)
 
 
@@ -95,14 +102,14 @@ def test_region_top_products(feed, beside, hostile_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_region_sizes(spark, feed, beside, hostile_dir):
-    sizes = feed.replay(beside(geography.keep_region_sizes, history=Shop.from_parquet(spark, hostile_dir)), "customers")
+def test_region_sizes(feed, beside, hostile_dir):
+    sizes = feed.replay(beside(geography.keep_region_sizes), "customers")
     assert_matches_sql(sizes, geography_sql.UNTRIMMED_REGION_SIZES, hostile_dir)
 
 
 def test_zip_centroids(feed, hostile_dir):
     centroids = feed.replay(geography.keep_zip_centroids, "geolocation")
-    assert_matches_sql(centroids.drop("zip_bucket"), geography_sql.ZIP_CENTROIDS, hostile_dir)
+    assert_matches_sql(centroids, geography_sql.ZIP_CENTROIDS, hostile_dir)
 
 
 def test_cluster_centres_are_as_good_as_a_fit_to_all_points(spark, feed, beside, hostile_dir):
@@ -147,23 +154,80 @@ def test_a_late_order_raises_its_own_month_when_run_from_the_command_line(spark,
     assert rows_of(stored) == [("2018-01", 2, 1), ("2018-02", 2, 2), ("2018-03", 3, 3)]
 
 
-def test_hot_orders_given_on_the_command_line_survive_a_restart_without_them(spark, tmp_path):
-    command = ["stream", "order_lines", *[f"--{name}={tmp_path / name}" for name in ("inbox", "output", "checkpoint")]]
-    made_up.write_table(tmp_path / "inbox/order_items/0.parquet", "order_items", [("o1", line) for line in range(20)])
-    made_up.write_table(tmp_path / "inbox/orders/0.parquet", "orders", made_up.WORKED_TABLES["orders"][1:2])
-    assert main([*command, "--set", 'hot_in_items={"o1": 4}']) == 0
-    made_up.write_table(tmp_path / "inbox/orders/1.parquet", "orders", made_up.WORKED_TABLES["orders"][:1])
-    assert main(command) == 0
-    assert (tmp_path / "checkpoint/hot_in_order_items.json").read_text() == '[["o1", 4]]'
-    assert spark.read.parquet(str(tmp_path / "output")).count() == 20
+def test_an_order_that_turns_hot_later_is_split_and_each_pair_still_appears_once(spark, feed, monkeypatch):
+    def deliver(versions: range, lines: range) -> pd.DataFrame:
+        order_rows = [made_up.order("o1", f"c{version}", None) for version in versions]
+        feed.deliver(orders.keep_order_lines, orders=order_rows, order_items=[("o1", line) for line in lines])
+        return pd.read_parquet(feed.folder / "checkpoint/cells/batches" / str(feed.n_deliveries - 1))
+
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_PIECE", 10)
+    assert set(deliver(range(2), range(8)).own_piece) == {0}
+    # Neither of the first two batches has enough items to be split by itself.
+    assert deliver(range(2), range(8, 17)).dropna(subset="left").other_piece.tolist() == [1, 1]
+    assert deliver(range(3), range(17, 97)).dropna(subset="right").own_piece.value_counts().max() < 25
+    feed.forget_last_commit()
+    cells = deliver(range(3, 33), range(90, 100))
+    assert cells.dropna(subset="left").own_piece.nunique() > 1
+    pairs = rows_of(feed.destination.read(spark).select("customer_id", "order_item_id"))
+    assert sorted(pairs) == sorted((f"c{version}", line) for version in range(33) for line in range(100))
+
+
+@pytest.fixture
+def static_joins(spark, monkeypatch):
+    """The result of every join with a static table, with the ``task`` that made each row."""
+
+    def watched(lookup, rows, census=None):
+        joined = join(lookup, rows, census)
+        seen.append(joined.withColumn("task", F.spark_partition_id()).toPandas())
+        return joined
 
+    join, seen = StaticLookup.join, []
+    monkeypatch.setattr(StaticLookup, "join", watched)
+    with temporary_settings(spark, modes.UNCOALESCED):
+        yield seen
 
-def test_a_small_batch_rewrites_one_bucket_of_the_zip_centroids(feed):
-    rows = [(zip_code, "1", "2") for zip_code in range(200)]
-    feed.deliver(lambda *arguments: geography.keep_zip_centroids(*arguments, n_buckets=10), geolocation=rows)
-    before = set((feed.folder / "result").glob("zip_bucket=*/*.parquet"))
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_zip_that_turns_hot_while_the_job_runs_is_spread_over_tasks(spark, feed, beside, worked_dir, static_joins):
+    inbox, destination = feed.folder / "customers", replace(feed.destination, interval="100 milliseconds")
+    made_up.write_table(inbox / "quiet.parquet", "customers", [("c0", 200)])
+    job = beside(geography.keep_region_sizes, worked_dir)(read_arrivals(spark, "customers", inbox), destination)
+    try:
+        job.processAllAvailable()
+        made_up.write_table(feed.folder / "rush.parquet", "customers", [(f"c{number}", 100) for number in range(400)])
+        (feed.folder / "rush.parquet").rename(inbox / "rush.parquet")
+        job.processAllAvailable()
+        assert not job.awaitTermination(0.1)
+    finally:
+        job.stop()
+    assert job.awaitTermination() and rows_of(destination.read(spark)) == [("SE", 400, 1.0, "large", True)]
+    assert static_joins[-1].task.value_counts(normalize=True).max() < 0.4
+
+
+def test_a_batch_fans_out_to_the_regions_by_cohort_and_product_and_not_by_item(feed, beside, worked_dir, static_joins):
+    items = [(order_id, line, f"p{line % 2}") for order_id in ("o1", "o2", "o3") for line in range(100)]
+    ranking = feed.deliver(beside(orders.keep_region_top_products, worked_dir), order_items=items)
+    assert rows_of(ranking) == [("SE", 1, "p0", 250), ("SE", 2, "p1", 250)]
+    assert list(map(len, static_joins)) == [300, 4]
+
+
+def test_a_failure_in_the_first_step_ends_both_and_is_raised(spark, feed):
+    made_up.write_table(feed.folder / "orders/0.parquet", "orders", [("o1",)])
+    stream = read_arrivals(spark, "orders", feed.folder / "orders")
+    destination = replace(feed.destination, interval="1 second")
+    relay = destination.relay(spark, "all", stream.schema)
+    job = destination.in_two_steps(stream, lambda *_: 1 / 0, relay, destination.append)
+    with pytest.raises(Exception, match="division by zero"):
+        job.awaitTermination()
+    assert spark.streams.active == []
+
+
+def test_a_small_batch_writes_only_the_zip_centroids_that_it_changed(feed):
+    feed.deliver(geography.keep_zip_centroids, geolocation=[(zip_code, "1", "2") for zip_code in range(200)])
+    before = set((feed.folder / "result").rglob("*.parquet"))
     assert feed.deliver(geography.keep_zip_centroids, geolocation=[(77, "3", "4")]).count() == 200
-    assert (len(before), sum(path.exists() for path in before)) == (10, 9)
+    after = set((feed.folder / "result").rglob("*.parquet"))
+    assert before < after and pd.read_parquet(list(after - before)).to_numpy().tolist() == [[77, 2, 0, 2, 3]]
 
 
 @pytest.mark.usefixtures("as_if_large")
