@@ -1,5 +1,6 @@
 """Marketplace logistics analytics on Spark: cleaning, delivery times, demand and warehouse placement."""
 
+from depotlens.catalog import Catalog
 from depotlens.errors import (
     ConvergenceError,
     CoverageError,
@@ -7,6 +8,7 @@ from depotlens.errors import (
     MalformedFileError,
     MissingColumnError,
     PublishError,
+    VersionError,
 )
 from depotlens.functions.sizing import SitePolicy
 from depotlens.operators.allocation import Allocation, allocate
@@ -18,11 +20,14 @@ from depotlens.session import build_session
 from depotlens.shop import Shop, TimeFormats
 from depotlens.sources.documents import DocumentStore
 from depotlens.sources.export_lines import ExportFiles
+from depotlens.sources.layers import LayeredTable
 from depotlens.sources.order_table import OrderTable
 from depotlens.sources.scratch import scratch_scope
+from depotlens.sources.versions import VersionedStore
 
 __all__ = [
     "Allocation",
+    "Catalog",
     "Clusters",
     "ConvergenceError",
     "CoverageError",
@@ -30,6 +35,7 @@ __all__ = [
     "DocumentStore",
     "ExportFiles",
     "KMeansSettings",
+    "LayeredTable",
     "MalformedFileError",
     "Metrics",
     "MissingColumnError",
@@ -38,6 +44,8 @@ __all__ = [
     "Shop",
     "SitePolicy",
     "TimeFormats",
+    "VersionError",
+    "VersionedStore",
     "allocate",
     "analyse",
     "build_session",

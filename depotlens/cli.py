@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.errors import DepotlensError
 from depotlens.plans import (
+    backtests,
     clustering,
     delivery,
     demand,
@@ -18,6 +19,7 @@ from depotlens.plans import (
     etl,
     geography,
     ingestion,
+    network,
     quality,
     regions,
     storage,
@@ -28,9 +30,10 @@ from depotlens.sources import files
 from depotlens.sources.documents import DocumentStore
 from depotlens.sources.schemas import TABLES
 from depotlens.sources.scratch import scratch_scope
+from depotlens.sources.versions import VersionedStore
 from depotlens.streaming import geography as arriving_places
 from depotlens.streaming import orders as arriving_orders
-from depotlens.streaming.runtime import Destination, read_arrivals, read_arrived
+from depotlens.streaming.runtime import Destination, read_arrivals
 
 # Each streaming job, with the tables whose arriving files it follows.
 STREAMS = {
@@ -47,7 +50,8 @@ STREAMS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the functions in ``depotlens.plans`` that take a session and a data folder."""
-    modules = (etl, clustering, regions, geography, delivery, economics, demand, storage, ingestion, quality)
+    planning = (etl, clustering, regions, network, backtests)
+    modules = (*planning, geography, delivery, economics, demand, storage, ingestion, quality)
     return {
         name: function
         for module in modules
@@ -75,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {name: files.child(options.input, f"{name}.csv") for name in TABLES} | dict(options.table)
-    store = DocumentStore(spark, options.output, options.format, dict(options.option))
+    place = (spark, options.output, options.format, dict(options.option))
+    store = DocumentStore(*place) if options.keep_versions is None else VersionedStore(*place, options.keep_versions)
     formats = TimeFormats(options.time_format, options.indicator_date_format)
     reading = {"infer_types": options.infer_types, "pad_short": options.pad_short, "formats": formats}
     published = etl.run_etl(spark, paths, store, options.clusters, **reading)
@@ -102,8 +107,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             raise DepotlensError(f"{options.name} needs --data for its static tables")
         inputs.append(Shop.from_parquet(spark, options.data))
     arguments = {name: _value(text) for name, text in options.set}
-    if "history" in inspect.signature(job).parameters:
-        arguments["history"] = Shop(spark, lambda name: read_arrived(spark, name, files.child(options.inbox, name)))
     with scratch_scope(spark):
         job(*inputs, Destination(options.output, options.checkpoint, options.interval), **arguments).awaitTermination()
 
@@ -142,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--clusters", type=int, help="the number of clusters; automatic by default")
     run.add_argument("--format", default="json", help="the format of the collections (default: json)")
     run.add_argument("--option", metavar="NAME=VALUE", help="an option for the writer of that format", **pairs)
+    run.add_argument("--keep-versions", type=int, metavar="N", help="switch all collections at once; keep N versions")
     run.set_defaults(execute=_run)
 
     job = commands.add_parser("job", help="run one job on a folder of raw Parquet tables")

@@ -1,5 +1,6 @@
 """Zoneless times. Nothing here depends on the session's time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,12 +18,18 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_time_as(text: Column, patterns: Sequence[str]) -> Column:
-    """The time that the text names by the first of some Spark datetime patterns that fits it, or null."""
-    attempts = [
-        F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
-        for pattern in patterns
-    ]
-    return F.coalesce(*attempts)
+    """The time that the text names by the first of some Spark datetime patterns that fits it, or null.
+
+    Spark alone would also take quoted letters in either case, the year 0 and years with a sign.
+    """
+
+    def attempt(pattern: str) -> Column:
+        fits = F.year(F.try_to_timestamp(text, F.lit(pattern))).between(1, 9999)
+        for literal in re.findall("'([^']+)'", pattern):
+            fits = text.contains(literal) & fits
+        return F.when(fits, F.to_timestamp_ntz(text, F.lit(pattern)))
+
+    return F.coalesce(*map(attempt, patterns))
 
 
 def time_fault(text: Column) -> Column:

@@ -71,6 +71,12 @@ def with_indicators(series: DataFrame, indicators: DataFrame, date_format: str =
 
     Rows with any other date are left out, with a warning. A month that has several rows is repeated.
     """
+    by_month = monthly_indicators(indicators, date_format)
+    return series.join(F.broadcast(by_month) if fits_in_broadcast(by_month) else by_month, "year_month", "left")
+
+
+def monthly_indicators(indicators: DataFrame, date_format: str = INDICATOR_DATE_FORMAT) -> DataFrame:
+    """The indicator rows that are dated the first day of a month, with that ``year_month``. It warns of the others."""
     date = F.col("date")
     if dict(indicators.dtypes)["date"] == "string":
         first_day = F.trunc(F.try_to_date(date, date_format), "month")
@@ -80,17 +86,17 @@ def with_indicators(series: DataFrame, indicators: DataFrame, date_format: str =
         opens_month = first_day == date
     if n_unusable := indicators.where(~opens_month.eqNullSafe(True)).count():
         logger.warning("%d indicator rows are not dated the first day of a month, and are left out", n_unusable)
-    by_month = indicators.where(opens_month).withColumn("year_month", month_of(first_day))
-    return series.join(F.broadcast(by_month) if fits_in_broadcast(by_month) else by_month, "year_month", "left")
+    return indicators.where(opens_month).withColumn("year_month", month_of(first_day))
 
 
-def activity_correlations(indicators: DataFrame) -> DataFrame:
+def activity_correlations(indicators: DataFrame, *keys: str) -> DataFrame:
     """One row: ``r_<name>``, each growth indicator's correlation with economic activity, half-even to 3 places.
 
-    Orders play no part. An indicator that is absent, not numeric or constant gets null.
+    Orders play no part. An indicator that is absent, not numeric or constant gets null. With keys, each of
+    their groups has a row.
     """
     activity = _finite_indicator(indicators, "econ_act")
-    return indicators.agg(
+    return indicators.groupBy(*keys).agg(
         *[
             F.bround(pearson(activity, _finite_indicator(indicators, name)), 3).alias(f"r_{name}")
             for name in GROWTH_INDICATORS

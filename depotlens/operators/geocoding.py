@@ -74,9 +74,17 @@ def region_centres(shop: Shop, zip_areas: DataFrame) -> DataFrame:
 
 def customer_positions(shop: Shop, zip_areas: DataFrame, how: str = "inner") -> DataFrame:
     """Per ``customer_id``: the ``n_points`` that their addresses have in the ``areas``, and those points' mean."""
-    addresses = shop.customers.where(F.col("customer_id").isNotNull())
-    located = join_lookup(addresses, zip_areas, "zip", how, census=shop.census("customers"))
-    return located.withColumnRenamed("n_positions", "n_points").groupBy("customer_id").agg(*mean_position())
+    return _positions_by("customer_id", shop.customers, shop.census("customers"), zip_areas, how)
+
+
+def seller_positions(shop: Shop, zip_areas: DataFrame) -> DataFrame:
+    """Like ``customer_positions``, per ``seller_id``."""
+    return _positions_by("seller_id", shop.sellers, shop.census("sellers"), zip_areas, "inner")
+
+
+def _positions_by(key: str, addresses: DataFrame, census: DataFrame, zip_areas: DataFrame, how: str) -> DataFrame:
+    located = join_lookup(addresses.dropna(subset=key), zip_areas, "zip", how, census=census)
+    return located.withColumnRenamed("n_positions", "n_points").groupBy(key).agg(*mean_position())
 
 
 def as_centres(places: DataFrame, *kept: str) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotlens.operators.allocation import CLUSTERING_METHOD, allocate, customers_per_warehouse
+from depotlens.operators.economics import GROWTH_INDICATORS
 from depotlens.operators.frames import concurrently, materialize, with_figures
 from depotlens.operators.reporting import measure, result_document, shop_totals
 from depotlens.shop import USUAL_FORMATS, Shop, TimeFormats
@@ -54,6 +56,21 @@ def analyse(shop: Shop, n_clusters: int | None = None, run_time: datetime | None
     return result_document(metrics, allocation)
 
 
+def published_months(store: DocumentStore) -> DataFrame:
+    """From the published result: each month's orders and growth indicators, beside the run's overall figures."""
+    month = "year_month string, orders_count bigint, " + ", ".join(f"{name} double" for name in GROWTH_INDICATORS)
+    schema = StructType.fromDDL(
+        f"economic_analysis struct<monthly_orders_joined array<struct<{month}>>>, "
+        "metrics struct<total_customers bigint, total_items bigint>, "
+        "delivery_stats struct<avg_current_delivery_days double>"
+    )
+    return store.read(RESULTS_COLLECTION, schema).select(
+        F.inline("economic_analysis.monthly_orders_joined"),
+        "metrics.*",
+        F.col("delivery_stats.avg_current_delivery_days").alias("avg_delivery_days"),
+    )
+
+
 def etl_result_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's document: its time, metrics, economic analysis, delivery statistics, warehouses, logs and notes."""
     return analyse(Shop.from_parquet(spark, data_dir))
@@ -88,7 +105,7 @@ def metrics_report(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def _refuse_to_overwrite(paths: Mapping[str, CsvPaths], store: DocumentStore) -> None:
-    replaced = tuple(files.qualified(store.spark, store.path(name)) + "/" for name in COLLECTIONS)
+    replaced = tuple(files.qualified(store.spark, files.child(store.folder, name)) + "/" for name in COLLECTIONS)
     for table_paths in paths.values():
         for path in listed(table_paths):
             if (files.qualified(store.spark, path) + "/").startswith(replaced):

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.functions.geometry import distance_to_centre, mean_position
-from depotlens.operators.frames import materialize
-from depotlens.operators.geocoding import areas, customer_positions, positions, region_areas, region_centres
+from depotlens.functions.geometry import distance_to_centre
+from depotlens.operators.geocoding import areas, customer_positions, positions
 from depotlens.operators.joins import join_lookup
-from depotlens.operators.nearest import with_nearest_site
+from depotlens.operators.routing import RegionalNetwork
 from depotlens.shop import Shop
 
 
@@ -41,9 +40,5 @@ def geocode_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional site nearest to each located customer, which need not be that of their own region."""
-    shop = Shop.from_parquet(spark, data_dir)
-    zip_areas = materialize(region_areas(shop))
-    sites = region_centres(shop, zip_areas).withColumnRenamed("region", "site_region")
-    whole_zips = zip_areas.groupBy("zip").agg(*mean_position("n_positions"))
-    served = with_nearest_site(customer_positions(shop, whole_zips), sites, "site_region")
+    served = RegionalNetwork(Shop.from_parquet(spark, data_dir)).customers
     return served.select("customer_id", "site_region", F.round(distance_to_centre(), 6).alias("distance"))

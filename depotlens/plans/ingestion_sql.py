@@ -29,7 +29,7 @@ def field(name: str) -> str:
     return f"fields[list_position(header, '{name}')]"
 
 
-def _addresses(zip_name: str) -> str:
+def addresses(zip_name: str) -> str:
     return rf"""
 named AS (
     SELECT *, CASE WHEN list_contains(header, '{zip_name}') THEN '{zip_name}'
@@ -90,7 +90,7 @@ FROM accepted WHERE list_count(fields) > 0 AND {IS_DELIVERED}""",
 
 INGEST_CUSTOMERS_CSV = statement(
     records("dataset = 'customers'"),
-    _addresses("customer_zip_code_prefix"),
+    addresses("customer_zip_code_prefix"),
     select=f"""
 SELECT file_id, line_no, zip_column, customer_zip_code_prefix, {field("customer_id")} AS customer_id,
        {field("customer_city")} AS customer_city, {field("customer_state")} AS customer_state
@@ -99,7 +99,7 @@ FROM addresses""",
 
 INGEST_GEOLOCATION_CSV = statement(
     records("dataset = 'geolocation'"),
-    _addresses("geolocation_zip_code_prefix"),
+    addresses("geolocation_zip_code_prefix"),
     select=f"""
 SELECT file_id, line_no, zip_column, geolocation_zip_code_prefix,
        {number_of(field("geolocation_lat"))} AS geolocation_lat,

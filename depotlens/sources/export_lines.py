@@ -143,6 +143,12 @@ class ExportFiles:
         return AddressRows(readable.select("file_id", "line_no", "zip_column", zip_value, *others), rejected_files)
 
 
+def latest_lines(lines: DataFrame, key: str) -> DataFrame:
+    """For each non-null key, its last line in the last file that has one."""
+    latest = F.max_by(F.struct("*"), F.struct("file_id", "line_no")).alias("line")
+    return lines.dropna(subset=key).groupBy(key).agg(latest).select("line.*")
+
+
 def _field(name: str | Column) -> Column:
     """A record's value under the first header of that name; null if the header or the line lacks it."""
     return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))

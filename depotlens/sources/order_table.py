@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from depotlens.operators.cleaning import delivered_orders, with_purchase_month
 from depotlens.operators.frames import materialize
-from depotlens.sources.export_lines import ExportFiles
+from depotlens.sources.export_lines import ExportFiles, latest_lines
 from depotlens.sources.schemas import SCHEMAS
 from depotlens.sources.tables import PartitionedTable
 
@@ -43,7 +43,5 @@ class OrderTable:
 
     def merge_exports(self, exports: ExportFiles) -> None:
         """Let each order's latest exported line replace its stored rows, or remove them if it is not delivered."""
-        lines = exports.orders().where(F.col("order_id").isNotNull())
-        latest = lines.groupBy("order_id").agg(F.max_by(F.struct("*"), F.struct("file_id", "line_no")).alias("line"))
-        changes = materialize(with_purchase_month(latest.select("line.*")))
+        changes = materialize(with_purchase_month(latest_lines(exports.orders(), "order_id")))
         self._table.merge(changes, "order_id", keep="is_delivered")

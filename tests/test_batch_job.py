@@ -8,7 +8,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from depotlens import DocumentStore, Shop, TimeFormats, measure, run_etl
+from depotlens import DocumentStore, Shop, TimeFormats, VersionedStore, measure, run_etl
 from depotlens.cli import main
 from depotlens.errors import CoverageError, MalformedFileError, PublishError
 from depotlens.operators.frames import literal_frame
@@ -111,6 +111,17 @@ def test_the_command_line_reads_other_time_layouts_and_short_records_on_request(
     assert "2018-01-01T23:00:00" in [order["order_purchase_timestamp"] for order in documents(output / "orders")]
 
 
+def test_the_command_line_can_publish_a_version_whose_months_are_read_back(spark, tmp_path):
+    lay_out(tmp_path)
+    assert main(["run", f"--input={tmp_path}", f"--output={tmp_path}/out", "--clusters=1", "--keep-versions=3"]) == 0
+    store = VersionedStore(spark, f"{tmp_path}/out")
+    assert set(store.contents()) == set(etl.COLLECTIONS)
+    assert rows_of(etl.published_months(store)) == [
+        (*month, 4, 6, 4.0)
+        for month in (("2018-01", 1, 1, None, 3, 7), ("2018-02", 2, 2, 4, 2, 7), ("2018-03", 3, 3, 6, 1, 7))
+    ]
+
+
 def test_unusable_indicator_dates_cause_a_warning_and_any_pattern_can_read_them(spark, worked_dir, caplog):
     indicators = literal_frame(spark, [("01/02/2018", 1.0), ("01/31/2018", 2.0)], "date string, econ_act double")
     orders = Shop.from_parquet(spark, worked_dir).raw("orders")

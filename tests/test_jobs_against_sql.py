@@ -6,6 +6,8 @@ import pytest
 
 from depotlens import scratch_scope
 from depotlens.plans import (
+    backtests,
+    backtests_sql,
     delivery,
     delivery_sql,
     demand,
@@ -18,6 +20,8 @@ from depotlens.plans import (
     geography_sql,
     ingestion,
     ingestion_sql,
+    network,
+    network_sql,
     quality,
     quality_sql,
     regions,
@@ -30,12 +34,14 @@ from tests import modes
 from tests.compare import assert_matches_sql
 
 MODULES = {
+    backtests: backtests_sql,
     delivery: delivery_sql,
     demand: demand_sql,
     economics: economics_sql,
     etl: etl_sql,
     geography: geography_sql,
     ingestion: ingestion_sql,
+    network: network_sql,
     quality: quality_sql,
     regions: regions_sql,
     storage: storage_sql,
