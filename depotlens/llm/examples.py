@@ -18,9 +18,9 @@ def in_fold(fold: int, n_folds: int) -> Column:
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """A stored table of ``(doc_id, text, label)``, with one row for each id whose ``label`` is 0 or 1.
 
-    Of more than ``max_examples`` labelled ids, those with the lowest hashes are taken, and no other text is shuffled.
+    Of more than ``max_examples`` labelled ids, those with the lowest hashes are taken.
     Labels that are null, that contradict each other or that name no document are left out. However many rows have an
-    id, it is one example, with the last of their texts in code point order.
+    id, it is one example, with the last of their texts in code point order. Only such texts are shuffled.
     """
     if not 0 < max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must lie between 1 and {MOST_EXAMPLES}")
@@ -30,10 +30,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
         .groupBy("doc_id")
         .agg(F.min(value).alias("label"), F.max(value).alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .select("doc_id", "label")
+        .join(docs.groupBy("doc_id").count(), "doc_id")
+        .select("doc_id", "label", (F.col("count") > 1).alias("is_repeated"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    return materialize(labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")))
+    chosen, texts = materialize(chosen), docs.select("doc_id", text_of("text").alias("text"))
+    single = texts.join(F.broadcast(chosen.where("NOT is_repeated")), "doc_id").drop("is_repeated")
+    repeated = texts.join(F.broadcast(chosen.where("is_repeated")), "doc_id")
+    return materialize(single.union(repeated.groupBy("doc_id").agg(F.max("text"), F.max("label"))))
