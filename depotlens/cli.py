@@ -79,8 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {name: files.child(options.input, f"{name}.csv") for name in TABLES} | dict(options.table)
-    place = (spark, options.output, options.format, dict(options.option))
-    store = DocumentStore(*place) if options.keep_versions is None else VersionedStore(*place, options.keep_versions)
+    kind = VersionedStore if options.versioned else DocumentStore
+    store = kind(spark, options.output, options.format, dict(options.option))
     formats = TimeFormats(options.time_format, options.indicator_date_format)
     reading = {"infer_types": options.infer_types, "pad_short": options.pad_short, "formats": formats}
     published = etl.run_etl(spark, paths, store, options.clusters, **reading)
@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--clusters", type=int, help="the number of clusters; automatic by default")
     run.add_argument("--format", default="json", help="the format of the collections (default: json)")
     run.add_argument("--option", metavar="NAME=VALUE", help="an option for the writer of that format", **pairs)
-    run.add_argument("--keep-versions", type=int, metavar="N", help="switch all collections at once; keep N versions")
+    run.add_argument("--versioned", action="store_true", help="write a new version and switch all collections at once")
     run.set_defaults(execute=_run)
 
     job = commands.add_parser("job", help="run one job on a folder of raw Parquet tables")

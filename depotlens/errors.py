@@ -26,4 +26,4 @@ class PublishError(DepotlensError):
 
 
 class VersionError(DepotlensError):
-    """A store does not keep the version or the collection that was asked for."""
+    """A store does not have the version or the collection that was asked for."""

@@ -3,14 +3,15 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import SparkSession
 
 from depotlens.sources import files
 
+_SLOT_PREFIX = "slot-"
+
 
 @dataclass(frozen=True)
 class Manifests:
@@ -50,6 +51,12 @@ class Manifests:
         return files.child(files.child(self.folder, "_manifests"), name)
 
 
-def free_slots(taken: Collection[str]) -> Iterator[str]:
-    """Names for data folders. Those that no recent version needs are used again, which bounds the space taken."""
-    return (slot for number in count() if (slot := f"slot-{number}") not in taken)
+def new_slot() -> str:
+    """A name for a data folder that nothing has used before. Such folders are never overwritten or removed."""
+    return f"{_SLOT_PREFIX}{uuid.uuid4().hex}"
+
+
+def unused_slots(spark: SparkSession, folder: str, used: Collection[str]) -> list[str]:
+    """The paths of the data folders inside a folder, but for some."""
+    slots = [name for name in files.names_in(spark, folder) if name.startswith(_SLOT_PREFIX)]
+    return [files.child(folder, slot) for slot in slots if slot not in used]

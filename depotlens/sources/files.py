@@ -40,6 +40,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries directly inside a folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, and those above it, unless it exists."""
     file_system, hadoop_path = resolve(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from depotlens.operators.frames import column, literal_frame, union_all
 from depotlens.operators.joins import join_lookup
 from depotlens.sources import files
-from depotlens.sources.commits import Manifests, free_slots
+from depotlens.sources.commits import Manifests, new_slot, unused_slots
 
 # A layer is merged with those above it once they hold this many times its rows.
 COMPACTION_RATIO = 3
@@ -21,7 +21,7 @@ class LayeredTable:
 
     An update adds a layer. Layers are only merged when the rows written since outweigh them, so their number and the
     times that a row is rewritten both grow with the logarithm of the table. A manifest is switched last: a reader sees
-    an update whole or not at all, and what it has opened stays readable during the next two. There is one writer.
+    an update whole or not at all, and what it has opened stays readable. It expects one writer at a time.
     """
 
     spark: SparkSession
@@ -42,19 +42,23 @@ class LayeredTable:
 
         The first call fixes the columns and the key. A column that later rows lack is null in them.
         """
-        recent = self._manifests.recent(2)
+        recent = self._manifests.recent(1)
         table = recent[0] if recent else {"schema": rows.schema.jsonValue(), "key": key, "layers": []}
         if key != table["key"]:
             raise ValueError(f"the key of {self.path} is {table['key']}, not {key}")
-        slots = free_slots({slot for version in recent for slot, _ in version["layers"]})
-        layers = [layer for layer in [*table["layers"], self._write(rows, next(slots))] if layer[1]]
+        layers = [layer for layer in [*table["layers"], self._write(rows)] if layer[1]]
         sizes = [n_rows for _, n_rows in layers]
         outweighed = [at for at, size in enumerate(sizes) if COMPACTION_RATIO * size <= sum(sizes[at + 1 :])]
         if outweighed:
             merged = slice(outweighed[0], None)
-            layers[merged] = [self._write(self._visible(table, layers[merged]).hint("rebalance"), next(slots))]
+            layers[merged] = [self._write(self._visible(table, layers[merged]).hint("rebalance"))]
         self._manifests.append(table | {"layers": layers})
 
+    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
+        """The folders that the latest versions do not need. Their owner may delete them while no update is running."""
+        used = {slot for version in self._manifests.recent(max(kept_versions, 1)) for slot, _ in version["layers"]}
+        return unused_slots(self.spark, self.path, used)
+
     def _visible(self, table: dict, layers: list) -> DataFrame:
         schema, key = StructType.fromJson(table["schema"]), table["key"]
         stored = [self.spark.read.schema(schema).parquet(files.child(self.path, slot)) for slot, _ in layers]
@@ -65,10 +69,10 @@ class LayeredTable:
         rows = join_lookup(union_all(numbered), highest, key, "left")
         return rows.where(F.col("_layer") >= F.zeroifnull("_highest")).select(*map(column, schema.names))
 
-    def _write(self, rows: DataFrame, slot: str) -> tuple[str, int]:
-        observation = Observation()
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        observation, slot = Observation(), new_slot()
         counted = rows.observe(observation, F.count(F.lit(1)).alias("n_rows"))
-        counted.write.mode("overwrite").parquet(files.child(self.path, slot))
+        counted.write.parquet(files.child(self.path, slot))
         return slot, observation.get["n_rows"]
 
     @property

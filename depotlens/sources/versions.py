@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from depotlens.errors import VersionError
 from depotlens.sources import files
-from depotlens.sources.commits import Manifests, free_slots
+from depotlens.sources.commits import Manifests, new_slot, unused_slots
 from depotlens.sources.documents import DocumentStore
 
 
@@ -17,17 +17,14 @@ from depotlens.sources.documents import DocumentStore
 class VersionedStore(DocumentStore):
     """A publish writes beside the current documents, and then switches one manifest to them.
 
-    If it stops halfway, readers notice nothing. The last ``kept_versions`` can be read and restored, also while the
-    next is written; the folders of older ones are used again. Collections that a publish leaves out stay as they are.
+    If it stops halfway, readers notice nothing. Earlier versions can be read and restored until their
+    ``obsolete_folders`` are deleted. Collections that a publish leaves out stay as they are.
     """
 
-    kept_versions: int = 2
     version: int | None = None
     """The version that is read; by default the newest at each call."""
 
     def __post_init__(self) -> None:
-        if self.kept_versions < 1:
-            raise ValueError("at least the current version must be kept")
         if any("{collection}" in str(value) for value in self.options.values()):
             raise ValueError("only collections that are folders can have versions")
 
@@ -41,12 +38,12 @@ class VersionedStore(DocumentStore):
         """Each collection's ``slot``, the folder that holds it, and its ``n_documents``."""
         latest = self._manifests.latest()
         version = latest if self.version is None else self.version
-        if not max(latest - self.kept_versions, 0) < version <= latest:
-            raise VersionError(f"{self.folder} does not keep a version {version}; its newest is {latest}")
+        if not 0 < version <= latest:
+            raise VersionError(f"{self.folder} has no version {version}; its newest is {latest}")
         return self._manifests.read(version)
 
     def restore(self, version: int) -> None:
-        """Publish a kept version again, without copying any document."""
+        """Publish an earlier version again, without copying any document."""
         self._manifests.append(self.snapshot(version).contents())
 
     def path(self, name: str) -> str:
@@ -59,10 +56,14 @@ class VersionedStore(DocumentStore):
         """Per ``collection`` of one version: the ``n_documents`` that can be read back from it."""
         return DocumentStore.counts(self.snapshot(), *names)
 
+    def obsolete_folders(self, kept_versions: int = 2) -> list[str]:
+        """The folders that the latest versions do not need. Their owner may delete them while no publish is running."""
+        used = {entry["slot"] for kept in self._manifests.recent(max(kept_versions, 1)) for entry in kept.values()}
+        folders = [files.child(self.folder, name) for name in self.contents()]
+        return [path for folder in folders for path in unused_slots(self.spark, folder, used)]
+
     def _targets(self, names: Collection[str]) -> dict[str, str]:
-        kept = self._manifests.recent(self.kept_versions)
-        slots = {name: next(free_slots({each[name]["slot"] for each in kept if name in each})) for name in names}
-        return {name: files.child(files.child(self.folder, name), slot) for name, slot in slots.items()}
+        return {name: files.child(files.child(self.folder, name), new_slot()) for name in names}
 
     def _switch_to(self, targets: Mapping[str, str], written: Mapping[str, int]) -> None:
         (current,) = self._manifests.recent(1) or [{}]

@@ -113,7 +113,7 @@ def test_the_command_line_reads_other_time_layouts_and_short_records_on_request(
 
 def test_the_command_line_can_publish_a_version_whose_months_are_read_back(spark, tmp_path):
     lay_out(tmp_path)
-    assert main(["run", f"--input={tmp_path}", f"--output={tmp_path}/out", "--clusters=1", "--keep-versions=3"]) == 0
+    assert main(["run", f"--input={tmp_path}", f"--output={tmp_path}/out", "--clusters=1", "--versioned"]) == 0
     store = VersionedStore(spark, f"{tmp_path}/out")
     assert set(store.contents()) == set(etl.COLLECTIONS)
     assert rows_of(etl.published_months(store)) == [

@@ -1,6 +1,7 @@
 """Stores that change all at once: layered tables and versioned collections. All rows are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ class TestLayeredTable:
             opened.append((table.read(), dict(expected)))
             if update % 6 == 0:
                 assert all(dict(frame.collect()) == content for frame, content in opened[-3::2])
-        assert len(Manifests(spark, str(tmp_path)).recent(1)[0]["layers"]) <= 7
-        assert len(list(tmp_path.glob("slot-*"))) <= 10 and all(path.exists() for path in base)
+        needed = {path.name for path in set(tmp_path.glob("slot-*")) - set(map(Path, table.obsolete_folders(1)))}
+        assert needed == {Path(path).parent.name for path in table.read().inputFiles()}
+        assert len(needed) <= 7 and {path.parent.name for path in base} < needed
 
     @pytest.mark.usefixtures("as_if_large")
     def test_a_key_replaces_all_its_rows_and_a_null_key_none(self, spark, tmp_path):
@@ -84,15 +86,16 @@ class TestVersionedStore:
         store.publish({"a": spark.range(2), "b": spark.range(5)})
         assert rows_of(store.counts("a", "b")) == [("a", 2), ("b", 5)]
 
-    def test_kept_versions_can_be_restored_and_older_ones_make_room(self, spark, store, tmp_path):
+    def test_earlier_versions_can_be_restored_and_their_folders_are_listed_but_stay(self, spark, store):
         first = store.snapshot()
         for size in range(2, 6):
             store.publish({"a": spark.range(size)})
         store.restore(4)
         store.publish({"a": spark.range(9)})
         assert rows_of(store.snapshot(6).counts("a", "b")) == [("a", 4), ("b", 1)]
-        assert len(list((tmp_path / "a").iterdir())) == 3
-        for reading in (lambda: first.read("a"), lambda: store.snapshot(8), lambda: store.read("c")):
+        assert set(store.obsolete_folders()) == {store.snapshot(version).path("a") for version in (1, 2, 3, 5)}
+        assert first.read("a").count() == 1
+        for reading in (lambda: store.snapshot(8), lambda: store.read("c")):
             with pytest.raises(VersionError):
                 reading()
 
