@@ -52,13 +52,17 @@ class Chunks:
         """The sum of the machine's outputs over each text."""
         return np.diff(prefix_scan(machine, self.grid)[1][self.firsts])
 
-    def outputs(self, machine: Machine) -> np.ndarray:
-        """The machine's output at each symbol of the texts, from running every chunk again in its true state."""
+    def outputs(self, machine: Machine) -> tuple[np.ndarray, np.ndarray]:
+        """The machine's output at each symbol of the texts, and at the next one, which may be the text's end.
+
+        They come from running every chunk again in its true state.
+        """
         states, outputs = prefix_scan(machine, self.grid)[0], []
         for symbols in np.ascontiguousarray(self.grid.T):
             states, output = machine.advance(states, symbols)
             outputs.append(output)
-        return np.stack(outputs).T[self.is_text]
+        in_order, is_text = np.column_stack(outputs).ravel(), self.is_text.ravel()
+        return in_order[is_text], in_order[1:][is_text[:-1]]
 
 
 def prefix_scan(machine: Machine, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.llm.batches import binary_parts, map_texts, segment_sums
+from depotlens.llm.batches import SLICE_BYTES, binary_parts, map_texts, segment_sums
 from depotlens.llm.columns import text_of
 from depotlens.llm.state_scan import Chunks
 from depotlens.llm.token_machines import (
@@ -33,6 +33,8 @@ from depotlens.sources import files
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 CHUNK_SYMBOLS = 64
+# The machines hold this much text at a time. Only a longer piece, which is one word or one run of signs, takes more.
+WINDOW_BYTES = 2 * SLICE_BYTES
 # The merges are broadcast, so their number is checked.
 MOST_MERGES = 2**20
 # A tokenizer file writes these bytes as the characters of the same number, and the others, in order, from U+0100 on.
@@ -112,13 +114,37 @@ class Machines:
         return segment_sums(self._count_ordinary(parts.values, chunk_symbols) + 1, parts.offsets.to_numpy()) - 1
 
     def _count_ordinary(self, texts: pa.Array, width: int) -> np.ndarray:
+        """Each window starts with a piece, where both machines are as good as in their first states."""
         data, offsets = binary_parts(texts)
-        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+        counts, start, size = np.zeros(len(texts), np.int64), 0, WINDOW_BYTES
+        while start < len(data):
+            stop = min(start + size, len(data))
+            while stop < len(data) and not _starts_character(data[stop]):
+                stop += 1
+            first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
+            window, bounds = data[start:stop], offsets[first : last + 1].clip(start, stop) - start
+            ends = self._piece_ends(window, bounds, width)
+            # What follows may lengthen the last piece, or join the last two into a contraction.
+            ends = ends if stop == len(data) else ends[:-2]
+            if not len(ends):
+                size *= 2
+                continue
+            symbols = window[: ends[-1]].astype(np.uint16)
+            symbols[ends - 1] += LAST_OF_PIECE
+            pieces = Chunks.cut(symbols, bounds.clip(max=len(symbols)), width, END_OF_TEXT)
+            counts[first:last] += pieces.totals(self._counter)
+            start, size = start + len(symbols), WINDOW_BYTES
+        return counts
+
+    def _piece_ends(self, data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+        """The number of bytes up to the end of each piece of some texts."""
+        first_bytes = np.flatnonzero(_starts_character(data))
         classes = self._classes[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")]
         characters = Chunks.cut(classes, np.searchsorted(first_bytes, offsets), width, CLASSES.index(END))
-        cuts = characters.outputs(self._splitter)
-        starts_piece = (cuts & STARTS_HERE) | (np.roll(cuts, -1) & STARTS_BEFORE)
-        symbols = data.astype(np.uint16)
-        # Before the first piece comes, counted from the end, the last byte of the batch.
-        symbols[first_bytes[starts_piece > 0] - 1] += LAST_OF_PIECE
-        return Chunks.cut(symbols, offsets, width, END_OF_TEXT).totals(self._counter)
+        own, following = characters.outputs(self._splitter)
+        starts_piece = (own & STARTS_HERE) | (following & STARTS_BEFORE)
+        return np.append(first_bytes[starts_piece > 0][1:], len(data))
+
+
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 from itertools import batched, product
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from depotlens.llm import queries, state_scan, token_machines
+from depotlens.llm import queries, state_scan, token_counts, token_machines
 from depotlens.llm.token_counts import CompiledTokenizer, Machines, count_tokens, read_definition
 from tests.llm.made_up import ODD_TEXTS, documents
 from tests.llm.test_byte_bpe import hard_texts
@@ -29,6 +30,14 @@ def library_counts(texts: list[str | None], definition: dict | None = None, matc
     return list(map(len, tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)))
 
 
+def with_merges(merges: list[list[str]]) -> dict:
+    """A made-up tokenizer that has the single bytes and these merges."""
+    definition = read_file()
+    vocabulary = [*(token for token in definition["model"]["vocab"] if len(token) == 1), *map("".join, merges)]
+    definition["model"] |= {"vocab": {token: rank for rank, token in enumerate(vocabulary)}, "merges": merges}
+    return definition | {"added_tokens": []}
+
+
 @pytest.fixture(scope="module")
 def machines():
     return Machines(**read_definition(read_file()))
@@ -85,20 +94,45 @@ def test_made_up_merges_that_look_far_ahead_are_counted_right_with_little_memory
     monkeypatch.setattr(token_machines, "MOST_TRANSITIONS", 50)
     monkeypatch.setattr(token_machines, "RECENT_BITS", 5)
     monkeypatch.setattr(state_scan, "CHUNKS_PER_SCAN", 50)
-    chance, definition, tokens, merges = random.Random(seed), read_file(), list("abc"), []
+    chance, tokens, merges = random.Random(seed), list("abc"), []
     while len(merges) < 40:
         pair = chance.choices(tokens, k=2)
         if "".join(pair) not in tokens and len("".join(pair)) < 9:
             merges.append(pair)
             tokens.append("".join(pair))
-    vocabulary = [*(token for token in definition["model"]["vocab"] if len(token) == 1), *tokens[3:]]
-    definition["model"] |= {"vocab": {token: rank for rank, token in enumerate(vocabulary)}, "merges": merges}
-    definition["added_tokens"] = []
+    definition = with_merges(merges)
     texts = ["".join(chance.choices(tokens, k=n)) for n in range(40)] + ["b" + "a" * 999, "ab" * 500]
     counts = Machines(**read_definition(definition)).count(pa.array(texts), chunk_symbols=seed + 1)
     assert counts.tolist() == library_counts(texts, definition)
 
 
+def test_half_a_contraction_at_the_end_of_a_text_is_two_pieces():
+    definition = with_merges([["'", "r"], ["'r", "e"], ["'", "l"], ["'l", "l"]])
+    texts = ["'r", "e", "we'l", "we'll", "'r ", "", "'re'r"]
+    counts = Machines(**read_definition(definition)).count(pa.array(texts)).tolist()
+    assert counts == library_counts(texts, definition) == [2, 1, 4, 3, 3, 0, 3]
+
+
+@pytest.mark.parametrize("window_bytes", [1, 5, 16])
+def test_counts_match_the_library_wherever_the_windows_end(machines, monkeypatch, window_bytes):
+    monkeypatch.setattr(token_counts, "WINDOW_BYTES", window_bytes)
+    chance = random.Random(window_bytes)
+    parts = ["we", "'re", "'ll", "'", "r", " ", "  ", "\n", "42", "?!", "é", "日本", "😀", "\u3000", "<|endoftext|>"]
+    texts = ["", *("".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(60)), "=" * 99, "", ""]
+    assert machines.count(pa.array(texts), chunk_symbols=4).tolist() == library_counts(texts)
+
+
+def test_the_memory_taken_does_not_grow_with_the_length_of_a_text(machines, monkeypatch):
+    monkeypatch.setattr(token_counts, "WINDOW_BYTES", 50_000)
+    text = pa.array(["They're here. " * 200_000])
+    tracemalloc.start()
+    try:
+        counts, peak = machines.count(text).tolist(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts == [4 * 200_000 + 1] and peak < text.nbytes
+
+
 @pytest.mark.parametrize("match_special", [True, False])
 def test_odd_rows_are_counted_whole_and_keep_their_columns(spark, match_special):
     special = ["<|endoftext|>", "a  <|endoftext|><|endoftext|>'s <|endoftext", "<|endoftext|>\n"]
