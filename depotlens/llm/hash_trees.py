@@ -3,6 +3,7 @@
 A parent's digest is that of its children's digests, written end to end as hexadecimal text. Each child so fills exactly
 one SHA-256 block, and the parent keeps a copy of the hash state from before each child's slot. Folding a digest into
 a slot resumes that state with the digest and the siblings to its right; those to its left are never hashed again.
+Replacing leaves for good works in the same way, from the first changed slot of each ancestor.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from depotlens.llm.sha_states import BLOCK_BYTES, INITIAL_STATE, STATE_BYTES, ab
 from depotlens.operators.frames import materialize, union_all
 
 _HANDED_DOWN = ("children", "midstates", "proof")
+_SEALED_TYPE = "struct<digest: string, midstates: binary>"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,22 @@ class Forest:
             proven = self._below(self.parents.where(F.col("level") == level), proven)
         return self._below(places, proven)
 
+    def with_replaced(self, changes: DataFrame) -> "Forest":
+        """The forest in which the leaf at each ``tree`` and ``position``, given once, has a new ``digest``.
+
+        Only the ancestors of those leaves are hashed, each one time however many changes lie below it.
+        """
+        replacements = changes.select("tree", "position", F.col("digest").alias("_new"))
+        leaves = self.leaves.join(replacements, ["tree", "position"], "left")
+        leaves = leaves.withColumn("digest", F.coalesce("_new", "digest")).select(*self.leaves.columns)
+        levels = [self.parents.limit(0)]
+        for level in range(1, self.height + 1):
+            changes = materialize(_renewed(self.parents.where(F.col("level") == level), changes, self.fan_out))
+            levels.append(changes)
+        renewed = union_all(levels)
+        parents = renewed.unionByName(self.parents.join(renewed, ["tree", "level", "position"], "left_anti"))
+        return Forest(materialize(leaves), materialize(parents), self.height, self.fan_out)
+
     def _below(self, nodes: DataFrame, proven: DataFrame) -> DataFrame:
         parents = proven.select("tree", F.col("position").alias("_parent"), F.struct(*_HANDED_DOWN).alias("_above"))
         slot = (F.col("position") % self.fan_out).cast("int")
@@ -89,14 +107,42 @@ def _parents(nodes: DataFrame, fan_out: int) -> DataFrame:
     children = F.array_join(F.sort_array(F.collect_list(F.struct("position", "digest")))["digest"], "")
     siblings = nodes.where("width > 1").groupBy("tree", _parent_position(fan_out).alias("position"), width)
     families = siblings.agg(children.alias("children"))
-    sealed = F.arrow_udf(_seal, "struct<digest: string, midstates: binary>")("children")
+    sealed = F.arrow_udf(_seal, _SEALED_TYPE)("children")
     return families.withColumn("sealed", sealed).select(*families.columns, "sealed.*")
 
 
+def _renewed(parents: DataFrame, changes: DataFrame, fan_out: int) -> DataFrame:
+    """The parents that have a changed child, each resumed from its midstate before the first such child."""
+    by_slot = F.map_from_entries(F.collect_list(F.struct((F.col("position") % fan_out).cast("int"), "digest")))
+    families = changes.groupBy("tree", _parent_position(fan_out).alias("_parent")).agg(by_slot.alias("_new"))
+    touched = parents.join(families.withColumnRenamed("_parent", "position"), ["tree", "position"])
+
+    def child(slot: Column) -> Column:
+        return F.coalesce(F.try_element_at("_new", slot), F.substring("children", BLOCK_BYTES * slot + 1, BLOCK_BYTES))
+
+    first, last = F.array_min(F.map_keys("_new")), (F.octet_length("children") / BLOCK_BYTES).cast("int") - 1
+    touched = touched.withColumn("_rest", F.array_join(F.transform(F.sequence(first, last), child), ""))
+    midstate = F.substring("midstates", STATE_BYTES * first + 1, STATE_BYTES)
+    sealed = touched.withColumn("_sealed", F.arrow_udf(_reseal, _SEALED_TYPE)("_rest", first, midstate))
+    renewals = {
+        "children": F.concat(F.left("children", BLOCK_BYTES * first), "_rest"),
+        "midstates": F.concat(F.substring("midstates", 1, STATE_BYTES * first), "_sealed.midstates"),
+        "digest": F.col("_sealed.digest"),
+    }
+    return sealed.withColumns(renewals).select(*parents.columns)
+
+
 def _seal(children: pa.Array) -> pa.Array:
+    return _sealed(children, np.tile(INITIAL_STATE, (len(children), 1)), 0)
+
+
+def _reseal(children: pa.Array, slots: pa.Array, midstates: pa.Array) -> pa.Array:
+    return _sealed(children, read_states(binary_parts(midstates)[0]), slots.to_numpy())
+
+
+def _sealed(children: pa.Array, states: np.ndarray, n_absorbed: np.ndarray | int) -> pa.Array:
     blocks, offsets = _blocks(children)
-    fresh = np.tile(INITIAL_STATE, (len(children), 1))
-    digests, midstates = resume(fresh, 0, blocks, offsets[:-1], np.diff(offsets))
+    digests, midstates = resume(states, n_absorbed, blocks, offsets[:-1], np.diff(offsets))
     fields = [_texts(digests), _binary(state_bytes(midstates), STATE_BYTES * offsets)]
     return pa.StructArray.from_arrays(fields, ["digest", "midstates"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.hash_trees import Forest, fold
 from depotlens.llm.ranks import with_rank
-from depotlens.operators.frames import column, materialize, materialize_result
+from depotlens.operators.frames import column, materialize, materialize_measured, materialize_result
 from depotlens.operators.joins import join_lookup
 from depotlens.sources import files
 
@@ -39,6 +39,11 @@ class ManifestLayout:
         """The digest of a row's fields, each written as ``-`` if null, or as its UTF-8 length, ``:`` and its text."""
         return F.sha2(F.concat(*map(_framed, self.fields)), 256)
 
+    def nodes(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``key`` and ``digest``, and the name of its group's ``tree``. Those names sort as the groups do."""
+        tree = F.coalesce(F.concat(F.lit(":"), column(self.group).cast("string")), F.lit("-"))
+        return rows.select(tree.alias("tree"), column(self.key).alias("key"), self.leaf().alias("digest"))
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -88,13 +93,40 @@ def build_manifest(rows: DataFrame, layout: ManifestLayout = ManifestLayout()) -
         leaves = materialize_result(rows.sparkSession, lambda: with_rank(nodes, "tree", ["key", "digest"]))
         return Forest.grow(leaves.withColumnsRenamed(names), layout.fan_out)
 
-    tree = F.coalesce(F.concat(F.lit(":"), column(layout.group).cast("string")), F.lit("-"))
-    groups = forest(rows.select(tree.alias("tree"), column(layout.key).alias("key"), layout.leaf().alias("digest")))
+    groups = forest(layout.nodes(rows))
     crown = forest(groups.tops().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"))
     top = crown.tops().first()
     return Manifest(layout, groups, crown, top and top.digest)
 
 
+def replace_rows(rows: DataFrame, manifest: Manifest) -> Manifest:
+    """The manifest after some recorded rows were corrected or redacted, from their new versions alone.
+
+    It equals what ``build_manifest`` gives for the whole changed dataset, but no other text is read, and only the
+    ancestors of the changed leaves are hashed. The given manifest stays as it is. A row replaces the leaf with its
+    group and key, where null matches null. Repeats of a row count once, and no rows change nothing.
+
+    Raises ``ValueError`` if a group and key are not recorded exactly once, or come with two different rows. Adding,
+    removing or moving a row shifts the leaves after it, and takes a new manifest.
+    """
+    layout, name = manifest.layout, F.concat(_framed("tree"), _framed("key")).alias("name")
+    versions = F.min("digest").alias("digest"), F.max("digest").alias("other")
+    given = materialize(layout.nodes(rows).groupBy(name, "tree", "key").agg(*versions))
+    recorded = join_lookup(manifest.groups.leaves.select(name, "position"), given.select("name"), "name")
+    places = recorded.groupBy("name").agg(F.when(F.count("*") == 1, F.min("position")).alias("position"))
+    is_unclear = F.col("position").isNull() | (F.col("digest") != F.col("other"))
+    example = F.min(F.when(is_unclear, F.col("key").cast("string")))
+    changes, unclear = materialize_measured(given.join(places, "name", "left"), n=F.count_if(is_unclear), key=example)
+    if unclear["n"]:
+        raise ValueError(f"{unclear['n']} keys, such as {unclear['key']}, do not pair one row with one recorded leaf")
+
+    groups = manifest.groups.with_replaced(changes)
+    subroots = manifest.crown.leaves.join(groups.tops().toDF("key", "new"), "key").where("new != digest")
+    crown = manifest.crown.with_replaced(materialize(subroots.withColumn("digest", F.col("new"))))
+    top = crown.tops().first()
+    return Manifest(layout, groups, crown, top and top.digest)
+
+
 def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """Fold each row into the place of its key, to see whether it still leads to the manifest's root.
 

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotlens.llm.hash_trees import fold
-from depotlens.llm.manifest import Manifest, ManifestLayout, build_manifest, missing_rows, verify_rows
+from depotlens.llm.hash_trees import Forest, fold
+from depotlens.llm.manifest import Manifest, ManifestLayout, build_manifest, missing_rows, replace_rows, verify_rows
 from depotlens.llm.queries import copy_audit
 from depotlens.llm.ranks import with_rank
 from depotlens.llm.sha_states import INITIAL_STATE, resume
@@ -93,6 +93,7 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     nothing = build_manifest(docs.limit(0))
     assert nothing.root is None and verify_rows(docs.limit(0), nothing).collect() == []
     assert verify_rows(docs, nothing).collect() == [(1, *[None] * 5, False)]
+    assert replace_rows(docs.limit(0), nothing).root is None
 
 
 def test_a_saved_manifest_tells_changed_added_and_lost_rows_among_repeated_and_null_keys(spark, tmp_path):
@@ -121,6 +122,40 @@ def test_folding_needs_the_midstates_but_not_the_siblings_to_the_left(spark):
     assert proven.select(*reaches_root).collect() == [(True, False)] * 20
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_replacing_rows_gives_the_root_and_the_proofs_of_the_changed_dataset(spark):
+    languages = ["en"] * 20 + [None] * 4 + ["de", "fr", "fr", ""]
+    rows = [(number or None, "s", language, 1, "text") for number, language in enumerate(languages)]
+    before = build_manifest(literal_frame(spark, rows, DOCS), ManifestLayout(fan_out=3))
+    texts = {0: "a", 4: None, 5: "", 11: "text", 19: "long " * 200_000, 23: "b", 24: "c"}
+    changed = [(*row[:4], texts.get(number, row[4])) for number, row in enumerate(rows)]
+    given = literal_frame(spark, [changed[number] for number in [*texts, 4, 4]], DOCS)
+    after = replace_rows(given.withColumns({name: F.lit(0) for name in ("name", "digest", "position")}), before)
+
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    found = verify_rows(literal_frame(spark, changed, DOCS), after).withColumn("proof", F.sha2(siblings, 256))
+    assert Counter(found.collect()) == Counter(expected_audit(changed, fan_out=3))
+    assert after.root != before.root == before.crown.tops().first().digest
+
+
+def test_only_a_row_with_one_recorded_leaf_can_be_replaced(spark):
+    rows = [(1, "s", "en", 1, "a"), (2, "s", "en", 1, "b"), (2, "s", "en", 1, "c"), (3, "s", "en", 1, "d")]
+    manifest = build_manifest(literal_frame(spark, rows, DOCS))
+    moved, added, rival = (1, "s", "de", 1, "a"), (9, "s", "en", 1, "a"), (3, "s", "en", 1, "e")
+    with pytest.raises(ValueError, match="4 keys, such as 1,"):
+        replace_rows(literal_frame(spark, [rows[0], moved, added, rows[1], rows[3], rival], DOCS), manifest)
+    assert replace_rows(literal_frame(spark, [], DOCS), manifest).root == manifest.root
+
+
+def test_replacing_a_leaf_does_not_hash_the_siblings_to_its_left(spark):
+    digests = [digest(str(number)) for number in range(5)]
+    nodes = "tree string, position long, width long, digest string"
+    grown = Forest.grow(literal_frame(spark, [("t", at, 5, each) for at, each in enumerate(digests)], nodes), 8)
+    blanked = grown.parents.withColumn("children", F.overlay("children", F.lit("0" * 128), 1))
+    replaced = Forest(grown.leaves, blanked, 1, 8).with_replaced(literal_frame(spark, [("t", 2, 5, digest())], nodes))
+    assert replaced.tops().collect() == [("t", digest(*digests[:2], digest(), *digests[3:]))]
+
+
 def test_one_group_of_equal_rows_is_ranked_by_many_tasks(spark):
     rows = spark.range(3_000).select((F.col("id") % 10 == 0).alias("rare"), F.greatest("id", F.lit(2_000)).alias("n"))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
