@@ -40,7 +40,7 @@ class ManifestLayout:
         return F.sha2(F.concat(*map(_framed, self.fields)), 256)
 
     def nodes(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``key`` and ``digest``, and the name of its group's ``tree``. Those names sort as the groups do."""
+        """Each row's ``key`` and ``digest``, and the name of its group's ``tree``, which sorts as the group does."""
         tree = F.coalesce(F.concat(F.lit(":"), column(self.group).cast("string")), F.lit("-"))
         return rows.select(tree.alias("tree"), column(self.key).alias("key"), self.leaf().alias("digest"))
 
