@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from depotlens.errors import CoverageError
 from depotlens.functions.sizing import DEFAULT_POLICY, SIZES, SitePolicy
 from depotlens.operators.clusters import Clusters, customer_share
-from depotlens.operators.demand import product_demand, stock_lists
+from depotlens.operators.demand import Purchases, stock_lists
 from depotlens.operators.frames import concurrently, materialize, materialize_summary, union_all
 from depotlens.operators.geocoding import weighted_points
 from depotlens.operators.joins import join_lookup
@@ -113,13 +113,15 @@ class Allocation:
             logger.info("proposed %d small, %d medium and %d large sites", sizes.n_small, sizes.n_medium, sizes.n_large)
 
     def _stocked(self, place_sites: Callable[[], DataFrame]) -> DataFrame:
-        clusters, key, members = self.clusters, self.clusters.key, self.clusters.members
+        clusters, key, spark = self.clusters, self.clusters.key, self.clusters.shop.spark
+        concurrently(spark, clusters.purchases.count_items, lambda: clusters.zip_parts)
+        members = clusters.members
 
         def choose_stock() -> DataFrame:
-            demand = product_demand(clusters.cohorts, members, key)
+            demand = clusters.purchases.demand(members, key)
             return materialize_summary(stock_lists(demand, key, clusters.policy.n_top_products))
 
-        sites, stock = concurrently(members.sparkSession, place_sites, choose_stock)
+        sites, stock = concurrently(spark, place_sites, choose_stock)
         return sites.join(stock, key, "left").withColumn("top_items", F.coalesce("top_items", F.array()))
 
     def _site_columns(self) -> list[Column | str]:
@@ -147,16 +149,26 @@ def allocate(
     n_clusters: int | None = None,
     policy: SitePolicy = DEFAULT_POLICY,
     settings: KMeansSettings = DEFAULT_SETTINGS,
+    *,
+    prepare_stock: bool = True,
 ) -> Allocation:
     """Cluster all customer points by k-means, into an automatic number of clusters unless one is given.
 
+    The items that customers bought are counted during the fit. A caller who will not ask for the stocked
+    ``warehouses`` saves that work by switching ``prepare_stock`` off, which changes no result.
+
     Raises ``CoverageError`` if no customer has coordinates or no delivered order line has a cluster.
     """
     points = materialize(weighted_points(shop).drop("region"))
     tiles = PointTiles.of(points)
     k = choose_cluster_count(tiles, n_clusters)
-    labelled = with_nearest_site(points, fit_centres(tiles, k, settings), "cluster_id")
-    clusters = Clusters(shop, labelled, "cluster_id", policy)
+    purchases = Purchases(shop)
+
+    def fit() -> Clusters:
+        labelled = with_nearest_site(points, fit_centres(tiles, k, settings), "cluster_id")
+        return Clusters(shop, labelled, "cluster_id", policy, purchases)
+
+    clusters = concurrently(shop.spark, fit, purchases.count_items)[0] if prepare_stock else fit()
     if clusters.active.isEmpty():
         raise CoverageError("no delivered order line belongs to a customer with coordinates")
     return Allocation(clusters, k, settings)

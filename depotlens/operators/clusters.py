@@ -14,7 +14,7 @@ from depotlens.functions.geometry import distance_to_centre, mean_position
 from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
 from depotlens.functions.statistics import total
 from depotlens.operators.cohorts import Cohorts
-from depotlens.operators.demand import buyers
+from depotlens.operators.demand import Purchases
 from depotlens.operators.frames import materialize, materialize_summary
 from depotlens.operators.geocoding import as_centres, in_a_region, weighted_points
 from depotlens.operators.joins import join_lookup
@@ -29,11 +29,18 @@ class Clusters:
     """Weighted customer points that carry a non-null cluster in the column ``key``.
 
     The points are stored once. Each step is computed when it is first needed, and shared by the steps after it.
-    No step gathers a cluster's points in one task.
+    No step gathers a cluster's points in one task. Several clusterings of one shop may share their ``purchases``.
     """
 
-    def __init__(self, shop: Shop, points: DataFrame, key: str, policy: SitePolicy = DEFAULT_POLICY):
-        self.shop, self.key, self.policy = shop, key, policy
+    def __init__(
+        self,
+        shop: Shop,
+        points: DataFrame,
+        key: str,
+        policy: SitePolicy = DEFAULT_POLICY,
+        purchases: Purchases | None = None,
+    ):
+        self.shop, self.key, self.policy, self.purchases = shop, key, policy, purchases or Purchases(shop)
         self.points = materialize(points.select(key, "zip", "latitude", "longitude", "n_points"))
 
     @classmethod
@@ -41,10 +48,10 @@ class Clusters:
         """One cluster per ``region``, the state that a position was recorded in."""
         return cls(shop, in_a_region(weighted_points(shop)), "region", policy)
 
-    @cached_property
+    @property
     def cohorts(self) -> Cohorts:
         """The customers behind the points."""
-        return Cohorts(self.shop)
+        return self.purchases.cohorts
 
     @cached_property
     def centres(self) -> DataFrame:
@@ -97,7 +104,7 @@ class Clusters:
     @cached_property
     def active(self) -> DataFrame:
         """The ``density`` of the clusters in which some customer has a delivered order line."""
-        buying = self.cohorts.label(buyers(self.shop)).select("cohort", F.lit(True).alias("is_buyer")).distinct()
+        buying = self.purchases.buying_cohorts().withColumn("is_buyer", F.lit(True))
         residents = self._residents().join(buying, "cohort", "left")
         return self._density(residents).where("has_demand").drop("has_demand")
 

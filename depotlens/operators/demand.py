@@ -5,6 +5,7 @@ recurring order id are merged first, so that they do not multiply its items.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from depotlens.operators.joins import find_hot_keys, join_lookup, join_salted
 from depotlens.operators.ranking import top_per_group
 from depotlens.shop import Shop
 
+# The name of the cohort that stands for all rows of a hot order starts with this.
+_POOL = "order "
+
 
 def order_lines(shop: Shop) -> DataFrame:
     """Every line, once per catalog row of its product with that row's category, or once without any."""
@@ -53,22 +57,55 @@ class DemandRoutes:
 
     def pooled(self, shop: Shop, cluster: str) -> "DemandRoutes":
         """The rows of a hot order id become one cohort, or each of them would be paired with each of its items."""
-        hot = find_hot_keys(shop.census("orders"), "order_id", even_if_small=True)
-        hot_ids = [order_id for order_id in hot if order_id is not None]
-        if not hot_ids:
-            return self
-        is_hot, shared = F.col("order_id").isin(hot_ids), F.concat(F.lit("order "), "order_id").alias("cohort")
-        amounts = F.sum("n_versions").alias("lines_each"), F.expr("sum(n_versions * weight_each)").alias("weight_each")
-        pooled = self.orders.where(is_hot).join(self.reach, "cohort").groupBy(shared, cluster).agg(*amounts)
-        as_one = self.orders.where(is_hot).select("order_id", shared, F.lit(1).alias("n_versions")).distinct()
-        return DemandRoutes(self.orders.where(~is_hot).unionByName(as_one), self.reach.unionByName(pooled))
+        orders, pools = _pool_hot_orders(shop, self.orders)
+        return DemandRoutes(orders, _with_pools(self.reach, pools, cluster))
+
+
+class Purchases:
+    """What a shop's cohorts bought.
+
+    No cluster enters into it, so it can be worked out while clusters are being fitted, and serves any number of them.
+    """
+
+    def __init__(self, shop: Shop):
+        self._shop = shop
+        self._bought: DataFrame | None = None
+        self._pools: DataFrame | None = None
+
+    @cached_property
+    def cohorts(self) -> Cohorts:
+        """The shop's customers."""
+        return Cohorts(self._shop)
+
+    def count_items(self) -> None:
+        """Join the orders to their items, unless that is done, and store the number of each cohort's by product."""
+        if self._bought is None:
+            orders, pools = _pool_hot_orders(self._shop, _cohort_orders(self.cohorts))
+            self._pools = None if pools is None else materialize(pools)
+            self._bought = materialize(_bought(self._shop, orders, product_listings(self._shop)))
+
+    def buying_cohorts(self) -> DataFrame:
+        """Each ``cohort`` that has a line. Once the items are counted, that takes no further look at the orders."""
+        if self._bought is None:
+            return self.cohorts.label(buyers(self._shop)).select("cohort").distinct()
+        counted = self._bought.select("cohort")
+        if self._pools is None:
+            return counted.distinct()
+        is_pool = F.col("cohort").startswith(_POOL)
+        # There are at most MOST_HOT_KEYS pools.
+        filled = F.broadcast(counted.where(is_pool).distinct().toDF("pool"))
+        return counted.where(~is_pool).union(self._pools.join(filled, "pool").select("cohort")).distinct()
+
+    def demand(self, members: DataFrame, cluster: str) -> DataFrame:
+        """The ``product_demand`` of some clusters, from the stored counts."""
+        self.count_items()
+        reach = _with_pools(_reach(members, cluster), self._pools, cluster)
+        return _per_cluster(join_lookup(self._bought, reach, "cohort"), cluster)
 
 
 def demand_routes(cohorts: Cohorts, members: DataFrame, cluster: str) -> DemandRoutes:
     """The routes for cohorts with the ``Cohorts.positions`` in ``members``. A line weighs its customer's points."""
-    orders = cohorts.label(cohorts.shop.orders).groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
-    reach = members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
-    return DemandRoutes(orders, reach).pooled(cohorts.shop, cluster)
+    return DemandRoutes(_cohort_orders(cohorts), _reach(members, cluster)).pooled(cohorts.shop, cluster)
 
 
 def product_listings(shop: Shop) -> DataFrame:
@@ -92,19 +129,11 @@ def product_demand(cohorts: Cohorts, members: DataFrame, cluster: str) -> DataFr
 
 def routed_demand(shop: Shop, routes: DemandRoutes, cluster: str, listings: DataFrame | None = None) -> DataFrame:
     """The ``product_demand`` along any routes. Without ``listings``, a line counts once however often it is listed."""
-    census = shop.census("order_items")
-    lines = join_lookup(shop.items, routes.orders, "order_id", census=census)
-    counted = lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items"))
-    bought = counted if listings is None else once_per_listing(counted, listings, "n_items", census)
-    if fits_in_broadcast(census):
-        reached = bought.join(routes.reach, "cohort")
-    else:
-        # No stored table tells which cohorts are hot, so the counts are stored to find out.
-        reached = join_lookup(materialize(bought), routes.reach, "cohort")
-    return reached.groupBy(cluster, "product_id").agg(
-        F.sum(F.col("n_items") * F.col("lines_each")).alias("n_lines"),
-        F.sum(F.col("n_items") * F.col("weight_each")).alias("weight"),
-    )
+    bought = _bought(shop, routes.orders, listings)
+    if fits_in_broadcast(shop.census("order_items")):
+        return _per_cluster(bought.join(routes.reach, "cohort"), cluster)
+    # No stored table tells which cohorts are hot, so the counts are stored to find out.
+    return _per_cluster(join_lookup(materialize(bought), routes.reach, "cohort"), cluster)
 
 
 def top_products(demand: DataFrame, cluster: str, n: int) -> DataFrame:
@@ -117,3 +146,45 @@ def stock_lists(demand: DataFrame, cluster: str, n: int) -> DataFrame:
     """Each cluster's ``top_products`` as one list, ``top_items``, the heaviest first."""
     in_rank_order = F.sort_array(F.collect_list(F.struct("product_rank", "product_id")))
     return top_products(demand, cluster, n).groupBy(cluster).agg(in_rank_order.product_id.alias("top_items"))
+
+
+def _cohort_orders(cohorts: Cohorts) -> DataFrame:
+    return cohorts.label(cohorts.shop.orders).groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
+
+
+def _reach(members: DataFrame, cluster: str) -> DataFrame:
+    return members.select("cohort", cluster, F.lit(1).alias("lines_each"), F.col("n_points").alias("weight_each"))
+
+
+def _pool_hot_orders(shop: Shop, orders: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The orders with one row for each hot id and, if there is any, the rows that each such ``pool`` stands for."""
+    hot = find_hot_keys(shop.census("orders"), "order_id", even_if_small=True)
+    hot_ids = [order_id for order_id in hot if order_id is not None]
+    if not hot_ids:
+        return orders, None
+    is_hot, pool = F.col("order_id").isin(hot_ids), F.concat(F.lit(_POOL), "order_id")
+    as_one = orders.where(is_hot).select("order_id", pool.alias("cohort"), F.lit(1).alias("n_versions")).distinct()
+    pools = orders.where(is_hot).select(pool.alias("pool"), "cohort", "n_versions")
+    return orders.where(~is_hot).unionByName(as_one), pools
+
+
+def _with_pools(reach: DataFrame, pools: DataFrame | None, cluster: str) -> DataFrame:
+    if pools is None:
+        return reach
+    amounts = F.sum("n_versions").alias("lines_each"), F.expr("sum(n_versions * weight_each)").alias("weight_each")
+    pooled = pools.join(reach, "cohort").groupBy("pool", cluster).agg(*amounts)
+    return reach.unionByName(pooled.withColumnRenamed("pool", "cohort"))
+
+
+def _bought(shop: Shop, orders: DataFrame, listings: DataFrame | None) -> DataFrame:
+    census = shop.census("order_items")
+    lines = join_lookup(shop.items, orders, "order_id", census=census)
+    counted = lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items"))
+    return counted if listings is None else once_per_listing(counted, listings, "n_items", census)
+
+
+def _per_cluster(reached: DataFrame, cluster: str) -> DataFrame:
+    return reached.groupBy(cluster, "product_id").agg(
+        F.sum(F.col("n_items") * F.col("lines_each")).alias("n_lines"),
+        F.sum(F.col("n_items") * F.col("weight_each")).alias("weight"),
+    )

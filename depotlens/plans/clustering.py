@@ -105,13 +105,14 @@ def allocate_warehouses(
     The ``cluster_log`` and the numbers of sites by size, ``sizes``, are written into ``target``.
     """
     allocation = allocate(Shop.from_parquet(spark, data_dir), n_clusters)
+    warehouses = allocation.warehouses.drop("cluster_id", "sub_cluster")
     allocation.report(target)
-    return allocation.warehouses.drop("cluster_id", "sub_cluster")
+    return warehouses
 
 
 def allocation_cluster_log(spark: SparkSession, data_dir: str, n_clusters: int = 40) -> DataFrame:
     """The audit of an allocation: each active cluster's centre, customers, trimmed points and split decision."""
-    return allocate(Shop.from_parquet(spark, data_dir), n_clusters).log
+    return allocate(Shop.from_parquet(spark, data_dir), n_clusters, prepare_stock=False).log
 
 
 def allocate_region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def allocate_region_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | None = None) -> DataFrame:
     """The postal areas that each proposed warehouse serves, with one primary site per area for routing orders."""
-    return allocate(Shop.from_parquet(spark, data_dir), n_clusters).catchments
+    return allocate(Shop.from_parquet(spark, data_dir), n_clusters, prepare_stock=False).catchments
 
 
 def _stored_points(spark: SparkSession, data_dir: str) -> PointTiles:

@@ -79,7 +79,7 @@ def etl_result_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's closing summary: totals, warehouses per size and customers per warehouse."""
     shop = Shop.from_parquet(spark, data_dir)
-    allocation = allocate(shop)
+    allocation = allocate(shop, prepare_stock=False)
     return with_figures(shop_totals(shop), allocation.sizes).select(
         "total_customers",
         "total_items",
