@@ -40,12 +40,12 @@ class LayeredTable:
     def upsert(self, rows: DataFrame, key: str | None) -> None:
         """Let these rows replace all stored ones with their keys. Null keys, or no key at all, replace nothing.
 
-        The first call fixes the columns and the key. A column that later rows lack is null in them.
+        The first call fixes the columns and the key. A column that later rows lack is null in them. Rows without the
+        key, or with a column of another type, raise ``ValueError`` and change nothing.
         """
         recent = self._manifests.recent(1)
         table = recent[0] if recent else {"schema": rows.schema.jsonValue(), "key": key, "layers": []}
-        if key != table["key"]:
-            raise ValueError(f"the key of {self.path} is {table['key']}, not {key}")
+        self._check_fit(table, rows, key)
         layers = [layer for layer in [*table["layers"], self._write(rows)] if layer[1]]
         sizes = [n_rows for _, n_rows in layers]
         outweighed = [at for at, size in enumerate(sizes) if COMPACTION_RATIO * size <= sum(sizes[at + 1 :])]
@@ -59,6 +59,17 @@ class LayeredTable:
         used = {slot for version in self._manifests.recent(max(kept_versions, 1)) for slot, _ in version["layers"]}
         return unused_slots(self.spark, self.path, used)
 
+    def _check_fit(self, table: dict, rows: DataFrame, key: str | None) -> None:
+        """A layer of another type could be written, but would fail every later read and compaction."""
+        if key != table["key"]:
+            raise ValueError(f"the key of {self.path} is {table['key']}, not {key}")
+        if key is not None and key not in rows.columns:
+            raise ValueError(f"the rows for {self.path} lack its key {key}")
+        stored = {field.name.lower(): field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
+        for name, kind in rows.dtypes:
+            if (expected := stored.get(name.lower(), kind)) != kind:
+                raise ValueError(f"in {self.path}, {name} is {expected}, not {kind}")
+
     def _visible(self, table: dict, layers: list) -> DataFrame:
         schema, key = StructType.fromJson(table["schema"]), table["key"]
         stored = [self.spark.read.schema(schema).parquet(files.child(self.path, slot)) for slot, _ in layers]

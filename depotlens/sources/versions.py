@@ -30,7 +30,7 @@ class VersionedStore(DocumentStore):
 
     def snapshot(self, version: int | None = None) -> VersionedStore:
         """The store as of one version, by default the newest. Read collections that must agree from one snapshot."""
-        pinned = replace(self, version=version or self.version or self._manifests.latest())
+        pinned = replace(self, version=(self.version or self._manifests.latest()) if version is None else version)
         pinned.contents()
         return pinned
 
@@ -43,8 +43,15 @@ class VersionedStore(DocumentStore):
         return self._manifests.read(version)
 
     def restore(self, version: int) -> None:
-        """Publish an earlier version again, without copying any document."""
-        self._manifests.append(self.snapshot(version).contents())
+        """Publish an earlier version again, without copying any document.
+
+        Raises ``VersionError``, and changes nothing, if there is no such version or one of its folders is gone.
+        """
+        earlier = self.snapshot(version)
+        contents = earlier.contents()
+        if lost := [name for name in contents if not files.exists(self.spark, earlier.path(name))]:
+            raise VersionError(f"version {version} of {self.folder} has lost {', '.join(lost)}")
+        self._manifests.append(contents)
 
     def path(self, name: str) -> str:
         """The folder of a collection in this version."""

@@ -1,6 +1,7 @@
 """Stores that change all at once: layered tables and versioned collections. All rows are made up."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,16 @@ class TestLayeredTable:
         table.upsert(literal_frame(spark, [(2, 2)], ROWS), "id")
         assert table.read().collect() == [(2, 2)]
 
+    @pytest.mark.parametrize(
+        ("columns", "complaint"), [("id int, value string", "value is int, not string"), ("n int, x string", "key id")]
+    )
+    def test_rows_that_do_not_fit_are_refused_and_the_table_stays_readable(self, spark, tmp_path, columns, complaint):
+        table = LayeredTable(spark, str(tmp_path))
+        table.upsert(literal_frame(spark, [(1, 1)], ROWS), "id")
+        with pytest.raises(ValueError, match=complaint):
+            table.upsert(literal_frame(spark, [(1, "one")], columns), "id")
+        assert table.read().collect() == [(1, 1)]
+
 
 class TestVersionedStore:
     @pytest.fixture
@@ -99,6 +110,19 @@ class TestVersionedStore:
             with pytest.raises(VersionError):
                 reading()
 
+    def test_there_is_nothing_to_restore_before_the_first_version(self, store):
+        with pytest.raises(VersionError, match="no version 0"):
+            store.restore(store.snapshot().version - 1)
+        assert store.snapshot().version == 1
+
+    def test_a_version_whose_folders_were_deleted_is_not_restored(self, spark, store):
+        store.publish({"a": spark.range(2)})
+        (obsolete,) = store.obsolete_folders(kept_versions=1)
+        shutil.rmtree(obsolete)
+        with pytest.raises(VersionError, match="version 1 .* has lost a$"):
+            store.restore(1)
+        assert rows_of(store.counts("a", "b")) == [("a", 2), ("b", 1)]
+
     def test_a_database_cannot_have_versions(self, spark):
         with pytest.raises(ValueError, match="folders"):
             VersionedStore(spark, "anywhere", "mongodb", {"collection": "{collection}"})
