@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.operators.cleaning import with_zip, zip_column
 from depotlens.operators.frames import concurrently, map_concurrently, materialize
 from depotlens.operators.joins import join_lookup
 from depotlens.shop import Shop
@@ -46,25 +47,33 @@ class Catalog:
 
         An order's latest line replaces its stored rows, or removes them if it is not delivered. A customer's latest
         line becomes their one address. A position is added unless that very row is stored. Lines without an id, and
-        positions without a zip, are passed over.
+        positions without a zip, are passed over. A stored table may have its zip under any name and type.
         """
 
         def merge_orders() -> None:
             self._upsert("orders", latest_lines(exports.orders(), "order_id"))
 
         def merge_customers() -> None:
-            self._upsert("customers", latest_lines(exports.addresses("customers", CUSTOMER_ZIP).rows, "customer_id"))
+            arrived = latest_lines(exports.addresses("customers", CUSTOMER_ZIP).rows, "customer_id")
+            self._upsert_addresses("customers", arrived, CUSTOMER_ZIP)
 
         def merge_positions() -> None:
-            stored = self._table("geolocation").read()
+            stored = with_zip(self._table("geolocation").read(), GEOLOCATION_ZIP)
+            stored = stored.withColumn(GEOLOCATION_ZIP, F.col("zip"))
             names = [name for name in SCHEMAS["geolocation"].names if name in stored.columns]
             arrived = exports.addresses("geolocation", GEOLOCATION_ZIP).rows.dropna(subset=GEOLOCATION_ZIP)
             arrived = materialize(arrived.select(*names))
             nearby = join_lookup(stored, arrived.select(GEOLOCATION_ZIP).distinct(), GEOLOCATION_ZIP, "left_semi")
-            self._upsert("geolocation", arrived.subtract(nearby.select(*names)))
+            self._upsert_addresses("geolocation", arrived.subtract(nearby.select(*names)), GEOLOCATION_ZIP)
 
         concurrently(self.spark, merge_orders, merge_customers, merge_positions)
 
+    def _upsert_addresses(self, name: str, rows: DataFrame, usual_zip: str) -> None:
+        stored = self._table(name).read() if self._table(name).exists() else rows
+        own = stored.schema[zip_column(stored, usual_zip)]
+        typed = rows.withColumn(usual_zip, F.col(usual_zip).cast(own.dataType))
+        self._upsert(name, typed.withColumnRenamed(usual_zip, own.name))
+
     def _upsert(self, name: str, rows: DataFrame) -> None:
         self._table(name).upsert(rows, _KEYS.get(name))
 

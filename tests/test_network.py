@@ -5,12 +5,13 @@ from unittest.mock import Mock
 
 import numpy as np
 
-from depotlens import Catalog, VersionedStore
+from depotlens import Catalog, Shop, VersionedStore
 from depotlens.operators import rollout
 from depotlens.operators.frames import literal_frame
 from depotlens.operators.point_tiles import PointTiles
 from depotlens.operators.routing import monthly_peaks
 from depotlens.plans import backtests, network
+from depotlens.sources.export_lines import ExportFiles
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import export_file, order
@@ -89,6 +90,19 @@ def test_a_refresh_reports_each_kind_of_change_and_the_same_files_again_change_n
     assert VersionedStore(spark, f"{target}/plan", "parquet").snapshot(2).read("changes").count() == 3
 
 
+def test_a_catalog_with_its_own_zip_columns_keeps_the_zips_of_merged_lines(spark, tmp_path):
+    coordinates = "geolocation_lat string, geolocation_lng string"
+    customers = literal_frame(spark, [("c1", 1), ("c2", 1)], "customer_id string, home_zip int")
+    positions = literal_frame(spark, [("001", "0", "0")], f"zip string, {coordinates}")
+    catalog = Catalog(spark, str(tmp_path / "catalog"))
+    catalog.fill(Shop.from_frames(spark, customers=customers, geolocation=positions))
+    lines = export_file(1, "customers", "customer_id,zip", "c2,3")
+    lines += export_file(2, "geolocation", "zip,geolocation_lat,geolocation_lng", "1,0,0", "3,5,5")
+    catalog.merge(ExportFiles.from_parquet(spark, made_up.write_export(tmp_path, export_lines=lines)))
+    assert rows_of(catalog.shop().cleaned("customers")) == [("c1", 1), ("c2", 3)]
+    assert rows_of(catalog.shop().cleaned("geolocation")) == [("001", "0", "0"), ("3", "5", "5")]
+
+
 def test_the_backtests_use_only_what_was_known_at_the_time(spark, tmp_path):
     bought = {"o1": "2017-05-01", "o2": "2018-01-01", "o3": "2018-06-01", "o4": "2019-12-30"}
     buyers = {"o1": "c1", "o2": "c2", "o3": "c3", "o4": "c1"}
