@@ -45,11 +45,8 @@ class _Layout(NamedTuple):
     paths: list[str]
     spans_lines: bool
     needs_regrouping: bool
-    """Whether records may span the blocks that tasks read, or the quotes do not evidently come in pairs."""
-    line_end: str | None
-    """Usually None: records end at line feeds, less any carriage return before them. It is the header's line end
-    where that would go wrong, for a last value that itself ends in a carriage return or for a blank CRLF line."""
-    largest_bytes: int
+    """Whether records span lines in a file too large for one task, the quotes do not evidently come in pairs, or
+    cutting a carriage return off each last value would go wrong: if it is the value's own, or ends a blank line."""
 
 
 def read_csv(
@@ -59,7 +56,8 @@ def read_csv(
 
     Declared columns get their types and come first. Other columns pass through as text or, at the cost of one more
     scan if ``infer_types``, as the narrowest type that holds all their values. Missing-value texts become null.
-    Many tasks share a large file even if its records span lines, unless its compression forbids that.
+    Each record may end in LF or CRLF. Many tasks share a large file even if its records span lines; a compression
+    that cannot be split, such as gzip, is still unpacked by one.
 
     A path without files is skipped with a warning, which leaves an empty table with the declared schema if no other
     path has any. A file that ends inside a quote raises ``MalformedFileError``. Any other malformed record, or text
@@ -111,29 +109,28 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
         F.when(block_start == 0, F.struct(header, raw.endswith("\r").alias("has_return"))).alias("header"),
         F.when(crosses_line_end(line), crossing).alias("crossing"),
         line.contains("\r").alias("inner_return"),
-        line.endswith('\r"').alias("own_return"),
-        (raw == "\r").alias("blank"),
+        (line.endswith('\r"') | (raw == "\r")).alias("unclear_return"),
         (block_start > 0).alias("is_split"),
     )
     last_closes = F.coalesce(F.max("crossing")["closes"], F.lit(True))
     spans = (F.count("crossing") > 0) | F.bool_or("inner_return")
     is_paired = (F.count("crossing") % 2 == 0) & last_closes
+    is_split = F.bool_or("is_split")
+    is_large = F.col("file_size") > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     scanned = lines.groupBy("file_path", "file_size").agg(
         F.first("header", ignorenulls=True).alias("header"),
-        F.bool_or("own_return").alias("own_return"),
-        F.bool_or("blank").alias("blank"),
         spans.alias("spans"),
-        (spans & F.bool_or("is_split") | ~is_paired).alias("regroup"),
+        (spans & (is_split | is_large | F.bool_or("unclear_return")) | ~is_paired).alias("regroup"),
+        F.when(is_large & ~is_split, F.col("file_path")).alias("unsplit"),
     )
-    layouts = scanned.groupBy("header", "own_return", "blank", "spans", "regroup").agg(
-        F.sort_array(F.collect_list("file_path")).alias("files"), F.max("file_size").alias("largest")
+    layouts = scanned.groupBy("header", "spans", "regroup").agg(
+        F.sort_array(F.collect_list("file_path")).alias("files"), F.min("unsplit").alias("unsplit")
     )
     found = []
     for layout in layouts.collect():
-        header_end = "\r\n" if layout.header.has_return else "\n"
-        line_end = header_end if layout.own_return or (layout.blank and layout.header.has_return) else None
-        paths = list(map(_literal_path, layout.files))
-        found.append(_Layout(paths, layout.spans, layout.regroup, line_end, layout.largest))
+        if layout.unsplit:
+            logger.warning("%s cannot be split, so one task reads a whole large file", unquote(layout.unsplit))
+        found.append(_Layout(list(map(_literal_path, layout.files)), layout.spans, layout.regroup))
     if not found:
         raise MalformedFileError(f"{path} has no header line")
     return sorted(found) if len(found) > 1 else [found[0]._replace(paths=[path])]
@@ -149,7 +146,7 @@ def _read_as_text(spark: SparkSession, layout: _Layout, pad_short: bool) -> Data
     options = {**_STRICT_DIALECT, "multiLine": layout.spans_lines}
     if layout.spans_lines:
         # Left to guess the line end, the reader would also rewrite those inside quotes.
-        options["lineSep"] = layout.line_end or "\n"
+        options["lineSep"] = "\n"
     text = spark.read.options(**options, mode="FAILFAST", enforceSchema=False).csv(layout.paths)
     if not text.columns or "\r" in ",".join(text.columns)[:-1]:
         raise MalformedFileError(f"{layout.paths[0]} has no header line that ends in a line feed")
@@ -161,13 +158,9 @@ def _read_as_text(spark: SparkSession, layout: _Layout, pad_short: bool) -> Data
     if pad_short:
         lenient = spark.read.options(**options, columnNameOfCorruptRecord=_RAW_RECORD).csv(layout.paths, with_raw)
         text = _refusing_long_records(lenient, text.columns)
-    if layout.spans_lines and not layout.line_end:
+    if layout.spans_lines:
         last = text.columns[-1]
         text = text.withColumn(last, without_return(column(last))).withColumnRenamed(last, last.removesuffix("\r"))
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if layout.spans_lines and layout.largest_bytes > split_bytes:
-        logger.warning("%s cannot be split, so one task parses a whole large file", layout.paths[0])
-        return text.hint("rebalance")
     return text
 
 

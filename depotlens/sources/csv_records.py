@@ -15,6 +15,8 @@ from depotlens.errors import MalformedFileError
 from depotlens.functions.csv_text import ends_record, opens_field, without_return
 from depotlens.operators.frames import materialize, materialize_measured
 
+# A block also ends after this many lines, so a compressed file that is read in one piece is still shared out.
+MOST_BLOCK_LINES = 100_000
 _BLOCK = ["file", "block"]
 
 
@@ -25,36 +27,40 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     line = without_return(F.col("value"))
     # The lines are stored, because two scans need not cut a file into the same blocks.
-    lines = materialize(
+    stored = materialize(
         spark.read.text(paths, lineSep="\n").select(
             "_metadata.file_path",
             F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("serial"),
             "value",
+            (line == "").alias("is_blank"),
             opens_field(line).alias("from_outside"),
             (~ends_record(line)).alias("from_inside"),
         )
     )
+    lines = stored.withColumn("block", F.struct("start", F.expr(f"serial div {MOST_BLOCK_LINES}").alias("part")))
     is_left_over = F.col("first_end").isNull() | (F.col("serial") <= F.col("first_end"))
     home = F.coalesce(F.when(is_left_over, F.col("opened_in")), "block")
-    homed = lines.join(_blocks_that_start_inside(lines), _BLOCK, "left").withColumn("home", home)
+    homed = lines.join(_block_starts(lines), _BLOCK, "left").withColumn("home", home)
 
     in_order = Window.partitionBy("file", "home").orderBy("block", "serial")
-    filled = _composed(homed, in_order).where(F.col("from_outside") | (line != ""))
+    filled = _composed(homed, in_order).where("from_outside OR NOT is_blank")
     n_ended = F.count_if(~F.col("from_outside")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "serial", "value")))["value"], "\n")
     return (
-        filled.withColumn("record_no", n_ended)
-        .where("home > 0 OR record_no > 0")
+        filled.withColumns({"record_no": n_ended, "has_header": F.count_if("has_header").over(in_order) > 0})
+        .where("record_no > 0 OR NOT has_header")
         .groupBy("file", "home", "record_no")
         .agg(text.alias("value"))
         .select(line.alias("record"))
     )
 
 
-def _blocks_that_start_inside(lines: DataFrame) -> DataFrame:
-    """For each, the block that its first record was ``opened_in``, and the line, if any, that is its ``first_end``."""
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """The blocks that do not start with a record of their own: in each file, the one that ``has_header``, and those
+    that start inside a field, with the block that it was ``opened_in`` and the line, if any, of their ``first_end``.
+    """
     turning = lines.where("from_outside OR NOT from_inside")
     summaries = (
         _composed(turning, Window.partitionBy(*_BLOCK).orderBy("serial"))
@@ -64,20 +70,23 @@ def _blocks_that_start_inside(lines: DataFrame) -> DataFrame:
             F.min(F.when(~F.col("from_inside"), F.col("serial"))).alias("first_end"),
         )
     )
-    blocks = lines.select("file_path", *_BLOCK).distinct().join(summaries, _BLOCK, "left")
+    has_text = F.bool_or(~F.col("is_blank")).alias("has_text")
+    blocks = lines.groupBy("file_path", *_BLOCK).agg(has_text).join(summaries, _BLOCK, "left")
     in_order = Window.partitionBy("file").orderBy("block")
     may_open = ~F.col("starts_inside") | F.col("first_end").isNotNull()
     opened_in = F.max(F.when(may_open, F.col("block"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     scanned = (
         _composed(blocks.fillna({"from_outside": False, "from_inside": True}), in_order)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_order))
+        .withColumn("has_header", F.col("has_text") & (F.count_if("has_text").over(in_order) == 1))
         .withColumns({"opened_in": opened_in, "is_last": F.lead("block").over(in_order).isNull()})
     )
     unclosed = F.min(F.when(F.col("is_last") & F.col("from_outside"), F.col("file_path")))
     scanned, found = materialize_measured(scanned, unclosed=unclosed)
     if found["unclosed"]:
         raise MalformedFileError(f"{unquote(found['unclosed'])} has a quote that is never closed")
-    return scanned.where("starts_inside").select(*_BLOCK, "opened_in", "first_end")
+    earlier = F.when(F.col("starts_inside"), F.col("opened_in")).alias("opened_in")
+    return scanned.where("starts_inside OR has_header").select(*_BLOCK, "has_header", earlier, "first_end")
 
 
 def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

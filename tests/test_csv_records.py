@@ -5,10 +5,12 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotlens.errors import MalformedFileError
 from depotlens.session import temporary_settings
+from depotlens.sources import csv_records
 from depotlens.sources.csv_files import read_csv
 from tests.compare import rows_of
 from tests.test_sources import written
@@ -73,3 +75,39 @@ def test_a_compressed_file_that_cannot_be_split_is_still_read(spark, tmp_path, c
     with blocks_of(spark, 10):
         assert rows_of(read_csv(spark, tmp_path / "t.csv.gz", NOTES)) == [(1, "a\nb")]
     assert "cannot be split" in caplog.text
+
+
+@pytest.mark.parametrize("block_bytes", [9, 2**20])
+@pytest.mark.parametrize(
+    ("text", "notes"),
+    [
+        ('id,note\n1,"a\r"\n2,b\r\n3,c\n', ["a\r", "b", "c"]),
+        ('id,note\r\n1,"a\r"\r\n2,b\n3,c\r\n', ["a\r", "b", "c"]),
+        ('id,note\r\n1,"a\nb"\r\n\r\n2,c\n3,d\r\n', ["a\nb", "c", "d"]),
+        ('id,note\n1,"a\nb"\n\r\n2,c\r\n', ["a\nb", "c"]),
+    ],
+)
+def test_each_record_may_have_its_own_line_end(spark, tmp_path, text, notes, block_bytes):
+    with blocks_of(spark, block_bytes):
+        assert rows_of(read_csv(spark, written(tmp_path / "t.csv", text), NOTES)) == list(enumerate(notes, 1))
+
+
+def test_the_records_of_a_large_compressed_file_are_parsed_by_many_tasks(spark, tmp_path):
+    rows = [(number, "a\n" * 1_000 + '"b"', None) for number in range(450)]
+    with gzip.open(tmp_path / "t.csv.gz", "wt", newline="") as file:
+        csv.writer(file).writerows([NOTES.names, *rows])
+    with blocks_of(spark, 2_000):
+        table = read_csv(spark, tmp_path, NOTES)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = table.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == rows and len({row.task for row in found}) > 1
+    assert not any(path.endswith(".gz") for path in table.inputFiles())
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_each_header_is_found_however_few_lines_a_block_has(spark, tmp_path, monkeypatch, block_lines):
+    monkeypatch.setattr(csv_records, "MOST_BLOCK_LINES", block_lines)
+    records = ['1,"a\n\n""b"",\nc"', "2,d", '3,"\n"']
+    for n_blank in range(8):
+        written(tmp_path / f"{n_blank}.csv", "\n" * n_blank + "\r\n".join(['id,"the\nnote"', *records]))
+    assert rows_of(csv_records.read_records(spark, [str(tmp_path)])) == sorted(zip(records * 8))
