@@ -17,6 +17,7 @@ from depotlens.llm.ranks import with_rank
 from depotlens.operators.frames import column, materialize, materialize_measured, materialize_result
 from depotlens.operators.joins import join_lookup
 from depotlens.sources import files
+from depotlens.sources.scratch import scratch_scope
 
 _DESCRIPTION_FILE = "manifest.json"
 _FORESTS, _TABLES = ("groups", "crown"), ("leaves", "parents")
@@ -87,16 +88,7 @@ def build_manifest(rows: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     for each time, so the root depends neither on the order of the rows nor on their partitions. A null field differs
     from an empty one, and columns that are not fields are ignored.
     """
-
-    def forest(nodes: DataFrame) -> Forest:
-        names = {"rank": "position", "group_size": "width"}
-        leaves = materialize_result(rows.sparkSession, lambda: with_rank(nodes, "tree", ["key", "digest"]))
-        return Forest.grow(leaves.withColumnsRenamed(names), layout.fan_out)
-
-    groups = forest(layout.nodes(rows))
-    crown = forest(groups.tops().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"))
-    top = crown.tops().first()
-    return Manifest(layout, groups, crown, top and top.digest)
+    return _grown(layout.nodes(rows), layout)
 
 
 def replace_rows(rows: DataFrame, manifest: Manifest) -> Manifest:
@@ -160,7 +152,10 @@ def verify_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
 
 
 def missing_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
-    """The key and ``leaf`` of each recorded row that the given rows hold less often, and ``n_missing``."""
+    """The key and ``leaf`` of each recorded row that the given rows hold less often, and ``n_missing``.
+
+    This believes the manifest's list of leaves. If that came with the copy, ask ``matches_root`` first.
+    """
     layout = manifest.layout
     recorded = manifest.groups.leaves.select("key", "digest", F.lit(1))
     balance = recorded.union(rows.select(column(layout.key), layout.leaf(), F.lit(-1))).toDF("key", "leaf", "times")
@@ -168,6 +163,31 @@ def missing_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     return counted.where(F.col("n_missing") > 0)
 
 
+def matches_root(manifest: Manifest, trusted_root: str | None) -> bool:
+    """Whether a manifest lists exactly the leaves that a root from elsewhere vouches for. No text is read.
+
+    If a row is taken out of both a copy and its manifest, all other rows still verify and none seems to be missing.
+    So the trees are grown again from the listed digests alone, without a look at stored positions, parents or root.
+    Each repeat of a leaf counts, and no leaves match only the root None.
+    """
+    leaves = manifest.groups.leaves.select("tree", "key", "digest")
+    is_sound = F.col("tree").isNotNull() & F.col("digest").isNotNull() & F.col("digest").rlike(r"\A[0-9a-f]{64}\z")
+    with scratch_scope(leaves.sparkSession):
+        return leaves.where(~is_sound).isEmpty() and _grown(leaves, manifest.layout).root == trusted_root
+
+
+def _grown(row_nodes: DataFrame, layout: ManifestLayout) -> Manifest:
+    def forest(nodes: DataFrame) -> Forest:
+        names = {"rank": "position", "group_size": "width"}
+        leaves = materialize_result(nodes.sparkSession, lambda: with_rank(nodes, "tree", ["key", "digest"]))
+        return Forest.grow(leaves.withColumnsRenamed(names), layout.fan_out)
+
+    groups = forest(row_nodes)
+    crown = forest(groups.tops().select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"))
+    top = crown.tops().first()
+    return Manifest(layout, groups, crown, top and top.digest)
+
+
 def _framed(name: str) -> Column:
     text = column(name).cast("string")
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))

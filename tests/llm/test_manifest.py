@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from dataclasses import replace
 from itertools import batched, groupby
 
 import numpy as np
@@ -9,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens.llm.hash_trees import Forest, fold
-from depotlens.llm.manifest import Manifest, ManifestLayout, build_manifest, missing_rows, replace_rows, verify_rows
+from depotlens.llm.manifest import (
+    Manifest,
+    ManifestLayout,
+    build_manifest,
+    matches_root,
+    missing_rows,
+    replace_rows,
+    verify_rows,
+)
 from depotlens.llm.queries import copy_audit
 from depotlens.llm.ranks import with_rank
 from depotlens.llm.sha_states import INITIAL_STATE, resume
@@ -113,6 +122,22 @@ def test_a_saved_manifest_tells_changed_added_and_lost_rows_among_repeated_and_n
         Manifest.load(spark, str(tmp_path))
 
 
+def test_a_row_taken_out_of_both_a_copy_and_its_manifest_is_noticed_by_the_root(spark):
+    def listing(leaves) -> Manifest:
+        return replace(manifest, groups=replace(manifest.groups, leaves=leaves))
+
+    docs = literal_frame(spark, [(key, "s", None, 1, "text") for key in (None, 1, 1, 2)], DOCS)
+    manifest = build_manifest(docs)
+    leaves, root = manifest.groups.leaves, manifest.root
+    thinned = listing(leaves.where("key IS DISTINCT FROM 2"))
+    assert missing_rows(docs.where("doc_id IS DISTINCT FROM 2"), thinned).isEmpty()
+    assert matches_root(manifest, root) and not matches_root(thinned, root)
+    assert matches_root(listing(leaves.limit(0)), None)
+    # Deliberately corrupted leaves.
+    for name, value in (("tree", None), ("digest", None), ("digest", "short")):
+        assert not matches_root(listing(leaves.union(leaves.withColumn(name, F.lit(value)))), root)
+
+
 def test_folding_needs_the_midstates_but_not_the_siblings_to_the_left(spark):
     docs = literal_frame(spark, [(f"id{number}", "all") for number in range(20)], "`the.id` string, part string")
     proven = verify_rows(docs, build_manifest(docs, ManifestLayout(["the.id", "part"], "the.id", "part")))
