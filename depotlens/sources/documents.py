@@ -14,6 +14,7 @@ from depotlens.functions.numbers import finite
 from depotlens.functions.times import time_text
 from depotlens.operators.frames import column, labelled_union, map_concurrently
 from depotlens.sources import files
+from depotlens.sources.compression import text_options
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ class DocumentStore:
     """A folder with one subfolder per collection, in JSON Lines or any other format that Spark can write.
 
     ``{collection}`` in an option stands for the collection's name, which lets a database connector be the format.
+    Large JSON collections are gzipped, unless the options name a ``compression``, which may be 'none'.
     """
 
     spark: SparkSession
@@ -94,7 +96,10 @@ class DocumentStore:
     def _replace(self, name: str, table: DataFrame, target: str) -> int:
         observation = Observation()
         counted = as_documents(table).observe(observation, F.count(F.lit(1)).alias("n_documents"))
-        counted.write.options(**self._options(name)).save(target, self.format, "overwrite")
+        writer = counted.write
+        if self.format == "json" and "compression" not in map(str.lower, self.options):
+            writer = writer.options(**text_options(table))
+        writer.options(**self._options(name)).save(target, self.format, "overwrite")
         return observation.get["n_documents"]
 
     def _options(self, name: str) -> dict[str, str]:
