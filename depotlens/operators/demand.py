@@ -82,7 +82,7 @@ class Purchases:
         if self._bought is None:
             orders, pools = _pool_hot_orders(self._shop, _cohort_orders(self.cohorts))
             self._pools = None if pools is None else materialize(pools)
-            self._bought = materialize(_bought(self._shop, orders, product_listings(self._shop)))
+            self._bought = materialize(_bought(self._shop, orders, product_listings(self._shop)), compact=True)
 
     def buying_cohorts(self) -> DataFrame:
         """Each ``cohort`` that has a line. Once the items are counted, that takes no further look at the orders."""

@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,12 +34,18 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= max(threshold, ALWAYS_BROADCAST_BYTES)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def compact_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet with Zstandard, which halves the random ids that Snappy cannot shorten."""
+    return frame.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
+def materialize(frame: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute a frame now and return it as a Parquet table in the shared scratch folder.
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the optimizer its true size.
+    A ``compact`` table is smaller if it is mostly ids, and slower to read.
     """
-    return _stored(frame, new_folder(frame.sparkSession, "table"))
+    return _stored(frame, new_folder(frame.sparkSession, "table"), compact)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,8 +62,8 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _stored(build(), path)
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _stored(frame: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    (compact_writer(frame) if compact else frame.write).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -75,7 +81,7 @@ def store_bucketed(frame: DataFrame, *keys: str) -> DataFrame:
 
 def materialize_if_large(frame: DataFrame, source: DataFrame) -> DataFrame:
     """``materialize`` a frame, unless the table it comes from is too small for that to pay."""
-    return frame if fits_in_broadcast(source) else materialize(frame)
+    return frame if fits_in_broadcast(source) else materialize(frame, compact=True)
 
 
 def materialize_summary(frame: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.times import parse_time, parse_time_as
 from depotlens.operators.cleaning import clean_table, is_delivered, with_zip
-from depotlens.operators.frames import literal_frame, map_concurrently, materialize_if_large
+from depotlens.operators.frames import compact_writer, literal_frame, map_concurrently, materialize_if_large
 from depotlens.sources import files
 from depotlens.sources.csv_files import CsvPaths, read_csv
 from depotlens.sources.schemas import CUSTOMER_ZIP, GEOLOCATION_ZIP, ORDER_TIMES, SCHEMAS, TABLES
@@ -104,7 +104,7 @@ class Shop:
 
         def store(name: str) -> DataFrame:
             table, path = self.cleaned(name), files.child(folder, name)
-            table.write.mode("overwrite").parquet(path)
+            compact_writer(table).mode("overwrite").parquet(path)
             return self.spark.read.schema(table.schema).parquet(path)
 
         stored = map_concurrently(self.spark, store, TABLES)

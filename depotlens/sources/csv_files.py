@@ -23,6 +23,7 @@ from depotlens.functions.csv_text import (
 )
 from depotlens.operators.frames import column, literal_frame, union_all, with_computed
 from depotlens.sources import files
+from depotlens.sources.compression import text_options
 from depotlens.sources.csv_records import read_records
 
 CsvPaths = str | os.PathLike | Sequence[str | os.PathLike]
@@ -87,8 +88,8 @@ def listed(paths: CsvPaths) -> list[str]:
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
-    """Write a table to a new folder as header CSV files that ``read_csv`` loads back."""
-    table.write.options(**_DIALECT, quoteAll=True).csv(folder)
+    """Write a table to a new folder as header CSV files that ``read_csv`` loads back. A large one is gzipped."""
+    table.write.options(**_DIALECT, **text_options(table), quoteAll=True).csv(folder)
 
 
 def _layouts(spark: SparkSession, path: str) -> list[_Layout]:

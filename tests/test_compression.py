@@ -2,15 +2,25 @@
 
 import gzip
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from depotlens import DocumentStore
+from depotlens import DocumentStore, Shop
+from depotlens.operators.frames import materialize
+from depotlens.sources import compression, scratch
+from depotlens.sources.csv_files import read_csv, write_csv
 from tests.compare import rows_of
 
 N_LARGE = 1_100_000
 
 
+def codecs_in(folder: Path) -> set[str]:
+    described = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in described if file.num_rows}
+
+
 @pytest.fixture
 def large(spark):
     return spark.range(N_LARGE, numPartitions=2)
@@ -26,3 +36,20 @@ def test_a_large_collection_is_gzipped_in_bounded_files_and_a_small_one_replaces
     store.publish({"a": spark.range(1)})
     assert {path.suffix for path in (tmp_path / "a").glob("part-*")} == {".json"}
     assert rows_of(store.documents("a")) == [('{"id":0}',)]
+
+
+def test_a_large_csv_table_is_gzipped_and_loads_like_a_plain_one(spark, hostile_dir, tmp_path, monkeypatch):
+    products = Shop.from_parquet(spark, hostile_dir).raw("products")
+    write_csv(products, str(tmp_path / "plain"))
+    monkeypatch.setattr(compression, "LARGEST_PLAIN_BYTES", 0)
+    monkeypatch.setattr(compression, "MOST_FILE_RECORDS", products.count() // 3)
+    write_csv(products, str(tmp_path / "packed"))
+    assert len(list((tmp_path / "packed").glob("*.csv.gz"))) >= 3
+    plain, packed = (read_csv(spark, tmp_path / name, products.schema).collect() for name in ("plain", "packed"))
+    assert sorted(map(repr, packed)) == sorted(map(repr, plain))
+
+
+def test_cleaned_and_intermediate_tables_are_stored_with_zstandard(spark, worked_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    materialize(Shop.from_parquet(spark, worked_dir).store_cleaned(str(tmp_path / "cleaned")).orders, compact=True)
+    assert codecs_in(tmp_path / "cleaned") == codecs_in(tmp_path / "scratch") == {"ZSTD"}
