@@ -99,27 +99,15 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     lines. A scan of the plain text finds the lines at whose end a quoted field seems to open or close.
     Only file names come back from that scan, and Spark has listed those already.
     """
-    raw, block_start = F.col("value"), F.col("_metadata.file_block_start")
-    line = without_return(raw)
-    crossing = F.struct(block_start, F.monotonically_increasing_id(), closes_field(line).alias("closes"))
-    # Equal first lines do not make equal headers if those go on.
-    header = F.xxhash64(raw, F.when(opens_field(line), F.col("_metadata.file_path")))
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.when(block_start == 0, F.struct(header, raw.endswith("\r").alias("has_return"))).alias("header"),
-        F.when(crosses_line_end(line), crossing).alias("crossing"),
-        line.contains("\r").alias("inner_return"),
-        (line.endswith('\r"') | (raw == "\r")).alias("unclear_return"),
-        (block_start > 0).alias("is_split"),
-    )
-    last_closes = F.coalesce(F.max("crossing")["closes"], F.lit(True))
-    spans = (F.count("crossing") > 0) | F.bool_or("inner_return")
-    is_paired = (F.count("crossing") % 2 == 0) & last_closes
-    is_split = F.bool_or("is_split")
+    is_first, has_crossing = F.col("block_start") == 0, F.col("n_crossings") > 0
+    last_closes = F.coalesce(F.max_by("last_closes", F.when(has_crossing, F.col("block_start"))), F.lit(True))
+    spans = F.bool_or(has_crossing) | F.bool_or("inner_return")
+    is_paired = (F.sum("n_crossings") % 2 == 0) & last_closes
+    is_split = F.bool_or(~is_first)
     is_large = F.col("file_size") > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    scanned = lines.groupBy("file_path", "file_size").agg(
-        F.first("header", ignorenulls=True).alias("header"),
+    blocks = _scan_blocks(spark, path)
+    scanned = blocks.groupBy("file_path", "file_size").agg(
+        F.first(F.when(is_first, F.struct("first_line", "has_return")), ignorenulls=True).alias("header"),
         spans.alias("spans"),
         (spans & (is_split | is_large | F.bool_or("unclear_return")) | ~is_paired).alias("regroup"),
         F.when(is_large & ~is_split, F.col("file_path")).alias("unsplit"),
@@ -137,6 +125,35 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     return sorted(found) if len(found) > 1 else [found[0]._replace(paths=[path])]
 
 
+def _scan_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Per block of each file: a hash of its first line, and what its quotes and carriage returns look like.
+
+    Every aggregate is a number or a truth value. With any other, Spark would sort all lines to group them.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    raw = F.col("value")
+    line = without_return(raw)
+    # The lowest bit says whether the line closes a field.
+    crossing = F.when(crosses_line_end(line), 2 * F.col("serial") + closes_field(line).cast("int"))
+    # Equal first lines do not make equal headers if those go on.
+    header = F.xxhash64(raw, F.when(opens_field(line), F.col("file_path")))
+    blocks = lines.withColumn("crossing", crossing).groupBy("file_path", "file_size", "block_start")
+    return blocks.agg(
+        F.first(header).alias("first_line"),
+        F.first(raw.endswith("\r")).alias("has_return"),
+        F.count("crossing").alias("n_crossings"),
+        (F.max("crossing") % 2 == 1).alias("last_closes"),
+        F.bool_or(line.contains("\r")).alias("inner_return"),
+        F.bool_or(line.endswith('\r"') | (raw == "\r")).alias("unclear_return"),
+    )
+
+
 def _literal_path(uri: str) -> str:
     """A file's URI as a path in which no character is taken for a glob."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))

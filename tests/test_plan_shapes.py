@@ -5,6 +5,7 @@ import re
 import pytest
 
 from depotlens.plans import delivery, demand, economics, geography, ingestion, quality, regions, storage
+from depotlens.sources import csv_files
 
 
 def final_plan(frame) -> str:
@@ -61,3 +62,10 @@ def test_large_joins_are_salted_equi_joins_inside_the_jvm(spark, hostile_dir, jo
 
 def test_top_products_are_cut_before_their_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", final_plan(regions.region_top_products(spark, sample_dir)))
+
+
+def test_the_quoting_of_csv_files_is_checked_without_sorting_their_lines(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
+    blocks = csv_files._scan_blocks(spark, str(tmp_path))
+    assert "Sort" not in final_plan(blocks)
+    assert blocks.select("n_crossings", "last_closes").collect() == [(2, True)]
