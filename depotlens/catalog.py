@@ -63,8 +63,7 @@ class Catalog:
             names = [name for name in SCHEMAS["geolocation"].names if name in stored.columns]
             arrived = exports.addresses("geolocation", GEOLOCATION_ZIP).rows.dropna(subset=GEOLOCATION_ZIP)
             arrived = materialize(arrived.select(*names))
-            nearby = join_lookup(stored, arrived.select(GEOLOCATION_ZIP).distinct(), GEOLOCATION_ZIP, "left_semi")
-            self._upsert_addresses("geolocation", arrived.subtract(nearby.select(*names)), GEOLOCATION_ZIP)
+            self._upsert_addresses("geolocation", arrived.subtract(_lookalikes(stored, arrived)), GEOLOCATION_ZIP)
 
         concurrently(self.spark, merge_orders, merge_customers, merge_positions)
 
@@ -79,3 +78,10 @@ class Catalog:
 
     def _table(self, name: str) -> LayeredTable:
         return LayeredTable(self.spark, files.child(self.folder, name))
+
+
+def _lookalikes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows that hash like an arrived one, in its columns. No other can equal one, even in a busy zip."""
+    digest = F.xxhash64(*[F.col(name).cast("string") for name in arrived.columns]).alias("_digest")
+    hashed = stored.select(*arrived.columns, digest)
+    return join_lookup(hashed, arrived.select(digest).distinct(), "_digest", "left_semi").drop("_digest")

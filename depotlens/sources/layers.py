@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotlens.operators.frames import column, literal_frame, union_all
+from depotlens.operators.frames import column, compact_writer, literal_frame, union_all
 from depotlens.operators.joins import join_lookup
 from depotlens.sources import files
 from depotlens.sources.commits import Manifests, new_slot, unused_slots
@@ -83,7 +83,7 @@ class LayeredTable:
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         observation, slot = Observation(), new_slot()
         counted = rows.observe(observation, F.count(F.lit(1)).alias("n_rows"))
-        counted.write.parquet(files.child(self.path, slot))
+        compact_writer(counted).parquet(files.child(self.path, slot))
         return slot, observation.get["n_rows"]
 
     @property
