@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Neighbouring positions form tiles of this many. A tile meets only the centres that can be nearest somewhere in it.
 TILE_POINTS = 64
 TILES_PER_STEP = 2_048
+# Consecutive tiles are neighbours too. A centre that is too far from a block of this many meets none of them.
+BLOCK_TILES = 16
 # A tile's box, its mean position as seen from the south-west corner, and its summed squared distances from that mean.
 _FIGURES = ("south", "west", "north", "east", "mean_north", "mean_east", "spread")
 TILE_COLUMNS = "group_no bigint, n_points bigint, points binary, " + ", ".join(f"{name} double" for name in _FIGURES)
@@ -78,6 +80,14 @@ def travel_after_opening(
     return travel
 
 
+class _Rivals(NamedTuple):
+    """The contenders of all tiles in one list, ``met``. Each tile has ``counts`` of them, ascending from ``firsts``."""
+
+    met: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+
+
 class Tiles(NamedTuple):
     """Some tiles of one group. A tile with too few positions repeats its last one without weight."""
 
@@ -101,13 +111,13 @@ class Tiles(NamedTuple):
 
         A tile with one contender is added from its sums, without a look at its positions.
         """
-        contends = _contenders(self.low, self.high, centres)
-        whole = np.flatnonzero(contends.sum(axis=1) == 1)
-        owners = contends[whole].argmax(axis=1)
-        offsets, weights = self.low[whole] - centres[owners] + self.mean[whole], self.n_points[whole]
-        sums = _sums(owners, weights, offsets, self.spread[whole] / weights + (offsets**2).sum(axis=1), len(centres))
-        positions, weights, labels, squared = self._search(centres, contends, fewest_contenders=2)
-        return sums + _sums(labels, weights, positions - centres.take(labels, axis=0), squared, len(centres))
+        rivals = _rivals(self.low, self.high, centres)
+        whole = np.flatnonzero(rivals.counts == 1)
+        owners, weights = rivals.met[rivals.firsts[whole]], self.n_points[whole]
+        north, east = (self.low.take(whole, axis=0) - centres.take(owners, axis=0) + self.mean.take(whole, axis=0)).T
+        sums = _sums(owners, weights, [north, east, self.spread[whole] / weights + (north**2 + east**2)], len(centres))
+        positions, weights, labels, squared = self._search(centres, rivals, np.flatnonzero(rivals.counts > 1))
+        return sums + _sums(labels, weights, [*(positions.T - centres.T.take(labels, axis=1)), squared], len(centres))
 
     @_allowing_overflow
     def draw(self, chosen: np.ndarray, n: int, salt: int) -> np.ndarray:
@@ -117,7 +127,8 @@ class Tiles(NamedTuple):
         so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
         """
         if len(chosen):
-            positions, weights, _, squared = self._search(chosen, _contenders(self.low, self.high, chosen))
+            rivals = _rivals(self.low, self.high, chosen)
+            positions, weights, _, squared = self._search(chosen, rivals, np.arange(len(self.low)))
             rates = weights * squared
         else:
             positions, rates = self.points()
@@ -131,16 +142,14 @@ class Tiles(NamedTuple):
         first = times <= np.partition(times, n - 1)[n - 1] if len(times) > n else slice(None)
         return np.column_stack([times[first], positions[running[first]]])
 
-    def _search(self, centres: np.ndarray, contends: np.ndarray, fewest_contenders: int = 1) -> tuple[np.ndarray, ...]:
-        """The ``points`` of the tiles with so many contenders, and what ``nearest`` gives for them."""
-        counts = contends.sum(axis=1)
-        tiles = np.argsort(-counts)[: np.count_nonzero(counts >= fewest_contenders)]
-        counts, met = counts[tiles], contends[tiles].nonzero()[1]
-        firsts, (positions, weights) = np.cumsum(counts) - counts, self.points(tiles)
+    def _search(self, centres: np.ndarray, rivals: _Rivals, tiles: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``points`` of some tiles, in any order of those, and what ``nearest`` gives for them."""
+        tiles = tiles[np.argsort(-rivals.counts[tiles])]
+        counts, firsts, (positions, weights) = rivals.counts[tiles], rivals.firsts[tiles], self.points(tiles)
         by_tile = positions.T.reshape(2, len(tiles), TILE_POINTS).swapaxes(0, 1)
         labels, least = np.zeros((len(tiles), TILE_POINTS), np.intp), np.full((len(tiles), TILE_POINTS), np.inf)
         for rank, n_tiles in enumerate(np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist()):
-            centre = met[firsts[:n_tiles] + rank]
+            centre = rivals.met[firsts[:n_tiles] + rank]
             squared = squared_distances(by_tile[:n_tiles], centres[centre].T[..., None])
             np.copyto(labels[:n_tiles], centre[:, None], where=squared < least[:n_tiles])
             np.minimum(least[:n_tiles], squared, out=least[:n_tiles])
@@ -214,8 +223,9 @@ def _tile_order(positions: np.ndarray) -> np.ndarray:
     return order
 
 
-def _sums(labels: np.ndarray, weights: np.ndarray, offsets: np.ndarray, squared: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, weights * each, k) for each in (1.0, *offsets.T, squared)])
+def _sums(labels: np.ndarray, weights: np.ndarray, amounts: list[np.ndarray], k: int) -> np.ndarray:
+    weights = weights.astype(float)
+    return np.column_stack([np.bincount(labels, weights * each, k) for each in (1.0, *amounts)])
 
 
 def _scan(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,9 +247,43 @@ def _scan(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _contenders(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per box and centre: false if the centre is further from the box than another is from all of the box."""
+    closest, furthest = _extremes(low.T[..., None], high.T[..., None], np.ascontiguousarray(centres.T))
+    return ~(closest > furthest.min(axis=1, keepdims=True))
+
+
+def _rivals(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> _Rivals:
+    """The ``_contenders`` of consecutive tiles. A tile is compared only with the contenders of its block."""
+    lows, highs = _in_blocks(low), _in_blocks(high)
+    block, met = _pairs(lows.min(axis=1).T, highs.max(axis=1).T, centres)
+    closest, furthest = _extremes(lows.take(block, axis=2), highs.take(block, axis=2), centres.T.take(met, axis=1))
+    reach = np.minimum.reduceat(furthest, np.flatnonzero(np.diff(block, prepend=-1)), axis=1)
+    place, pair = (~(closest > reach.take(block, axis=1))).nonzero()
+    counts = np.bincount(place * reach.shape[1] + block[pair], minlength=reach.size)
+    firsts, counts = (each.reshape(reach.shape).T.ravel()[: len(low)] for each in (np.cumsum(counts) - counts, counts))
+    return _Rivals(met[pair], firsts, counts)
+
+
+def _pairs(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each block beside each of its contenders, in order. Many blocks form larger blocks in turn."""
+    if len(low) <= BLOCK_TILES:
+        return _contenders(low, high, centres).nonzero()
+    rivals = _rivals(low, high, centres)
+    block = np.repeat(np.arange(len(low)), rivals.counts)
+    shifts = rivals.firsts + rivals.counts - np.cumsum(rivals.counts)
+    return block, rivals.met[np.arange(len(block)) + shifts[block]]
+
+
+def _in_blocks(corners: np.ndarray) -> np.ndarray:
+    """The tiles' corners by axis, place in the block, and block. The last tile fills up its block."""
+    tiles = np.arange(BLOCK_TILES)[:, None] + np.arange(0, len(corners), BLOCK_TILES)
+    return corners.T.take(tiles, axis=1, mode="clip")
+
+
+def _extremes(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest squared distance between boxes and centres. All three are given axis by axis."""
     closest = furthest = 0
     for axis in (0, 1):
-        below, above = low[:, axis, None] - centres[:, axis], centres[:, axis] - high[:, axis, None]
-        closest += np.maximum(below, above).clip(min=0) ** 2
+        below, above = low[axis] - centres[axis], centres[axis] - high[axis]
+        closest += np.maximum(np.maximum(below, above), 0) ** 2
         furthest += np.minimum(below, above) ** 2
-    return ~(closest > furthest.min(axis=1, keepdims=True))
+    return closest, furthest

@@ -52,3 +52,21 @@ def test_a_tile_meets_few_of_the_centres_and_with_only_one_its_points_are_not_re
     assert n_contenders.mean() < 2 and (n_contenders == 1).mean() > 0.5
     blanked = tiles._replace(latitude=np.where(n_contenders[:, None] == 1, np.nan, tiles.latitude))
     assert np.array_equal(blanked.tally(centres), tiles.tally(centres))
+
+
+def test_a_tile_is_compared_with_few_centres_and_loses_no_contender(monkeypatch):
+    def counted(*arguments):
+        closest, furthest = extremes(*arguments)
+        n_compared.append(closest.size)
+        return closest, furthest
+
+    random = np.random.default_rng(0)
+    (tiles,), centres = in_tiles(random.random((129_000, 2)), np.zeros(129_000, int)), random.random((120, 2))
+    low, high = tiles.low[:-3], tiles.high[:-3]
+    met, firsts, counts = planar._rivals(low, high, centres)[:3]
+    found = [met[first : first + count].tolist() for first, count in zip(firsts, counts, strict=True)]
+    assert found == [np.flatnonzero(row).tolist() for row in planar._contenders(low, high, centres)]
+    extremes, n_compared = planar._extremes, []
+    monkeypatch.setattr(planar, "_extremes", counted)
+    tiles.tally(centres)
+    assert sum(n_compared) < len(tiles.low) * len(centres) / 5
