@@ -201,7 +201,8 @@ def _draw_runs(places: PointTiles, runs: list[Run], entropy: list[int]) -> dict[
         leaders = defaultdict(lambda: np.empty((0, 3)))
         for tiles in portions:
             for run_no, chosen, n_draws, salt in runs_of[tiles.group_no]:
-                raced = np.vstack([leaders[run_no], tiles.draw(chosen, n_draws, salt)])
+                deadline = leaders[run_no][-1, 0] if len(leaders[run_no]) == n_draws else np.inf
+                raced = np.vstack([leaders[run_no], tiles.draw(chosen, n_draws, salt, deadline)])
                 leaders[run_no] = raced[np.lexsort(raced.T[::-1])[:n_draws]]
         for run_no, won in leaders.items():
             yield pa.record_batch([np.full(len(won), run_no), *won.T], names=names)

@@ -27,6 +27,8 @@ _POSITIONS_PER_STEP = 1_024
 _CENTRES_PER_STEP = 32
 # Any finite coordinate times this power of two has a finite square.
 _SHRINK = 2.0**-600
+# A bound on finishing times is widened by this factor, so that rounding cannot rule out a winner.
+_ROUNDING_MARGIN = 1 + 1e-9
 # The multipliers of the SplitMix64 hash.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -57,9 +59,9 @@ def _allowing_overflow(function: Callable) -> Callable:
     """Absurd coordinates give infinite distances, which need no warning."""
 
     @wraps(function)
-    def quiet(*arguments):
+    def quiet(*arguments, **named):
         with np.errstate(over="ignore", invalid="ignore"):
-            return function(*arguments)
+            return function(*arguments, **named)
 
     return quiet
 
@@ -86,6 +88,8 @@ class _Rivals(NamedTuple):
     met: np.ndarray
     firsts: np.ndarray
     counts: np.ndarray
+    reach: np.ndarray
+    """No position in a tile has a greater squared distance from its nearest centre."""
 
 
 class Tiles(NamedTuple):
@@ -120,25 +124,23 @@ class Tiles(NamedTuple):
         return sums + _sums(labels, weights, [*(positions.T - centres.T.take(labels, axis=1)), squared], len(centres))
 
     @_allowing_overflow
-    def draw(self, chosen: np.ndarray, n: int, salt: int) -> np.ndarray:
+    def draw(self, chosen: np.ndarray, n: int, salt: int, deadline: float = np.inf) -> np.ndarray:
         """The ``n`` winners of a race, as rows of finishing time, latitude and longitude.
 
         A position's time is exponential at the rate of its weight times its squared distance from those chosen before,
         so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
+        If ``n`` positions elsewhere have finished by a ``deadline``, the tiles that cannot meet it are not searched.
         """
         if len(chosen):
             rivals = _rivals(self.low, self.high, chosen)
-            positions, weights, _, squared = self._search(chosen, rivals, np.arange(len(self.low)))
+            least_wait = _wait(_luck(self.latitude, self.longitude, salt).max(axis=1))
+            is_late = least_wait > self.weights.max(axis=1) * rivals.reach * deadline * _ROUNDING_MARGIN
+            positions, weights, _, squared = self._search(chosen, rivals, np.flatnonzero(~is_late))
             rates = weights * squared
         else:
             positions, rates = self.points()
-        luck = np.full(len(positions), salt, np.uint64)
-        for coordinate in positions.T:
-            luck ^= coordinate.view(np.uint64)
-            for mixer in _MIXERS:
-                luck = (luck ^ (luck >> 30)) * mixer
         running = np.flatnonzero(rates > 0)
-        times = -np.log(((luck[running] >> 12) + 0.5) / 2**52) / rates[running]
+        times = _wait(_luck(*positions.T, salt)[running]) / rates[running]
         first = times <= np.partition(times, n - 1)[n - 1] if len(times) > n else slice(None)
         return np.column_stack([times[first], positions[running[first]]])
 
@@ -223,6 +225,21 @@ def _tile_order(positions: np.ndarray) -> np.ndarray:
     return order
 
 
+def _luck(latitude: np.ndarray, longitude: np.ndarray, salt: int) -> np.ndarray:
+    luck, shifted = np.full(latitude.shape, salt, np.uint64), np.empty(latitude.shape, np.uint64)
+    for coordinate in (latitude, longitude):
+        luck ^= coordinate.view(np.uint64)
+        for mixer in _MIXERS:
+            luck ^= np.right_shift(luck, 30, out=shifted)
+            luck *= mixer
+    return luck
+
+
+def _wait(luck: np.ndarray) -> np.ndarray:
+    """The finishing time at rate 1, which falls as luck rises."""
+    return -np.log(((luck >> 12) + 0.5) / 2**52)
+
+
 def _sums(labels: np.ndarray, weights: np.ndarray, amounts: list[np.ndarray], k: int) -> np.ndarray:
     weights = weights.astype(float)
     return np.column_stack([np.bincount(labels, weights * each, k) for each in (1.0, *amounts)])
@@ -260,7 +277,7 @@ def _rivals(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> _Rivals:
     place, pair = (~(closest > reach.take(block, axis=1))).nonzero()
     counts = np.bincount(place * reach.shape[1] + block[pair], minlength=reach.size)
     firsts, counts = (each.reshape(reach.shape).T.ravel()[: len(low)] for each in (np.cumsum(counts) - counts, counts))
-    return _Rivals(met[pair], firsts, counts)
+    return _Rivals(met[pair], firsts, counts, reach.T.ravel()[: len(low)])
 
 
 def _pairs(low: np.ndarray, high: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,3 +70,18 @@ def test_a_tile_is_compared_with_few_centres_and_loses_no_contender(monkeypatch)
     monkeypatch.setattr(planar, "_extremes", counted)
     tiles.tally(centres)
     assert sum(n_compared) < len(tiles.low) * len(centres) / 5
+
+
+def test_a_deadline_spares_most_tiles_the_search_and_loses_no_winner(monkeypatch):
+    def counted(self, centres, rivals, tiles):
+        n_searched.append(len(tiles))
+        return search(self, centres, rivals, tiles)
+
+    random = np.random.default_rng(0)
+    (tiles,), chosen = in_tiles(random.random((130_000, 2)), np.zeros(130_000, int)), random.random((30, 2))
+    winners = sorted(tiles.draw(chosen, 30, 7).tolist())
+    search, n_searched = planar.Tiles._search, []
+    monkeypatch.setattr(planar.Tiles, "_search", counted)
+    assert sorted(tiles.draw(chosen, 30, 7, deadline=winners[-1][0]).tolist()) == winners
+    assert n_searched[0] < len(tiles.low) / 10
+    assert tiles.draw(chosen, 30, 7, deadline=0.0).shape == (0, 3)
