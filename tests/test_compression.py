@@ -9,6 +9,7 @@ import pytest
 
 from depotlens import DocumentStore, Shop
 from depotlens.operators.frames import materialize
+from depotlens.plans import storage
 from depotlens.sources import compression, scratch
 from depotlens.sources.csv_files import read_csv, write_csv
 from tests.compare import rows_of
@@ -53,3 +54,12 @@ def test_cleaned_and_intermediate_tables_are_stored_with_zstandard(spark, worked
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
     materialize(Shop.from_parquet(spark, worked_dir).store_cleaned(str(tmp_path / "cleaned")).orders, compact=True)
     assert codecs_in(tmp_path / "cleaned") == codecs_in(tmp_path / "scratch") == {"ZSTD"}
+
+
+def test_published_documents_are_the_same_gzipped_or_plain_on_request(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(compression, "LARGEST_PLAIN_BYTES", 0)
+    packed = storage.publish_documents(spark, hostile_dir, str(tmp_path / "packed"))
+    plain = storage.publish_documents(spark, hostile_dir, str(tmp_path / "plain"), options={"compression": "none"})
+    assert {path.suffix for path in tmp_path.glob("packed/*/part-*")} == {".gz"}
+    assert {path.suffix for path in tmp_path.glob("plain/*/part-*")} == {".json"}
+    assert rows_of(packed) == rows_of(plain)
