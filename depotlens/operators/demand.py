@@ -149,7 +149,18 @@ def stock_lists(demand: DataFrame, cluster: str, n: int) -> DataFrame:
 
 
 def _cohort_orders(cohorts: Cohorts) -> DataFrame:
-    return cohorts.label(cohorts.shop.orders).groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
+    orders = cohorts.shop.orders.where(F.col("order_id").isNotNull())
+    if _hot_order_ids(cohorts.shop):
+        labelled = cohorts.label(orders)
+    else:
+        # One shuffle serves both this count and the join with the items.
+        labelled = cohorts.label(orders.select("order_id", "customer_id")).repartition("order_id")
+    return labelled.groupBy("order_id", "cohort").agg(F.count("*").alias("n_versions"))
+
+
+def _hot_order_ids(shop: Shop) -> list:
+    hot = find_hot_keys(shop.census("orders"), "order_id", even_if_small=True)
+    return [order_id for order_id in hot if order_id is not None]
 
 
 def _reach(members: DataFrame, cluster: str) -> DataFrame:
@@ -158,8 +169,7 @@ def _reach(members: DataFrame, cluster: str) -> DataFrame:
 
 def _pool_hot_orders(shop: Shop, orders: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The orders with one row for each hot id and, if there is any, the rows that each such ``pool`` stands for."""
-    hot = find_hot_keys(shop.census("orders"), "order_id", even_if_small=True)
-    hot_ids = [order_id for order_id in hot if order_id is not None]
+    hot_ids = _hot_order_ids(shop)
     if not hot_ids:
         return orders, None
     is_hot, pool = F.col("order_id").isin(hot_ids), F.concat(F.lit(_POOL), "order_id")

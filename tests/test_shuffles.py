@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from depotlens import Catalog, Shop
 from depotlens.operators.cohorts import Cohorts
+from depotlens.operators.demand import Purchases
 from depotlens.operators.frames import materialize
 from depotlens.session import temporary_settings
 from depotlens.sources.export_lines import ExportFiles
@@ -55,3 +56,9 @@ def test_a_new_position_in_a_busy_zip_leaves_its_other_positions_where_they_are(
 def test_cohorts_shuffle_the_addresses_once(spark):
     shop = clean_shop(spark)
     assert N_ROWS <= shuffled_rows(spark, lambda: Cohorts(shop)) < N_ROWS + 100
+
+
+def test_orders_are_shuffled_once_to_their_customers_and_once_to_their_items(spark):
+    purchases = Purchases(clean_shop(spark))
+    assert purchases.cohorts
+    assert 4 * N_ROWS <= shuffled_rows(spark, purchases.count_items) < 4 * N_ROWS + 100
