@@ -62,6 +62,11 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _stored(build(), path)
 
 
+def materialize_sorted(frame: DataFrame, *order: str) -> DataFrame:
+    """``materialize`` a frame in an order. A sort alone would compute it twice, the first time to choose its ranges."""
+    return materialize_result(frame.sparkSession, lambda: materialize(frame).orderBy(*order))
+
+
 def _stored(frame: DataFrame, path: str, compact: bool = False) -> DataFrame:
     (compact_writer(frame) if compact else frame.write).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

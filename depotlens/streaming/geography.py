@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from depotlens.functions.geometry import mean_position, squared_distance_to_centre
 from depotlens.functions.sizing import DEFAULT_POLICY, SitePolicy
 from depotlens.operators.cleaning import distinct_rows, with_numbers, with_zip
-from depotlens.operators.frames import materialize, union_all, with_figures
+from depotlens.operators.frames import materialize, materialize_sorted, union_all, with_figures
 from depotlens.operators.geocoding import COORDINATES, in_a_region, positions, region_areas
 from depotlens.operators.joins import StaticLookup, join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_centres
@@ -92,7 +92,7 @@ def keep_cluster_centres(
     each sector and ring of each cluster. Earlier customers are never read again, yet the first arrivals cannot trap
     the centres where they were.
     """
-    recorded = materialize(positions(shop).drop("region").orderBy("zip", "latitude", "longitude"))
+    recorded = materialize_sorted(positions(shop).drop("region"), "zip", "latitude", "longitude")
 
     def absorb(memory: DataFrame, addresses: DataFrame) -> DataFrame:
         arrived = points_of(addresses, recorded)

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
+
 from depotlens import Catalog, Shop
 from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.demand import Purchases
-from depotlens.operators.frames import materialize
+from depotlens.operators.frames import materialize, materialize_sorted
 from depotlens.session import temporary_settings
 from depotlens.sources.export_lines import ExportFiles
 from tests import made_up
@@ -62,3 +64,16 @@ def test_orders_are_shuffled_once_to_their_customers_and_once_to_their_items(spa
     purchases = Purchases(clean_shop(spark))
     assert purchases.cohorts
     assert 4 * N_ROWS <= shuffled_rows(spark, purchases.count_items) < 4 * N_ROWS + 100
+
+
+def test_a_table_that_is_stored_in_order_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    stored = materialize_sorted(spark.range(99, -1, -1).mapInArrow(counted, "id long"), "id")
+    ids = [value for path in sorted(stored.inputFiles()) for value in pq.read_table(path)["id"].to_pylist()]
+    assert ids == list(range(100)) and n_computed.value == 100
