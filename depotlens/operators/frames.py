@@ -76,7 +76,7 @@ def store_bucketed(frame: DataFrame, *keys: str) -> DataFrame:
     """Like ``materialize``, in buckets by some keys, so that a join on them shuffles only its other side."""
     spark, name = frame.sparkSession, f"depotlens_{uuid.uuid4().hex}"
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer = compact_writer(frame.repartition(n_buckets, *keys)).bucketBy(n_buckets, *keys)
     writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
     stored = spark.table(name)
     # The frame keeps the layout, and the files of an external table stay, so the catalog can forget it at once.

@@ -74,7 +74,7 @@ class StaticLookup:
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self._key, table = key, materialize(table)
+        self._key, table = key, materialize(table, compact=True)
         self._is_small = fits_in_broadcast(table)
         self._table = table if self._is_small else store_bucketed(table, key)
 

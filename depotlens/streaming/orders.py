@@ -84,7 +84,8 @@ def keep_region_top_products(
 
     def gains(batch: DataFrame, _: int) -> DataFrame:
         lines = cohort_of.join(batch, census=batch)
-        bought = materialize(lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items")))
+        counted = lines.groupBy("cohort", "product_id").agg(F.sum("n_versions").alias("n_items"))
+        bought = materialize(counted, compact=True)
         weight = F.sum(F.col("n_items") * F.col("weight_each"))
         return reach.join(bought, census=bought).groupBy("region", "product_id").agg(weight.alias("weight"))
 

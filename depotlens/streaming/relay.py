@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from depotlens.operators.frames import compact_writer
 from depotlens.sources import files
 
 _POLL_SECONDS = 0.2
@@ -33,7 +34,7 @@ class Relay:
     def put(self, batch_id: int, rows: DataFrame) -> None:
         """Hand on a batch that the relay does not have yet."""
         draft = files.child(self._drafts, uuid.uuid4().hex)
-        rows.write.parquet(draft)
+        compact_writer(rows).parquet(draft)
         files.rename(self._spark, draft, self._path(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:

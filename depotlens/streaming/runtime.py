@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from depotlens.operators.frames import literal_frame
+from depotlens.operators.frames import compact_writer, literal_frame
 from depotlens.session import temporary_settings
 from depotlens.sources import files
 from depotlens.sources.layers import LayeredTable
@@ -154,7 +154,7 @@ class Destination:
             # the caller's session, because the query's own has no adaptive execution.
             with scratch_scope(spark):
                 stored = new_folder(spark, "batch")
-                batch.write.parquet(stored)
+                compact_writer(batch).parquet(stored)
                 handle(spark.read.schema(batch.schema).parquet(stored), batch_id)
 
         return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(handle_once))

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from depotlens import DocumentStore, Shop
-from depotlens.operators.frames import materialize
+from depotlens.operators.frames import materialize, store_bucketed
 from depotlens.plans import storage
 from depotlens.sources import compression, scratch
 from depotlens.sources.csv_files import read_csv, write_csv
+from depotlens.streaming.relay import Relay
 from tests.compare import rows_of
 
 N_LARGE = 1_100_000
@@ -63,3 +64,11 @@ def test_published_documents_are_the_same_gzipped_or_plain_on_request(spark, hos
     assert {path.suffix for path in tmp_path.glob("packed/*/part-*")} == {".gz"}
     assert {path.suffix for path in tmp_path.glob("plain/*/part-*")} == {".json"}
     assert rows_of(packed) == rows_of(plain)
+
+
+def test_a_streams_lookups_and_relays_are_stored_with_zstandard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    relay = Relay(spark, str(tmp_path / "relay"), "id long")
+    relay.put(0, store_bucketed(spark.range(3), "id"))
+    assert codecs_in(tmp_path / "relay") == codecs_in(tmp_path / "scratch") == {"ZSTD"}
+    assert rows_of(relay.read()) == [(0,), (1,), (2,)]
