@@ -19,7 +19,7 @@ from depotlens.operators.joins import join_lookup
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, choose_cluster_count, fit_centres
 from depotlens.operators.nearest import with_nearest_site
 from depotlens.operators.point_tiles import PointTiles
-from depotlens.operators.splitting import describe_parts, divide
+from depotlens.operators.splitting import divide, divided_areas, parts_of_areas
 from depotlens.shop import Shop
 from depotlens.sources.results import deliver
 
@@ -51,7 +51,7 @@ class Allocation:
     def sites(self) -> DataFrame:
         """The placed and sized sites. A whole cluster's lies at its untrimmed mean, a part's at that part's mean."""
         key, active = self.clusters.key, self.clusters.active
-        parts = describe_parts(self.clusters, self.divided_points).join(active.select(key, "located_customers"), key)
+        parts = parts_of_areas(self.clusters, self._divided_areas).join(active.select(key, "located_customers"), key)
         sites = active.where("NOT needs_split").unionByName(parts, allowMissingColumns=True)
         return materialize_summary(sites.select(key, "sub_cluster", self._warehouse_id(), *self._site_columns()))
 
@@ -96,7 +96,9 @@ class Allocation:
         clusters, key = self.clusters, self.clusters.key
         decisions = clusters.active.select(key, "needs_split")
         points = join_lookup(clusters.marked_points, decisions, key, "left", census=clusters.points)
-        own = union_all([points.where("NOT (is_outlier OR needs_split)"), self.divided_points])
+        kept = clusters.zip_parts.where("is_kept").select(key, "zip", F.col("n_kept").alias("n_points"))
+        whole = join_lookup(kept, decisions.where("NOT needs_split"), key, census=clusters.points)
+        own = union_all([whole, self._divided_areas])
         others = with_nearest_site(points.where("is_outlier OR needs_split IS NULL"), self.sites, "warehouse_id")
         served = union_all([own.select(self._warehouse_id(), "zip", "n_points"), others])
         areas = served.groupBy("warehouse_id", "zip").agg(F.sum("n_points").alias("n_points"))
@@ -112,6 +114,10 @@ class Allocation:
             sizes = sizes.first()
             logger.info("proposed %d small, %d medium and %d large sites", sizes.n_small, sizes.n_medium, sizes.n_large)
 
+    @cached_property
+    def _divided_areas(self) -> DataFrame:
+        return divided_areas(self.clusters, self.divided_points)
+
     def _stocked(self, place_sites: Callable[[], DataFrame]) -> DataFrame:
         clusters, key, spark = self.clusters, self.clusters.key, self.clusters.shop.spark
         concurrently(spark, clusters.purchases.count_items, lambda: clusters.zip_parts)
@@ -155,12 +161,13 @@ def allocate(
     """Cluster all customer points by k-means, into an automatic number of clusters unless one is given.
 
     The items that customers bought are counted during the fit. A caller who will not ask for the stocked
-    ``warehouses`` saves that work by switching ``prepare_stock`` off, which changes no result.
+    ``warehouses`` saves that work by switching ``prepare_stock`` off, which changes no result. Then only the buyers
+    are found during the fit.
 
     Raises ``CoverageError`` if no customer has coordinates or no delivered order line has a cluster.
     """
     points = materialize(weighted_points(shop).drop("region"))
-    tiles = PointTiles.of(points)
+    tiles = PointTiles.of(points, census=points)
     k = choose_cluster_count(tiles, n_clusters)
     purchases = Purchases(shop)
 
@@ -168,7 +175,7 @@ def allocate(
         labelled = with_nearest_site(points, fit_centres(tiles, k, settings), "cluster_id")
         return Clusters(shop, labelled, "cluster_id", policy, purchases)
 
-    clusters = concurrently(shop.spark, fit, purchases.count_items)[0] if prepare_stock else fit()
+    clusters, _ = concurrently(shop.spark, fit, purchases.count_items if prepare_stock else purchases.find_buyers)
     if clusters.active.isEmpty():
         raise CoverageError("no delivered order line belongs to a customer with coordinates")
     return Allocation(clusters, k, settings)

@@ -81,7 +81,7 @@ class Clusters:
 
     @cached_property
     def zip_parts(self) -> DataFrame:
-        """Per ``zip`` and cluster: ``n_positions`` and their mean, ``n_outliers``, and if any point ``is_kept``."""
+        """Per ``zip`` and cluster: ``n_positions``, their mean, ``n_outliers``, ``n_kept`` and if any ``is_kept``."""
         is_outlier = F.col("is_outlier")
         return materialize(
             self.marked_points.groupBy("zip", self.key).agg(
@@ -89,6 +89,7 @@ class Clusters:
                 F.avg("latitude").alias("latitude"),
                 F.avg("longitude").alias("longitude"),
                 total(F.when(is_outlier, F.col("n_points"))).alias("n_outliers"),
+                total(F.when(~is_outlier, F.col("n_points"))).alias("n_kept"),
                 F.bool_or(~is_outlier).alias("is_kept"),
             )
         )

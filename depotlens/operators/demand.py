@@ -40,7 +40,10 @@ def counted_lines(shop: Shop, orders: DataFrame, key: str) -> DataFrame:
 
 def buyers(shop: Shop) -> DataFrame:
     """The distinct ``customer_id`` of delivered orders that have an item."""
-    orders = shop.with_repeats("orders").select("order_id", "customer_id").dropna().distinct()
+    orders = shop.with_repeats("orders").select("order_id", "customer_id").dropna()
+    if find_hot_keys(shop.census("orders"), "order_id").keys() - {None}:
+        # Salting cannot part the identical rows of a hot order.
+        orders = orders.distinct()
     filled = shop.with_repeats("order_items").select("order_id").distinct()
     bought = join_lookup(orders, filled, "order_id", "left_semi", census=shop.census("orders"))
     return bought.select("customer_id").distinct()
@@ -71,6 +74,7 @@ class Purchases:
         self._shop = shop
         self._bought: DataFrame | None = None
         self._pools: DataFrame | None = None
+        self._buying: DataFrame | None = None
 
     @cached_property
     def cohorts(self) -> Cohorts:
@@ -84,8 +88,15 @@ class Purchases:
             self._pools = None if pools is None else materialize(pools)
             self._bought = materialize(_bought(self._shop, orders, product_listings(self._shop)), compact=True)
 
+    def find_buyers(self) -> None:
+        """Store the ``buying_cohorts``, unless that is done. It takes less work than counting their items."""
+        if self._buying is None:
+            self._buying = materialize(self.buying_cohorts(), compact=True)
+
     def buying_cohorts(self) -> DataFrame:
-        """Each ``cohort`` that has a line. Once the items are counted, that takes no further look at the orders."""
+        """Each ``cohort`` that has a line. Once buyers are found or items counted, that takes no look at the orders."""
+        if self._buying is not None:
+            return self._buying
         if self._bought is None:
             return self.cohorts.label(buyers(self._shop)).select("cohort").distinct()
         counted = self._bought.select("cohort")

@@ -48,11 +48,16 @@ def materialize(frame: DataFrame, *, compact: bool = False) -> DataFrame:
     return _stored(frame, new_folder(frame.sparkSession, "table"), compact)
 
 
-def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` a frame, and take some aggregates of its rows while they are written, without another scan."""
+def materialize_measured(
+    frame: DataFrame, options: Mapping[str, str] | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a frame, and take some aggregates of its rows while they are written, without another scan.
+
+    The ``options`` go to the Parquet writer.
+    """
     observation = Observation()
-    stored = materialize(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    observed = frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    return _stored(observed, new_folder(frame.sparkSession, "table"), **(options or {})), observation.get
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -67,8 +72,8 @@ def materialize_sorted(frame: DataFrame, *order: str) -> DataFrame:
     return materialize_result(frame.sparkSession, lambda: materialize(frame).orderBy(*order))
 
 
-def _stored(frame: DataFrame, path: str, compact: bool = False) -> DataFrame:
-    (compact_writer(frame) if compact else frame.write).parquet(path)
+def _stored(frame: DataFrame, path: str, compact: bool = False, **options: str) -> DataFrame:
+    (compact_writer(frame) if compact else frame.write).options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

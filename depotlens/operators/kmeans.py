@@ -113,7 +113,8 @@ def fit_groups(
     for block in in_blocks(groups, block_size):
         numbered = [(group, number) for number, (group,) in enumerate(block)]
         numbers = literal_frame(spark, numbered, StructType([key]).add("group_no", "integer"))
-        fitted = _best(settle_starts(points.join(F.broadcast(numbers), key.name), len(block), [k], settings))
+        tiles = PointTiles.of(points.join(F.broadcast(numbers), key.name), census=points)
+        fitted = _best(settle_starts(tiles, len(block), [k], settings))
         rows = [(*block[run.group_no], *centre) for run in fitted for centre in run.numbered_centres()]
         latest = literal_frame(spark, rows, schema)
         found = latest if found is None else materialize(union_all([found, latest]))

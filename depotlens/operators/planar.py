@@ -7,6 +7,7 @@ package and travels with the tasks, so executors need only NumPy and PyArrow.
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,9 @@ TILES_PER_STEP = 2_048
 BLOCK_TILES = 16
 # A tile's box, its mean position as seen from the south-west corner, and its summed squared distances from that mean.
 _FIGURES = ("south", "west", "north", "east", "mean_north", "mean_east", "spread")
-TILE_COLUMNS = "group_no bigint, n_points bigint, points binary, " + ", ".join(f"{name} double" for name in _FIGURES)
+TILE_COLUMNS = ", ".join(
+    ["group_no bigint, n_points bigint, places binary, weights binary", *(f"{name} double" for name in _FIGURES)]
+)
 _POSITIONS_PER_STEP = 1_024
 _CENTRES_PER_STEP = 32
 # Any finite coordinate times this power of two has a finite square.
@@ -131,14 +134,15 @@ class Tiles(NamedTuple):
         so the earliest are a sample with those odds. Luck is a hash of the position, and the same in any task.
         If ``n`` positions elsewhere have finished by a ``deadline``, the tiles that cannot meet it are not searched.
         """
+        least_wait = _wait(_luck(self.latitude, self.longitude, salt).max(axis=1))
         if len(chosen):
             rivals = _rivals(self.low, self.high, chosen)
-            least_wait = _wait(_luck(self.latitude, self.longitude, salt).max(axis=1))
             is_late = least_wait > self.weights.max(axis=1) * rivals.reach * deadline * _ROUNDING_MARGIN
             positions, weights, _, squared = self._search(chosen, rivals, np.flatnonzero(~is_late))
             rates = weights * squared
         else:
-            positions, rates = self.points()
+            is_late = least_wait > self.weights.max(axis=1) * deadline * _ROUNDING_MARGIN
+            positions, rates = self.points(np.flatnonzero(~is_late))
         running = np.flatnonzero(rates > 0)
         times = _wait(_luck(*positions.T, salt)[running]) / rates[running]
         first = times <= np.partition(times, n - 1)[n - 1] if len(times) > n else slice(None)
@@ -179,11 +183,12 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Tiles]:
     for batch in batches:
         for first in range(0, len(batch), TILES_PER_STEP):
             for rows in _by_group(batch.slice(first, TILES_PER_STEP)):
-                points = np.frombuffer(b"".join(rows["points"].to_pylist())).reshape(len(rows), 3, TILE_POINTS)
+                (places,) = _byte_rows(rows["places"])
+                narrow = [run.view(f"i{run.shape[1] // TILE_POINTS}") for run in _byte_rows(rows["weights"])]
                 figures = np.column_stack([rows[name].to_numpy() for name in _FIGURES])
-                weights = points[:, 2].view(np.int64), rows["n_points"].to_numpy()
+                weights = np.vstack(narrow, dtype=np.int64), rows["n_points"].to_numpy()
                 boxes = figures[:, :2], figures[:, 2:4], figures[:, 4:6], figures[:, 6]
-                yield Tiles(rows["group_no"][0].as_py(), points[:, 0], points[:, 1], *weights, *boxes)
+                yield Tiles(rows["group_no"][0].as_py(), *np.hsplit(places.view(np.float64), 2), *weights, *boxes)
 
 
 def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +199,21 @@ def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_group(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    starts = np.flatnonzero(np.diff(rows["group_no"].to_numpy(), prepend=-1)).tolist()
-    return [rows[start:stop] for start, stop in zip(starts, [*starts[1:], len(rows)], strict=False)]
+    return [rows[start:stop] for start, stop in _runs(rows["group_no"].to_numpy())]
+
+
+def _runs(numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each stretch of equal numbers, none of them negative, starts and stops."""
+    return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(numbers)])
+
+
+def _byte_rows(values: pa.Array) -> list[np.ndarray]:
+    """Binary values as rows of bytes, without a copy: an array for each stretch of values of one length."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    content, lengths = np.frombuffer(content, np.uint8), np.diff(offsets)
+    return [content[offsets[start] : offsets[stop]].reshape(stop - start, -1) for start, stop in _runs(lengths)]
 
 
 @_allowing_overflow
@@ -208,8 +226,10 @@ def _packed(points: pa.RecordBatch) -> pa.RecordBatch:
     mean = ((places - low) * (weights / n_points)).sum(axis=2, keepdims=True)
     spread = np.sum(weights * (places - low - mean) ** 2, axis=(1, 2), where=weights > 0)
     figures = [*low[..., 0].T, *places.max(axis=2).T, *mean[..., 0].T, spread]
-    packed = [tile.tobytes() for tile in np.hstack([places, weights.view(np.float64)])]
-    columns = {"group_no": points["group_no"][: len(packed)], "n_points": n_points.ravel(), "points": packed}
+    # Every pass reads the weights, so they take the narrowest signed type that holds them all.
+    narrow = weights.astype(np.min_scalar_type(-1 - np.abs(weights).max()))
+    packed = {"places": [tile.tobytes() for tile in places], "weights": [tile.tobytes() for tile in narrow]}
+    columns = {"group_no": points["group_no"][: len(places)], "n_points": n_points.ravel(), **packed}
     return pa.record_batch(columns | dict(zip(_FIGURES, figures, strict=True)))
 
 

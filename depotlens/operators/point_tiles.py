@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,10 +13,15 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.statistics import total
 from depotlens.operators import planar
-from depotlens.operators.frames import materialize_measured
+from depotlens.operators.frames import estimated_bytes, materialize_measured
 
 # If all tasks of a pass together give no more rows than this, they skip the shuffle that would combine them.
 MOST_GATHERED_ROWS = 200_000
+# A range of positions becomes one file, and one task of every pass. It stands for between so many bytes of the census.
+LEAST_RANGE_BYTES = 1024**2
+MOST_RANGE_BYTES = 96 * 1024**2
+# Packed coordinates neither repeat nor shrink, and every pass would have to decompress them.
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -29,16 +35,25 @@ class PointTiles:
     n_points: int
 
     @classmethod
-    def of(cls, points: DataFrame | PointTiles) -> PointTiles:
-        """Store rows of ``latitude``, ``longitude``, ``n_points`` and an optional ``group_no``, a row per position."""
+    def of(cls, points: DataFrame | PointTiles, census: DataFrame | None = None) -> PointTiles:
+        """Store rows of ``latitude``, ``longitude``, ``n_points`` and an optional ``group_no``, a row per position.
+
+        Given a ``census``, the stored table that the points come from, all cores get equal shares of the tiles.
+        That affects only the balance of the work, never the result.
+        """
         if isinstance(points, cls):
             return points
         group_no = (F.col("group_no") if "group_no" in points.columns else F.lit(0)).cast("bigint").alias("group_no")
         places = points.groupBy(group_no, "latitude", "longitude").agg(F.sum("n_points").alias("n_points"))
         order = ["group_no", "latitude", "longitude"]
-        ranges = places.repartitionByRange(*order).sortWithinPartitions(*order)
-        tiles = ranges.mapInArrow(planar.pack, planar.TILE_COLUMNS)
-        table, measured = materialize_measured(tiles, n_points=total("n_points"))
+        if census is None:
+            ranges = places.repartitionByRange(*order)
+        else:
+            ranges = places.repartitionByRange(_range_count(census), *order)
+        # Spark sorts by radix if the key is a single number. This one rises with the group, then with the latitude.
+        northward = ranges.sortWithinPartitions(F.expr("4 * group_no + latitude / (90 + abs(latitude))"))
+        tiles = northward.mapInArrow(planar.pack, planar.TILE_COLUMNS)
+        table, measured = materialize_measured(tiles, _PLAIN, n_points=total("n_points"))
         return cls(table, measured["n_points"])
 
     def points(self) -> DataFrame:
@@ -64,3 +79,11 @@ class PointTiles:
     @cached_property
     def _n_tasks(self) -> int:
         return self.table.rdd.getNumPartitions()
+
+
+def _range_count(census: DataFrame) -> int:
+    """Whole waves of tasks, since a few tasks left over would make every pass wait for one more wave."""
+    spark, size = census.sparkSession, max(estimated_bytes(census), 1)
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = min(size, max(cores, partitions) * MOST_RANGE_BYTES)
+    return min(math.ceil(size / LEAST_RANGE_BYTES), cores * math.ceil(size / (cores * MOST_RANGE_BYTES)))

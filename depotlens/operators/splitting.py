@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.geometry import mean_position
 from depotlens.operators.clusters import Clusters
 from depotlens.operators.frames import materialize
 from depotlens.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_cost, fit_groups
 from depotlens.operators.nearest import with_nearest_site_in_group
 
+_AXES = ("latitude", "longitude")
+
 
 def divide(clusters: Clusters, dense: DataFrame, settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The kept points of the clusters named in ``dense``, each with its ``sub_cluster`` and that one's centre."""
@@ -20,8 +21,24 @@ def divide(clusters: Clusters, dense: DataFrame, settings: KMeansSettings = DEFA
 
 def describe_parts(clusters: Clusters, divided: DataFrame) -> DataFrame:
     """Per part of a ``divide``: its centre, its points' weight, mean and ``sse``, and its ``customer_count``."""
+    return parts_of_areas(clusters, divided_areas(clusters, divided))
+
+
+def divided_areas(clusters: Clusters, divided: DataFrame) -> DataFrame:
+    """Per ``zip`` and part of a ``divide``: the sums over its points. They are stored, so the points are read once."""
+    moments = [F.sum(F.col(axis) * F.col("n_points")).alias(f"{axis}_sum") for axis in _AXES]
+    areas = divided.groupBy("zip", clusters.key, "sub_cluster", "centre_lat", "centre_lng")
+    return materialize(areas.agg(F.sum("n_points").alias("n_points"), *moments, cluster_cost().alias("sse")))
+
+
+def parts_of_areas(clusters: Clusters, areas: DataFrame) -> DataFrame:
+    """What ``describe_parts`` gives, from the ``divided_areas``."""
     keys = [clusters.key, "sub_cluster"]
-    parts = divided.groupBy(*keys, "centre_lat", "centre_lng").agg(*mean_position(), cluster_cost().alias("sse"))
-    residents = clusters.cohorts.in_areas(divided.select("zip", *keys).distinct()).drop("zip").distinct()
+    parts = areas.groupBy(*keys, "centre_lat", "centre_lng").agg(
+        F.sum("n_points").alias("n_points"),
+        *[F.try_divide(F.sum(f"{axis}_sum"), F.sum("n_points")).alias(axis) for axis in _AXES],
+        F.sum("sse").alias("sse"),
+    )
+    residents = clusters.cohorts.in_areas(areas.select("zip", *keys)).drop("zip").distinct()
     customers = residents.groupBy(*keys).agg(F.sum("n_customers").alias("customer_count"))
     return parts.join(customers, keys, "left").fillna({"customer_count": 0})

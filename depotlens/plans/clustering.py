@@ -126,4 +126,5 @@ def warehouse_catchments(spark: SparkSession, data_dir: str, n_clusters: int | N
 
 
 def _stored_points(spark: SparkSession, data_dir: str) -> PointTiles:
-    return PointTiles.of(weighted_points(Shop.from_parquet(spark, data_dir)))
+    shop = Shop.from_parquet(spark, data_dir)
+    return PointTiles.of(weighted_points(shop), census=shop.raw("geolocation"))

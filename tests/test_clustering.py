@@ -1,6 +1,7 @@
 """K-means and the allocation built on it, against brute force over the listed points."""
 
 import logging
+import re
 from collections import Counter
 from fractions import Fraction
 from unittest.mock import Mock
@@ -11,7 +12,7 @@ import pytest
 
 from depotlens import ConvergenceError, CoverageError, KMeansSettings, Shop, allocate
 from depotlens.operators import joins, kmeans, point_tiles
-from depotlens.operators.frames import literal_frame
+from depotlens.operators.frames import estimated_bytes, literal_frame, materialize
 from depotlens.operators.point_tiles import PointTiles
 from depotlens.plans import clustering
 from depotlens.plans.demand_sql import DELIVERED_ORDER_LINES
@@ -95,6 +96,16 @@ class TestFit:
         monkeypatch.setattr(point_tiles, "MOST_GATHERED_ROWS", 0)
         assert_same_rows(rows_of(kmeans.fit_centres(tiles, 3, KMeansSettings(starts=2))), gathered)
 
+    @pytest.mark.parametrize(("share_of_range", "n_waves"), [(0.5, 1), (1.1, 2)])
+    def test_stored_points_fill_whole_waves_of_tasks(self, spark, monkeypatch, share_of_range, n_waves):
+        positions, cores = np.random.default_rng(5).normal(size=(9_000, 2)), spark.sparkContext.defaultParallelism
+        points = materialize(as_points(spark, positions, np.arange(9_000) + 1))
+        monkeypatch.setattr(point_tiles, "LEAST_RANGE_BYTES", 1)
+        monkeypatch.setattr(point_tiles, "MOST_RANGE_BYTES", estimated_bytes(points) / cores / share_of_range)
+        tiles = PointTiles.of(points, census=points)
+        assert len(tiles.table.inputFiles()) == n_waves * cores
+        assert rows_of(tiles.points()) == rows_of(points)
+
     def test_a_fit_that_does_not_come_to_rest_fails(self, spark):
         points = as_points(spark, np.random.default_rng(2).uniform(0, 99, (3000, 2)), np.ones(3000, int))
         with pytest.raises(ConvergenceError, match="still moving after 1 passes"):
@@ -272,6 +283,12 @@ class TestAllocation:
         assert areas.n_points.sum().to_dict() == brute_force.all_points(sample_dir).groupby("zip").size().to_dict()
         assert set(areas.is_primary.sum()) == {1}
 
+    def test_catchments_look_at_single_points_only_to_reroute_them(self, spark, worked_dir):
+        catchments = clustering.warehouse_catchments(spark, worked_dir, n_clusters=1)
+        assert rows_of(catchments.groupBy().sum("n_points")) == [(5,)]
+        plan = catchments._jdf.queryExecution().sparkPlan().toString()
+        assert len(re.findall(r"FileScan parquet \S*latitude#", plan)) == 1
+
     def test_without_a_located_order_line_it_fails(self, spark, tmp_path):
         data_dir = made_up.write_export(tmp_path, **made_up.WORKED_TABLES | {"order_items": [("o4", 1), ("o7", 1)]})
         with pytest.raises(CoverageError, match="no delivered order line"):

@@ -85,3 +85,27 @@ def test_a_deadline_spares_most_tiles_the_search_and_loses_no_winner(monkeypatch
     assert sorted(tiles.draw(chosen, 30, 7, deadline=winners[-1][0]).tolist()) == winners
     assert n_searched[0] < len(tiles.low) / 10
     assert tiles.draw(chosen, 30, 7, deadline=0.0).shape == (0, 3)
+
+
+def test_a_deadline_also_spares_most_tiles_in_the_first_draw(monkeypatch):
+    def counted(self, tiles=slice(None)):
+        n_read.append(len(self.low[tiles]))
+        return points(self, tiles)
+
+    (tiles,), nobody = in_tiles(np.random.default_rng(0).random((64_000, 2)), np.zeros(64_000, int)), np.empty((0, 2))
+    winners = sorted(tiles.draw(nobody, 30, 7).tolist())
+    points, n_read = planar.Tiles.points, []
+    monkeypatch.setattr(planar.Tiles, "points", counted)
+    assert sorted(tiles.draw(nobody, 30, 7, deadline=winners[-1][0]).tolist()) == winners
+    assert n_read[0] < len(tiles.low) / 10
+
+
+def test_light_weights_take_little_room_and_come_back_exactly_beside_heavy_ones():
+    def packed(weight):
+        columns = {"group_no": [0] * 640, "latitude": np.arange(640.0), "longitude": np.ones(640)}
+        return next(planar.pack([pa.record_batch(columns | {"n_points": [weight] * 640})]))
+
+    weights = [127, 128, 2**15, 2**31 - 1, 2**31, 2**50 + 1, 1]
+    assert packed(127).nbytes < 19 * 640
+    (listed,) = planar.listed([pa.concat_batches([packed(weight) for weight in weights]).slice(1)])
+    assert listed["n_points"].to_pylist() == np.repeat(weights, 640)[planar.TILE_POINTS :].tolist()

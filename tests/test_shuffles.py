@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from depotlens import Catalog, Shop
 from depotlens.operators.cohorts import Cohorts
-from depotlens.operators.demand import Purchases
+from depotlens.operators.demand import Purchases, buyers
 from depotlens.operators.frames import materialize, materialize_sorted
 from depotlens.session import temporary_settings
 from depotlens.sources.export_lines import ExportFiles
@@ -66,6 +66,12 @@ def test_orders_are_shuffled_once_to_their_customers_and_once_to_their_items(spa
     assert 4 * N_ROWS <= shuffled_rows(spark, purchases.count_items) < 4 * N_ROWS + 100
 
 
+def test_buyers_are_found_with_one_shuffle_of_the_orders(spark):
+    shop = clean_shop(spark)
+    assert 3 * N_ROWS <= shuffled_rows(spark, lambda: buyers(shop).count()) < 3 * N_ROWS + 100
+    assert buyers(shop).count() == N_ROWS
+
+
 def test_a_table_that_is_stored_in_order_is_computed_once(spark):
     n_computed = spark.sparkContext.accumulator(0)
 
