@@ -32,9 +32,15 @@ class Metrics:
         return with_figures(self.totals, self.delivery.drop("n_orders"), self.economy.correlations, self.economy.trend)
 
 
-def shop_totals(shop: Shop) -> DataFrame:
-    """One row: the cleaned customer and item rows, delivered or not, and their ratio half-even to 2 places."""
-    customers = shop.customers.agg(F.count("*").alias("total_customers"))
+def shop_totals(shop: Shop, addresses: DataFrame | None = None) -> DataFrame:
+    """One row: the cleaned customer and item rows, delivered or not, and their ratio half-even to 2 places.
+
+    If the shop's ``addresses`` are at hand, only the customer rows without a zip are left to be cleaned.
+    """
+    zips = shop.customers.select("zip")
+    if addresses is not None:
+        zips = addresses.select("zip").union(zips.where(F.col("zip").isNull()))
+    customers = zips.agg(F.count("*").alias("total_customers"))
     totals = with_figures(customers, shop.items.agg(F.count("*").alias("total_items")))
     return totals.withColumn("items_per_customer_avg", F.bround(F.try_divide("total_items", "total_customers"), 2))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from depotlens.operators.allocation import CLUSTERING_METHOD, allocate, customers_per_warehouse
 from depotlens.operators.economics import GROWTH_INDICATORS
-from depotlens.operators.frames import concurrently, materialize, with_figures
+from depotlens.operators.frames import concurrently, materialize, materialize_summary, with_figures
 from depotlens.operators.reporting import measure, result_document, shop_totals
 from depotlens.shop import USUAL_FORMATS, Shop, TimeFormats
 from depotlens.sources import files
@@ -79,11 +79,16 @@ def etl_result_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's closing summary: totals, warehouses per size and customers per warehouse."""
     shop = Shop.from_parquet(spark, data_dir)
-    allocation = allocate(shop, prepare_stock=False)
-    return with_figures(shop_totals(shop), allocation.sizes).select(
+    totals = shop_totals(shop, shop.addresses)
+
+    def place_sites() -> DataFrame:
+        allocation = allocate(shop, prepare_stock=False)
+        return allocation.sizes.withColumn("n_clusters", F.lit(allocation.n_clusters))
+
+    return with_figures(*concurrently(spark, place_sites, lambda: materialize_summary(totals))).select(
         "total_customers",
         "total_items",
-        F.lit(allocation.n_clusters).alias("n_clusters"),
+        "n_clusters",
         "total_warehouses",
         "n_large",
         "n_medium",

@@ -9,6 +9,7 @@ from depotlens import Catalog, Shop
 from depotlens.operators.cohorts import Cohorts
 from depotlens.operators.demand import Purchases, buyers
 from depotlens.operators.frames import materialize, materialize_sorted
+from depotlens.operators.reporting import shop_totals
 from depotlens.session import temporary_settings
 from depotlens.sources.export_lines import ExportFiles
 from tests import made_up
@@ -72,6 +73,16 @@ def test_buyers_are_found_with_one_shuffle_of_the_orders(spark):
     assert buyers(shop).count() == N_ROWS
 
 
+def test_totals_do_not_clean_the_stored_addresses_again(spark, tmp_path):
+    located = [(uuid.uuid5(uuid.NAMESPACE_OID, str(number)).hex, number % 5) for number in range(N_ROWS)]
+    odd = [(*located[0], "respelled"), (None, 1), ("homeless", None), (None, None, "nowhere"), ()]
+    data_dir = made_up.write_export(tmp_path, customers=2 * (located + odd), order_items=[("o", 1), ("o", 1), ()])
+    shop = Shop.from_parquet(spark, data_dir)
+    assert shuffled_rows(spark, lambda: shop.addresses) >= N_ROWS
+    assert shuffled_rows(spark, shop_totals(shop, shop.addresses).collect) < 100
+    assert shop_totals(shop, shop.addresses).first() == shop_totals(shop).first() == (N_ROWS + 4, 1, 0.0)
+
+
 def test_a_table_that_is_stored_in_order_is_computed_once(spark):
     n_computed = spark.sparkContext.accumulator(0)
 
